@@ -14,6 +14,7 @@ from tableaudit.functions.rule_fields import (
     lacks_parameter,
 )
 from tableaudit.functions.sql import contains_term, labels_where, literal, record
+from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import first_per_group, numbered
@@ -71,10 +72,8 @@ def search_by_terms(rules: DataFrame, rule_type: str, column: str, dataset: str)
     return numbered(found, [F.desc("created_at"), "rule_id"]).select("position", *found.columns)
 
 
-def audit_rules(rules: DataFrame, known_columns: DataFrame) -> DataFrame:
-    """One row per rule and `problem` that keeps it from running."""
-    known = Lookup(known_columns, ["dataset_name", "column_key"])
-    described = derive(rules, column_key="lower(column_name)", kind=canonical_type("rule_type"))
+def audit_rules(rules: DataFrame, columns: ColumnIndex) -> DataFrame:
+    """One row per stored rule and `problem` that keeps it from running."""
     parameters = {
         "allowed_values": f"nullif(array_size({json_list('allowed_values')}), 0)",
         "referenced_table": f"{json_fields('params_json')}['referenced_table']",
@@ -85,11 +84,38 @@ def audit_rules(rules: DataFrame, known_columns: DataFrame) -> DataFrame:
         "unknown_column": "kind != 'SIZE_GREATER_THAN' AND known_column IS NULL",
         "missing_parameter": lacks_parameter("kind", parameters),
     }
-    return known.join(described, "left").selectExpr(
+    return derive(columns.find(rules), kind=canonical_type("rule_type")).selectExpr(
         "rule_id", f"explode({labels_where(problems)}) AS problem", "dataset_name", "rule_type", "column_name"
     )
 
 
+def review_rules(candidates: DataFrame, columns: ColumnIndex, must_be_complete: bool = False) -> DataFrame:
+    """Heal the columns of rules in canonical form, and add `is_healed`, `is_invalid` and a `message` on both.
+
+    A rule is invalid if its type is unsupported or its column can't be resolved. With `must_be_complete`, it is
+    also invalid without a column or a parameter that its type needs.
+    """
+    flaws = {
+        f"NOT {is_supported('rule_type')}": "format_string('Rule type %s is not supported.', rule_type)",
+        "is_misspelled AND resolved_column IS NULL": "format_string('Column %s does not exist.', column_name)",
+    }
+    if must_be_complete:
+        parameters = {"allowed_values": "nullif(array_size(allowed_values), 0)"}
+        parameters |= dict.fromkeys(["referenced_table", "referenced_column"], "NULL")
+        flaws["rule_type != 'SIZE_GREATER_THAN' AND nullif(column_name, '') IS NULL"] = "'No column is named.'"
+        flaws[lacks_parameter("rule_type", parameters)] = "'A parameter is missing.'"
+        flaws["rule_type = 'COMPLETENESS' AND threshold NOT BETWEEN 0 AND 1"] = "'The threshold is not a share.'"
+    healed = "is_misspelled AND resolved_column IS NOT NULL"
+    notes = flaws | {healed: "format_string('Column %s was read as %s.', column_name, resolved_column)"}
+    return derive(
+        columns.resolve(candidates),
+        column_name="coalesce(resolved_column, column_name)",
+        is_healed=healed,
+        is_invalid=f"({' OR '.join(f'({flaw})' for flaw in flaws)}) IS TRUE",
+        message=f"concat_ws(' ', {', '.join(f'IF({case}, {note}, NULL)' for case, note in notes.items())})",
+    ).drop("is_misspelled", "resolved_column", "similarity")
+
+
 def missing_default_rulesets(datasets: DataFrame, rulesets: DataFrame, created_by: str, now: datetime) -> DataFrame:
     """A new, active default ruleset for each `dataset_name` in `datasets` whose default id isn't taken."""
     names = datasets.selectExpr("upper(dataset_name) AS dataset_name").distinct()

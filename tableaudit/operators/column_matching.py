@@ -20,25 +20,31 @@ _NAME = ["dataset_name", "column_key"]
 _LONGEST_PIECE = -(-100 // (100 - MIN_SIMILARITY))
 
 
-def resolve_columns(rules: DataFrame, known_columns: DataFrame) -> DataFrame:
-    """Add to rows with `dataset_name` and `column_name` what is known about that column.
+class ColumnIndex:
+    """The known columns of all datasets, as `metric_history.known_columns` lists them, ready for lookups."""
 
-    `is_misspelled` is true for a name that is neither null, empty nor known. `resolved_column` is the known or
-    the most similar column in its stored spelling, with ties going to the smallest name, and `similarity` is
-    that match's. Both are null if no column is similar enough.
-    """
-    known = Lookup(known_columns, _NAME)
-    judged = derive(
-        known.join(derive(rules, column_key="lower(column_name)"), "left"),
-        is_misspelled="coalesce(column_key != '', false) AND known_column IS NULL",
-    )
-    misspelled = materialize(judged.where("is_misspelled").select(_NAME).distinct())
-    matched = Lookup(_closest(misspelled, known.table), _NAME).join(judged, "left")
-    return derive(
-        matched,
-        resolved_column="coalesce(known_column, closest_column)",
-        similarity="IF(known_column IS NULL, similarity, 1D)",
-    ).drop("column_key", "known_column", "closest_column")
+    def __init__(self, known_columns: DataFrame) -> None:
+        self._known = Lookup(known_columns, _NAME)
+
+    def find(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with `dataset_name` and `column_name` the `known_column` of that name in any case, or null."""
+        return self._known.join(derive(rows, column_key="lower(column_name)"), "left")
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """Like `find`, but a name that isn't known is matched to the most similar one.
+
+        `is_misspelled` is true for a name that is neither null, empty nor known. `resolved_column` is the known
+        or the most similar column in its stored spelling, with ties going to the smallest name, and `similarity`
+        is that match's. Both are null if no column is similar enough.
+        """
+        judged = derive(self.find(rows), is_misspelled="coalesce(column_key != '', false) AND known_column IS NULL")
+        misspelled = materialize(judged.where("is_misspelled").select(_NAME).distinct())
+        matched = Lookup(_closest(misspelled, self._known.table), _NAME).join(judged, "left")
+        return derive(
+            matched,
+            resolved_column="coalesce(known_column, closest_column)",
+            similarity="IF(known_column IS NULL, similarity, 1D)",
+        ).drop("column_key", "known_column", "closest_column")
 
 
 def _closest(misspelled: DataFrame, known: DataFrame) -> DataFrame:

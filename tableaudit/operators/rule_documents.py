@@ -95,15 +95,15 @@ def logged_rules(entries: DataFrame) -> DataFrame:
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Each reply's doc_id, dataset_name, rules and rejection. Text around the JSON is ignored."""
+    """Replace each reply's body by its `rules` and `rejection`. Text around the JSON is ignored."""
     rejection = f"""CASE
         WHEN dataset_name IS NULL THEN 'the reply names no dataset'
         WHEN value IS NULL THEN 'the reply holds no complete JSON object'
         WHEN value.rules IS NULL THEN 'the reply has no list of rules'
         WHEN exists(value.rules, rule -> {_spelled('rule_type')} IS NULL) THEN 'a rule has no type' END"""
-    return _parsed(replies, outermost_braces("body"), REPLY_SCHEMA).selectExpr(
-        "doc_id", "upper(dataset_name) AS dataset_name", "value.rules", f"{rejection} AS rejection"
-    )
+    parsed = _parsed(replies, outermost_braces("body"), REPLY_SCHEMA)
+    judged = derive(parsed, dataset_name="upper(dataset_name)", rules="value.rules", rejection=rejection)
+    return judged.drop("body", "value", "fits")
 
 
 def replied_rules(parsed_replies: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Runs a user's own SQL over stored tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableaudit.functions.sql import quote
-from tableaudit.sources.stores import TableStore
 
 # Built-in functions that call arbitrary Java methods, and so could write from inside a query.
 _CALLS_JAVA = re.compile(r"\b(?:try_reflect|reflect|java_method)`?\s*\(", re.IGNORECASE)
@@ -18,9 +17,12 @@ class QueryError(ValueError):
 
 
 def run_query(
-    spark: SparkSession, statement: str, tables: Mapping[str, TableStore], parameters: Mapping[str, object] | None = None
+    spark: SparkSession,
+    statement: str,
+    tables: Mapping[str, Callable[[], DataFrame]],
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """The result of one read-only query with `:name` parameters. `tables` gives the store of each usable table.
+    """The result of one read-only query with `:name` parameters. Of `tables`, those that it names are opened.
 
     The statement is put in parentheses, where Spark's own grammar allows nothing but a query. This guards
     against mistakes. It is no sandbox: a query can read whatever the session can.
@@ -34,7 +36,7 @@ def run_query(
         definitions = ", ".join(f"{quote(name)} AS (SELECT * FROM {{table{n}}})" for n, name in enumerate(named))
         query = f"WITH {definitions} {query.replace('{', '{{').replace('}', '}}')}"
     try:
-        frames = {f"table{n}": tables[name].read(name) for n, name in enumerate(named)}
+        frames = {f"table{n}": tables[name]() for n, name in enumerate(named)}
         return spark.sql(query, dict(parameters or {}), **frames)
     except ParseException as error:
         raise QueryError(f"The statement is not a single, well-formed, read-only query: {error}") from error

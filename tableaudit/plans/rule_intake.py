@@ -5,10 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tableaudit.functions.rule_fields import is_supported
 from tableaudit.functions.times import utc_now
-from tableaudit.operators.catalog import as_stored_rules, missing_default_rulesets, new_rules
-from tableaudit.operators.column_matching import resolve_columns
+from tableaudit.operators.catalog import as_stored_rules, missing_default_rulesets, new_rules, review_rules
+from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.rule_documents import (
     config_constraints,
@@ -72,10 +71,10 @@ class RuleCatalog:
         self.add(rules)
         return Intake(rules, _rejections(replies))
 
-    def apply_log(self, documents: DataFrame, known_columns: DataFrame, dry_run: bool = False) -> Review:
+    def apply_log(self, documents: DataFrame, columns: ColumnIndex, dry_run: bool = False) -> Review:
         """Heal the column names in approved log entries, and add the rules of those that are valid throughout."""
         entries = materialize(log_entries(documents.where("approved")).select("doc_id", "dataset", "rules"))
-        rules = materialize(_reviewed(resolve_columns(logged_rules(entries), known_columns)))
+        rules = materialize(review_rules(logged_rules(entries), columns))
         counts = summarize(
             rules, ["doc_id"], healed_rules="int(count_if(is_healed))", invalid_rules="int(count_if(is_invalid))"
         )
@@ -85,8 +84,7 @@ class RuleCatalog:
             outcome="CASE WHEN rule_count = 0 THEN 'no_rules' WHEN invalid_rules > 0 THEN 'rejected' ELSE 'accepted' END",
         )
         if not dry_run:
-            accepted = rules.join(counts.where("invalid_rules > 0"), "doc_id", "left_anti")
-            self.add(derive(accepted, column_name="resolved_column"))
+            self.add(rules.join(counts.where("invalid_rules > 0"), "doc_id", "left_anti"))
         messages = rules.where("is_healed OR is_invalid").select("doc_id", "position", "dataset_name", "message")
         return Review(outcomes, messages)
 
@@ -106,16 +104,5 @@ def export_configs(documents: DataFrame, folder: str) -> Intake:
     return Intake(constraints, _rejections(configs))
 
 
-def _reviewed(resolved: DataFrame) -> DataFrame:
-    healed = "is_misspelled AND resolved_column IS NOT NULL"
-    unknown = "is_misspelled AND resolved_column IS NULL"
-    unsupported = f"NOT {is_supported('rule_type')}"
-    message = f"""concat_ws(' ',
-        IF({unsupported}, format_string('Rule type %s is not supported.', rule_type), NULL),
-        IF({unknown}, format_string('Column %s does not exist.', column_name), NULL),
-        IF({healed}, format_string('Column %s was read as %s.', column_name, resolved_column), NULL))"""
-    return derive(resolved, is_healed=healed, is_invalid=f"{unsupported} OR {unknown}", message=message)
-
-
 def _rejections(parsed: DataFrame) -> DataFrame:
     return parsed.where("rejection IS NOT NULL").selectExpr("doc_id", "rejection AS reason")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from tableaudit.plans.adhoc import run_query
 from tableaudit.plans.generation import TABLE_KEYS
 from tableaudit.queries.retail import AS_OF, DATA_TABLES, LAST_DAY, per_table, read
 from tableaudit.schemas import SCHEMAS
-from tableaudit.sources.stores import FileStore
 
 # A dimension row that is stored twice counts twice. Its copies are a weight here, so that they never fan out.
 SALES_BY_SEGMENT = """
@@ -45,7 +45,7 @@ def sql_query(
     spark: SparkSession, sf_dir: str, statement: str = SALES_BY_SEGMENT, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """A user's SQL over the data and metadata tables; by default, February's and March's sales by segment."""
-    tables = dict.fromkeys([*DATA_TABLES, *SCHEMAS], FileStore(spark, sf_dir))
+    tables = {name: partial(read, spark, sf_dir, name) for name in (*DATA_TABLES, *SCHEMAS)}
     return run_query(spark, statement, tables, parameters or {"first_day": date(2025, 2, 1), "last_day": LAST_DAY})
 
 

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableaudit.functions.sql import literal
 from tableaudit.operators import catalog, rule_documents
-from tableaudit.operators.column_matching import resolve_columns
-from tableaudit.operators.metric_history import known_columns
+from tableaudit.operators.authoring import LearnedAuthor, author_rules
+from tableaudit.operators.column_matching import ColumnIndex
+from tableaudit.operators.metric_history import known_columns, latest_profiles
 from tableaudit.plans.rule_intake import RuleCatalog, export_configs
-from tableaudit.queries.retail import read, read_each
+from tableaudit.queries.retail import HOLDOUT_START, read, read_each
 from tableaudit.schemas import DATASETS, METRICS, RULE_DOCUMENTS, RULES, RULESETS
+from tableaudit.session import materialize
 from tableaudit.sources.stores import FileStore, scratch_store
 
 
@@ -38,12 +41,12 @@ def rules_by_type_and_column(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rules_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules that can't run: an unsupported type, an unknown column or a missing parameter."""
-    return catalog.audit_rules(read(spark, sf_dir, RULES), known_columns(read(spark, sf_dir, METRICS)))
+    return catalog.audit_rules(read(spark, sf_dir, RULES), _profiled_columns(spark, sf_dir))
 
 
 def rules_heal_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each misspelled rule column with the closest real column of its dataset, if any is close enough."""
-    resolved = resolve_columns(read(spark, sf_dir, RULES), known_columns(read(spark, sf_dir, METRICS)))
+    resolved = _profiled_columns(spark, sf_dir).resolve(read(spark, sf_dir, RULES))
     return resolved.where("is_misspelled").selectExpr(
         "rule_id", "dataset_name", "column_name", "resolved_column AS healed_column", "similarity"
     )
@@ -99,11 +102,25 @@ def save_suggested_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def apply_authored_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Heal, validate and merge the approved log entries, and store the messages. Returns each entry's outcome."""
     rule_catalog = _working_copy(spark, sf_dir, RULES, RULESETS)
-    documents, metrics = read_each(spark, sf_dir, RULE_DOCUMENTS, METRICS)
-    review = rule_catalog.apply_log(documents, known_columns(metrics))
+    review = rule_catalog.apply_log(read(spark, sf_dir, RULE_DOCUMENTS), _profiled_columns(spark, sf_dir))
     rule_catalog.store.write(review.messages, "rule_messages")
     return review.outcomes
 
 
+def author_rules_from_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn the plain-language requests from March on into validated rules, as learned from the earlier log."""
+    entries, metrics = materialize(rule_documents.log_entries(read(spark, sf_dir, RULE_DOCUMENTS))), read(spark, sf_dir, METRICS)
+    is_earlier = f"received_at < {literal(HOLDOUT_START)}"
+    requests = entries.where(f"NOT {is_earlier} AND prompt IS NOT NULL")
+    profiles = materialize(latest_profiles(metrics))
+    columns = ColumnIndex(known_columns(profiles))
+    author = LearnedAuthor(entries.where(is_earlier), profiles, columns)
+    return author_rules(requests.selectExpr("doc_id", "upper(dataset) AS dataset_name", "prompt"), author, columns)
+
+
+def _profiled_columns(spark: SparkSession, sf_dir: str) -> ColumnIndex:
+    return ColumnIndex(known_columns(read(spark, sf_dir, METRICS)))
+
+
 def _working_copy(spark: SparkSession, sf_dir: str, *tables: str) -> RuleCatalog:
     return RuleCatalog(scratch_store(spark, "catalog").copy_from(FileStore(spark, sf_dir), *tables))
