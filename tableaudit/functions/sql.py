@@ -1,7 +1,7 @@
 """Names and values as SQL text. Whatever comes from a schema, a rule or a caller goes through here."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 # A dollar sign is escaped too, or Spark would expand `${name}` as a variable.
@@ -50,7 +50,17 @@ def contains_term(text: str, term: str) -> str:
     return f"contains(lower({text}), lower({literal(term)}))"
 
 
+def rows_where(condition: str) -> str:
+    """The number of rows that meet a condition. `count_if` would evaluate it twice, which shows with a regex."""
+    return f"count(1) FILTER (WHERE {condition})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(f'({condition})' for condition in conditions) or 'false'})"
+
+
 def labels_where(conditions: Mapping[str, str]) -> str:
-    """The list of those labels whose condition holds, in the order given."""
+    """The list of those labels whose condition holds, in the order given. Rows without any build no arrays."""
     parts = [f"IF({condition}, array({literal(label)}), array())" for label, condition in conditions.items()]
-    return f"concat({', '.join(parts)})" if parts else "CAST(array() AS array<string>)"
+    none = "CAST(array() AS array<string>)"
+    return f"IF({any_of(conditions.values())}, concat({', '.join([none, *parts])}), {none})"

@@ -13,7 +13,7 @@ from tableaudit.functions.rule_fields import (
     is_supported,
     lacks_parameter,
 )
-from tableaudit.functions.sql import contains_term, labels_where, literal, record
+from tableaudit.functions.sql import any_of, contains_term, labels_where, literal, record
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive
 from tableaudit.operators.lookup import Lookup
@@ -111,7 +111,7 @@ def review_rules(candidates: DataFrame, columns: ColumnIndex, must_be_complete:
         columns.resolve(candidates),
         column_name="coalesce(resolved_column, column_name)",
         is_healed=healed,
-        is_invalid=f"({' OR '.join(f'({flaw})' for flaw in flaws)}) IS TRUE",
+        is_invalid=f"{any_of(flaws)} IS TRUE",
         message=f"concat_ws(' ', {', '.join(f'IF({case}, {note}, NULL)' for case, note in notes.items())})",
     ).drop("is_misspelled", "resolved_column", "similarity")
 

@@ -5,7 +5,7 @@ key first, so that only its own column is shuffled and a hot key leaves each tas
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from tableaudit.functions.fields import are_comparable, find_field, has_equality, is_numeric, is_text
-from tableaudit.functions.sql import is_in, literal, quote, record
+from tableaudit.functions.sql import any_of, is_in, literal, quote, record, rows_where
 from tableaudit.operators.frames import summarize, union_all, union_labelled
 from tableaudit.operators.lookup import Lookup
 from tableaudit.rules import RULE_TYPES, Rule
+from tableaudit.session import map_concurrently
 
 EXTREME_TYPES = ("RANGE", "MIN_VALUE", "MAX_VALUE")
 NUMERIC_TYPES = (*EXTREME_TYPES, "NON_NEGATIVE", "GREATER_OR_EQUAL", "LESS_OR_EQUAL")
@@ -37,6 +38,7 @@ class Check:
     column: str | None = None
     parent_keys: DataFrame | None = None
     defect: str | None = None
+    repeats: Lookup | None = None
 
     @property
     def is_keyed(self) -> bool:
@@ -71,8 +73,8 @@ class Check:
                 return f"{column} IS NULL OR {column} NOT RLIKE {literal(self.rule.pattern or '')}"
             case "DOMAIN":
                 return f"NOT {is_in(column, self.rule.allowed_values)}"
-        sides = [f"{column} {side} {literal(bound)}" for side, bound in zip("<>", self.bounds) if bound is not None]
-        return " OR ".join(sides) or "false"
+        sides = zip("<>", self.bounds)
+        return any_of(f"{column} {side} {literal(bound)}" for side, bound in sides if bound is not None)
 
     @cached_property
     def parent_lookup(self) -> Lookup:
@@ -96,6 +98,23 @@ def bind_rules(df: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataF
     return [_bind(df, rule, parents) for rule in rules]
 
 
+def with_repeats(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> list[Check]:
+    """Give each uniqueness check its `repeats`: the values that repeat within a group `by`, with their counts.
+
+    Shuffling a key is the costliest step of validating a large table. This way verdicts and offenders share it.
+    """
+
+    def complete(check: Check) -> Check:
+        if check.defect or check.repeats or check.rule.rule_type != "UNIQUENESS":
+            return check
+        keys = list(dict.fromkeys([*by, check.column]))
+        counts = summarize(df.where(f"{quote(check.column)} IS NOT NULL"), keys, _listed="count(1)")
+        return replace(check, repeats=Lookup(counts.where("_listed > 1"), keys))
+
+    keyed = map_concurrently(df.sparkSession, complete, [check for check in checks if check.is_keyed])
+    return [check for check in checks if not check.is_keyed] + keyed
+
+
 def check_table(
     df: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataFrame] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -181,12 +200,12 @@ def _row_constraints(check: Check) -> list[_Constraint]:
     if rule.rule_type == "COMPLETENESS":
         return [_share(check, "Completeness", "count(1)", f"count(1) - count({column})", rule.threshold)]
     if rule.rule_type not in EXTREME_TYPES:
-        return [_share(check, "Compliance", "count(1)", f"count_if({check.offence})")]
+        return [_share(check, "Compliance", "count(1)", rows_where(check.offence))]
     constraints = []
     for (name, extreme, side), bound in zip([("Minimum", "min", "<"), ("Maximum", "max", ">")], check.bounds):
         if bound is not None:
             value, beyond = f"{extreme}({column})", f"{side} {literal(bound)}"
-            constraints.append(_Constraint(check, name, value, f"count_if({column} {beyond})", f"NOT {value} {beyond}"))
+            constraints.append(_Constraint(check, name, value, rows_where(f"{column} {beyond}"), f"NOT {value} {beyond}"))
     return constraints
 
 
@@ -198,17 +217,20 @@ def _share(check: Check, name: str, rows: str, offending: str, threshold: float
 
 
 def _keyed_verdicts(df: DataFrame, by: Sequence[str], check: Check) -> DataFrame:
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, _rows, 0)), 0)"
-
-    per_key = summarize(df, list(dict.fromkeys([*by, check.column])), _rows="count(1)")
-    if check.rule.rule_type == "UNIQUENESS":
-        present = f"{quote(check.column)} IS NOT NULL"
-        constraint = _share(check, "Uniqueness", rows_where(present), rows_where(f"{present} AND _rows > 1"))
+    def total(condition: str = "true", weight: str = "_rows") -> str:
+        return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)"
+
+    keys, present = list(dict.fromkeys([*by, check.column])), f"{quote(check.column)} IS NOT NULL"
+    if check.rule.rule_type == "FOREIGN_KEY":
+        counts = summarize(df, keys, _rows="count(1)").join(check.parent_keys, [check.column], "left")
+        constraint = _share(check, "Compliance", total(), total("_listed IS NULL"))
+    elif check.repeats:
+        counts = df.selectExpr(*map(quote, keys), "1 AS _rows").unionByName(check.repeats.table, True)
+        constraint = _share(check, "Uniqueness", total(present), total(weight="_listed"))
     else:
-        per_key = per_key.join(check.parent_keys, [check.column], "left")
-        constraint = _share(check, "Compliance", rows_where("true"), rows_where("_listed IS NULL"))
-    return _verdicts(per_key, by, rows_where("true"), [constraint])
+        counts = summarize(df, keys, _rows="count(1)")
+        constraint = _share(check, "Uniqueness", total(present), total(f"{present} AND _rows > 1"))
+    return _verdicts(counts, by, total(), [constraint])
 
 
 def _verdicts(df: DataFrame, by: Sequence[str], total_rows: str, constraints: Sequence[_Constraint]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tableaudit.operators.frames import derive
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import first_per_group
-from tableaudit.session import materialize
+from tableaudit.session import materialize_measuring
 
 # In percent, so that a similarity of exactly 0.6 is decided in whole numbers.
 MIN_SIMILARITY = 60
@@ -38,8 +38,11 @@ class ColumnIndex:
         is that match's. Both are null if no column is similar enough.
         """
         judged = derive(self.find(rows), is_misspelled="coalesce(column_key != '', false) AND known_column IS NULL")
-        misspelled = materialize(judged.where("is_misspelled").select(_NAME).distinct())
-        matched = Lookup(_closest(misspelled, self._known.table), _NAME).join(judged, "left")
+        misspelled, found = materialize_measuring(judged.where("is_misspelled").select(_NAME).distinct(), names="count(1)")
+        if found["names"]:
+            matched = Lookup(_closest(misspelled, self._known.table), _NAME).join(judged, "left")
+        else:
+            matched = derive(judged, closest_column="string(NULL)", similarity="double(NULL)")
         return derive(
             matched,
             resolved_column="coalesce(known_column, closest_column)",

@@ -86,8 +86,7 @@ def repeated_rows(df: DataFrame, key: str, ignoring: Sequence[str] = ()) -> Data
 
 def row_problems(df: DataFrame, problems: Mapping[str, str]) -> DataFrame:
     """One row per input row and `problem` whose SQL condition it meets. Conditions may span several columns."""
-    suspects = df.where(" OR ".join(f"({condition})" for condition in problems.values()))
-    return suspects.selectExpr(f"explode({labels_where(problems)}) AS problem", "*")
+    return df.selectExpr(f"explode({labels_where(problems)}) AS problem", "*")
 
 
 def _sound(checks: Sequence[Check]) -> Sequence[Check]:

@@ -29,12 +29,13 @@ class Lookup:
     when the join reuses the aggregate's partitioning.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        row_bytes = " + ".join(map(_value_bytes, table.schema))
+    def __init__(self, table: DataFrame, keys: Sequence[str], /, **measures: str) -> None:
+        """Any further SQL aggregates in `measures` are evaluated in the same pass, into `measured`."""
+        size = f"coalesce(sum({' + '.join(map(_value_bytes, table.schema))}), 0)"
         self.keys = list(keys)
-        self.table, measured = materialize_measuring(table, row_count="count(1)", bytes=f"sum({row_bytes})")
-        self.row_count: int = measured["row_count"]
-        self.fits_broadcast: bool = (measured["bytes"] or 0) <= _broadcast_limit(table.sparkSession)
+        self.table, self.measured = materialize_measuring(table, row_count="count(1)", bytes=size, **measures)
+        self.row_count: int = self.measured["row_count"]
+        self.fits_broadcast: bool = self.measured["bytes"] <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to this table on the key columns. `how` is inner, left, left_semi or left_anti."""

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from tableaudit.functions.fields import require_field
 from tableaudit.functions.json_text import to_lossless_json
 from tableaudit.functions.sql import labels_where, literal, quote
-from tableaudit.operators.checks import Check
+from tableaudit.operators.checks import Check, with_repeats
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import top_per_group
-from tableaudit.session import map_concurrently
+from tableaudit.session import map_concurrently, materialize
 
 # A validation run keeps examples of these types' offenders, and counts only them as failed rows.
 CAPTURED_TYPES = ("COMPLETENESS", "RANGE", "UNIQUENESS")
@@ -31,15 +31,25 @@ class Offenders:
 
     def __init__(self, df: DataFrame, checks: Iterable[Check], by: Sequence[str] = ()) -> None:
         self._df, self._by = df, list(by)
-        self._checks = sorted((check for check in checks if not check.defect), key=lambda check: check.rule.rule_id)
+        sound = with_repeats(df, [check for check in checks if not check.defect], by)
+        self._checks = sorted(sound, key=lambda check: check.rule.rule_id)
         keyed = [check for check in self._checks if check.is_keyed]
         lists = map_concurrently(df.sparkSession, self._list_keys, keyed)
         self._key_lists = {check.rule.rule_id: key_list for check, key_list in zip(keyed, lists)}
+        self._shuffles_rows = not all(lookup.fits_broadcast for lookup, _ in lists)
 
     def marked(self, name: str = "rule_ids") -> DataFrame:
         """Every row, with the ascending ids of the rules that it offends in the column `name`."""
         return self._mark(self._df, name)
 
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that offend nothing, and the others with their `rule_ids`. Together they are exactly `df`.
+
+        Marking is repeated for each part if it only takes a scan, and done once if it takes a shuffle.
+        """
+        rows = materialize(self.marked()) if self._shuffles_rows else self.marked()
+        return rows.where("size(rule_ids) = 0").drop("rule_ids"), rows.where("size(rule_ids) > 0")
+
     def counts(self) -> DataFrame:
         """`failed_rows` per group: the rows that offend any rule, each counted once."""
         return summarize(self.marked("_offended"), self._by, failed_rows="count_if(size(_offended) > 0)")
@@ -51,7 +61,7 @@ class Offenders:
         """
         key = quote(require_field(self._df.schema, key).name)
         rows = self._df
-        if not all(lookup.fits_broadcast for lookup, _ in self._key_lists.values()):
+        if self._shuffles_rows:
             # Find the sampled keys from a few narrow columns first, so that only their rows are shuffled whole.
             sampled = Lookup(self._first(rows, key, limit).selectExpr("struct(_key) AS _id").distinct(), ["_id"])
             rows = sampled.join(derive(rows, _id=f"struct({key} AS _key)"), "left_semi").drop("_id")
@@ -63,10 +73,8 @@ class Offenders:
 
     def _list_keys(self, check: Check) -> tuple[Lookup, bool]:
         """The keys that decide a keyed check, and whether it is the listed ones that offend."""
-        if check.rule.rule_type == "UNIQUENESS":
-            keys = list(dict.fromkeys([*self._by, check.column]))
-            values = self._df.where(f"{quote(check.column)} IS NOT NULL")
-            return Lookup(summarize(values, keys, _listed="count(1) > 1").where("_listed"), keys), True
+        if check.repeats:
+            return check.repeats, True
         if check.parent_lookup.fits_broadcast:
             return check.parent_lookup, False
         # A large parent usually has few orphans, and those can still be broadcast.

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DecimalType, StructField
 
 from tableaudit.functions.fields import is_integer, is_nested, is_numeric, is_text
 from tableaudit.functions.numbers import finite_or_null, looks_integral, looks_numeric
-from tableaudit.functions.sql import is_in, literal, quote, record
+from tableaudit.functions.sql import is_in, literal, quote, record, rows_where
 from tableaudit.operators.frames import derive, summarize, union_all
 from tableaudit.schemas import WHOLE_TABLE
 
@@ -199,8 +199,8 @@ def _class_counts(field: StructField) -> dict[str, str]:
     if is_nested(field):
         return dict.fromkeys(names, "bigint(NULL)")
     if is_text(field):
-        integral, numeric = f"count_if({looks_integral(column)})", f"count_if({looks_numeric(column)})"
-        boolean = f"count_if({column} IN ('true', 'false'))"
+        integral, numeric = rows_where(looks_integral(column)), rows_where(looks_numeric(column))
+        boolean = rows_where(f"{column} IN ('true', 'false')")
         return {
             "n_string": f"{present} - {numeric} - {boolean}",
             "n_integral": integral,

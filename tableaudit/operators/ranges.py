@@ -8,7 +8,7 @@ from tableaudit.functions.numbers import is_finite
 from tableaudit.functions.sql import literal, quote
 from tableaudit.operators.frames import summarize, union_all
 from tableaudit.operators.lookup import Lookup
-from tableaudit.session import materialize, materialize_measuring
+from tableaudit.session import materialize
 
 # A percentile's rank is off by at most the group's size divided by this.
 PERCENTILE_ACCURACY = 10_000
@@ -112,11 +112,10 @@ def _clip_across_tasks(values: DataFrame, deviations: float) -> list[DataFrame]:
             kept="count(1)",
             reach=_reach("stddev_pop(value)", deviations),
         ).selectExpr("*", f"{settled} AS settled")
-        moments, progress = materialize_measuring(moments, unsettled="count_if(NOT settled)")
-        results.append(moments.where("settled").drop("reach", "settled"))
-        if not progress["unsettled"]:
+        groups = Lookup(moments, ["_group", "value_count"], unsettled="count_if(NOT settled)")
+        results.append(groups.table.where("settled").drop("reach", "settled"))
+        if not groups.measured["unsettled"]:
             return results
-        bounds = moments.where("NOT settled").selectExpr(
-            "_group", "greatest(min_value, mean - reach) AS low", "least(max_value, mean + reach) AS high"
+        remaining = groups.join(values).where(
+            "NOT settled AND value BETWEEN greatest(min_value, mean - reach) AND least(max_value, mean + reach)"
         )
-        remaining = Lookup(bounds, ["_group"]).join(values).where("value BETWEEN low AND high")

@@ -20,8 +20,7 @@ DAILY_ROWS = {"dim_customers": 500, "dim_stores": 50, "dim_products": 200, FACT_
 
 def write_dimensions(target: TableStore, sales_count: int, today: date, seed: int) -> None:
     """Replace the three dimensions by ones sized for `sales_count` sales."""
-    tables = generators.dimensions_for(target.spark, sales_count, seed, today)
-    map_concurrently(target.spark, lambda name: target.write(tables[name], name, "overwrite"), tables)
+    target.replace_tables(generators.dimensions_for(target.spark, sales_count, seed, today))
 
 
 def write_sales(target: TableStore, dimensions: TableStore, sales_count: int, now: datetime, seed: int) -> None:

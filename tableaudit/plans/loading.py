@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tableaudit.operators.batches import batch_of, with_day
 from tableaudit.operators.offenders import Offenders
-from tableaudit.session import map_concurrently, persisted
+from tableaudit.session import map_concurrently
 from tableaudit.sources.registry import Dataset, Registry
 from tableaudit.sources.stores import FileStore, TableStore
 from tableaudit.sources.text_files import RAW_RECORD, read_csv_keeping_misfits
@@ -24,9 +24,9 @@ def load_landing_files(landing: str, stages: Sequence[Mapping[str, StructType]],
 
     def load(declared: tuple[str, StructType]) -> None:
         table, schema = declared
-        with persisted(read_csv_keeping_misfits(target.spark, f"{landing}/{table}", schema)) as records:
-            target.write(records.where(f"{RAW_RECORD} IS NULL").drop(RAW_RECORD), table, "overwrite")
-            target.write(records.select(RAW_RECORD).dropna(), f"{table}_rejected", "overwrite")
+        records = read_csv_keeping_misfits(target.spark, f"{landing}/{table}", schema)
+        loaded, rejected = records.where(f"{RAW_RECORD} IS NULL").drop(RAW_RECORD), records.select(RAW_RECORD).dropna()
+        target.replace_tables({table: loaded, f"{table}_rejected": rejected})
 
     for stage in stages:
         map_concurrently(target.spark, load, stage.items())
@@ -68,8 +68,6 @@ def quarantine(
     """
     table = registry.read(dataset)
     rules = [rule for rule in registry.rules_in_force(dataset) if rule.level in levels]
-    clean, quarantined = (f"{dataset.name.lower()}_{part}" for part in ("clean", "quarantine"))
-    with persisted(Offenders(table, registry.bind(table, rules)).marked()) as rows:
-        target.write(rows.where("size(rule_ids) = 0").drop("rule_ids"), clean, "overwrite")
-        target.write(rows.where("size(rule_ids) > 0"), quarantined, "overwrite")
-    return clean, quarantined
+    names = f"{dataset.name.lower()}_clean", f"{dataset.name.lower()}_quarantine"
+    target.replace_tables(dict(zip(names, Offenders(table, registry.bind(table, rules)).split())))
+    return names

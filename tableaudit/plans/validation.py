@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from tableaudit.functions.sql import is_in, literal
 from tableaudit.functions.times import days_between, utc_now
 from tableaudit.operators.batches import batches_of
-from tableaudit.operators.checks import Check, evaluate
-from tableaudit.operators.frames import derive, summarize
+from tableaudit.operators.checks import Check, evaluate, with_repeats
+from tableaudit.operators.frames import derive
 from tableaudit.operators.offenders import Offenders, captured
 from tableaudit.operators.ordering import first_per_group
 from tableaudit.operators.run_history import FAILED
 from tableaudit.rules import Rule
 from tableaudit.schemas import BAD_ROWS, VERDICTS
-from tableaudit.session import map_concurrently, materialize
+from tableaudit.session import concurrently, map_concurrently, materialize
 from tableaudit.sources.history import History, Run
 from tableaudit.sources.registry import Dataset, Registry
 
@@ -103,10 +103,12 @@ class Validation:
         try:
             table = self.registry.read(self.dataset)
             batches = batches_of(table, self.dataset.batch_column, runs, _DAY)
-            sizes = dict(batches.groupBy(_DAY).count().collect())
-            running = {day: replace(runs[day], total_rows=size) for day, size in sizes.items()}
+            sizes, checks = concurrently(
+                self.registry.spark, batches.groupBy(_DAY).count().collect, lambda: self.registry.bind(table, rules)
+            )
+            running = {day: replace(runs[day], total_rows=size) for day, size in sizes}
             self.history.record([run for run in running.values() if run.run_id not in resumed])
-            outcomes = self._check(batches, self.registry.bind(table, rules), running, resumed) if running else {}
+            outcomes = self._check(batches, checks, running, resumed) if running else {}
             for day in runs.keys() - running.keys():
                 outcomes[day] = runs[day].finished("SKIPPED", total_rows=0, failed_rows=0, failed_checks=0)
         except Exception as error:
@@ -126,13 +128,18 @@ class Validation:
             "dataset_name": literal(self.dataset.name),
             "created_at": literal(utc_now()),
         }
-        verdicts = self._store(materialize(derive(evaluate(batches, checks, [_DAY]), **stamps)), VERDICTS, resumed)
-        failed_checks = dict(summarize(verdicts, ["run_id"], failures=f"count_if({FAILED})").collect())
-
+        checks = with_repeats(batches, checks, [_DAY])
         offenders = Offenders(batches, captured(checks), [_DAY])
-        self._store(derive(offenders.sample(self.dataset.key_column, hiding=[_DAY]), **stamps), BAD_ROWS, resumed)
-        failed_rows = dict(offenders.counts().collect())
-
+        verdicts, bad_rows, failed_rows = concurrently(
+            self.registry.spark,
+            lambda: materialize(derive(evaluate(batches, checks, [_DAY]), **stamps)),
+            lambda: materialize(derive(offenders.sample(self.dataset.key_column, hiding=[_DAY]), **stamps)),
+            lambda: dict(offenders.counts().collect()),
+        )
+        verdicts = self._store(verdicts, VERDICTS, resumed)
+        self._store(bad_rows, BAD_ROWS, resumed)
+
+        failed_checks = dict(verdicts.where(FAILED).groupBy("run_id").count().collect())
         outcomes = {}
         for day, run in runs.items():
             failures = failed_checks.get(run.run_id, 0)

@@ -1,10 +1,10 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,7 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A sweep is thousands of small queries, so the fixed cost of building and compiling each one matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CONCURRENT_JOBS = 8
@@ -63,18 +66,13 @@ def materialize_measuring(df: DataFrame, **measures: str) -> tuple[DataFrame, di
     return materialize(observed), observation.get
 
 
-@contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` for several writes. Its lineage stays, so whatever a lost executor held is computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
     shared_folder(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    return map_concurrently(spark, operator.call, jobs)

@@ -46,6 +46,10 @@ class TableStore(ABC):
         """Append rows that all have `value` in `column`. Jobs with different values may do so at the same time."""
         self.write(df, table)
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Overwrite several tables side by side."""
+        map_concurrently(self.spark, lambda table: self.write(tables[table], table, "overwrite"), tables)
+
     def copy_from(self, source: "TableStore", *tables: str) -> Self:
         """Copy tables that this store doesn't have yet."""
         map_concurrently(self.spark, lambda table: self.write(source.read(table), table, "errorifexists"), tables)

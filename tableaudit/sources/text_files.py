@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tableaudit.functions.json_text import LOSSLESS_JSON
+from tableaudit.session import materialize
 
 RAW_RECORD = "raw_record"
 
@@ -37,10 +38,11 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str
 def read_csv_keeping_misfits(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> DataFrame:
     """Like `read_csv`, with a column `raw_record` that holds the text of each record that doesn't fit.
 
-    Spark only parses the columns that a query uses, so persist the result before looking at some of them.
+    Spark only parses the columns that a query uses, so the result is materialized: every record is judged whole.
     """
     extended = StructType([*schema, StructField(RAW_RECORD, StringType())])
-    return spark.read.options(**_reading_options(line_end)).csv(folder, extended, columnNameOfCorruptRecord=RAW_RECORD)
+    reader = spark.read.options(**_reading_options(line_end), columnNameOfCorruptRecord=RAW_RECORD)
+    return materialize(reader.csv(folder, extended))
 
 
 def write_json_lines(df: DataFrame, folder: str) -> None:

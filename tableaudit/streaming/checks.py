@@ -5,6 +5,7 @@ never rows. For many keys, run them with Spark's RocksDB state store.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from tableaudit.operators.checks import bind_rules, evaluate
 from tableaudit.operators.frames import summarize
 from tableaudit.operators.offenders import Offenders
 from tableaudit.rules import Rule
-from tableaudit.session import persisted
+from tableaudit.session import concurrently
 from tableaudit.sources.stores import FileStore
 from tableaudit.streaming.io import BatchTable, Trigger, start_stream
 
@@ -92,6 +93,5 @@ class Gate:
         return self._quarantine.read().drop("batch_id")
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(Offenders(batch, self._checks).marked()) as rows:
-            self._accepted.write(rows.where("size(rule_ids) = 0").drop("rule_ids"), batch_id)
-            self._quarantine.write(rows.where("size(rule_ids) > 0"), batch_id)
+        parts = zip((self._accepted, self._quarantine), Offenders(batch, self._checks).split())
+        concurrently(batch.sparkSession, *(partial(table.write, rows, batch_id) for table, rows in parts))
