@@ -127,7 +127,9 @@ def _check(stores: Stores, options: argparse.Namespace) -> DataFrame:
     document = _read_yaml(options.rules)
     rulesets = rules_from_config(document) if "tables" in document else rules_from_constraints(document)
     parents = {rule.referenced_table for rules in rulesets.values() for rule in rules} - {None}
-    return check_tables({name: stores.registry.read(stores.registry.get(name)) for name in {*rulesets, *parents}}, rulesets)
+    return check_tables(
+        {name: stores.registry.read(stores.registry.get(name)) for name in {*rulesets, *parents}}, rulesets
+    )
 
 
 def _apply_log(stores: Stores, options: argparse.Namespace) -> DataFrame:
@@ -182,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="tableaudit", description="Data-quality jobs on Apache Spark.")
     parser.add_argument("--stores", type=Path, required=True, help="YAML file that says where the tables are")
-    parser.add_argument("--save-as", metavar="TABLE", help="store a tabular result in the output folder, instead of previewing it")
+    parser.add_argument(
+        "--save-as", metavar="TABLE", help="store a tabular result in the output folder, instead of previewing it"
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (job, *names) in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

@@ -5,16 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tableaudit.functions.numbers import finite_or_null
-from tableaudit.functions.rule_fields import canonical_type
+from tableaudit.functions.rule_fields import canonical_type, is_supported
 from tableaudit.functions.sql import literal
 from tableaudit.operators.catalog import review_rules
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive, summarize, union_all
 from tableaudit.operators.lookup import Lookup
-from tableaudit.operators.metric_history import SERIES, wide_profiles
+from tableaudit.operators.metric_history import SERIES, latest_profiles, wide_profiles
 from tableaudit.operators.ordering import first_per_group
 from tableaudit.operators.rule_documents import latest_entries, logged_rules
-from tableaudit.operators.rule_types import RuleTypeClassifier, labelled_requests
+from tableaudit.operators.rule_types import RuleTypeClassifier
 from tableaudit.session import materialize, materialize_measuring
 
 MAX_REFINEMENTS = 2
@@ -36,6 +36,8 @@ _LIST = r"(?<![^\s,])[^\s,]++(?:\s*+,\s*+[^\s,]++)++"
 _ASKS_FOR_WARNING = r"(?i)\bwarn"
 _REFERS_BACK = r"(?i)\b(?:last time|as before|same as|again)\b"
 
+_CLAUSES = f"filter(split(prompt, {literal(_CLAUSE_BREAK)}), part -> trim(part) != '')"
+
 
 def author_rules(
     requests: DataFrame, author: Author, columns: ColumnIndex, max_refinements: int = MAX_REFINEMENTS
@@ -50,7 +52,9 @@ def author_rules(
     for refinement in range(max_refinements + 1):
         reviewed = review_rules(materialize(author(pending, refinement)), columns, must_be_complete=True)
         drafts = summarize(
-            reviewed.drop("dataset_name", "is_healed").selectExpr("doc_id", "is_invalid", "struct(* EXCEPT (doc_id, is_invalid)) AS rule"),
+            reviewed.drop("dataset_name", "is_healed").selectExpr(
+                "doc_id", "is_invalid", "struct(* EXCEPT (doc_id, is_invalid)) AS rule"
+            ),
             ["doc_id"],
             is_valid="NOT bool_or(is_invalid)",
             rules="sort_array(collect_list(rule))",
@@ -62,9 +66,15 @@ def author_rules(
         results.append(derive(judged if is_last else judged.where("is_valid"), refinements=str(refinement)))
         if is_last:
             break
-        pending = judged.where("NOT is_valid").selectExpr(*requests.columns, "coalesce(to_json(rules), '[]') AS feedback")
+        pending = judged.where("NOT is_valid").selectExpr(
+            *requests.columns, "coalesce(to_json(rules), '[]') AS feedback"
+        )
     return union_all(results).selectExpr(
-        "doc_id", "dataset_name", "inline_outer(rules)", "refinements", "IF(is_valid, 'accepted', 'rejected') AS outcome"
+        "doc_id",
+        "dataset_name",
+        "inline_outer(rules)",
+        "refinements",
+        "IF(is_valid, 'accepted', 'rejected') AS outcome",
     )
 
 
@@ -84,13 +94,19 @@ class LearnedAuthor:
     2. Also a bound from the column's profile, and the latest example for a clause that refers back to it.
     """
 
-    def __init__(self, entries: DataFrame, profiles: DataFrame, columns: ColumnIndex) -> None:
-        self._entries, self._profiles, self._columns = entries, profiles, columns
-        self._classifier = RuleTypeClassifier.fit(labelled_requests(entries), "prompt", "actual_type")
+    def __init__(self, entries: DataFrame, metrics: DataFrame, columns: ColumnIndex) -> None:
+        self._entries, self._metrics, self._columns = entries, metrics, columns
+        # An entry with as many clauses as rules has one example for each of them.
+        aligned = derive(entries, clauses=_CLAUSES).where("size(clauses) = size(rules)")
+        examples = aligned.selectExpr(
+            "inline(zip_with(clauses, rules, (c, r) -> struct(c AS clause, r.type AS wording)))"
+        )
+        self._classifier = RuleTypeClassifier.fit(
+            examples.where(is_supported(canonical_type("wording"))), "clause", "wording"
+        )
 
     def __call__(self, requests: DataFrame, refinement: int) -> DataFrame:
-        parts = f"filter(split(prompt, {literal(_CLAUSE_BREAK)}), part -> trim(part) != '')"
-        clauses = requests.selectExpr("doc_id", f"posexplode({parts}) AS (position, clause)", "dataset_name")
+        clauses = requests.selectExpr("doc_id", f"posexplode({_CLAUSES}) AS (position, clause)", "dataset_name")
         typed = derive(self._classifier.predict(clauses, "clause", "wording"), rule_type=canonical_type("wording"))
         drafts = _with_stated_parameters(typed.join(self._named_columns(clauses, refinement > 0), _CLAUSE, "left"))
         if refinement > 1:
@@ -113,7 +129,7 @@ class LearnedAuthor:
         )
 
     def _with_profiled_bounds(self, drafts: DataFrame) -> DataFrame:
-        profiled = Lookup(wide_profiles(self._profiles).select(*SERIES, "minimum", "maximum"), SERIES)
+        profiled = Lookup(wide_profiles(latest_profiles(self._metrics)).select(*SERIES, "minimum", "maximum"), SERIES)
         return derive(
             profiled.join(drafts, "left"),
             min_value=f"coalesce(min_value, IF(rule_type = 'MIN_VALUE', {finite_or_null('minimum')}, NULL))",
@@ -131,13 +147,16 @@ class LearnedAuthor:
             by_dataset.join(drafts, "left"),
             example=f"IF(clause RLIKE {literal(_REFERS_BACK)}, get(concat({on_column}, examples), 0), NULL)",
         )
-        return derive(chosen, **{name: f"IF(example IS NULL, {name}, example.{name})" for name in RULE_COLUMNS if name != "level"})
+        return derive(
+            chosen, **{name: f"IF(example IS NULL, {name}, example.{name})" for name in RULE_COLUMNS if name != "level"}
+        )
 
 
 def _with_stated_parameters(drafts: DataFrame) -> DataFrame:
     lists = f"""transform(
         regexp_extract_all(clause, {literal(_LIST)}, 0),
-        (list, index) -> struct(regexp_count(list, ',') AS commas, index, split(list, {literal(r'\s*,\s*')}) AS items))"""
+        (list, index) -> struct(
+            regexp_count(list, ',') AS commas, index, split(list, {literal(r'\s*,\s*')}) AS items))"""
     return derive(
         derive(drafts, number=f"try_cast(regexp_substr(clause, {literal(_NUMBER)}) AS double)"),
         column_name="IF(rule_type = 'SIZE_GREATER_THAN', NULL, column_name)",

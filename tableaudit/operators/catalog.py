@@ -150,7 +150,9 @@ def new_rules(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     }
     if "pattern" in candidates.columns:
         identity["pattern"] = "pattern"
-    stored = derive(rules, allowed_values=json_list("allowed_values"), pattern=f"{json_fields('params_json')}['pattern']")
+    stored = derive(
+        rules, allowed_values=json_list("allowed_values"), pattern=f"{json_fields('params_json')}['pattern']"
+    )
     contenders = derive(candidates, identity=record(**identity)).unionByName(
         stored.selectExpr(f"{record(**identity)} AS identity"), allowMissingColumns=True
     )

@@ -205,7 +205,9 @@ def _row_constraints(check: Check) -> list[_Constraint]:
     for (name, extreme, side), bound in zip([("Minimum", "min", "<"), ("Maximum", "max", ">")], check.bounds):
         if bound is not None:
             value, beyond = f"{extreme}({column})", f"{side} {literal(bound)}"
-            constraints.append(_Constraint(check, name, value, rows_where(f"{column} {beyond}"), f"NOT {value} {beyond}"))
+            constraints.append(
+                _Constraint(check, name, value, rows_where(f"{column} {beyond}"), f"NOT {value} {beyond}")
+            )
     return constraints
 
 

@@ -38,7 +38,9 @@ class ColumnIndex:
         is that match's. Both are null if no column is similar enough.
         """
         judged = derive(self.find(rows), is_misspelled="coalesce(column_key != '', false) AND known_column IS NULL")
-        misspelled, found = materialize_measuring(judged.where("is_misspelled").select(_NAME).distinct(), names="count(1)")
+        misspelled, found = materialize_measuring(
+            judged.where("is_misspelled").select(_NAME).distinct(), names="count(1)"
+        )
         if found["names"]:
             matched = Lookup(_closest(misspelled, self._known.table), _NAME).join(judged, "left")
         else:
@@ -78,7 +80,9 @@ def _pieces(known: DataFrame, typos: DataFrame) -> DataFrame:
     longest = f"int(known_length * 100 DIV {MIN_SIMILARITY})"
     by_length = ["dataset_name", "typo_length"]
     return (
-        known.selectExpr("dataset_name", "known_column", "column_key AS known_key", "length(column_key) AS known_length")
+        known.selectExpr(
+            "dataset_name", "known_column", "column_key AS known_key", "length(column_key) AS known_length"
+        )
         .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS typo_length")
         .join(typos.select(by_length).distinct(), by_length, "left_semi")
         .selectExpr("*", f"int(greatest(known_length, typo_length) * {100 - MIN_SIMILARITY} DIV 100) AS max_edits")

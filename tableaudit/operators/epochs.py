@@ -13,7 +13,8 @@ from tableaudit.operators.frames import derive, summarize
 EPOCH_RANGES = {"milliseconds": (1e11, 2e12), "seconds": (1e9, 2e9)}
 
 _MICROS_PER_UNIT = {"milliseconds": 1_000, "seconds": 1_000_000}
-_REPORT_SCHEMA = "column_name string, unit string, converted_values bigint, earliest timestamp_ntz, latest timestamp_ntz"
+_REPORT_SCHEMA = """
+    column_name string, unit string, converted_values bigint, earliest timestamp_ntz, latest timestamp_ntz"""
 
 
 def convert_epoch_millis(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -40,7 +41,9 @@ def convert_epochs(df: DataFrame, units: Mapping[str, str | None] | None = None)
     times = {}
     for name, unit in (detect_epoch_units(df) if units is None else units).items():
         if unit:
-            times[name] = from_epoch_micros(f"bigint(rint(nanvl(double({quote(name)}), NULL) * {_MICROS_PER_UNIT[unit]}))")
+            times[name] = from_epoch_micros(
+                f"bigint(rint(nanvl(double({quote(name)}), NULL) * {_MICROS_PER_UNIT[unit]}))"
+            )
     return derive(df, **times)
 
 

@@ -32,7 +32,9 @@ _SYLLABLES = ("an", "bel", "cor", "da", "el", "fin", "ga", "hal", "is", "jo", "k
 def customers(spark: SparkSession, ids: range, seed: int, today: date) -> DataFrame:
     """Customers who signed up in the three years up to `today`."""
     draws = Draws("customer_id", seed)
-    named = derive(_ids(spark, ids, "customer_id"), first_name=_name(draws, "first", 2), last_name=_name(draws, "last", 3))
+    named = derive(
+        _ids(spark, ids, "customer_id"), first_name=_name(draws, "first", 2), last_name=_name(draws, "last", 3)
+    )
     return derive(
         named,
         email="lower(concat(first_name, '.', last_name, customer_id, '@example.com'))",

@@ -99,13 +99,15 @@ class ModelAuthor:
             ["dataset_name"],
             examples="to_json(sort_array(collect_list(struct(recency, prompt, rules))))",
         )
-        anomalies = summarize(latest_drops(metrics), ["dataset_name"], anomalies="to_json(sort_array(collect_list(message)))")
+        anomalies = summarize(
+            latest_drops(metrics), ["dataset_name"], anomalies="to_json(sort_array(collect_list(message)))"
+        )
         profiles = profile_documents(metrics).select("dataset_name", "document")
         context = profiles.join(anomalies, "dataset_name", "left").join(examples, "dataset_name", "full")
         self._model, self._context = model, Lookup(context, ["dataset_name"])
 
     def __call__(self, requests: DataFrame, refinement: int) -> DataFrame:
-        task = "Correct your last draft, which was rejected." if refinement else "State the request as data-quality rules."
+        task = "Correct your rejected draft." if refinement else "State the request as data-quality rules."
         prompt = _prompt(
             task, Request="prompt", Profile="document", Anomalies="anomalies", Examples="examples", Draft="feedback"
         )

@@ -37,24 +37,32 @@ class Lookup:
         self.row_count: int = self.measured["row_count"]
         self.fits_broadcast: bool = self.measured["bytes"] <= _broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` joined to this table on the key columns. `how` is inner, left, left_semi or left_anti."""
-        if self.fits_broadcast:
-            joined = rows.join(F.broadcast(self.table), self.keys, how)
+    def join(self, rows: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
+        """`rows` joined to this table on the key columns. `how` is inner, left, left_semi or left_anti.
+
+        With `null_safe`, a null key is a value like any other.
+        """
+        if not self.fits_broadcast:
+            joined = _salted_join(*self._with_struct_key(rows, null_safe), how)
+        elif null_safe:
+            keyed, table = self._with_struct_key(rows, null_safe)
+            joined = keyed.join(F.broadcast(table), "_key", how)
         else:
-            joined = _salted_join(rows, self.table, self.keys, how)
+            joined = rows.join(F.broadcast(self.table), self.keys, how)
         own = rows.columns
-        return joined.selectExpr(*map(quote, own + [name for name in joined.columns if name not in own]))
+        return joined.selectExpr(*map(quote, own + [name for name in joined.columns if name not in (*own, "_key")]))
 
+    def _with_struct_key(self, rows: DataFrame, null_safe: bool) -> tuple[DataFrame, DataFrame]:
+        """Both sides with `_key`, a struct of the key columns in the wider of their types. In it, null equals null."""
+        columns = list(map(quote, self.keys))
+        common = rows.select(columns).union(self.table.select(columns)).dtypes
+        key = f"struct({', '.join(f'CAST({quote(name)} AS {kind})' for name, kind in common)})"
+        table = self.table if null_safe else self.table.dropna(subset=columns)
+        return derive(rows, _key=key), derive(table, _key=key).drop(*self.keys)
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over several salts, and repeat its one lookup row for each of them."""
-    # As a struct, a null key equals itself and is split like any other. Both sides get the wider key type.
-    columns = list(map(quote, keys))
-    common = rows.select(columns).union(table.select(columns)).schema
-    key = f"struct({', '.join(f'CAST({quote(f.name)} AS {f.dataType.simpleString()})' for f in common)})"
-    rows, table = derive(rows, _key=key), derive(table, _key=key)
 
+def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Spread the rows of each hot `_key` over several salts, and repeat its one lookup row for each of them."""
     piece_rows = int(rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
     hot_keys = F.broadcast(
         summarize(rows, ["_key"], _rows="count(1)")
@@ -66,9 +74,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     # The input partition as salt separates even identical rows, and comes out the same when a task is retried.
     salted = derive(rows.join(hot_keys, "_key", "left"), _salt="spark_partition_id() % coalesce(_pieces, 1)")
     repeated = table.join(hot_keys, "_key", "left").selectExpr(
-        "* EXCEPT (_key, _pieces)", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt"
+        "* EXCEPT (_pieces)", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt"
     )
-    return salted.drop("_key", "_pieces").join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_pieces").join(repeated, ["_key", "_salt"], how).drop("_salt")
 
 
 def _value_bytes(field: StructField) -> str:

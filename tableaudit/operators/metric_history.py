@@ -124,10 +124,10 @@ def schema_drift(metrics: DataFrame) -> DataFrame:
     ).where("drift IS NOT NULL")
 
 
-def metric_points(metrics: DataFrame, metric: str) -> DataFrame:
-    """One metric's time series: a `metric_value` per dataset, column and `run_ts`."""
-    chosen = metrics.where(f"metric_name = {literal(metric)}")
-    return summarize(chosen, [*SERIES, "run_ts"], metric_value="max(metric_value)")
+def only_metric(metrics: DataFrame, metric: str) -> DataFrame:
+    """The rows of one metric. Those that the profiling job stores may be named in any case."""
+    spellings = {name.lower(): name for name in ("Size", *COLUMN_METRICS.values(), *NUMERIC_METRICS.values())}
+    return metrics.where(f"metric_name = {literal(spellings.get(metric.lower(), metric))}")
 
 
 def with_previous_point(points: DataFrame) -> DataFrame:
@@ -144,7 +144,8 @@ def is_drop(previous: str, current: str, threshold: float) -> str:
 
 def latest_drops(metrics: DataFrame, metric: str = "Completeness", threshold: float = DROP_THRESHOLD) -> DataFrame:
     """Columns whose `metric` fell by `threshold` or more between their own last two points."""
-    last_two = top_per_group(metric_points(metrics, metric), SERIES, "run_ts DESC", 2, "age")
+    points = summarize(only_metric(metrics, metric), [*SERIES, "run_ts"], metric_value="max(metric_value)")
+    last_two = top_per_group(points, SERIES, "run_ts DESC", 2, "age")
     pairs = summarize(
         last_two,
         SERIES,

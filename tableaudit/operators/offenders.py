@@ -8,7 +8,7 @@ from tableaudit.functions.fields import require_field
 from tableaudit.functions.json_text import to_lossless_json
 from tableaudit.functions.sql import labels_where, literal, quote
 from tableaudit.operators.checks import Check, with_repeats
-from tableaudit.operators.frames import derive, summarize
+from tableaudit.operators.frames import summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import top_per_group
 from tableaudit.session import map_concurrently, materialize
@@ -59,17 +59,17 @@ class Offenders:
 
         Columns: `by`, rule_id, sample_no, primary_key, row_json (all columns but `hiding`) and violation_msg.
         """
-        key = quote(require_field(self._df.schema, key).name)
+        key = require_field(self._df.schema, key).name
         rows = self._df
         if self._shuffles_rows:
             # Find the sampled keys from a few narrow columns first, so that only their rows are shuffled whole.
-            sampled = Lookup(self._first(rows, key, limit).selectExpr("struct(_key) AS _id").distinct(), ["_id"])
-            rows = sampled.join(derive(rows, _id=f"struct({key} AS _key)"), "left_semi").drop("_id")
+            sampled = self._first(rows, key, limit).selectExpr(f"_key AS {quote(key)}").distinct()
+            rows = Lookup(sampled, [key]).join(rows, "left_semi", null_safe=True)
         return self._describe(self._first(rows, key, limit), hiding)
 
     def listing(self, key: str) -> DataFrame:
         """All offenders of each rule, in the columns of `sample` but without `sample_no`."""
-        return self._describe(self._offences(self._df, quote(require_field(self._df.schema, key).name)))
+        return self._describe(self._offences(self._df, require_field(self._df.schema, key).name))
 
     def _list_keys(self, check: Check) -> tuple[Lookup, bool]:
         """The keys that decide a keyed check, and whether it is the listed ones that offend."""
@@ -89,7 +89,8 @@ class Offenders:
                 conditions[rule.rule_id] = check.offence
                 continue
             lookup, listed_keys_offend = self._key_lists[rule.rule_id]
-            rows = lookup.join(rows, "left").withColumnRenamed("_listed", f"_listed{number}")
+            rows = lookup.join(rows, "left", null_safe=len(lookup.keys) > 1)
+            rows = rows.withColumnRenamed("_listed", f"_listed{number}")
             conditions[rule.rule_id] = f"_listed{number} IS {'NOT NULL' if listed_keys_offend else 'NULL'}"
             if rule.rule_type == "FOREIGN_KEY":
                 conditions[rule.rule_id] += f" OR {quote(check.column)} IS NULL"
@@ -99,7 +100,7 @@ class Offenders:
         return self._mark(rows, "_offended").selectExpr(
             *map(quote, self._by),
             "explode(_offended) AS rule_id",
-            f"{key} AS _key",
+            f"{quote(key)} AS _key",
             f"struct({', '.join(map(quote, self._df.columns))}) AS _row",
         )
 

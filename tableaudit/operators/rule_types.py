@@ -26,7 +26,10 @@ def labelled_requests(entries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RuleTypeClassifier:
-    """Naive Bayes over the words and word pairs of a request. Case and the values of numbers are ignored."""
+    """Naive Bayes over the words and word pairs of a request. Case and the values of numbers are ignored.
+
+    It is the complement variant (Rennie et al., ICML 2003), which holds up better where a type has few examples.
+    """
 
     labels: list[str]
     model: NaiveBayesModel | None
@@ -44,6 +47,7 @@ class RuleTypeClassifier:
             probabilityCol="",
             rawPredictionCol="",
             smoothing=SMOOTHING,
+            modelType="complement",
         )
         return cls(labels, learner.fit(_with_features(indexed, text)))
 
@@ -52,7 +56,9 @@ class RuleTypeClassifier:
         if self.model is None:
             return derive(df, **{name: f"string(get({literal(self.labels)}, 0))"})
         predicted = self.model.transform(_with_features(df, text))
-        return predicted.selectExpr(*map(quote, df.columns), f"{literal(self.labels)}[int(_predicted)] AS {quote(name)}")
+        return predicted.selectExpr(
+            *map(quote, df.columns), f"{literal(self.labels)}[int(_predicted)] AS {quote(name)}"
+        )
 
 
 def _with_features(df: DataFrame, text: str) -> DataFrame:

@@ -192,7 +192,9 @@ def datasets_with_history(metrics: DataFrame, runs: DataFrame, verdicts: DataFra
     evidence = metrics.selectExpr("dataset_name", "true AS is_metric").union(
         judged.selectExpr("dataset_name", "false AS is_metric")
     )
-    return summarize(evidence, ["dataset_name"], has_metrics="bool_or(is_metric)", has_verdicts="bool_or(NOT is_metric)")
+    return summarize(
+        evidence, ["dataset_name"], has_metrics="bool_or(is_metric)", has_verdicts="bool_or(NOT is_metric)"
+    )
 
 
 def _verdict_counts(verdicts: DataFrame, *by: str) -> DataFrame:

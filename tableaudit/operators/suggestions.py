@@ -47,7 +47,9 @@ def suggest_rules(df: DataFrame) -> DataFrame:
     proposals = [_from_profile(profile, text)]
     if shortlists["keys"]:
         frequencies = value_frequencies(df.select(*map(quote, shortlists["keys"])))
-        proposals.append(_propose(frequencies, _proposal("UNIQUENESS", "max_repeats = 1", "ERROR", "No value repeats.")))
+        proposals.append(
+            _propose(frequencies, _proposal("UNIQUENESS", "max_repeats = 1", "ERROR", "No value repeats."))
+        )
     if shortlists["categories"]:
         proposals.append(_domains(df, shortlists["categories"]))
     return union_all(proposals)

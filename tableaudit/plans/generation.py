@@ -30,7 +30,7 @@ def write_sales(target: TableStore, dimensions: TableStore, sales_count: int, no
 
 
 def append_day(store: TableStore, day: date, seed: int, scale: int = 1) -> dict[str, range]:
-    """Append a day's new dimension rows and then its sales, which use old and new keys. Returns each table's new ids."""
+    """Append a day's new dimension rows and then its sales, which use old and new keys. Returns the new ids."""
     spark = store.spark
 
     def next_ids(table: str) -> range:

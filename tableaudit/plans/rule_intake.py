@@ -81,7 +81,7 @@ class RuleCatalog:
         requests = entries.selectExpr("doc_id", "upper(dataset) AS dataset_name", "size(rules) AS rule_count")
         outcomes = derive(
             requests.join(counts, "doc_id", "left").fillna(0),
-            outcome="CASE WHEN rule_count = 0 THEN 'no_rules' WHEN invalid_rules > 0 THEN 'rejected' ELSE 'accepted' END",
+            outcome="IF(rule_count = 0, 'no_rules', IF(invalid_rules > 0, 'rejected', 'accepted'))",
         )
         if not dry_run:
             self.add(rules.join(counts.where("invalid_rules > 0"), "doc_id", "left_anti"))

@@ -21,7 +21,8 @@ QUALIFY position <= 10"""
 
 KEY_DISTINCT_COUNT_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS total_rows, count(DISTINCT {key}) AS distinct_keys
+    SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS total_rows,
+           count(DISTINCT {key}) AS distinct_keys
     FROM {table}"""
     for table, key in TABLE_KEYS.items()
 )

@@ -6,7 +6,7 @@ from tableaudit.functions.sql import literal
 from tableaudit.operators import catalog, rule_documents
 from tableaudit.operators.authoring import LearnedAuthor, author_rules
 from tableaudit.operators.column_matching import ColumnIndex
-from tableaudit.operators.metric_history import known_columns, latest_profiles
+from tableaudit.operators.metric_history import known_columns
 from tableaudit.plans.rule_intake import RuleCatalog, export_configs
 from tableaudit.queries.retail import HOLDOUT_START, read, read_each
 from tableaudit.schemas import DATASETS, METRICS, RULE_DOCUMENTS, RULES, RULESETS
@@ -82,7 +82,9 @@ def ensure_default_rulesets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every registered dataset a default ruleset. Returns all rulesets, with the new ones marked `added`."""
     rule_catalog = _working_copy(spark, sf_dir, RULESETS)
     added = rule_catalog.ensure_default_rulesets(read(spark, sf_dir, DATASETS))
-    rulesets = rule_catalog.store.read(RULESETS).select("ruleset_id", "dataset_name", "version", "is_active", "description")
+    rulesets = rule_catalog.store.read(RULESETS).select(
+        "ruleset_id", "dataset_name", "version", "is_active", "description"
+    )
     return rulesets.join(added.selectExpr("ruleset_id", "true AS added"), "ruleset_id", "left").fillna({"added": False})
 
 
@@ -109,12 +111,11 @@ def apply_authored_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def author_rules_from_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the plain-language requests from March on into validated rules, as learned from the earlier log."""
-    entries, metrics = materialize(rule_documents.log_entries(read(spark, sf_dir, RULE_DOCUMENTS))), read(spark, sf_dir, METRICS)
+    entries = materialize(rule_documents.log_entries(read(spark, sf_dir, RULE_DOCUMENTS)))
     is_earlier = f"received_at < {literal(HOLDOUT_START)}"
+    columns = _profiled_columns(spark, sf_dir)
+    author = LearnedAuthor(entries.where(is_earlier), read(spark, sf_dir, METRICS), columns)
     requests = entries.where(f"NOT {is_earlier} AND prompt IS NOT NULL")
-    profiles = materialize(latest_profiles(metrics))
-    columns = ColumnIndex(known_columns(profiles))
-    author = LearnedAuthor(entries.where(is_earlier), profiles, columns)
     return author_rules(requests.selectExpr("doc_id", "upper(dataset) AS dataset_name", "prompt"), author, columns)
 
 

@@ -1,6 +1,12 @@
 """The catalog's views and intake jobs in DuckDB SQL."""
 
-from tableaudit.queries.shared_sql import KNOWN_COLUMNS, RULES_IN_FORCE, SUPPORTED_TYPES, canonical_level, canonical_type
+from tableaudit.queries.shared_sql import (
+    KNOWN_COLUMNS,
+    RULES_IN_FORCE,
+    SUPPORTED_TYPES,
+    canonical_level,
+    canonical_type,
+)
 
 _LISTED = "rule_id, r.dataset_name, rule_type, column_name, level, threshold, min_value, max_value, allowed_values"
 
@@ -29,7 +35,8 @@ def _similarities(rules: str) -> str:
     return f"""similarities AS (
         SELECT dataset_name, written, known_column, levenshtein({left}, {right}) AS edits,
                greatest(length(written), length(known_column)) AS longer, 1 - edits / longer AS similarity
-        FROM (SELECT DISTINCT dataset_name, lower(column_name) AS written FROM {rules}) JOIN known USING (dataset_name)),
+        FROM (SELECT DISTINCT dataset_name, lower(column_name) AS written FROM {rules})
+        JOIN known USING (dataset_name)),
     closest AS (
         SELECT * FROM similarities WHERE 5 * edits <= 2 * longer
         QUALIFY row_number() OVER (PARTITION BY dataset_name, written ORDER BY similarity DESC, known_column) = 1)"""
@@ -56,7 +63,8 @@ def _replied_rules(condition: str) -> str:
            {_finite(_first_spelled('threshold'))} AS threshold,
            {_finite(_first_spelled('minValue', 'min_value', 'min', 'MIN_VALUE'))} AS min_value,
            {_finite(_first_spelled('maxValue', 'max_value', 'max', 'MAX_VALUE'))} AS max_value,
-           try({_first_spelled('allowedValues', 'allowed_values', 'ALLOWED_VALUES')}::JSON::VARCHAR[]) AS allowed_values,
+           try({_first_spelled('allowedValues', 'allowed_values', 'ALLOWED_VALUES')}::JSON::VARCHAR[])
+               AS allowed_values,
            {_first_spelled('pattern')} AS pattern, {_first_spelled('explanation')} AS explanation
     FROM (SELECT *, unnest(rules) AS rule, (generate_subscripts(rules, 1) - 1)::INT AS position FROM replies)
     QUALIFY bool_and(rule_type IS NOT NULL) OVER (PARTITION BY doc_id)"""
@@ -71,7 +79,8 @@ def _config_constraints(condition: str) -> str:
         SELECT doc_id, t ->> 'name' AS table_name, r ->> 'id' AS rule_id,
                coalesce(r ->> 'severity', default_severity, 'warning') AS severity,
                CASE r ->> 'check' WHEN 'not_null' THEN 'isComplete' WHEN 'unique' THEN 'isUnique'
-                    WHEN 'greater_or_equal' THEN 'isGreaterThanOrEqualTo' WHEN 'less_or_equal' THEN 'isLessThanOrEqualTo'
+                    WHEN 'greater_or_equal' THEN 'isGreaterThanOrEqualTo'
+                    WHEN 'less_or_equal' THEN 'isLessThanOrEqualTo'
                     WHEN 'in_set' THEN 'isContainedIn' END AS constraint_type,
                r ->> 'column' AS column_name,
                if(constraint_type LIKE '%EqualTo', try_cast(r ->> 'threshold' AS DOUBLE), NULL) AS threshold,
@@ -79,7 +88,8 @@ def _config_constraints(condition: str) -> str:
                NULL AS referenced_table, NULL AS referenced_column
         FROM (SELECT *, unnest(t -> '$.rules[*]') AS r FROM config_tables)
         UNION ALL
-        SELECT doc_id, t ->> 'name', r ->> 'id', coalesce(r ->> 'severity', 'error'), 'foreignKey', r ->> 'local_column',
+        SELECT doc_id, t ->> 'name', r ->> 'id', coalesce(r ->> 'severity', 'error'), 'foreignKey',
+               r ->> 'local_column',
                NULL, NULL, r ->> 'referenced_table', r ->> 'referenced_column'
         FROM (SELECT *, unnest(t -> '$.foreign_keys[*]') AS r FROM config_tables)),
     rejected AS (
@@ -169,11 +179,13 @@ identities AS (
 unseen AS (
     SELECT identity FROM identities
     EXCEPT
-    SELECT (upper(dataset_name), {canonical_type('rule_type')}, nullif(lower(column_name), ''), {canonical_level('level')},
+    SELECT (upper(dataset_name), {canonical_type('rule_type')}, nullif(lower(column_name), ''),
+           {canonical_level('level')},
             threshold, min_value, max_value, nullif(list_sort(try(allowed_values::JSON::VARCHAR[])), []))
     FROM dq_rules)
 SELECT logged.*
-FROM identities JOIN unseen ON identities.identity IS NOT DISTINCT FROM unseen.identity JOIN logged USING (doc_id, position)
+FROM identities JOIN unseen ON identities.identity IS NOT DISTINCT FROM unseen.identity
+JOIN logged USING (doc_id, position)
 QUALIFY row_number() OVER (PARTITION BY unseen.identity ORDER BY doc_id, position) = 1"""
 
 APPLY_AUTHORED_RULES_SQL = f"""

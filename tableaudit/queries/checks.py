@@ -177,7 +177,10 @@ def _catalog_verdicts(spark: SparkSession, sf_dir: str, *rule_types: str) -> Dat
 
 
 def _per_dataset(
-    spark: SparkSession, sf_dir: str, job: Callable[[Dataset, DataFrame, list[Check]], DataFrame | None], *rule_types: str
+    spark: SparkSession,
+    sf_dir: str,
+    job: Callable[[Dataset, DataFrame, list[Check]], DataFrame | None],
+    *rule_types: str,
 ) -> DataFrame:
     """The results of `job` on each whole dataset and its rules in force, of the given types or of all."""
     registry = open_registry(spark, sf_dir)

@@ -107,7 +107,8 @@ WITH stores AS (
     FROM fact_sales GROUP BY store_id)
 SELECT store_id, rule_type, metric_value,
        if(CASE rule_type WHEN 'MIN_VALUE' THEN metric_value >= 10 WHEN 'MAX_VALUE' THEN metric_value <= 50000
-               WHEN 'SIZE_GREATER_THAN' THEN metric_value > 10 ELSE metric_value = 1 END, 'Success', 'Failure') AS status
+               WHEN 'SIZE_GREATER_THAN' THEN metric_value > 10 ELSE metric_value = 1 END, 'Success', 'Failure')
+                   AS status
 FROM stores UNPIVOT INCLUDE NULLS (metric_value FOR rule_type IN (COLUMNS(* EXCLUDE (store_id))))"""
 
 CHECK_ROW_CONSISTENCY_SQL = """

@@ -5,7 +5,8 @@ from tableaudit.queries.shared_sql import FAILED, LATEST_RUNS, RULES_IN_FORCE, R
 # The totals of a row called `run`.
 RUN_TOTALS = """
     (SELECT count(*) FROM dq_constraint_results v WHERE v.run_id = run.run_id) AS total_checks,
-    (SELECT count(*) FROM dq_constraint_results v WHERE v.run_id = run.run_id AND v.status = 'Success') AS passed_checks,
+    (SELECT count(*) FROM dq_constraint_results v WHERE v.run_id = run.run_id AND v.status = 'Success')
+        AS passed_checks,
     (SELECT count(*) FROM dq_constraint_results v
      WHERE v.run_id = run.run_id AND v.status IS DISTINCT FROM 'Success') AS failed_checks,
     coalesce(total_rows, 0) AS rows_scanned, coalesce(failed_rows, 0) AS rows_failed,
@@ -46,7 +47,8 @@ SELECT dataset_name, total_checks, failed_checks,
 FROM totals"""
 
 RUN_STATUS_COUNTS_SQL = f"""
-WITH {RUN_STATES} SELECT dataset_name, run_type, upper(status) AS status, count(*) AS runs FROM states GROUP BY 1, 2, 3"""
+WITH {RUN_STATES} SELECT dataset_name, run_type, upper(status) AS status, count(*) AS runs FROM states GROUP BY 1, 2,
+    3"""
 
 CHECK_BY_SEVERITY_SQL = f"""
 WITH {RUN_STATES}

@@ -32,10 +32,12 @@ SUGGEST_RULES_SQL = f"WITH {cells()}, {_proposals('cells')} SELECT * FROM propos
 
 SUGGEST_RULES_HOLDOUT_SQL = f"""
 WITH {cells(["fact_sales"])},
-early_rows AS (SELECT row_no FROM cells WHERE column_name = 'load_ms' AND number < epoch_ms(TIMESTAMP '{HOLDOUT_START}')),
+early_rows AS (SELECT row_no FROM cells
+    WHERE column_name = 'load_ms' AND number < epoch_ms(TIMESTAMP '{HOLDOUT_START}')),
 earlier AS (SELECT * FROM cells SEMI JOIN early_rows USING (row_no)),
 later AS (
-    SELECT *, count(text) OVER (PARTITION BY column_name, text) AS repeats FROM cells ANTI JOIN early_rows USING (row_no)),
+    SELECT *, count(text) OVER (PARTITION BY column_name, text) AS repeats
+    FROM cells ANTI JOIN early_rows USING (row_no)),
 {_proposals('earlier')}
 SELECT column_name, rule_type, count(row_no) AS tested_rows,
        count(row_no) FILTER (CASE rule_type
@@ -54,15 +56,18 @@ failures AS (
     FROM dq_constraint_results SEMI JOIN latest USING (run_id) WHERE {FAILED}),
 changes AS (
     SELECT rule_id,
-           min(seen) FILTER (kind = 'COMPLETENESS' AND metric_name = 'Completeness' AND seen < coalesce(threshold, 1)) AS share,
+           min(seen) FILTER (kind = 'COMPLETENESS' AND metric_name = 'Completeness' AND seen < coalesce(threshold,
+           1)) AS share,
            min(seen) FILTER (has_bounds AND metric_name = 'Minimum' AND seen < min_value) AS low,
            max(seen) FILTER (has_bounds AND metric_name = 'Maximum' AND seen > max_value) AS high
     FROM (SELECT *, {canonical_type('rule_type')} AS kind, kind IN ('RANGE', 'MIN_VALUE', 'MAX_VALUE') AS has_bounds
           FROM dq_rules)
     JOIN failures USING (rule_id) GROUP BY rule_id)
 SELECT rule_id, dataset_name, if(coalesce(share, low, high) IS NULL, 'downgrade', 'loosen') AS action,
-       if(action = 'downgrade' AND {canonical_level('r.level')} = 'ERROR', 'WARNING', {canonical_level('r.level')}) AS level,
-       coalesce(share, threshold) AS threshold, coalesce(low, min_value) AS min_value, coalesce(high, max_value) AS max_value
+       if(action = 'downgrade' AND {canonical_level('r.level')} = 'ERROR', 'WARNING', {canonical_level('r.level')})
+           AS level,
+       coalesce(share, threshold) AS threshold, coalesce(low, min_value) AS min_value,
+       coalesce(high, max_value) AS max_value
 FROM changes JOIN dq_rules r USING (rule_id)"""
 
 DAILY_VOLUME_ANOMALIES_SQL = f"""

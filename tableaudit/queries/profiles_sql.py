@@ -84,7 +84,8 @@ PROFILE_LATEST_SQL = f"WITH {NEWEST_SNAPSHOTS} SELECT * FROM newest"
 
 PROFILE_BY_COLUMN_SQL = """
 SELECT dataset_name, run_ts, column_name,
-       map_from_entries(list((metric_name, metric_value) ORDER BY metric_name)) AS metrics, count(*)::INT AS metric_count
+       map_from_entries(list((metric_name, metric_value) ORDER BY metric_name)) AS metrics,
+       count(*)::INT AS metric_count
 FROM (SELECT DISTINCT * FROM dq_profiling_metrics) GROUP BY ALL"""
 
 PROFILE_DOCUMENT_SQL = f"""
@@ -103,7 +104,8 @@ SELECT dataset_name, column_name, {_MAJORITY} AS inferred_type,
        round_even(completeness * 100, 2) AS non_null_pct, trunc(variety)::BIGINT AS approx_distinct,
        concat_ws(', ',
            CASE WHEN non_null_pct >= 99 THEN 'almost always present' WHEN non_null_pct >= 95 THEN 'mostly present'
-                WHEN non_null_pct >= 80 THEN 'some missing values' WHEN non_null_pct < 80 THEN 'many missing values' END,
+                WHEN non_null_pct >= 80 THEN 'some missing values'
+                WHEN non_null_pct < 80 THEN 'many missing values' END,
            CASE WHEN approx_distinct > 100 THEN 'high cardinality' WHEN approx_distinct > 10 THEN 'moderate variety'
                 WHEN approx_distinct <= 10 THEN 'small set of categories' END) AS notes
 FROM figures"""
@@ -119,7 +121,8 @@ types AS (
 earlier AS (
     SELECT s.dataset_name, s.run_ts, column_name, type AS old_type
     FROM snapshots s JOIN types t ON s.dataset_name = t.dataset_name AND s.previous_ts = t.run_ts),
-later AS (SELECT dataset_name, run_ts, column_name, type AS new_type FROM snapshots JOIN types USING (dataset_name, run_ts))
+later AS (SELECT dataset_name, run_ts, column_name, type AS new_type FROM snapshots
+    JOIN types USING (dataset_name, run_ts))
 SELECT dataset_name, run_ts, column_name,
        CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END AS drift,
        old_type, new_type
@@ -128,7 +131,8 @@ WHERE drift != 'retyped' OR (old_type != new_type AND old_type != 'Unknown' AND
 
 METRIC_DROP_ANOMALIES_SQL = """
 WITH last_points AS (
-    SELECT dataset_name, column_name, run_ts, lag(metric_value) OVER series AS previous_value, metric_value AS latest_value
+    SELECT dataset_name, column_name, run_ts, lag(metric_value) OVER series AS previous_value,
+           metric_value AS latest_value
     FROM (SELECT DISTINCT * FROM dq_profiling_metrics WHERE metric_name = 'Completeness')
     WINDOW series AS (PARTITION BY dataset_name, column_name ORDER BY run_ts)
     QUALIFY lead(run_ts) OVER series IS NULL)

@@ -101,13 +101,17 @@ def inject_wrong_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     price = defects.words_for_numbers(draws, "base_price", 0.01)
     category = defects.numbers_for_text(draws, "category", 0.01)
     products, columns = read(spark, sf_dir, "dim_products"), ["base_price", "category"]
-    return _before_and_after(products, "product_id", columns, price, category, price_hit=price.hit, category_hit=category.hit)
+    return _before_and_after(
+        products, "product_id", columns, price, category, price_hit=price.hit, category_hit=category.hit
+    )
 
 
 def ruleset_defect_drill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inject four kinds of defect into separate copies of the sales, and confirm that each one's rule catches it."""
     sales, customers = read_each(spark, sf_dir, FACT_TABLE, "dim_customers")
-    has_parent = Rule("orphans", "FOREIGN_KEY", "customer_id", referenced_table="customers", referenced_column="customer_id")
+    has_parent = Rule(
+        "orphans", "FOREIGN_KEY", "customer_id", referenced_table="customers", referenced_column="customer_id"
+    )
     known_method = Rule("out_of_domain", "DOMAIN", "payment_method", allowed_values=PAYMENT_METHODS)
     trials = {
         Rule("nulls", "COMPLETENESS", "customer_id"): defects.nulls(_BY_SALE, "customer_id", 0.02),

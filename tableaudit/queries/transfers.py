@@ -37,7 +37,9 @@ def table_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read("ledger_archive")
 
 
-def connector_round_trip(spark: SparkSession, sf_dir: str, store: TableStore | None = None, table: str = "sales") -> DataFrame:
+def connector_round_trip(
+    spark: SparkSession, sf_dir: str, store: TableStore | None = None, table: str = "sales"
+) -> DataFrame:
     """Overwrite a table in `store` with the online sales, append the others, and read it back.
 
     The store is any that `open_store` gives; by default it is a new folder of ORC files.

@@ -1,6 +1,7 @@
 """Table stores: the one connector through which jobs read and write tables by name."""
 
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Self
@@ -150,6 +151,7 @@ class CatalogStore(TableStore):
     def __init__(self, spark: SparkSession, namespace: str, options: Mapping[str, str] | None = None) -> None:
         super().__init__(spark, spark.conf.get("spark.sql.sources.default"), options)
         self.namespace = namespace
+        self._appending = threading.Lock()
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.options(**self.options).table(f"{self.namespace}.{quote(table)}")
@@ -157,6 +159,11 @@ class CatalogStore(TableStore):
     def write(self, df: DataFrame, table: str, mode: str = "append") -> None:
         df.write.options(**self.options).saveAsTable(f"{self.namespace}.{quote(table)}", self.format, mode)
 
+    def append_part(self, df: DataFrame, table: str, column: str, value: str) -> None:
+        # Appends to a table of plain files share its staging folder, so they take turns.
+        with self._appending:
+            super().append_part(df, table, column, value)
+
 
 def open_store(
     spark: SparkSession,
@@ -170,7 +177,9 @@ def open_store(
         return DatabaseStore(spark, format, options, table_options)
     if not location:
         raise ValueError(f"A {format} store needs a location.")
-    return CatalogStore(spark, location, options) if format == "catalog" else FileStore(spark, location, format, options)
+    return CatalogStore(spark, location, options) if format == "catalog" else FileStore(
+        spark, location, format, options
+    )
 
 
 def scratch_store(spark: SparkSession, label: str) -> FileStore:

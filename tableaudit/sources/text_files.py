@@ -52,4 +52,10 @@ def write_json_lines(df: DataFrame, folder: str) -> None:
 
 def _reading_options(line_end: str) -> dict[str, str]:
     # An empty field reads as `nullValue`, and so does any text equal to it. A random one equals no text.
-    return {**_CSV_DIALECT, "multiLine": "true", "lineSep": line_end, "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
+    return {
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        "lineSep": line_end,
+        "enforceSchema": "false",
+        "nullValue": uuid.uuid4().hex,
+    }

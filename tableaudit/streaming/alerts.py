@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableaudit.functions.sql import literal
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.lookup import Lookup
-from tableaudit.operators.metric_history import DROP_THRESHOLD, SERIES, is_drop, with_previous_point
+from tableaudit.operators.metric_history import DROP_THRESHOLD, SERIES, is_drop, only_metric, with_previous_point
 from tableaudit.operators.run_history import FAILED
 from tableaudit.sources.stores import FileStore
 from tableaudit.streaming.io import BatchTable, Trigger, start_stream
@@ -34,7 +33,7 @@ class MetricDrops:
         metric: str = "Completeness",
         threshold: float = DROP_THRESHOLD,
     ) -> None:
-        self._stream = metrics.where(f"metric_name = {literal(metric)}").select(*_POINT, "metric_value")
+        self._stream = only_metric(metrics, metric).select(*_POINT, "metric_value")
         self._threshold = threshold
         self._points = BatchTable(store, f"{name}_points", _POINT_SCHEMA)
         self._drops = BatchTable(store, name, _DROP_SCHEMA)
@@ -54,7 +53,11 @@ class MetricDrops:
             fires=is_drop("previous.metric_value", "metric_value", self._threshold),
         )
         revisions = pairs.where("fires OR NOT is_new").selectExpr(
-            *_POINT, "previous.run_ts AS previous_ts", "previous.metric_value AS previous_value", "metric_value", "fires"
+            *_POINT,
+            "previous.run_ts AS previous_ts",
+            "previous.metric_value AS previous_value",
+            "metric_value",
+            "fires",
         )
         self._drops.write(revisions, batch_id)
 

@@ -21,7 +21,7 @@ from tableaudit.streaming.io import BatchTable, Trigger, start_stream
 
 
 class LiveVerdicts:
-    """Keeps the verdicts of row-wise rules current for each group `by`, such as a day. A late row corrects its group."""
+    """Keeps the verdicts of row-wise rules current for each group `by`, such as a day, as late rows come."""
 
     def __init__(
         self, stream: DataFrame, rules: Sequence[Rule], by: Sequence[str], store: FileStore, name: str = "live_verdicts"
@@ -44,7 +44,9 @@ class LiveVerdicts:
 class RepeatedKeys:
     """Finds the keys that arrive more than once, however far apart, with the span of their `arrival` column."""
 
-    def __init__(self, stream: DataFrame, key: str, arrival: str, store: FileStore, name: str = "repeated_keys") -> None:
+    def __init__(
+        self, stream: DataFrame, key: str, arrival: str, store: FileStore, name: str = "repeated_keys"
+    ) -> None:
         counts = summarize(
             stream.where(f"{quote(key)} IS NOT NULL"),
             [key],

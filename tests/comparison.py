@@ -26,7 +26,7 @@ def spark_rows(df: DataFrame) -> list[dict]:
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order, in the columns of `expected`. Doubles may differ in their last digits."""
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}, such as {actual[:10]}"
     if not expected:
         return
     inexact = {name for row in expected for name, value in row.items() if isinstance(value, float)}

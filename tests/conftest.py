@@ -44,7 +44,9 @@ def table(spark):
 
     def build(schema: str, *rows: tuple | dict) -> DataFrame:
         struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-        return local_table(spark, [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows], struct)
+        return local_table(
+            spark, [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows], struct
+        )
 
     return build
 

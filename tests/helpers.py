@@ -34,7 +34,9 @@ def assert_share(count: int, total: int, share: float) -> None:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed, settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}):
+    with redirect_stdout(io.StringIO()) as printed, settings(
+        df.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}
+    ):
         df.explain()
     return printed.getvalue()
 

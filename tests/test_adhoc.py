@@ -17,7 +17,9 @@ def test_a_query_keeps_its_order_and_may_hold_any_text(spark, query):
         WITH big AS (SELECT id FROM NUMBERS WHERE id > :least)
         SELECT id, '{delete}; ' || :note AS note FROM big ORDER BY id DESC -- newest first
         ;"""
-    assert [tuple(row) for row in query(statement, least=2, note="it's").collect()] == [(4, "{delete}; it's"), (3, "{delete}; it's")]
+    assert [tuple(row) for row in query(statement, least=2, note="it's").collect()] == [
+        (4, "{delete}; it's"), (3, "{delete}; it's")
+    ]
     assert query("SELECT '{x}'").first()[0] == "{x}"
     assert not [view for view in spark.catalog.listTables() if view.isTemporary]
 

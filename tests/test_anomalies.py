@@ -16,7 +16,15 @@ def test_empty_days_count_as_zero_and_limits_are_strict(table):
     )
     volumes = daily_volumes(rows, "at", "shop", ["a"], date(2025, 3, 1), date(2025, 3, 11))
     first_week = [(counts[day], None, "no_baseline") for day in range(1, 8)]
-    assert_rows(volumes, "row_count, baseline, verdict", *first_week, (8, 4, "normal"), (2, 4, "normal"), (9, 4, "spike"), (0, 4, "drop"))
+    assert_rows(
+        volumes,
+        "row_count, baseline, verdict",
+        *first_week,
+        (8, 4, "normal"),
+        (2, 4, "normal"),
+        (9, 4, "spike"),
+        (0, 4, "drop"),
+    )
 
 
 def test_scores_are_finite_and_do_not_depend_on_row_order(table):

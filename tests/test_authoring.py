@@ -11,6 +11,7 @@ from tableaudit.operators.rule_types import RuleTypeClassifier
 from tableaudit.queries.catalog import author_rules_from_text
 from tableaudit.queries.insights import predict_rule_type
 from tableaudit.queries.retail import read
+from tableaudit.rules import RULE_TYPES
 from tableaudit.schemas import METRICS, RULE_DOCUMENTS
 from tests.helpers import assert_rows, march
 
@@ -31,15 +32,21 @@ def earlier_entries(table):
     examples = {
         "cap price at 10": {"type": "max_value", "column": "price", "max": 10},
         "kind is one of X, Y": {"type": "domain", "column": "kind", "allowed_values": ["X", "Y"]},
-        "keep note filled 90 percent of the time": {"type": "completeness_threshold", "column": "note", "threshold": 0.9},
+        "keep note filled 90 percent of the time": {
+            "type": "completeness_threshold", "column": "note", "threshold": 0.9
+        },
         "flag repeats of stage": {"type": "unique", "column": "stage"},
     }
     lines = [json.dumps({"dataset": "a", "prompt": prompt, "rules": [rule]}) for prompt, rule in examples.items()]
-    return log_entries(table(RULE_DOCUMENTS, *((n, "log", None, True, line, march(n)) for n, line in enumerate(lines, 1))))
+    return log_entries(
+        table(RULE_DOCUMENTS, *((n, "log", None, True, line, march(n)) for n, line in enumerate(lines, 1)))
+    )
 
 
 def test_the_classifier_ignores_case_and_copes_with_few_labels(table):
-    examples = table("text string, label string", ("no duplicate größe", "unique"), ("never leave it blank", "complete"))
+    examples = table(
+        "text string, label string", ("no duplicate größe", "unique"), ("never leave it blank", "complete")
+    )
     requests = table("text string", ("GRÖSSE",), ("größe",), ("BLANK",))
     for known, expected in ((2, ["unique", "unique", "complete"]), (1, ["unique"] * 3), (0, [None] * 3)):
         predicted = RuleTypeClassifier.fit(examples.limit(known), "text", "label").predict(requests, "text", "guess")
@@ -76,12 +83,20 @@ def test_each_refinement_guesses_a_little_more(table):
 
 def test_accepted_rules_mostly_equal_what_the_authors_wrote(spark, sf_dir):
     authored = author_rules_from_text(spark, sf_dir).collect()
-    written = {(row.doc_id, row.position): row for row in logged_rules(log_entries(read(spark, sf_dir, RULE_DOCUMENTS))).collect()}
+    written = {
+        (row.doc_id, row.position): row
+        for row in logged_rules(log_entries(read(spark, sf_dir, RULE_DOCUMENTS))).collect()
+    }
 
     def essence(rule):
-        return rule.rule_type, (rule.column_name or "").lower(), rule.level, rule.threshold, rule.min_value, rule.max_value, rule.allowed_values or []
+        return rule.rule_type, (
+            rule.column_name or ""
+        ).lower(), rule.level, rule.threshold, rule.min_value, rule.max_value, rule.allowed_values or []
 
-    literal = [row for row in authored if row.outcome == "accepted" and row.refinements == 0]
+    # Some logged rules have a type that doesn't exist, and so are no answer to compare a valid rule with.
+    literal = [
+        row for row in authored if row.refinements == 0 and written[row.doc_id, row.position].rule_type in RULE_TYPES
+    ]
     assert sum(row.outcome == "accepted" for row in authored) >= 0.8 * len(authored)
     assert sum(essence(row) == essence(written[row.doc_id, row.position]) for row in literal) >= 0.95 * len(literal)
 
@@ -90,7 +105,9 @@ def test_a_model_sees_its_context_and_gets_two_refinements_at_most(table):
     def model(prompt: str) -> str:
         assert "flag repeats of stage" in prompt and "cap price" not in prompt and "dropped from 1.000" in prompt
         corrected = "Column nope does not exist." in prompt and "stubborn" not in prompt
-        return json.dumps({"rules": [{"ruleType": "PATTERN", "column": "stage" if corrected else "nope", "pattern": "^N"}]})
+        return json.dumps(
+            {"rules": [{"ruleType": "PATTERN", "column": "stage" if corrected else "nope", "pattern": "^N"}]}
+        )
 
     author = ModelAuthor(LanguageModel([model], tasks=2), earlier_entries(table), metrics(table))
     requests = table(REQUESTS, (1, "A", "willing"), (2, "A", "stubborn"))
@@ -108,7 +125,8 @@ def test_suggestions_fall_back_to_the_next_provider_and_are_validated(table):
     def fallback(prompt: str) -> str:
         if '"metric_value":0.5' not in prompt:
             raise TimeoutError("slow")
-        return 'Sure! {"rules": [{"type": "non_negative", "column": "net_amount"}, {"type": "range", "column": "stage"}]}'
+        rules = [{"type": "non_negative", "column": "net_amount"}, {"type": "range", "column": "stage"}]
+        return f"Sure! {json.dumps({'rules': rules})}"
 
     profiles = metrics(table).union(table(METRICS, ("B", "id", "Completeness", 1.0, march(1))))
     failures = table(

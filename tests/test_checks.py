@@ -90,7 +90,12 @@ def test_null_complies_except_with_patterns_and_foreign_keys(table):
 
 def test_a_size_must_be_strictly_greater(spark):
     rules = [Rule(str(size), "SIZE_GREATER_THAN", threshold=size) for size in (2.0, 3.0)]
-    assert_rows(check_table(spark.range(3), rules), "rule_id, metric_value, status", ("2.0", 3.0, "Success"), ("3.0", 3.0, "Failure"))
+    assert_rows(
+        check_table(spark.range(3), rules),
+        "rule_id, metric_value, status",
+        ("2.0", 3.0, "Success"),
+        ("3.0", 3.0, "Failure"),
+    )
 
 
 def test_a_message_gives_the_metric_and_is_empty_on_success(table):
@@ -131,8 +136,15 @@ def test_each_broken_rule_fails_once_and_the_others_still_run(table):
 
 
 def test_an_empty_table_has_no_metric_but_its_size(table):
-    rules = [Rule("a", "COMPLETENESS", "n"), Rule("b", "UNIQUENESS", "n"), Rule("c", "NON_NEGATIVE", "n"), foreign_key("d", "n")]
-    verdicts = check_table(table("n int"), [*rules, Rule("e", "SIZE_GREATER_THAN", threshold=0.0)], {"parent": table("id int")})
+    rules = [
+        Rule("a", "COMPLETENESS", "n"),
+        Rule("b", "UNIQUENESS", "n"),
+        Rule("c", "NON_NEGATIVE", "n"),
+        foreign_key("d", "n"),
+    ]
+    verdicts = check_table(
+        table("n int"), [*rules, Rule("e", "SIZE_GREATER_THAN", threshold=0.0)], {"parent": table("id int")}
+    )
     assert_rows(verdicts, "metric_value, total_rows, status", *[(None, 0, "Failure")] * 4, (0.0, 0, "Failure"))
 
 
@@ -156,13 +168,19 @@ def test_a_configuration_applies_its_default_severities():
         "rules": [{"id": "a", "column": "x", "check": "not_null", "threshold": 0.5}],
         "foreign_keys": [{"id": "b", "local_column": "x", "referenced_table": "parent", "referenced_column": "id"}],
     }
-    assert rules_from_config({"tables": [table]}) == {"t": [Rule("a", "COMPLETENESS", "x", "WARN"), foreign_key("b", "x")]}
-    assert [rule.level for rule in rules_from_config({"default_severity": "info", "tables": [table]})["t"]] == ["INFO", "ERROR"]
+    assert rules_from_config({"tables": [table]}) == {
+        "t": [Rule("a", "COMPLETENESS", "x", "WARN"), foreign_key("b", "x")]
+    }
+    assert [
+        rule.level for rule in rules_from_config({"default_severity": "info", "tables": [table]})["t"]
+    ] == ["INFO", "ERROR"]
     assert sum(map(len, standard_rules().values())) == 19
 
 
 def test_a_constraint_list_keeps_a_bound_of_zero():
-    constraints = [{"type": "min_value", "column": "x", "min": 0}, {"type": "domain", "column": "y", "allowed_values": [101]}]
+    constraints = [
+        {"type": "min_value", "column": "x", "min": 0}, {"type": "domain", "column": "y", "allowed_values": [101]}
+    ]
     assert rules_from_constraints({"dataset": "D", "constraints": constraints}) == {
         "D": [Rule("D-1", "MIN_VALUE", "x", min_value=0), Rule("D-2", "DOMAIN", "y", allowed_values=("101",))]
     }

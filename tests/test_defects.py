@@ -26,7 +26,10 @@ def injected(spark, sf_dir):
         assert "Exchange" not in physical_plan(result)
         own = [name for name in result.columns if name in read(spark, sf_dir, table).columns]
         rows = spark_rows(result)
-        assert_same_rows([row for row in rows if not row.get("is_copy")], duckdb_rows(sf_dir, f"SELECT {', '.join(own)} FROM {table}"))
+        assert_same_rows(
+            [row for row in rows if not row.get("is_copy")],
+            duckdb_rows(sf_dir, f"SELECT {', '.join(own)} FROM {table}"),
+        )
         return rows
 
     return run
@@ -46,7 +49,9 @@ def hits(rows: list[dict], is_hit, rate: float, *spared: str) -> list[dict]:
 def test_a_defect_depends_on_seed_and_key_alone(spark):
     rows = spark.range(400).selectExpr("id % 200 AS id", "id AS other", "'x' AS `a.b`")
     corrupted = inject(rows, defects.nulls(DRAWS, "a.b", 0.5))
-    assert_same_table(inject(rows.orderBy("other", ascending=False).repartition(7), defects.nulls(DRAWS, "a.b", 0.5)), corrupted)
+    assert_same_table(
+        inject(rows.orderBy("other", ascending=False).repartition(7), defects.nulls(DRAWS, "a.b", 0.5)), corrupted
+    )
     assert_same_table(corrupted.select("id", "other"), rows.select("id", "other"))
     assert inject(rows, defects.nulls(Draws("id", 43), "a.b", 0.5)).exceptAll(corrupted).count() > 100
 
@@ -68,14 +73,18 @@ def test_one_of_several_keys_can_be_orphaned_and_a_lone_amount_made_extreme(spar
 def test_nulls(injected):
     rows = injected(synthetic.inject_nulls, "dim_customers")
     for column in ("email", "segment", "country"):
-        assert {row[f"new_{column}"] for row in hits(rows, lambda row: column in row["hit_columns"], 0.02, column)} == {None}
+        assert {
+            row[f"new_{column}"] for row in hits(rows, lambda row: column in row["hit_columns"], 0.02, column)
+        } == {None}
     assert all(row["hit_columns"] == sorted(row["hit_columns"]) for row in rows)
     assert_share(sum(len(row["hit_columns"]) > 1 for row in rows), len(rows), 3 * 0.02**2)
 
 
 def test_out_of_domain(injected):
     rows = injected(synthetic.inject_out_of_domain)
-    assert {row["new_payment_method"] for row in hits(rows, lambda row: row["payment_hit"], 0.01, "payment_method")} == {"CRYPTO"}
+    assert {
+        row["new_payment_method"] for row in hits(rows, lambda row: row["payment_hit"], 0.01, "payment_method")
+    } == {"CRYPTO"}
     assert {row["new_status"] for row in hits(rows, lambda row: row["status_hit"], 0.005, "status")} == {"UNKNOWN"}
 
 
@@ -99,7 +108,9 @@ def test_duplicates(injected):
     rows = injected(synthetic.inject_duplicates)
     copies = [row | {"is_copy": False} for row in rows if row["is_copy"]]
     copied = {row["sale_id"] for row in copies}
-    assert_same_rows(copies, hits([row for row in rows if not row["is_copy"]], lambda row: row["sale_id"] in copied, 0.02))
+    assert_same_rows(
+        copies, hits([row for row in rows if not row["is_copy"]], lambda row: row["sale_id"] in copied, 0.02)
+    )
 
 
 def test_orphans(injected, sf_dir):
@@ -168,4 +179,6 @@ def test_the_drill_catches_every_injected_defect(spark, sf_dir):
 def test_the_drill_exposes_a_rule_that_is_too_lax(spark):
     rows = spark.range(10).selectExpr("id", "5 AS n")
     trials = {Rule("lax", "GREATER_OR_EQUAL", "n", threshold=-9): defects.negatives(DRAWS, "n", 1)}
-    assert_rows(drill(rows, "id", trials), "offenders_after, hit_ids, missed_rows, status_after", (0, 10, 10, "Success"))
+    assert_rows(
+        drill(rows, "id", trials), "offenders_after, hit_ids, missed_rows, status_after", (0, 10, 10, "Success")
+    )

@@ -41,7 +41,9 @@ def test_labels_keep_their_order_and_treat_null_as_false(table):
 
 
 def test_only_plain_finite_numbers_are_read_from_text(table):
-    cases = {"0": 0.0, " 0.9 ": 0.9, "-1e3": -1000.0, "NaN": None, "Infinity": None, "1e999": None, "1d": None, "": None}
+    cases = {
+        "0": 0.0, " 0.9 ": 0.9, "-1e3": -1000.0, "NaN": None, "Infinity": None, "1e999": None, "1d": None, "": None
+    }
     texts = table("text string", *zip(cases)).selectExpr("text", f"{number_from_text('text')} AS number")
     assert_rows(texts, "text, number", *cases.items())
 

@@ -26,7 +26,9 @@ def assert_shares(values: list, shares: dict | tuple) -> None:
 
 
 def keys_of(sf_dir: str, table: str) -> list[int]:
-    return [row["key"] for row in duckdb_rows(sf_dir, f"SELECT DISTINCT {generation.TABLE_KEYS[table]} AS key FROM {table}")]
+    return [
+        row["key"] for row in duckdb_rows(sf_dir, f"SELECT DISTINCT {generation.TABLE_KEYS[table]} AS key FROM {table}")
+    ]
 
 
 def test_generated_tables_stay_clean_as_days_are_appended(store):
@@ -69,13 +71,19 @@ def test_uuid_keys_keep_equal_keys_equal(table):
 
 def test_dimensions_are_sized_for_the_sales(spark, sf_dir):
     rows = synthetic.generate_dimensions(spark, sf_dir).orderBy("id").collect()
-    customers, products, stores = ([row for row in rows if row.table_name == f"dim_{name}"] for name in ("customers", "products", "stores"))
-    assert [[row.id for row in table] for table in (customers, products, stores)] == [[*range(1, 501)], [*range(1000, 1250)], [*range(1, 51)]]
+    customers, products, stores = (
+        [row for row in rows if row.table_name == f"dim_{name}"] for name in ("customers", "products", "stores")
+    )
+    assert [[row.id for row in table] for table in (customers, products, stores)] == [
+        [*range(1, 501)], [*range(1000, 1250)], [*range(1, 51)]
+    ]
     assert all(row.name and row.base_price is None for row in customers)
     assert all(row.name == f"{row.label}_ITEM_{row.id}" and 50 <= row.base_price <= 10_000 for row in products)
     assert all(row.name == f"STORE_{row.id}" for row in stores)
     assert_shares([row.country for row in customers + stores], generators.COUNTRIES)
-    for table, labels in ((customers, generators.SEGMENTS), (products, generators.CATEGORIES), (stores, generators.REGIONS)):
+    for table, labels in (
+        (customers, generators.SEGMENTS), (products, generators.CATEGORIES), (stores, generators.REGIONS)
+    ):
         assert_shares([row.label for row in table], labels)
 
 
@@ -91,7 +99,9 @@ def test_sales_have_valid_keys_and_the_stated_shares(spark, sf_dir):
     for column, shares in choices.items():
         assert_shares([row[column] for row in sales], shares)
     prices = [row.unit_price for row in sales]
-    assert (min(prices), statistics.median(prices), statistics.pstdev(prices)) == pytest.approx((10, 500, 200), rel=0.02)
+    assert (
+        min(prices), statistics.median(prices), statistics.pstdev(prices)
+    ) == pytest.approx((10, 500, 200), rel=0.02)
     for row in sales:
         assert (row.unit_price, row.total_amount) == (round(row.unit_price, 2), round(row.quantity * row.unit_price, 2))
         assert AS_OF - timedelta(365) <= row.sale_timestamp < AS_OF and not row.sale_timestamp.microsecond
@@ -105,7 +115,9 @@ def test_a_daily_increment_uses_old_and_new_keys(spark, sf_dir):
     for table, key in generation.DIMENSION_KEYS.items():
         old = keys_of(sf_dir, table)
         greatest[key] = max(old)
-        assert_shares([row[key] for row in sales], (*old, *range(max(old) + 1, max(old) + 1 + generation.DAILY_ROWS[table])))
+        assert_shares(
+            [row[key] for row in sales], (*old, *range(max(old) + 1, max(old) + 1 + generation.DAILY_ROWS[table]))
+        )
     for row in sales:
         assert row.new_keys == sum(row[key] > last for key, last in greatest.items())
         assert row.sale_timestamp.date() == AS_OF.date() and 20 <= row.total_amount <= 20_000

@@ -47,7 +47,9 @@ def registry(spark, table, tmp_path_factory) -> Registry:
         entry = {"dataset_name": name, "connection_name": "local", "object_name": source, "is_active": True}
         return entry | {"primary_key_column": key, "batch_column": batch} | others
 
-    def rule(rule_id: str, rule_type: str, column: str, owner: str = "ORDERS", version: int = 2, **others: object) -> dict:
+    def rule(
+        rule_id: str, rule_type: str, column: str, owner: str = "ORDERS", version: int = 2, **others: object
+    ) -> dict:
         entry = {"rule_id": rule_id, "ruleset_id": f"{owner}-{version}", "dataset_name": owner}
         return entry | {"rule_type": rule_type, "column_name": column} | others
 
@@ -110,7 +112,9 @@ def assert_first_day_stored_once(history: History) -> None:
         ("amount", "RANGE", 5.0, "Success"),
         ("parent", "FOREIGN_KEY", 0.75, "Failure"),
     )
-    assert_rows(history.read(BAD_ROWS), "rule_id, primary_key", ("key", "3"), ("key", "3"), ("shop", "2"), ("amount", "2"))
+    assert_rows(
+        history.read(BAD_ROWS), "rule_id, primary_key", ("key", "3"), ("key", "3"), ("shop", "2"), ("amount", "2")
+    )
     assert_rows(history.states(), OUTCOME, ("COMPLETED_WITH_ERRORS", 4, 3, 3))
 
 
@@ -119,7 +123,9 @@ def test_a_run_opens_and_closes_its_ledger_entry_around_its_results(registry, st
     run = orders(registry, history).run(FIRST)
     assert history.writes == [RUNS, VERDICTS, BAD_ROWS, RUNS]
     assert_first_day_stored_once(history)
-    assert_rows(history.read(RUNS), "run_id, ruleset_id, message", *[(run.run_id, "ORDERS-2", '{"batchDate":"2025-03-01"}')] * 2)
+    assert_rows(
+        history.read(RUNS), "run_id, ruleset_id, message", *[(run.run_id, "ORDERS-2", '{"batchDate":"2025-03-01"}')] * 2
+    )
     captured = history.read(BAD_ROWS).where("rule_id = 'shop'").first()
     assert json.loads(captured.row_json) == {"id": 2, "shop": None, "amount": -1.0, "at": "2025-03-01T00:00:00.000000"}
 
@@ -168,7 +174,12 @@ def test_a_backfill_judges_each_day_alone_and_never_repeats_one(registry, store)
     assert [run.status for run in runs.values()] == ["COMPLETED_WITH_ERRORS", "SKIPPED", "SUCCESS"]
     assert orders(registry, history).backfill(FIRST, THIRD) == runs
     assert history.writes == [RUNS, VERDICTS, BAD_ROWS, RUNS]
-    assert_rows(history.read(VERDICTS).groupBy("run_id").count(), "run_id, count", (runs[FIRST].run_id, 5), (runs[THIRD].run_id, 5))
+    assert_rows(
+        history.read(VERDICTS).groupBy("run_id").count(),
+        "run_id, count",
+        (runs[FIRST].run_id, 5),
+        (runs[THIRD].run_id, 5),
+    )
     assert_rows(history.read(BAD_ROWS).groupBy("run_id").count(), "run_id, count", (runs[FIRST].run_id, 4))
 
 
@@ -180,13 +191,20 @@ def test_a_table_without_a_batch_column_is_every_days_batch(registry, store):
 def test_a_missing_parent_breaks_its_rule_and_not_the_run(registry, store):
     history = History(store)
     validate_datasets(registry, history, ["RETIRED"], FIRST)
-    assert_rows(history.read(VERDICTS), "rule_id, message", ("RETIRED", ""), ("lost parent", "Parent table gone is not available!"))
+    assert_rows(
+        history.read(VERDICTS),
+        "rule_id, message",
+        ("RETIRED", ""),
+        ("lost parent", "Parent table gone is not available!"),
+    )
 
 
 def test_profiling_skips_unknown_and_empty_datasets(registry, store):
     history = History(store)
     profile_datasets(registry, history, ["shops", "EMPTY", "UNKNOWN", "REMOTE"])
-    assert_rows(history.read(RUNS), "dataset_name, status, total_rows", ("SHOPS", "SUCCESS", 1), ("REMOTE", "FAILED", None))
+    assert_rows(
+        history.read(RUNS), "dataset_name, status, total_rows", ("SHOPS", "SUCCESS", 1), ("REMOTE", "FAILED", None)
+    )
     assert_rows(history.read(METRICS).groupBy("dataset_name", "run_ts").count(), "dataset_name, count", ("SHOPS", 11))
 
 

@@ -24,7 +24,9 @@ def test_a_record_that_does_not_fit_is_kept_with_its_raw_text(spark, store, tmp_
     (landing / "items.csv").write_text('code,n\n007,1\n"",\n"two\nlines",none\nshort\n,2,extra\nNULL,3\n')
     load_landing_files(str(landing.parent), [{"items": StructType.fromDDL("code string, n int")}], store)
     assert_rows(store.read("items"), "code, n", ("007", 1), ("", None), ("NULL", 3))
-    assert {row.raw_record.strip() for row in store.read("items_rejected").collect()} == {'"two\nlines",none', "short", ",2,extra"}
+    assert {row.raw_record.strip() for row in store.read("items_rejected").collect()} == {
+        '"two\nlines",none', "short", ",2,extra"
+    }
 
 
 def test_loading_a_delivery_again_stores_it_once_and_touches_no_other(table, store):
@@ -60,14 +62,28 @@ def test_the_latest_finish_wins_in_any_order_of_merging(table, store, order):
 
 def test_publishing_replaces_only_the_named_datasets_report(table, store):
     def ledger(day: int):
-        return table(RUNS, *({"run_id": f"{name}{day}", "dataset_name": name, "started_at": march(day), "total_rows": 5} for name in "AB"))
+        return table(
+            RUNS,
+            *(
+                {"run_id": f"{name}{day}", "dataset_name": name, "started_at": march(day), "total_rows": 5}
+                for name in "AB"
+            ),
+        )
 
     statuses = {"A1": "Failure", "B1": None, "A2": "Success", "B2": "Success"}
-    verdicts = table(VERDICTS, *((run, "r", "RANGE", "x", status, "why", "Minimum", -1.0) for run, status in statuses.items()))
+    verdicts = table(
+        VERDICTS, *((run, "r", "RANGE", "x", status, "why", "Minimum", -1.0) for run, status in statuses.items())
+    )
     reports = Reports(store, buckets=1)
     reports.publish(ledger(1), verdicts)
-    assert_rows(reports.failures("a"), "run_id, rule_type, column_name, constraint_message, metric_value", ("A1", "RANGE", "x", "why", -1.0))
+    assert_rows(
+        reports.failures("a"),
+        "run_id, rule_type, column_name, constraint_message, metric_value",
+        ("A1", "RANGE", "x", "why", -1.0),
+    )
 
     reports.publish(ledger(1).union(ledger(2)), verdicts, "a")
-    assert_rows(reports.overview(), "run_id, passed_checks, failed_checks, rows_passed", ("A2", 1, 0, 5), ("B1", 0, 1, 5))
+    assert_rows(
+        reports.overview(), "run_id, passed_checks, failed_checks, rows_passed", ("A2", 1, 0, 5), ("B1", 0, 1, 5)
+    )
     assert_rows(reports.failures(), "run_id, constraint_status", ("B1", None))

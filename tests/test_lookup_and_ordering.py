@@ -61,7 +61,12 @@ def test_running_aggregates_equal_one_window_per_series(table, function):
     rows = table(
         "series string, at timestamp_ntz, n int, value bigint",
         *(
-            (chance.choice(["a", "b", None]), march(8, 20) + timedelta(minutes=20 * chance.randrange(36)), n, chance.choice([None, n]))
+            (
+                chance.choice(["a", "b", None]),
+                march(8, 20) + timedelta(minutes=20 * chance.randrange(36)),
+                n,
+                chance.choice([None, n]),
+            )
             for n in range(300)
         ),
     )

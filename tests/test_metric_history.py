@@ -12,7 +12,12 @@ def test_the_newest_snapshot_is_chosen_per_dataset(table, either_join):
         ("A", "gone", "Mean", 1.0, march(1)),
         ("a", "*", "Size", None, march(1)),
     )
-    assert_rows(metric_history.latest_profiles(metrics), "dataset_name, column_name, metric_value", ("A", "id", NAN), ("a", "*", None))
+    assert_rows(
+        metric_history.latest_profiles(metrics),
+        "dataset_name, column_name, metric_value",
+        ("A", "id", NAN),
+        ("a", "*", None),
+    )
 
 
 def test_a_document_is_valid_json_with_its_columns_in_order(table):
@@ -85,7 +90,11 @@ def test_only_a_real_fall_between_the_last_two_points_is_a_drop(table):
         "nan after": [1.0, NAN],
         "from zero": [0.0, -1.0],
     }
-    points = [("A", name, "Completeness", value, march(day)) for name, values in series.items() for day, value in enumerate(values, 1)]
+    points = [
+        ("A", name, "Completeness", value, march(day))
+        for name, values in series.items()
+        for day, value in enumerate(values, 1)
+    ]
     assert_rows(
         metric_history.latest_drops(table(METRICS, *points, *points), "completeness"),
         "run_ts, message",

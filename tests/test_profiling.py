@@ -37,7 +37,9 @@ def test_text_is_classified_whole_and_untrimmed(table):
         "n_string": ["", " 1", "1\n", "NaN", "True", ".", "-", "1e", "1.2.3", "١٢", "0x1F"],
         "n_unknown": [None],
     }
-    values = table("expected string, value string", *((name, text) for name, texts in classes.items() for text in texts))
+    values = table(
+        "expected string, value string", *((name, text) for name, texts in classes.items() for text in texts)
+    )
     for row in column_statistics(values, list(classes), by=["expected"]).collect():
         assert {name: row[name] for name in classes if row[name]} == {row.expected: len(classes[row.expected])}
 
@@ -62,14 +64,19 @@ def test_metrics_are_chosen_from_the_schema(table):
 def test_long_form_profiles_take_one_scan_per_table(spark, sf_dir):
     profiles = profile_table(spark, sf_dir)
     assert physical_plan(profiles).count("FileScan") == 4
-    expected = [(row["table_name"], row["column_name"], row["completeness"]) for row in duckdb_rows(sf_dir, PROFILE_COMPLETENESS_SQL)]
+    expected = [
+        (row["table_name"], row["column_name"], row["completeness"])
+        for row in duckdb_rows(sf_dir, PROFILE_COMPLETENESS_SQL)
+    ]
     assert_rows(profiles.where("metric_name = 'Completeness'"), "table_name, column_name, metric_value", *expected)
 
 
 def test_a_table_wider_than_one_scan_is_profiled_whole(spark):
     width = COLUMNS_PER_SCAN + 1
     wide = spark.range(3).selectExpr(*(f"id + {n} AS c{n}" for n in range(width)))
-    assert_rows(column_statistics(wide, ["minimum"]), "column_name, minimum", *((f"c{n}", float(n)) for n in range(width)))
+    assert_rows(
+        column_statistics(wide, ["minimum"]), "column_name, minimum", *((f"c{n}", float(n)) for n in range(width))
+    )
 
 
 def test_exact_counts_compare_whole_texts_and_numbers_by_value(table):
@@ -140,5 +147,7 @@ def test_an_epoch_unit_must_fit_every_value(table):
         (2 * 10**12, NAN, 10**11, None, None),
     )
     assert epochs.detect_epoch_units(rows) == {"ms": "milliseconds", "s.x": "seconds", "mixed": None, "none": None}
-    assert_rows(epochs.convert_epochs(rows), "s.x, mixed", (datetime(2001, 9, 9, 1, 46, 40, 500_000), 10**9), (None, 10**11))
+    assert_rows(
+        epochs.convert_epochs(rows), "s.x, mixed", (datetime(2001, 9, 9, 1, 46, 40, 500_000), 10**9), (None, 10**11)
+    )
     assert epochs.conversion_report(rows.select("text")).count() == 0

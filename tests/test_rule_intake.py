@@ -13,7 +13,9 @@ from tableaudit.rules import Rule
 from tableaudit.schemas import DATASETS, RULE_DOCUMENTS, RULES, RULESETS
 from tests.helpers import assert_rows, march
 
-STORED = {"rule_id": "stored", "ruleset_id": "A__V1", "dataset_name": "A", "rule_type": "is_unique", "column_name": "ID"}
+STORED = {
+    "rule_id": "stored", "ruleset_id": "A__V1", "dataset_name": "A", "rule_type": "is_unique", "column_name": "ID"
+}
 
 
 @pytest.fixture
@@ -48,15 +50,39 @@ def added_rules(catalog: RuleCatalog):
 
 def test_only_the_id_decides_whether_a_default_ruleset_is_missing(table, catalog):
     datasets = table(DATASETS, ("a",), ("A",), ("B",))
-    assert_rows(catalog.ensure_default_rulesets(datasets), "ruleset_id, description", ("A__DEFAULT", "Default ruleset for A"))
+    assert_rows(
+        catalog.ensure_default_rulesets(datasets), "ruleset_id, description", ("A__DEFAULT", "Default ruleset for A")
+    )
     assert catalog.ensure_default_rulesets(datasets).count() == 0
-    assert_rows(catalog.store.read(RULESETS), "ruleset_id, is_active", ("A__V1", True), ("A__DEFAULT", True), ("B__DEFAULT", False))
+    assert_rows(
+        catalog.store.read(RULESETS),
+        "ruleset_id, is_active",
+        ("A__V1", True),
+        ("A__DEFAULT", True),
+        ("B__DEFAULT", False),
+    )
 
 
 def test_corrupt_log_lines_are_skipped(documents):
     line = json.dumps(entry({"type": "unique"}))
-    log = documents("log", line, line[:-3], line + " trailing", f"[{line}]", "timed out", "", None, {"prompt": "x"}, {"dataset": "a"})
-    assert_rows(latest_entries(log_entries(log)).selectExpr("doc_id", "recency", "rules.type"), "doc_id, recency, type", (8, 1, []), (0, 2, ["unique"]))
+    log = documents(
+        "log",
+        line,
+        line[:-3],
+        line + " trailing",
+        f"[{line}]",
+        "timed out",
+        "",
+        None,
+        {"prompt": "x"},
+        {"dataset": "a"},
+    )
+    assert_rows(
+        latest_entries(log_entries(log)).selectExpr("doc_id", "recency", "rules.type"),
+        "doc_id, recency, type",
+        (8, 1, []),
+        (0, 2, ["unique"]),
+    )
 
 
 def test_merging_adds_the_first_rule_of_each_new_identity_once(catalog, documents):
@@ -72,16 +98,39 @@ def test_merging_adds_the_first_rule_of_each_new_identity_once(catalog, document
         ),
         entry({"type": "DOMAIN", "column": "X", "level": "warning", "allowed_values": ["a", "b"]}),
     )
-    assert_rows(catalog.merge_log(log), "doc_id, position, allowed_values", (0, 1, ["1"]), (0, 2, None), (0, 3, None), (0, 4, ["a", "b"]))
+    assert_rows(
+        catalog.merge_log(log),
+        "doc_id, position, allowed_values",
+        (0, 1, ["1"]),
+        (0, 2, None),
+        (0, 3, None),
+        (0, 4, ["a", "b"]),
+    )
     assert catalog.merge_log(log).count() == 0
     assert catalog.store.read(RULES).select("rule_id").distinct().count() == catalog.store.read(RULES).count() == 5
 
 
 def test_replies_are_normalised_stored_once_and_can_be_run(catalog, documents):
     rules = [
-        {"ruleType": "", "RULE_TYPE": "range", "type": "x", "COLUMN_NAME": "Amount", "minValue": 0, "min": 5, "max": "9.5"},
+        {
+            "ruleType": "",
+            "RULE_TYPE": "range",
+            "type": "x",
+            "COLUMN_NAME": "Amount",
+            "minValue": 0,
+            "min": 5,
+            "max": "9.5",
+        },
         {"type": "regex", "column": "id", "LEVEL": "warn", "pattern": r"^\d{2}$", "explanation": "Two {digits}."},
-        {"type": "regex", "column": "id", "LEVEL": "warn", "pattern": "x", "threshold": "NaN", "minValue": "high", "min": 1},
+        {
+            "type": "regex",
+            "column": "id",
+            "LEVEL": "warn",
+            "pattern": "x",
+            "threshold": "NaN",
+            "minValue": "high",
+            "min": 1,
+        },
         {"rule_type": "domain", "column": "id", "allowedValues": [], "ALLOWED_VALUES": ["b", "a"]},
     ]
     replies = documents("reply", f"Here you are:\n```json\n{json.dumps({'rules': rules})}\n```")
@@ -95,14 +144,22 @@ def test_replies_are_normalised_stored_once_and_can_be_run(catalog, documents):
         Rule("", "DOMAIN", "id", allowed_values=("b", "a")),
     }
     assert [row.ruleset_id for row in stored] == ["A__DEFAULT"] * 4
-    assert {"pattern": r"^\d{2}$", "explanation": "Two {digits}.", "created_by": "tester"} in [json.loads(row.params_json) for row in stored]
+    assert {"pattern": r"^\d{2}$", "explanation": "Two {digits}.", "created_by": "tester"} in [
+        json.loads(row.params_json) for row in stored
+    ]
     assert catalog.store.read(RULESETS).where("ruleset_id = 'A__DEFAULT'").count() == 1
 
 
 def test_a_reply_is_rejected_whole_and_with_a_reason(catalog, documents):
     typed = {"type": "unique", "column": "x"}
     replies = documents(
-        "reply", {"rules": [typed, {"type": ""}]}, {"checks": [typed]}, {"rules": "none"}, '{"rules": []} or {so}', None, {"rules": []}
+        "reply",
+        {"rules": [typed, {"type": ""}]},
+        {"checks": [typed]},
+        {"rules": "none"},
+        '{"rules": []} or {so}',
+        None,
+        {"rules": []},
     )
     assert_rows(
         catalog.save_replies(replies).rejected,
@@ -118,11 +175,21 @@ def test_a_request_is_applied_only_if_all_its_rules_are_valid(catalog, documents
     log = documents(
         "log",
         entry({"type": "non_negative", "column": "amout"}, {"type": "size_greater_than", "column": "", "threshold": 5}),
-        entry({"type": "completeness", "column": "id"}, {"type": "sorted", "column": "id"}, {"type": "unique", "column": "zzz"}),
+        entry(
+            {"type": "completeness", "column": "id"},
+            {"type": "sorted", "column": "id"},
+            {"type": "unique", "column": "zzz"},
+        ),
         entry(),
     )
     review = catalog.apply_log(log, columns, dry_run=True)
-    assert_rows(review.outcomes, "rule_count, healed_rules, invalid_rules, outcome", (2, 1, 0, "accepted"), (3, 0, 2, "rejected"), (0, 0, 0, "no_rules"))
+    assert_rows(
+        review.outcomes,
+        "rule_count, healed_rules, invalid_rules, outcome",
+        (2, 1, 0, "accepted"),
+        (3, 0, 2, "rejected"),
+        (0, 0, 0, "no_rules"),
+    )
     messages = ["Column amout was read as Amount.", "Rule type SORTED is not supported.", "Column zzz does not exist."]
     assert_rows(review.messages, "message", *zip(messages))
     assert (added_rules(catalog).count(), catalog.store.read(RULESETS).count()) == (0, 2)
@@ -147,7 +214,12 @@ def test_the_audit_lists_every_problem_of_a_rule(table, columns):
     assert_rows(
         audit_rules(rules, columns),
         "rule_id, problem",
-        *[("both", "unsupported_type"), ("both", "unknown_column"), ("list", "missing_parameter"), ("parent", "missing_parameter")],
+        *[
+            ("both", "unsupported_type"),
+            ("both", "unknown_column"),
+            ("list", "missing_parameter"),
+            ("parent", "missing_parameter"),
+        ],
     )
 
 
@@ -175,7 +247,9 @@ def test_only_configurations_that_are_valid_throughout_are_exported(documents, t
     intake = export_configs(documents("config", config(foreign_keys=[key]), {"tables": []}, *invalid), str(folder))
     assert_rows(intake.rejected, "doc_id", *zip(range(2, 2 + len(invalid))))
     written = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
-    assert [record.pop("params") for record in written] == [{"threshold": 0}, {"referenced_table": "p", "referenced_column": "y"}]
+    assert [record.pop("params") for record in written] == [
+        {"threshold": 0}, {"referenced_table": "p", "referenced_column": "y"}
+    ]
     assert written == [
         {"table": "t", "rule_id": "r", "severity": "info", "constraint_type": "isLessThanOrEqualTo", "column": "x"},
         {"table": "t", "rule_id": "k", "severity": "error", "constraint_type": "foreignKey", "column": "x"},

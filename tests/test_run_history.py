@@ -22,7 +22,9 @@ def verdict(run_id: str, status: str | None, rule_id: str = "r") -> dict:
 
 def test_several_ledger_rows_never_multiply_verdicts(table, either_join):
     runs = table(RUNS, run("1", 1), run("1", 1, finished=False), run("1", 1), run("0", 1), run("no verdicts", 2))
-    verdicts = table(VERDICTS, *[verdict("1", None)] * 2, verdict("1", "Success"), verdict("0", "x"), verdict("lost", "x"))
+    verdicts = table(
+        VERDICTS, *[verdict("1", None)] * 2, verdict("1", "Success"), verdict("0", "x"), verdict("lost", "x")
+    )
     assert_rows(run_history.latest_failures(runs, verdicts), "run_id, run_status", *[("1", "success")] * 2)
     assert_rows(run_history.pass_rates(runs, verdicts), "total_checks, failed_checks", (4, 3))
     assert_rows(run_history.status_counts(runs), "status, runs", ("SUCCESS", 3))
@@ -31,7 +33,9 @@ def test_several_ledger_rows_never_multiply_verdicts(table, either_join):
 def test_a_pass_rate_rounds_true_halves_to_even(spark, table):
     runs = table(RUNS, run("0", 1, dataset="down"), run("1", 1, dataset="up"))
     # 1 and 3 passes of 4,000 are 0.025% and 0.075%, neither of which a double holds exactly.
-    verdicts = spark.range(8000).selectExpr("string(id % 2) AS run_id", "IF(id IN (0, 1, 3, 5), 'Success', 'Failure') AS status")
+    verdicts = spark.range(8000).selectExpr(
+        "string(id % 2) AS run_id", "IF(id IN (0, 1, 3, 5), 'Success', 'Failure') AS status"
+    )
     assert_rows(run_history.pass_rates(runs, verdicts), "dataset_name, pass_rate", ("down", 0.02), ("up", 0.08))
 
 
@@ -39,7 +43,9 @@ def test_runs_without_a_verdict_on_a_rule_neither_extend_nor_end_its_streak(tabl
     statuses = {1: ["Failure"], 2: [], 3: [None, "Success"], 4: ["Success"], 5: ["Success"], 6: ["Error"]}
     runs = table(RUNS, *(run(str(day), day) for day in statuses))
     verdicts = table(
-        VERDICTS, verdict("2", "Failure", ""), *(verdict(str(day), status) for day in statuses for status in statuses[day])
+        VERDICTS,
+        verdict("2", "Failure", ""),
+        *(verdict(str(day), status) for day in statuses for status in statuses[day]),
     )
     assert_rows(
         run_history.failure_streaks(runs, verdicts),
@@ -68,7 +74,9 @@ def test_a_record_recurs_only_across_different_runs(table):
         *((run_id, "A", "r", None, "{}", "", march(1)) for run_id in "12"),
     )
     recurring = run_history.recurring_bad_rows(bad_rows, table(RULES, {"rule_id": "r", "column_name": "NET PRICE"}))
-    assert_rows(recurring, "primary_key, runs, first_seen, last_seen, latest_value", ("7", 2, march(1), march(2), "1.20"))
+    assert_rows(
+        recurring, "primary_key, runs, first_seen, last_seen, latest_value", ("7", 2, march(1), march(2), "1.20")
+    )
 
 
 def test_failures_are_traced_along_the_shortest_path_through_cycles(table):

@@ -76,7 +76,10 @@ def test_keys_repeat_within_and_across_batches(landing, store):
 
 def test_the_gate_sends_every_row_to_exactly_one_table(landing, table, store, either_join):
     stream, deliver = landing("id int, shop int")
-    rules = [Rule("shop", "FOREIGN_KEY", "shop", referenced_table="shops", referenced_column="id"), Rule("id", "NON_NEGATIVE", "id")]
+    rules = [
+        Rule("shop", "FOREIGN_KEY", "shop", referenced_table="shops", referenced_column="id"),
+        Rule("id", "NON_NEGATIVE", "id"),
+    ]
     job = checks.Gate(stream, rules, {"shops": table("id int", (1,), (1,))}, store)
     deliver((1, 1), (1, 1), (2, None))
     catch_up(job)
@@ -123,11 +126,15 @@ def test_an_alert_waits_for_both_sides_and_follows_the_latest_finish(landing, st
 
     (runs, deliver_runs), (verdicts, deliver_verdicts) = landing(RUNS), landing(VERDICTS)
     job = alerts.RunAlerts(runs, verdicts, store)
-    deliver_runs(run("slow", "RUNNING", None), run("quick", "done", 1), run("open", "RUNNING", None), run("twice", "failed", 1))
+    deliver_runs(
+        run("slow", "RUNNING", None), run("quick", "done", 1), run("open", "RUNNING", None), run("twice", "failed", 1)
+    )
     deliver_verdicts(*(verdict(run_id, "r", "Failure") for run_id in ("slow", "slow", "open", "lost", "twice")))
     catch_up(job)
     assert_rows(job.read(), "run_id, run_status", ("twice", "FAILED"))
     deliver_runs(run("slow", "done", 2), run("quick", "done", 1), run("twice", "done", 3))
     deliver_verdicts(verdict("quick", "", None), verdict("quick", "r", "Success"), verdict("slow", "r", "Error"))
     catch_up_after_a_crash(job)
-    assert_rows(job.read(), "run_id, rule_id, run_status", ("slow", "r", "DONE"), ("quick", "", "DONE"), ("twice", "r", "DONE"))
+    assert_rows(
+        job.read(), "run_id, rule_id, run_status", ("slow", "r", "DONE"), ("quick", "", "DONE"), ("twice", "r", "DONE")
+    )

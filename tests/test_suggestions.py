@@ -66,9 +66,18 @@ def test_later_rows_never_influence_the_proposals(table):
     assert_rows(
         suggestions.holdout_verdicts(earlier, later),
         "rule_type, offending_rows, status",
-        *[("COMPLETENESS", 0, "Success"), ("UNIQUENESS", 2, "Failure"), ("RANGE", 3, "Failure"), ("NON_NEGATIVE", 1, "Failure")],
+        *[
+            ("COMPLETENESS", 0, "Success"),
+            ("UNIQUENESS", 2, "Failure"),
+            ("RANGE", 3, "Failure"),
+            ("NON_NEGATIVE", 1, "Failure"),
+        ],
+    )
+    assert_rows(
+        suggestions.holdout_verdicts(earlier, later.limit(0)),
+        "tested_rows, offending_rows, status",
+        *[(0, 0, "Failure")] * 4,
     )
-    assert_rows(suggestions.holdout_verdicts(earlier, later.limit(0)), "tested_rows, offending_rows, status", *[(0, 0, "Failure")] * 4)
 
 
 def test_a_softer_rule_is_never_stricter(table):
@@ -82,7 +91,12 @@ def test_a_softer_rule_is_never_stricter(table):
     )
     failures = table(
         "rule_id string, metric_name string, metric_value double",
-        *[("share", "Completeness", 0.7), ("share", "Completeness", 0.6), ("range", "Minimum", -2.0), ("range", "Maximum", 5.0)],
+        *[
+            ("share", "Completeness", 0.7),
+            ("share", "Completeness", 0.6),
+            ("range", "Minimum", -2.0),
+            ("range", "Maximum", 5.0),
+        ],
         *[("nan", "Maximum", NAN), ("info", "Uniqueness", 0.5)],
     )
     assert_rows(
@@ -105,9 +119,13 @@ def test_clipping_is_the_same_inside_a_task_and_across_tasks(table, max_values_i
         "ladder": [1.0] * 20 + [10.0**power for power in range(1, 6)],
         None: [chance.lognormvariate(5, 1) for _ in range(300)],
     }
-    rows = table("key string, x double", *((key, value) for key, values in groups.items() for value in values), ("none", None))
+    rows = table(
+        "key string, x double", *((key, value) for key, values in groups.items() for value in values), ("none", None)
+    )
     expected = [(key, *clip(list(filter(isfinite, values)))) for key, values in groups.items()]
-    assert_rows(ranges.clipped_ranges(rows, "key", "x", max_values_in_task=max_values_in_task), f"key, {CLIPPED}", *expected)
+    assert_rows(
+        ranges.clipped_ranges(rows, "key", "x", max_values_in_task=max_values_in_task), f"key, {CLIPPED}", *expected
+    )
 
 
 def test_product_ranges_equal_clipping_each_product_alone(spark, sf_dir):
@@ -122,5 +140,7 @@ def test_percentile_bounds_are_values_of_nearly_the_right_rank(spark, sf_dir):
     for row in proposals:
         values, n = sorted(groups[row.store_id]), row.value_count
         for bound, share in ((row.min_value, 0.01), (row.max_value, 0.99)):
-            assert any(value == bound and abs(rank - share * n) <= 0.001 * n + 1 for rank, value in enumerate(values, 1))
+            assert any(
+                value == bound and abs(rank - share * n) <= 0.001 * n + 1 for rank, value in enumerate(values, 1)
+            )
         assert row.offending_rows == sum(not row.min_value <= value <= row.max_value for value in values)
