@@ -113,7 +113,8 @@ def _report(stores: Stores, options: argparse.Namespace) -> DataFrame:
 
 def _quarantine(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Split a dataset into clean rows and rows that break an error-level rule."""
-    _, quarantined = quarantine(stores.registry, stores.registry.get(options.dataset), stores.output)
+    dataset = stores.registry.get(options.dataset)
+    _, quarantined = quarantine(stores.registry, dataset, stores.output, replace=options.replace)
     return stores.output.read(quarantined)
 
 
@@ -164,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-date": {"type": date.fromisoformat, "help": "today (UTC) by default"},
         "rules": {"type": Path},
         "--dry-run": {"action": "store_true"},
+        "--replace": {"action": "store_true", "help": "replace the tables of an earlier split"},
         "--author": {"default": "assistant"},
         "statement": {},
         "parameters": {"nargs": "*", "metavar": "name=value"},
@@ -175,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         "backfill": (_backfill, "dataset", "first_day", "last_day"),
         "sweep": (_sweep, "--batch-date"),
         "report": (_report, "--dataset"),
-        "quarantine": (_quarantine, "dataset"),
+        "quarantine": (_quarantine, "dataset", "--replace"),
         "suggest": (_suggest, "dataset"),
         "check": (_check, "rules"),
         "apply-log": (_apply_log, "--dry-run"),

@@ -4,6 +4,7 @@ All rules that look at one row at a time share one aggregation. A uniqueness or
 key first, so that only its own column is shuffled and a hot key leaves each task as a single row.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -44,6 +45,13 @@ class Check:
     def is_keyed(self) -> bool:
         return not self.defect and self.rule.rule_type in KEYED_TYPES
 
+    @property
+    def subject(self) -> tuple[str, ...]:
+        """What a keyed check looks at. Checks with the same subject, like a rule under two ids, share their work."""
+        rule = self.rule
+        parent = (rule.referenced_table, rule.referenced_column) if rule.rule_type == "FOREIGN_KEY" else ()
+        return self.column, *map(str.lower, parent)
+
     @property
     def bounds(self) -> tuple[float | None, float | None]:
         """The inclusive lower and upper bound of a numeric rule."""
@@ -104,15 +112,25 @@ def with_repeats(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ())
     Shuffling a key is the costliest step of validating a large table. This way verdicts and offenders share it.
     """
 
-    def complete(check: Check) -> Check:
-        if check.defect or check.repeats or check.rule.rule_type != "UNIQUENESS":
-            return check
-        keys = list(dict.fromkeys([*by, check.column]))
-        counts = summarize(df.where(f"{quote(check.column)} IS NOT NULL"), keys, _listed="count(1)")
-        return replace(check, repeats=Lookup(counts.where("_listed > 1"), keys))
+    def is_open(check: Check) -> bool:
+        return check.is_keyed and check.rule.rule_type == "UNIQUENESS" and not check.repeats
+
+    def find_repeats(column: str) -> tuple[str, Lookup]:
+        keys = list(dict.fromkeys([*by, column]))
+        counts = summarize(df.where(f"{quote(column)} IS NOT NULL"), keys, _listed="count(1)")
+        return column, Lookup(counts.where("_listed > 1"), keys)
+
+    repeats = dict(map_concurrently(df.sparkSession, find_repeats, {check.column for check in filter(is_open, checks)}))
+    return [replace(check, repeats=repeats[check.column]) if is_open(check) else check for check in checks]
+
 
-    keyed = map_concurrently(df.sparkSession, complete, [check for check in checks if check.is_keyed])
-    return [check for check in checks if not check.is_keyed] + keyed
+def by_subject(checks: Iterable[Check]) -> dict[tuple, list[Check]]:
+    """The keyed ones among `checks`, grouped by their subject."""
+    groups = defaultdict(list)
+    for check in checks:
+        if check.is_keyed:
+            groups[check.subject].append(check)
+    return groups
 
 
 def check_table(
@@ -136,7 +154,7 @@ def evaluate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
     """
     row_wise = [constraint for check in checks if not check.is_keyed for constraint in _row_constraints(check)]
     branches = [_verdicts(df, by, "count(1)", group) for group in batched(row_wise, CONSTRAINTS_PER_SCAN)]
-    branches += [_keyed_verdicts(df, by, check) for check in checks if check.is_keyed]
+    branches += [_keyed_verdicts(df, by, alike) for alike in by_subject(checks).values()]
     if not branches:
         return evaluate(df, [Check(Rule("", "SIZE_GREATER_THAN", threshold=0))], by).limit(0)
     return union_all(branches)
@@ -218,21 +236,23 @@ def _share(check: Check, name: str, rows: str, offending: str, threshold: float
     return _Constraint(check, name, share, offending, passed)
 
 
-def _keyed_verdicts(df: DataFrame, by: Sequence[str], check: Check) -> DataFrame:
+def _keyed_verdicts(df: DataFrame, by: Sequence[str], alike: Sequence[Check]) -> DataFrame:
     def total(condition: str = "true", weight: str = "_rows") -> str:
         return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)"
 
+    check = alike[0]
     keys, present = list(dict.fromkeys([*by, check.column])), f"{quote(check.column)} IS NOT NULL"
     if check.rule.rule_type == "FOREIGN_KEY":
         counts = summarize(df, keys, _rows="count(1)").join(check.parent_keys, [check.column], "left")
-        constraint = _share(check, "Compliance", total(), total("_listed IS NULL"))
+        metric = "Compliance", total(), total("_listed IS NULL")
     elif check.repeats:
-        counts = df.selectExpr(*map(quote, keys), "1 AS _rows").unionByName(check.repeats.table, True)
-        constraint = _share(check, "Uniqueness", total(present), total(weight="_listed"))
+        rows = df.selectExpr(*map(quote, keys), "1 AS _rows")
+        counts = rows.unionByName(check.repeats.table, allowMissingColumns=True)
+        metric = "Uniqueness", total(present), total(weight="_listed")
     else:
         counts = summarize(df, keys, _rows="count(1)")
-        constraint = _share(check, "Uniqueness", total(present), total(f"{present} AND _rows > 1"))
-    return _verdicts(counts, by, total(), [constraint])
+        metric = "Uniqueness", total(present), total(f"{present} AND _rows > 1")
+    return _verdicts(counts, by, total(), [_share(each, *metric) for each in alike])
 
 
 def _verdicts(df: DataFrame, by: Sequence[str], total_rows: str, constraints: Sequence[_Constraint]) -> DataFrame:

@@ -110,11 +110,13 @@ def with_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame], draws:
         keys = parents[key].select(quote(key)).where(f"{quote(key)} IS NOT NULL").distinct()
         return Lookup(numbered(keys, [quote(key)], "_number"), ["_number"])
 
+    keyed = rows
     for key, lookup in zip(parents, map_concurrently(rows.sparkSession, number, parents)):
         if not lookup.row_count:
             raise ValueError(f"There is no {key} to draw from.")
-        rows = lookup.join(derive(rows, _number=draws.integer(f"key/{key}", 1, lookup.row_count))).drop("_number")
-    return rows
+        drawn = draws.integer(f"key/{key}", 1, lookup.row_count)
+        keyed = lookup.join(derive(keyed, _number=drawn), same_keys=derive(rows, _number=drawn)).drop("_number")
+    return keyed
 
 
 def with_uuid_keys(df: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, StructField
 from tableaudit.functions.fields import is_nested, is_text
 from tableaudit.functions.sql import quote
 from tableaudit.operators.frames import derive, summarize
-from tableaudit.session import materialize_measuring
+from tableaudit.session import materialize, materialize_measuring
 
 # A key with more rows than this setting allows is split into pieces of about that size.
 ROWS_PER_PIECE_SETTING = "spark.tableaudit.rowsPerKeyPiece"
@@ -19,6 +19,8 @@ MAX_PIECES = 4096
 # Only the largest keys are split. Any other key has at most 1 / MAX_SPLIT_KEYS of all rows, and is joined whole.
 MAX_SPLIT_KEYS = 20_000
 
+_SAMPLED_PER_PIECE = 100
+
 
 class Lookup:
     """A table with at most one row per key, computed once and measured, for joining to any number of rows.
@@ -37,46 +39,57 @@ class Lookup:
         self.row_count: int = self.measured["row_count"]
         self.fits_broadcast: bool = self.measured["bytes"] <= _broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "inner", null_safe: bool = False, same_keys: DataFrame | None = None
+    ) -> DataFrame:
         """`rows` joined to this table on the key columns. `how` is inner, left, left_semi or left_anti.
 
-        With `null_safe`, a null key is a value like any other.
+        With `null_safe`, a null key is a value like any other. If `rows` is costly to compute, hot keys can be
+        looked for in a cheaper table with the `same_keys`.
         """
-        if not self.fits_broadcast:
-            joined = _salted_join(*self._with_struct_key(rows, null_safe), how)
-        elif null_safe:
-            keyed, table = self._with_struct_key(rows, null_safe)
-            joined = keyed.join(F.broadcast(table), "_key", how)
-        else:
+        if self.fits_broadcast and not null_safe:
             joined = rows.join(F.broadcast(self.table), self.keys, how)
+        else:
+            key = self._struct_key(rows)
+            table = self.table if null_safe else self.table.dropna(subset=list(map(quote, self.keys)))
+            keyed, table = derive(rows, _key=key), derive(table, _key=key).drop(*self.keys)
+            if self.fits_broadcast:
+                joined = keyed.join(F.broadcast(table), "_key", how)
+            else:
+                joined = _salted_join(keyed, table, _hot_keys(derive(same_keys or rows, _key=key)), how)
         own = rows.columns
         return joined.selectExpr(*map(quote, own + [name for name in joined.columns if name not in (*own, "_key")]))
 
-    def _with_struct_key(self, rows: DataFrame, null_safe: bool) -> tuple[DataFrame, DataFrame]:
-        """Both sides with `_key`, a struct of the key columns in the wider of their types. In it, null equals null."""
+    def _struct_key(self, rows: DataFrame) -> str:
+        """The key columns, in the wider of both sides' types, as one struct. Inside a struct null equals null."""
         columns = list(map(quote, self.keys))
         common = rows.select(columns).union(self.table.select(columns)).dtypes
-        key = f"struct({', '.join(f'CAST({quote(name)} AS {kind})' for name, kind in common)})"
-        table = self.table if null_safe else self.table.dropna(subset=columns)
-        return derive(rows, _key=key), derive(table, _key=key).drop(*self.keys)
+        return f"struct({', '.join(f'CAST({quote(name)} AS {kind})' for name, kind in common)})"
+
 
+def _hot_keys(rows: DataFrame) -> DataFrame:
+    """At most MAX_SPLIT_KEYS values of `_key`, each with the number of pieces to split it into.
 
-def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Spread the rows of each hot `_key` over several salts, and repeat its one lookup row for each of them."""
+    A key's size is estimated from a sample. That only decides which task joins a row, never what the result is.
+    """
     piece_rows = int(rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-    hot_keys = F.broadcast(
-        summarize(rows, ["_key"], _rows="count(1)")
-        .where(f"_rows > {piece_rows}")
-        .orderBy(F.desc("_rows"), "_key")
+    sampled_rows = min(piece_rows, _SAMPLED_PER_PIECE)
+    return materialize(
+        summarize(rows.select("_key").sample(sampled_rows / piece_rows, seed=0), ["_key"], _rows="count(1)")
+        .where(f"_rows > {sampled_rows}")
+        .orderBy(F.desc("_rows"))
         .limit(MAX_SPLIT_KEYS)
-        .selectExpr("_key", f"int(least(ceil(_rows / {piece_rows}), {MAX_PIECES})) AS _pieces")
+        .selectExpr("_key", f"int(least(ceil(_rows / {sampled_rows}), {MAX_PIECES})) AS _pieces")
     )
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, hot_keys: DataFrame, how: str) -> DataFrame:
+    """Spread the rows of each hot key over several salts, and repeat its one lookup row for each of them."""
+    rows, table = (side.join(F.broadcast(hot_keys), "_key", "left").fillna({"_pieces": 1}) for side in (rows, table))
     # The input partition as salt separates even identical rows, and comes out the same when a task is retried.
-    salted = derive(rows.join(hot_keys, "_key", "left"), _salt="spark_partition_id() % coalesce(_pieces, 1)")
-    repeated = table.join(hot_keys, "_key", "left").selectExpr(
-        "* EXCEPT (_pieces)", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt"
-    )
-    return salted.drop("_pieces").join(repeated, ["_key", "_salt"], how).drop("_salt")
+    salted = rows.selectExpr("* EXCEPT (_pieces)", "spark_partition_id() % _pieces AS _salt")
+    repeated = table.selectExpr("* EXCEPT (_pieces)", "explode(sequence(0, _pieces - 1)) AS _salt")
+    return salted.join(repeated, ["_key", "_salt"], how).drop("_salt")
 
 
 def _value_bytes(field: StructField) -> str:

@@ -154,7 +154,7 @@ def latest_drops(metrics: DataFrame, metric: str = "Completeness", threshold: fl
         latest_value="max(IF(age = 1, metric_value, NULL))",
     )
     template = literal("Anomaly: %s for '%s' dropped from %s to %s between the last two runs.")
-    values = "format_number(previous_value, '0.000'), format_number(latest_value, '0.000')"
+    values = ", ".join(f"replace(format_number({name}_value, '0.000'), '∞', 'inf')" for name in ("previous", "latest"))
     return derive(
         pairs.where(is_drop("previous_value", "latest_value", threshold)),
         message=f"format_string({template}, {literal(metric.lower())}, column_name, {values})",

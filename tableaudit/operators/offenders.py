@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tableaudit.functions.fields import require_field
 from tableaudit.functions.json_text import to_lossless_json
 from tableaudit.functions.sql import labels_where, literal, quote
-from tableaudit.operators.checks import Check, with_repeats
+from tableaudit.operators.checks import Check, by_subject, with_repeats
 from tableaudit.operators.frames import summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import top_per_group
@@ -32,10 +32,10 @@ class Offenders:
     def __init__(self, df: DataFrame, checks: Iterable[Check], by: Sequence[str] = ()) -> None:
         self._df, self._by = df, list(by)
         sound = with_repeats(df, [check for check in checks if not check.defect], by)
-        self._checks = sorted(sound, key=lambda check: check.rule.rule_id)
-        keyed = [check for check in self._checks if check.is_keyed]
-        lists = map_concurrently(df.sparkSession, self._list_keys, keyed)
-        self._key_lists = {check.rule.rule_id: key_list for check, key_list in zip(keyed, lists)}
+        self.checks = sorted(sound, key=lambda check: check.rule.rule_id)
+        keyed = by_subject(self.checks)
+        lists = map_concurrently(df.sparkSession, self._list_keys, [alike[0] for alike in keyed.values()])
+        self._key_lists = dict(zip(keyed, lists))
         self._shuffles_rows = not all(lookup.fits_broadcast for lookup, _ in lists)
 
     def marked(self, name: str = "rule_ids") -> DataFrame:
@@ -82,19 +82,19 @@ class Offenders:
         return Lookup(used.join(check.parent_lookup.table, [check.column], "left_anti"), [check.column]), True
 
     def _mark(self, rows: DataFrame, name: str) -> DataFrame:
-        conditions = {}
-        for number, check in enumerate(self._checks):
-            rule = check.rule
-            if not check.is_keyed:
-                conditions[rule.rule_id] = check.offence
-                continue
-            lookup, listed_keys_offend = self._key_lists[rule.rule_id]
-            rows = lookup.join(rows, "left", null_safe=len(lookup.keys) > 1)
-            rows = rows.withColumnRenamed("_listed", f"_listed{number}")
-            conditions[rule.rule_id] = f"_listed{number} IS {'NOT NULL' if listed_keys_offend else 'NULL'}"
-            if rule.rule_type == "FOREIGN_KEY":
-                conditions[rule.rule_id] += f" OR {quote(check.column)} IS NULL"
-        return rows.selectExpr(*map(quote, self._df.columns), f"{labels_where(conditions)} AS {quote(name)}")
+        joined, key_offends = rows, {}
+        for number, (subject, (lookup, listed_keys_offend)) in enumerate(self._key_lists.items()):
+            joined = lookup.join(joined, "left", null_safe=len(lookup.keys) > 1, same_keys=rows)
+            joined = joined.withColumnRenamed("_listed", f"_listed{number}")
+            key_offends[subject] = f"_listed{number} IS {'NOT NULL' if listed_keys_offend else 'NULL'}"
+
+        def offends(check: Check) -> str:
+            if check.rule.rule_type == "FOREIGN_KEY":
+                return f"{key_offends[check.subject]} OR {quote(check.column)} IS NULL"
+            return key_offends[check.subject] if check.is_keyed else check.offence
+
+        offended = labels_where({check.rule.rule_id: offends(check) for check in self.checks})
+        return joined.selectExpr(*map(quote, self._df.columns), f"{offended} AS {quote(name)}")
 
     def _offences(self, rows: DataFrame, key: str) -> DataFrame:
         return self._mark(rows, "_offended").selectExpr(
@@ -108,7 +108,7 @@ class Offenders:
         return top_per_group(self._offences(rows, key), [*self._by, "rule_id"], "_key NULLS LAST", limit, "sample_no")
 
     def _describe(self, offences: DataFrame, hiding: Sequence[str] = ()) -> DataFrame:
-        messages = {check.rule.rule_id: _violation_message(check) for check in self._checks}
+        messages = {check.rule.rule_id: _violation_message(check) for check in self.checks}
         shown = ", ".join(f"{literal(name)}, _row.{quote(name)}" for name in self._df.columns if name not in hiding)
         return offences.selectExpr(
             "* EXCEPT (_key, _row)",

@@ -29,7 +29,7 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     return top_per_group(df, by, order, 1, "_rank").drop("_rank")
 
 
-def top(df: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
+def top_rows(df: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of the whole table, numbered from 1. Each task keeps only its own best rows."""
     best = df.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
     return best.selectExpr(f"int({_INDEX_IN_PARTITION} + 1) AS {rank}", "*")

@@ -14,7 +14,7 @@ from tableaudit.operators.catalog import matching_datasets
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.offenders import SAMPLE_SIZE
-from tableaudit.operators.ordering import first_per_group, over_earlier_rows, top, top_per_group
+from tableaudit.operators.ordering import first_per_group, over_earlier_rows, top_per_group, top_rows
 
 # Any verdict but an exact 'Success' has failed, a null one too.
 FAILED = "status IS DISTINCT FROM 'Success'"
@@ -118,7 +118,7 @@ def severity_groups(runs: DataFrame, verdicts: DataFrame, rules: DataFrame) -> D
 def recent_runs(runs: DataFrame, datasets: DataFrame, term: str, limit: int = 5) -> DataFrame:
     """The newest runs, by `recency`, over all datasets whose name or table contains `term`."""
     matching = Lookup(matching_datasets(datasets, term), ["dataset_name"]).join(run_states(runs), "left_semi")
-    return top(matching, [F.desc("started_at"), F.desc("run_id")], limit, "recency")
+    return top_rows(matching, [F.desc("started_at"), F.desc("run_id")], limit, "recency")
 
 
 def of_newest_run(records: DataFrame, runs: DataFrame, datasets: DataFrame, term: str) -> DataFrame:
@@ -136,13 +136,17 @@ def rule_summary(verdicts: DataFrame, rules: DataFrame) -> DataFrame:
     return counts.join(rules, "rule_id").select("rule_id", "status", "rule_type", "column_name", "result_count")
 
 
-def latest_bad_rows(runs: DataFrame, verdicts: DataFrame, bad_rows: DataFrame, limit: int = SAMPLE_SIZE) -> DataFrame:
-    """The rows that each dataset's latest run captured: per rule the first `limit`, in key order."""
+def latest_bad_rows(runs: DataFrame, verdicts: DataFrame, bad_rows: DataFrame) -> DataFrame:
+    """The `first_bad_rows` of each dataset's latest run."""
     key = ["dataset_name", "run_id"]
-    rows = Lookup(latest_runs(runs, verdicts).select(key), key).join(bad_rows, "left_semi")
+    return first_bad_rows(Lookup(latest_runs(runs, verdicts).select(key), key).join(bad_rows, "left_semi"))
+
+
+def first_bad_rows(bad_rows: DataFrame, limit: int = SAMPLE_SIZE) -> DataFrame:
+    """The first `limit` captured rows of each run and rule, numbered in the order of their keys as text."""
     order = "primary_key NULLS LAST, row_json, violation_msg, created_at"
-    return top_per_group(rows, ["run_id", "rule_id"], order, limit, "row_no").select(
-        *key, "rule_id", "row_no", "primary_key", "row_json", "violation_msg", "created_at"
+    return top_per_group(bad_rows, ["run_id", "rule_id"], order, limit, "row_no").select(
+        "dataset_name", "run_id", "rule_id", "row_no", "primary_key", "row_json", "violation_msg", "created_at"
     )
 
 

@@ -19,14 +19,14 @@ DAILY_ROWS = {"dim_customers": 500, "dim_stores": 50, "dim_products": 200, FACT_
 
 
 def write_dimensions(target: TableStore, sales_count: int, today: date, seed: int) -> None:
-    """Replace the three dimensions by ones sized for `sales_count` sales."""
-    target.replace_tables(generators.dimensions_for(target.spark, sales_count, seed, today))
+    """Create the three dimensions, sized for `sales_count` sales."""
+    target.write_tables(generators.dimensions_for(target.spark, sales_count, seed, today))
 
 
 def write_sales(target: TableStore, dimensions: TableStore, sales_count: int, now: datetime, seed: int) -> None:
-    """Replace the fact table by a year of sales whose keys come from the dimensions in `dimensions`."""
+    """Create the fact table: a year of sales whose keys come from the dimensions in `dimensions`."""
     rows = generators.sales(target.spark, range(1, sales_count + 1), _parents(dimensions), now, seed)
-    target.write(rows, FACT_TABLE, "overwrite")
+    target.write_tables({FACT_TABLE: rows})
 
 
 def append_day(store: TableStore, day: date, seed: int, scale: int = 1) -> dict[str, range]:

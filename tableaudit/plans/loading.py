@@ -15,8 +15,10 @@ from tableaudit.sources.stores import FileStore, TableStore
 from tableaudit.sources.text_files import RAW_RECORD, read_csv_keeping_misfits
 
 
-def load_landing_files(landing: str, stages: Sequence[Mapping[str, StructType]], target: TableStore) -> None:
-    """Load the CSV folder `<landing>/<table>` of each table with its declared schema, replacing the table.
+def load_landing_files(
+    landing: str, stages: Sequence[Mapping[str, StructType]], target: TableStore, replace: bool = False
+) -> None:
+    """Create each table from the CSV folder `<landing>/<table>`, read with its declared schema.
 
     The stages are loaded one after the other, so list dimensions before the facts that refer to them. A record
     with a value that doesn't fit its type goes, with its raw text, to the table `<table>_rejected`.
@@ -25,8 +27,9 @@ def load_landing_files(landing: str, stages: Sequence[Mapping[str, StructType]],
     def load(declared: tuple[str, StructType]) -> None:
         table, schema = declared
         records = read_csv_keeping_misfits(target.spark, f"{landing}/{table}", schema)
-        loaded, rejected = records.where(f"{RAW_RECORD} IS NULL").drop(RAW_RECORD), records.select(RAW_RECORD).dropna()
-        target.replace_tables({table: loaded, f"{table}_rejected": rejected})
+        loaded = records.where(f"{RAW_RECORD} IS NULL").drop(RAW_RECORD)
+        rejected = records.select(RAW_RECORD).dropna()
+        target.write_tables({table: loaded, f"{table}_rejected": rejected}, replace)
 
     for stage in stages:
         map_concurrently(target.spark, load, stage.items())
@@ -60,7 +63,7 @@ class DeliveryTable:
 
 
 def quarantine(
-    registry: Registry, dataset: Dataset, target: TableStore, levels: Sequence[str] = ("ERROR",)
+    registry: Registry, dataset: Dataset, target: TableStore, levels: Sequence[str] = ("ERROR",), replace: bool = False
 ) -> tuple[str, str]:
     """Split a dataset by its rules in force of the given levels, and return the names of the two tables.
 
@@ -69,5 +72,5 @@ def quarantine(
     table = registry.read(dataset)
     rules = [rule for rule in registry.rules_in_force(dataset) if rule.level in levels]
     names = f"{dataset.name.lower()}_clean", f"{dataset.name.lower()}_quarantine"
-    target.replace_tables(dict(zip(names, Offenders(table, registry.bind(table, rules)).split())))
+    target.write_tables(dict(zip(names, Offenders(table, registry.bind(table, rules)).split())), replace)
     return names

@@ -46,7 +46,7 @@ def profile_dataset(registry: Registry, history: History, dataset: Dataset) -> R
         history.append(derive(metrics, run_ts=literal(run.started_at)).coalesce(1), METRICS, dataset.name)
         run = run.finished("SUCCESS", total_rows=table["size"])
     except Exception as error:
-        logger.error("Profiling %s failed: %s", dataset.name, error)
+        logger.exception("Profiling %s failed", dataset.name)
         run = run.finished("FAILED", message=str(error))
     history.record([run])
     return run

@@ -20,6 +20,7 @@ from tableaudit.operators.rule_documents import (
 from tableaudit.schemas import RULES, RULESETS
 from tableaudit.session import materialize, materialize_measuring
 from tableaudit.sources.stores import TableStore
+from tableaudit.sources.text_files import write_json_lines
 
 
 class Intake(NamedTuple):
@@ -93,14 +94,15 @@ def export_configs(documents: DataFrame, folder: str) -> Intake:
     """Write the constraints of all valid configurations as JSON lines, replacing an earlier export."""
     configs = materialize(parse_configs(documents.where("kind = 'config'")))
     constraints = config_constraints(configs)
-    constraints.selectExpr(
+    records = constraints.selectExpr(
         "table_name AS table",
         "rule_id",
         "severity",
         "constraint_type",
         "column_name AS column",
         "struct(threshold, allowed_values, referenced_table, referenced_column) AS params",
-    ).write.json(folder, mode="overwrite", ignoreNullFields=True)
+    )
+    write_json_lines(records, folder, keep_nulls=False)
     return Intake(constraints, _rejections(configs))
 
 

@@ -112,7 +112,7 @@ class Validation:
             for day in runs.keys() - running.keys():
                 outcomes[day] = runs[day].finished("SKIPPED", total_rows=0, failed_rows=0, failed_checks=0)
         except Exception as error:
-            logger.error("Validating %s failed: %s", self.dataset.name, error)
+            logger.exception("Validating %s failed", self.dataset.name)
             outcomes = {
                 day: run.finished("FAILED", total_rows=None, message=_message(day, error=str(error)))
                 for day, run in runs.items()

@@ -13,7 +13,7 @@ from tableaudit.operators import epochs
 from tableaudit.operators.diagnostics import key_counts
 from tableaudit.operators.frames import summarize, union_labelled
 from tableaudit.operators.lookup import Lookup
-from tableaudit.operators.ordering import top
+from tableaudit.operators.ordering import top_rows
 from tableaudit.plans.adhoc import run_query
 from tableaudit.plans.generation import TABLE_KEYS
 from tableaudit.queries.retail import AS_OF, DATA_TABLES, LAST_DAY, per_table, read
@@ -57,7 +57,7 @@ def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     amounts = Lookup(summarize(recent, ["product_id"], amount="sum(total_amount)"), ["product_id"])
     products = summarize(read(spark, sf_dir, "dim_products"), ["product_id", "product_name"], copies="count(1)")
     totals = amounts.join(products).selectExpr("product_id", "product_name", "amount * copies AS total_amount")
-    return top(totals, [F.desc("total_amount"), "product_id", F.asc_nulls_last("product_name")], 10, "position")
+    return top_rows(totals, [F.desc("total_amount"), "product_id", F.asc_nulls_last("product_name")], 10, "position")
 
 
 def key_distinct_count(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks of whole data tables, and the values and rows that fail them."""
 
+from collections import ChainMap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,11 +147,7 @@ def check_row_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bad_rows_capture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 100 offending rows of each completeness, range and uniqueness rule in force."""
-
-    def sample(dataset: Dataset, df: DataFrame, checks: list[Check]) -> DataFrame | None:
-        return Offenders(df, checks).sample(dataset.key_column) if dataset.key_column else None
-
-    return _per_dataset(spark, sf_dir, sample, *CAPTURED_TYPES)
+    return _per_dataset(spark, sf_dir, lambda df, checks, key: Offenders(df, checks).sample(key), *CAPTURED_TYPES)
 
 
 def bad_rows_range(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,27 +165,29 @@ def bad_rows_duplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diagnostics.repeated_rows(read(spark, sf_dir, "fact_sales"), "sale_id", ignoring=["load_ms"])
 
 
-def _all_offenders(dataset: Dataset, df: DataFrame, checks: list[Check]) -> DataFrame | None:
-    return Offenders(df, checks).listing(dataset.key_column) if dataset.key_column else None
+def _all_offenders(df: DataFrame, checks: list[Check], key: str) -> DataFrame:
+    return Offenders(df, checks).listing(key)
 
 
 def _catalog_verdicts(spark: SparkSession, sf_dir: str, *rule_types: str) -> DataFrame:
-    return _per_dataset(spark, sf_dir, lambda _, df, checks: evaluate(df, checks), *rule_types).drop("message")
+    return _per_dataset(spark, sf_dir, lambda df, checks, _: evaluate(df, checks), *rule_types).drop("message")
 
 
 def _per_dataset(
-    spark: SparkSession,
-    sf_dir: str,
-    job: Callable[[Dataset, DataFrame, list[Check]], DataFrame | None],
-    *rule_types: str,
+    spark: SparkSession, sf_dir: str, job: Callable[[DataFrame, list[Check], str], DataFrame], *rule_types: str
 ) -> DataFrame:
-    """The results of `job` on each whole dataset and its rules in force, of the given types or of all."""
+    """The results of `job` on each whole dataset, its rules in force of the given types or of all, and its key.
+
+    As in a validation run, a dataset without a registry entry, a key column or such rules gives nothing.
+    """
     registry = open_registry(spark, sf_dir)
 
-    def visit(dataset: Dataset) -> tuple[str, DataFrame | None]:
-        df = registry.read(dataset)
+    def visit(dataset: Dataset) -> dict[str, DataFrame]:
         rules = [rule for rule in registry.rules_in_force(dataset) if not rule_types or rule.rule_type in rule_types]
-        return dataset.name, job(dataset, df, registry.bind(df, rules))
+        if not rules or not dataset.key_column:
+            return {}
+        df = registry.read(dataset)
+        return {dataset.name: job(df, registry.bind(df, rules), dataset.key_column)}
 
-    results = map_concurrently(spark, visit, registry.find(DATA_TABLES))
-    return union_labelled({name: df for name, df in results if df is not None}, "dataset_name")
+    results = ChainMap(*map_concurrently(spark, visit, registry.find(DATA_TABLES)))
+    return union_labelled(results or {"": job(spark.range(0), [], "id")}, "dataset_name")

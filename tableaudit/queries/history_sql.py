@@ -47,8 +47,8 @@ SELECT dataset_name, total_checks, failed_checks,
 FROM totals"""
 
 RUN_STATUS_COUNTS_SQL = f"""
-WITH {RUN_STATES} SELECT dataset_name, run_type, upper(status) AS status, count(*) AS runs FROM states GROUP BY 1, 2,
-    3"""
+WITH {RUN_STATES}
+SELECT dataset_name, run_type, upper(status) AS status, count(*) AS runs FROM states GROUP BY 1, 2, 3"""
 
 CHECK_BY_SEVERITY_SQL = f"""
 WITH {RUN_STATES}

@@ -32,8 +32,8 @@ SUGGEST_RULES_SQL = f"WITH {cells()}, {_proposals('cells')} SELECT * FROM propos
 
 SUGGEST_RULES_HOLDOUT_SQL = f"""
 WITH {cells(["fact_sales"])},
-early_rows AS (SELECT row_no FROM cells
-    WHERE column_name = 'load_ms' AND number < epoch_ms(TIMESTAMP '{HOLDOUT_START}')),
+early_rows AS (
+    SELECT row_no FROM cells WHERE column_name = 'load_ms' AND number < epoch_ms(TIMESTAMP '{HOLDOUT_START}')),
 earlier AS (SELECT * FROM cells SEMI JOIN early_rows USING (row_no)),
 later AS (
     SELECT *, count(text) OVER (PARTITION BY column_name, text) AS repeats
@@ -56,8 +56,8 @@ failures AS (
     FROM dq_constraint_results SEMI JOIN latest USING (run_id) WHERE {FAILED}),
 changes AS (
     SELECT rule_id,
-           min(seen) FILTER (kind = 'COMPLETENESS' AND metric_name = 'Completeness' AND seen < coalesce(threshold,
-           1)) AS share,
+           min(seen) FILTER (kind = 'COMPLETENESS' AND metric_name = 'Completeness' AND seen < coalesce(threshold, 1))
+               AS share,
            min(seen) FILTER (has_bounds AND metric_name = 'Minimum' AND seen < min_value) AS low,
            max(seen) FILTER (has_bounds AND metric_name = 'Maximum' AND seen > max_value) AS high
     FROM (SELECT *, {canonical_type('rule_type')} AS kind, kind IN ('RANGE', 'MIN_VALUE', 'MAX_VALUE') AS has_bounds

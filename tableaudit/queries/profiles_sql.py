@@ -121,8 +121,8 @@ types AS (
 earlier AS (
     SELECT s.dataset_name, s.run_ts, column_name, type AS old_type
     FROM snapshots s JOIN types t ON s.dataset_name = t.dataset_name AND s.previous_ts = t.run_ts),
-later AS (SELECT dataset_name, run_ts, column_name, type AS new_type FROM snapshots
-    JOIN types USING (dataset_name, run_ts))
+later AS (
+    SELECT dataset_name, run_ts, column_name, type AS new_type FROM snapshots JOIN types USING (dataset_name, run_ts))
 SELECT dataset_name, run_ts, column_name,
        CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END AS drift,
        old_type, new_type

@@ -13,6 +13,7 @@ from tableaudit.functions.sql import literal, quote
 from tableaudit.operators.frames import derive, local_table
 from tableaudit.schemas import SCHEMAS
 from tableaudit.session import map_concurrently, scratch_folder
+from tableaudit.sources.folders import exists
 
 FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
@@ -47,13 +48,14 @@ class TableStore(ABC):
         """Append rows that all have `value` in `column`. Jobs with different values may do so at the same time."""
         self.write(df, table)
 
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite several tables side by side."""
-        map_concurrently(self.spark, lambda table: self.write(tables[table], table, "overwrite"), tables)
+    def write_tables(self, tables: Mapping[str, DataFrame], replace: bool = False) -> None:
+        """Create several tables side by side. One that exists already is an error, unless it is to be replaced."""
+        mode = "overwrite" if replace else "errorifexists"
+        map_concurrently(self.spark, lambda table: self.write(tables[table], table, mode), tables)
 
     def copy_from(self, source: "TableStore", *tables: str) -> Self:
         """Copy tables that this store doesn't have yet."""
-        map_concurrently(self.spark, lambda table: self.write(source.read(table), table, "errorifexists"), tables)
+        self.write_tables({table: source.read(table) for table in tables})
         return self
 
 
@@ -109,12 +111,9 @@ class FileStore(TableStore):
         return f"{self.path(table)}/{column}={escaped}"
 
     def _load_or_empty(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.load(path, self.format, schema, **self.options)
-        except AnalysisException as error:
-            if not is_missing_table(error):
-                raise
+        if not exists(self.spark, path):
             return local_table(self.spark, [], schema)
+        return self.spark.read.load(path, self.format, schema, **self.options)
 
 
 class DatabaseStore(TableStore):

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tableaudit.functions.json_text import LOSSLESS_JSON
 from tableaudit.session import materialize
+from tableaudit.sources.folders import holds_only_parts
 
 RAW_RECORD = "raw_record"
 
@@ -27,7 +28,7 @@ _ISO_TIMES = {name: LOSSLESS_JSON[name] for name in ("timestampFormat", "timesta
 def write_csv(df: DataFrame, folder: str) -> None:
     """Export a table, replacing an earlier export. Every file has a header, and times are ISO 8601."""
     writer = df.write.options(**_CSV_DIALECT, **_ISO_TIMES, lineSep="\n", maxRecordsPerFile=RECORDS_PER_CSV_FILE)
-    writer.csv(folder, mode="overwrite")
+    writer.csv(folder, mode=_replacing_only_an_export(df.sparkSession, folder, "csv"))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> DataFrame:
@@ -45,9 +46,27 @@ def read_csv_keeping_misfits(spark: SparkSession, folder: str, schema: StructTyp
     return materialize(reader.csv(folder, extended))
 
 
-def write_json_lines(df: DataFrame, folder: str) -> None:
-    """Export a table as one JSON object per line, with null fields kept, replacing an earlier export."""
-    df.write.options(**LOSSLESS_JSON).json(folder, mode="overwrite")
+def write_json_lines(df: DataFrame, folder: str, keep_nulls: bool = True) -> None:
+    """Export a table as one JSON object per line, replacing an earlier export."""
+    writer = df.write.options(**LOSSLESS_JSON).option("ignoreNullFields", not keep_nulls)
+    writer.json(folder, mode=_replacing_only_an_export(df.sparkSession, folder, "json"))
+
+
+def read_authoring_log(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines files of the authoring log as approved rule documents, received at the `ts` of each line."""
+    return spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS doc_id",
+        "'log' AS kind",
+        "string(NULL) AS dataset_name",
+        "true AS approved",
+        "value AS body",
+        "try_cast(get_json_object(value, '$.ts') AS timestamp_ntz) AS received_at",
+    )
+
+
+def _replacing_only_an_export(spark: SparkSession, folder: str, extension: str) -> str:
+    """The save mode for an export. A mistyped path must never cost anyone the files that are there."""
+    return "overwrite" if holds_only_parts(spark, folder, extension) else "errorifexists"
 
 
 def _reading_options(line_end: str) -> dict[str, str]:

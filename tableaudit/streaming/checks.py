@@ -79,8 +79,8 @@ class Gate:
     ) -> None:
         if any(rule.rule_type == "UNIQUENESS" for rule in rules):
             raise ValueError("A row can't be known to be unique when it arrives. Use RepeatedKeys.")
-        self._stream, self._checks, self._store, self._name = stream, bind_rules(stream, rules, parents), store, name
-        if defects := [check.defect for check in self._checks if check.defect]:
+        self._stream, self.checks, self._store, self._name = stream, bind_rules(stream, rules, parents), store, name
+        if defects := [check.defect for check in self.checks if check.defect]:
             raise ValueError(" ".join(defects))
         self._accepted = BatchTable(store, f"{name}_accepted", stream.schema.toDDL())
         self._quarantine = BatchTable(store, f"{name}_quarantine", f"{stream.schema.toDDL()}, rule_ids array<string>")
@@ -95,5 +95,5 @@ class Gate:
         return self._quarantine.read().drop("batch_id")
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        parts = zip((self._accepted, self._quarantine), Offenders(batch, self._checks).split())
+        parts = zip((self._accepted, self._quarantine), Offenders(batch, self.checks).split())
         concurrently(batch.sparkSession, *(partial(table.write, rows, batch_id) for table, rows in parts))

@@ -94,7 +94,7 @@ def registry(spark, table, tmp_path_factory) -> Registry:
         ),
         RULE_DOCUMENTS: table(RULE_DOCUMENTS),
     }
-    store.replace_tables(tables)
+    store.write_tables(tables)
     return Registry(store, {"local": store})
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableaudit.operators.lookup import Lookup
-from tableaudit.operators.ordering import numbered, over_earlier_rows, top, top_per_group
+from tableaudit.operators.ordering import numbered, over_earlier_rows, top_per_group, top_rows
 from tests.helpers import assert_rows, assert_same_table, march, physical_plan, settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -44,7 +44,7 @@ def test_a_top_per_group_is_cut_before_the_shuffle(spark):
 
 
 def test_the_top_of_a_table_is_numbered_in_order(spark):
-    assert_rows(top(spark.range(0, 50, 1, 7), [F.desc("id")], 3, "place"), "place, id", (1, 49), (2, 48), (3, 47))
+    assert_rows(top_rows(spark.range(0, 50, 1, 7), [F.desc("id")], 3, "place"), "place, id", (1, 49), (2, 48), (3, 47))
 
 
 @pytest.mark.parametrize("size", [0, 3, 500])

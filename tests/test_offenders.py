@@ -1,7 +1,7 @@
 import json
 from datetime import datetime
 
-from tableaudit.operators.checks import bind_rules
+from tableaudit.operators.checks import bind_rules, evaluate
 from tableaudit.operators.offenders import Offenders
 from tableaudit.rules import Rule
 from tests.helpers import NAN, assert_rows, assert_same_table, physical_plan, settings
@@ -74,6 +74,15 @@ def test_a_captured_row_keeps_its_nulls_and_microseconds_whatever_its_column_nam
     assert json.loads(captured.row_json) == {"rule_id": 1, "a.b": None, "at": "2025-03-09T02:30:00.000007"}
 
 
+def test_a_rule_under_two_ids_is_settled_once_and_reported_twice(table):
+    rows = table("id int", (1,), (1,))
+    checks = bind_rules(rows, [Rule("a", "UNIQUENESS", "id"), Rule("b", "UNIQUE", "ID")])
+    marked, verdicts = Offenders(rows, checks).marked(), evaluate(rows, checks)
+    assert physical_plan(marked).count("HashJoin") == physical_plan(verdicts).count("hashpartitioning") == 1
+    assert_rows(marked, "rule_ids", *[(["a", "b"],)] * 2)
+    assert_rows(verdicts, "rule_id, offending_rows", ("a", 2), ("b", 2))
+
+
 def test_without_rules_nothing_offends(spark):
     offenders = Offenders(spark.range(3), [])
     assert offenders.sample("id").count() == 0

@@ -4,13 +4,15 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from tableaudit.operators.rule_documents import latest_entries, log_entries
 from tableaudit.schemas import METRICS
 from tableaudit.session import map_concurrently
 from tableaudit.sources.history import scan_history
 from tableaudit.sources.keyed_table import KeyedTable
 from tableaudit.sources.stores import open_store
-from tableaudit.sources.text_files import read_csv, write_csv, write_json_lines
+from tableaudit.sources.text_files import read_authoring_log, read_csv, write_csv, write_json_lines
 from tests.helpers import INF, NAN, assert_rows, assert_same_table, march, physical_plan
 
 AWKWARD_TEXTS = [None, "", "NULL", " padded ", 'say "hi"', '"', "a,b", "back\\", '\\"', "one\ntwo", "one\r\ntwo", "#é😀"]
@@ -78,6 +80,24 @@ def test_json_lines_keep_null_fields(spark, awkward, tmp_path):
     assert all(list(json.loads(row.value)) == awkward.columns for row in spark.read.text(folder).collect())
 
 
+@pytest.mark.parametrize("export", [write_csv, write_json_lines])
+def test_an_export_never_replaces_anything_but_an_export(awkward, tmp_path, export):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            export(awkward, str(target))
+    assert notes.read_text() == "keep me"
+
+
+def test_an_authoring_log_is_read_from_json_lines(spark, tmp_path):
+    log = tmp_path / "log.jsonl"
+    # Made-up log lines, the second one deliberately cut off.
+    log.write_text('{"ts": "2025-03-02T00:00:00", "dataset": "A"}\n{"ts": "20\n{"ts": "2025-03-01", "dataset": "A"}\n')
+    entries = latest_entries(log_entries(read_authoring_log(spark, str(log))))
+    assert_rows(entries, "recency, received_at", (1, march(2)), (2, march(1)))
+
+
 def test_a_missing_empty_or_unfit_folder_is_no_history(spark, table, store, tmp_path):
     metrics = table(METRICS, *[("A", "x", "Mean", NAN, march(1))] * 2, ("a", "x", "Mean", 1.0, march(1)))
     store.write(metrics.selectExpr("1 AS extra", "*"), "full")
