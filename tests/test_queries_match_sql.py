@@ -1,6 +1,8 @@
 """Each ready-made query against the DuckDB SQL that is named after it."""
 
 import pkgutil
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -29,14 +31,26 @@ def stated_queries() -> list:
     return pairs
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sf_dir) -> dict[Callable, Future]:
+    """The selected queries, run side by side since at this size each one mostly waits for its planning."""
+
+    def run(query: Callable, sql: str) -> tuple:
+        result = query(spark, sf_dir)
+        return result, spark_rows(result), duckdb_rows(sf_dir, sql)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {case["query"]: pool.submit(run, **case) for case in selected}
+
+
 @pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(spark, sf_dir, query, sql):
-    result = query(spark, sf_dir)
+def test_query_matches_its_sql(outcomes, query, sql):
+    result, actual, expected = outcomes[query].result()
     plan = physical_plan(result)
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
 
-    actual, expected = spark_rows(result), duckdb_rows(sf_dir, sql)
-    assert expected
+    assert expected, sql
     if query.__name__ in ESTIMATE_TOLERANCES:
         share, values = ESTIMATE_TOLERANCES[query.__name__]
         group = result.columns[0]
