@@ -1,6 +1,6 @@
 """Strict reading and lossless writing of JSON held in string columns."""
 
-from tableaudit.functions.sql import literal
+from tableaudit.functions.sql import let, literal, record
 
 # Null fields are written out and times keep their microseconds.
 LOSSLESS_JSON = {
@@ -28,10 +28,10 @@ def parse_json(text: str, schema: str) -> str:
     """
     wrapped = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
     envelope = literal(f"value {schema}, complete boolean, misfit string")
-    return f"""transform(
-        array(from_json({wrapped}, {envelope}, {literal(_STRICT_JSON)})),
-        parsed -> named_struct('value', IF(parsed.complete, parsed.value, NULL), 'fits', parsed.misfit IS NULL)
-    )[0]"""
+    return let(
+        record(value="IF(parsed.complete, parsed.value, NULL)", fits="parsed.misfit IS NULL"),
+        parsed=f"from_json({wrapped}, {envelope}, {literal(_STRICT_JSON)})",
+    )
 
 
 def json_list(text: str) -> str:
@@ -62,7 +62,5 @@ def field_as_written(text: str, name: str) -> str:
     member = rf'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|({nested}|[^\s,"\[{{}}]++))'
     position = f"int(array_position(map_keys(fields), {name})) - 1"
     written = f"get(regexp_extract_all({text}, {literal(member)}, 1), {position})"
-    return f"""transform(
-        array({json_fields(text)}),
-        fields -> IF(fields[{name}] IS NULL, NULL, coalesce(nullif({written}, ''), fields[{name}]))
-    )[0]"""
+    parsed = f"fields[{name}]"
+    return let(f"IF({parsed} IS NULL, NULL, coalesce(nullif({written}, ''), {parsed}))", fields=json_fields(text))

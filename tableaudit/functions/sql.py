@@ -40,6 +40,13 @@ def record(**fields: str) -> str:
     return f"named_struct({', '.join(f'{literal(name)}, {sql}' for name, sql in fields.items())})"
 
 
+def let(body: str, /, **bindings: str) -> str:
+    """`body` with names for values that are each computed once, in order. SQL binds names only in lambdas."""
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def is_in(value: str, choices: list | tuple) -> str:
     """Whether `value` is one of the constants `choices`."""
     return f"({value} IN ({', '.join(map(literal, choices))}))" if choices else "false"

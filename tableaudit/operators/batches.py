@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tableaudit.functions.fields import require_field
-from tableaudit.functions.sql import is_in, literal
-from tableaudit.functions.times import day_of, within_days
+from tableaudit.functions.sql import is_in, literal, quote
+from tableaudit.functions.times import day_of, days_between, within_days
 from tableaudit.operators.frames import derive
 
 
@@ -26,5 +26,6 @@ def batches_of(df: DataFrame, column: str | None, days: Collection[date], name:
     first, last = min(days), max(days)
     if first == last:
         return derive(batch_of(df, column, first), **{name: literal(first)})
-    in_range = df.where(within_days(require_field(df.schema, column), first, last))
-    return with_day(in_range, column, name).where(is_in(name, sorted(days)))
+    in_range = with_day(df.where(within_days(require_field(df.schema, column), first, last)), column, name)
+    gaps = sorted(set(days_between(first, last)) - set(days))
+    return in_range.where(f"NOT {is_in(quote(name), gaps)}")

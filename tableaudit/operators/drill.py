@@ -19,7 +19,7 @@ def drill(
     """Corrupt a separate copy of `df` for each rule, and judge it as a validation run would.
 
     One row per rule: offenders_before and offenders_after the defect, the hit_ids that it touched, the
-    missed_rows of those ids that the rule didn't flag, and the rule's status_after.
+    missed_rows of those ids that the rule didn't flag, and status_after: Failure if offenders made it fail.
     """
 
     def trial(check: Check) -> DataFrame:
@@ -43,5 +43,5 @@ def drill(
         hit_ids="max(hit_ids)",
         offenders_after="sum(after)",
         missed_rows="max(missed_rows)",
-        status_after="IF(bool_and(status = 'Success'), 'Success', 'Failure')",
+        status_after="IF(bool_or(status = 'Failure' AND after IS DISTINCT FROM 0), 'Failure', 'Success')",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tableaudit.functions.fields import require_field
 from tableaudit.functions.json_text import to_lossless_json
-from tableaudit.functions.sql import labels_where, literal, quote
+from tableaudit.functions.sql import any_of, labels_where, literal, quote, rows_where
 from tableaudit.operators.checks import Check, by_subject, with_repeats
 from tableaudit.operators.frames import summarize
 from tableaudit.operators.lookup import Lookup
@@ -40,24 +40,28 @@ class Offenders:
 
     def marked(self, name: str = "rule_ids") -> DataFrame:
         """Every row, with the ascending ids of the rules that it offends in the column `name`."""
-        return self._mark(self._df, name)
+        return self._with_rule_ids(self._with_key_lists(self._df), name)
 
     def split(self) -> tuple[DataFrame, DataFrame]:
         """The rows that offend nothing, and the others with their `rule_ids`. Together they are exactly `df`.
 
-        Marking is repeated for each part if it only takes a scan, and done once if it takes a shuffle.
+        The rows are judged again for each part if that only takes a scan, and once if it takes a shuffle.
         """
-        rows = materialize(self.marked()) if self._shuffles_rows else self.marked()
-        return rows.where("size(rule_ids) = 0").drop("rule_ids"), rows.where("size(rule_ids) > 0")
+        rows, offends = self._with_key_lists(self._df), any_of(self._offence_by_rule().values())
+        if self._shuffles_rows:
+            rows = materialize(rows)
+        clean = rows.where(f"{offends} IS NOT TRUE").selectExpr(*map(quote, self._df.columns))
+        return clean, self._with_rule_ids(rows.where(offends), "rule_ids")
 
     def counts(self) -> DataFrame:
         """`failed_rows` per group: the rows that offend any rule, each counted once."""
-        return summarize(self.marked("_offended"), self._by, failed_rows="count_if(size(_offended) > 0)")
+        offends = any_of(self._offence_by_rule().values())
+        return summarize(self._with_key_lists(self._df), self._by, failed_rows=rows_where(offends))
 
     def sample(self, key: str, limit: int = SAMPLE_SIZE, hiding: Sequence[str] = ()) -> DataFrame:
         """Each rule's first `limit` offenders per group, in the order of the column `key`.
 
-        Columns: `by`, rule_id, sample_no, primary_key, row_json (all columns but `hiding`) and violation_msg.
+        Columns: rule_id, `by`, sample_no, primary_key, row_json (all columns but `hiding`) and violation_msg.
         """
         key = require_field(self._df.schema, key).name
         rows = self._df
@@ -81,40 +85,53 @@ class Offenders:
         used = summarize(self._df, [check.column], _listed="true")
         return Lookup(used.join(check.parent_lookup.table, [check.column], "left_anti"), [check.column]), True
 
-    def _mark(self, rows: DataFrame, name: str) -> DataFrame:
-        joined, key_offends = rows, {}
-        for number, (subject, (lookup, listed_keys_offend)) in enumerate(self._key_lists.items()):
+    def _with_key_lists(self, rows: DataFrame) -> DataFrame:
+        joined = rows
+        for number, (lookup, _) in enumerate(self._key_lists.values()):
             joined = lookup.join(joined, "left", null_safe=len(lookup.keys) > 1, same_keys=rows)
             joined = joined.withColumnRenamed("_listed", f"_listed{number}")
-            key_offends[subject] = f"_listed{number} IS {'NOT NULL' if listed_keys_offend else 'NULL'}"
-
-        def offends(check: Check) -> str:
+        return joined
+
+    def _offence_by_rule(self) -> dict[str, str]:
+        """For each rule id, the condition under which a row of `_with_key_lists` offends."""
+        conditions = {}
+        for check in self.checks:
+            if not check.is_keyed:
+                conditions[check.rule.rule_id] = check.offence
+                continue
+            number, (_, listed_keys_offend) = list(self._key_lists).index(check.subject), self._key_lists[check.subject]
+            conditions[check.rule.rule_id] = f"_listed{number} IS {'NOT NULL' if listed_keys_offend else 'NULL'}"
             if check.rule.rule_type == "FOREIGN_KEY":
-                return f"{key_offends[check.subject]} OR {quote(check.column)} IS NULL"
-            return key_offends[check.subject] if check.is_keyed else check.offence
+                conditions[check.rule.rule_id] += f" OR {quote(check.column)} IS NULL"
+        return conditions
 
-        offended = labels_where({check.rule.rule_id: offends(check) for check in self.checks})
-        return joined.selectExpr(*map(quote, self._df.columns), f"{offended} AS {quote(name)}")
+    def _with_rule_ids(self, rows: DataFrame, name: str) -> DataFrame:
+        offended = labels_where(self._offence_by_rule())
+        return rows.selectExpr(*map(quote, self._df.columns), f"{offended} AS {quote(name)}")
 
     def _offences(self, rows: DataFrame, key: str) -> DataFrame:
-        return self._mark(rows, "_offended").selectExpr(
+        """One row per row and rule that it offends. The rule is a number here, as that sorts faster than an id."""
+        conditions = self._offence_by_rule().values()
+        cases = [f"IF({condition}, {number}, NULL)" for number, condition in enumerate(conditions)] or ["int(NULL)"]
+        offences = self._with_key_lists(rows).where(any_of(conditions)).selectExpr(
             *map(quote, self._by),
-            "explode(_offended) AS rule_id",
+            f"stack({len(cases)}, {', '.join(cases)}) AS _rule",
             f"{quote(key)} AS _key",
             f"struct({', '.join(map(quote, self._df.columns))}) AS _row",
         )
+        return offences.where("_rule IS NOT NULL")
 
     def _first(self, rows: DataFrame, key: str, limit: int) -> DataFrame:
-        return top_per_group(self._offences(rows, key), [*self._by, "rule_id"], "_key NULLS LAST", limit, "sample_no")
+        return top_per_group(self._offences(rows, key), [*self._by, "_rule"], "_key NULLS LAST", limit, "sample_no")
 
     def _describe(self, offences: DataFrame, hiding: Sequence[str] = ()) -> DataFrame:
-        messages = {check.rule.rule_id: _violation_message(check) for check in self.checks}
         shown = ", ".join(f"{literal(name)}, _row.{quote(name)}" for name in self._df.columns if name not in hiding)
         return offences.selectExpr(
-            "* EXCEPT (_key, _row)",
+            f"string({literal([check.rule.rule_id for check in self.checks])}[_rule]) AS rule_id",
+            "* EXCEPT (_rule, _key, _row)",
             "string(_key) AS primary_key",
             f"{to_lossless_json(f'named_struct({shown})')} AS row_json",
-            f"CAST({literal(messages)} AS map<string,string>)[rule_id] AS violation_msg",
+            f"string({literal(list(map(_violation_message, self.checks)))}[_rule]) AS violation_msg",
         )
 
 

@@ -1,19 +1,22 @@
-"""Proposes bounds per group that extreme values don't get to set."""
+"""Proposes bounds per group that extreme values don't get to set. A null key is a group like any other."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tableaudit.functions.numbers import is_finite
 from tableaudit.functions.sql import literal, quote
-from tableaudit.operators.frames import summarize, union_all
+from tableaudit.operators.frames import derive, summarize, union_all
 from tableaudit.operators.lookup import Lookup
 from tableaudit.session import materialize
 
 # A percentile's rank is off by at most the group's size divided by this.
 PERCENTILE_ACCURACY = 10_000
-# Groups up to this size are clipped within one task, as an array of 160 kB at most.
-MAX_VALUES_IN_TASK = 20_000
+# A group with up to this many different values is clipped within one task, as arrays of 8 MB at most.
+MAX_VALUES_IN_TASK = 500_000
 # Keeps rounding errors from discarding a value that lies exactly on the limit.
 CLIP_TOLERANCE = 1e-6
 
@@ -25,14 +28,14 @@ def percentile_ranges(df: DataFrame, key: str, column: str, low: float = 0.01, h
         values, ["_group"], bounds=f"percentile_approx(value, {literal([low, high])}, {PERCENTILE_ACCURACY})"
     ).selectExpr("_group", "bounds[0] AS min_value", "bounds[1] AS max_value")
     ranges = summarize(
-        Lookup(bounds, ["_group"]).join(values),
+        Lookup(bounds, ["_group"]).join(values, null_safe=True),
         ["_group"],
         value_count="count(1)",
         min_value="max(min_value)",
         max_value="max(max_value)",
         offending_rows="count_if(value NOT BETWEEN min_value AND max_value)",
     )
-    return ranges.selectExpr("_group.*", "* EXCEPT (_group)")
+    return ranges.withColumnRenamed("_group", key)
 
 
 def clipped_ranges(
@@ -41,81 +44,88 @@ def clipped_ranges(
     """Per `key`, what is left after repeatedly discarding values more than `deviations` from the mean.
 
     Columns: the key, value_count, rounds (those that discarded something), outliers, min_value, max_value and
-    mean. Small groups do all their passes inside one task. Larger ones are never gathered: each of their
-    passes is an aggregation over the cluster.
+    mean. The table is read once, into a count per group and value. Most groups then do all their passes inside one
+    task. One with too many different values is never gathered: each of its passes runs over the cluster.
     """
     if deviations < 1:
         raise ValueError("Below one standard deviation, clipping can discard every value of a group.")
-    values = _finite_values(df, key, column)
-    sizes = summarize(values, ["_group"], value_count="count(1)")
-    large = Lookup(sizes.where(f"value_count > {max_values_in_task:d}"), ["_group"])
-    results = [_clip_in_task(large.join(values, "left_anti"), deviations)]
+    values = materialize(summarize(_finite_values(df, key, column), ["_group", "value"], weight="count(1)"))
+    sizes = summarize(values, ["_group"], value_count="sum(weight)", is_large=f"count(1) > {max_values_in_task:d}")
+    large = Lookup(sizes.where("is_large").drop("is_large"), ["_group"])
     if large.row_count:
-        results += _clip_across_tasks(materialize(large.join(values)), deviations)
-    return union_all(results).selectExpr(
-        "_group.*", "value_count", "rounds", "value_count - kept AS outliers", "min_value", "max_value", "mean"
-    )
+        results = _clip_across_tasks(materialize(large.join(values, null_safe=True)), deviations)
+        results.append(_clip_in_task(large.join(values, "left_anti", null_safe=True), deviations))
+    else:
+        results = [_clip_in_task(values, deviations)]
+    ranges = derive(union_all(results), outliers="value_count - kept")
+    columns = ["value_count", "rounds", "outliers", "min_value", "max_value", "mean"]
+    return ranges.selectExpr(f"_group AS {quote(key)}", *columns)
 
 
 def _finite_values(df: DataFrame, key: str, column: str) -> DataFrame:
-    """The key is wrapped in a struct, so that null is a group that can be joined like any other."""
     value = f"double({quote(column)})"
-    return df.where(is_finite(value)).selectExpr(f"struct({quote(key)}) AS _group", f"{value} AS value")
-
-
-def _reach(deviation: str, deviations: float) -> str:
-    return f"{literal(deviations)} * {deviation} + {literal(CLIP_TOLERANCE)}"
+    return df.where(is_finite(value)).selectExpr(f"{quote(key)} AS _group", f"{value} AS value")
 
 
 def _clip_in_task(values: DataFrame, deviations: float) -> DataFrame:
-    survivors = f"""
-        aggregate(state.kept, 0D, (total, x) -> total + x, total ->
-            transform(array(total / size(state.kept)), mean ->
-                aggregate(state.kept, 0D, (squares, x) -> squares + (x - mean) * (x - mean), squares ->
-                    transform(array({_reach('sqrt(squares / size(state.kept))', deviations)}), reach ->
-                        filter(state.kept, x -> abs(x - mean) <= reach))[0]))[0])"""
-    # Every pass but the last discards a value, so folding once per value always reaches the end.
-    clipped = f"""
-        aggregate(
-            all_values,
-            named_struct('kept', all_values, 'size_before', -1, 'passes', 0),
-            (state, unused) -> IF(
-                size(state.kept) = state.size_before,
-                state,
-                named_struct('kept', {survivors}, 'size_before', size(state.kept), 'passes', state.passes + 1)))"""
-    groups = summarize(values, ["_group"], all_values="sort_array(collect_list(value))")
-    return groups.selectExpr("_group", "size(all_values) AS value_count", f"inline(array({clipped}))").selectExpr(
-        "_group",
-        "bigint(value_count) AS value_count",
-        "passes - 1 AS rounds",
-        "array_min(kept) AS min_value",
-        "array_max(kept) AS max_value",
-        "aggregate(kept, 0D, (total, x) -> total + x) / size(kept) AS mean",
-        "bigint(size(kept)) AS kept",
-    )
+    """All groups of an Arrow batch take their passes together, as flat arrays with a group number per value."""
+
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch["values"].value_parent_indices().to_numpy()
+            value, weight = (batch[name].flatten().to_numpy() for name in ("values", "weights"))
+            passes = np.zeros(len(batch), np.int32)
+            while True:
+                kept = np.bincount(group, weight)
+                mean = np.bincount(group, weight * value) / kept
+                distance = np.abs(value - mean[group])
+                deviation = np.sqrt(np.bincount(group, weight * distance**2) / kept)
+                discarded = distance > deviations * deviation[group] + CLIP_TOLERANCE
+                if not discarded.any():
+                    break
+                passes[np.unique(group[discarded])] += 1
+                group, value, weight = group[~discarded], value[~discarded], weight[~discarded]
+            starts = np.searchsorted(group, np.arange(len(batch)))
+            yield pa.record_batch(
+                {
+                    "_group": batch["_group"],
+                    "value_count": batch["value_count"],
+                    "kept": kept.astype(np.int64),
+                    "rounds": passes,
+                    "min_value": np.minimum.reduceat(value, starts),
+                    "max_value": np.maximum.reduceat(value, starts),
+                    "mean": mean,
+                }
+            )
+
+    groups = summarize(values, ["_group"], value_count="sum(weight)", items="collect_list(struct(value, weight))")
+    columns = groups.selectExpr("_group", "value_count", "items.value AS values", "items.weight AS weights")
+    measures = "kept bigint, rounds int, min_value double, max_value double, mean double"
+    return columns.mapInArrow(clip, f"{groups.drop('items').schema.toDDL()}, {measures}")
 
 
 def _clip_across_tasks(values: DataFrame, deviations: float) -> list[DataFrame]:
-    """What remains of a group is always an interval, so a pass only has to hand on two bounds per group."""
-    settled = f"""min_value = max_value OR NOT {is_finite('mean + reach')}
-        OR (min_value >= mean - reach AND max_value <= mean + reach)"""
-    results = []
-    remaining = values
+    """What remains of a group is always an interval, so a pass hands on a few numbers per group and no rows."""
+
+    def stays(value: str) -> str:
+        return f"abs({value} - mean) <= {literal(deviations)} * deviation + {literal(CLIP_TOLERANCE)}"
+
+    settled = f"({stays('min_value')} AND {stays('max_value')})"
+    remains = f"NOT {settled} AND value BETWEEN min_value AND max_value AND {stays('value')}"
+    results, remaining = [], values
     for passes in count():
+        means = Lookup(summarize(remaining, ["_group"], mean="sum(weight * value) / sum(weight)"), ["_group"])
         moments = summarize(
-            remaining,
-            ["_group", "value_count"],
+            means.join(remaining, null_safe=True),
+            ["_group", "value_count", "mean"],
+            kept="sum(weight)",
             rounds=str(passes),
             min_value="min(value)",
             max_value="max(value)",
-            mean="avg(value)",
-            kept="count(1)",
-            reach=_reach("stddev_pop(value)", deviations),
-        ).selectExpr("*", f"{settled} AS settled")
-        groups = Lookup(moments, ["_group", "value_count"], unsettled="count_if(NOT settled)")
-        results.append(groups.table.where("settled").drop("reach", "settled"))
+            deviation="sqrt(sum(weight * (value - mean) * (value - mean)) / sum(weight))",
+        )
+        groups = Lookup(moments, ["_group", "value_count"], unsettled=f"count_if(NOT {settled})")
+        results.append(groups.table.where(settled).drop("deviation"))
         if not groups.measured["unsettled"]:
             return results
-        remaining = groups.join(values).where(
-            "NOT settled AND value BETWEEN greatest(min_value, mean - reach) AND least(max_value, mean + reach)"
-        )
+        remaining = groups.join(values, null_safe=True).where(remains).select(values.columns)

@@ -18,7 +18,7 @@ from tableaudit.operators.rule_documents import (
     replied_rules,
 )
 from tableaudit.schemas import RULES, RULESETS
-from tableaudit.session import materialize, materialize_measuring
+from tableaudit.session import concurrently, materialize, materialize_measuring
 from tableaudit.sources.stores import TableStore
 from tableaudit.sources.text_files import write_json_lines
 
@@ -54,8 +54,11 @@ class RuleCatalog:
 
     def add(self, candidates: DataFrame) -> DataFrame:
         """Append the candidates that are new to their datasets' default rulesets, and return those."""
-        added, found = materialize_measuring(new_rules(candidates, self.store.read(RULES)), rows="count(1)")
-        self.ensure_default_rulesets(candidates)
+        (added, found), _ = concurrently(
+            self.store.spark,
+            lambda: materialize_measuring(new_rules(candidates, self.store.read(RULES)), rows="count(1)"),
+            lambda: self.ensure_default_rulesets(candidates),
+        )
         if found["rows"]:
             self.store.write(as_stored_rules(added, self.author, utc_now()), RULES)
         return added

@@ -10,7 +10,7 @@ from tableaudit.operators.metric_history import known_columns
 from tableaudit.plans.rule_intake import RuleCatalog, export_configs
 from tableaudit.queries.retail import HOLDOUT_START, read, read_each
 from tableaudit.schemas import DATASETS, METRICS, RULE_DOCUMENTS, RULES, RULESETS
-from tableaudit.session import materialize
+from tableaudit.session import concurrently, materialize
 from tableaudit.sources.stores import FileStore, scratch_store
 
 
@@ -103,8 +103,10 @@ def save_suggested_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def apply_authored_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Heal, validate and merge the approved log entries, and store the messages. Returns each entry's outcome."""
-    rule_catalog = _working_copy(spark, sf_dir, RULES, RULESETS)
-    review = rule_catalog.apply_log(read(spark, sf_dir, RULE_DOCUMENTS), _profiled_columns(spark, sf_dir))
+    rule_catalog, columns = concurrently(
+        spark, lambda: _working_copy(spark, sf_dir, RULES, RULESETS), lambda: _profiled_columns(spark, sf_dir)
+    )
+    review = rule_catalog.apply_log(read(spark, sf_dir, RULE_DOCUMENTS), columns)
     rule_catalog.store.write(review.messages, "rule_messages")
     return review.outcomes
 
