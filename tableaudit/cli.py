@@ -15,15 +15,20 @@ from typing import Any, Self
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
+from tableaudit.functions.times import midnight, utc_now
+from tableaudit.operators.authoring import LearnedAuthor, author_rules
 from tableaudit.operators.checks import check_tables
 from tableaudit.operators.column_matching import ColumnIndex
+from tableaudit.operators.frames import local_table
 from tableaudit.operators.metric_history import known_columns
+from tableaudit.operators.rule_documents import log_entries
 from tableaudit.operators.suggestions import suggest_rules
+from tableaudit.plans import generation
 from tableaudit.plans.adhoc import QueryError, run_query
 from tableaudit.plans.loading import quarantine
 from tableaudit.plans.profiling import profile_datasets
 from tableaudit.plans.reporting import Reports
-from tableaudit.plans.rule_intake import RuleCatalog
+from tableaudit.plans.rule_intake import RuleCatalog, export_configs
 from tableaudit.plans.sweep import sweep
 from tableaudit.plans.validation import Validation, validate_datasets
 from tableaudit.rules import rules_from_config, rules_from_constraints
@@ -145,6 +150,41 @@ def _save_replies(stores: Stores, options: argparse.Namespace) -> DataFrame:
     return RuleCatalog(catalog, options.author).save_replies(catalog.read(RULE_DOCUMENTS)).rejected
 
 
+def _author(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Turn a plain-language request into validated rules, as learned from the authoring log."""
+    catalog, metrics = stores.registry.catalog, stores.history.read(METRICS, options.dataset.upper())
+    columns = ColumnIndex(known_columns(metrics))
+    request = {"doc_id": 0, "dataset_name": options.dataset.upper(), "prompt": options.request}
+    rules = author_rules(
+        local_table(catalog.spark, [request], "doc_id bigint, dataset_name string, prompt string"),
+        LearnedAuthor(log_entries(catalog.read(RULE_DOCUMENTS)), metrics, columns),
+        columns,
+    )
+    if options.apply:
+        RuleCatalog(catalog, options.author).add(rules.where("outcome = 'accepted'"))
+    return rules
+
+
+def _export_configs(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Export the constraints of the valid configurations as JSON, and list those that were rejected."""
+    return export_configs(stores.registry.catalog.read(RULE_DOCUMENTS), f"{stores.output.folder}/constraints").rejected
+
+
+def _generate(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Create a retail star schema with a year of sales in the output folder."""
+    output, today = stores.output, utc_now().date()
+    generation.write_dimensions(output, options.sales, today, options.seed, options.dirty)
+    generation.write_sales(output, output, options.sales, midnight(today), options.seed, options.dirty)
+    return output.read(generation.FACT_TABLE)
+
+
+def _generate_day(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Append one day to the star schema in the output folder."""
+    day = options.batch_date or utc_now().date()
+    ids = generation.append_day(stores.output, day, options.seed, options.scale, options.dirty)
+    return stores.output.read(generation.FACT_TABLE).where(f"sale_id >= {ids[generation.FACT_TABLE].start}")
+
+
 def _sql(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Run one read-only query over the active datasets and the metadata tables."""
     registry = stores.registry
@@ -167,6 +207,12 @@ def _parser() -> argparse.ArgumentParser:
         "--dry-run": {"action": "store_true"},
         "--replace": {"action": "store_true", "help": "replace the tables of an earlier split"},
         "--author": {"default": "assistant"},
+        "request": {},
+        "--apply": {"action": "store_true", "help": "add the rules to the catalog if all are valid"},
+        "sales": {"type": int},
+        "--scale": {"type": int, "default": 1},
+        "--seed": {"type": int, "default": 42},
+        "--dirty": {"action": "store_true", "help": "inject the usual defects"},
         "statement": {},
         "parameters": {"nargs": "*", "metavar": "name=value"},
     }
@@ -182,6 +228,10 @@ def _parser() -> argparse.ArgumentParser:
         "check": (_check, "rules"),
         "apply-log": (_apply_log, "--dry-run"),
         "save-replies": (_save_replies, "--author"),
+        "author": (_author, "dataset", "request", "--apply", "--author"),
+        "export-configs": (_export_configs,),
+        "generate": (_generate, "sales", "--seed", "--dirty"),
+        "generate-day": (_generate_day, "--batch-date", "--scale", "--seed", "--dirty"),
         "sql": (_sql, "statement", "parameters"),
     }
     parser = argparse.ArgumentParser(prog="tableaudit", description="Data-quality jobs on Apache Spark.")

@@ -24,7 +24,7 @@ class ColumnIndex:
     """The known columns of all datasets, as `metric_history.known_columns` lists them, ready for lookups."""
 
     def __init__(self, known_columns: DataFrame) -> None:
-        self._known = Lookup(known_columns, _NAME)
+        self._known = Lookup(known_columns, _NAME, longest="coalesce(max(length(column_key)), 0)")
 
     def find(self, rows: DataFrame) -> DataFrame:
         """Add to rows with `dataset_name` and `column_name` the `known_column` of that name in any case, or null."""
@@ -38,9 +38,9 @@ class ColumnIndex:
         is that match's. Both are null if no column is similar enough.
         """
         judged = derive(self.find(rows), is_misspelled="coalesce(column_key != '', false) AND known_column IS NULL")
-        misspelled, found = materialize_measuring(
-            judged.where("is_misspelled").select(_NAME).distinct(), names="count(1)"
-        )
+        in_reach = f"length(column_key) <= {self._known.measured['longest'] * 100 // MIN_SIMILARITY}"
+        names = judged.where(f"is_misspelled AND {in_reach}").select(_NAME).distinct()
+        misspelled, found = materialize_measuring(names, names="count(1)")
         if found["names"]:
             matched = Lookup(_closest(misspelled, self._known.table), _NAME).join(judged, "left")
         else:

@@ -47,8 +47,8 @@ def clipped_ranges(
     mean. The table is read once, into a count per group and value. Most groups then do all their passes inside one
     task. One with too many different values is never gathered: each of its passes runs over the cluster.
     """
-    if deviations < 1:
-        raise ValueError("Below one standard deviation, clipping can discard every value of a group.")
+    if deviations <= 1:
+        raise ValueError("Within one standard deviation, clipping can discard every value of a group.")
     values = materialize(summarize(_finite_values(df, key, column), ["_group", "value"], weight="count(1)"))
     sizes = summarize(values, ["_group"], value_count="sum(weight)", is_large=f"count(1) > {max_values_in_task:d}")
     large = Lookup(sizes.where("is_large").drop("is_large"), ["_group"])

@@ -1,12 +1,14 @@
-"""Jobs that store generated tables, to try rules and loads on."""
+"""Jobs that store generated tables, clean or with the usual defects, to try rules and loads on."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tableaudit.operators import generators
-from tableaudit.operators.defects import keys_after
+from tableaudit.functions.draws import Draws
+from tableaudit.functions.times import midnight
+from tableaudit.operators import defects, generators
+from tableaudit.operators.defects import Defect, Extreme, Spike, inject, keys_after
 from tableaudit.session import map_concurrently
 from tableaudit.sources.stores import TableStore
 
@@ -17,19 +19,38 @@ TABLE_KEYS = {**DIMENSION_KEYS, FACT_TABLE: "sale_id"}
 # The rows that one day adds at scale 1.
 DAILY_ROWS = {"dim_customers": 500, "dim_stores": 50, "dim_products": 200, FACT_TABLE: 50_000}
 
+# The usual defects: attributes that go missing, how far past its dimension an orphan key lies, and extreme sales.
+MISSING_ATTRIBUTES = {
+    "dim_customers": ("email", "segment", "country"),
+    "dim_products": ("category",),
+    "dim_stores": ("region",),
+}
+ORPHAN_SPANS = {"dim_customers": 99, "dim_products": 49, "dim_stores": 19}
+EXTREME_SALES = {
+    "high": Extreme(0.003, quantity=(50, 200), price=(5_000, 20_000)),
+    "low": Extreme(0.003, quantity=(1, 1), price=(1, 5)),
+}
 
-def write_dimensions(target: TableStore, sales_count: int, today: date, seed: int) -> None:
+
+def write_dimensions(target: TableStore, sales_count: int, today: date, seed: int, dirty: bool = False) -> None:
     """Create the three dimensions, sized for `sales_count` sales."""
-    target.write_tables(generators.dimensions_for(target.spark, sales_count, seed, today))
+    tables = generators.dimensions_for(target.spark, sales_count, seed, today)
+    target.write_tables(_with_missing_attributes(tables, seed) if dirty else tables)
 
 
-def write_sales(target: TableStore, dimensions: TableStore, sales_count: int, now: datetime, seed: int) -> None:
+def write_sales(
+    target: TableStore, dimensions: TableStore, sales_count: int, now: datetime, seed: int, dirty: bool = False
+) -> None:
     """Create the fact table: a year of sales whose keys come from the dimensions in `dimensions`."""
     rows = generators.sales(target.spark, range(1, sales_count + 1), _parents(dimensions), now, seed)
+    if dirty:
+        spikes = [Spike(now.date() - timedelta(days=65), 0.02, 10, 20), Spike(now.date() - timedelta(days=165), 0.01)]
+        spiked = inject(rows, defects.volume_spikes(Draws("sale_id", seed), "sale_timestamp", spikes))
+        rows = inject(spiked, *usual_sale_defects(dimensions, now, seed))
     target.write_tables({FACT_TABLE: rows})
 
 
-def append_day(store: TableStore, day: date, seed: int, scale: int = 1) -> dict[str, range]:
+def append_day(store: TableStore, day: date, seed: int, scale: int = 1, dirty: bool = False) -> dict[str, range]:
     """Append a day's new dimension rows and then its sales, which use old and new keys. Returns the new ids."""
     spark = store.spark
 
@@ -46,10 +67,46 @@ def append_day(store: TableStore, day: date, seed: int, scale: int = 1) -> dict[
         "dim_stores": generators.stores(spark, ids["dim_stores"], seed),
         "dim_products": generators.products(spark, ids["dim_products"], seed),
     }
+    if dirty:
+        dimensions = _with_missing_attributes(dimensions, seed)
     map_concurrently(spark, lambda table: append(table, dimensions[table]), dimensions)
-    append(FACT_TABLE, generators.sales_of_day(spark, ids[FACT_TABLE], _parents(store), day, seed))
+
+    sales = generators.sales_of_day(spark, ids[FACT_TABLE], _parents(store), day, seed)
+    append(FACT_TABLE, inject(sales, *usual_sale_defects(store, midnight(day), seed)) if dirty else sales)
     return ids
 
 
+def usual_sale_defects(dimensions: TableStore, now: datetime, seed: int) -> list[Defect]:
+    """Every defect of a single sale at its usual rate. Copies come last, so that they are exact."""
+    draws = Draws("sale_id", seed)
+    return [
+        defects.outliers(draws, "quantity", "unit_price", "total_amount", EXTREME_SALES),
+        defects.out_of_domain(draws, "payment_method", 0.01, "CRYPTO"),
+        defects.out_of_domain(draws, "status", 0.005, "UNKNOWN"),
+        defects.negatives(draws, "quantity", 0.01),
+        defects.inconsistent_totals(draws, "total_amount", 0.03),
+        defects.orphans(draws, unused_keys(dimensions), 0.02),
+        defects.future_dates(draws, "sale_timestamp", 0.03, now),
+        defects.duplicates(draws, 0.02),
+    ]
+
+
+def unused_keys(dimensions: TableStore) -> dict[str, range]:
+    """For each foreign key of a sale, some values just past its dimension's greatest."""
+
+    def find(table: str) -> tuple[str, range]:
+        key = DIMENSION_KEYS[table]
+        return key, keys_after(dimensions.read(table), key, ORPHAN_SPANS[table])
+
+    return dict(map_concurrently(dimensions.spark, find, ORPHAN_SPANS))
+
+
+def _with_missing_attributes(dimensions: Mapping[str, DataFrame], seed: int) -> dict[str, DataFrame]:
+    def blanks(table: str) -> list[Defect]:
+        return [defects.nulls(Draws(DIMENSION_KEYS[table], seed), name, 0.02) for name in MISSING_ATTRIBUTES[table]]
+
+    return {table: inject(rows, *blanks(table)) for table, rows in dimensions.items()}
+
+
 def _parents(store: TableStore) -> Mapping[str, DataFrame]:
     return {key: store.read(table) for table, key in DIMENSION_KEYS.items()}

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tableaudit.functions.sql import literal
 from tableaudit.operators.frames import derive
 from tableaudit.operators.lookup import Lookup
+from tableaudit.operators.pages import report_pages
 from tableaudit.operators.run_history import (
     FAILED,
     REPORTED_VERDICT_COLUMNS,
@@ -73,6 +74,9 @@ class Reports:
     def failures(self, dataset_name: str | None = None) -> DataFrame:
         return self._section("failure", dataset_name)
 
+    def pages(self, dataset_name: str | None = None) -> DataFrame:
+        return report_pages(self.overview(dataset_name), self.failures(dataset_name))
+
     def _section(self, section: str, dataset_name: str | None) -> DataFrame:
         rows = self._table.read() if dataset_name is None else self._table.fetch(dataset_name.upper())
         return rows.where(f"{section} IS NOT NULL").select("dataset_name", "run_id", f"{section}.*")

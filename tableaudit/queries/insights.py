@@ -65,5 +65,5 @@ def predict_rule_type(spark: SparkSession, sf_dir: str) -> DataFrame:
         requests.selectExpr("doc_id", "prompt", "actual_type", f"received_at < {literal(HOLDOUT_START)} AS is_earlier")
     )
     classifier = RuleTypeClassifier.fit(examples.where("is_earlier"), "prompt", "actual_type")
-    predicted = classifier.predict(examples.where("NOT is_earlier"), "prompt", "predicted_type")
-    return predicted.where("predicted_type IS NOT NULL").select("doc_id", "actual_type", "predicted_type")
+    later = examples.where("NOT is_earlier" if classifier.labels else "false")
+    return classifier.predict(later, "prompt", "predicted_type").select("doc_id", "actual_type", "predicted_type")

@@ -117,3 +117,10 @@ def publish_quality_report(spark: SparkSession, sf_dir: str, dataset: str | None
     reports = Reports(scratch_store(spark, "reports"))
     reports.publish(*read_each(spark, sf_dir, RUNS, VERDICTS), dataset)
     return reports.overview()
+
+
+def render_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every dataset's latest report, and return each as an HTML page."""
+    reports = Reports(scratch_store(spark, "reports"))
+    reports.publish(*read_each(spark, sf_dir, RUNS, VERDICTS))
+    return reports.pages()

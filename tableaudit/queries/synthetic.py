@@ -1,6 +1,6 @@
 """Corrupted and generated tables for trying out rules.
 
-The injection queries corrupt the whole table, and show the changed columns as `new_<column>` beside the originals.
+A query for one kind of defect corrupts the whole table, and shows each change as `new_<column>` beside the original.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableaudit.functions.draws import Draws
 from tableaudit.functions.sql import labels_where
 from tableaudit.operators import defects
-from tableaudit.operators.defects import Defect, Extreme, Spike, inject, keys_after
+from tableaudit.operators.defects import Defect, Spike, inject, keys_after
 from tableaudit.operators.drill import drill
 from tableaudit.operators.frames import derive, union_labelled
 from tableaudit.operators.generators import PAYMENT_METHODS
@@ -18,7 +18,6 @@ from tableaudit.plans import generation
 from tableaudit.plans.generation import DIMENSION_KEYS, FACT_TABLE
 from tableaudit.queries.retail import AS_OF, read, read_each
 from tableaudit.rules import Rule
-from tableaudit.session import map_concurrently
 from tableaudit.sources.stores import FileStore, scratch_store
 
 SEED = 42
@@ -62,23 +61,13 @@ def inject_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def inject_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Move all three foreign keys of 2% of the sales past their parents' greatest key."""
-    spare_keys = {"dim_customers": 99, "dim_products": 49, "dim_stores": 19}
-
-    def unused(table: str) -> tuple[str, range]:
-        key = DIMENSION_KEYS[table]
-        return key, keys_after(read(spark, sf_dir, table), key, spare_keys[table])
-
-    defect = defects.orphans(_BY_SALE, dict(map_concurrently(spark, unused, spare_keys)), 0.02)
+    defect = defects.orphans(_BY_SALE, generation.unused_keys(FileStore(spark, sf_dir)), 0.02)
     return _corrupt_sales(spark, sf_dir, defect, hit=defect.hit)
 
 
 def inject_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give 0.3% of the sales an extremely high amount, and as many an extremely low one."""
-    kinds = {
-        "high": Extreme(0.003, quantity=(50, 200), price=(5_000, 20_000)),
-        "low": Extreme(0.003, quantity=(1, 1), price=(1, 5)),
-    }
-    defect = defects.outliers(_BY_SALE, "quantity", "unit_price", "total_amount", kinds)
+    defect = defects.outliers(_BY_SALE, "quantity", "unit_price", "total_amount", generation.EXTREME_SALES)
     return _corrupt_sales(spark, sf_dir, defect, outlier=defect.detail)
 
 
@@ -106,6 +95,12 @@ def inject_wrong_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def inject_usual_defects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole sales table with every defect of a single sale at once, as a ruleset would meet them."""
+    store = FileStore(spark, sf_dir)
+    return inject(store.read(FACT_TABLE), *generation.usual_sale_defects(store, AS_OF, SEED))
+
+
 def ruleset_defect_drill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inject four kinds of defect into separate copies of the sales, and confirm that each one's rule catches it."""
     sales, customers = read_each(spark, sf_dir, FACT_TABLE, "dim_customers")

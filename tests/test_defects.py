@@ -155,6 +155,15 @@ def test_wrong_types(injected):
             assert (row["new_base_price"] and float(row["new_base_price"])) == row["base_price"]
 
 
+def test_defects_hit_the_same_rows_together_as_alone(spark, sf_dir):
+    together = synthetic.inject_usual_defects(spark, sf_dir)
+    assert together.dtypes == read(spark, sf_dir, "fact_sales").dtypes
+    untouched = ["sale_id", "channel", "load_ms"]
+    assert_same_table(together.select(untouched), synthetic.inject_duplicates(spark, sf_dir).select(untouched))
+    alone = synthetic.inject_out_of_domain(spark, sf_dir).selectExpr("sale_id", "new_status AS status")
+    assert_same_table(together.select("sale_id", "status").distinct(), alone.distinct())
+
+
 def test_the_drill_catches_every_injected_defect(spark, sf_dir):
     suite = {
         (row["column_name"], row["check_name"]): row["offending_rows"]

@@ -45,6 +45,15 @@ def test_generated_tables_stay_clean_as_days_are_appended(store):
     assert_rows(verdicts, "status", *[("Success",)] * 19)
 
 
+def test_dirty_tables_break_exactly_the_rules_that_their_defects_aim_at(store):
+    generation.write_dimensions(store, 200_000, AS_OF.date(), seed=1, dirty=True)
+    generation.write_sales(store, store, 3000, AS_OF, seed=1, dirty=True)
+    verdicts = check_tables({table: store.read(table) for table in generation.TABLE_KEYS}, standard_rules())
+    aimed_at = ["customer-email", "product-category", "store-region", "sale-key", "sale-quantity"]
+    aimed_at += ["sale-payment", "sale-status", "sale-to-customer", "sale-to-product", "sale-to-store"]
+    assert_rows(verdicts.where("status = 'Failure'"), "rule_id", *zip(aimed_at))
+
+
 def test_a_generated_day_is_consistent(spark):
     sales = generators.sales_of_day(spark, range(500), {}, date(2025, 3, 9), seed=1)
     assert row_problems(sales, SALE_PROBLEMS).count() == 0

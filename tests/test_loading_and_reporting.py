@@ -1,13 +1,17 @@
 from datetime import date
 from itertools import permutations
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tableaudit.plans.loading import DeliveryTable, load_landing_files
 from tableaudit.plans.reporting import CurrentRuns, Reports
+from tableaudit.queries.jobs import render_quality_report
+from tableaudit.queries.jobs_sql import PUBLISH_QUALITY_REPORT_SQL
 from tableaudit.schemas import RUNS, VERDICTS
+from tests.comparison import duckdb_rows
 from tests.helpers import assert_rows, assert_same_table, march
 
 DAY = 86_400_000
@@ -87,3 +91,23 @@ def test_publishing_replaces_only_the_named_datasets_report(table, store):
         reports.overview(), "run_id, passed_checks, failed_checks, rows_passed", ("A2", 1, 0, 5), ("B1", 0, 1, 5)
     )
     assert_rows(reports.failures(), "run_id, constraint_status", ("B1", None))
+
+
+def test_a_page_escapes_its_text_and_shows_equal_failures_once(table, store):
+    runs = table(RUNS, {"run_id": "1", "dataset_name": "A&B", "started_at": march(1)})
+    verdicts = table(VERDICTS, *[("1", "r", "PATTERN", None, "Failure", "<script>100%s</script>")] * 2)
+    reports = Reports(store, buckets=1)
+    reports.publish(runs, verdicts)
+    page = ElementTree.fromstring(reports.pages("a&b").first().page)
+    assert page.findtext("body/h1") == "Data quality of A&B"
+    totals, failures = ([cell.text for cell in section.iter("td")] for section in page.iter("table"))
+    assert totals == ["2", "0", "2", "0", "0", "0"]
+    assert failures == ["PATTERN", None, "Failure", "<script>100%s</script>", None, None, "2"]
+
+
+def test_every_page_accounts_for_all_failures_of_its_run(spark, sf_dir):
+    shown = {}
+    for row in render_quality_report(spark, sf_dir).collect():
+        counts = ElementTree.fromstring(row.page).findall("body/table[2]/tr/td[last()]")
+        shown[row.run_id] = sum(int(cell.text) for cell in counts)
+    assert shown == {row["run_id"]: row["failed_checks"] for row in duckdb_rows(sf_dir, PUBLISH_QUALITY_REPORT_SQL)}

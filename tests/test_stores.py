@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from tableaudit.operators.rule_documents import latest_entries, log_entries
 from tableaudit.schemas import METRICS
@@ -59,6 +60,36 @@ def test_a_database_store_passes_on_the_callers_options(spark):
     assert "numPartitions" not in store.options_for("stores")
 
 
+def test_a_database_store_reads_and_writes_through_any_connector(spark, tmp_path):
+    class Connector(DataSource, DataSourceReader, DataSourceWriter):
+        """Reads as the options that it was given, and notes each write in a file."""
+
+        def schema(self):
+            return "dbtable string, folder string"
+
+        def reader(self, schema):
+            return self
+
+        def read(self, partition):
+            yield self.options["dbtable"], self.options["folder"]
+
+        def writer(self, schema, overwrite):
+            self.overwrite = overwrite
+            return self
+
+        def write(self, rows):
+            with Path(self.options["folder"], self.options["dbtable"]).open("a") as notes:
+                print(self.overwrite, len(list(rows)), file=notes)
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Connector)
+    store = open_store(spark, Connector.name(), options={"folder": str(tmp_path)})
+    store.write(spark.range(0, 2, 1, 1), "sales", "overwrite")
+    store.write(spark.range(0, 3, 1, 1), "sales")
+    assert (tmp_path / "sales").read_text().splitlines() == ["True 2", "False 3"]
+    assert_rows(store.read("sales"), "dbtable, folder", ("sales", str(tmp_path)))
+
+
 def test_csv_loses_nothing_and_other_tools_can_read_it(spark, awkward, tmp_path):
     folder = str(tmp_path / "export")
     for _ in range(2):
