@@ -11,7 +11,7 @@ from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.errors import PySparkException
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
@@ -200,10 +200,10 @@ def _suits(rule: Rule, field: StructField) -> bool:
 
 
 def _compiles(spark: SparkSession, pattern: str) -> bool:
-    """Ask Spark, since Python's regex dialect differs. In the shared scan a bad pattern would fail every rule."""
+    """Ask Java, since Python's regex dialect differs. In the shared scan a bad pattern would fail every rule."""
     try:
-        spark.sql(f"VALUES ('' RLIKE {literal(pattern)})").first()
-    except PySparkException:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
         return False
     return True
 

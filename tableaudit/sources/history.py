@@ -14,7 +14,8 @@ from tableaudit.functions.times import utc_now
 from tableaudit.operators.frames import derive, local_table
 from tableaudit.operators.run_history import run_states
 from tableaudit.schemas import BAD_ROWS, METRICS, RUNS, SCHEMAS, VERDICTS, column_names
-from tableaudit.sources.stores import TableStore, is_missing_table
+from tableaudit.sources.folders import exists
+from tableaudit.sources.stores import TableStore
 
 # Every table is kept by dataset, so verdicts are stored with their dataset's name too.
 _STORED_SCHEMAS = {table: SCHEMAS[table] for table in (RUNS, BAD_ROWS, METRICS)}
@@ -75,10 +76,12 @@ class History:
 def scan_history(spark: SparkSession, folder: str, dataset_name: str, schema: str = SCHEMAS[METRICS]) -> DataFrame:
     """One dataset's rows from a Parquet folder. A folder that is missing or lacks a column is no history."""
     empty = local_table(spark, [], schema)
+    if not exists(spark, folder):
+        return empty
     try:
         stored = spark.read.parquet(folder)
     except AnalysisException as error:
-        if not is_missing_table(error):
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return empty
     if not {name.lower() for name in empty.columns} <= {name.lower() for name in stored.columns}:

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tableaudit.functions.sql import is_in, literal
@@ -11,7 +10,7 @@ from tableaudit.operators.catalog import rulesets_in_force
 from tableaudit.operators.checks import Check, bind_rules
 from tableaudit.rules import Rule
 from tableaudit.schemas import DATASETS, RULES, RULESETS
-from tableaudit.sources.stores import TableStore, is_missing_table
+from tableaudit.sources.stores import TableStore
 
 
 class UnavailableDataset(LookupError):
@@ -50,14 +49,12 @@ class Registry:
         return self._datasets(f"is_active AND {is_in('connection_name', list(self.connections))}")
 
     def read(self, dataset: Dataset) -> DataFrame:
-        if dataset.connection not in self.connections or not dataset.table:
+        store = self.connections.get(dataset.connection)
+        if store is None or not dataset.table:
             raise UnavailableDataset(f"{dataset.name} names no table on a known connection.")
-        try:
-            return self.connections[dataset.connection].read(dataset.table)
-        except AnalysisException as error:
-            if is_missing_table(error):
-                raise UnavailableDataset(f"Table {dataset.table} of {dataset.name} does not exist.") from error
-            raise
+        if store.lacks(dataset.table):
+            raise UnavailableDataset(f"Table {dataset.table} of {dataset.name} does not exist.")
+        return store.read(dataset.table)
 
     def ruleset_in_force(self, dataset: Dataset) -> str | None:
         in_force = rulesets_in_force(self._rows_of(RULESETS, dataset)).first()

@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Self
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tableaudit.functions.sql import literal, quote
@@ -35,6 +34,10 @@ class TableStore(ABC):
     def write(self, df: DataFrame, table: str, mode: str = "append") -> None:
         """Store rows in one of Spark's save modes."""
 
+    def lacks(self, table: str) -> bool:
+        """Whether the store knows that it has no such table. Not every connector can tell without failing."""
+        return False
+
     def ensure_table(self, table: str, schema: str) -> None:
         """Prepare a table for `read_part` and `append_part`, unless it is there already."""
         self.write(local_table(self.spark, [], schema), table, mode="ignore")
@@ -77,6 +80,9 @@ class FileStore(TableStore):
     def write(self, df: DataFrame, table: str, mode: str = "append") -> None:
         self._writer(df).save(self.path(table), mode=mode)
 
+    def lacks(self, table: str) -> bool:
+        return not exists(self.spark, self.path(table))
+
     def ensure_table(self, table: str, schema: str) -> None:
         """Nothing to prepare: a folder that doesn't exist reads as empty."""
 
@@ -153,16 +159,22 @@ class CatalogStore(TableStore):
         self._appending = threading.Lock()
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.options(**self.options).table(f"{self.namespace}.{quote(table)}")
+        return self.spark.read.options(**self.options).table(self._qualified(table))
+
+    def lacks(self, table: str) -> bool:
+        return not self.spark.catalog.tableExists(self._qualified(table))
 
     def write(self, df: DataFrame, table: str, mode: str = "append") -> None:
-        df.write.options(**self.options).saveAsTable(f"{self.namespace}.{quote(table)}", self.format, mode)
+        df.write.options(**self.options).saveAsTable(self._qualified(table), self.format, mode)
 
     def append_part(self, df: DataFrame, table: str, column: str, value: str) -> None:
         # Appends to a table of plain files share its staging folder, so they take turns.
         with self._appending:
             super().append_part(df, table, column, value)
 
+    def _qualified(self, table: str) -> str:
+        return f"{self.namespace}.{quote(table)}"
+
 
 def open_store(
     spark: SparkSession,
@@ -184,7 +196,3 @@ def open_store(
 def scratch_store(spark: SparkSession, label: str) -> FileStore:
     """A new, empty store in the shared folder."""
     return FileStore(spark, scratch_folder(spark, label))
-
-
-def is_missing_table(error: AnalysisException) -> bool:
-    return error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

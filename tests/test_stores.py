@@ -37,7 +37,9 @@ def any_store(request, spark, tmp_path):
 
 
 def test_a_store_overwrites_on_request_and_appends_by_default(any_store, awkward):
+    assert any_store.lacks("t")
     any_store.write(awkward, "t")
+    assert not any_store.lacks("t")
     any_store.write(awkward.where("id IS NULL"), "t", "overwrite")
     any_store.write(awkward.where("id IS NOT NULL"), "t")
     assert_same_table(any_store.read("t"), awkward)
