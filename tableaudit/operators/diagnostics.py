@@ -96,7 +96,10 @@ def _sound(checks: Sequence[Check]) -> Sequence[Check]:
 
 
 def _with_compliance(groups: DataFrame) -> DataFrame:
-    """Keep the offending groups. The complying rows, one group per rule, only count towards the share."""
+    """Keep the offending groups. The complying rows, one group per rule, only count towards the share.
+
+    What is broadcast is one row per rule.
+    """
     groups = materialize(groups)
     per_rule = summarize(groups, ["rule_id"], compliance="sum(IF(_offends, 0, offending_rows)) / sum(offending_rows)")
     return groups.where("_offends").drop("_offends").join(F.broadcast(per_rule), "rule_id")

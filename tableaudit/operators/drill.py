@@ -26,7 +26,7 @@ def drill(
         defect = trials[check.rule]
         corrupted = inject(df, defect)
         hits = summarize(
-            Offenders(corrupted, [check]).marked("_offended").where(defect.hit),
+            Offenders(corrupted, [check]).marked("_offended", where=defect.hit),
             rule_id=literal(check.rule.rule_id),
             hit_ids=f"count(DISTINCT {quote(key)})",
             missed_rows="count_if(size(_offended) = 0)",

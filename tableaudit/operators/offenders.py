@@ -38,9 +38,9 @@ class Offenders:
         self._key_lists = dict(zip(keyed, lists))
         self._shuffles_rows = not all(lookup.fits_broadcast for lookup, _ in lists)
 
-    def marked(self, name: str = "rule_ids") -> DataFrame:
-        """Every row, with the ascending ids of the rules that it offends in the column `name`."""
-        return self._with_rule_ids(self._with_key_lists(self._df), name)
+    def marked(self, name: str = "rule_ids", where: str = "true") -> DataFrame:
+        """The rows that meet the condition `where`, with the ascending ids of the rules they offend as `name`."""
+        return self._with_rule_ids(self._with_key_lists(self._df.where(where)), name)
 
     def split(self) -> tuple[DataFrame, DataFrame]:
         """The rows that offend nothing, and the others with their `rule_ids`. Together they are exactly `df`.

@@ -43,6 +43,7 @@ def profile_dataset(registry: Registry, history: History, dataset: Dataset) -> R
         if not table["size"]:
             logger.info("%s is empty and was not profiled", dataset.name)
             return None
+        # A profile is ten rows per column. As one file, it is never seen in part.
         history.append(derive(metrics, run_ts=literal(run.started_at)).coalesce(1), METRICS, dataset.name)
         run = run.finished("SUCCESS", total_rows=table["size"])
     except Exception as error:

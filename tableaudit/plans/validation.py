@@ -2,7 +2,7 @@
 
 A run writes in this order: a RUNNING ledger row, its verdicts, its offending rows, and a final ledger row. Each of
 those arrives whole or not at all, so a run that stopped anywhere is completed by writing what is still missing.
-Many days are validated by the same scans as one, grouped by day.
+Many days are validated by the same scans as one, grouped by day. Only a few counts per day are collected.
 """
 
 import json

@@ -20,22 +20,24 @@ from tableaudit.queries.retail import AS_OF, DATA_TABLES, LAST_DAY, per_table, r
 from tableaudit.schemas import SCHEMAS
 
 # A dimension row that is stored twice counts twice. Its copies are a weight here, so that they never fan out.
+# Sales are summed per customer before customers are joined, which shrinks a walk-in customer to a few rows. A hot
+# store or product is split by adaptive execution.
 SALES_BY_SEGMENT = """
 WITH customers AS (SELECT customer_id, segment, count(*) AS copies FROM dim_customers GROUP BY ALL),
      products AS (SELECT product_id, category, count(*) AS copies FROM dim_products GROUP BY ALL),
      stores AS (SELECT store_id, region, count(*) AS copies FROM dim_stores GROUP BY ALL),
-     joined AS (
-         SELECT region, category, segment, customer_id,
-                customers.copies * products.copies * stores.copies AS copies,
-                IF(abs(total_amount) < double('inf'), total_amount, NULL) AS amount
+     per_customer AS (
+         SELECT region, category, customer_id, sum(products.copies * stores.copies) AS sales,
+                sum(total_amount * products.copies * stores.copies)
+                    FILTER (WHERE abs(total_amount) < double('inf')) AS amount
          FROM fact_sales
          JOIN stores USING (store_id)
          JOIN products USING (product_id)
-         JOIN customers USING (customer_id)
-         WHERE status = 'SUCCESS' AND date(sale_timestamp) BETWEEN :first_day AND :last_day)
+         WHERE status = 'SUCCESS' AND date(sale_timestamp) BETWEEN :first_day AND :last_day
+         GROUP BY ALL)
 SELECT region, category, segment,
-       sum(copies) AS sale_rows, count(DISTINCT customer_id) AS customers, sum(amount * copies) AS total_amount
-FROM joined
+       sum(sales * copies) AS sale_rows, count(*) AS customers, sum(amount * copies) AS total_amount
+FROM per_customer JOIN customers USING (customer_id)
 GROUP BY ALL
 HAVING sale_rows > 5
 """

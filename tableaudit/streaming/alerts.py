@@ -66,7 +66,8 @@ class RunAlerts:
     """Raises one alert per rule that failed in a finished run, whichever of ledger and verdicts comes first.
 
     Both streams are reduced to their distinct keys before they are joined, so repeats reach neither the join's
-    state nor the table. If a run finishes a second time, its alerts follow the later ledger row.
+    state nor the table. If a run finishes a second time, its alerts follow the later ledger row. A run's state is
+    as large as its ruleset, and has no watermark because either side may be late by any time.
     """
 
     def __init__(self, runs: DataFrame, verdicts: DataFrame, store: FileStore, name: str = "run_alerts") -> None:
