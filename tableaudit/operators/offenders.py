@@ -1,6 +1,7 @@
 """The rows that break rules: marked in place, or sampled per rule."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,13 @@ def captured(checks: Iterable[Check]) -> list[Check]:
     return [check for check in checks if check.rule.rule_type in CAPTURED_TYPES]
 
 
+class _KeyList(NamedTuple):
+    """The keys that decide a keyed check, and whether it is the listed or the other ones that offend."""
+
+    lookup: Lookup
+    listed_keys_offend: bool
+
+
 class Offenders:
     """Finds the rows of `df` that offend `checks`. Uniqueness is judged within each group `by`.
 
@@ -34,9 +42,10 @@ class Offenders:
         sound = with_repeats(df, [check for check in checks if not check.defect], by)
         self.checks = sorted(sound, key=lambda check: check.rule.rule_id)
         keyed = by_subject(self.checks)
-        lists = map_concurrently(df.sparkSession, self._list_keys, [alike[0] for alike in keyed.values()])
-        self._key_lists = dict(zip(keyed, lists))
-        self._shuffles_rows = not all(lookup.fits_broadcast for lookup, _ in lists)
+        self._key_lists = map_concurrently(df.sparkSession, self._list_keys, [alike[0] for alike in keyed.values()])
+        self._shuffles_rows = not all(keys.lookup.fits_broadcast for keys in self._key_lists)
+        self._conditions = {check.rule.rule_id: self._condition(check, list(keyed)) for check in self.checks}
+        self._offends = any_of(self._conditions.values())
 
     def marked(self, name: str = "rule_ids", where: str = "true") -> DataFrame:
         """The rows that meet the condition `where`, with the ascending ids of the rules they offend as `name`."""
@@ -47,16 +56,15 @@ class Offenders:
 
         The rows are judged again for each part if that only takes a scan, and once if it takes a shuffle.
         """
-        rows, offends = self._with_key_lists(self._df), any_of(self._offence_by_rule().values())
+        rows = self._with_key_lists(self._df)
         if self._shuffles_rows:
             rows = materialize(rows)
-        clean = rows.where(f"{offends} IS NOT TRUE").selectExpr(*map(quote, self._df.columns))
-        return clean, self._with_rule_ids(rows.where(offends), "rule_ids")
+        clean = rows.where(f"{self._offends} IS NOT TRUE").selectExpr(*map(quote, self._df.columns))
+        return clean, self._with_rule_ids(rows.where(self._offends), "rule_ids")
 
     def counts(self) -> DataFrame:
         """`failed_rows` per group: the rows that offend any rule, each counted once."""
-        offends = any_of(self._offence_by_rule().values())
-        return summarize(self._with_key_lists(self._df), self._by, failed_rows=rows_where(offends))
+        return summarize(self._with_key_lists(self._df), self._by, failed_rows=rows_where(self._offends))
 
     def sample(self, key: str, limit: int = SAMPLE_SIZE, hiding: Sequence[str] = ()) -> DataFrame:
         """Each rule's first `limit` offenders per group, in the order of the column `key`.
@@ -75,43 +83,39 @@ class Offenders:
         """All offenders of each rule, in the columns of `sample` but without `sample_no`."""
         return self._describe(self._offences(self._df, require_field(self._df.schema, key).name))
 
-    def _list_keys(self, check: Check) -> tuple[Lookup, bool]:
-        """The keys that decide a keyed check, and whether it is the listed ones that offend."""
+    def _list_keys(self, check: Check) -> _KeyList:
         if check.repeats:
-            return check.repeats, True
+            return _KeyList(check.repeats, listed_keys_offend=True)
         if check.parent_lookup.fits_broadcast:
-            return check.parent_lookup, False
+            return _KeyList(check.parent_lookup, listed_keys_offend=False)
         # A large parent usually has few orphans, and those can still be broadcast.
-        used = summarize(self._df, [check.column], _listed="true")
-        return Lookup(used.join(check.parent_lookup.table, [check.column], "left_anti"), [check.column]), True
+        key = [check.column]
+        orphans = summarize(self._df, key, _listed="true").join(check.parent_lookup.table, key, "left_anti")
+        return _KeyList(Lookup(orphans, key), listed_keys_offend=True)
 
     def _with_key_lists(self, rows: DataFrame) -> DataFrame:
+        """Add `_listed0`, `_listed1` and so on, each null unless the row's key is in that key list."""
         joined = rows
-        for number, (lookup, _) in enumerate(self._key_lists.values()):
+        for number, (lookup, _) in enumerate(self._key_lists):
             joined = lookup.join(joined, "left", null_safe=len(lookup.keys) > 1, same_keys=rows)
             joined = joined.withColumnRenamed("_listed", f"_listed{number}")
         return joined
 
-    def _offence_by_rule(self) -> dict[str, str]:
-        """For each rule id, the condition under which a row of `_with_key_lists` offends."""
-        conditions = {}
-        for check in self.checks:
-            if not check.is_keyed:
-                conditions[check.rule.rule_id] = check.offence
-                continue
-            number, (_, listed_keys_offend) = list(self._key_lists).index(check.subject), self._key_lists[check.subject]
-            conditions[check.rule.rule_id] = f"_listed{number} IS {'NOT NULL' if listed_keys_offend else 'NULL'}"
-            if check.rule.rule_type == "FOREIGN_KEY":
-                conditions[check.rule.rule_id] += f" OR {quote(check.column)} IS NULL"
-        return conditions
+    def _condition(self, check: Check, subjects: list[tuple]) -> str:
+        """When a row of `_with_key_lists` offends a check. `subjects` are those of the key lists."""
+        if not check.is_keyed:
+            return check.offence
+        number = subjects.index(check.subject)
+        by_key = f"_listed{number} IS {'NOT NULL' if self._key_lists[number].listed_keys_offend else 'NULL'}"
+        return f"{by_key} OR {quote(check.column)} IS NULL" if check.rule.rule_type == "FOREIGN_KEY" else by_key
 
     def _with_rule_ids(self, rows: DataFrame, name: str) -> DataFrame:
-        offended = labels_where(self._offence_by_rule())
+        offended = labels_where(self._conditions)
         return rows.selectExpr(*map(quote, self._df.columns), f"{offended} AS {quote(name)}")
 
     def _offences(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per row and rule that it offends. The rule is a number here, as that sorts faster than an id."""
-        conditions = self._offence_by_rule().values()
+        conditions = self._conditions.values()
         cases = [f"IF({condition}, {number}, NULL)" for number, condition in enumerate(conditions)] or ["int(NULL)"]
         offences = self._with_key_lists(rows).where(any_of(conditions)).selectExpr(
             *map(quote, self._by),

@@ -20,7 +20,7 @@ from tableaudit.sources.stores import FileStore
 
 # A report is one row with its overview and one row per failure, in one table so that they are replaced together.
 _REPORT_SCHEMA = """
-    report_key string, dataset_name string, run_id string,
+    dataset_name string, run_id string, bucket int,
     overview struct<
         started_at timestamp_ntz, total_checks bigint, passed_checks bigint, failed_checks bigint,
         rows_scanned bigint, rows_failed bigint, rows_passed bigint>,
@@ -30,33 +30,40 @@ _REPORT_SCHEMA = """
 
 
 class CurrentRuns:
-    """The ledger with one row per run, kept up to date by merging in ledger rows as they come."""
+    """The ledger with one row per run, kept up to date by merging in ledger rows as they come.
 
-    def __init__(self, store: FileStore, name: str = "dq_current_runs", buckets: int = 8) -> None:
-        self._table = KeyedTable(store, name, SCHEMAS[RUNS], "run_id", buckets)
+    A run stays in the partition for the week in which it started, so a merge of recent rows leaves older weeks alone.
+    """
+
+    def __init__(self, store: FileStore, name: str = "dq_current_runs") -> None:
+        self._table = KeyedTable(store, name, f"{SCHEMAS[RUNS]}, week date", "run_id", "week")
 
     def merge(self, ledger_rows: DataFrame) -> None:
         """Insert new runs, and update those that finished later than is stored. Order and replays don't matter."""
-        stored = self.read().selectExpr("run_id", "struct(finished_at) AS stored")
+        stored = self._table.read().selectExpr("run_id", "week", "struct(finished_at) AS stored")
         incoming = run_states(ledger_rows).join(stored, "run_id", "left")
         # Inside a struct, null compares as the earliest time.
-        self._table.replace(incoming.where("stored IS NULL OR struct(finished_at) > stored").drop("stored"))
+        changes = incoming.where("stored IS NULL OR struct(finished_at) > stored").drop("stored")
+        self._table.replace(derive(changes, week="coalesce(week, trunc(date(started_at), 'week'), DATE'1970-01-01')"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("week")
 
 
 class Reports:
-    """The published report of each dataset: the overview and the failed verdicts of its latest run."""
+    """The published report of each dataset: the overview and the failed verdicts of its latest run.
+
+    A report is fetched from, and replaced in, one of the `buckets`, whose number must never change.
+    """
 
     def __init__(self, store: FileStore, name: str = "dq_reports", buckets: int = 8) -> None:
-        self._table = KeyedTable(store, name, _REPORT_SCHEMA, "report_key", buckets)
+        self._table, self._buckets = KeyedTable(store, name, _REPORT_SCHEMA, "dataset_name", "bucket"), buckets
 
     def publish(self, runs: DataFrame, verdicts: DataFrame, dataset_name: str | None = None) -> None:
         """Replace the report of one dataset, named in any case, or of every dataset that has verdicts."""
         states = latest_runs(runs, verdicts)
         if dataset_name is not None:
-            states = states.where(f"upper(dataset_name) = {literal(dataset_name.upper())}")
+            states = states.where(_is_named(dataset_name))
         latest = Lookup(states.drop("message"), ["run_id"])
         header = ["dataset_name", "run_id"]
         totals = overviews(latest.table, latest.join(verdicts, "left_semi")).selectExpr(
@@ -66,7 +73,7 @@ class Reports:
             *header, f"struct({', '.join(REPORTED_VERDICT_COLUMNS)}) AS failure"
         )
         rows = totals.unionByName(failures, allowMissingColumns=True)
-        self._table.replace(derive(rows, report_key="upper(dataset_name)"))
+        self._table.replace(derive(rows, bucket=self._bucket("dataset_name")))
 
     def overview(self, dataset_name: str | None = None) -> DataFrame:
         return self._section("overview", dataset_name)
@@ -78,5 +85,14 @@ class Reports:
         return report_pages(self.overview(dataset_name), self.failures(dataset_name))
 
     def _section(self, section: str, dataset_name: str | None) -> DataFrame:
-        rows = self._table.read() if dataset_name is None else self._table.fetch(dataset_name.upper())
-        return rows.where(f"{section} IS NOT NULL").select("dataset_name", "run_id", f"{section}.*")
+        rows = self._table.read().where(f"{section} IS NOT NULL")
+        if dataset_name is not None:
+            rows = rows.where(f"bucket = {self._bucket(literal(dataset_name))} AND {_is_named(dataset_name)}")
+        return rows.select("dataset_name", "run_id", f"{section}.*")
+
+    def _bucket(self, dataset_name: str) -> str:
+        return f"int(pmod(xxhash64(upper({dataset_name})), {self._buckets:d}))"
+
+
+def _is_named(dataset_name: str) -> str:
+    return f"upper(dataset_name) = upper({literal(dataset_name)})"

@@ -4,8 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tableaudit.functions.sql import is_in, literal, quote
-from tableaudit.operators.frames import derive
+from tableaudit.functions.sql import is_in, quote
 from tableaudit.operators.lookup import Lookup
 from tableaudit.session import materialize_measuring
 from tableaudit.sources.stores import FileStore
@@ -13,39 +12,28 @@ from tableaudit.sources.stores import FileStore
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table partitioned by a hash of `key`: one key is read from one bucket, and only changed buckets are rewritten.
+    """A partitioned table in which only the partitions with changed keys are rewritten.
 
-    The number of `buckets` must stay the same for the life of the table. Plain files have no transactions, so
-    there must be one writer at a time.
+    A `key` must always come with the same, non-null value in the column `partition`. Plain files have no
+    transactions, so there must be one writer at a time.
     """
 
     store: FileStore
     name: str
     schema: str
     key: str
-    buckets: int = 8
+    partition: str
 
     def read(self) -> DataFrame:
-        return self._stored().drop("bucket")
-
-    def fetch(self, key: str) -> DataFrame:
-        value = literal(key)
-        return self._stored().where(f"bucket = {self._bucket(value)} AND {quote(self.key)} = {value}").drop("bucket")
+        return self.store.read_or_empty(self.name, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` in place of all rows with the same keys. Without rows, nothing is written."""
-        bucketed = derive(rows, bucket=self._bucket(quote(self.key)))
-        changes, found = materialize_measuring(bucketed, buckets="collect_set(bucket)")
-        if not found["buckets"]:
+        changes, found = materialize_measuring(rows, partitions=f"collect_set({quote(self.partition)})")
+        if not found["partitions"]:
             return
-        stored = self._stored().where(is_in("bucket", list(found["buckets"])))
-        if not stored.isEmpty():
+        if not self.store.lacks(self.name):
+            stored = self.read().where(is_in(quote(self.partition), found["partitions"]))
             replaced = Lookup(changes.select(quote(self.key)).distinct(), [self.key])
             changes = replaced.join(stored, "left_anti").unionByName(changes)
-        self.store.replace_partitions(changes.hint("rebalance", "bucket"), self.name, "bucket")
-
-    def _stored(self) -> DataFrame:
-        return self.store.read_or_empty(self.name, f"{self.schema}, bucket int")
-
-    def _bucket(self, key: str) -> str:
-        return f"int(pmod(xxhash64({key}), {self.buckets:d}))"
+        self.store.replace_partitions(changes.hint("rebalance", self.partition), self.name, self.partition)

@@ -12,7 +12,7 @@ from tableaudit.queries.jobs import render_quality_report
 from tableaudit.queries.jobs_sql import PUBLISH_QUALITY_REPORT_SQL
 from tableaudit.schemas import RUNS, VERDICTS
 from tests.comparison import duckdb_rows
-from tests.helpers import assert_rows, assert_same_table, march
+from tests.helpers import assert_rows, assert_same_table, march, physical_plan
 
 DAY = 86_400_000
 
@@ -48,14 +48,16 @@ def test_loading_a_delivery_again_stores_it_once_and_touches_no_other(table, sto
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
 def test_the_latest_finish_wins_in_any_order_of_merging(table, store, order):
     def row(run_id: str, status: str, hour: int | None) -> dict:
-        return {"run_id": run_id, "status": status, "finished_at": hour and march(1, hour)}
+        """The rows of one run disagree even on the week in which it started."""
+        started_at = march(1 + 10 * (hour or 0))
+        return {"run_id": run_id, "status": status, "started_at": started_at, "finished_at": hour and march(30, hour)}
 
     merges = [
         table(RUNS, row("a", "RUNNING", None), row("b", "RUNNING", None)),
         table(RUNS, row("a", "FAILED", 1)),
         table(RUNS, *[row("a", "success", 2)] * 2),
     ]
-    current = CurrentRuns(store, buckets=1)
+    current = CurrentRuns(store)
     for number in order:
         current.merge(merges[number])
     written = files_in(store.folder)
@@ -91,6 +93,7 @@ def test_publishing_replaces_only_the_named_datasets_report(table, store):
         reports.overview(), "run_id, passed_checks, failed_checks, rows_passed", ("A2", 1, 0, 5), ("B1", 0, 1, 5)
     )
     assert_rows(reports.failures(), "run_id, constraint_status", ("B1", None))
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(reports.overview("a"))
 
 
 def test_a_page_escapes_its_text_and_shows_equal_failures_once(table, store):

@@ -14,7 +14,7 @@ from tableaudit.sources.history import scan_history
 from tableaudit.sources.keyed_table import KeyedTable
 from tableaudit.sources.stores import open_store
 from tableaudit.sources.text_files import read_authoring_log, read_csv, write_csv, write_json_lines
-from tests.helpers import INF, NAN, assert_rows, assert_same_table, march, physical_plan
+from tests.helpers import INF, NAN, assert_rows, assert_same_table, march
 
 AWKWARD_TEXTS = [None, "", "NULL", " padded ", 'say "hi"', '"', "a,b", "back\\", '\\"', "one\ntwo", "one\r\ntwo", "#é😀"]
 
@@ -141,12 +141,11 @@ def test_a_missing_empty_or_unfit_folder_is_no_history(spark, table, store, tmp_
         assert_same_table(scan_history(spark, store.path(name), "A"), metrics.limit(0))
 
 
-def test_a_keyed_table_reads_and_rewrites_one_bucket_for_one_key(spark, table, store):
-    keyed = KeyedTable(store, "t", "key string, n bigint", "key", buckets=4)
-    keyed.replace(spark.range(40).selectExpr("string(id % 20) AS key", "id AS n"))
+def test_a_keyed_table_rewrites_one_partition_for_one_key(spark, table, store):
+    keyed = KeyedTable(store, "t", "key string, n bigint, part bigint", "key", "part")
+    keyed.replace(spark.range(40).selectExpr("string(id % 20) AS key", "id AS n", "id % 4 AS part"))
     before = set(Path(store.folder).rglob("part-*"))
-    keyed.replace(table(keyed.schema, ("3", -1)))
-    assert len({file.parent for file in before ^ set(Path(store.folder).rglob("part-*"))}) == 1
-    assert_rows(keyed.fetch("3"), "n", (-1,))
+    keyed.replace(table(keyed.schema, ("3", -1, 3)))
+    assert {file.parent.name for file in before ^ set(Path(store.folder).rglob("part-*"))} == {"part=3"}
+    assert_rows(keyed.read().where("key = '3'"), "n", (-1,))
     assert keyed.read().count() == 39
-    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(keyed.fetch("3"))
