@@ -23,14 +23,18 @@ def parse_json(text: str, schema: str) -> str:
     """Parse `text` into a struct of `value` and `fits`.
 
     `value` is null unless the text is exactly one complete JSON value. Parts of it that have another type than
-    `schema` declares are null, and make `fits` false. `from_json` alone would ignore whatever follows the first
-    value, so the text is wrapped in an object whose last field shows that the parser reached the end.
+    `schema` declares are null, and make `fits` false.
+
+    `from_json` alone is too forgiving: it ignores whatever follows the first value, and treats a syntax error inside
+    an object like a wrong type. So the text is read with a marker after it, once with its types and once without.
     """
-    wrapped = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
+    options = literal(_STRICT_JSON)
+    in_object = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
     envelope = literal(f"value {schema}, complete boolean, misfit string")
+    well_formed = f"array_size(from_json(concat('[', {text}, ',0]'), 'array<string>', {options})) = 2"
     return let(
-        record(value="IF(parsed.complete, parsed.value, NULL)", fits="parsed.misfit IS NULL"),
-        parsed=f"from_json({wrapped}, {envelope}, {literal(_STRICT_JSON)})",
+        record(value=f"IF(parsed.complete AND {well_formed}, parsed.value, NULL)", fits="parsed.misfit IS NULL"),
+        parsed=f"from_json({in_object}, {envelope}, {options})",
     )
 
 

@@ -1,3 +1,4 @@
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -5,10 +6,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tableaudit.functions.draws import Draws
-from tableaudit.functions.json_text import field_as_written, json_fields, json_list
+from tableaudit.functions.json_text import field_as_written, json_fields, json_list, parse_json
 from tableaudit.functions.numbers import number_from_text
 from tableaudit.functions.sql import contains_term, labels_where, literal, quote
 from tableaudit.operators.batches import batch_of, with_day
+from tableaudit.operators.rule_documents import CONFIG_SCHEMA, LOG_ENTRY_SCHEMA, REPLY_SCHEMA
 from tests.helpers import INF, assert_rows, march
 
 
@@ -50,12 +52,40 @@ def test_only_plain_finite_numbers_are_read_from_text(table):
 
 def test_json_must_be_complete_and_alone(table):
     # Made-up corrupt JSON.
-    corrupt = ['{"a": 1} and more', '{"a": 1', "{'a': 1}", '{"a": 1}}', '["x"], "y"', "", None]
+    corrupt = ['{"a": 1} and more', '{"a": 1', "{'a': 1}", '{"a": 1}}', '{}, "b": {}', '["x"], "y"', "", None]
     texts = table("text string", ('{"a": 1}',), (' ["x", 2] ',), *zip(corrupt))
     parsed = texts.selectExpr(f"{json_fields('text')} AS fields", f"{json_list('text')} AS items")
     assert_rows(parsed, "fields, items", ({"a": "1"}, None), (None, ["x", "2"]), *[(None, None)] * len(corrupt))
 
 
+@pytest.mark.parametrize(
+    "schema",
+    [LOG_ENTRY_SCHEMA, REPLY_SCHEMA, CONFIG_SCHEMA, "map<string,string>"],
+    ids=["log", "reply", "config", "map"],
+)
+def test_damaged_json_is_accepted_exactly_when_it_is_still_valid(table, schema):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # A made-up document, deliberately cut off at, and robbed of, each of its characters.
+    rule = {"type": 'say "é"', "min": None, "threshold": -1.5, "allowed_values": ["a", None], "id": True}
+    whole = json.dumps({"dataset": "A", "rules": [rule, rule], "tables": [{"rules": [rule], "name": None}]})
+    texts = {text for at in range(len(whole) + 1) for text in (whole[:at], whole[:at] + whole[at + 1 :])}
+    accepted = f"{parse_json('text', schema)}.value IS NOT NULL AS accepted"
+    judged = table("text string", *zip(texts)).selectExpr("text", accepted)
+    assert_rows(judged, "text, accepted", *((text, is_object(text)) for text in texts))
+
+
+def test_a_part_of_the_wrong_type_costs_no_other_part(table):
+    misfits = ["text", 5, {"type": "x"}, [5, {"type": "x"}], [[{"type": "x"}]], [{"allowed_values": {"a": [1]}}]]
+    texts = table("text string", *((json.dumps({"rules": rules, "dataset": "A"}),) for rules in misfits))
+    parsed = texts.selectExpr(f"inline(array({parse_json('text', LOG_ENTRY_SCHEMA)}))")
+    assert_rows(parsed.select("value.dataset", "fits"), "dataset, fits", *[("A", False)] * len(misfits))
+
+
 def test_fields_are_read_as_they_were_written(table):
     document = r'{"t": "a\n\"price\": 7, ]", "in": {"price": [1, "}"]}, "price" : 1.50, "geo.lat": 1e5, "é": true,'
     document += ' "none": null, "blank": "", "long": "' + "x\\n" * 20_000 + '", "last": -0}'
