@@ -16,7 +16,11 @@ from tableaudit.sources.text_files import RAW_RECORD, read_csv_keeping_misfits
 
 
 def load_landing_files(
-    landing: str, stages: Sequence[Mapping[str, StructType]], target: TableStore, replace: bool = False
+    landing: str,
+    stages: Sequence[Mapping[str, StructType]],
+    target: TableStore,
+    replace: bool = False,
+    line_end: str = "\n",
 ) -> None:
     """Create each table from the CSV folder `<landing>/<table>`, read with its declared schema.
 
@@ -26,7 +30,7 @@ def load_landing_files(
 
     def load(declared: tuple[str, StructType]) -> None:
         table, schema = declared
-        records = read_csv_keeping_misfits(target.spark, f"{landing}/{table}", schema)
+        records = read_csv_keeping_misfits(target.spark, f"{landing}/{table}", schema, line_end)
         loaded = records.where(f"{RAW_RECORD} IS NULL").drop(RAW_RECORD)
         rejected = records.select(RAW_RECORD).dropna()
         target.write_tables({table: loaded, f"{table}_rejected": rejected}, replace)

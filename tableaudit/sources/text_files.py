@@ -19,6 +19,8 @@ _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # By default this is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -4,6 +4,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from tableaudit.plans.loading import DeliveryTable, load_landing_files
@@ -33,6 +34,17 @@ def test_a_record_that_does_not_fit_is_kept_with_its_raw_text(spark, store, tmp_
     }
 
 
+def test_a_load_takes_other_line_ends_and_replaces_a_table_only_on_request(store, tmp_path):
+    (tmp_path / "items").mkdir()
+    (tmp_path / "items" / "items.csv").write_bytes(b"code,n\r\na,1\r\n")
+    stages = [{"items": StructType.fromDDL("code string, n int")}]
+    for replace in (False, True):
+        load_landing_files(str(tmp_path), stages, store, replace, line_end="\r\n")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        load_landing_files(str(tmp_path), stages, store, line_end="\r\n")
+    assert_rows(store.read("items"), "code, n", ("a", 1))
+
+
 def test_loading_a_delivery_again_stores_it_once_and_touches_no_other(table, store):
     source = table("id int, load_ms bigint", (1, DAY - 1), *[(1, DAY)] * 2, (2, 2 * DAY - 1), (3, 2 * DAY))
     target = DeliveryTable(store, "t", "load_ms")

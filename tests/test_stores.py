@@ -16,7 +16,21 @@ from tableaudit.sources.stores import open_store
 from tableaudit.sources.text_files import read_authoring_log, read_csv, write_csv, write_json_lines
 from tests.helpers import INF, NAN, assert_rows, assert_same_table, march
 
-AWKWARD_TEXTS = [None, "", "NULL", " padded ", 'say "hi"', '"', "a,b", "back\\", '\\"', "one\ntwo", "one\r\ntwo", "#é😀"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    "NULL",
+    " padded ",
+    'say "hi"',
+    '"',
+    "a,b",
+    "back\\",
+    '\\"',
+    "one\ntwo",
+    "one\r\ntwo",
+    "#é😀",
+    "nul,\0 inside",
+]
 
 
 @pytest.fixture
