@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from tableaudit.functions.sql import quote
+
 
 def find_field(schema: T.StructType, name: str | None) -> T.StructField | None:
     """The field called `name` in any case. An exact spelling wins."""
@@ -36,6 +38,17 @@ def is_nested(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType)
 
 
+def type_name(data_type: T.DataType) -> str:
+    """A type as SQL. Unlike `simpleString`, this quotes the names of nested fields."""
+    if isinstance(data_type, T.StructType):
+        return f"struct<{', '.join(f'{quote(field.name)}: {type_name(field.dataType)}' for field in data_type)}>"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{type_name(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<{type_name(data_type.keyType)}, {type_name(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
 def has_equality(data_type: T.DataType) -> bool:
     """Whether values of this type can be join keys."""
     if isinstance(data_type, T.ArrayType):

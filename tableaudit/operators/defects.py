@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tableaudit.functions.draws import Draws
-from tableaudit.functions.fields import require_field
+from tableaudit.functions.fields import require_field, type_name
 from tableaudit.functions.sql import literal, quote
 from tableaudit.functions.times import midnight
 from tableaudit.operators.frames import derive, summarize
@@ -56,7 +56,7 @@ def inject(df: DataFrame, *defects: Defect, copy_marker: str | None = None) -> D
         changes = {}
         for name, value in defect.changes.items():
             target = require_field(df.schema, name)
-            kind = "string" if defect.turns_into_text else target.dataType.simpleString()
+            kind = "string" if defect.turns_into_text else type_name(target.dataType)
             changes[target.name] = f"IF({defect.hit}, CAST({value} AS {kind}), CAST({quote(target.name)} AS {kind}))"
         df = derive(df, **changes)
         if defect.repeats_row:

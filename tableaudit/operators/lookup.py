@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 
-from tableaudit.functions.fields import is_nested, is_text
+from tableaudit.functions.fields import is_nested, is_text, type_name
 from tableaudit.functions.sql import quote
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.session import materialize, materialize_measuring
@@ -63,8 +63,8 @@ class Lookup:
     def _struct_key(self, rows: DataFrame) -> str:
         """The key columns, in the wider of both sides' types, as one struct. Inside a struct null equals null."""
         columns = list(map(quote, self.keys))
-        common = rows.select(columns).union(self.table.select(columns)).dtypes
-        return f"struct({', '.join(f'CAST({quote(name)} AS {kind})' for name, kind in common)})"
+        common = rows.select(columns).union(self.table.select(columns)).schema
+        return f"struct({', '.join(f'CAST({quote(key.name)} AS {type_name(key.dataType)})' for key in common)})"
 
 
 def _hot_keys(rows: DataFrame) -> DataFrame:

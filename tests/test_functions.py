@@ -6,6 +6,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tableaudit.functions.draws import Draws
+from tableaudit.functions.fields import type_name
 from tableaudit.functions.json_text import field_as_written, json_fields, json_list, parse_json
 from tableaudit.functions.numbers import number_from_text
 from tableaudit.functions.sql import contains_term, labels_where, literal, quote
@@ -31,6 +32,11 @@ def test_any_name_survives_quoting(spark):
     assert spark.range(1).toDF(name).selectExpr(quote(name)).columns == [name]
 
 
+def test_a_nested_type_can_be_named_whatever_its_fields_are_called(spark):
+    kind = spark.sql("SELECT array(map('k', named_struct('a b', 1.5)))").schema[0].dataType
+    assert spark.sql(f"SELECT CAST(NULL AS {type_name(kind)})").dtypes[0][1] == kind.simpleString()
+
+
 def test_terms_match_in_any_case_and_have_no_wildcards(table):
     names = table("name string", ("Old_SALE_id",), ("salexid",), (None,))
     assert_rows(names.where(contains_term("name", "sale_id")), "name", ("Old_SALE_id",))
