@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableaudit.functions.fields import is_nested
 from tableaudit.functions.sql import literal, quote
 
 
@@ -23,6 +24,20 @@ def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column. No column of `frames` starts with it in any case, so it may be numbered too."""
+    taken = [name.lower() for df in frames for name in df.columns]
+    while any(name.startswith(stem.lower()) for name in taken):
+        stem = f"_{stem}"
+    return stem
+
+
+def row_hash(df: DataFrame) -> str:
+    """A hash of the row's plain columns, as SQL. Maps and variants can't be hashed, so nested values are left out."""
+    plain = [field for field in df.schema if not is_nested(field)]
+    return f"xxhash64({', '.join(['0', *(quote(field.name) for field in plain)])})"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, StructField
 
 from tableaudit.functions.fields import is_nested, is_text, type_name
 from tableaudit.functions.sql import quote
-from tableaudit.operators.frames import derive, summarize
+from tableaudit.operators.frames import row_hash, summarize, unused_name
 from tableaudit.session import materialize, materialize_measuring
 
 # A key with more rows than this setting allows is split into pieces of about that size.
@@ -47,18 +47,20 @@ class Lookup:
         With `null_safe`, a null key is a value like any other. If `rows` is costly to compute, hot keys can be
         looked for in a cheaper table with the `same_keys`.
         """
+        key = unused_name("_key", rows, self.table)
         if self.fits_broadcast and not null_safe:
             joined = rows.join(F.broadcast(self.table), self.keys, how)
         else:
-            key = self._struct_key(rows)
+            as_struct = F.expr(self._struct_key(rows))
             table = self.table if null_safe else self.table.dropna(subset=list(map(quote, self.keys)))
-            keyed, table = derive(rows, _key=key), derive(table, _key=key).drop(*self.keys)
+            keyed, table = rows.withColumn(key, as_struct), table.withColumn(key, as_struct).drop(*self.keys)
             if self.fits_broadcast:
-                joined = keyed.join(F.broadcast(table), "_key", how)
+                joined = keyed.join(F.broadcast(table), key, how)
             else:
-                joined = _salted_join(keyed, table, _hot_keys(derive(same_keys or rows, _key=key)), how)
+                hot_keys = _hot_keys((same_keys or rows).select(as_struct.alias("key")))
+                joined = _salted_join(keyed, table, key, hot_keys, how)
         own = rows.columns
-        return joined.selectExpr(*map(quote, own + [name for name in joined.columns if name not in (*own, "_key")]))
+        return joined.selectExpr(*map(quote, own + [name for name in joined.columns if name not in (*own, key)]))
 
     def _struct_key(self, rows: DataFrame) -> str:
         """The key columns, in the wider of both sides' types, as one struct. Inside a struct null equals null."""
@@ -67,29 +69,33 @@ class Lookup:
         return f"struct({', '.join(f'CAST({quote(key.name)} AS {type_name(key.dataType)})' for key in common)})"
 
 
-def _hot_keys(rows: DataFrame) -> DataFrame:
-    """At most MAX_SPLIT_KEYS values of `_key`, each with the number of pieces to split it into.
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """At most MAX_SPLIT_KEYS values of `key`, each with the number of pieces to split it into.
 
     A key's size is estimated from a sample. That only decides which task joins a row, never what the result is.
     """
-    piece_rows = int(rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+    piece_rows = int(keys.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
     sampled_rows = min(piece_rows, _SAMPLED_PER_PIECE)
     return materialize(
-        summarize(rows.select("_key").sample(sampled_rows / piece_rows, seed=0), ["_key"], _rows="count(1)")
-        .where(f"_rows > {sampled_rows}")
-        .orderBy(F.desc("_rows"))
+        summarize(keys.sample(sampled_rows / piece_rows, seed=0), ["key"], row_count="count(1)")
+        .where(f"row_count > {sampled_rows}")
+        .orderBy(F.desc("row_count"))
         .limit(MAX_SPLIT_KEYS)
-        .selectExpr("_key", f"int(least(ceil(_rows / {sampled_rows}), {MAX_PIECES})) AS _pieces")
+        .selectExpr("key", f"int(least(ceil(row_count / {sampled_rows}), {MAX_PIECES})) AS pieces")
     )
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, hot_keys: DataFrame, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, how: str) -> DataFrame:
     """Spread the rows of each hot key over several salts, and repeat its one lookup row for each of them."""
-    rows, table = (side.join(F.broadcast(hot_keys), "_key", "left").fillna({"_pieces": 1}) for side in (rows, table))
-    # The input partition as salt separates even identical rows, and comes out the same when a task is retried.
-    salted = rows.selectExpr("* EXCEPT (_pieces)", "spark_partition_id() % _pieces AS _salt")
-    repeated = table.selectExpr("* EXCEPT (_pieces)", "explode(sequence(0, _pieces - 1)) AS _salt")
-    return salted.join(repeated, ["_key", "_salt"], how).drop("_salt")
+    pieces, salt = (unused_name(stem, rows, table) for stem in ("_pieces", "_salt"))
+    # The content separates the rows of one partition, and the partition separates identical rows. Unlike a row's
+    # position, both come out the same when a task is retried.
+    scatter = f"xxhash64({row_hash(rows)}, spark_partition_id())"
+    hot_keys = F.broadcast(hot_keys.toDF(key, pieces))
+    rows, table = (side.join(hot_keys, key, "left").fillna({pieces: 1}) for side in (rows, table))
+    salted = rows.selectExpr(f"* EXCEPT ({pieces})", f"int(pmod({scatter}, {pieces})) AS {salt}")
+    repeated = table.selectExpr(f"* EXCEPT ({pieces})", f"explode(sequence(0, {pieces} - 1)) AS {salt}")
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def _value_bytes(field: StructField) -> str:

@@ -4,19 +4,20 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def holds_only_parts(spark: SparkSession, folder: str, extension: str) -> bool:
     """Whether `folder` is missing, or has nothing in it but the files of a Spark write in one format."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return True
-    _, own_files = _locate(spark, f"{folder}/{{part-*.{extension},_SUCCESS,_temporary}}")
+    _, own_files = locate(spark, f"{folder}/{{part-*.{extension},_SUCCESS,_temporary}}")
     return len(file_system.listStatus(location)) == len(file_system.globStatus(own_files))
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for `path`, and the path in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

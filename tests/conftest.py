@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 from tableaudit.operators.frames import local_table
 from tableaudit.operators.lookup import ROWS_PER_PIECE_SETTING
 from tableaudit.schemas import SCHEMAS
-from tableaudit.session import build_session
+from tableaudit.session import build_session, settings
 from tableaudit.sources.stores import FileStore
-from tests.helpers import settings
 
 # Tiny queries end before an optimising compiler pays off.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

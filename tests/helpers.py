@@ -2,12 +2,12 @@
 
 import io
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tableaudit.session import settings
 from tests.comparison import assert_same_rows, spark_rows
 
 NAN, INF = math.nan, math.inf
@@ -39,18 +39,3 @@ def physical_plan(df: DataFrame) -> str:
     ):
         df.explain()
     return printed.getvalue()
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

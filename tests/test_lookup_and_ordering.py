@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import numbered, over_earlier_rows, top_per_group, top_rows
-from tests.helpers import assert_rows, assert_same_table, march, physical_plan, settings
+from tableaudit.session import settings
+from tests.helpers import assert_rows, assert_same_table, march, physical_plan
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 

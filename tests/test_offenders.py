@@ -4,7 +4,8 @@ from datetime import datetime
 from tableaudit.operators.checks import bind_rules, evaluate
 from tableaudit.operators.offenders import Offenders
 from tableaudit.rules import Rule
-from tests.helpers import NAN, assert_rows, assert_same_table, physical_plan, settings
+from tableaudit.session import settings
+from tests.helpers import NAN, assert_rows, assert_same_table, physical_plan
 
 RULES = [
     Rule("4-parent", "FOREIGN_KEY", "owner", referenced_table="owners", referenced_column="id"),

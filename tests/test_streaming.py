@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tableaudit.rules import Rule
 from tableaudit.schemas import METRICS, RUNS, VERDICTS
+from tableaudit.session import settings
 from tableaudit.streaming import alerts, checks, io
-from tests.helpers import NAN, assert_rows, march, settings
+from tests.helpers import NAN, assert_rows, march
 
 
 @pytest.fixture(autouse=True)
