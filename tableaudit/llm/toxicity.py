@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tableaudit.llm import gru
-from tableaudit.llm.arrays import distinct, in_slices, list_sums, offsets_of, ranges, run_starts, split_words
+from tableaudit.llm.arrays import distinct, in_slices, list_sums, offsets_of, ranges, run_starts, scramble, split_words
 from tableaudit.operators.frames import local_table, summarize, unused_name
 from tableaudit.session import materialize_measuring
 
@@ -226,30 +226,37 @@ def _renumbered(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _embeddings(texts: _Texts, toxic: np.ndarray) -> tuple[_Embedding, _Embedding]:
-    """The first embeddings of words and of grams."""
-    owners, words = _distinct_pairs(np.repeat(np.arange(len(toxic)), np.diff(texts.offsets)), texts.tokens)
-    gram_keys, places = distinct(texts.grams)
-    grams, counts = texts._replace(grams=places).grams_of(words)
-    by_word = _first_embedding(texts.words, owners, words, toxic)
-    return by_word, _first_embedding(gram_keys, *_distinct_pairs(np.repeat(owners, counts), grams), toxic)
-
-
-def _distinct_pairs(owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | places)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _first_embedding(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, toxic: np.ndarray) -> _Embedding:
-    """Vectors for the keys that most texts have. A vector starts as how surely the key's texts are toxic.
-
-    That is the lower end of Wilson's interval, beyond the share of all texts. From random vectors, the few telling
-    words among a text's hundreds would take many passes to find.
+    """The first embeddings of words and of grams. Each distinct word of a text is one sighting, of its grams too."""
+    owners = np.repeat(np.arange(len(toxic)), np.diff(texts.offsets))
+    sightings = np.sort((owners << 32 | texts.tokens)[_are_originals(texts)[owners]])
+    sightings = sightings[run_starts(sightings)]
+    in_toxic, words = toxic[sightings >> 32], sightings & 0xFFFFFFFF
+    seen, hits = (np.bincount(words, weights, len(texts.words)) for weights in (None, in_toxic))
+    gram_keys, grams = distinct(texts.grams)
+    by_gram = (np.bincount(grams, np.repeat(counts, np.diff(texts.gram_offsets))) for counts in (seen, hits))
+    return _first_embedding(texts.words, seen, hits), _first_embedding(gram_keys, *by_gram)
+
+
+def _are_originals(texts: _Texts) -> np.ndarray:
+    """Whether each text is the first with its least word triple. Else a much-copied text would taint all its words."""
+    least = [
+        scramble(words + 3 * np.roll(words, 1) + 5 * np.roll(words, 2)).min(initial=2**63 - 1)
+        for words in np.split(texts.words[texts.tokens], texts.offsets[1:])[:-1]
+    ]
+    return np.isin(np.arange(len(least)), np.unique(least, return_index=True)[1])
+
+
+def _first_embedding(keys: np.ndarray, seen: np.ndarray, hits: np.ndarray) -> _Embedding:
+    """Vectors for the keys that were `seen` most. A vector starts as how surely the key marks toxic texts (`hits`).
+
+    That is the lower end of Wilson's interval beyond the usual share, and less for a key that clean texts surely have
+    too. From random vectors, the few telling words among a text's hundreds would take many passes to find.
     """
-    texts, hits = np.bincount(places, minlength=len(keys)), np.bincount(places, toxic[owners], len(keys))
-    known = np.argsort(-texts, kind="stable")[: min(VOCABULARY, np.count_nonzero(texts > 1))]
-    texts, hits, usual, z = texts[known], hits[known], (toxic.sum() + 1) / (len(toxic) + 2), 3.5
-    surely = (hits + z**2 / 2 - z * np.sqrt(hits * (texts - hits) / texts + z**2 / 4)) / (texts + z**2)
+    usual, z = (hits.sum() + 1) / (seen.sum() + 2), 3.5
+    known = np.argsort(-seen, kind="stable")[: min(VOCABULARY, np.count_nonzero(seen > 1))]
+    seen, hits = seen[known], hits[known]
+    margin = z * np.sqrt(hits * (seen - hits) / seen + z**2 / 4)
+    low, high = ((hits + z**2 / 2 + side * margin) / (seen + z**2) for side in (-1, 1))
     vectors = np.zeros((len(known) + 1, _FEATURES), np.float32)
-    vectors[:-1] = (np.maximum(surely - usual, 0) / (1 - usual))[:, None]
+    vectors[:-1] = (np.maximum(low - usual, 0) / (1 - usual) * high**16)[:, None]
     return _Embedding(keys[known], vectors)
