@@ -102,19 +102,20 @@ class _Encoder:
 
     def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The piece numbers of all texts, and their offsets."""
-        encoded = []
-        for text in texts:
-            if len(self._known) > _REMEMBERED:
-                self._known.clear()
-            recall, learn = self._known.get, self._learn
-            encoded.append(b"".join([recall(pre_token) or learn(pre_token) for pre_token in self._split(text)]))
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
+        split = list(map(self._split, texts))
+        self._learn(list(set().union(*split).difference(self._known)))
+        encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         sizes = np.array(list(map(len, encoded))) // np.dtype(np.intc).itemsize
         return np.frombuffer(b"".join(encoded), np.intc), offsets_of(sizes)
 
-    def _learn(self, pre_token: str) -> bytes:
-        pieces = array("i", self._processor.encode(_as_letters(pre_token.encode()))).tobytes()
-        self._known[pre_token] = pieces
-        return pieces
+    def _learn(self, pre_tokens: list[str]) -> None:
+        """A pre-token that is in the vocabulary is one token, even if no sequence of merges leads to it."""
+        letters = [_as_letters(pre_token.encode()) for pre_token in pre_tokens]
+        merged = self._processor.encode(letters, num_threads=1)
+        for pre_token, whole, pieces in zip(pre_tokens, map(self._processor.piece_to_id, letters), merged):
+            self._known[pre_token] = array("i", [whole] if whole else pieces).tobytes()
 
 
 def _as_letters(token: bytes) -> str:
