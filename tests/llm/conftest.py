@@ -1,5 +1,15 @@
+from pathlib import Path
+
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrame
+
+from tests.llm.corpus import ODD_ROWS, ODD_SCHEMA
+
+
+@pytest.fixture(scope="session")
+def larger_dir(sf_dir) -> str:
+    """The sample tables with enough documents to judge a model by."""
+    return str(Path(sf_dir).with_name("sf0.1"))
 
 
 @pytest.fixture(scope="session")
@@ -8,5 +18,16 @@ def sample_texts(spark, sf_dir) -> dict[int, str | None]:
 
 
 @pytest.fixture(scope="session")
-def sample_labels(spark, sf_dir) -> dict[int, Row]:
-    return {row.doc_id: row for row in spark.read.parquet(f"{sf_dir}/labels.parquet").collect()}
+def documents(table):
+    """Builds a table from a dict of texts by id."""
+    return lambda texts: table("doc_id bigint, text string", *texts.items())
+
+
+@pytest.fixture(scope="session")
+def odd_docs(table) -> DataFrame:
+    return table(ODD_SCHEMA, *ODD_ROWS)
+
+
+@pytest.fixture(scope="session")
+def no_docs(table) -> DataFrame:
+    return table(ODD_SCHEMA)

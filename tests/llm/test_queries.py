@@ -17,6 +17,10 @@ def fold(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
+def labels_in(spark, folder: str) -> dict:
+    return {row.doc_id: row for row in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [(queries.exact_dedup, queries_sql.EXACT_DEDUP_SQL), (queries.line_dedup, queries_sql.LINE_DEDUP_SQL)],
@@ -41,7 +45,7 @@ def test_near_copies_match_brute_force(spark, sf_dir, sample_texts):
     assert_rows(queries.jaccard_join(spark, sf_dir), "doc_id, n_shingles, component_id", *expected)
 
 
-def test_the_context_tree_beats_word_frequencies_on_held_out_texts(spark, sf_dir, sample_texts):
+def test_word_frequencies_match_brute_force(spark, sf_dir, sample_texts):
     training = [text for doc_id, text in sample_texts.items() if fold(doc_id, 5) != 1]
     expected = brute_force.unigram_scores(sample_texts, training)
     rows = queries.context_tree_scores(spark, sf_dir).collect()
@@ -49,17 +53,20 @@ def test_the_context_tree_beats_word_frequencies_on_held_out_texts(spark, sf_dir
     for row in rows:
         assert row.held_out == (fold(row.doc_id, 5) == 1)
         assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == pytest.approx(expected[row.doc_id])
-    held_out = [row for row in rows if row.held_out]
+
+
+def test_the_context_tree_beats_word_frequencies_on_held_out_texts(spark, larger_dir):
+    held_out = queries.context_tree_scores(spark, larger_dir).where("held_out").collect()
     assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
 
 
-def test_toxicity_is_found_in_held_out_documents(spark, sf_dir, sample_texts, sample_labels):
-    rows = queries.toxicity_scores(spark, sf_dir).collect()
-    assert sorted(row.doc_id for row in rows) == sorted(sample_texts)
+def test_toxicity_is_found_in_held_out_documents(spark, larger_dir):
+    rows, labels = queries.toxicity_scores(spark, larger_dir).collect(), labels_in(spark, larger_dir)
+    assert len(rows) == spark.read.parquet(f"{larger_dir}/documents.parquet").count()
     assert all(row.held_out == (fold(row.doc_id, 4) == 2) and row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [(sample_labels[row.doc_id].toxic, row) for row in rows if row.held_out and row.doc_id in sample_labels]
-    assert mean(row.predicted for toxic, row in judged if toxic) >= 0.9
-    assert mean(row.predicted for toxic, row in judged if not toxic) <= 0.03
+    judged = [(labels[row.doc_id].toxic, row) for row in rows if row.held_out and row.doc_id in labels]
+    assert mean(row.predicted for toxic, row in judged if toxic) >= 0.95
+    assert mean(row.predicted for toxic, row in judged if not toxic) <= 0.01
 
 
 def test_shards_have_equal_counts_and_gapless_slots(spark, sf_dir, sample_texts):
@@ -71,14 +78,14 @@ def test_shards_have_equal_counts_and_gapless_slots(spark, sf_dir, sample_texts)
     }
 
 
-def test_quality_rules_keep_good_documents_and_reject_more_than_the_base(spark, sf_dir, sample_texts, sample_labels):
-    rows = queries.quality_rules(spark, sf_dir).collect()
+def test_quality_rules_keep_good_documents_and_reject_more_than_the_base(spark, sf_dir, sample_texts):
+    rows, labels = queries.quality_rules(spark, sf_dir).collect(), labels_in(spark, sf_dir)
     assert {row.doc_id: row[1:6] for row in rows} == {
         doc_id: brute_force.text_measures(text) for doc_id, text in sample_texts.items()
     }
-    judged = [row for row in rows if not row.base_failed and row.doc_id in sample_labels]
-    assert mean(row.kept for row in judged if sample_labels[row.doc_id].quality) >= 0.95
-    assert mean(row.kept for row in judged if not sample_labels[row.doc_id].quality) <= 0.7
+    judged = [row for row in rows if not row.base_failed and row.doc_id in labels]
+    assert mean(row.kept for row in judged if labels[row.doc_id].quality) >= 0.95
+    assert mean(row.kept for row in judged if not labels[row.doc_id].quality) <= 0.7
 
 
 def test_tokens_match_tiktoken_and_decode_to_the_text(spark, sf_dir, sample_texts):
