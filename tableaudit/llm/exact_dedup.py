@@ -46,12 +46,12 @@ def mark_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFram
             f"unhex(sha2({normalised('doc.text')}, 256)) AS digest",
         )
     )
-    groups = summarize(
-        candidates, ["digest"], group_size="count(1)", keep_id="min(struct(-code_points, isnull(doc_id), doc_id)).doc_id"
-    )
+    best = "min(struct(-code_points, isnull(doc_id), doc_id)).doc_id"
+    groups = summarize(candidates, ["digest"], group_size="count(1)", keep_id=best)
+    members = spread_join(candidates, groups, ["digest"], "doc_id")
     first_of_id = "row_number() OVER (PARTITION BY digest, doc_id ORDER BY code_points DESC, doc.text) = 1"
-    members = derive(spread_join(candidates, groups, ["digest"], "doc_id"), kept=f"doc_id <=> keep_id AND {first_of_id}")
-    return unique.union(unboxed(members, keep_id="keep_id", group_size="group_size", kept="kept"))
+    kept = f"doc_id <=> keep_id AND {first_of_id}"
+    return unique.union(unboxed(members, keep_id="keep_id", group_size="group_size", kept=kept))
 
 
 def drop_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFrame:

@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.llm.arrays import in_slices, list_array, list_sums, offsets_of, ranges, run_starts, scramble, split_words
+from tableaudit.llm.arrays import (
+    in_slices,
+    list_array,
+    list_sums,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+    split_words,
+)
 from tableaudit.llm.blocks import PACKETS, Blocks, corpus_totals, received, send, shard_of
 from tableaudit.llm.components import connected_components
 from tableaudit.llm.rows import boxed, spread_join, unboxed

@@ -48,7 +48,11 @@ class LineIndex:
 
     @classmethod
     def empty(
-        cls, spark: SparkSession, expected_documents: int, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS
+        cls,
+        spark: SparkSession,
+        expected_documents: int,
+        min_length: int = MIN_LENGTH,
+        min_documents: int = MIN_DOCUMENTS,
     ) -> Self:
         """An index with enough shards for `expected_documents`. More of them make it slower, but never wrong."""
         if min_documents < 2:
@@ -76,8 +80,8 @@ class LineIndex:
         counts = derive(self.counts, n_before="n_documents").unionByName(
             added.selectExpr("key", "1L AS n_documents", "doc_id AS owner", "0L AS n_before")
         )
-        counts = summarize(counts, ["key"], n_documents="sum(n_documents)", owner="min(owner)", n_before="sum(n_before)")
-        return self._updated(self.references.union(added), counts)
+        sums = summarize(counts, ["key"], n_documents="sum(n_documents)", owner="min(owner)", n_before="sum(n_before)")
+        return self._updated(self.references.union(added), sums)
 
     def delete(self, doc_ids: DataFrame) -> Self:
         """The index as if the documents with these `doc_id`s had never been inserted. Their texts aren't needed.

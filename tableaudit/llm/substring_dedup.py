@@ -92,7 +92,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
 
 def anchors(data: np.ndarray, reach: int) -> np.ndarray:
-    """The positions from which the least hash within `reach` is the first or the last. They are `reach` apart at most."""
+    """The positions from which the least hash within `reach` is the first or the last. No gap exceeds `reach`."""
     if len(data) < reach + _SEED_BYTES:
         return np.zeros(0, np.int64)
     hashes = np.ndarray(len(data) - _SEED_BYTES + 1, "<u4", data, strides=1) * np.uint32(0x9E3779B1)

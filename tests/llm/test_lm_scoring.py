@@ -18,7 +18,8 @@ def test_scores_are_those_of_the_weighted_tree(documents, depth):
 
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(documents):
     scored = score_texts(documents({1: "two  words", 2: None}), held_out="true")
-    assert_rows(scored, "n_tokens, n_known, train_tokens, n_bytes, bits_per_byte", (3, 0, 0, 11, 8.0), (1, 0, 0, 1, 8.0))
+    columns = "n_tokens, n_known, train_tokens, n_bytes, bits_per_byte"
+    assert_rows(scored, columns, (3, 0, 0, 11, 8.0), (1, 0, 0, 1, 8.0))
 
 
 def test_every_odd_row_is_learned_from_and_scored(odd_docs, no_docs):

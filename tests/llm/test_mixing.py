@@ -20,8 +20,9 @@ def test_counts_follow_the_poisson_distribution_even_for_a_huge_mean(spark):
     counts = Counter(row[1] for row in drawn)
     for k in range(7):
         assert_share(counts[k], len(drawn), math.exp(-1.5) * 1.5**k / math.factorial(k))
-    large = spark.range(300).selectExpr(f"{poisson_draw('1000D', 'id')} AS n").selectExpr("avg(n)", "var_pop(n)").first()
-    assert large[0] == pytest.approx(1000, rel=0.01) and large[1] == pytest.approx(1000, rel=0.3)
+    large = spark.range(300).selectExpr(f"{poisson_draw('1000D', 'id')} AS n")
+    mean, variance = large.selectExpr("avg(n)", "var_pop(n)").first()
+    assert mean == pytest.approx(1000, rel=0.01) and variance == pytest.approx(1000, rel=0.3)
 
 
 def test_sources_reach_their_target_weights(skewed, either_join):

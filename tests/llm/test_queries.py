@@ -89,7 +89,8 @@ def test_quality_rules_keep_good_documents_and_reject_more_than_the_base(spark,
 
 
 def test_tokens_match_tiktoken_and_decode_to_the_text(spark, sf_dir, sample_texts):
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=queries.read_vocabulary(), special_tokens={})
+    ranks = queries.read_vocabulary()
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = [
         (doc_id, len(ids), brute_force.sha256(",".join(map(str, ids))), brute_force.sha256(text or ""))
         for doc_id, text in sample_texts.items()

@@ -43,7 +43,8 @@ def test_removed_bytes_match_brute_force(documents, window):
         return source[start : start + chance.randrange(3 * window)] + f"{chance.getrandbits(40):x}"[: start % 11]
 
     texts = {number: "".join(excerpt() for _ in range(number % 5)) for number in range(150)}
-    texts |= {-1: "X" * window, -2: "Y" * (window + 1), -3: "ZW" * window, -4: "Q" * (window - 1), -5: "Q" * (window - 1)}
+    texts |= {-1: "X" * window, -2: "Y" * (window + 1), -3: "ZW" * window}
+    texts |= dict.fromkeys([-4, -5], "Q" * (window - 1))
     rows = remove_repeats(documents(texts), window).collect()
     found = {row.doc_id: (row.kept, list(map(tuple, row.spans))) for row in rows}
     assert found == brute_force.without_repeats(texts, window)

@@ -48,7 +48,7 @@ def test_one_new_spelling_is_found_at_any_place_of_any_text(model):
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(labelled, monkeypatch):
     samples, train = [], toxicity._train
-    monkeypatch.setattr(toxicity, "_train", lambda texts, *rest: samples.append(texts.to_pylist()) or train(texts, *rest))
+    monkeypatch.setattr(toxicity, "_train", lambda *given: samples.append(given[0].to_pylist()) or train(*given))
     docs, labels = labelled
     for rows in (docs, docs.union(docs).repartition(5)):
         fit_toxicity(rows, labels, sample_documents=20, sample_bytes=3000, steps=1)
