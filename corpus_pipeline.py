@@ -19,7 +19,7 @@ from tableaudit.sources.stores import FileStore
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a network fitted to the table `labels` finds toxic. Texts without words stay, as all do without labels."""
+    """Drop what a network fitted to the table `labels` finds toxic. Without words or labels, a text stays."""
     return drop_toxic(docs, fit_toxicity(docs, FileStore(spark, sf_dir).read("labels")))
 
 
