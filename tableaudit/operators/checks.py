@@ -6,7 +6,7 @@ key first, so that only its own column is shuffled and a hot key leaves each tas
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
@@ -17,10 +17,9 @@ from pyspark.sql.types import StructField
 
 from tableaudit.functions.fields import are_comparable, find_field, has_equality, is_numeric, is_text
 from tableaudit.functions.sql import any_of, is_in, literal, quote, record, rows_where
-from tableaudit.operators.frames import summarize, union_all, union_labelled
+from tableaudit.operators.frames import derive, summarize, union_all, union_labelled, unused_name
 from tableaudit.operators.lookup import Lookup
 from tableaudit.rules import RULE_TYPES, Rule
-from tableaudit.session import map_concurrently
 
 EXTREME_TYPES = ("RANGE", "MIN_VALUE", "MAX_VALUE")
 NUMERIC_TYPES = (*EXTREME_TYPES, "NON_NEGATIVE", "GREATER_OR_EQUAL", "LESS_OR_EQUAL")
@@ -39,7 +38,6 @@ class Check:
     column: str | None = None
     parent_keys: DataFrame | None = None
     defect: str | None = None
-    repeats: Lookup | None = None
 
     @property
     def is_keyed(self) -> bool:
@@ -90,7 +88,7 @@ class Check:
         return Lookup(self.parent_keys, [self.column])
 
 
-class _Constraint(NamedTuple):
+class Constraint(NamedTuple):
     """One verdict of a check, as SQL aggregates."""
 
     check: Check
@@ -106,24 +104,6 @@ def bind_rules(df: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataF
     return [_bind(df, rule, parents) for rule in rules]
 
 
-def with_repeats(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> list[Check]:
-    """Give each uniqueness check its `repeats`: the values that repeat within a group `by`, with their counts.
-
-    Shuffling a key is the costliest step of validating a large table. This way verdicts and offenders share it.
-    """
-
-    def is_open(check: Check) -> bool:
-        return check.is_keyed and check.rule.rule_type == "UNIQUENESS" and not check.repeats
-
-    def find_repeats(column: str) -> tuple[str, Lookup]:
-        keys = list(dict.fromkeys([*by, column]))
-        counts = summarize(df.where(f"{quote(column)} IS NOT NULL"), keys, _listed="count(1)")
-        return column, Lookup(counts.where("_listed > 1"), keys)
-
-    repeats = dict(map_concurrently(df.sparkSession, find_repeats, {check.column for check in filter(is_open, checks)}))
-    return [replace(check, repeats=repeats[check.column]) if is_open(check) else check for check in checks]
-
-
 def by_subject(checks: Iterable[Check]) -> dict[tuple, list[Check]]:
     """The keyed ones among `checks`, grouped by their subject."""
     groups = defaultdict(list)
@@ -153,7 +133,7 @@ def evaluate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
     status and message. A metric without values is null and fails.
     """
     row_wise = [constraint for check in checks if not check.is_keyed for constraint in _row_constraints(check)]
-    branches = [_verdicts(df, by, "count(1)", group) for group in batched(row_wise, CONSTRAINTS_PER_SCAN)]
+    branches = [verdicts_of(df, by, "count(1)", group) for group in batched(row_wise, CONSTRAINTS_PER_SCAN)]
     branches += [_keyed_verdicts(df, by, alike) for alike in by_subject(checks).values()]
     if not branches:
         return evaluate(df, [Check(Rule("", "SIZE_GREATER_THAN", threshold=0))], by).limit(0)
@@ -187,8 +167,7 @@ def _bind_parent(rule: Rule, field: StructField, parent: DataFrame | None) -> Ch
     if key is None or not are_comparable(field, key):
         defect = f"{rule.referenced_table} has no column {rule.referenced_column} to compare {rule.column} with!"
         return Check(rule, defect=defect)
-    keys = parent.selectExpr(f"{quote(key.name)} AS {quote(field.name)}").distinct()
-    return Check(rule, field.name, keys.selectExpr("*", "true AS _listed"))
+    return Check(rule, field.name, parent.selectExpr(f"{quote(key.name)} AS {quote(field.name)}").distinct())
 
 
 def _suits(rule: Rule, field: StructField) -> bool:
@@ -208,54 +187,52 @@ def _compiles(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
-def _row_constraints(check: Check) -> list[_Constraint]:
+def _row_constraints(check: Check) -> list[Constraint]:
     rule = check.rule
     if check.defect:
-        return [_Constraint(check, None, "NULL", "NULL", "false")]
+        return [Constraint(check, None, "NULL", "NULL", "false")]
     if rule.rule_type == "SIZE_GREATER_THAN":
-        return [_Constraint(check, "Size", "count(1)", "0", f"count(1) > {literal(rule.threshold)}")]
+        return [Constraint(check, "Size", "count(1)", "0", f"count(1) > {literal(rule.threshold)}")]
     column = quote(check.column)
     if rule.rule_type == "COMPLETENESS":
-        return [_share(check, "Completeness", "count(1)", f"count(1) - count({column})", rule.threshold)]
+        return [share_constraint(check, "Completeness", "count(1)", f"count(1) - count({column})", rule.threshold)]
     if rule.rule_type not in EXTREME_TYPES:
-        return [_share(check, "Compliance", "count(1)", rows_where(check.offence))]
+        return [share_constraint(check, "Compliance", "count(1)", rows_where(check.offence))]
     constraints = []
     for (name, extreme, side), bound in zip([("Minimum", "min", "<"), ("Maximum", "max", ">")], check.bounds):
         if bound is not None:
             value, beyond = f"{extreme}({column})", f"{side} {literal(bound)}"
             constraints.append(
-                _Constraint(check, name, value, rows_where(f"{column} {beyond}"), f"NOT {value} {beyond}")
+                Constraint(check, name, value, rows_where(f"{column} {beyond}"), f"NOT {value} {beyond}")
             )
     return constraints
 
 
-def _share(check: Check, name: str, rows: str, offending: str, threshold: float | None = None) -> _Constraint:
+def share_constraint(check: Check, name: str, rows: str, offending: str, threshold: float | None = None) -> Constraint:
     """The complying share of `rows`. A share of 1 is decided on the counts, which don't round."""
     share = f"try_divide({rows} - ({offending}), {rows})"
     passed = f"{rows} > 0 AND {offending} = 0" if threshold in (None, 1) else f"{share} >= {literal(threshold)}"
-    return _Constraint(check, name, share, offending, passed)
+    return Constraint(check, name, share, offending, passed)
 
 
 def _keyed_verdicts(df: DataFrame, by: Sequence[str], alike: Sequence[Check]) -> DataFrame:
-    def total(condition: str = "true", weight: str = "_rows") -> str:
-        return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)"
+    check, rows, listed = alike[0], unused_name("_rows", df), unused_name("_listed", df)
+
+    def total(condition: str = "true") -> str:
+        return f"coalesce(sum({rows}) FILTER (WHERE {condition}), 0)"
 
-    check = alike[0]
-    keys, present = list(dict.fromkeys([*by, check.column])), f"{quote(check.column)} IS NOT NULL"
+    counts = summarize(df, list(dict.fromkeys([*by, check.column])), **{rows: "count(1)"})
     if check.rule.rule_type == "FOREIGN_KEY":
-        counts = summarize(df, keys, _rows="count(1)").join(check.parent_keys, [check.column], "left")
-        metric = "Compliance", total(), total("_listed IS NULL")
-    elif check.repeats:
-        rows = df.selectExpr(*map(quote, keys), "1 AS _rows")
-        counts = rows.unionByName(check.repeats.table, allowMissingColumns=True)
-        metric = "Uniqueness", total(present), total(weight="_listed")
+        counts = counts.join(derive(check.parent_keys, **{listed: "true"}), [check.column], "left")
+        metric = "Compliance", total(), total(f"{listed} IS NULL")
     else:
-        counts = summarize(df, keys, _rows="count(1)")
-        metric = "Uniqueness", total(present), total(f"{present} AND _rows > 1")
-    return _verdicts(counts, by, total(), [_share(each, *metric) for each in alike])
+        present = f"{quote(check.column)} IS NOT NULL"
+        metric = "Uniqueness", total(present), total(f"{present} AND {rows} > 1")
+    return verdicts_of(counts, by, total(), [share_constraint(each, *metric) for each in alike])
 
 
-def _verdicts(df: DataFrame, by: Sequence[str], total_rows: str, constraints: Sequence[_Constraint]) -> DataFrame:
+def verdicts_of(df: DataFrame, by: Sequence[str], total_rows: str, constraints: Sequence[Constraint]) -> DataFrame:
+    """One aggregation of `df`, as a verdict per group and constraint."""
     outcomes = ", ".join(
         record(
             _value=f"double({constraint.metric_value})",
@@ -286,7 +263,7 @@ def _verdicts(df: DataFrame, by: Sequence[str], total_rows: str, constraints: Se
     )
 
 
-def _label(constraint: _Constraint) -> str:
+def _label(constraint: Constraint) -> str:
     rule = constraint.check.rule
     texts = {
         "rule_id": rule.rule_id,

@@ -50,7 +50,7 @@ def orphan_keys(df: DataFrame, checks: Sequence[Check], time_column: str) -> Dat
     time = quote(time_column)
     judged = union_all(
         summarize(df, [check.column], _rows="count(1)", _first=f"min({time})", _last=f"max({time})")
-        .join(check.parent_keys, [check.column], "left")
+        .join(check.parent_keys.selectExpr("*", "true AS _listed"), [check.column], "left")
         .selectExpr(
             f"{literal(check.rule.rule_id)} AS rule_id",
             f"{literal(check.column)} AS column_name",

@@ -9,7 +9,7 @@ from tableaudit.functions.draws import Draws
 from tableaudit.functions.sql import literal, quote
 from tableaudit.functions.times import EPOCH, midnight
 from tableaudit.operators.frames import derive
-from tableaudit.operators.lookup import Lookup
+from tableaudit.operators.lookup import Lookup, sampled_key_sizes
 from tableaudit.operators.ordering import numbered
 from tableaudit.session import map_concurrently
 
@@ -33,7 +33,9 @@ def customers(spark: SparkSession, ids: range, seed: int, today: date) -> DataFr
     """Customers who signed up in the three years up to `today`."""
     draws = Draws("customer_id", seed)
     named = derive(
-        _ids(spark, ids, "customer_id"), first_name=_name(draws, "first", 2), last_name=_name(draws, "last", 3)
+        id_rows(spark, ids, "customer_id"),
+        first_name=invented_name(draws, "first", 2),
+        last_name=invented_name(draws, "last", 3),
     )
     return derive(
         named,
@@ -48,7 +50,7 @@ def products(spark: SparkSession, ids: range, seed: int) -> DataFrame:
     draws = Draws("product_id", seed)
     category = draws.choice("product/category", CATEGORIES)
     return derive(
-        _ids(spark, ids, "product_id"),
+        id_rows(spark, ids, "product_id"),
         product_name=f"concat({category}, '_ITEM_', product_id)",
         category=category,
         base_price=draws.amount("product/price", 50, 10_000),
@@ -58,7 +60,7 @@ def products(spark: SparkSession, ids: range, seed: int) -> DataFrame:
 def stores(spark: SparkSession, ids: range, seed: int) -> DataFrame:
     draws = Draws("store_id", seed)
     return derive(
-        _ids(spark, ids, "store_id"),
+        id_rows(spark, ids, "store_id"),
         store_name="concat('STORE_', store_id)",
         region=draws.choice("store/region", REGIONS),
         country=draws.choice("store/country", COUNTRIES),
@@ -79,7 +81,7 @@ def sales(spark: SparkSession, ids: range, parents: Mapping[str, DataFrame], now
     """Sales of the 365 days before `now`. `parents` gives the dimension for each foreign-key column."""
     draws = Draws("sale_id", seed)
     priced = derive(
-        with_foreign_keys(_ids(spark, ids, "sale_id"), parents, draws),
+        with_foreign_keys(id_rows(spark, ids, "sale_id"), parents, draws),
         sale_timestamp=draws.second("sale/time", now - timedelta(days=365), now),
         quantity=draws.weighted("sale/quantity", QUANTITY_SHARES),
         unit_price=f"rint(greatest({draws.normal('sale/price', 500, 200)}, 10) * 100) / 100",
@@ -91,7 +93,7 @@ def sales_of_day(spark: SparkSession, ids: range, parents: Mapping[str, DataFram
     """One day's delivery: single items at a uniform price, each loaded the moment it was sold."""
     draws = Draws("sale_id", seed)
     timed = derive(
-        with_foreign_keys(_ids(spark, ids, "sale_id"), parents, draws),
+        with_foreign_keys(id_rows(spark, ids, "sale_id"), parents, draws),
         sale_timestamp=draws.second("sale/time", midnight(day), midnight(day) + timedelta(days=1)),
         quantity="1",
         unit_price=draws.amount("sale/amount", 20, 20_000),
@@ -115,7 +117,8 @@ def with_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame], draws:
         if not lookup.row_count:
             raise ValueError(f"There is no {key} to draw from.")
         drawn = draws.integer(f"key/{key}", 1, lookup.row_count)
-        keyed = lookup.join(derive(keyed, _number=drawn), same_keys=derive(rows, _number=drawn)).drop("_number")
+        sizes = sampled_key_sizes(derive(rows, _number=drawn), ["_number"])
+        keyed = lookup.join(derive(keyed, _number=drawn), key_sizes=sizes).drop("_number")
     return keyed
 
 
@@ -126,12 +129,12 @@ def with_uuid_keys(df: DataFrame, *keys: str) -> DataFrame:
     return derive(df, **{key: f"regexp_replace({md5}, {groups}, '$1-$2-$3-$4-$5')" for key, md5 in digests.items()})
 
 
-def _ids(spark: SparkSession, ids: range, name: str) -> DataFrame:
+def id_rows(spark: SparkSession, ids: range, name: str) -> DataFrame:
     tasks = max(min(spark.sparkContext.defaultParallelism, len(ids) // 10_000), len(ids) // ROWS_PER_TASK, 1)
     return spark.range(ids.start, ids.stop, 1, tasks).toDF(name)
 
 
-def _name(draws: Draws, label: str, syllables: int) -> str:
+def invented_name(draws: Draws, label: str, syllables: int) -> str:
     parts = (draws.choice(f"name/{label}/{number}", _SYLLABLES) for number in range(syllables))
     return f"initcap(concat({', '.join(parts)}))"
 

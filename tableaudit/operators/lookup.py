@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, StructField
 
 from tableaudit.functions.fields import is_nested, is_text, type_name
 from tableaudit.functions.sql import quote
-from tableaudit.operators.frames import row_hash, summarize, unused_name
+from tableaudit.operators.frames import derive, row_hash, summarize, unused_name
 from tableaudit.session import materialize, materialize_measuring
 
 # A key with more rows than this setting allows is split into pieces of about that size.
@@ -23,7 +23,7 @@ _SAMPLED_PER_PIECE = 100
 
 
 class Lookup:
-    """A table with at most one row per key, computed once and measured, for joining to any number of rows.
+    """A table with one row per key, or a few, computed once and measured, for joining to any number of rows.
 
     If it measures no more than `spark.sql.autoBroadcastJoinThreshold` it is broadcast, and the rows stay where
     they are. Otherwise the join is shuffled, with hot keys salted. Adaptive execution is no substitute: it only
@@ -40,24 +40,31 @@ class Lookup:
         self.fits_broadcast: bool = self.measured["bytes"] <= _broadcast_limit(table.sparkSession)
 
     def join(
-        self, rows: DataFrame, how: str = "inner", null_safe: bool = False, same_keys: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        null_safe: bool = False,
+        key_sizes: DataFrame | None = None,
+        flag: str | None = None,
     ) -> DataFrame:
         """`rows` joined to this table on the key columns. `how` is inner, left, left_semi or left_anti.
 
-        With `null_safe`, a null key is a value like any other. If `rows` is costly to compute, hot keys can be
-        looked for in a cheaper table with the `same_keys`.
+        With `null_safe`, a null key is a value like any other. A column `flag` is true where a row found its key.
+        Hot keys are looked for in a sample of `rows`, unless `key_sizes` has the key columns and a number of rows.
         """
-        key = unused_name("_key", rows, self.table)
+        table = derive(self.table, **{flag: "true"}) if flag else self.table
+        key = unused_name("_key", rows, table)
         if self.fits_broadcast and not null_safe:
-            joined = rows.join(F.broadcast(self.table), self.keys, how)
+            joined = rows.join(F.broadcast(table), self.keys, how)
         else:
             as_struct = F.expr(self._struct_key(rows))
-            table = self.table if null_safe else self.table.dropna(subset=list(map(quote, self.keys)))
+            table = table if null_safe else table.dropna(subset=list(map(quote, self.keys)))
             keyed, table = rows.withColumn(key, as_struct), table.withColumn(key, as_struct).drop(*self.keys)
             if self.fits_broadcast:
                 joined = keyed.join(F.broadcast(table), key, how)
             else:
-                hot_keys = _hot_keys((same_keys or rows).select(as_struct.alias("key")))
+                sizes = key_sizes or sampled_key_sizes(rows, self.keys)
+                hot_keys = _hot_keys(sizes.select(as_struct, quote(sizes.columns[-1])).toDF("key", "size"))
                 joined = _salted_join(keyed, table, key, hot_keys, how)
         own = rows.columns
         return joined.selectExpr(*map(quote, own + [name for name in joined.columns if name not in (*own, key)]))
@@ -69,20 +76,24 @@ class Lookup:
         return f"struct({', '.join(f'CAST({quote(key.name)} AS {type_name(key.dataType)})' for key in common)})"
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    """At most MAX_SPLIT_KEYS values of `key`, each with the number of pieces to split it into.
+def rows_per_piece(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
-    A key's size is estimated from a sample. That only decides which task joins a row, never what the result is.
+
+def sampled_key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A sample of the `keys` of `rows`, each with the number of rows that it stands for.
+
+    Such an estimate only decides which task joins a row, never what the result is.
     """
-    piece_rows = int(keys.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-    sampled_rows = min(piece_rows, _SAMPLED_PER_PIECE)
-    return materialize(
-        summarize(keys.sample(sampled_rows / piece_rows, seed=0), ["key"], row_count="count(1)")
-        .where(f"row_count > {sampled_rows}")
-        .orderBy(F.desc("row_count"))
-        .limit(MAX_SPLIT_KEYS)
-        .selectExpr("key", f"int(least(ceil(row_count / {sampled_rows}), {MAX_PIECES})) AS pieces")
-    )
+    share = min(_SAMPLED_PER_PIECE / rows_per_piece(rows.sparkSession), 1.0)
+    return rows.select(*map(quote, keys)).sample(share, seed=0).withColumn(unused_name("size", rows), F.lit(1 / share))
+
+
+def _hot_keys(sizes: DataFrame) -> DataFrame:
+    """At most MAX_SPLIT_KEYS values of `key`, each with the number of pieces to split it into."""
+    pieces = summarize(sizes, ["key"], pieces=f"ceil(sum(size) / {rows_per_piece(sizes.sparkSession)})")
+    largest = pieces.where("pieces > 1").orderBy(F.desc("pieces")).limit(MAX_SPLIT_KEYS)
+    return materialize(derive(largest, pieces=f"int(least(pieces, {MAX_PIECES}))"))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, how: str) -> DataFrame:

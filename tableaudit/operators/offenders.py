@@ -1,6 +1,8 @@
 """The rows that break rules: marked in place, or sampled per rule."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,11 +10,13 @@ from pyspark.sql import DataFrame
 from tableaudit.functions.fields import require_field
 from tableaudit.functions.json_text import to_lossless_json
 from tableaudit.functions.sql import any_of, labels_where, literal, quote, rows_where
-from tableaudit.operators.checks import Check, by_subject, with_repeats
-from tableaudit.operators.frames import summarize
+from tableaudit.operators.checks import Check, by_subject
+from tableaudit.operators.frames import summarize, unused_name
+from tableaudit.operators.key_census import KeyCensus
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import top_per_group
 from tableaudit.session import map_concurrently, materialize
+from tableaudit.sources.scratch import Scratch
 
 # A validation run keeps examples of these types' offenders, and counts only them as failed rows.
 CAPTURED_TYPES = ("COMPLETENESS", "RANGE", "UNIQUENESS")
@@ -24,118 +28,146 @@ def captured(checks: Iterable[Check]) -> list[Check]:
 
 
 class _KeyList(NamedTuple):
-    """The keys that decide a keyed check, and whether it is the listed or the other ones that offend."""
+    """The keys that decide a keyed check. With exact `sizes` they are those that offend, and else the parent's."""
 
     lookup: Lookup
-    listed_keys_offend: bool
+    sizes: DataFrame | None
 
 
 class Offenders:
     """Finds the rows of `df` that offend `checks`. Uniqueness is judged within each group `by`.
 
-    A keyed rule is settled on its key column alone, which gives a list of keys. Whole rows are only shuffled if
-    that list is too large to broadcast. Broken rules have no offenders.
+    A keyed rule is settled on its key column alone, by a `census` that may be shared with the verdicts. That gives a
+    list of keys, and rows are only shuffled if it is too large to broadcast. Broken rules have no offenders. Rules
+    are told apart by position, so their ids may repeat, and the columns of `df` may have any names.
     """
 
-    def __init__(self, df: DataFrame, checks: Iterable[Check], by: Sequence[str] = ()) -> None:
-        self._df, self._by = df, list(by)
-        sound = with_repeats(df, [check for check in checks if not check.defect], by)
-        self.checks = sorted(sound, key=lambda check: check.rule.rule_id)
+    def __init__(
+        self, df: DataFrame, checks: Iterable[Check], by: Sequence[str] = (), census: KeyCensus | None = None
+    ) -> None:
+        self._df, self._by, self._stem = df, list(by), unused_name("_offence", df)
+        self.checks = sorted((check for check in checks if not check.defect), key=lambda check: check.rule.rule_id)
         keyed = by_subject(self.checks)
-        self._key_lists = map_concurrently(df.sparkSession, self._list_keys, [alike[0] for alike in keyed.values()])
-        self._shuffles_rows = not all(keys.lookup.fits_broadcast for keys in self._key_lists)
-        self._conditions = {check.rule.rule_id: self._condition(check, list(keyed)) for check in self.checks}
-        self._offends = any_of(self._conditions.values())
+        lists = self._list_keys([alike[0] for alike in keyed.values()], census)
+        self._key_lists = {f"{self._stem}_listed{number}": keys for number, keys in enumerate(lists)}
+        self._shuffles_rows = not all(keys.lookup.fits_broadcast for keys in lists)
+        flags = dict(zip(keyed, self._key_lists))
+        self._conditions = [
+            self._keyed_condition(check, flags[check.subject]) if check.is_keyed else check.offence
+            for check in self.checks
+        ]
+        self._offends = any_of(self._conditions)
 
     def marked(self, name: str = "rule_ids", where: str = "true") -> DataFrame:
         """The rows that meet the condition `where`, with the ascending ids of the rules they offend as `name`."""
-        return self._with_rule_ids(self._with_key_lists(self._df.where(where)), name)
+        return self._with_rule_ids(self._flagged.where(where), name)
 
-    def split(self) -> tuple[DataFrame, DataFrame]:
+    def split(self, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The rows that offend nothing, and the others with their `rule_ids`. Together they are exactly `df`.
 
-        The rows are judged again for each part if that only takes a scan, and once if it takes a shuffle.
+        The rows are judged again for each part if that only takes a scan. If it takes a shuffle they are judged once,
+        into a table of `scratch` with a partition per part.
         """
-        rows = self._with_key_lists(self._df)
         if self._shuffles_rows:
-            rows = materialize(rows)
-        clean = rows.where(f"{self._offends} IS NOT TRUE").selectExpr(*map(quote, self._df.columns))
-        return clean, self._with_rule_ids(rows.where(self._offends), "rule_ids")
+            offending, clean = scratch.split(self._flagged, self._offends)
+        else:
+            offending, clean = self._flagged.where(self._offends), self._flagged.where(f"{self._offends} IS NOT TRUE")
+        return clean.selectExpr(*map(quote, self._df.columns)), self._with_rule_ids(offending, "rule_ids")
 
     def counts(self) -> DataFrame:
         """`failed_rows` per group: the rows that offend any rule, each counted once."""
-        return summarize(self._with_key_lists(self._df), self._by, failed_rows=rows_where(self._offends))
+        return summarize(self._flagged, self._by, failed_rows=rows_where(self._offends))
 
     def sample(self, key: str, limit: int = SAMPLE_SIZE, hiding: Sequence[str] = ()) -> DataFrame:
         """Each rule's first `limit` offenders per group, in the order of the column `key`.
 
         Columns: rule_id, `by`, sample_no, primary_key, row_json (all columns but `hiding`) and violation_msg.
         """
+        return self.capture(key, limit, hiding)[0]
+
+    def capture(self, key: str, limit: int = SAMPLE_SIZE, hiding: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """The `sample`, and the `counts` of at least the groups that have offenders.
+
+        If key lists have to be joined by a shuffle, that happens once and to a few narrow columns. The offenders among
+        these give the counts and the sampled keys, and only the rows with those keys are then fetched whole.
+        """
         key = require_field(self._df.schema, key).name
-        rows = self._df
-        if self._shuffles_rows:
-            # Find the sampled keys from a few narrow columns first, so that only their rows are shuffled whole.
-            sampled = self._first(rows, key, limit).selectExpr(f"_key AS {quote(key)}").distinct()
-            rows = Lookup(sampled, [key]).join(rows, "left_semi", null_safe=True)
-        return self._describe(self._first(rows, key, limit), hiding)
+        if not self._shuffles_rows:
+            return self._describe(self._first(self._flagged, key, limit), key, hiding), self.counts()
+        deciding = list(dict.fromkeys([*self._by, key, *(check.column for check in self.checks if check.is_keyed)]))
+        verdicts = {f"{self._stem}_{number}": condition for number, condition in enumerate(self._conditions)}
+        carried = list(map(quote, [*deciding, *self._key_lists]))
+        judged = self._flagged.selectExpr(*carried, *(f"{sql} AS {name}" for name, sql in verdicts.items()))
+        narrow = materialize(judged.where(any_of(verdicts)))
+        sampled = self._first(narrow, key, limit, list(verdicts)).select(carried).distinct()
+        rows = Lookup(sampled, deciding).join(self._df, null_safe=True)
+        counts = summarize(narrow, self._by, failed_rows="count(1)")
+        return self._describe(self._first(rows, key, limit), key, hiding), counts
 
     def listing(self, key: str) -> DataFrame:
         """All offenders of each rule, in the columns of `sample` but without `sample_no`."""
-        return self._describe(self._offences(self._df, require_field(self._df.schema, key).name))
-
-    def _list_keys(self, check: Check) -> _KeyList:
-        if check.repeats:
-            return _KeyList(check.repeats, listed_keys_offend=True)
-        if check.parent_lookup.fits_broadcast:
-            return _KeyList(check.parent_lookup, listed_keys_offend=False)
-        # A large parent usually has few orphans, and those can still be broadcast.
-        key = [check.column]
-        orphans = summarize(self._df, key, _listed="true").join(check.parent_lookup.table, key, "left_anti")
-        return _KeyList(Lookup(orphans, key), listed_keys_offend=True)
-
-    def _with_key_lists(self, rows: DataFrame) -> DataFrame:
-        """Add `_listed0`, `_listed1` and so on, each null unless the row's key is in that key list."""
-        joined = rows
-        for number, (lookup, _) in enumerate(self._key_lists):
-            joined = lookup.join(joined, "left", null_safe=len(lookup.keys) > 1, same_keys=rows)
-            joined = joined.withColumnRenamed("_listed", f"_listed{number}")
-        return joined
-
-    def _condition(self, check: Check, subjects: list[tuple]) -> str:
-        """When a row of `_with_key_lists` offends a check. `subjects` are those of the key lists."""
-        if not check.is_keyed:
-            return check.offence
-        number = subjects.index(check.subject)
-        by_key = f"_listed{number} IS {'NOT NULL' if self._key_lists[number].listed_keys_offend else 'NULL'}"
-        return f"{by_key} OR {quote(check.column)} IS NULL" if check.rule.rule_type == "FOREIGN_KEY" else by_key
+        offences = self._offences(self._flagged, self._conditions)
+        return self._describe(offences, require_field(self._df.schema, key).name)
+
+    def _list_keys(self, checks: Sequence[Check], census: KeyCensus | None) -> list[_KeyList]:
+        """A small parent is its own list. A large one usually has few orphans, and those can still be broadcast."""
+
+        def has_small_parent(check: Check) -> bool:
+            return check.parent_keys is not None and check.parent_lookup.fits_broadcast
+
+        def list_keys(check: Check) -> _KeyList:
+            if has_small_parent(check):
+                return _KeyList(check.parent_lookup, None)
+            keys = census.offending_keys(check)
+            return _KeyList(Lookup(keys, keys.columns), census.key_sizes(check))
+
+        spark = self._df.sparkSession
+        is_listed = map_concurrently(spark, has_small_parent, checks)
+        counted = [check for check, listed in zip(checks, is_listed) if not listed]
+        if counted and not census:
+            census = KeyCensus(self._df, counted, self._by)
+        return map_concurrently(spark, list_keys, checks)
+
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        """The rows, with a flag per key list that is null unless the row's key is listed."""
+        rows = self._df
+        for flag, (lookup, sizes) in self._key_lists.items():
+            rows = lookup.join(rows, "left", null_safe=len(lookup.keys) > 1, key_sizes=sizes, flag=flag)
+        return rows
+
+    def _keyed_condition(self, check: Check, flag: str) -> str:
+        by_key = f"{flag} IS {'NOT NULL' if self._key_lists[flag].sizes else 'NULL'}"
+        return f"({by_key} OR {quote(check.column)} IS NULL)" if check.rule.rule_type == "FOREIGN_KEY" else by_key
 
     def _with_rule_ids(self, rows: DataFrame, name: str) -> DataFrame:
-        offended = labels_where(self._conditions)
+        by_id = defaultdict(list)
+        for check, condition in zip(self.checks, self._conditions):
+            by_id[check.rule.rule_id].append(condition)
+        offended = labels_where({rule_id: any_of(conditions) for rule_id, conditions in by_id.items()})
         return rows.selectExpr(*map(quote, self._df.columns), f"{offended} AS {quote(name)}")
 
-    def _offences(self, rows: DataFrame, key: str) -> DataFrame:
+    def _offences(self, rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
         """One row per row and rule that it offends. The rule is a number here, as that sorts faster than an id."""
-        conditions = self._conditions.values()
         cases = [f"IF({condition}, {number}, NULL)" for number, condition in enumerate(conditions)] or ["int(NULL)"]
-        offences = self._with_key_lists(rows).where(any_of(conditions)).selectExpr(
-            *map(quote, self._by),
-            f"stack({len(cases)}, {', '.join(cases)}) AS _rule",
-            f"{quote(key)} AS _key",
-            f"struct({', '.join(map(quote, self._df.columns))}) AS _row",
-        )
-        return offences.where("_rule IS NOT NULL")
+        rule = f"{self._stem}_rule"
+        offences = rows.where(any_of(conditions)).selectExpr("*", f"stack({len(cases)}, {', '.join(cases)}) AS {rule}")
+        return offences.where(f"{rule} IS NOT NULL")
 
-    def _first(self, rows: DataFrame, key: str, limit: int) -> DataFrame:
-        return top_per_group(self._offences(rows, key), [*self._by, "_rule"], "_key NULLS LAST", limit, "sample_no")
+    def _first(self, rows: DataFrame, key: str, limit: int, conditions: Sequence[str] = ()) -> DataFrame:
+        offences, groups = self._offences(rows, conditions or self._conditions), [*self._by, f"{self._stem}_rule"]
+        return top_per_group(offences, groups, f"{quote(key)} NULLS LAST", limit, f"{self._stem}_rank")
 
-    def _describe(self, offences: DataFrame, hiding: Sequence[str] = ()) -> DataFrame:
-        shown = ", ".join(f"{literal(name)}, _row.{quote(name)}" for name in self._df.columns if name not in hiding)
+    def _describe(self, offences: DataFrame, key: str, hiding: Sequence[str] = ()) -> DataFrame:
+        rule, rank = f"{self._stem}_rule", f"{self._stem}_rank"
+        shown = ", ".join(f"{literal(name)}, {quote(name)}" for name in self._df.columns if name not in hiding)
         return offences.selectExpr(
-            f"string({literal([check.rule.rule_id for check in self.checks])}[_rule]) AS rule_id",
-            "* EXCEPT (_rule, _key, _row)",
-            "string(_key) AS primary_key",
+            f"string({literal([check.rule.rule_id for check in self.checks])}[{rule}]) AS rule_id",
+            *map(quote, self._by),
+            *([f"{rank} AS sample_no"] if rank in offences.columns else []),
+            f"string({quote(key)}) AS primary_key",
             f"{to_lossless_json(f'named_struct({shown})')} AS row_json",
-            f"string({literal(list(map(_violation_message, self.checks)))}[_rule]) AS violation_msg",
+            f"string({literal(list(map(_violation_message, self.checks)))}[{rule}]) AS violation_msg",
         )
 
 

@@ -11,6 +11,7 @@ from tableaudit.operators.batches import batch_of, with_day
 from tableaudit.operators.offenders import Offenders
 from tableaudit.session import map_concurrently
 from tableaudit.sources.registry import Dataset, Registry
+from tableaudit.sources.scratch import Scratch
 from tableaudit.sources.stores import FileStore, TableStore
 from tableaudit.sources.text_files import RAW_RECORD, read_csv_keeping_misfits
 
@@ -31,9 +32,10 @@ def load_landing_files(
     def load(declared: tuple[str, StructType]) -> None:
         table, schema = declared
         records = read_csv_keeping_misfits(target.spark, f"{landing}/{table}", schema, line_end)
-        loaded = records.where(f"{RAW_RECORD} IS NULL").drop(RAW_RECORD)
-        rejected = records.select(RAW_RECORD).dropna()
-        target.write_tables({table: loaded, f"{table}_rejected": rejected}, replace)
+        with Scratch() as scratch:
+            loaded, rejected = scratch.split(records, f"{RAW_RECORD} IS NULL")
+            tables = {table: loaded.drop(RAW_RECORD), f"{table}_rejected": rejected.select(RAW_RECORD)}
+            target.write_tables(tables, replace)
 
     for stage in stages:
         map_concurrently(target.spark, load, stage.items())
@@ -76,5 +78,6 @@ def quarantine(
     table = registry.read(dataset)
     rules = [rule for rule in registry.rules_in_force(dataset) if rule.level in levels]
     names = f"{dataset.name.lower()}_clean", f"{dataset.name.lower()}_quarantine"
-    target.write_tables(dict(zip(names, Offenders(table, registry.bind(table, rules)).split())), replace)
+    with Scratch() as scratch:
+        target.write_tables(dict(zip(names, Offenders(table, registry.bind(table, rules)).split(scratch))), replace)
     return names

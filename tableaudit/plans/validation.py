@@ -2,7 +2,10 @@
 
 A run writes in this order: a RUNNING ledger row, its verdicts, its offending rows, and a final ledger row. Each of
 those arrives whole or not at all, so a run that stopped anywhere is completed by writing what is still missing.
-Many days are validated by the same scans as one, grouped by day. Only a few counts per day are collected.
+
+The batch is scanned four times: for its keys and size, for the row-wise rules, and for the offenders' sample and
+count. If repeated keys are too many to broadcast, it is five. Many days are validated by the same scans as one,
+grouped by day. Only a few counts per day are collected.
 """
 
 import json
@@ -11,14 +14,16 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tableaudit.functions.sql import is_in, literal
 from tableaudit.functions.times import days_between, utc_now
 from tableaudit.operators.batches import batches_of
-from tableaudit.operators.checks import Check, evaluate, with_repeats
-from tableaudit.operators.frames import derive
+from tableaudit.operators.checks import Check
+from tableaudit.operators.frames import derive, unused_name
+from tableaudit.operators.key_census import KeyCensus
 from tableaudit.operators.offenders import Offenders, captured
 from tableaudit.operators.ordering import first_per_group
 from tableaudit.operators.run_history import FAILED
@@ -36,6 +41,12 @@ BATCH_DATE = "try_cast(get_json_object(message, '$.batchDate') AS date)"
 _DAY = "_batch_date"
 
 
+class _Batches(NamedTuple):
+    rows: DataFrame
+    day_column: str
+    census: KeyCensus
+
+
 def validate_datasets(
     registry: Registry, history: History, names: Iterable[str] | None = None, batch_date: date | None = None
 ) -> list[Run]:
@@ -102,11 +113,10 @@ class Validation:
     def _validate(self, rules: Sequence[Rule], runs: Mapping[date, Run], resumed: list[str]) -> dict[date, Run]:
         try:
             table = self.registry.read(self.dataset)
-            batches = batches_of(table, self.dataset.batch_column, runs, _DAY)
-            sizes, checks = concurrently(
-                self.registry.spark, batches.groupBy(_DAY).count().collect, lambda: self.registry.bind(table, rules)
-            )
-            running = {day: replace(runs[day], total_rows=size) for day, size in sizes}
+            checks, day_column = self.registry.bind(table, rules), unused_name(_DAY, table)
+            rows = batches_of(table, self.dataset.batch_column, runs, day_column)
+            batches = _Batches(rows, day_column, KeyCensus(rows, checks, [day_column]))
+            running = {day: replace(runs[day], total_rows=size) for day, size in batches.census.sizes().collect()}
             self.history.record([run for run in running.values() if run.run_id not in resumed])
             outcomes = self._check(batches, checks, running, resumed) if running else {}
             for day in runs.keys() - running.keys():
@@ -121,30 +131,32 @@ class Validation:
         return outcomes
 
     def _check(
-        self, batches: DataFrame, checks: Sequence[Check], runs: Mapping[date, Run], resumed: list[str]
+        self, batches: _Batches, checks: Sequence[Check], runs: Mapping[date, Run], resumed: list[str]
     ) -> dict[date, Run]:
+        rows, day_column, census = batches
         stamps = {
-            "run_id": f"{literal({day: run.run_id for day, run in runs.items()})}[{_DAY}]",
+            "run_id": f"{literal({day: run.run_id for day, run in runs.items()})}[{day_column}]",
             "dataset_name": literal(self.dataset.name),
             "created_at": literal(utc_now()),
         }
-        checks = with_repeats(batches, checks, [_DAY])
-        offenders = Offenders(batches, captured(checks), [_DAY])
-        verdicts, bad_rows, failed_rows = concurrently(
-            self.registry.spark,
-            lambda: materialize(derive(evaluate(batches, checks, [_DAY]), **stamps)),
-            lambda: materialize(derive(offenders.sample(self.dataset.key_column, hiding=[_DAY]), **stamps)),
-            lambda: dict(offenders.counts().collect()),
+
+        def capture() -> list:
+            offenders = Offenders(rows, captured(checks), [day_column], census)
+            sample, counts = offenders.capture(self.dataset.key_column, hiding=[day_column])
+            return concurrently(rows.sparkSession, lambda: materialize(derive(sample, **stamps)), counts.collect)
+
+        verdicts, (bad_rows, offending) = concurrently(
+            rows.sparkSession, lambda: materialize(derive(census.verdicts(), **stamps)), capture
         )
         verdicts = self._store(verdicts, VERDICTS, resumed)
         self._store(bad_rows, BAD_ROWS, resumed)
 
         failed_checks = dict(verdicts.where(FAILED).groupBy("run_id").count().collect())
-        outcomes = {}
+        failed_rows, outcomes = dict(offending), {}
         for day, run in runs.items():
             failures = failed_checks.get(run.run_id, 0)
             status = "COMPLETED_WITH_ERRORS" if failures else "SUCCESS"
-            outcomes[day] = run.finished(status, failed_checks=failures, failed_rows=failed_rows[day])
+            outcomes[day] = run.finished(status, failed_checks=failures, failed_rows=failed_rows.get(day, 0))
         return outcomes
 
     def _store(self, rows: DataFrame, table: str, resumed: list[str]) -> DataFrame:

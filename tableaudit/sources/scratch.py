@@ -4,6 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from tableaudit.operators.frames import derive, unused_name
 from tableaudit.session import scratch_folder, settings
 from tableaudit.sources.folders import locate
 
@@ -23,16 +24,22 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.discard(*self._folders)
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Compute `df` once into a new folder, and read it from there."""
         spark = df.sparkSession
         folder = scratch_folder(spark, "table")
         with settings(spark, _FREE_SHUFFLES):
-            df.write.parquet(folder)
+            df.write.partitionBy(*partition_by).parquet(folder)
         table = spark.read.schema(df.schema).parquet(folder)
         self._folders[table] = folder
         return table
 
+    def split(self, df: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that meet `condition` and all others, from one write in which each part is a partition."""
+        part = unused_name("part", df)
+        table = self.store(derive(df, **{part: f"int(({condition}) IS TRUE)"}), part)
+        return table.where(f"{part} = 1").drop(part), table.where(f"{part} = 0").drop(part)
+
     def discard(self, *tables: DataFrame) -> None:
         """Delete tables that `store` returned."""
         for table in tables:

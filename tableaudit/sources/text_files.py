@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tableaudit.functions.json_text import LOSSLESS_JSON
-from tableaudit.session import materialize
 from tableaudit.sources.folders import holds_only_parts
 
 RAW_RECORD = "raw_record"
@@ -41,11 +40,11 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str
 def read_csv_keeping_misfits(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> DataFrame:
     """Like `read_csv`, with a column `raw_record` that holds the text of each record that doesn't fit.
 
-    Spark only parses the columns that a query uses, so the result is materialized: every record is judged whole.
+    Spark only parses the columns that a query uses, so store the result whole before using a part of it.
     """
     extended = StructType([*schema, StructField(RAW_RECORD, StringType())])
     reader = spark.read.options(**_reading_options(line_end), columnNameOfCorruptRecord=RAW_RECORD)
-    return materialize(reader.csv(folder, extended))
+    return reader.csv(folder, extended)
 
 
 def write_json_lines(df: DataFrame, folder: str, keep_nulls: bool = True) -> None:

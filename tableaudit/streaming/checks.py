@@ -1,7 +1,7 @@
 """Checks on rows that arrive as a stream.
 
 None of them has a watermark, because a row counts however late it comes. Their state holds counts and extremes,
-never rows. For many keys, run them with Spark's RocksDB state store.
+never rows, and is kept in RocksDB.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +16,7 @@ from tableaudit.operators.frames import summarize
 from tableaudit.operators.offenders import Offenders
 from tableaudit.rules import Rule
 from tableaudit.session import concurrently
+from tableaudit.sources.scratch import Scratch
 from tableaudit.sources.stores import FileStore
 from tableaudit.streaming.io import BatchTable, Trigger, start_stream
 
@@ -95,5 +96,6 @@ class Gate:
         return self._quarantine.read().drop("batch_id")
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        parts = zip((self._accepted, self._quarantine), Offenders(batch, self.checks).split())
-        concurrently(batch.sparkSession, *(partial(table.write, rows, batch_id) for table, rows in parts))
+        with Scratch() as scratch:
+            parts = zip((self._accepted, self._quarantine), Offenders(batch, self.checks).split(scratch))
+            concurrently(batch.sparkSession, *(partial(table.write, rows, batch_id) for table, rows in parts))

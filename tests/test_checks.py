@@ -4,9 +4,10 @@ import pytest
 
 from tableaudit.operators import diagnostics
 from tableaudit.operators.batches import batch_of
-from tableaudit.operators.checks import CONSTRAINTS_PER_SCAN, bind_rules, check_table, evaluate, with_repeats
+from tableaudit.operators.checks import CONSTRAINTS_PER_SCAN, bind_rules, check_table, evaluate
 from tableaudit.queries.checks import STORE_RULES
 from tableaudit.queries.retail import read, standard_rules
+from tableaudit.operators.key_census import KeyCensus
 from tableaudit.rules import Rule, rules_from_config, rules_from_constraints
 from tests.helpers import NAN, assert_rows, assert_same_table, physical_plan
 
@@ -51,7 +52,7 @@ def test_uniqueness_is_the_share_of_values_that_occur_once(table):
 def test_shared_repeats_give_the_same_uniqueness(table, by):
     rows = table("day int, id int", (1, 1), (1, 1), (1, 2), (2, 2), (2, None), (3, None), (None, 5), (None, 5))
     checks = bind_rules(rows, [Rule("id", "UNIQUENESS", "id")])
-    assert_same_table(evaluate(rows, with_repeats(rows, checks, by), by), evaluate(rows, checks, by))
+    assert_same_table(KeyCensus(rows, checks, by).verdicts(), evaluate(rows, checks, by))
 
 
 def test_a_range_has_one_verdict_per_inclusive_bound_and_nan_is_greatest(table):

@@ -1,10 +1,14 @@
 import json
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 from tableaudit.operators.checks import bind_rules, evaluate
+from tableaudit.operators.key_census import KeyCensus
 from tableaudit.operators.offenders import Offenders
 from tableaudit.rules import Rule
 from tableaudit.session import settings
+from tableaudit.sources.scratch import Scratch
 from tests.helpers import NAN, assert_rows, assert_same_table, physical_plan
 
 RULES = [
@@ -32,7 +36,7 @@ def people(table):
 
 def test_every_row_lands_in_exactly_one_part(table, either_join):
     rows, checks = people(table)
-    clean, offending = Offenders(rows, checks).split()
+    clean, offending = Offenders(rows, checks).split(Scratch())
     assert_rows(
         offending,
         "id, rule_ids",
@@ -93,6 +97,46 @@ def test_without_rules_nothing_offends(spark):
 def test_few_orphans_of_a_large_parent_need_no_shuffle_of_the_rows(spark):
     rows = spark.range(1003).toDF("owner")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        _, orphans = Offenders(rows, bind_rules(rows, RULES[:1], {"owners": spark.range(1000)})).split()
+        _, orphans = Offenders(rows, bind_rules(rows, RULES[:1], {"owners": spark.range(1000)})).split(Scratch())
         assert "hashpartitioning" not in physical_plan(orphans)
         assert_rows(orphans, "owner", (1000,), (1001,), (1002,))
+
+
+def test_columns_named_like_helpers_come_through_unchanged(table, either_join):
+    names = ["_key", "_salt", "_pieces", "_listed", "_listed0", "_rows", "_rule"]
+    names += ["_offence_rule", "_census_cell", "part"]
+    rows = table(", ".join(f"{name} string" for name in names), *([value] * len(names) for value in "abb"))
+    rules = [
+        Rule("once", "UNIQUENESS", "_rows"),
+        Rule("known", "FOREIGN_KEY", "_listed", referenced_table="parents", referenced_column="_key"),
+    ]
+    checks = bind_rules(rows, rules, {"parents": rows.where("_key = 'a'")})
+    clean, offending = Offenders(rows, checks).split(Scratch())
+    assert_same_table(clean.union(offending.drop("rule_ids")), rows)
+    assert_rows(offending, "_key, rule_ids", *[("b", ["known", "once"])] * 2)
+    sampled = Offenders(rows, checks).sample("_key").collect()
+    assert [json.loads(row.row_json) for row in sampled] == [dict.fromkeys(names, "b")] * 4
+    assert_rows(evaluate(rows, checks), "rule_id, offending_rows", ("once", 2), ("known", 2))
+
+
+def test_rules_that_share_an_id_are_all_judged(table):
+    rows = table("id int, a int, b int, c int", (1, None, 0, 0), (2, 0, None, 0), (3, 0, 0, None))
+    rules = [Rule(rule_id, "COMPLETENESS", column) for rule_id, column in (("r1", "a"), ("r1", "b"), ("r2", "c"))]
+    offenders = Offenders(rows, bind_rules(rows, rules))
+    assert_rows(offenders.marked(), "id, rule_ids", (1, ["r1"]), (2, ["r1"]), (3, ["r2"]))
+    assert_rows(offenders.sample("id"), "primary_key, rule_id", ("1", "r1"), ("2", "r1"), ("3", "r2"))
+
+
+def test_a_census_gives_the_verdicts_of_separate_scans(table):
+    rows, checks = people(table)
+    for by in ([], ["owner"]):
+        assert_same_table(KeyCensus(rows, checks, by).verdicts(), evaluate(rows, checks, by))
+
+
+def test_a_shuffled_split_is_one_columnar_table_that_is_cleared_away(table, salted):
+    with Scratch() as scratch:
+        clean, offending = Offenders(*people(table)).split(scratch)
+        assert all("PartitionFilters: [isnotnull(part" in physical_plan(part) for part in (clean, offending))
+        files = [Path(urlparse(file).path) for file in clean.inputFiles()]
+        assert files and all(file.suffix == ".parquet" and file.exists() for file in files)
+    assert not any(file.exists() for file in files)
