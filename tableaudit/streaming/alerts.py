@@ -6,7 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.metric_history import DROP_THRESHOLD, SERIES, is_drop, only_metric, with_previous_point
+from tableaudit.operators.ordering import first_per_group
 from tableaudit.operators.run_history import FAILED
+from tableaudit.session import materialize
+from tableaudit.sources.keyed_table import KeyedTable
 from tableaudit.sources.stores import FileStore
 from tableaudit.streaming.io import BatchTable, Trigger, start_stream
 
@@ -23,6 +26,9 @@ class MetricDrops:
     A late point can come between any two earlier ones, so whole series are needed. They are kept in a table and
     not in streaming state, where a series would be one ever-growing value. A batch only judges the pairs that its
     own points are part of, and withdraws the alert of a pair that it splits.
+
+    Points that come in order only need the last point of their series, which a second table holds. So a batch reads
+    the stored points only if it has late ones, and otherwise costs the same however long the history is.
     """
 
     def __init__(
@@ -46,8 +52,17 @@ class MetricDrops:
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         self._points.write(batch, batch_id)
-        touched = Lookup(batch.select(SERIES).distinct(), SERIES).join(self._points.read(), "left_semi")
-        points = summarize(touched, _POINT, metric_value="max(metric_value)", is_new=f"min(batch_id) = {batch_id}")
+        # Batches take turns between two tables of last points, so one that is replayed finds what it found before.
+        store, tables = self._drops.store, [f"{self._drops.name}_last_{turn}" for turn in ("even", "odd")]
+        last = store.read_or_empty(tables[(batch_id - 1) % 2], f"{_POINT_SCHEMA}, batch_id bigint")
+        known = derive(batch, batch_id=f"{batch_id}L").unionByName(last)
+        store.write(first_per_group(known, SERIES, "run_ts DESC, batch_id"), tables[batch_id % 2], "overwrite")
+
+        is_late = f"min(IF(batch_id = {batch_id}, run_ts, NULL)) < max(IF(batch_id < {batch_id}, run_ts, NULL))"
+        late = Lookup(summarize(known, SERIES, is_late=is_late).where("is_late"), SERIES)
+        if late.row_count:
+            known = known.unionByName(late.join(self._points.read(), "left_semi"))
+        points = summarize(known, _POINT, metric_value="max(metric_value)", is_new=f"min(batch_id) = {batch_id}")
         pairs = derive(
             with_previous_point(points).where("is_new OR previous.is_new"),
             fires=is_drop("previous.metric_value", "metric_value", self._threshold),
@@ -66,8 +81,11 @@ class RunAlerts:
     """Raises one alert per rule that failed in a finished run, whichever of ledger and verdicts comes first.
 
     Both streams are reduced to their distinct keys before they are joined, so repeats reach neither the join's
-    state nor the table. If a run finishes a second time, its alerts follow the later ledger row. A run's state is
-    as large as its ruleset, and has no watermark because either side may be late by any time.
+    state nor the table. A run's state is as large as its ruleset, and has no watermark because either side may be
+    late by any time.
+
+    Alerts are upserted, so if a run finishes a second time its stored alerts follow the later ledger row. They stay in
+    the partition of the batch that brought the run's first alert, so new runs leave earlier partitions alone.
     """
 
     def __init__(self, runs: DataFrame, verdicts: DataFrame, store: FileStore, name: str = "run_alerts") -> None:
@@ -76,10 +94,17 @@ class RunAlerts:
         )
         failures = verdicts.where(FAILED).select("run_id", "rule_id")
         self._alerts = failures.dropDuplicates().join(finished.dropDuplicates(), "run_id")
-        self._table = BatchTable(store, name, self._alerts.schema.toDDL())
+        schema = f"{self._alerts.schema.toDDL()}, batch_id bigint"
+        self._table = KeyedTable(store, name, schema, "run_id", "batch_id")
 
     def start(self, trigger: Trigger = None) -> StreamingQuery:
-        return start_stream(self._alerts, self._table.write, self._table.store, self._table.name, trigger)
+        return start_stream(self._alerts, self._upsert, self._table.store, self._table.name, trigger)
 
     def read(self) -> DataFrame:
-        return self._table.current(["run_id", "rule_id"], "finished_at DESC")
+        return self._table.read().drop("batch_id")
+
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        alerts = materialize(derive(batch, batch_id=f"{batch_id}L"))
+        stored = Lookup(alerts.select("run_id").distinct(), ["run_id"]).join(self._table.read(), "left_semi")
+        merged = derive(alerts.unionByName(stored), batch_id="min(batch_id) OVER (PARTITION BY run_id)")
+        self._table.replace(first_per_group(merged, ["run_id", "rule_id"], "finished_at DESC"))

@@ -8,11 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tableaudit.operators.ordering import first_per_group
+from tableaudit.session import settings
 from tableaudit.sources.stores import FileStore
 
 # Arguments of `DataStreamWriter.trigger`. The default works off what has arrived and then stops.
 type Trigger = Mapping[str, object] | None
 
+# State without a watermark outgrows any heap. RocksDB keeps it on disk, and a batch saves only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landing_stream(
     spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None
@@ -30,9 +39,14 @@ def start_stream(
     trigger: Trigger,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume a stream. Its progress is saved beside its tables, since neither is of use alone."""
+    """Start or resume a stream. Its progress is saved beside its tables, since neither is of use alone.
+
+    The stream gets those settings of STATE_ON_DISK that the session leaves open.
+    """
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**(trigger or {"availableNow": True}))
-    return writer.start(outputMode=output_mode, checkpointLocation=f"{store.folder}/{name}.progress")
+    with settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}):
+        return writer.start(outputMode=output_mode, checkpointLocation=f"{store.folder}/{name}.progress")
 
 
 @dataclass(frozen=True)
@@ -54,6 +68,6 @@ class BatchTable:
         """Every row that was written, with its `batch_id`."""
         return self.store.read_or_empty(self.name, f"{self.schema}, batch_id bigint")
 
-    def current(self, key: Sequence[str], order: str = "batch_id DESC") -> DataFrame:
-        """The row that stands for each key: the last one written, unless `order` says otherwise."""
-        return first_per_group(self.read(), key, order).drop("batch_id")
+    def current(self, key: Sequence[str]) -> DataFrame:
+        """The row that stands for each key: the last one written."""
+        return first_per_group(self.read(), key, "batch_id DESC").drop("batch_id")

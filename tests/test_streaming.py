@@ -1,6 +1,7 @@
 """Each job is restarted for every delivery, and once made to replay a batch that it had already stored."""
 
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +74,8 @@ def test_keys_repeat_within_and_across_batches(landing, store):
     deliver((1, 5), (2, 99), (3, 30))
     catch_up_after_a_crash(job)
     assert_rows(job.read(), "id, occurrences, first_at, last_at", (1, 3, 5, 10), (2, 2, 20, 99))
+    state_files = {file.suffix for file in Path(store.folder, "repeated_keys.progress", "state").rglob("*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
 
 
 def test_the_gate_sends_every_row_to_exactly_one_table(landing, table, store, either_join):
@@ -118,6 +121,17 @@ def test_a_late_point_withdraws_and_adds_alerts(landing, store):
     )
 
 
+def test_points_that_come_in_order_need_no_stored_history(landing, store, monkeypatch):
+    stream, deliver = landing(METRICS)
+    job = alerts.MetricDrops(stream, store)
+    with monkeypatch.context() as patch:
+        patch.delattr(io.BatchTable, "read")
+        for day, value in enumerate((1.0, 0.5, 0.25), 1):
+            deliver(("A", "x", "Completeness", value, march(day)))
+            (catch_up_after_a_crash if day == 2 else catch_up)(job)
+    assert_rows(job.read(), "previous_value, metric_value", (1.0, 0.5), (0.5, 0.25))
+
+
 def test_an_alert_waits_for_both_sides_and_follows_the_latest_finish(landing, store):
     def run(run_id: str, status: str, hour: int | None) -> dict:
         return {"run_id": run_id, "dataset_name": "A", "status": status, "finished_at": hour and march(1, hour)}
@@ -139,3 +153,4 @@ def test_an_alert_waits_for_both_sides_and_follows_the_latest_finish(landing, st
     assert_rows(
         job.read(), "run_id, rule_id, run_status", ("slow", "r", "DONE"), ("quick", "", "DONE"), ("twice", "r", "DONE")
     )
+    assert store.read("run_alerts").count() == 3
