@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableaudit.functions.sql import quote
 
-# Built-in functions that call arbitrary Java methods, and so could write from inside a query.
-_CALLS_JAVA = re.compile(r"\b(?:try_reflect|reflect|java_method)`?\s*\(", re.IGNORECASE)
+# How a plan in JSON shows a call of an arbitrary Java method, which could write from inside a query. Inside a string
+# of the statement the quotes would be escaped.
+_JAVA_CALL = '"class":"org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection"'
 
 
 class QueryError(ValueError):
@@ -24,21 +25,25 @@ def run_query(
 ) -> DataFrame:
     """The result of one read-only query with `:name` parameters. Of `tables`, those that it names are opened.
 
-    The statement is put in parentheses, where Spark's own grammar allows nothing but a query. This guards
+    The statement must parse both on its own and in parentheses, where Spark's grammar allows nothing but a query.
+    Its resolved plan is then searched for Java calls, however they were spelled, before anything runs. This guards
     against mistakes. It is no sandbox: a query can read whatever the session can.
     """
-    if _CALLS_JAVA.search(statement):
-        raise QueryError("A read-only query may not call Java methods.")
+    statement = statement.strip().removesuffix(";")
     named = [name for name in tables if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE)]
-    query = f"(\n{statement.strip().removesuffix(';')}\n)"
+    query = f"(\n{statement}\n)"
     if named:
         # As common table expressions, the names are visible to this statement only.
         definitions = ", ".join(f"{quote(name)} AS (SELECT * FROM {{table{n}}})" for n, name in enumerate(named))
         query = f"WITH {definitions} {query.replace('{', '{{').replace('}', '}}')}"
     try:
+        spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
         frames = {f"table{n}": tables[name]() for n, name in enumerate(named)}
-        return spark.sql(query, dict(parameters or {}), **frames)
+        result = spark.sql(query, dict(parameters or {}), **frames)
     except ParseException as error:
         raise QueryError(f"The statement is not a single, well-formed, read-only query: {error}") from error
     except AnalysisException as error:
         raise QueryError(str(error)) from error
+    if _JAVA_CALL in result._jdf.queryExecution().analyzed().toJSON():
+        raise QueryError("A read-only query may not call Java methods.")
+    return result

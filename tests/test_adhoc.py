@@ -21,6 +21,7 @@ def test_a_query_keeps_its_order_and_may_hold_any_text(spark, query):
         (4, "{delete}; it's"), (3, "{delete}; it's")
     ]
     assert query("SELECT '{x}'").first()[0] == "{x}"
+    assert query("SELECT 'totals reflect (net) sales'").count() == 1
     assert not [view for view in spark.catalog.listTables() if view.isTemporary]
 
 
@@ -36,6 +37,10 @@ def test_a_query_keeps_its_order_and_may_hold_any_text(spark, query):
         "SELECT * FROM numbers) INSERT OVERWRITE DIRECTORY 'TARGET' USING csv (SELECT 1",
         "EXECUTE IMMEDIATE 'CREATE TABLE copy (n int)'",
         "BEGIN CREATE TABLE copy (n int); END",
+        "SELECT 1 a) UNION ALL (SELECT 2",
+        "SELECT reflect/**/('java.lang.Math', 'abs', -1)",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', -1)",
+        "SELECT (SELECT try_reflect('java.lang.Math', 'abs', -1)) FROM numbers",
         "SELECT java_method('java.lang.System', 'setProperty', 'a', 'b')",
     ],
 )
