@@ -11,8 +11,8 @@ LOSSLESS_JSON = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VERBATIM_DEPTH = 8
+# A string, a bracket or separator, or whatever lies between these.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:]++'
 
 
 def to_lossless_json(value: str) -> str:
@@ -56,15 +56,23 @@ def outermost_braces(text: str) -> str:
 def field_as_written(text: str, name: str) -> str:
     """The top-level field `name` of a JSON object: a string's decoded text, any other value as it was written.
 
-    Spark's parser respells numbers (1.50 as 1.5), so those are cut from the text itself. Only a document that
-    nests more than eight levels deep falls back to Spark's spelling.
+    Spark's parser respells numbers (1.50 as 1.5), so the value is cut from the text itself. One walk over the tokens
+    counts brackets, to any depth, and measures what lies before the field's colon and what lies after it.
     """
-    inside = rf'[^"\[\]{{}}]++|{_STRING}'
-    nested = rf"[\[{{](?:{inside})*+[\]}}]"
-    for _ in range(_VERBATIM_DEPTH - 1):
-        nested = rf"[\[{{](?:{inside}|{nested})*+[\]}}]"
-    member = rf'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|({nested}|[^\s,"\[{{}}]++))'
-    position = f"int(array_position(map_keys(fields), {name})) - 1"
-    written = f"get(regexp_extract_all({text}, {literal(member)}, 1), {position})"
-    parsed = f"fields[{name}]"
-    return let(f"IF({parsed} IS NULL, NULL, coalesce(nullif({written}, ''), {parsed}))", fields=json_fields(text))
+    colon = f"2 * array_position(map_keys(fields), {name}) - 1"
+    separates = "(seen.depth = 1 AND token IN (':', ',', '}'))"
+    step = record(
+        depth="seen.depth + int(token IN ('{', '[')) - int(token IN ('}', ']'))",
+        separators=f"seen.separators + int({separates})",
+        before="seen.before + IF(seen.separators < colon, length(token), 0)",
+        size=f"seen.size + IF(seen.separators = colon AND NOT {separates}, length(token), 0)",
+    )
+    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
+    start = record(depth="0", separators="0", before="0", size="0")
+    cut = f"btrim(substr({text}, seen.before + 1, seen.size), {literal(' \t\n\r')})"
+    value = let(
+        f"IF(startswith(written, '\"'), fields[{name}], written)",
+        colon=colon,
+        written=f"aggregate({tokens}, {start}, (seen, token) -> {step}, seen -> {cut})",
+    )
+    return let(f"IF(fields[{name}] IS NULL, NULL, {value})", fields=json_fields(text))

@@ -47,6 +47,12 @@ def let(body: str, /, **bindings: str) -> str:
     return body
 
 
+def first_by_key(entries: str) -> str:
+    """A map of each key's first value that isn't null, from a list of (key, value) `entries`."""
+    firsts = "filter(given, (entry, index) -> array_position(given.key, entry.key) = index + 1)"
+    return let(f"map_from_entries({firsts})", given=f"filter({entries}, entry -> entry.value IS NOT NULL)")
+
+
 def is_in(value: str, choices: list | tuple) -> str:
     """Whether `value` is one of the constants `choices`."""
     return f"({value} IN ({', '.join(map(literal, choices))}))" if choices else "false"

@@ -13,12 +13,15 @@ from tableaudit.functions.rule_fields import (
     is_supported,
     lacks_parameter,
 )
-from tableaudit.functions.sql import any_of, contains_term, labels_where, literal, record
+from tableaudit.functions.sql import any_of, contains_term, first_by_key, labels_where, literal, record
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import first_per_group, numbered
 
+# The id under which one of the `new_rules` is stored.
+NEW_RULE_ID = "left(sha2(to_json(struct(doc_id, position, identity)), 256), 32)"
+
 _LISTED_COLUMNS = [
     "rule_id", "dataset_name", "rule_type", "column_name", "level", "threshold", "min_value", "max_value",
     "allowed_values",
@@ -89,11 +92,13 @@ def audit_rules(rules: DataFrame, columns: ColumnIndex) -> DataFrame:
     )
 
 
-def review_rules(candidates: DataFrame, columns: ColumnIndex, must_be_complete: bool = False) -> DataFrame:
+def review_rules(
+    candidates: DataFrame, columns: ColumnIndex, must_be_complete: bool = False, heal: bool = True
+) -> DataFrame:
     """Heal the columns of rules in canonical form, and add `is_healed`, `is_invalid` and a `message` on both.
 
     A rule is invalid if its type is unsupported or its column can't be resolved. With `must_be_complete`, it is
-    also invalid without a column or a parameter that its type needs.
+    also invalid without a column or a parameter that its type needs. Without `heal`, no column is substituted.
     """
     flaws = {
         f"NOT {is_supported('rule_type')}": "format_string('Rule type %s is not supported.', rule_type)",
@@ -101,14 +106,15 @@ def review_rules(candidates: DataFrame, columns: ColumnIndex, must_be_complete:
     }
     if must_be_complete:
         parameters = {"allowed_values": "nullif(array_size(allowed_values), 0)"}
-        parameters |= dict.fromkeys(["referenced_table", "referenced_column"], "NULL")
+        parameters |= {name: _extra(candidates, name) for name in ("referenced_table", "referenced_column")}
         flaws["rule_type != 'SIZE_GREATER_THAN' AND nullif(column_name, '') IS NULL"] = "'No column is named.'"
         flaws[lacks_parameter("rule_type", parameters)] = "'A parameter is missing.'"
         flaws["rule_type = 'COMPLETENESS' AND threshold NOT BETWEEN 0 AND 1"] = "'The threshold is not a share.'"
+        flaws["min_value > max_value"] = "'The range is empty.'"
     healed = "is_misspelled AND resolved_column IS NOT NULL"
     notes = flaws | {healed: "format_string('Column %s was read as %s.', column_name, resolved_column)"}
     return derive(
-        columns.resolve(candidates),
+        columns.resolve(candidates, heal),
         column_name="coalesce(resolved_column, column_name)",
         is_healed=healed,
         is_invalid=f"{any_of(flaws)} IS TRUE",
@@ -132,11 +138,17 @@ def missing_default_rulesets(datasets: DataFrame, rulesets: DataFrame, created_b
     )
 
 
-def new_rules(candidates: DataFrame, rules: DataFrame) -> DataFrame:
-    """The first candidate, by `doc_id` and `position`, of each `identity` that no stored rule has.
+def unpacked(rules: DataFrame) -> DataFrame:
+    """Stored rules in the form of candidates: `allowed_values` as a list, `params` as a map, and its `pattern`."""
+    parsed = derive(rules, allowed_values=json_list("allowed_values"), params=json_fields("params_json"))
+    return derive(parsed, pattern="params['pattern']")
+
+
+def rule_identity(candidates: DataFrame) -> str:
+    """What makes two rules the same, as SQL: their dataset, type, column, level and parameters in canonical form.
 
-    An identity is the rule's dataset, type, column, level and parameters in canonical form. The pattern is part
-    of it if the candidates come from a dialect that has patterns.
+    The pattern is part of it if the candidates come from a dialect that has patterns, and a foreign key's parent if
+    they have `params`.
     """
     identity = {
         "dataset_name": "upper(dataset_name)",
@@ -149,22 +161,26 @@ def new_rules(candidates: DataFrame, rules: DataFrame) -> DataFrame:
         "allowed_values": "IF(array_size(allowed_values) > 0, sort_array(allowed_values), NULL)",
     }
     if "pattern" in candidates.columns:
-        identity["pattern"] = "pattern"
-    stored = derive(
-        rules, allowed_values=json_list("allowed_values"), pattern=f"{json_fields('params_json')}['pattern']"
-    )
-    contenders = derive(candidates, identity=record(**identity)).unionByName(
-        stored.selectExpr(f"{record(**identity)} AS identity"), allowMissingColumns=True
-    )
+        identity["pattern"] = _pattern(candidates)
+    if "params" in candidates.columns:
+        parent = "struct(upper(params['referenced_table']), lower(params['referenced_column']))"
+        identity["parent"] = f"IF({identity['rule_type']} = 'FOREIGN_KEY', {parent}, NULL)"
+    return record(**identity)
+
+
+def new_rules(candidates: DataFrame, rules: DataFrame) -> DataFrame:
+    """The first candidate, by `doc_id` and `position`, of each `identity` that no stored rule has."""
+    identity = rule_identity(candidates)
+    stored = unpacked(rules).selectExpr(f"{identity} AS identity")
+    contenders = derive(candidates, identity=identity).unionByName(stored, allowMissingColumns=True)
     # A stored rule has no document, so it comes first and keeps the candidates of its identity out.
     return first_per_group(contenders, ["identity"], "doc_id NULLS FIRST, position").where("doc_id IS NOT NULL")
 
 
 def as_stored_rules(added: DataFrame, created_by: str, now: datetime) -> DataFrame:
     """The output of `new_rules` as rows of the rules table, filed under each dataset's default ruleset."""
-    extras = {name: name for name in ("pattern", "explanation") if name in added.columns}
     return added.selectExpr(
-        "left(sha2(to_json(struct(doc_id, position, identity)), 256), 32) AS rule_id",
+        f"{NEW_RULE_ID} AS rule_id",
         f"{default_ruleset_id('dataset_name')} AS ruleset_id",
         "dataset_name",
         "rule_type",
@@ -174,6 +190,24 @@ def as_stored_rules(added: DataFrame, created_by: str, now: datetime) -> DataFra
         "min_value",
         "max_value",
         "IF(array_size(allowed_values) > 0, to_json(allowed_values), NULL) AS allowed_values",
-        f"to_json({record(**extras, created_by=literal(created_by))}) AS params_json",
+        f"{packed_parameters(added, created_by=literal(created_by))} AS params_json",
         f"{literal(now)} AS created_at",
     )
+
+
+def packed_parameters(candidates: DataFrame, /, **more: str) -> str:
+    """A candidate's pattern, explanation, `params` and the SQL `more` as one JSON object without nulls, as SQL."""
+    explanation = "explanation" if "explanation" in candidates.columns else "NULL"
+    own = {"pattern": _pattern(candidates), "explanation": explanation, **more}
+    entries = f"map_entries(map({', '.join(f'{literal(name)}, string({sql})' for name, sql in own.items())}))"
+    if "params" in candidates.columns:
+        entries = f"concat({entries}, coalesce(map_entries(params), array()))"
+    return f"to_json({first_by_key(entries)})"
+
+
+def _extra(candidates: DataFrame, name: str) -> str:
+    return f"params[{literal(name)}]" if "params" in candidates.columns else "string(NULL)"
+
+
+def _pattern(candidates: DataFrame) -> str:
+    return f"coalesce({'pattern' if 'pattern' in candidates.columns else 'NULL'}, {_extra(candidates, 'pattern')})"

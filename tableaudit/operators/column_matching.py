@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from tableaudit.operators.frames import derive
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import first_per_group
-from tableaudit.session import materialize_measuring
 
 # In percent, so that a similarity of exactly 0.6 is decided in whole numbers.
 MIN_SIMILARITY = 60
@@ -30,8 +29,8 @@ class ColumnIndex:
         """Add to rows with `dataset_name` and `column_name` the `known_column` of that name in any case, or null."""
         return self._known.join(derive(rows, column_key="lower(column_name)"), "left")
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """Like `find`, but a name that isn't known is matched to the most similar one.
+    def resolve(self, rows: DataFrame, heal: bool = True) -> DataFrame:
+        """Like `find`, but with `heal` a name that isn't known is matched to the most similar one.
 
         `is_misspelled` is true for a name that is neither null, empty nor known. `resolved_column` is the known
         or the most similar column in its stored spelling, with ties going to the smallest name, and `similarity`
@@ -40,9 +39,8 @@ class ColumnIndex:
         judged = derive(self.find(rows), is_misspelled="coalesce(column_key != '', false) AND known_column IS NULL")
         in_reach = f"length(column_key) <= {self._known.measured['longest'] * 100 // MIN_SIMILARITY}"
         names = judged.where(f"is_misspelled AND {in_reach}").select(_NAME).distinct()
-        misspelled, found = materialize_measuring(names, names="count(1)")
-        if found["names"]:
-            matched = Lookup(_closest(misspelled, self._known.table), _NAME).join(judged, "left")
+        if heal and (misspelled := Lookup(names, _NAME)).row_count:
+            matched = Lookup(_closest(misspelled.table, self._known.table), _NAME).join(judged, "left")
         else:
             matched = derive(judged, closest_column="string(NULL)", similarity="double(NULL)")
         return derive(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from tableaudit.functions.json_text import json_fields
 from tableaudit.operators.catalog import effective_rules
-from tableaudit.operators.frames import summarize, union_all
+from tableaudit.operators.frames import derive, union_all
+from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.run_history import newest_per_dataset, run_states
-from tableaudit.session import map_concurrently, materialize, materialize_measuring
+from tableaudit.session import materialize
 
 _PATH = ["dataset_name", "upstream_dataset", "upstream_run_id"]
 
@@ -29,20 +30,13 @@ def upstream_failures(edges: DataFrame, failing: DataFrame) -> DataFrame:
 
     A breadth-first search runs downstream from all failing datasets at once, so it only ever holds pairs that
     are part of the answer. It ends when a step finds nothing new, however long the chains and whatever the cycles.
-    Both sides of a step's join are plain tables, which lets adaptive execution split a much-used parent.
+    The children of a much-used parent are spread over several tasks.
     """
-    sources = failing.selectExpr(
-        "dataset_name", "dataset_name AS upstream_dataset", "run_id AS upstream_run_id", "0 AS hops"
-    )
-    edges = edges.withColumnRenamed("parent", "dataset_name")
-    edges, *levels = map_concurrently(edges.sparkSession, materialize, [edges, sources])
-    while True:
-        hops = len(levels)
-        reached = levels[-1].join(edges, "dataset_name")
-        reached = reached.selectExpr("child AS dataset_name", *_PATH[1:], f"{hops} AS hops")
-        unseen = summarize(union_all([reached, *levels]), _PATH, hops="min(hops)").where(f"hops = {hops}")
-        frontier, found = materialize_measuring(unseen, pairs="count(1)")
-        if not found["pairs"]:
-            paths = union_all(levels).where("hops > 0")
-            return paths.select("dataset_name", "upstream_dataset", "hops", "upstream_run_id")
-        levels.append(frontier)
+    sources = failing.selectExpr("dataset_name", "dataset_name AS upstream_dataset", "run_id AS upstream_run_id")
+    edges = materialize(edges.withColumnRenamed("parent", "dataset_name"))
+    frontier, levels = Lookup(sources, ["dataset_name"]), []
+    while frontier.row_count or not levels:
+        levels.append(derive(frontier.table, hops=str(len(levels))))
+        reached = frontier.join(edges).selectExpr("child AS dataset_name", *_PATH[1:]).distinct()
+        frontier = Lookup(reached.join(union_all(levels), _PATH, "left_anti"), ["dataset_name"])
+    return union_all(levels).where("hops > 0").select("dataset_name", "upstream_dataset", "hops", "upstream_run_id")

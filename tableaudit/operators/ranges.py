@@ -46,6 +46,7 @@ def clipped_ranges(
     Columns: the key, value_count, rounds (those that discarded something), outliers, min_value, max_value and
     mean. The table is read once, into a count per group and value. Most groups then do all their passes inside one
     task. One with too many different values is never gathered: each of its passes runs over the cluster.
+    A pass first scales its values down by a power of two, which rounds nothing and keeps squares from overflowing.
     """
     if deviations <= 1:
         raise ValueError("Within one standard deviation, clipping can discard every value of a group.")
@@ -77,15 +78,17 @@ def _clip_in_task(values: DataFrame, deviations: float) -> DataFrame:
             passes = np.zeros(len(batch), np.int32)
             while True:
                 kept = np.bincount(group, weight)
-                mean = np.bincount(group, weight * value) / kept
-                distance = np.abs(value - mean[group])
+                starts = np.searchsorted(group, np.arange(len(batch)))
+                scale = np.ldexp(1.0, -np.frexp(np.maximum.reduceat(np.abs(value), starts))[1].clip(0))
+                scaled = value * scale[group]
+                mean = np.bincount(group, weight * scaled) / kept
+                distance = np.abs(scaled - mean[group])
                 deviation = np.sqrt(np.bincount(group, weight * distance**2) / kept)
-                discarded = distance > deviations * deviation[group] + CLIP_TOLERANCE
+                discarded = distance > (deviations * deviation + CLIP_TOLERANCE * scale)[group]
                 if not discarded.any():
                     break
                 passes[np.unique(group[discarded])] += 1
                 group, value, weight = group[~discarded], value[~discarded], weight[~discarded]
-            starts = np.searchsorted(group, np.arange(len(batch)))
             yield pa.record_batch(
                 {
                     "_group": batch["_group"],
@@ -94,7 +97,7 @@ def _clip_in_task(values: DataFrame, deviations: float) -> DataFrame:
                     "rounds": passes,
                     "min_value": np.minimum.reduceat(value, starts),
                     "max_value": np.maximum.reduceat(value, starts),
-                    "mean": mean,
+                    "mean": mean / scale,
                 }
             )
 
@@ -108,24 +111,26 @@ def _clip_across_tasks(values: DataFrame, deviations: float) -> list[DataFrame]:
     """What remains of a group is always an interval, so a pass hands on a few numbers per group and no rows."""
 
     def stays(value: str) -> str:
-        return f"abs({value} - mean) <= {literal(deviations)} * deviation + {literal(CLIP_TOLERANCE)}"
+        return f"abs({value} * scale - mean) <= {literal(deviations)} * deviation + {literal(CLIP_TOLERANCE)} * scale"
 
     settled = f"({stays('min_value')} AND {stays('max_value')})"
     remains = f"NOT {settled} AND value BETWEEN min_value AND max_value AND {stays('value')}"
     results, remaining = [], values
     for passes in count():
-        means = Lookup(summarize(remaining, ["_group"], mean="sum(weight * value) / sum(weight)"), ["_group"])
+        scale = "pow(0.5D, ceil(log2(greatest(max(abs(value)), 1))))"
+        mean = f"sum(weight * (value / {2**64}D)) / sum(weight) * ({2**64}D * {scale})"
+        means = Lookup(summarize(remaining, ["_group"], scale=scale, mean=mean), ["_group"])
         moments = summarize(
             means.join(remaining, null_safe=True),
-            ["_group", "value_count", "mean"],
+            ["_group", "value_count", "scale", "mean"],
             kept="sum(weight)",
             rounds=str(passes),
             min_value="min(value)",
             max_value="max(value)",
-            deviation="sqrt(sum(weight * (value - mean) * (value - mean)) / sum(weight))",
+            deviation="sqrt(sum(weight * (value * scale - mean) * (value * scale - mean)) / sum(weight))",
         )
         groups = Lookup(moments, ["_group", "value_count"], unsettled=f"count_if(NOT {settled})")
-        results.append(groups.table.where(settled).drop("deviation"))
+        results.append(derive(groups.table.where(settled), mean="mean / scale").drop("scale", "deviation"))
         if not groups.measured["unsettled"]:
             return results
         remaining = groups.join(values, null_safe=True).where(remains).select(values.columns)

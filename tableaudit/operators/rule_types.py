@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableaudit.functions.sql import literal, quote
 from tableaudit.operators.frames import derive
@@ -13,6 +14,8 @@ from tableaudit.operators.frames import derive
 # Terms are hashed, so the model has the same size whatever the vocabulary.
 FEATURES = 2**14
 SMOOTHING = 0.1
+# Only the most frequent labels are learned, so that junk types in a log can't grow the model beyond 13 MB.
+MAX_LABELS = 100
 
 _WORD = r"[\p{L}\p{N}_]+|#|%"
 _NUMBER = r"\b[0-9]+(\.[0-9]+)?\b"
@@ -36,7 +39,8 @@ class RuleTypeClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, text: str, label: str) -> Self:
-        labels = sorted(row[0] for row in examples.select(quote(label)).distinct().collect())
+        counts = examples.selectExpr(f"{quote(label)} AS label").groupBy("label").count()
+        labels = sorted(row.label for row in counts.orderBy(F.desc("count"), "label").take(MAX_LABELS))
         if len(labels) < 2:
             return cls(labels, None)
         indexed = derive(examples, _label=f"double(array_position({literal(labels)}, {quote(label)}) - 1)")
@@ -49,7 +53,7 @@ class RuleTypeClassifier:
             smoothing=SMOOTHING,
             modelType="complement",
         )
-        return cls(labels, learner.fit(_with_features(indexed, text)))
+        return cls(labels, learner.fit(_with_features(indexed.where("_label >= 0"), text)))
 
     def predict(self, df: DataFrame, text: str, name: str) -> DataFrame:
         """Add the most likely label for the column `text` as `name`. It is null if there were no examples."""

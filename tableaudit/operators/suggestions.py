@@ -4,19 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tableaudit.functions.fields import is_nested, is_text
+from tableaudit.functions.fields import is_text
 from tableaudit.functions.numbers import finite_or_null
 from tableaudit.functions.rule_fields import canonical_level, canonical_type
 from tableaudit.functions.sql import is_in, literal, quote, record
+from tableaudit.operators.catalog import unpacked
 from tableaudit.operators.checks import EXTREME_TYPES, check_table
 from tableaudit.operators.frames import derive, summarize, union_all
 from tableaudit.operators.ordering import top_per_group
 from tableaudit.operators.profiling import column_statistics, value_frequencies
 from tableaudit.rules import Rule
-from tableaudit.session import materialize_measuring
 
 MIN_COMPLETENESS_PERCENT = 80
 MAX_DOMAIN_VALUES = 10
+WITNESS_ROWS = 2000
 DIGITS_PATTERN = "^[+-]?[0-9]+$"
 
 _UNUSED_PARAMETERS = {
@@ -31,27 +32,19 @@ _UNUSED_PARAMETERS = {
 def suggest_rules(df: DataFrame) -> DataFrame:
     """One row per column and rule type that `df` supports as it is now. Every proposal passes on `df`.
 
-    One scan settles completeness, ranges and patterns. Uniqueness and domains are then judged exactly, on the
-    columns for which the estimated distinct count doesn't rule them out by a factor of two. That is over sixty
-    standard errors of the sketch, and spares shuffling the values of all the other columns.
+    One scan settles completeness, ranges and patterns. Uniqueness and domains are judged exactly, on all rows. A
+    column is only spared that shuffle on proof: a repeat, or an eleventh value, among the first WITNESS_ROWS rows.
     """
-    needed = ["row_count", "non_null_rows", "distinct_sketch", "n_integral", "non_finite_values", "minimum", "maximum"]
-    estimated = derive(column_statistics(df, needed), estimate="hll_sketch_estimate(distinct_sketch)")
-    text = is_in("column_name", [field.name for field in df.schema if is_text(field)])
-    nested = is_in("column_name", [field.name for field in df.schema if is_nested(field)])
-    profile, shortlists = materialize_measuring(
-        estimated.where("non_null_rows > 0").drop("distinct_sketch"),
-        keys=f"collect_list(IF(NOT {nested} AND 2 * estimate >= non_null_rows, column_name, NULL))",
-        categories=f"collect_list(IF({text} AND estimate <= {2 * MAX_DOMAIN_VALUES}, column_name, NULL))",
-    )
-    proposals = [_from_profile(profile, text)]
-    if shortlists["keys"]:
-        frequencies = value_frequencies(df.select(*map(quote, shortlists["keys"])))
-        proposals.append(
-            _propose(frequencies, _proposal("UNIQUENESS", "max_repeats = 1", "ERROR", "No value repeats."))
-        )
-    if shortlists["categories"]:
-        proposals.append(_domains(df, shortlists["categories"]))
+    needed = ["row_count", "non_null_rows", "n_integral", "non_finite_values", "minimum", "maximum"]
+    texts = [field.name for field in df.schema if is_text(field)]
+    proposals = [_from_profile(column_statistics(df, needed).where("non_null_rows > 0"), is_in("column_name", texts))]
+    seen = value_frequencies(df.limit(WITNESS_ROWS)).collect()
+    if keys := [row.column_name for row in seen if row.max_repeats <= 1]:
+        unique = _proposal("UNIQUENESS", "max_repeats = 1", "ERROR", "No value repeats.")
+        proposals.append(_propose(value_frequencies(df.select(*map(quote, keys))), unique))
+    few_values = {row.column_name for row in seen if row.distinct_count <= MAX_DOMAIN_VALUES}
+    if categories := [name for name in texts if name in few_values]:
+        proposals.append(_domains(df, categories))
     return union_all(proposals)
 
 
@@ -112,6 +105,26 @@ def soften_rules(rules: DataFrame, failures: DataFrame) -> DataFrame:
     )
 
 
+def suggested_proposals(suggestions: DataFrame) -> DataFrame:
+    """The output of `suggest_rules` with a `table_name`, as proposals for `RuleCatalog.adopt`."""
+    return derive(
+        suggestions,
+        source="'suggested'",
+        proposal_id="concat_ws('.', table_name, column_name, rule_type)",
+        dataset_name="upper(table_name)",
+    ).drop("table_name")
+
+
+def refined_proposals(softened: DataFrame, rules: DataFrame) -> DataFrame:
+    """The output of `soften_rules` as proposals for `RuleCatalog.adopt`, completed from the rules they soften."""
+    originals = unpacked(rules).select("rule_id", "rule_type", "column_name", "allowed_values", "pattern", "params")
+    return derive(
+        softened.join(originals, "rule_id").withColumnRenamed("rule_id", "proposal_id"),
+        source="'refined'",
+        explanation="format_string('A softer version of rule %s, which failed in its latest run.', proposal_id)",
+    )
+
+
 def _from_profile(profile: DataFrame, is_text_column: str) -> DataFrame:
     percent = "non_null_rows * 100 DIV row_count"
     return _propose(

@@ -107,6 +107,8 @@ def test_fields_are_read_as_they_were_written(table):
         "PRICE": None,
         None: None,
     }
+    cases["deep"] = "[{\"a\": " * 50 + "1.0" + "}]" * 50
+    document = f'{{"deep": {cases["deep"]}, {document[1:]}'
     rows = table("text string, name string", *((document, name) for name in cases), ("[1]", "list"), ("{", "cut"))
     values = rows.selectExpr("name", f"{field_as_written('text', 'name')} AS value")
     assert_rows(values, "name, value", *cases.items(), ("list", None), ("cut", None))

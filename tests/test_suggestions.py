@@ -117,6 +117,7 @@ def test_clipping_is_the_same_inside_a_task_and_across_tasks(table, max_values_i
         "equal": [0.1] * 40,
         "exactly on the limit": [0.0] * 9 + [10.0],
         "ladder": [1.0] * 20 + [10.0**power for power in range(1, 6)],
+        "too large to square": [*map(float, range(30)), 1e200, -1e308],
         None: [chance.lognormvariate(5, 1) for _ in range(300)],
     }
     rows = table(
@@ -128,6 +129,18 @@ def test_clipping_is_the_same_inside_a_task_and_across_tasks(table, max_values_i
     )
 
 
+def test_keys_and_domains_are_judged_on_all_rows(spark):
+    last = 3 * suggestions.WITNESS_ROWS
+    rows = spark.range(0, last + 1, 1, 1).selectExpr(
+        "id",
+        f"id % {last} AS repeats_late",
+        f"string(IF(id = {last}, 10, id % 10)) AS grows_late",
+        "string(id % 10) AS ten",
+    )
+    proposals = suggestions.suggest_rules(rows).where("rule_type IN ('UNIQUENESS', 'DOMAIN')")
+    assert_rows(proposals, "column_name, rule_type", ("id", "UNIQUENESS"), ("ten", "DOMAIN"))
+
+
 def test_product_ranges_equal_clipping_each_product_alone(spark, sf_dir):
     expected = [(key, *clip(values)) for key, values in finite_amounts(sf_dir, "product_id").items() if key is not None]
     assert_rows(insights.suggest_range_clipped(spark, sf_dir), f"product_id, {CLIPPED}", *expected)
