@@ -22,7 +22,6 @@ _FAILURE_DETAILS = {
     "constraint_message": "Message",
     "metric_name": "Metric",
     "metric_value": "Value",
-    "verdicts": "Verdicts",
 }
 _PAGE = """<!DOCTYPE html>
 <html lang="en">
@@ -45,19 +44,21 @@ th, td { border: 1px solid #ccc; padding: 0.3em 0.8em; text-align: left }
 </html>"""
 
 
-def report_pages(overviews: DataFrame, failures: DataFrame) -> DataFrame:
+def report_pages(overviews: DataFrame, failures: DataFrame, fold_repeats: bool = True) -> DataFrame:
     """Each report's dataset_name, run_id and `page`.
 
-    Equal failures are counted and shown once, so a page is as long as the ruleset and no longer.
+    With `fold_repeats`, equal failures are counted and shown once, so a page is as long as the ruleset and no longer.
+    Otherwise each has a table row of its own.
     """
+    details = _FAILURE_DETAILS | ({"verdicts": "Verdicts"} if fold_repeats else {})
+    rows = _row(details) if fold_repeats else f"repeat({_row(details)}, int(verdicts))"
     distinct = summarize(failures, failures.columns, verdicts="count(1)")
-    listed = summarize(
-        distinct, ["run_id"], lines=f"array_join(sort_array(collect_list({_row(_FAILURE_DETAILS)})), '')"
-    )
+    listed = summarize(distinct, ["run_id"], lines=f"array_join(sort_array(collect_list({rows})), '')")
+    table = f"concat('<table>', {_headings(details.values())}, lines, '</table>')"
     parts = [
         *map(_escaped, ["dataset_name", "run_id", "started_at"]),
         f"concat({_headings(_TOTALS.values())}, {_row(_TOTALS)})",
-        f"coalesce(concat('<table>', {_headings(_FAILURE_DETAILS.values())}, lines, '</table>'), '<p>None.</p>')",
+        f"coalesce({table}, '<p>No failed constraints</p>')",
     ]
     pages = derive(
         overviews.join(listed, "run_id", "left"), page=f"format_string({literal(_PAGE)}, {', '.join(parts)})"
@@ -65,6 +66,11 @@ def report_pages(overviews: DataFrame, failures: DataFrame) -> DataFrame:
     return pages.select("dataset_name", "run_id", "page")
 
 
+def listed_failures(page: str) -> str:
+    """The number of failures that a page lists, as SQL. Its only other row of data has the totals."""
+    return f"regexp_count({page}, '<tr><td>') - 1L"
+
+
 def _headings(titles: Iterable[str]) -> str:
     return literal(f"<tr>{''.join(f'<th>{title}</th>' for title in titles)}</tr>")
 

@@ -16,6 +16,7 @@ from tableaudit.operators.run_history import (
 )
 from tableaudit.schemas import RUNS, SCHEMAS
 from tableaudit.sources.keyed_table import KeyedTable
+from tableaudit.sources.page_folder import PageFolder
 from tableaudit.sources.stores import FileStore
 
 # A report is one row with its overview and one row per failure, in one table so that they are replaced together.
@@ -61,8 +62,11 @@ class Reports:
 
     def publish(self, runs: DataFrame, verdicts: DataFrame, dataset_name: str | None = None) -> None:
         """Replace the report of one dataset, named in any case, or of every dataset that has verdicts."""
-        states = latest_runs(runs, verdicts)
-        if dataset_name is not None:
+        if dataset_name is None:
+            states = latest_runs(runs, verdicts)
+        else:
+            own = Lookup(runs.where(_is_named(dataset_name)).select("run_id").distinct(), ["run_id"])
+            states = latest_runs(own.join(runs, "left_semi"), own.join(verdicts, "left_semi"))
             states = states.where(_is_named(dataset_name))
         latest = Lookup(states.drop("message"), ["run_id"])
         header = ["dataset_name", "run_id"]
@@ -81,8 +85,12 @@ class Reports:
     def failures(self, dataset_name: str | None = None) -> DataFrame:
         return self._section("failure", dataset_name)
 
-    def pages(self, dataset_name: str | None = None) -> DataFrame:
-        return report_pages(self.overview(dataset_name), self.failures(dataset_name))
+    def pages(self, dataset_name: str | None = None, fold_repeats: bool = True) -> DataFrame:
+        return report_pages(self.overview(dataset_name), self.failures(dataset_name), fold_repeats)
+
+    def store_pages(self, folder: str, dataset_name: str | None = None) -> None:
+        """Write the published report of one dataset, or of each, as an HTML file that lists every failure."""
+        PageFolder(self._table.store.spark, folder).write(self.pages(dataset_name, fold_repeats=False))
 
     def _section(self, section: str, dataset_name: str | None) -> DataFrame:
         rows = self._table.read().where(f"{section} IS NOT NULL")

@@ -7,17 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tableaudit.functions.sql import literal
 from tableaudit.functions.times import epoch_millis
 from tableaudit.operators.batches import with_day
-from tableaudit.operators.frames import summarize
+from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.metric_history import wide_profiles
-from tableaudit.operators.run_history import FAILED
+from tableaudit.operators.pages import listed_failures
+from tableaudit.operators.run_history import FAILED, run_states
 from tableaudit.plans.loading import DeliveryTable, quarantine
 from tableaudit.plans.profiling import profile_datasets
 from tableaudit.plans.reporting import CurrentRuns, Reports
 from tableaudit.plans.sweep import sweep
 from tableaudit.plans.validation import BATCH_DATE, Validation, validate_datasets
-from tableaudit.queries.retail import DATA_TABLES, FIRST_DAY, LAST_DAY, PEAK_DAY, open_registry, read, read_each
+from tableaudit.queries.retail import (
+    DATA_TABLES,
+    FIRST_DAY,
+    HOLDOUT_START,
+    LAST_DAY,
+    PEAK_DAY,
+    open_registry,
+    read,
+    read_each,
+)
 from tableaudit.schemas import METRICS, RUNS, VERDICTS
+from tableaudit.session import materialize
 from tableaudit.sources.history import History
+from tableaudit.sources.page_folder import PageFolder, page_path
 from tableaudit.sources.stores import scratch_store
 
 
@@ -124,3 +136,26 @@ def render_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     reports = Reports(scratch_store(spark, "reports"))
     reports.publish(*read_each(spark, sf_dir, RUNS, VERDICTS))
     return reports.pages()
+
+
+def store_report_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep a folder of report pages current: publish before March, and again at the end. Returns the stored pages."""
+    runs, verdicts = read_each(spark, sf_dir, RUNS, VERDICTS)
+    store = scratch_store(spark, "reports")
+    reports, folder = Reports(store), f"{store.folder}/pages"
+
+    def publish(ledger: DataFrame) -> DataFrame:
+        reports.publish(ledger, verdicts)
+        reports.store_pages(folder)
+        return materialize(reports.overview().select("dataset_name", "run_id"))
+
+    earlier = publish(run_states(runs).where(f"started_at < {literal(HOLDOUT_START)}")).toDF("dataset_name", "earlier")
+    latest = derive(publish(runs), path=page_path("dataset_name")).join(earlier, "dataset_name", "left")
+    return latest.join(PageFolder(spark, folder).read(), "path").selectExpr(
+        "dataset_name",
+        "run_id",
+        "nullif(earlier, run_id) AS replaced_run_id",
+        "path",
+        f"{listed_failures('page')} AS listed_failures",
+        "page",
+    )

@@ -14,7 +14,7 @@ from tableaudit.operators.defects import Defect, Spike, inject, keys_after
 from tableaudit.operators.drill import drill
 from tableaudit.operators.frames import derive, union_labelled
 from tableaudit.operators.generators import PAYMENT_METHODS
-from tableaudit.plans import generation
+from tableaudit.plans import generation, seeding
 from tableaudit.plans.generation import DIMENSION_KEYS, FACT_TABLE
 from tableaudit.queries.retail import AS_OF, read, read_each
 from tableaudit.rules import Rule
@@ -149,6 +149,20 @@ def generate_daily_increment(spark: SparkSession, sf_dir: str, batch_date: date
     )
 
 
+def seed_uuid_warehouse(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
+    """Store a dirty star schema with UUID keys, with as many sales as the fact table has. Returns all its rows."""
+    sales, store = read(spark, sf_dir, FACT_TABLE).count(), scratch_store(spark, "uuid-warehouse")
+    seeding.UuidWarehouse(sales, max(100, sales // 100), AS_OF, seed).write(store)
+    rows = store.read(FACT_TABLE).selectExpr(f"'{FACT_TABLE}' AS table_name", "sale_id AS id", "*")
+    dimensions = {
+        table: store.read(table).select(DIMENSION_KEYS[table], label).toDF("id", "label")
+        for table, (label, _) in seeding.LABELS.items()
+    }
+    return rows.unionByName(union_labelled(dimensions, "table_name"), allowMissingColumns=True).select(
+        "table_name", "id", "label", "customer_id", "product_id", "store_id", "amount", "sale_ts"
+    )
+
+
 def _corrupt_sales(spark: SparkSession, sf_dir: str, *applied: Defect, **details: str) -> DataFrame:
     columns = [column for defect in applied for column in defect.changes]
     return _before_and_after(read(spark, sf_dir, FACT_TABLE), "sale_id", columns, *applied, **details)

@@ -9,7 +9,7 @@ from tableaudit.functions.draws import Draws
 from tableaudit.operators import generators
 from tableaudit.operators.checks import check_tables
 from tableaudit.operators.diagnostics import row_problems
-from tableaudit.plans import generation
+from tableaudit.plans import generation, seeding
 from tableaudit.queries import synthetic
 from tableaudit.queries.checks import SALE_PROBLEMS
 from tableaudit.queries.retail import AS_OF, standard_rules
@@ -130,3 +130,22 @@ def test_a_daily_increment_uses_old_and_new_keys(spark, sf_dir):
     for row in sales:
         assert row.new_keys == sum(row[key] > last for key, last in greatest.items())
         assert row.sale_timestamp.date() == AS_OF.date() and 20 <= row.total_amount <= 20_000
+
+
+def test_the_uuid_warehouse_has_its_defects_at_their_rates(spark, sf_dir):
+    rows = synthetic.seed_uuid_warehouse(spark, sf_dir).collect()
+    tables = {row.id: row.table_name for row in rows}
+    assert len(tables) == len(rows) and all(str(uuid.UUID(key)) == key for key in tables)
+    for name, (_, values) in seeding.LABELS.items():
+        shares = dict.fromkeys(values, 0.97 / len(values)) | {None: 0.03}
+        assert_shares([row.label for row in rows if row.table_name == name], shares)
+
+    sales, parents = [row for row in rows if row.table_name == "fact_sales"], generation.DIMENSION_KEYS
+    orphans = [tuple(name for name, key in parents.items() if tables.get(row[key]) != name) for row in sales]
+    assert_shares(orphans, {(): 0.93} | {(name,): 0.07 / 3 for name in parents})
+    assert_share(sum(row.amount >= 100_000 and row.amount.is_integer() for row in sales), len(sales), 0.05)
+    assert all(20 <= row.amount <= 20_000 or 100_000 <= row.amount <= 1_000_000 for row in sales)
+    ahead = [row.sale_ts - AS_OF for row in sales if row.sale_ts >= AS_OF]
+    assert_share(len(ahead), len(sales), 0.03)
+    assert all(1 <= span.days <= 365 and not span.seconds for span in ahead)
+    assert min(row.sale_ts for row in sales) >= AS_OF.replace(year=AS_OF.year - 2)

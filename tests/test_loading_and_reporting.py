@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from tableaudit.plans.loading import DeliveryTable, load_landing_files
 from tableaudit.plans.reporting import CurrentRuns, Reports
-from tableaudit.queries.jobs import render_quality_report
+from tableaudit.queries.jobs import render_quality_report, store_report_pages
 from tableaudit.queries.jobs_sql import PUBLISH_QUALITY_REPORT_SQL
 from tableaudit.schemas import RUNS, VERDICTS
+from tableaudit.sources.page_folder import PageFolder
 from tests.comparison import duckdb_rows
 from tests.helpers import assert_rows, assert_same_table, march, physical_plan
 
@@ -126,3 +127,26 @@ def test_every_page_accounts_for_all_failures_of_its_run(spark, sf_dir):
         counts = ElementTree.fromstring(row.page).findall("body/table[2]/tr/td[last()]")
         shown[row.run_id] = sum(int(cell.text) for cell in counts)
     assert shown == {row["run_id"]: row["failed_checks"] for row in duckdb_rows(sf_dir, PUBLISH_QUALITY_REPORT_SQL)}
+
+
+def test_a_stored_page_is_replaced_whole_and_never_leaves_its_folder(spark, table, tmp_path):
+    folder = PageFolder(spark, str(tmp_path / "pages"))
+    assert folder.read().count() == 0
+    folder.write(table("dataset_name string, page string", ("_A", "long first é"), ("_a", "other"), ("../B", "odd")))
+    folder.write(table("dataset_name string, page string", ("_A", "second é")))
+    assert (tmp_path / "pages" / "_a" / "latest.html").read_text("utf-8") == "second é\n"
+    assert_rows(folder.read(), "page", ("second é\n",), ("other\n",), ("odd\n",))
+    assert len(list(tmp_path.iterdir())) == 1 and len(list((tmp_path / "pages").iterdir())) == 3
+
+
+def test_stored_pages_list_every_failure_of_the_latest_runs(spark, sf_dir):
+    pages = store_report_pages(spark, sf_dir).collect()
+    reports = duckdb_rows(sf_dir, PUBLISH_QUALITY_REPORT_SQL)
+    assert {(row.path, row.run_id, row.listed_failures) for row in pages} == {
+        (f"{row['dataset_name'].lower()}/latest.html", row["run_id"], row["failed_checks"]) for row in reports
+    }
+    assert any(row.replaced_run_id for row in pages)
+    for row in pages:
+        assert row.run_id in row.page and not (row.replaced_run_id and row.replaced_run_id in row.page)
+        assert len(ElementTree.fromstring(row.page).findall("body/table[2]/tr[td]")) == row.listed_failures
+        assert ("No failed constraints" in row.page) == (row.listed_failures == 0)
