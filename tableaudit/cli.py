@@ -15,23 +15,27 @@ from typing import Any, Self
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
+from tableaudit.functions.sql import literal
 from tableaudit.functions.times import midnight, utc_now
-from tableaudit.operators.authoring import LearnedAuthor, author_rules
+from tableaudit.operators.authoring import PhrasebookAuthor, author_rules
 from tableaudit.operators.checks import check_tables
 from tableaudit.operators.column_matching import ColumnIndex
-from tableaudit.operators.frames import local_table
+from tableaudit.operators.frames import derive, local_table
 from tableaudit.operators.metric_history import known_columns
 from tableaudit.operators.rule_documents import log_entries
-from tableaudit.operators.suggestions import suggest_rules
+from tableaudit.operators.suggestions import suggest_rules, suggested_proposals
 from tableaudit.plans import generation
 from tableaudit.plans.adhoc import QueryError, run_query
 from tableaudit.plans.loading import quarantine
 from tableaudit.plans.profiling import profile_datasets
 from tableaudit.plans.reporting import Reports
+from tableaudit.plans.rule_files import read_rule_file, run_rule_files
 from tableaudit.plans.rule_intake import RuleCatalog, export_configs
+from tableaudit.plans.seeding import UuidWarehouse
 from tableaudit.plans.sweep import sweep
 from tableaudit.plans.validation import Validation, validate_datasets
-from tableaudit.rules import rules_from_config, rules_from_constraints
+from tableaudit.plans.vetting import LiveSchemas
+from tableaudit.rules import rules_from_constraints
 from tableaudit.schemas import BAD_ROWS, DATASETS, METRICS, RULE_DOCUMENTS, RULES, RULESETS, RUNS, VERDICTS
 from tableaudit.session import build_session
 from tableaudit.sources.history import History, Run
@@ -110,9 +114,10 @@ def _sweep(stores: Stores, options: argparse.Namespace) -> list[Run]:
 
 
 def _report(stores: Stores, options: argparse.Namespace) -> DataFrame:
-    """Publish the latest report of one dataset, or of all."""
+    """Publish the latest report of one dataset, or of all, as a table and as HTML files under pages/."""
     reports = Reports(stores.output)
     reports.publish(stores.history.read(RUNS), stores.history.read(VERDICTS), options.dataset)
+    reports.store_pages(f"{stores.output.folder}/pages", options.dataset)
     return reports.overview(options.dataset)
 
 
@@ -125,17 +130,27 @@ def _quarantine(stores: Stores, options: argparse.Namespace) -> DataFrame:
 
 def _suggest(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Propose rules from what a dataset holds now."""
-    return suggest_rules(stores.registry.read(stores.registry.get(options.dataset)))
+    table = stores.registry.read(stores.registry.get(options.dataset))
+    if not options.apply:
+        return suggest_rules(table)
+    catalog = RuleCatalog(stores.registry.catalog, options.author)
+    proposals = suggested_proposals(derive(suggest_rules(table), table_name=literal(options.dataset)))
+    return catalog.try_out(catalog.adopt(proposals), {options.dataset: table})
+
+
+def _vet(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """List the catalog's rules that don't fit the present schema of their table."""
+    rules = stores.registry.catalog.read(RULES).select("rule_id", "dataset_name", "rule_type", "column_name")
+    return LiveSchemas(stores.registry).vet(rules, heal=not options.no_healing).where("finding != 'ok'")
 
 
 def _check(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Try the rules of a YAML or JSON file on whole datasets, without recording a run."""
     document = _read_yaml(options.rules)
-    rulesets = rules_from_config(document) if "tables" in document else rules_from_constraints(document)
-    parents = {rule.referenced_table for rules in rulesets.values() for rule in rules} - {None}
-    return check_tables(
-        {name: stores.registry.read(stores.registry.get(name)) for name in {*rulesets, *parents}}, rulesets
-    )
+    if not (isinstance(document, dict) and {"dataset", "constraints"} <= document.keys()):
+        return run_rule_files(stores.registry, read_rule_file(stores.registry.spark, options.rules))
+    rulesets = rules_from_constraints(document)
+    return check_tables({name: stores.registry.read(stores.registry.get(name)) for name in rulesets}, rulesets)
 
 
 def _apply_log(stores: Stores, options: argparse.Namespace) -> DataFrame:
@@ -151,14 +166,15 @@ def _save_replies(stores: Stores, options: argparse.Namespace) -> DataFrame:
 
 
 def _author(stores: Stores, options: argparse.Namespace) -> DataFrame:
-    """Turn a plain-language request into validated rules, as learned from the authoring log."""
+    """Turn a plain-language request into rules that fit the dataset's present columns, or say why not."""
     catalog, metrics = stores.registry.catalog, stores.history.read(METRICS, options.dataset.upper())
-    columns = ColumnIndex(known_columns(metrics))
+    columns = LiveSchemas(stores.registry, [stores.registry.get(options.dataset)]).columns
     request = {"doc_id": 0, "dataset_name": options.dataset.upper(), "prompt": options.request}
     rules = author_rules(
         local_table(catalog.spark, [request], "doc_id bigint, dataset_name string, prompt string"),
-        LearnedAuthor(log_entries(catalog.read(RULE_DOCUMENTS)), metrics, columns),
+        PhrasebookAuthor(log_entries(catalog.read(RULE_DOCUMENTS)), metrics, columns),
         columns,
+        max_refinements=1,
     )
     if options.apply:
         RuleCatalog(catalog, options.author).add(rules.where("outcome = 'accepted'"))
@@ -178,6 +194,13 @@ def _generate(stores: Stores, options: argparse.Namespace) -> DataFrame:
     return output.read(generation.FACT_TABLE)
 
 
+def _seed(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Create a dirty star schema with UUID keys in the output folder."""
+    today = midnight(utc_now().date())
+    UuidWarehouse(options.sales, max(100, options.sales // 100), today, options.seed).write(stores.output)
+    return stores.output.read(generation.FACT_TABLE)
+
+
 def _generate_day(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Append one day to the star schema in the output folder."""
     day = options.batch_date or utc_now().date()
@@ -208,7 +231,8 @@ def _parser() -> argparse.ArgumentParser:
         "--replace": {"action": "store_true", "help": "replace the tables of an earlier split"},
         "--author": {"default": "assistant"},
         "request": {},
-        "--apply": {"action": "store_true", "help": "add the rules to the catalog if all are valid"},
+        "--apply": {"action": "store_true", "help": "add the valid rules to the catalog"},
+        "--no-healing": {"action": "store_true", "help": "don't match unknown columns to similar ones"},
         "sales": {"type": int},
         "--scale": {"type": int, "default": 1},
         "--seed": {"type": int, "default": 42},
@@ -224,13 +248,15 @@ def _parser() -> argparse.ArgumentParser:
         "sweep": (_sweep, "--batch-date"),
         "report": (_report, "--dataset"),
         "quarantine": (_quarantine, "dataset", "--replace"),
-        "suggest": (_suggest, "dataset"),
+        "suggest": (_suggest, "dataset", "--apply", "--author"),
+        "vet": (_vet, "--no-healing"),
         "check": (_check, "rules"),
         "apply-log": (_apply_log, "--dry-run"),
         "save-replies": (_save_replies, "--author"),
         "author": (_author, "dataset", "request", "--apply", "--author"),
         "export-configs": (_export_configs,),
         "generate": (_generate, "sales", "--seed", "--dirty"),
+        "seed": (_seed, "sales", "--seed"),
         "generate-day": (_generate_day, "--batch-date", "--scale", "--seed", "--dirty"),
         "sql": (_sql, "statement", "parameters"),
     }

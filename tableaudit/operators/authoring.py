@@ -4,18 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tableaudit.functions import phrasebook
 from tableaudit.functions.numbers import finite_or_null
-from tableaudit.functions.rule_fields import canonical_type, is_supported
 from tableaudit.functions.sql import literal
 from tableaudit.operators.catalog import review_rules
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive, summarize, union_all
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.metric_history import SERIES, latest_profiles, wide_profiles
-from tableaudit.operators.ordering import first_per_group
 from tableaudit.operators.rule_documents import latest_entries, logged_rules
-from tableaudit.operators.rule_types import RuleTypeClassifier
-from tableaudit.session import materialize, materialize_measuring
+from tableaudit.session import concurrently, materialize, materialize_measuring
 
 MAX_REFINEMENTS = 2
 EXAMPLES_PER_DATASET = 3
@@ -23,21 +21,10 @@ EXAMPLES_PER_DATASET = 3
 RULE_COLUMNS = ["rule_type", "column_name", "level", "threshold", "min_value", "max_value", "allowed_values"]
 
 # An author takes requests (doc_id, dataset_name, prompt, and the `feedback` on the last draft) and the number of
-# the refinement. It returns drafts: doc_id, position, dataset_name and RULE_COLUMNS in canonical form.
+# the refinement. It returns drafts: doc_id, position, dataset_name and RULE_COLUMNS in canonical form, and maybe a
+# `pattern`, `params`, and a `doubt` that makes the draft invalid.
 type Author = Callable[[DataFrame, int], DataFrame]
 
-_CLAUSE = ["doc_id", "position"]
-
-# The shapes that `LearnedAuthor` picks out of a request. An 'and' only starts a clause if a sentence follows it.
-_CLAUSE_BREAK = r"(?i)\s*[;\n]\s*|\s+and\s+(?=[^\s\d]\S*\s+\S+\s+\S)"
-_WORD = r"[\p{L}\p{N}_]++(?:\.[\p{L}\p{N}_]++)*+"
-_NUMBER = r"(?<![\p{L}\p{N}_.])[+-]?[0-9]++(?:\.[0-9]++)?+(?![\p{L}_])"
-_LIST = r"(?<![^\s,])[^\s,]++(?:\s*+,\s*+[^\s,]++)++"
-_ASKS_FOR_WARNING = r"(?i)\bwarn"
-_REFERS_BACK = r"(?i)\b(?:last time|as before|same as|again)\b"
-
-_CLAUSES = f"filter(split(prompt, {literal(_CLAUSE_BREAK)}), part -> trim(part) != '')"
-
 
 def author_rules(
     requests: DataFrame, author: Author, columns: ColumnIndex, max_refinements: int = MAX_REFINEMENTS
@@ -51,13 +38,16 @@ def author_rules(
     pending, results = derive(requests, feedback="string(NULL)"), []
     for refinement in range(max_refinements + 1):
         reviewed = review_rules(materialize(author(pending, refinement)), columns, must_be_complete=True)
+        if "doubt" in reviewed.columns:
+            doubted = derive(reviewed, is_invalid="is_invalid OR doubt IS NOT NULL", message="coalesce(doubt, message)")
+            reviewed = doubted.drop("doubt")
         drafts = summarize(
             reviewed.drop("dataset_name", "is_healed").selectExpr(
                 "doc_id", "is_invalid", "struct(* EXCEPT (doc_id, is_invalid)) AS rule"
             ),
             ["doc_id"],
             is_valid="NOT bool_or(is_invalid)",
-            rules="sort_array(collect_list(rule))",
+            rules="array_sort(collect_list(rule), (a, b) -> a.position - b.position)",
         )
         judged, count = materialize_measuring(
             pending.join(drafts, "doc_id", "left").fillna({"is_valid": False}), failed="count_if(NOT is_valid)"
@@ -78,93 +68,85 @@ def author_rules(
     )
 
 
-def recent_examples(entries: DataFrame) -> DataFrame:
-    """Each dataset's three latest approved log entries that have rules."""
-    usable = derive(entries.where("approved AND size(rules) > 0"), dataset="upper(dataset)")
-    return latest_entries(usable, EXAMPLES_PER_DATASET)
-
+def recent_examples(entries: DataFrame, limit: int = EXAMPLES_PER_DATASET) -> DataFrame:
+    """Each dataset's latest approved log entries that have rules."""
+    return latest_entries(derive(entries.where("approved AND size(rules) > 0"), dataset="upper(dataset)"), limit)
 
-class LearnedAuthor:
-    """An author that needs no language model. It learns the wording of each rule type from earlier log `entries`.
 
-    A request is split into clauses, and each clause gives one rule. Every refinement allows more guessing:
+class PhrasebookAuthor:
+    """An author that needs no language model, and refuses what it doesn't fully understand.
 
-    0. Only a column that the clause names exactly, and only the parameters that it states.
-    1. Also the column that is most similar to any of its words.
-    2. Also a bound from the column's profile, and the latest example for a clause that refers back to it.
+    Each clause of a request gives one rule, if it is one of the `phrasebook`'s sentences. From the first draft on,
+    the dataset's three latest examples among the log `entries` supply the rule that a clause refers back to, and they
+    or else the profile supply a bound that it leaves open. A request is never its own example. The first draft takes
+    a column only as it is spelled, and a refinement also takes the most similar one.
     """
 
     def __init__(self, entries: DataFrame, metrics: DataFrame, columns: ColumnIndex) -> None:
-        self._entries, self._metrics, self._columns = entries, metrics, columns
-        # An entry with as many clauses as rules has one example for each of them.
-        aligned = derive(entries, clauses=_CLAUSES).where("size(clauses) = size(rules)")
-        examples = aligned.selectExpr(
-            "inline(zip_with(clauses, rules, (c, r) -> struct(c AS clause, r.type AS wording)))"
-        )
-        self._classifier = RuleTypeClassifier.fit(
-            examples.where(is_supported(canonical_type("wording"))), "clause", "wording"
+        # One example is spare, for the requests that are among the latest themselves.
+        examples = recent_examples(entries, EXAMPLES_PER_DATASET + 1)
+        rules = logged_rules(examples).join(examples.select("doc_id", "recency", "prompt"), "doc_id")
+        listed = f"sort_array(collect_list(struct(recency, position, prompt, {', '.join(RULE_COLUMNS)})))"
+        self._columns = columns
+        self._examples, self._extremes = concurrently(
+            entries.sparkSession,
+            lambda: Lookup(summarize(rules, ["dataset_name"], examples=listed), ["dataset_name"]),
+            lambda: Lookup(wide_profiles(latest_profiles(metrics)).select(*SERIES, "minimum", "maximum"), SERIES),
         )
 
     def __call__(self, requests: DataFrame, refinement: int) -> DataFrame:
-        clauses = requests.selectExpr("doc_id", f"posexplode({_CLAUSES}) AS (position, clause)", "dataset_name")
-        typed = derive(self._classifier.predict(clauses, "clause", "wording"), rule_type=canonical_type("wording"))
-        drafts = _with_stated_parameters(typed.join(self._named_columns(clauses, refinement > 0), _CLAUSE, "left"))
-        if refinement > 1:
-            drafts = self._with_examples(self._with_profiled_bounds(drafts))
-        return drafts.select(*_CLAUSE, "dataset_name", *RULE_COLUMNS)
-
-    def _named_columns(self, clauses: DataFrame, allow_misspellings: bool) -> DataFrame:
-        """The column that best matches a word of each clause, or two words in a row."""
-        pairs = "transform(words, (word, index) -> concat(word, ' ', get(words, index + 1)))"
-        phrases = derive(clauses, words=f"regexp_extract_all(clause, {literal(_WORD)}, 0)").selectExpr(
-            *_CLAUSE, "dataset_name", f"explode(concat(words, {pairs})) AS column_name"
-        )
-        if allow_misspellings:
-            matches = self._columns.resolve(phrases)
-        else:
-            matches = derive(self._columns.find(phrases), resolved_column="known_column", similarity="1D")
-        order = "similarity DESC, length(resolved_column) DESC, resolved_column"
-        return first_per_group(matches.where("resolved_column IS NOT NULL"), _CLAUSE, order).selectExpr(
-            *_CLAUSE, "resolved_column AS column_name"
-        )
-
-    def _with_profiled_bounds(self, drafts: DataFrame) -> DataFrame:
-        profiled = Lookup(wide_profiles(latest_profiles(self._metrics)).select(*SERIES, "minimum", "maximum"), SERIES)
+        resolved = self._columns.resolve(materialize(_stated_rules(requests)), heal=refinement > 0)
+        # Words beyond those of the column, as in 'average total_amount', are no misspelling.
+        fits = "size(split(column_name, ' ')) <= size(split(resolved_column, '[ _.]'))"
+        doubt = f"""CASE
+            WHEN rule_type IS NULL THEN format_string('The wording "%s" is not understood.', clause)
+            WHEN is_misspelled AND (resolved_column IS NULL OR NOT {fits})
+                THEN format_string('Column %s does not exist.', column_name) END"""
+        drafts = derive(resolved, doubt=doubt, column_name="coalesce(resolved_column, column_name)")
+        guided = self._with_open_bounds(self._with_earlier_rules(drafts))
+        return guided.select("doc_id", "position", "dataset_name", *RULE_COLUMNS, "params", "doubt")
+
+    def _with_earlier_rules(self, drafts: DataFrame) -> DataFrame:
+        """Narrow `examples` to the rules on the draft's column. One that refers back becomes the latest of these."""
+        others = "filter(examples, e -> NOT e.prompt <=> prompt)"
+        latest = f"slice(array_distinct({others}.recency), 1, {EXAMPLES_PER_DATASET})"
+        is_relevant = f"array_contains({latest}, e.recency) AND lower(e.column_name) = lower(column_name)"
+        guided = derive(self._examples.join(drafts, "left"), examples=f"filter({others}, e -> {is_relevant})")
+        refers_back = f"rule_type = {literal(phrasebook.LIKE_EARLIER)}"
+        taken = [name for name in RULE_COLUMNS if name not in ("column_name", "level")]
         return derive(
-            profiled.join(drafts, "left"),
-            min_value=f"coalesce(min_value, IF(rule_type = 'MIN_VALUE', {finite_or_null('minimum')}, NULL))",
-            max_value=f"coalesce(max_value, IF(rule_type = 'MAX_VALUE', {finite_or_null('maximum')}, NULL))",
+            guided,
+            **{name: f"IF({refers_back}, get(examples, 0).{name}, {name})" for name in taken},
+            doubt=f"nvl(doubt, IF({refers_back} AND get(examples, 0) IS NULL, 'The column has no recent rule.', NULL))",
         )
 
-    def _with_examples(self, drafts: DataFrame) -> DataFrame:
-        """Of the examples' rules, the latest one on the clause's column is taken, or else the latest of all."""
-        examples = recent_examples(self._entries)
-        rules = logged_rules(examples).join(examples.select("doc_id", "recency"), "doc_id")
-        listed = f"sort_array(collect_list(struct(recency, position, {', '.join(RULE_COLUMNS)})))"
-        by_dataset = Lookup(summarize(rules, ["dataset_name"], examples=listed), ["dataset_name"])
-        on_column = "filter(examples, e -> lower(e.column_name) = lower(column_name))"
-        chosen = derive(
-            by_dataset.join(drafts, "left"),
-            example=f"IF(clause RLIKE {literal(_REFERS_BACK)}, get(concat({on_column}, examples), 0), NULL)",
-        )
-        return derive(
-            chosen, **{name: f"IF(example IS NULL, {name}, example.{name})" for name in RULE_COLUMNS if name != "level"}
-        )
-
-
-def _with_stated_parameters(drafts: DataFrame) -> DataFrame:
-    lists = f"""transform(
-        regexp_extract_all(clause, {literal(_LIST)}, 0),
-        (list, index) -> struct(
-            regexp_count(list, ',') AS commas, index, split(list, {literal(r'\s*,\s*')}) AS items))"""
+    def _with_open_bounds(self, drafts: DataFrame) -> DataFrame:
+        def bound(name: str, extreme: str) -> str:
+            rule_type = literal(name.upper())
+            earlier = f"get(filter(examples, e -> e.rule_type = {rule_type}), 0).{name}"
+            return f"IF(rule_type = {rule_type}, coalesce({name}, {earlier}, {finite_or_null(extreme)}), {name})"
+
+        profiled = self._extremes.join(drafts, "left")
+        return derive(profiled, min_value=bound("min_value", "minimum"), max_value=bound("max_value", "maximum"))
+
+
+def _stated_rules(requests: DataFrame) -> DataFrame:
+    """One row per clause, with what it says itself. Its `rule_type` is null if it isn't understood."""
+    clauses = requests.selectExpr("*", f"posexplode({phrasebook.clauses_of('prompt')}) AS (position, clause)")
+    # As a generator, the reading is evaluated once instead of once per field.
+    reading = f"transform(array({phrasebook.core_of('clause')}), core -> {phrasebook.reading_of('core')})"
+    parent = """map(
+        'referenced_table', split_part(said.parent, '.', 1),
+        'referenced_column', coalesce(nullif(split_part(said.parent, '.', 2), ''), said.column))"""
+    share = "try_cast(concat(said.percent, 'e-2') AS double)"
     return derive(
-        derive(drafts, number=f"try_cast(regexp_substr(clause, {literal(_NUMBER)}) AS double)"),
-        column_name="IF(rule_type = 'SIZE_GREATER_THAN', NULL, column_name)",
-        level=f"IF(clause RLIKE {literal(_ASKS_FOR_WARNING)}, 'WARNING', 'ERROR')",
-        threshold="""CASE rule_type
-            WHEN 'COMPLETENESS' THEN IF(number > 1 OR clause RLIKE '(?i)%|percent', number / 100, number)
-            WHEN 'SIZE_GREATER_THAN' THEN number END""",
-        min_value="IF(rule_type = 'MIN_VALUE', number, NULL)",
-        max_value="IF(rule_type = 'MAX_VALUE', number, NULL)",
-        allowed_values=f"IF(rule_type = 'DOMAIN', array_max({lists}).items, NULL)",
-    )
+        clauses.selectExpr("*", f"explode({reading}) AS said"),
+        rule_type="said.rule_type",
+        column_name="said.column",
+        level=phrasebook.level_of("clause"),
+        threshold=f"coalesce({phrasebook.number_in('said.threshold')}, {share})",
+        min_value=phrasebook.number_in("said.low"),
+        max_value=phrasebook.number_in("said.high"),
+        allowed_values=phrasebook.values_in("said.values"),
+        params=f"IF(said.parent IS NULL, NULL, {parent})",
+    ).drop("said")

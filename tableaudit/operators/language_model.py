@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.sql import literal
 from tableaudit.operators.authoring import RULE_COLUMNS, recent_examples
-from tableaudit.operators.catalog import review_rules
+from tableaudit.operators.catalog import packed_parameters, review_rules
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.metric_history import known_columns, latest_drops, latest_profiles, profile_documents
+from tableaudit.operators.ordering import first_per_group
 from tableaudit.operators.rule_documents import parse_replies, replied_rules
 from tableaudit.rules import RULE_TYPES
 from tableaudit.session import materialize
@@ -61,7 +62,34 @@ class LanguageModel:
         return materialize(replies.selectExpr("* EXCEPT (prompt, reply)", "reply.*"))
 
 
-def suggest_by_model(metrics: DataFrame, failures: DataFrame, model: LanguageModel) -> DataFrame:
+@dataclass(frozen=True)
+class RecordedCalls:
+    """Answers prompts about profiles from a log of earlier `calls`, so that no snapshot is paid for twice.
+
+    A call has reply_id, dataset_name, profile_ts, model, error and body. Snapshots without a usable reply go to the
+    `live` model, if there is one.
+    """
+
+    calls: DataFrame
+    live: LanguageModel | None = None
+
+    def answer(self, prompts: DataFrame) -> DataFrame:
+        """Like `LanguageModel.answer`. A reply with readable rules wins, then the primary model's, then the latest."""
+        answered = derive(self.calls, body="IF(error IS NULL, body, NULL)")
+        replies = parse_replies(derive(answered, reply="body")).withColumnRenamed("profile_ts", "run_ts")
+        snapshot = ["dataset_name", "run_ts"]
+        best = first_per_group(replies, snapshot, "rejection IS NULL DESC, model = 'primary' DESC, reply_id DESC")
+        found = materialize(prompts.join(best, snapshot, "left"))
+        error = "CASE WHEN reply_id IS NULL THEN 'no call was recorded' WHEN error = '' THEN 'the call failed' END"
+        columns = [*prompts.drop("prompt").columns, "reply AS body", f"coalesce({error}, error) AS error"]
+        if self.live is None:
+            return found.selectExpr(*columns)
+        usable = "(reply_id IS NOT NULL AND rejection IS NULL)"
+        asked = self.live.answer(found.where(f"NOT {usable}").select(prompts.columns))
+        return found.where(usable).selectExpr(*columns).unionByName(asked)
+
+
+def suggest_by_model(metrics: DataFrame, failures: DataFrame, model: LanguageModel | RecordedCalls) -> DataFrame:
     """Candidate rules for every profiled dataset, given its newest profile and its latest failed verdicts.
 
     Each candidate is healed and validated; see `review_rules`. An unusable reply gives one invalid row.
@@ -79,14 +107,15 @@ def suggest_by_model(metrics: DataFrame, failures: DataFrame, model: LanguageMod
         Failures="failures",
     )
     prompts = profile_documents(profiles).join(failed, "dataset_name", "left")
-    replies = model.answer(prompts.selectExpr("dataset_name AS doc_id", "dataset_name", f"{prompt} AS prompt"))
-    parsed = parse_replies(replies)
+    prompts = prompts.selectExpr("dataset_name AS doc_id", "dataset_name", "run_ts", f"{prompt} AS prompt")
+    parsed = parse_replies(model.answer(prompts))
     unusable = parsed.where("rejection IS NOT NULL").selectExpr(
         "dataset_name", "true AS is_invalid", "coalesce(error, rejection) AS message"
     )
     reviewed = review_rules(replied_rules(parsed), ColumnIndex(known_columns(profiles)), must_be_complete=True)
-    return reviewed.unionByName(unusable, allowMissingColumns=True).select(
-        "dataset_name", "position", *RULE_COLUMNS, "pattern", "explanation", "is_invalid", "message"
+    packed = derive(reviewed, pattern="coalesce(pattern, params['pattern'])", params_json=packed_parameters(reviewed))
+    return packed.unionByName(unusable, allowMissingColumns=True).select(
+        "dataset_name", "position", *RULE_COLUMNS, "pattern", "explanation", "params_json", "is_invalid", "message"
     )
 
 
@@ -113,7 +142,7 @@ class ModelAuthor:
         )
         prompts = self._context.join(requests, "left").selectExpr("doc_id", "dataset_name", f"{prompt} AS prompt")
         drafts = replied_rules(parse_replies(self._model.answer(prompts)))
-        return drafts.select("doc_id", "position", "dataset_name", *RULE_COLUMNS, "pattern")
+        return drafts.select("doc_id", "position", "dataset_name", *RULE_COLUMNS, "pattern", "params")
 
 
 def _prompt(task: str, **sections: str) -> str:

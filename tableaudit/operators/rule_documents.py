@@ -5,10 +5,10 @@ No document can stop a job. One that can't be used is skipped, or comes out with
 
 from pyspark.sql import DataFrame
 
-from tableaudit.functions.json_text import json_list, outermost_braces, parse_json
+from tableaudit.functions.json_text import json_fields, json_list, outermost_braces, parse_json
 from tableaudit.functions.numbers import number_from_text
 from tableaudit.functions.rule_fields import canonical_level, canonical_type, default_ruleset_id
-from tableaudit.functions.sql import is_in, literal, record
+from tableaudit.functions.sql import first_by_key, is_in, literal, record
 from tableaudit.operators.frames import derive
 from tableaudit.operators.ordering import top_per_group
 from tableaudit.rules import CONFIG_SEVERITIES, DEFAULT_FOREIGN_KEY_SEVERITY, DEFAULT_RULE_SEVERITY
@@ -46,6 +46,8 @@ REPLY_SPELLINGS = {
     "pattern": ("pattern",),
     "explanation": ("explanation",),
 }
+# Where a reply's rule may keep extra parameters, in order of precedence.
+EXTRAS_SPELLINGS = ("params_json", "params")
 
 # The name under which each check of a configuration is exported.
 CONSTRAINT_TYPES = {
@@ -107,7 +109,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def replied_rules(parsed_replies: DataFrame) -> DataFrame:
-    """One row in canonical form per rule of the accepted replies."""
+    """One row in canonical form per rule of the accepted replies, with any extra parameters in the map `params`."""
     rules = parsed_replies.where("rejection IS NULL").selectExpr(
         "doc_id",
         "posexplode(rules) AS (position, rule)",
@@ -115,7 +117,7 @@ def replied_rules(parsed_replies: DataFrame) -> DataFrame:
         f"{default_ruleset_id('dataset_name')} AS ruleset_id",
     )
     return derive(
-        derive(rules, **{field: _spelled(field) for field in REPLY_SPELLINGS}).drop("rule"),
+        derive(rules, **{field: _spelled(field) for field in REPLY_SPELLINGS}, params=_extras()).drop("rule"),
         rule_type=canonical_type("rule_type"),
         level=canonical_level("level"),
         allowed_values=json_list("allowed_values"),
@@ -123,8 +125,11 @@ def replied_rules(parsed_replies: DataFrame) -> DataFrame:
     )
 
 
-def parse_configs(configs: DataFrame) -> DataFrame:
-    """Each configuration's doc_id, default_severity, tables and rejection."""
+def parse_configs(configs: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """Each configuration's doc_id, default_severity, tables and rejection.
+
+    With `unique_ids`, it is also rejected if an id occurs twice under one table name.
+    """
 
     def any_rule(condition: str, listed_in: str = "rules") -> str:
         return f"exists(value.tables, t -> exists(t.{listed_in}, r -> {condition}))"
@@ -147,6 +152,10 @@ def parse_configs(configs: DataFrame) -> DataFrame:
         "a bound has no threshold": any_rule(f"{_IS_BOUND_CHECK} AND {number_from_text('r.threshold')} IS NULL"),
         "a set has no allowed values": any_rule("r.check = 'in_set' AND nvl(array_size(r.allowed_values), 0) = 0"),
     }
+    if unique_ids:
+        own_ids = "concat(nvl(t.rules.id, array()), nvl(t.foreign_keys.id, array()))"
+        ids = f"flatten(transform(value.tables, t -> transform({own_ids}, id -> array(t.name, id))))"
+        flaws["an id occurs twice under one table"] = f"size(array_distinct({ids})) < size({ids})"
     cases = " ".join(f"WHEN {condition} THEN {literal(reason)}" for reason, condition in flaws.items())
     return _parsed(configs, "body", CONFIG_SCHEMA).selectExpr("doc_id", "value.*", f"CASE {cases} END AS rejection")
 
@@ -189,3 +198,11 @@ def _spelled(field: str) -> str:
     """The first spelling of a field in the map `rule` that is not null, empty text or an empty list."""
     values = [f"rule[{literal(spelling)}]" for spelling in REPLY_SPELLINGS[field]]
     return f"CASE {' '.join(f"WHEN {value} NOT IN ('', '[]') THEN {value}" for value in values)} END"
+
+
+def _extras() -> str:
+    """The first object of extra parameters in the map `rule` that isn't empty, and a parent named beside it."""
+    values = [f"rule[{literal(spelling)}]" for spelling in EXTRAS_SPELLINGS]
+    given = f"CASE {' '.join(f"WHEN {value} NOT IN ('', '{{}}') THEN {value}" for value in values)} END"
+    parent = "filter(map_entries(rule), field -> field.key IN ('referenced_table', 'referenced_column'))"
+    return first_by_key(f"concat(coalesce(map_entries({json_fields(given)}), array()), {parent})")

@@ -1,14 +1,26 @@
 """Jobs that take rule documents into the catalog. Each of them can be repeated without adding anything twice."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tableaudit.functions.rule_fields import default_ruleset_id
+from tableaudit.functions.sql import is_in
 from tableaudit.functions.times import utc_now
-from tableaudit.operators.catalog import as_stored_rules, missing_default_rulesets, new_rules, review_rules
+from tableaudit.operators.catalog import (
+    NEW_RULE_ID,
+    as_stored_rules,
+    missing_default_rulesets,
+    new_rules,
+    review_rules,
+    rule_identity,
+)
+from tableaudit.operators.checks import check_tables
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive, summarize
+from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.rule_documents import (
     config_constraints,
     log_entries,
@@ -17,6 +29,7 @@ from tableaudit.operators.rule_documents import (
     parse_replies,
     replied_rules,
 )
+from tableaudit.rules import Rule
 from tableaudit.schemas import RULES, RULESETS
 from tableaudit.session import concurrently, materialize, materialize_measuring
 from tableaudit.sources.stores import TableStore
@@ -63,6 +76,38 @@ class RuleCatalog:
             self.store.write(as_stored_rules(added, self.author, utc_now()), RULES)
         return added
 
+    def adopt(self, proposals: DataFrame) -> DataFrame:
+        """Add the proposals that are `approved`, as all are without that column, unless they are there already.
+
+        Proposals are rules in canonical form with a `source` and a `proposal_id`. Each comes back with the values of
+        its identity and its `outcome`: declined, present or added. An added one has its `ruleset_id` and `rule_id`.
+        """
+        approved = "approved IS TRUE" if "approved" in proposals.columns else "true"
+        candidates = materialize(derive(proposals, approved=approved, doc_id="proposal_id", position="source"))
+        added = self.add(candidates.where("approved")).selectExpr(
+            "source", "proposal_id", f"{default_ruleset_id('dataset_name')} AS ruleset_id", f"{NEW_RULE_ID} AS rule_id"
+        )
+        outcomes = derive(
+            candidates.join(added, ["source", "proposal_id"], "left"),
+            identity=rule_identity(candidates),
+            outcome="CASE WHEN NOT approved THEN 'declined' WHEN rule_id IS NULL THEN 'present' ELSE 'added' END",
+        )
+        return outcomes.select("source", "proposal_id", "identity.*", "outcome", "ruleset_id", "rule_id").drop("parent")
+
+    def try_out(self, chosen: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """Add to rows with a `rule_id` the `status` that the stored rule has on the whole table of its dataset.
+
+        It is null for the rules of datasets that aren't among `tables`, whose names may be in any case.
+        """
+        tables = {name.upper(): df for name, df in tables.items()}
+        stored = self.store.read(RULES).where(is_in("upper(dataset_name)", list(tables)))
+        rulesets = {name: [] for name in tables}
+        for row in stored.join(chosen, "rule_id", "left_semi").collect():
+            rulesets[row.dataset_name.upper()].append(Rule.from_stored(row))
+        status = "IF(bool_and(status = 'Success'), 'Success', 'Failure')"
+        statuses = summarize(check_tables(tables, rulesets), ["rule_id"], status=status)
+        return Lookup(statuses, ["rule_id"]).join(chosen, "left")
+
     def merge_log(self, documents: DataFrame) -> DataFrame:
         """Add the typed rules of approved log entries as they are, and return the identities that were new."""
         candidates = logged_rules(log_entries(documents.where("approved"))).where("rule_type IS NOT NULL")

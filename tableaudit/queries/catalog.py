@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableaudit.functions.sql import literal
 from tableaudit.operators import catalog, rule_documents
-from tableaudit.operators.authoring import LearnedAuthor, author_rules
+from tableaudit.operators.authoring import PhrasebookAuthor, author_rules
 from tableaudit.operators.column_matching import ColumnIndex
+from tableaudit.operators.frames import derive
 from tableaudit.operators.metric_history import known_columns
+from tableaudit.operators.suggestions import refined_proposals, suggested_proposals
 from tableaudit.plans.rule_intake import RuleCatalog, export_configs
-from tableaudit.queries.retail import HOLDOUT_START, read, read_each
+from tableaudit.plans.vetting import LiveSchemas
+from tableaudit.queries import insights
+from tableaudit.queries.retail import data_tables, open_registry, read, read_each
 from tableaudit.schemas import DATASETS, METRICS, RULE_DOCUMENTS, RULES, RULESETS
 from tableaudit.session import concurrently, materialize
 from tableaudit.sources.stores import FileStore, scratch_store
@@ -67,7 +70,8 @@ def rules_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rules_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules of all readable assistant replies in canonical form, approved or not, for someone to review."""
     replies = read(spark, sf_dir, RULE_DOCUMENTS).where("kind = 'reply'")
-    return rule_documents.replied_rules(rule_documents.parse_replies(replies))
+    rules = rule_documents.replied_rules(rule_documents.parse_replies(replies))
+    return derive(rules, params_json=catalog.packed_parameters(rules)).drop("params")
 
 
 def export_rule_config(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def save_suggested_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     rule_catalog = _working_copy(spark, sf_dir, RULES, RULESETS)
     intake = rule_catalog.save_replies(read(spark, sf_dir, RULE_DOCUMENTS))
     rule_catalog.store.write(intake.rejected, "rejected_documents")
-    return intake.rules.drop("explanation")
+    return intake.rules.drop("explanation", "params")
 
 
 def apply_authored_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,13 +116,39 @@ def apply_authored_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def author_rules_from_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Turn the plain-language requests from March on into validated rules, as learned from the earlier log."""
-    entries = materialize(rule_documents.log_entries(read(spark, sf_dir, RULE_DOCUMENTS)))
-    is_earlier = f"received_at < {literal(HOLDOUT_START)}"
-    columns = _profiled_columns(spark, sf_dir)
-    author = LearnedAuthor(entries.where(is_earlier), read(spark, sf_dir, METRICS), columns)
-    requests = entries.where(f"NOT {is_earlier} AND prompt IS NOT NULL")
-    return author_rules(requests.selectExpr("doc_id", "upper(dataset) AS dataset_name", "prompt"), author, columns)
+    """Turn every plain-language request of the log into validated rules, or say why it is rejected."""
+    entries, columns = concurrently(
+        spark,
+        lambda: materialize(rule_documents.log_entries(read(spark, sf_dir, RULE_DOCUMENTS))),
+        lambda: _profiled_columns(spark, sf_dir),
+    )
+    author = PhrasebookAuthor(entries, read(spark, sf_dir, METRICS), columns)
+    requests = entries.where("prompt IS NOT NULL").selectExpr("doc_id", "upper(dataset) AS dataset_name", "prompt")
+    return author_rules(requests, author, columns, max_refinements=1)
+
+
+def adopt_rule_proposals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the suggested rules as errors, and the refined ones that loosen a bound, and run them on their tables."""
+    rule_catalog, suggested, softened = concurrently(
+        spark,
+        lambda: _working_copy(spark, sf_dir, RULES, RULESETS),
+        lambda: insights.suggest_rules(spark, sf_dir),
+        lambda: insights.refine_rules(spark, sf_dir),
+    )
+    proposals = derive(suggested_proposals(suggested), level="'ERROR'", approved="true").unionByName(
+        derive(refined_proposals(softened, read(spark, sf_dir, RULES)), approved="action != 'downgrade'"),
+        allowMissingColumns=True,
+    )
+    return rule_catalog.try_out(rule_catalog.adopt(proposals), data_tables(spark, sf_dir)).drop("rule_id")
+
+
+def vet_rules_live_schema(spark: SparkSession, sf_dir: str, heal: bool = True) -> DataFrame:
+    """What the present schemas of the local tables say about the stored and the authored rules, healed or not."""
+    rule = ["dataset_name", "rule_type", "column_name"]
+    stored = read(spark, sf_dir, RULES).selectExpr("'catalog' AS origin", "rule_id AS rule_ref", *rule)
+    authored = rule_documents.logged_rules(rule_documents.log_entries(read(spark, sf_dir, RULE_DOCUMENTS)))
+    rules = stored.union(authored.selectExpr("'log'", "concat(doc_id, ':', position)", *rule))
+    return LiveSchemas(open_registry(spark, sf_dir)).vet(rules, heal).drop("rule_type", "column_name", "message")
 
 
 def _profiled_columns(spark: SparkSession, sf_dir: str) -> ColumnIndex:

@@ -12,8 +12,10 @@ from tableaudit.operators.checks import Check, bind_rules, check_table, check_ta
 from tableaudit.operators.frames import union_labelled
 from tableaudit.operators.generators import CHANNELS
 from tableaudit.operators.offenders import CAPTURED_TYPES, Offenders
+from tableaudit.plans import rule_files
 from tableaudit.queries.retail import DATA_TABLES, data_tables, open_registry, read, standard_rules
 from tableaudit.rules import CONFIG_CHECKS, Rule
+from tableaudit.schemas import RULE_DOCUMENTS
 from tableaudit.session import map_concurrently
 from tableaudit.sources.registry import Dataset
 
@@ -145,6 +147,15 @@ def check_row_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diagnostics.row_problems(sales.select(columns), SALE_PROBLEMS)
 
 
+def run_rule_files(spark: SparkSession, sf_dir: str, rule_file: str | None = None) -> DataFrame:
+    """Check the live tables against every submitted rule file, or a local `rule_file`. Invalid files are refused."""
+    if rule_file:
+        files = rule_files.read_rule_file(spark, rule_file)
+    else:
+        files = read(spark, sf_dir, RULE_DOCUMENTS).where("kind = 'config'")
+    return rule_files.run_rule_files(open_registry(spark, sf_dir), files)
+
+
 def bad_rows_capture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 100 offending rows of each completeness, range and uniqueness rule in force."""
     return _per_dataset(spark, sf_dir, lambda df, checks, key: Offenders(df, checks).sample(key), *CAPTURED_TYPES)

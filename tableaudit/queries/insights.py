@@ -7,11 +7,12 @@ from tableaudit.functions.times import epoch_millis
 from tableaudit.operators import ranges, suggestions
 from tableaudit.operators.anomalies import OutlierModel, daily_volumes
 from tableaudit.operators.generators import CHANNELS
+from tableaudit.operators.language_model import LanguageModel, RecordedCalls, suggest_by_model
 from tableaudit.operators.rule_documents import parse_log
 from tableaudit.operators.rule_types import RuleTypeClassifier, labelled_requests
 from tableaudit.operators.run_history import latest_failures
 from tableaudit.queries.retail import FIRST_DAY, HOLDOUT_START, LAST_DAY, per_table, read, read_each
-from tableaudit.schemas import RULE_DOCUMENTS, RULES, RUNS, VERDICTS
+from tableaudit.schemas import METRICS, MODEL_REPLIES, RULE_DOCUMENTS, RULES, RUNS, VERDICTS
 from tableaudit.session import materialize
 
 
@@ -33,6 +34,15 @@ def refine_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return suggestions.soften_rules(read(spark, sf_dir, RULES), failures)
 
 
+def suggest_rules_by_model(spark: SparkSession, sf_dir: str, model: LanguageModel | None = None) -> DataFrame:
+    """A language model's candidate rules for each dataset's newest profile, healed and validated.
+
+    Replies come from the recorded calls. Where there is no usable one, `model` is asked, or else a row says why not.
+    """
+    metrics, calls, runs, verdicts = read_each(spark, sf_dir, METRICS, MODEL_REPLIES, RUNS, VERDICTS)
+    return suggest_by_model(metrics, latest_failures(runs, verdicts), RecordedCalls(calls, model))
+
+
 def suggest_range_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Amount bounds per store at the 1st and 99th percentile, and how many sales they would flag."""
     return ranges.percentile_ranges(read(spark, sf_dir, "fact_sales"), "store_id", "total_amount")

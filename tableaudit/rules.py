@@ -104,7 +104,24 @@ class Rule:
 
 
 def rules_from_config(config: Mapping[str, Any]) -> dict[str, list[Rule]]:
-    """The rules of each table of a multi-table configuration, as read from YAML or JSON."""
+    """The rules of each table of a multi-table configuration, as read from YAML or JSON.
+
+    A missing field, an unknown severity or a repeated id raises a ValueError that says so.
+    """
+    try:
+        rulesets = _config_rulesets(config)
+    except KeyError as missing:
+        raise ValueError(f"The configuration lacks a field {missing}.") from None
+    for table, rules in rulesets.items():
+        for rule in rules:
+            if rule.level.lower() not in CONFIG_SEVERITIES:
+                raise ValueError(f"Rule {rule.rule_id} of {table} has the unknown severity {rule.level.lower()}.")
+        if len({rule.rule_id for rule in rules}) < len(rules):
+            raise ValueError(f"An id occurs twice under {table}.")
+    return rulesets
+
+
+def _config_rulesets(config: Mapping[str, Any]) -> dict[str, list[Rule]]:
     default_severity = config.get("default_severity") or DEFAULT_RULE_SEVERITY
     rulesets: dict[str, list[Rule]] = {}
     for table in config["tables"]:

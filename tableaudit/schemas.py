@@ -4,6 +4,7 @@ DATASETS = "dq_datasets"
 RULESETS = "dq_rulesets"
 RULES = "dq_rules"
 RULE_DOCUMENTS = "dq_rule_documents"
+MODEL_REPLIES = "dq_model_replies"
 RUNS = "dq_runs"
 VERDICTS = "dq_constraint_results"
 BAD_ROWS = "dq_bad_rows"
@@ -24,6 +25,9 @@ SCHEMAS = {
     RULE_DOCUMENTS: """
         doc_id bigint, kind string, dataset_name string, approved boolean, body string,
         received_at timestamp_ntz""",
+    MODEL_REPLIES: """
+        reply_id bigint, dataset_name string, profile_ts timestamp_ntz, model string, error string, body string,
+        replied_at timestamp_ntz""",
     RUNS: """
         run_id string, dataset_name string, ruleset_id string, run_type string, started_at timestamp_ntz,
         finished_at timestamp_ntz, status string, total_rows bigint, failed_rows bigint, message string,

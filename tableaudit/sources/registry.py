@@ -1,6 +1,7 @@
 """Resolves a dataset's name to its table and its rules."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from tableaudit.operators.catalog import rulesets_in_force
 from tableaudit.operators.checks import Check, bind_rules
 from tableaudit.rules import Rule
 from tableaudit.schemas import DATASETS, RULES, RULESETS
+from tableaudit.session import map_concurrently
 from tableaudit.sources.stores import TableStore
 
 
@@ -56,6 +58,15 @@ class Registry:
             raise UnavailableDataset(f"Table {dataset.table} of {dataset.name} does not exist.")
         return store.read(dataset.table)
 
+    def available(self, datasets: Iterable[Dataset]) -> dict[str, DataFrame]:
+        """The tables of those `datasets` that have one, by the dataset's name."""
+
+        def try_reading(dataset: Dataset) -> tuple[str, DataFrame] | None:
+            with suppress(UnavailableDataset):
+                return dataset.name, self.read(dataset)
+
+        return dict(filter(None, map_concurrently(self.spark, try_reading, datasets)))
+
     def ruleset_in_force(self, dataset: Dataset) -> str | None:
         in_force = rulesets_in_force(self._rows_of(RULESETS, dataset)).first()
         return in_force and in_force.ruleset_id
@@ -70,13 +81,7 @@ class Registry:
     def bind(self, df: DataFrame, rules: Sequence[Rule]) -> list[Check]:
         """Bind rules to `df`, with registered datasets as parents. An unavailable parent breaks only its rules."""
         names = {rule.referenced_table for rule in rules if rule.rule_type == "FOREIGN_KEY"} - {None}
-        parents = {}
-        for dataset in self.find(names):
-            try:
-                parents[dataset.name] = self.read(dataset)
-            except UnavailableDataset:
-                continue
-        return bind_rules(df, rules, parents)
+        return bind_rules(df, rules, self.available(self.find(names)) if names else {})
 
     def _rows_of(self, table: str, dataset: Dataset) -> DataFrame:
         return self.catalog.read(table).where(f"dataset_name = {literal(dataset.name)}")

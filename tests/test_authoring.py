@@ -2,9 +2,10 @@
 
 import json
 
-from tableaudit.operators.authoring import LearnedAuthor, author_rules
+from tableaudit.operators.authoring import RULE_COLUMNS, PhrasebookAuthor, author_rules
+from tableaudit.operators.catalog import review_rules
 from tableaudit.operators.column_matching import ColumnIndex
-from tableaudit.operators.language_model import LanguageModel, ModelAuthor, suggest_by_model
+from tableaudit.operators.language_model import LanguageModel, ModelAuthor, RecordedCalls, suggest_by_model
 from tableaudit.operators.metric_history import known_columns
 from tableaudit.operators.rule_documents import log_entries, logged_rules
 from tableaudit.operators.rule_types import RuleTypeClassifier
@@ -12,7 +13,7 @@ from tableaudit.queries.catalog import author_rules_from_text
 from tableaudit.queries.insights import predict_rule_type
 from tableaudit.queries.retail import read
 from tableaudit.rules import RULE_TYPES
-from tableaudit.schemas import METRICS, RULE_DOCUMENTS
+from tableaudit.schemas import METRICS, MODEL_REPLIES, RULE_DOCUMENTS
 from tests.helpers import assert_rows, march
 
 REQUESTS = "doc_id bigint, dataset_name string, prompt string"
@@ -57,48 +58,84 @@ def test_most_later_requests_get_the_right_type(spark, sf_dir):
     assert predict_rule_type(spark, sf_dir).selectExpr("avg(int(actual_type = predicted_type))").first()[0] >= 0.85
 
 
-def test_each_refinement_guesses_a_little_more(table):
+def authored(table, *prompts: str):
     columns = ColumnIndex(known_columns(metrics(table)))
-    prompts = [
-        "For May, STAGE is one of NEW, DONE (just warn) and keep net amount filled 95 percent of the time",
+    requests = table(REQUESTS, *((number, "A", prompt) for number, prompt in enumerate(prompts)))
+    author = PhrasebookAuthor(earlier_entries(table), metrics(table), columns)
+    return author_rules(requests, author, columns, max_refinements=1)
+
+
+def test_profile_and_examples_guide_the_first_draft_and_a_refinement_heals(table):
+    rules = authored(
+        table,
+        "Please: STAGE is one of NEW, DONE (just warn) and keep net amount filled 95 percent of the time",
         "flag repeats of stagge",
         "cap net amount at what it is now",
-        "do it like last time",
+        "check stage like last time",
         "flag repeats of zzzzzz",
         " ",
-    ]
-    requests = table(REQUESTS, *((number, "A", prompt) for number, prompt in enumerate(prompts)))
+    )
     assert_rows(
-        author_rules(requests, LearnedAuthor(earlier_entries(table), metrics(table), columns), columns),
+        rules,
         "doc_id, rule_type, column_name, level, threshold, max_value, allowed_values, refinements, outcome",
         (0, "DOMAIN", "stage", "WARNING", None, None, ["NEW", "DONE"], 0, "accepted"),
         (0, "COMPLETENESS", "net amount", "ERROR", 0.95, None, None, 0, "accepted"),
         (1, "UNIQUENESS", "stage", "ERROR", None, None, None, 1, "accepted"),
-        (2, "MAX_VALUE", "net amount", "ERROR", None, 75.0, None, 2, "accepted"),
-        (3, "UNIQUENESS", "stage", "ERROR", None, None, None, 2, "accepted"),
-        (4, "UNIQUENESS", None, "ERROR", None, None, None, 2, "rejected"),
-        (5, None, None, None, None, None, None, 2, "rejected"),
+        (2, "MAX_VALUE", "net amount", "ERROR", None, 75.0, None, 0, "accepted"),
+        (3, "UNIQUENESS", "stage", "ERROR", None, None, None, 0, "accepted"),
+        (4, "UNIQUENESS", "zzzzzz", "ERROR", None, None, None, 1, "rejected"),
+        (5, None, None, None, None, None, None, 1, "rejected"),
     )
 
 
-def test_accepted_rules_mostly_equal_what_the_authors_wrote(spark, sf_dir):
-    authored = author_rules_from_text(spark, sf_dir).collect()
-    written = {
-        (row.doc_id, row.position): row
-        for row in logged_rules(log_entries(read(spark, sf_dir, RULE_DOCUMENTS))).collect()
+def test_new_wording_gives_the_right_rule_or_a_reason(table):
+    understood = {
+        "cap net amount at 50,000": ("MAX_VALUE", None, None, 50_000.0),
+        "net_amount must not exceed 50,000.": ("MAX_VALUE", None, None, 50_000.0),
+        "net amount must not be null": ("COMPLETENESS", None, None, None),
+        "net amount must be between -1 and 10.5": ("RANGE", None, -1.0, 10.5),
+        "Make sure the net amount can't go below 3": ("MIN_VALUE", None, 3.0, None),
+        "net amount should be at least 99.9% complete": ("COMPLETENESS", 0.999, None, None),
+        "there should be no duplicates in net amount": ("UNIQUENESS", None, None, None),
+        "net amount cannot be negative": ("NON_NEGATIVE", None, None, None),
+        "net amount must exist in prices.amount": ("FOREIGN_KEY", None, None, None),
     }
+    refused = [
+        "for 2025 cap net amount at 200",
+        "cap net amount at 200 if stage is NEW",
+        "cap net amount at 1,5",
+        "cap net amount at 5 million",
+        "net amount must exceed 10",
+        "net amount must be null",
+        "net amount must not be unique",
+        "net amount must not be between 1 and 10",
+        "net amount must be between 10 and 1",
+        "avg net amount must not exceed 10",
+        "check net amount like last time",
+    ]
+    rules = {row.doc_id: row for row in authored(table, *understood, *refused).collect()}
+    for number, expected in enumerate(understood.values()):
+        rule = rules.pop(number)
+        assert (rule.outcome, rule.column_name) == ("accepted", "net amount"), rule
+        assert (rule.rule_type, rule.threshold, rule.min_value, rule.max_value) == expected
+    assert rule.params == {"referenced_table": "prices", "referenced_column": "amount"}
+    assert [(rule.outcome, bool(rule.message)) for rule in rules.values()] == [("rejected", True)] * len(refused)
+
+
+def test_every_request_is_answered_and_accepted_rules_are_what_the_authors_wrote(spark, sf_dir):
+    entries = log_entries(read(spark, sf_dir, RULE_DOCUMENTS))
+    healed = review_rules(logged_rules(entries), ColumnIndex(known_columns(read(spark, sf_dir, METRICS))))
+    written = {(row.doc_id, row.position): row for row in healed.collect()}
+    drafted = author_rules_from_text(spark, sf_dir).collect()
+    assert len({row.doc_id for row in drafted}) == entries.where("prompt IS NOT NULL").count()
 
-    def essence(rule):
-        return rule.rule_type, (
-            rule.column_name or ""
-        ).lower(), rule.level, rule.threshold, rule.min_value, rule.max_value, rule.allowed_values or []
+    def essence(rule) -> list:
+        return [rule[name] if rule[name] not in ("", []) else None for name in RULE_COLUMNS]
 
     # Some logged rules have a type that doesn't exist, and so are no answer to compare a valid rule with.
-    literal = [
-        row for row in authored if row.refinements == 0 and written[row.doc_id, row.position].rule_type in RULE_TYPES
-    ]
-    assert sum(row.outcome == "accepted" for row in authored) >= 0.8 * len(authored)
-    assert sum(essence(row) == essence(written[row.doc_id, row.position]) for row in literal) >= 0.95 * len(literal)
+    pairs = [(row, written[row.doc_id, row.position]) for row in drafted if row.outcome == "accepted"]
+    comparable = [essence(row) == essence(answer) for row, answer in pairs if answer.rule_type in RULE_TYPES]
+    assert len(pairs) >= 0.8 * len(drafted) and sum(comparable) >= 0.99 * len(comparable)
 
 
 def test_a_model_sees_its_context_and_gets_two_refinements_at_most(table):
@@ -140,3 +177,31 @@ def test_suggestions_fall_back_to_the_next_provider_and_are_validated(table):
         ("A", "RANGE", True, "A parameter is missing."),
         ("B", None, True, "TimeoutError('slow')"),
     )
+
+
+def test_a_model_is_only_asked_about_profiles_without_a_usable_recorded_reply(table):
+    def reply(pattern: str) -> str:
+        return json.dumps({"rules": [{"type": "regex", "column": "id", "params": {"pattern": pattern}}]})
+
+    profiles = table(METRICS, *((name, "id", "Completeness", 1.0, march(day)) for name in "ABCD" for day in (1, 2)))
+    calls = table(
+        MODEL_REPLIES,
+        (1, "A", march(2), "primary", None, reply("primary")),
+        (2, "A", march(2), "fallback", None, reply("unused")),
+        (3, "B", march(2), "fallback", None, reply("fallback")),
+        (4, "B", march(2), "primary", None, "Sorry, no."),
+        (5, "C", march(2), "primary", "", reply("failed")),
+        (6, "D", march(1), "primary", None, reply("stale")),
+    )
+    failures = table("dataset_name string, rule_type string, column_name string, metric_name string, metric_value int")
+    recorded = [("A", "primary", ""), ("B", "fallback", "")]
+    assert_rows(
+        suggest_by_model(profiles, failures, RecordedCalls(calls)),
+        "dataset_name, pattern, message",
+        *[*recorded, ("C", None, "the call failed"), ("D", None, "no call was recorded")],
+    )
+    assert_rows(
+        suggest_by_model(profiles, failures, RecordedCalls(calls, LanguageModel([lambda _: reply("live")], tasks=1))),
+        "dataset_name, pattern, message",
+        *[*recorded, ("C", "live", ""), ("D", "live", "")],
+    )

@@ -13,6 +13,7 @@ from tableaudit.plans.loading import quarantine
 from tableaudit.plans.profiling import profile_datasets
 from tableaudit.plans.sweep import sweep
 from tableaudit.plans.validation import Validation, validate_datasets
+from tableaudit.plans.vetting import LiveSchemas
 from tableaudit.schemas import BAD_ROWS, DATASETS, METRICS, RULE_DOCUMENTS, RULES, RULESETS, RUNS, VERDICTS
 from tableaudit.sources.history import History, Run
 from tableaudit.sources.registry import Registry
@@ -257,3 +258,72 @@ def test_the_command_line_tries_out_a_rule_file(command, store, tmp_path):
     rules.write_text("{dataset: orders, constraints: [{type: non_negative, column: amount}]}")
     assert command("--save-as", "verdicts", "check", str(rules)) == 0
     assert_rows(store.read("verdicts"), "offending_rows, status", (1, "Failure"))
+
+
+def test_a_rule_file_is_refused_whole_or_run_rule_by_rule(command, store, tmp_path):
+    rules = [
+        {"id": "sign", "column": "AMOUNT", "check": "greater_or_equal", "threshold": 0},
+        {"id": "kind", "column": "amount", "check": "in_set", "allowed_values": ["x"]},
+    ]
+    keys = [
+        {"id": name, "local_column": "shop", "referenced_table": name, "referenced_column": "id"}
+        for name in ("shops", "gone")
+    ]
+    valid = [{"name": "orders", "rules": rules, "foreign_keys": keys}, {"name": "retired", "rules": rules[:1]}]
+    for name, tables in (("valid", valid), ("invalid", valid * 2)):
+        (tmp_path / f"{name}.yaml").write_text(yaml.safe_dump({"tables": tables}))
+        assert command("--save-as", name, "check", str(tmp_path / f"{name}.yaml")) == 0
+    assert_rows(store.read("invalid"), "status, message", ("Rejected", "an id occurs twice under one table"))
+    assert_rows(
+        store.read("valid"),
+        "table_name, rule_id, offending_rows, status",
+        ("orders", "sign", 1, "Failure"),
+        ("orders", "kind", None, "Failure"),
+        ("orders", "shops", 2, "Failure"),
+        ("orders", "gone", None, "Skipped"),
+        ("retired", "sign", None, "Skipped"),
+    )
+
+
+@pytest.mark.parametrize("heal", [True, False])
+def test_rules_are_vetted_against_tables_that_were_never_profiled(table, registry, heal):
+    healed = ("amount", "wrong_type") if heal else (None, "unknown_column")
+    cases = [
+        ("orders", "range", "AMOUNT", "ok", None, "ok"),
+        ("orders", "size_greater_than", "anything", "ok", None, "ok"),
+        ("orders", "regex", "amount", "wrong_type", None, "wrong_type"),
+        ("orders", "regex", "amont", "unknown_column", *healed),
+        ("orders", "unique", None, "unknown_column", None, "unknown_column"),
+        ("orders", None, "amont", "unsupported_type", None, "unsupported_type"),
+        ("gone", "unique", "id", "no_table", None, "no_table"),
+        ("retired", "unique", "id", "inactive", None, "inactive"),
+    ]
+    rules = table("dataset_name string, rule_type string, column_name string", *cases, ("remote", "unique", "id"))
+    vetted = LiveSchemas(registry).vet(rules, heal)
+    assert_rows(vetted, "rule_type, column_name, finding, healed_column, healed_finding", *(case[1:] for case in cases))
+    assert vetted.where("message LIKE '%id, shop, amount, at.'").count() == (1 if heal else 2)
+
+
+def test_the_command_line_drafts_rules_for_a_dataset_without_a_profile(command, store):
+    assert command("--save-as", "drafted", "author", "orders", "cap amont at 1,000") == 0
+    assert_rows(store.read("drafted"), "column_name, max_value, outcome", ("amount", 1000.0, "accepted"))
+
+
+def test_a_validation_scans_its_batch_four_times_or_five_without_broadcasts(spark, registry, store, either_join):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    class CountingStore(FileStore):
+        def read(self, table):
+            rows = super().read(table)
+            return rows.mapInArrow(count_rows, rows.schema) if table == "orders" else rows
+
+    counting = Registry(registry.catalog, {"local": CountingStore(spark, registry.catalog.folder)})
+    runs = Validation(counting, History(store), counting.get("orders")).backfill(FIRST, THIRD)
+    assert [run.status for run in runs.values()] == ["COMPLETED_WITH_ERRORS", "SKIPPED", "SUCCESS"]
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    assert scanned.value == registry.catalog.read("orders").count() * (4 if broadcasts else 5)

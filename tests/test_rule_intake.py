@@ -8,8 +8,9 @@ import pytest
 from tableaudit.operators.catalog import audit_rules
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.rule_documents import latest_entries, log_entries
+from tableaudit.operators.suggestions import suggest_rules, suggested_proposals
 from tableaudit.plans.rule_intake import RuleCatalog, export_configs
-from tableaudit.rules import Rule
+from tableaudit.rules import Rule, rules_from_config
 from tableaudit.schemas import DATASETS, RULE_DOCUMENTS, RULES, RULESETS
 from tests.helpers import assert_rows, march
 
@@ -254,3 +255,49 @@ def test_only_configurations_that_are_valid_throughout_are_exported(documents, t
         {"table": "t", "rule_id": "r", "severity": "info", "constraint_type": "isLessThanOrEqualTo", "column": "x"},
         {"table": "t", "rule_id": "k", "severity": "error", "constraint_type": "foreignKey", "column": "x"},
     ]
+
+
+def test_extra_parameters_are_saved_read_back_and_run(table, catalog, documents):
+    def parent(name: str) -> dict:
+        return {"referenced_table": name, "referenced_column": "id"}
+
+    rules = [
+        {"type": "foreign_key", "column": "id", "params_json": {}, "params": parent("b") | {"owner": "sales"}},
+        {"type": "foreign_key", "column": "id", "params_json": json.dumps(parent("c"))},
+        {"type": "foreign_key", "column": "ID", **parent("C")},
+        {"type": "regex", "column": "code", "params": {"pattern": "^x"}},
+    ]
+    for _ in range(2):
+        catalog.save_replies(documents("reply", {"rules": rules}))
+    tables = {"a": table("id int, code string", (1, "y")), "b": table("id int", (1,)), "c": table("id int", (2,))}
+    judged = catalog.try_out(added_rules(catalog), tables).orderBy("params_json").collect()
+    assert [(json.loads(row.params_json), row.status) for row in judged] == [
+        ({"created_by": "tester", "owner": "sales", **parent("b")}, "Success"),
+        ({"created_by": "tester", **parent("c")}, "Failure"),
+        ({"created_by": "tester", "pattern": "^x"}, "Failure"),
+    ]
+
+
+def test_approved_suggestions_are_saved_once_and_pass(table, catalog):
+    rows = table("id string", ("1",), ("2",))
+    proposals = suggested_proposals(suggest_rules(rows).selectExpr("*", "'a' AS table_name"))
+    assert_rows(
+        catalog.try_out(catalog.adopt(proposals.selectExpr("*", "rule_type != 'DOMAIN' AS approved")), {"a": rows}),
+        "proposal_id, outcome, ruleset_id, status",
+        ("a.id.COMPLETENESS", "added", "A__DEFAULT", "Success"),
+        ("a.id.PATTERN", "added", "A__DEFAULT", "Success"),
+        ("a.id.UNIQUENESS", "present", None, None),
+        ("a.id.DOMAIN", "declined", None, None),
+    )
+    assert_rows(catalog.adopt(proposals).where("outcome = 'added'"), "rule_type", ("DOMAIN",))
+    assert added_rules(catalog).where("params_json LIKE '%explanation%tester%'").count() == 3
+
+
+@pytest.mark.parametrize(
+    ("change", "reason"), [({"severity": "fatal"}, "severity fatal"), ({"id": "first"}, "twice"), ({}, "field 'id'")]
+)
+def test_a_faulty_configuration_is_refused_with_a_reason(change, reason):
+    rule = {"column": "x", "check": "unique"}
+    second = rule | ({"id": "second"} if change else {}) | change
+    with pytest.raises(ValueError, match=reason):
+        rules_from_config({"tables": [{"name": "t", "rules": [rule | {"id": "first"}, second]}]})
