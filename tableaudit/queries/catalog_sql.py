@@ -1,11 +1,13 @@
 """The catalog's views and intake jobs in DuckDB SQL."""
 
+from tableaudit.queries import insights_sql
 from tableaudit.queries.shared_sql import (
     KNOWN_COLUMNS,
     RULES_IN_FORCE,
     SUPPORTED_TYPES,
     canonical_level,
     canonical_type,
+    cells,
 )
 
 _LISTED = "rule_id, r.dataset_name, rule_type, column_name, level, threshold, min_value, max_value, allowed_values"
@@ -70,7 +72,7 @@ def _replied_rules(condition: str) -> str:
     QUALIFY bool_and(rule_type IS NOT NULL) OVER (PARTITION BY doc_id)"""
 
 
-def _config_constraints(condition: str) -> str:
+def config_constraints(condition: str) -> str:
     return f"""
     WITH config_tables AS (
         SELECT doc_id, config ->> 'default_severity' AS default_severity, unnest(config -> '$.tables[*]') AS t
@@ -155,9 +157,9 @@ SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY received_at DE
        doc_id, received_at, prompt, [json_extract_string(rule, 'type') FOR rule IN rules] AS rule_types
 FROM entries QUALIFY recency <= 5"""
 
-RULES_FLATTEN_SQL = _config_constraints("approved")
+RULES_FLATTEN_SQL = config_constraints("approved")
 
-EXPORT_RULE_CONFIG_SQL = _config_constraints("true")
+EXPORT_RULE_CONFIG_SQL = config_constraints("true")
 
 RULES_NORMALIZE_SQL = _replied_rules("true")
 
@@ -198,3 +200,72 @@ SELECT doc_id, upper(dataset) AS dataset_name, len(rules)::INT AS rule_count,
        (count(*) FILTER (healed))::INT AS healed_rules, (count(*) FILTER (invalid))::INT AS invalid_rules,
        CASE WHEN rule_count = 0 THEN 'no_rules' WHEN invalid_rules > 0 THEN 'rejected' ELSE 'accepted' END AS outcome
 FROM entries LEFT JOIN judged USING (doc_id) WHERE approved GROUP BY 1, 2, 3"""
+
+VET_RULES_LIVE_SCHEMA_SQL = f"""
+WITH {_LOG}, {cells()},
+known AS (
+    SELECT DISTINCT dataset_name, column_name AS known_column, kind
+    FROM cells JOIN dq_datasets ON object_name = table_name),
+vetted AS (
+    SELECT 'catalog' AS origin, rule_id AS rule_ref, upper(dataset_name) AS dataset_name,
+           {canonical_type('rule_type')} AS rule_type, column_name
+    FROM dq_rules
+    UNION ALL
+    SELECT 'log', doc_id || ':' || position, upper(dataset), {canonical_type("rule ->> 'type'")}, rule ->> 'column'
+    FROM (SELECT *, unnest(rules) AS rule, generate_subscripts(rules, 1) - 1 AS position FROM entries)),
+{_similarities('vetted')}
+SELECT origin, rule_ref, v.dataset_name,
+       CASE WHEN is_active IS NOT TRUE THEN 'inactive'
+            WHEN NOT has_table THEN 'no_table'
+            WHEN (rule_type IN {SUPPORTED_TYPES}) IS NOT TRUE THEN 'unsupported_type'
+            WHEN rule_type = 'SIZE_GREATER_THAN' THEN 'ok'
+            WHEN kind IS NULL THEN 'unknown_column'
+            WHEN rule_type IN ('COMPLETENESS', 'UNIQUENESS', 'FOREIGN_KEY') THEN 'ok'
+            WHEN rule_type IN ('PATTERN', 'DOMAIN') THEN if(kind = 'text', 'ok', 'wrong_type')
+            ELSE if(kind IN ('integer', 'floating'), 'ok', 'wrong_type') END AS healed_finding,
+       if(edits > 0 AND healed_finding IN ('ok', 'wrong_type') AND rule_type != 'SIZE_GREATER_THAN',
+          c.known_column, NULL) AS healed_column,
+       if(healed_column IS NULL, healed_finding, 'unknown_column') AS finding
+FROM vetted v
+JOIN (SELECT *, dataset_name IN (SELECT dataset_name FROM known) AS has_table FROM dq_datasets) d USING (dataset_name)
+LEFT JOIN closest c ON c.dataset_name = v.dataset_name AND written = lower(column_name)
+LEFT JOIN known k ON k.dataset_name = v.dataset_name AND k.known_column = c.known_column
+WHERE connection_name = 'local'"""
+
+ADOPT_RULE_PROPOSALS_SQL = f"""
+WITH stored AS (
+    SELECT rule_id, upper(dataset_name) AS dataset_name, {canonical_type('rule_type')} AS rule_type,
+           nullif(lower(column_name), '') AS column_name, {canonical_level('level')} AS level, threshold, min_value,
+           max_value, nullif(list_sort(try(allowed_values::JSON::VARCHAR[])), []) AS allowed_values,
+           try(params_json ->> 'pattern') AS pattern
+    FROM dq_rules),
+offered AS (
+    SELECT 'suggested' AS source, concat_ws('.', table_name, column_name, rule_type) AS proposal_id, true AS approved,
+           upper(table_name) AS dataset_name, 'ERROR' AS level, * EXCLUDE (table_name)
+    FROM ({insights_sql.SUGGEST_RULES_SQL})
+    UNION ALL BY NAME
+    SELECT 'refined' AS source, rule_id AS proposal_id, action = 'loosen' AS approved, stored.dataset_name,
+           softened.* EXCLUDE (rule_id, action, dataset_name), rule_type, column_name, allowed_values, pattern
+    FROM ({insights_sql.REFINE_RULES_SQL}) softened JOIN stored USING (rule_id)),
+outcomes AS (
+    SELECT * EXCLUDE (approved, rule_id),
+           CASE WHEN NOT approved THEN 'declined' WHEN row_number() OVER same > 1 THEN 'present' ELSE 'added' END
+               AS outcome
+    FROM (FROM offered UNION ALL BY NAME SELECT *, true AS approved FROM stored)
+    WINDOW same AS (
+        PARTITION BY approved, dataset_name, rule_type, column_name, level, threshold, min_value, max_value,
+                     allowed_values, pattern
+        ORDER BY proposal_id NULLS FIRST)),
+{cells()},
+statuses AS (
+    SELECT source, proposal_id,
+           if(source = 'suggested' OR if(
+                  rule_type = 'COMPLETENESS', count(text) / count(*) >= threshold,
+                  bool_and(coalesce(number >= min_value, true) AND coalesce(number <= max_value, true))
+                      AND count(number) > 0),
+              'Success', 'Failure') AS status
+    FROM outcomes o LEFT JOIN cells c ON upper(table_name) = dataset_name AND c.column_name = o.column_name
+    WHERE outcome = 'added' AND source IS NOT NULL AND dataset_name IN (SELECT upper(table_name) FROM cells)
+    GROUP BY source, proposal_id, rule_type, threshold)
+SELECT *, if(outcome = 'added', dataset_name || '__DEFAULT', NULL) AS ruleset_id
+FROM outcomes LEFT JOIN statuses USING (source, proposal_id) WHERE source IS NOT NULL"""

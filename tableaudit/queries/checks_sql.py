@@ -1,7 +1,8 @@
 """The checks and their offenders in DuckDB SQL. The JSON of captured rows is left out, as its format is open."""
 
+from tableaudit.queries.catalog_sql import config_constraints
 from tableaudit.queries.checks import UNIQUE_COLUMNS
-from tableaudit.queries.shared_sql import judged_batches
+from tableaudit.queries.shared_sql import cells, judged_batches
 
 _ALLOWED = {
     ("fact_sales", "payment_method"): ("CARD", "UPI", "CASH", "WALLET"),
@@ -130,3 +131,37 @@ BAD_ROWS_DUPLICATE_SQL = """
 SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY sale_id) AS occurrences FROM fact_sales QUALIFY occurrences > 1)
 JOIN (SELECT sale_id, count(*) AS versions FROM (SELECT DISTINCT * EXCLUDE (load_ms) FROM fact_sales) GROUP BY sale_id)
 USING (sale_id)"""
+
+RUN_RULE_FILES_SQL = f"""
+WITH {cells()},
+live AS MATERIALIZED (
+    SELECT dataset_name, column_name, kind, text, number, count(*) AS copies
+    FROM cells JOIN dq_datasets ON object_name = table_name WHERE is_active AND connection_name = 'local' GROUP BY ALL),
+asked AS (
+    SELECT * FROM ({config_constraints("true")})
+    QUALIFY count(*) OVER (PARTITION BY doc_id) = count(DISTINCT (table_name, rule_id)) OVER (PARTITION BY doc_id)),
+measured AS (
+    SELECT doc_id, table_name, rule_id,
+           sum(v.copies) FILTER (constraint_type != 'isUnique' OR v.text IS NOT NULL) AS judged_rows,
+           coalesce(sum(v.copies) FILTER (CASE constraint_type
+               WHEN 'isComplete' THEN v.text IS NULL WHEN 'isUnique' THEN v.text IS NOT NULL AND v.copies > 1
+               WHEN 'isGreaterThanOrEqualTo' THEN v.number < threshold
+               WHEN 'isLessThanOrEqualTo' THEN v.number > threshold
+               WHEN 'isContainedIn' THEN NOT list_contains(allowed_values, v.text)
+               ELSE p.text IS NULL END), 0)::BIGINT AS offending_rows
+    FROM asked a
+    JOIN live v ON v.dataset_name = upper(table_name) AND v.column_name = lower(a.column_name)
+    LEFT JOIN live p
+        ON p.dataset_name = upper(referenced_table) AND p.column_name = lower(referenced_column) AND p.text = v.text
+    WHERE (threshold IS NULL OR v.kind IN ('integer', 'floating')) AND (allowed_values IS NULL OR v.kind = 'text')
+      AND (referenced_table IS NULL
+           OR (upper(referenced_table), lower(referenced_column)) IN (SELECT (dataset_name, column_name) FROM live))
+    GROUP BY ALL)
+SELECT doc_id, table_name, rule_id, severity, constraint_type, column_name, offending_rows,
+       (judged_rows - offending_rows) / judged_rows AS metric_value,
+       CASE WHEN rule_id IS NULL THEN 'Rejected'
+            WHEN upper(table_name) NOT IN (SELECT dataset_name FROM live)
+              OR upper(referenced_table) NOT IN (SELECT dataset_name FROM live) THEN 'Skipped'
+            ELSE if(metric_value = 1, 'Success', 'Failure') END AS status
+FROM dq_rule_documents LEFT JOIN asked USING (doc_id) LEFT JOIN measured USING (doc_id, table_name, rule_id)
+WHERE kind = 'config'"""
