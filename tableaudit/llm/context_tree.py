@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 
 from tableaudit.llm.arrays import run_starts
 from tableaudit.operators.frames import derive, summarize
+from tableaudit.sources.scratch import Scratch
 
-# Subtrees from this depth on are weighted in tasks. Above it there are at most 255 * 257 nodes, whatever the corpus.
-SUBTREE_DEPTH = 2
+# The deepest levels are weighted inside tasks. So many give a subtree at most 256 ** 3 grams, whatever the corpus.
+SUBTREE_LEVELS = 3
 MAX_DEPTH = 6
 
+_COUNTED = "node bigint, zeros double, ones double"
+_SMALL_LOG_GAMMAS = np.array([math.inf, *(math.lgamma(halves / 2) for halves in range(1, 1024))])
+
 
 class _Nodes(NamedTuple):
     """Nodes of one depth, in order. Leaves have no `log_children`, the log of their children's product."""
@@ -52,47 +56,71 @@ class _Nodes(NamedTuple):
         return (self.ones + 0.5) / (self.zeros + self.ones + 1)
 
 
-def code_lengths(grams: DataFrame, depth: int, tasks: int) -> DataFrame:
+def code_lengths(grams: DataFrame, depth: int, tasks: int, scratch: Scratch) -> DataFrame:
     """For each `gram`, the `bits` that its last byte costs in the model that has seen every gram `count` times.
 
-    Grams are distinct, and those with a count of 0 are only scored. They are dealt to `tasks` by their last two
-    bytes of context. Such a subtree has at most 256 ** (depth - 1) grams, however often its context occurs.
+    Grams are distinct, and those with a count of 0 are only scored. They are dealt to `tasks` by all but their two
+    oldest bytes of context, so a frequent context is no larger than a rare one. The levels above are tables of nodes.
     """
-    subtree = f"shiftright(gram, {8 * (depth - SUBTREE_DEPTH)}) & {256**SUBTREE_DEPTH - 1}"
+    subtree = f"shiftright(gram, {8 * (SUBTREE_LEVELS - 1)}) & {256 ** (depth - SUBTREE_LEVELS + 1) - 1}"
     subtrees = derive(grams, task=f"pmod(xxhash64({subtree}), {tasks:d})").groupBy("task")
 
-    def sum_up(rows: pa.Table) -> pa.Table:
-        tops = [top for _, top, _, _ in _climb(rows, depth)]
-        return pa.table(dict(zip(("node", "zeros", "ones", "log_children"), map(np.concatenate, zip(*tops)))))
+    def sum_up(task: tuple, rows: pa.Table) -> pa.Table:
+        columns = list(map(np.concatenate, zip(*(top for _, top, _, _ in _climb(rows, depth)))))
+        names = ["node", "zeros", "ones", "log_children", "task"]
+        return pa.table([*columns, pa.repeat(task[0], len(columns[0]))], names)
 
-    parts = subtrees.applyInArrow(sum_up, "node bigint, zeros double, ones double, log_children double")
-    crown = summarize(parts, ["node"], zeros="sum(zeros)", ones="sum(ones)", log_children="sum(log_children)")
-    from_crown, from_subtree = _crown_mixture(crown.toArrow().sort_by("node"))
-
-    def score(rows: pa.Table) -> pa.Table:
+    def score(rows: pa.Table, above: pa.Table) -> pa.Table:
+        nodes, settled, undecided = map(np.asarray, above.sort_by("node").select(["node", "settled", "undecided"]))
         bits = np.zeros(len(rows))
         for outcome, top, place, chance in _climb(rows, depth):
-            chance = from_crown[top.keys][place] + from_subtree[top.keys][place] * chance
+            parent = np.searchsorted(nodes, top.keys)[place]
+            chance = settled[parent] + undecided[parent] * chance
             bits -= np.log2(np.where(outcome, chance, 1 - chance))
         return pa.table({"gram": rows["gram"], "bits": bits})
 
-    return subtrees.applyInArrow(score, "gram bigint, bits double")
+    tops = scratch.store(subtrees.applyInArrow(sum_up, f"{_COUNTED}, log_children double, task bigint"))
+    above = tops.select("task", "node").join(_mixture(tops, depth - SUBTREE_LEVELS, scratch), "node")
+    return subtrees.cogroup(above.groupBy("task")).applyInArrow(score, "gram bigint, bits double")
+
+
+def _mixture(parts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
+    """Per node of one `depth`, given in `parts`: the mixture of its own and its ancestors' estimates.
+
+    `settled` is what these add to the chance of a one, and `undecided` is the weight that they leave to deeper nodes.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = _Nodes(*map(np.asarray, batch.columns))
+            log_weighted, own_share = nodes.weigh()
+            columns = [*nodes[:3], log_weighted, own_share * nodes.chance_of_one(), 1 - own_share]
+            yield pa.record_batch(columns, ["node", "zeros", "ones", "log_weighted", "own", "rest"])
+
+    sums = summarize(parts, ["node"], zeros="sum(zeros)", ones="sum(ones)", log_children="sum(log_children)")
+    level = scratch.store(sums.mapInArrow(weigh, f"{_COUNTED}, log_weighted double, own double, rest double"))
+    if depth == 0:
+        return level.selectExpr("node", "own AS settled", "rest AS undecided")
+    level = derive(level, parent="shiftright(node, 8)")
+    parents = level.selectExpr("parent AS node", "zeros", "ones", "log_weighted AS log_children")
+    mixed = level.join(_mixture(parents, depth - 1, scratch).withColumnRenamed("node", "parent"), "parent")
+    return mixed.selectExpr("node", "settled + undecided * own AS settled", "undecided * rest AS undecided")
 
 
 def _climb(rows: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, _Nodes, np.ndarray, np.ndarray]]:
     """Weigh whole subtrees from the leaves up, for each of the eight decisions in turn.
 
-    Gives each gram's outcome, what the subtrees add to the nodes of depth 1, each gram's place among these, and the
+    Gives each gram's outcome, what the subtrees add to the nodes above them, each gram's place among these, and the
     chance of a one that its subtree predicts.
     """
     grams, counts = rows["gram"].to_numpy(), rows["count"].to_numpy()
     symbols, contexts = grams >> 8 * depth, grams & (256**depth - 1)
-    for undecided in range(8, 0, -1):
-        outcome = symbols >> (undecided - 1) & 1
-        keys, place = np.unique((256 | symbols) >> undecided << 8 * depth | contexts, return_inverse=True)
+    for bits_left in range(8, 0, -1):
+        outcome = symbols >> (bits_left - 1) & 1
+        keys, place = np.unique((256 | symbols) >> bits_left << 8 * depth | contexts, return_inverse=True)
         nodes = _Nodes(keys, np.bincount(place, counts * (1 - outcome)), np.bincount(place, counts * outcome), None)
         chance, ancestor = np.zeros(len(keys)), np.arange(len(keys))
-        for _ in range(SUBTREE_DEPTH, depth + 1):
+        for _ in range(SUBTREE_LEVELS):
             log_weighted, own_share = nodes.weigh()
             chance += own_share[ancestor] * (nodes.chance_of_one()[ancestor] - chance)
             nodes, parent = nodes.parents(log_weighted)
@@ -100,22 +128,6 @@ def _climb(rows: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, _Nodes, np.
         yield outcome, nodes, ancestor[place], chance[place]
 
 
-def _crown_mixture(crown: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """By node of depth 1: what it and its root add to the chance of a one, and the weight left for the subtree."""
-    nodes = _Nodes(*(column.to_numpy() for column in crown.columns))
-    log_weighted, own_share = nodes.weigh()
-    roots, root = nodes.parents(log_weighted)
-    root_share = roots.weigh()[1][root]
-    from_crown, from_subtree = np.zeros((2, 256**2))
-    from_crown[nodes.keys] = root_share * roots.chance_of_one()[root]
-    from_crown[nodes.keys] += (1 - root_share) * own_share * nodes.chance_of_one()
-    from_subtree[nodes.keys] = (1 - root_share) * (1 - own_share)
-    return from_crown, from_subtree
-
-
-_SMALL_LOG_GAMMAS = np.array([math.inf, *(math.lgamma(halves / 2) for halves in range(1, 1024))])
-
-
 def _log_gamma(values: np.ndarray) -> np.ndarray:
     """For positive multiples of a half: from a table, or else by Stirling's series."""
     halves = (2 * values).astype(np.int64)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tableaudit.llm.arrays import distinct, in_slices, is_white_space, list_sums, offsets_of, split_words, text_bytes
 from tableaudit.llm.blocks import PACKETS, Blocks, at_targets, corpus_totals, received, send, shard_of, summed
-from tableaudit.llm.context_tree import MAX_DEPTH, SUBTREE_DEPTH, code_lengths
+from tableaudit.llm.context_tree import MAX_DEPTH, SUBTREE_LEVELS, code_lengths
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.sources.scratch import Scratch, stored
 
@@ -42,8 +42,8 @@ def score_texts(docs: DataFrame, held_out: str = "false", depth: int = DEPTH) ->
     rows. The model stays distributed: each block of documents asks for the grams and words that it has. Words are
     compared by 63-bit fingerprints.
     """
-    if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"The depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH} bytes.")
+    if not SUBTREE_LEVELS <= depth <= MAX_DEPTH:
+        raise ValueError(f"The depth must be from {SUBTREE_LEVELS} to {MAX_DEPTH} bytes.")
     blocks = Blocks(docs, held_out=f"({held_out}) IS TRUE")
     shards = blocks.count
 
@@ -84,7 +84,7 @@ def score_texts(docs: DataFrame, held_out: str = "false", depth: int = DEPTH) ->
             }
         )
 
-    answers = derive(gram_costs, is_gram="true").union(word_counts.selectExpr("source", "target", "payload", "false"))
+    answers = derive(gram_costs, is_gram="true").union(word_counts.selectExpr(*gram_costs.columns, "false"))
     return blocks.receive(answers, score, _SCORES)
 
 
@@ -107,7 +107,7 @@ def _gram_costs(questions: DataFrame, depth: int, shards: int, scratch: Scratch)
         return send(shard[0].as_py(), blocks, costs.to_numpy())
 
     grams = scratch.store(at_targets(questions, add_up, "gram bigint, count bigint"))
-    model = code_lengths(grams, depth, shards).mapInArrow(address, "shard int, key bigint, cost bigint")
+    model = code_lengths(grams, depth, shards, scratch).mapInArrow(address, "shard int, key bigint, cost bigint")
     return questions.groupBy("target").cogroup(model.groupBy("shard")).applyInArrow(answer, PACKETS)
 
 

@@ -6,7 +6,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, prose
 
 
-@pytest.mark.parametrize("depth", [2, 6])
+@pytest.mark.parametrize("depth", [3, 6])
 def test_scores_are_those_of_the_weighted_tree(documents, depth):
     texts = {seed: prose(seed, 30, vocabulary=40) for seed in range(12)}
     texts |= {12: "a " * 700, 13: None, 14: "  Größe\t\tÄB \n", 15: "quite unseen 🙂"}
