@@ -3,6 +3,9 @@
 Documents are dealt into blocks of a few megabytes. A block sums up its own keys first, and sends each shard one
 packet, a row with a compressed array. The shard answers with a packet in the same order. Spark does the shuffling
 and the recovery, a key costs a few bytes instead of a row, and the most frequent key is one entry per block.
+
+With more shards a packet has fewer entries. Short ones are therefore cut from one buffer instead of being compressed
+one by one, so at any size a key costs no more than one narrow row.
 """
 
 import math
@@ -13,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tableaudit.llm.arrays import run_starts
+from tableaudit.llm.arrays import binary_array, run_starts, text_bytes
 from tableaudit.operators.frames import summarize
 
 BLOCK_BYTES = 8 * 2**20
-PACKETS = "source int, target int, payload binary"
+PACKETS = "source int, target int, compressed boolean, payload binary"
 
-_PACKET_SCHEMA = pa.schema({"source": pa.int32(), "target": pa.int32(), "payload": pa.binary()})
+_WORTH_COMPRESSING = 100
+_PACKET_SCHEMA = pa.schema({"source": "int32", "target": "int32", "compressed": "bool", "payload": "binary"})
 
 
 class Blocks:
@@ -73,16 +77,26 @@ def send(source: int, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
         order = np.argsort(targets, kind="stable")
         targets, columns = targets[order], [column[order] for column in columns]
     firsts = np.flatnonzero(run_starts(targets))
-    payloads = [_pack([column[start:end] for column in columns]) for start, end in pairwise([*firsts, len(targets)])]
-    return pa.table([np.full(len(firsts), source), targets[firsts], payloads], schema=_PACKET_SCHEMA)
+    offsets = np.append(firsts, len(targets))
+    if compressed := len(targets) >= _WORTH_COMPRESSING * len(firsts):
+        payloads = [_pack([column[start:end] for column in columns]) for start, end in pairwise(offsets)]
+    else:
+        payloads = binary_array(np.stack(columns, axis=1, dtype="<i8").ravel(), offsets * len(columns) * 8)
+    sources, flags = np.full(len(firsts), source), np.full(len(firsts), compressed)
+    return pa.table([sources, targets[firsts], flags, payloads], schema=_PACKET_SCHEMA)
 
 
 def received(packets: pa.Table, width: int) -> tuple[np.ndarray, ...]:
     """The source of each entry of `packets`, and then their `width` columns, in the order of the sources."""
-    packets = packets.sort_by("source")
-    parts = [_unpack(payload.as_buffer(), width) for payload in packets["payload"]]
-    sources = np.repeat(packets["source"].to_numpy(), np.array([part.shape[1] for part in parts], int))
-    return sources, *np.hstack([np.zeros((width, 0), np.int64), *parts])
+    packets = packets.sort_by([("compressed", "ascending"), ("source", "ascending")])
+    plain = np.count_nonzero(~packets["compressed"].to_numpy())
+    data, offsets = text_bytes(packets["payload"][:plain])
+    parts = [_unpack(payload.as_buffer(), width) for payload in packets["payload"][plain:]]
+    lengths = np.append(np.diff(offsets) // (8 * width), [part.shape[1] for part in parts]).astype(int)
+    sources = np.repeat(packets["source"].to_numpy(), lengths)
+    columns = np.hstack([data.view("<i8").reshape(-1, width).T, *parts])
+    order = np.argsort(sources, kind="stable") if plain and parts else slice(None)
+    return sources[order], *np.ascontiguousarray(columns[:, order])
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -20,10 +20,12 @@ from tableaudit.llm.blocks import PACKETS, at_targets, received, send
 from tableaudit.sources.scratch import Scratch
 
 SUFFIXES_PER_RANGE = 300_000
+# Beyond so many ranges they grow instead. That bounds the collected samples to 100 MB, and the splitters to 3 MB.
+MAX_RANGES = 2**17
 
-_SAMPLES_PER_RANGE = 64
+_SAMPLES_PER_RANGE = 32
 # A rank is the number of its range above so many bits of its place there. Ranks need an order, but may have gaps.
-_PLACE_BITS = 32
+_PLACE_BITS = 44
 
 
 class SuffixSorter:
@@ -127,7 +129,7 @@ class SuffixSorter:
     ) -> list[np.ndarray]:
         """Keys of three columns, in order, that cut the `population` of all strings' keys into equal ranges."""
         count = max(math.ceil(self._length / self._range_size), strings.sparkSession.sparkContext.defaultParallelism)
-        share = _SAMPLES_PER_RANGE * count / max(population, 1)
+        share = _SAMPLES_PER_RANGE * min(count, MAX_RANGES) / max(population, 1)
 
         def draw(block: int, *packets: pa.Table) -> pa.Table:
             columns = keys_of(block, *packets)
