@@ -5,9 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tableaudit.functions.sql import let, literal, record
-from tableaudit.llm.rows import boxed, unboxed
-from tableaudit.operators.frames import derive, summarize
+from tableaudit.functions.sql import let, literal, quote, record
+from tableaudit.operators.frames import derive, summarize, unused_name
 from tableaudit.operators.lookup import Lookup
 from tableaudit.session import materialize_measuring
 
@@ -15,6 +14,7 @@ from tableaudit.session import materialize_measuring
 _LARGEST_MEAN = 16
 # At that mean, what lies beyond so many terms is far below the resolution of a uniform double.
 _TERMS = 72
+_COPIES_PER_RUN = 256
 
 
 def repetition_rates(
@@ -65,6 +65,8 @@ def mix_sources(
     exponent: float = 0.5,
     epochs: float = 1.0,
     seed: int = 0,
+    copy: str = "copy",
+    shuffle_key: str = "shuffle_key",
 ) -> DataFrame:
     """Each document a Poisson number of times, with its source's rate as the mean, in one global random order.
 
@@ -75,8 +77,17 @@ def mix_sources(
     Draws are hashes of `seed`, id and whole text, either of which may be null or empty. They don't depend on the
     partitioning, and repeated rows get equal counts and tied keys. An empty table gives an empty mix.
     """
-    rates = Lookup(repetition_rates(docs, weights, exponent, epochs).drop("size"), ["source"])
-    rows = boxed(docs, source="source", draw_key=f"xxhash64({literal(seed)}, doc_id, text)")
-    counted = derive(rates.join(rows, null_safe=True), copies=poisson_draw("rate", "draw_key"))
-    copies = counted.selectExpr("doc", "draw_key", "posexplode(array_repeat(true, copies)) AS (copy, present)")
-    return unboxed(copies, copy="copy", shuffle_key="xxhash64('order', draw_key, copy)").orderBy("shuffle_key")
+    rate, key, copies, first = (unused_name(name, docs) for name in ("_rate", "_draw", "_copies", "_first"))
+    by_source = repetition_rates(docs, weights, exponent, epochs).selectExpr("source", f"rate AS {rate}")
+    rates = Lookup(by_source, ["source"], highest=f"coalesce(max({rate}), 0)")
+    rows = derive(docs.drop(copy, shuffle_key), **{key: f"xxhash64({literal(seed)}, doc_id, text)"})
+    counted = derive(rates.join(rows, null_safe=True), **{copies: poisson_draw(rate, key)})
+    runs = derive(counted, **{first: f"explode(IF({copies} > 0, sequence(0, {copies} - 1, {_COPIES_PER_RUN}), NULL))"})
+    if rates.measured["highest"] > _COPIES_PER_RUN:
+        # A small source with a large weight would otherwise be multiplied by the few tasks that read it.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = runs.where(f"{rate} > {_COPIES_PER_RUN}").repartition(tasks, key, first)
+        runs = runs.where(f"{rate} <= {_COPIES_PER_RUN}").union(spread)
+    numbers = f"explode(sequence({first}, least({first} + {_COPIES_PER_RUN}, {copies}) - 1))"
+    mixed = derive(derive(runs, **{copy: numbers}), **{shuffle_key: f"xxhash64('order', {key}, {quote(copy)})"})
+    return mixed.drop(rate, key, copies, first).orderBy(quote(shuffle_key))

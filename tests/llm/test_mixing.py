@@ -33,6 +33,14 @@ def test_sources_reach_their_target_weights(skewed, either_join):
     assert_share(counts[None], 8000, 0.75)
 
 
+def test_the_copies_of_a_much_repeated_document_are_made_by_many_tasks(table):
+    docs = table("doc_id bigint, text string, source string", (1, "x" * 3998, "large"), (2, "", "tiny"))
+    mixed = mix_sources(docs, {"large": 1, "tiny": 1})
+    copies = sorted(row.copy for row in mixed.collect() if row.doc_id == 2)
+    assert copies == list(range(len(copies))) and len(copies) == pytest.approx(2000, rel=0.1)
+    assert "hashpartitioning(_draw" in physical_plan(mixed)
+
+
 def test_without_weights_large_sources_are_tempered(skewed):
     rates = repetition_rates(skewed.where("doc_id >= 3000"))
     assert_rows(rates, "source, size, rate", ("unwanted", 9000, 0.75 / 0.9), (None, 1000, 2.5))
