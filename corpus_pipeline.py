@@ -6,14 +6,13 @@ the columns of the documents. The operators' docstrings say what becomes of odd
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableaudit.functions.sql import quote
 from tableaudit.llm.bpe import encode
 from tableaudit.llm.exact_dedup import drop_copies
 from tableaudit.llm.jaccard import drop_near_copies
 from tableaudit.llm.mixing import mix_sources
 from tableaudit.llm.queries import read_vocabulary
 from tableaudit.llm.toxicity import drop_toxic, fit_toxicity
-from tableaudit.operators.frames import derive
+from tableaudit.operators.frames import derive, unused_name
 from tableaudit.sources.scratch import Scratch, stored
 from tableaudit.sources.stores import FileStore
 
@@ -35,7 +34,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample and shuffle, so that a source, null too, weighs the root of its size. Copies keep their id."""
-    return mix_sources(docs).selectExpr(*map(quote, docs.columns))
+    helpers = {name: unused_name(name, docs) for name in ("copy", "shuffle_key")}
+    return mix_sources(docs, **helpers).drop(*helpers.values())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
