@@ -8,6 +8,7 @@ Bonferroni's bound for the number of strata.
 
 import math
 from collections.abc import Mapping
+from statistics import median_high
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -145,21 +146,25 @@ def _repeated_words(words: str) -> str:
 
 
 def _propose_cutoffs(labelled: DataFrame, rules: Mapping[str, str]) -> dict[str, float]:
-    """Per rule, the middle of the cutoffs that make the fewest mistakes, if that beats rejecting nothing.
+    """Again and again, take the rule and cutoff that mend the most mistakes among the documents that still pass.
 
-    Only histograms are collected, with at most _GRID + 1 rows per rule.
+    A rule that only rejects what others reject too is thus left out, and costs no good documents. Of equally good
+    cutoffs the middle one is taken. Only histograms are collected, with at most _GRID + 1 rows per rule.
     """
-    cells = [f"{literal(name)}, int(ceil(least(greatest({sql}, 0), 1) * {_GRID}))" for name, sql in rules.items()]
-    signals = labelled.selectExpr("good", f"explode(map({', '.join(cells)})) AS (rule, cell)")
-    histograms = summarize(signals, ["rule", "cell"], gain="sum(IF(good, -1, 1))")
-    gains = {(rule, cell): gain for rule, cell, gain in histograms.collect()}
+    cells = {name: f"int(ceil(least(greatest({sql}, 0), 1) * {_GRID}))" for name, sql in rules.items()}
     cutoffs = {}
-    for rule in rules:
-        cell_gains = [gains.get((rule, cell), 0) for cell in range(_GRID + 1)]
-        gain_above = [sum(cell_gains[cell + 1 :]) for cell in range(_GRID)]
-        if (most := max(gain_above)) > 0:
-            best = [cell for cell, gain in enumerate(gain_above) if gain == most]
-            cutoffs[rule] = best[len(best) // 2] / _GRID
+    while cells:
+        listed = ", ".join(f"{literal(name)}, {cell}" for name, cell in cells.items())
+        signals = labelled.selectExpr("good", f"explode(map({listed})) AS (rule, cell)")
+        gains = {name: [0] * (_GRID + 1) for name in cells}
+        for name, cell, gain in summarize(signals, ["rule", "cell"], gain="sum(IF(good, -1, 1))").collect():
+            gains[name][cell] = gain
+        above = {name: [sum(by_cell[cell + 1 :]) for cell in range(_GRID)] for name, by_cell in gains.items()}
+        most, rule = max((max(totals), name) for name, totals in above.items())
+        if most <= 0:
+            break
+        cutoff = median_high(cell for cell, gain in enumerate(above[rule]) if gain == most)
+        cutoffs[rule], labelled = cutoff / _GRID, labelled.where(f"{cells.pop(rule)} <= {cutoff}")
     return cutoffs
 
 
