@@ -11,10 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 from sentencepiece import SentencePieceProcessor
 
 from tableaudit.llm.arrays import binary_array, in_slices, list_array, offsets_of, text_bytes
+from tableaudit.llm.rows import with_arrow_column
 
 # How the published byte-level vocabularies split a text into pre-tokens, which no merge crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,16 +60,15 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     model = serialise_model(ranks)
     piece_ranks = np.array([-1, *ranks.values()], np.int32)
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = _Encoder(model, pattern)
         for batch in batches:
             for rows in in_slices(batch):
                 pieces, offsets = encoder.pieces(rows["text"].fill_null("").to_pylist())
-                yield rows.append_column("token_ids", list_array(piece_ranks[pieces], offsets)).drop_columns("text")
+                yield rows, list_array(piece_ranks[pieces], offsets)
 
-    docs = docs.drop("token_ids")
-    schema = StructType([*docs.drop("text").schema, StructField("token_ids", ArrayType(IntegerType()))])
-    return docs.mapInArrow(encode_batches, schema)
+    result = StructField("token_ids", ArrayType(IntegerType()))
+    return with_arrow_column(docs, "text", result, encode_batches, keep_source=False)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -78,18 +78,17 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """
     ids, tokens = pa.array(ranks.values(), pa.int64()), pa.array(ranks.keys(), pa.binary())
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             places = pc.index_in(batch["token_ids"].flatten().cast(pa.int64()), ids)
             if places.null_count:
                 raise ValueError("A token id is not in the vocabulary.")
             data, token_offsets = text_bytes(tokens.take(places))
             offsets = offsets_of(batch["token_ids"].value_lengths().fill_null(0).to_numpy())
-            yield batch.append_column("decoded", binary_array(data, token_offsets[offsets])).drop_columns("token_ids")
+            yield batch, binary_array(data, token_offsets[offsets])
 
-    encoded = encoded.drop("decoded")
-    schema = StructType([*encoded.drop("token_ids").schema, StructField("decoded", BinaryType())])
-    return encoded.mapInArrow(decode_batches, schema)
+    result = StructField("decoded", BinaryType())
+    return with_arrow_column(encoded, "token_ids", result, decode_batches, keep_source=False)
 
 
 class _Encoder:

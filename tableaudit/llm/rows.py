@@ -1,9 +1,11 @@
 """DataFrame and SQL building blocks that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from tableaudit.functions.sql import literal, quote
 from tableaudit.operators.frames import derive
@@ -28,6 +30,29 @@ def unboxed(rows: DataFrame, /, **results: str) -> DataFrame:
     return rows.selectExpr(*(columns | {name: f"{sql} AS {name}" for name, sql in results.items()}).values())
 
 
+def with_arrow_column(
+    docs: DataFrame,
+    source: str,
+    result: StructField,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.Array]]],
+    keep_source: bool = True,
+) -> DataFrame:
+    """`docs` with a last column `result`, which replaces one of its name. Other columns may have any names.
+
+    `compute` reads the column `source` of a task's batches, and yields runs of their rows with the results for them.
+    """
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, values in compute(batches):
+            yield rows.append_column("result", values).drop_columns([] if keep_source else [source])
+
+    docs = docs.drop(result.name)
+    plain = docs.toDF(*(source if name.lower() == source else f"column{n}" for n, name in enumerate(docs.columns)))
+    names, fields = (df if keep_source else df.drop(source) for df in (docs, plain))
+    schema = StructType([*fields.schema, StructField("result", result.dataType)])
+    return plain.mapInArrow(on_batches, schema).toDF(*names.columns, result.name)
+
+
 def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join to a `table` of any size, which spreads the rows of every key over the whole cluster.
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField
 
 from tableaudit.llm import gru
 from tableaudit.llm.arrays import distinct, in_slices, list_sums, offsets_of, ranges, run_starts, scramble, split_words
+from tableaudit.llm.rows import with_arrow_column
 from tableaudit.operators.frames import local_table, summarize, unused_name
 from tableaudit.session import materialize_measuring
 
@@ -147,13 +148,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     without words, score 0. An empty table gives no rows.
     """
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for rows in in_slices(batch, 2 * 2**20):
-                yield rows.append_column(name, pa.array(model.scores(rows["text"].fill_null(""))))
+                yield rows, pa.array(model.scores(rows["text"].fill_null("")))
 
-    docs = docs.drop(name)
-    return docs.mapInArrow(score_batches, StructType([*docs.schema, StructField(name, DoubleType())]))
+    return with_arrow_column(docs, "text", StructField(name, DoubleType()), score_batches)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

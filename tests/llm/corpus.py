@@ -16,9 +16,9 @@ LONG = "\n".join(prose(seed, 400) for seed in range(1000, 1600))
 # Beside the usual columns, these documents have some under names that the operators use themselves.
 CLASHING = (
     "doc", "_salt", "_key", "block", "key", "count", "position", "rate", "Score", "kept", "copy", "shard", "n_lines",
-    "token_ids", "held_out", "toxic", "quality", "component_id",
+    "token_ids", "held_out", "toxic", "quality", "component_id", "result", "doc.text",
 )
-ODD_SCHEMA = f"doc_id bigint, text string, lang string, source string, {', '.join(f'{n} string' for n in CLASHING)}"
+ODD_SCHEMA = ", ".join(["doc_id bigint", *(f"`{name}` string" for name in ("text", "lang", "source", *CLASHING))])
 
 # Nulls in each column, empty and blank texts, a repeated row, a copy under another id, and over a megabyte of text.
 ODD_ROWS = [
