@@ -8,29 +8,28 @@ from pyspark.sql import DataFrame
 
 from tableaudit.llm.rows import spread_join
 from tableaudit.operators.frames import derive, summarize
-from tableaudit.sources.scratch import Scratch, stored
+from tableaudit.sources.scratch import Scratch
 
 LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """`doc_id` and `component_id`, the smallest id it reaches, for all ids of the two-column `links` but those.
+def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each `doc_id` of the two-column `links` that reaches a smaller id, with the smallest as its `component_id`.
 
     Each pass first contracts random parts of about `links_per_task` links, each in a task, and then takes a large-star
     and a small-star step (Kiveris et al., 2014), until every component is a star. That takes O(log² n) passes at worst.
     """
-    with Scratch() as scratch:
-        links = scratch.store(_downwards(links))
-        while True:
-            parts = max(math.ceil(links.count() / links_per_task), 1)
-            dealt = derive(links, part=f"pmod(xxhash64(child, parent), {parts})").groupBy("part")
-            forest = scratch.store(dealt.applyInArrow(_contract, "child bigint, parent bigint").distinct())
-            if _all_stars(forest):
-                return stored(forest.toDF("doc_id", "component_id"))
-            halfway = scratch.store(_large_star(forest))
-            scratch.discard(links, forest)
-            links = scratch.store(_small_star(halfway))
-            scratch.discard(halfway)
+    links = scratch.store(_downwards(links))
+    while True:
+        parts = max(math.ceil(links.count() / links_per_task), 1)
+        dealt = derive(links, part=f"pmod(xxhash64(child, parent), {parts})").groupBy("part")
+        forest = scratch.store(dealt.applyInArrow(_contract, "child bigint, parent bigint").distinct())
+        if _all_stars(forest):
+            return forest.toDF("doc_id", "component_id")
+        halfway = scratch.store(_large_star(forest))
+        scratch.discard(links, forest)
+        links = scratch.store(_small_star(halfway))
+        scratch.discard(halfway)
 
 
 def _downwards(links: DataFrame) -> DataFrame:

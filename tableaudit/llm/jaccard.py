@@ -80,10 +80,10 @@ def similarity_components(
     """
     with Scratch() as scratch:
         join = _PrefixJoin(docs, shingle_words, threshold, scratch)
-        known = connected_components(join.verified(join.likeliest_candidates()).drop("jaccard"))
+        known = connected_components(join.verified(join.likeliest_candidates()).drop("jaccard"), scratch)
         labelled = derive(join.postings.join(known, "doc_id", "left"), label="coalesce(component_id, doc_id)")
         bridges = join.verified(join.candidates(scratch.store(labelled.drop("component_id")))).drop("jaccard")
-        components = connected_components(known.union(bridges).union(join.copies))
+        components = connected_components(known.union(bridges).union(join.copies), scratch)
         rows = join.sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
         return stored(derive(rows, component_id="coalesce(component_id, doc_id)"))
 

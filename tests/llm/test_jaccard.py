@@ -5,6 +5,7 @@ import numpy as np
 from tableaudit.llm import jaccard
 from tableaudit.llm.components import connected_components
 from tableaudit.llm.jaccard import MAX_MATCHES, choose_matches, similar_pairs, similarity_components
+from tableaudit.sources.scratch import Scratch
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, prose
@@ -59,7 +60,7 @@ def test_long_chains_are_connected_across_many_tasks(table):
     ids = random.Random(0).sample(range(-50, 50), 24)
     links = [*zip(ids[:15], ids[1:16]), *((ids[16], leaf) for leaf in ids[16:])]
     labels = brute_force.components(ids, links)
-    found = connected_components(table("a int, b int", *links, (1, None)), links_per_task=6)
+    found = connected_components(table("a int, b int", *links, (1, None)), Scratch(), links_per_task=6)
     assert_rows(found, "doc_id, component_id", *((node, label) for node, label in labels.items() if node != label))
 
 
