@@ -73,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     stores = Stores.open(build_session(), _read_yaml(options.stores))
     try:
         result = options.job(stores, options)
-    except (QueryError, UnavailableDataset) as error:
+    except (QueryError, UnavailableDataset, yaml.YAMLError) as error:
         print(error, file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):

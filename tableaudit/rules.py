@@ -158,7 +158,7 @@ def rules_from_constraints(document: Mapping[str, Any]) -> dict[str, list[Rule]]
         dataset: [
             Rule(
                 f"{dataset}-{number}",
-                constraint["type"],
+                str(constraint.get("type")),
                 constraint.get("column"),
                 constraint.get("level"),
                 threshold=constraint.get("threshold"),
