@@ -1,6 +1,7 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention, over words and their characters.
 
 A text is read in overlapping windows, and is as toxic as its worst window, so a short outburst in a long text counts.
+Where the labels show that one window can mislead, the number and the share of suspect windows count as well.
 The network is fitted on a bounded sample of labelled documents, and then scores the corpus without a shuffle.
 """
 
@@ -36,6 +37,8 @@ _FEATURES = 8
 _HIDDEN = 12
 _BATCH_PER_CLASS = 12
 _WINDOWS_AT_ONCE = 512
+# The weights of a text's summary under which only its worst window counts.
+_WORST_WINDOW = np.array([0.0, 1.0, 0.0, 0.0])
 _IS_SEPARATOR = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
@@ -82,14 +85,20 @@ class ToxicityModel:
     words: _Embedding
     grams: _Embedding
     network: gru.Weights
+    summary_weights: np.ndarray
 
     def scores(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """For each text, the probability that it is toxic. Texts without words get 0."""
         parsed = self.indexed(_parse(texts))
-        windows, offsets = parsed.windows(np.arange(len(texts)))
-        logits = self.logits(self.inputs(parsed, np.arange(len(parsed.words))), windows)
-        worst = np.maximum.reduceat(logits, offsets[:-1]).astype(np.float64)
-        return np.where(np.diff(parsed.offsets) > 0, gru.sigmoid(worst), 0.0)
+        logits = self.summaries(parsed) @ self.summary_weights
+        return np.where(np.diff(parsed.offsets) > 0, gru.sigmoid(logits), 0.0)
+
+    def summaries(self, indexed: _Texts) -> np.ndarray:
+        """Per text: a constant, the logit of its worst window, and the expected number and share of toxic windows."""
+        windows, offsets = indexed.windows(np.arange(len(indexed.offsets) - 1))
+        logits = self.logits(self.inputs(indexed, np.arange(len(indexed.words))), windows).astype(np.float64)
+        worst, number = np.maximum.reduceat(logits, offsets[:-1]), list_sums(gru.sigmoid(logits), offsets)
+        return np.column_stack([np.ones(len(worst)), worst, np.log1p(number), np.log(number / np.diff(offsets) + 0.01)])
 
     def indexed(self, texts: _Texts) -> _Texts:
         """`texts` with rows of the embeddings in place of the keys of words and grams."""
@@ -137,7 +146,7 @@ def fit_toxicity(
 
     model = _train(sample["text"], sample["toxic"].to_numpy(), steps, np.random.default_rng(seed))
     # Training saw both classes equally often.
-    model.network["offset"] += math.log((totals["toxic"] + 1) / (totals["clean"] + 1))
+    model.summary_weights[0] += math.log((totals["toxic"] + 1) / (totals["clean"] + 1))
     return model
 
 
@@ -184,7 +193,8 @@ def _gather(inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
 def _train(texts: pa.ChunkedArray, toxic: np.ndarray, steps: int, chance: np.random.Generator) -> ToxicityModel:
     """Labels belong to texts, not windows. So each step learns from the worst window of each text in its batch."""
     parsed = _parse(texts)
-    model = ToxicityModel(*_embeddings(parsed, toxic), gru.initial_weights(2 * _FEATURES, _HIDDEN, chance))
+    network = gru.initial_weights(2 * _FEATURES, _HIDDEN, chance)
+    model = ToxicityModel(*_embeddings(parsed, toxic), network, _WORST_WINDOW.copy())
     classes = np.flatnonzero(~toxic), np.flatnonzero(toxic)
     if not all(map(len, classes)):
         model.network["offset"] += 30 if toxic.any() else -30
@@ -214,9 +224,23 @@ def _train(texts: pa.ChunkedArray, toxic: np.ndarray, steps: int, chance: np.ran
         grams, counts = parsed.grams_of(words)
         np.subtract.at(model.words.vectors, parsed.words[words], rate * by_words)
         np.subtract.at(model.grams.vectors, grams, rate * np.repeat(by_grams, counts, axis=0))
+    model.summary_weights[:] = _fit_summary_weights(model.summaries(parsed), toxic)
     return model
 
 
+def _fit_summary_weights(summaries: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression with balanced classes. It leaves _WORST_WINDOW only as far as mistakes demand."""
+    balance = 0.5 / np.where(toxic, toxic.mean(), 1 - toxic.mean())
+    weights = _WORST_WINDOW.copy()
+    for _ in range(50):
+        chances = gru.sigmoid(summaries @ weights)
+        gradient = summaries.T @ (balance * (chances - toxic)) + weights - _WORST_WINDOW
+        curvature = summaries.T * (balance * chances * (1 - chances)) @ summaries + np.eye(len(weights))
+        step = np.linalg.solve(curvature, gradient)
+        weights -= step / max(4 * np.abs(step).max(), 1)
+    return weights
+
+
 def _renumbered(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that `windows` use, and the windows as indices among those."""
     words, places = distinct(windows[windows >= 0])
