@@ -37,6 +37,9 @@ class LineIndex:
     in lower case; lines that are then shorter than `min_length` code points have none. `references` lists the keys of
     each document, and `counts` has each key's number of documents and its owner, the smallest id among them. The
     `filters` hold the keys that are shared by `min_documents` or more, so that other lines need no exact lookup.
+
+    A change reads only its own texts. It passes once over the two narrow tables, and edits the filters instead of
+    building them again.
     """
 
     references: DataFrame
