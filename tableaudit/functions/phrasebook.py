@@ -67,12 +67,14 @@ PHRASINGS = {
     "MAX_VALUE": (
         "(?:the (?:largest|highest) )?{column} (?:{not_be} {above}|{never} exceeds?) {high}",
         "{column} {be} (?:at most|no {above}|<=) {high}",
+        "the (?:ceiling|maximum|upper limit) (?:for|of|on) {column} is {high}",
         "cap {column} at {high}",
         "cap {column}(?: at (?:what it is now|its current maximum))?",
         "{forbid} {column} {above} {high}",
     ),
     "MIN_VALUE": (
         "(?:the (?:smallest|lowest) )?{column} (?:{not_be} {below}|{be} (?:at least|no {below}|>=)) {low}",
+        "the (?:floor|minimum|lower limit) (?:for|of|on) {column} is {low}",
         "(?:set|put) a (?:floor|minimum) of {low} (?:on|for|under) {column}",
         "(?:set|put) a (?:floor|minimum) (?:on|for|under) {column}",
         "{forbid} {column} {below} {low}",

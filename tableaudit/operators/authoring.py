@@ -97,7 +97,8 @@ class PhrasebookAuthor:
     def __call__(self, requests: DataFrame, refinement: int) -> DataFrame:
         resolved = self._columns.resolve(materialize(_stated_rules(requests)), heal=refinement > 0)
         # Words beyond those of the column, as in 'average total_amount', are no misspelling.
-        fits = "size(split(column_name, ' ')) <= size(split(resolved_column, '[ _.]'))"
+        letters = (f"translate(lower({name}), ' _.', '')" for name in ("column_name", "resolved_column"))
+        fits = f"(NOT contains(column_name, ' ') OR levenshtein({', '.join(letters)}) <= 1)"
         doubt = f"""CASE
             WHEN rule_type IS NULL THEN format_string('The wording "%s" is not understood.', clause)
             WHEN is_misspelled AND (resolved_column IS NULL OR NOT {fits})

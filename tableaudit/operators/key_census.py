@@ -24,8 +24,8 @@ class KeyCensus:
     """
 
     def __init__(self, df: DataFrame, checks: Iterable[Check], by: Sequence[str] = ()) -> None:
-        self._df, self._checks, self._by = df, list(checks), list(by)
-        self._subjects = [alike[0] for alike in by_subject(self._checks).values()]
+        self._df, self.checks, self._by = df, list(checks), list(by)
+        self._subjects = [alike[0] for alike in by_subject(self.checks).values()]
         self._types = [self._key_type(check) for check in self._subjects]
         stem = unused_name("_census", df)
         self._cell, self._rows, self._offends = (f"{stem}_{name}" for name in ("cell", "rows", "offends"))
@@ -38,14 +38,14 @@ class KeyCensus:
     def verdicts(self) -> DataFrame:
         """What `evaluate` gives for all checks. Only those that aren't keyed take another scan."""
         constraints = []
-        for check in (check for check in self._checks if check.is_keyed):
+        for check in (check for check in self.checks if check.is_keyed):
             number, rows = self._number(check), self._total(_ALL_ROWS)
             if check.rule.rule_type == "UNIQUENESS":
                 metric = "Uniqueness", f"({rows} - {self._total(number, f'{self._value(number)} IS NULL')})"
             else:
                 metric = "Compliance", rows
             constraints.append(share_constraint(check, *metric, self._total(number, self._offends)))
-        row_wise = evaluate(self._df, [check for check in self._checks if not check.is_keyed], self._by)
+        row_wise = evaluate(self._df, [check for check in self.checks if not check.is_keyed], self._by)
         if not constraints:
             return row_wise
         return row_wise.unionByName(verdicts_of(self._table, self._by, self._total(_ALL_ROWS), constraints))

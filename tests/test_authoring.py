@@ -105,6 +105,7 @@ def test_new_wording_gives_the_right_rule_or_a_reason(table):
         "cap net amount at 200 if stage is NEW",
         "cap net amount at 1,5",
         "cap net amount at 5 million",
+        "cap net_amount 2k",
         "net amount must exceed 10",
         "net amount must be null",
         "net amount must not be unique",

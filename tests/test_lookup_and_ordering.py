@@ -12,6 +12,14 @@ from tests.helpers import assert_rows, assert_same_table, march, physical_plan
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
+def test_a_hot_key_in_one_partition_is_spread_too(spark, table, salted):
+    rows = spark.range(0, 400, 1, 1).selectExpr("id", "7L AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup(table("key bigint", (7,)), ["key"]).join(rows)
+        sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(sizes) == 4 and max(size for _, size in sizes) < 200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, table, either_join, how):
     keys = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN int(id) END AS key"
