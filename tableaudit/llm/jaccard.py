@@ -29,17 +29,19 @@ from tableaudit.llm.blocks import PACKETS, Blocks, corpus_totals, received, send
 from tableaudit.llm.components import connected_components
 from tableaudit.llm.rows import boxed, spread_join, unboxed
 from tableaudit.operators.frames import derive, summarize
-from tableaudit.operators.ordering import first_per_group
+from tableaudit.operators.ordering import first_per_group, top_per_group
 from tableaudit.sources.scratch import Scratch, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 MAX_MATCHES = 8
+HUBS_PER_DOCUMENT = 3
 
 # Handling one match of prefixes costs about as much as verifying so many shingles.
 _MATCH_COST = 10
 # The documents that have one shingle in their prefix are joined in pieces of about this size.
 _POSTINGS_PER_PIECE = 256
+_FEW_POSTINGS = 32
 _PARITY_WORDS = 4
 _SETS = (
     "doc_id bigint, n_shingles bigint, digest bigint, n_shared bigint, matches bigint, "
@@ -75,8 +77,8 @@ def similarity_components(
     empty and blank texts have the empty set, which like a row without an id is linked with nothing. Rows with one id
     are one node. Other columns are ignored, and an empty table gives no rows.
 
-    Each document is first tried against the most typical document that it meets, which joins up a group of near
-    copies with one comparison each. The full join then only pairs documents that aren't connected yet.
+    Each document is first tried against a few typical documents that it meets, which joins up a group of near
+    copies in linear time. The full join then only pairs documents that aren't connected yet.
     """
     with Scratch() as scratch:
         join = _PrefixJoin(docs, shingle_words, threshold, scratch)
@@ -116,14 +118,20 @@ class _PrefixJoin:
         self.postings = scratch.store(derive(postings, n_left="n_shared - place").drop("place"))
 
     def likeliest_candidates(self) -> DataFrame:
-        """At most one pair per document: with the hub of most shingles in its prefix, if these are enough matches.
+        """A few pairs per document: with the hubs that it meets most often, and then with the least peculiar ones.
 
-        A shingle's hub is the document that has the smallest share of rarer shingles.
+        A shingle's hub is the document that has the smallest share of rarer shingles. One that is in many prefixes
+        has a random hub too, so that a dense group gets connected even if no document resembles all the others.
         """
-        hubs = summarize(self.postings, ["shingle"], other_id="max(struct(n_left / n_shingles, doc_id)).doc_id")
-        met = spread_join(self.postings.select("shingle", "doc_id", "matches"), hubs, ["shingle"], "doc_id")
-        pairs = met.where("doc_id != other_id").groupBy("doc_id", "other_id", "matches").count()
-        return summarize(pairs.where("count >= matches"), ["doc_id"], other_id="max(struct(count, other_id)).other_id")
+        hub = "struct(n_shared / n_shingles AS usual, doc_id AS other_id)"
+        typical = f"max_by({hub}, struct(n_left / n_shingles, {hub}))"
+        drawn = f"IF(count(1) > {_FEW_POSTINGS}, max_by({hub}, xxhash64(shingle, doc_id)), NULL)"
+        hubs = summarize(self.postings, ["shingle"], hubs=f"array({typical}, {drawn})")
+        met = spread_join(self.postings.select("shingle", "doc_id"), hubs, ["shingle"], "doc_id")
+        pairs = met.selectExpr("doc_id", "inline(hubs)").where("doc_id != other_id")
+        order = "count DESC, usual DESC, other_id"
+        best = top_per_group(pairs.groupBy(pairs.columns).count(), ["doc_id"], order, HUBS_PER_DOCUMENT, "rank")
+        return best.selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id").distinct()
 
     def candidates(self, postings: DataFrame) -> DataFrame:
         """All pairs with different `label`s whose prefixes match often enough, and early enough.

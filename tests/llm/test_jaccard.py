@@ -38,13 +38,18 @@ def test_pairs_and_copies_hold_every_link(documents):
     assert_rows(pairs, "doc_id, other_id", *{(max(pair), min(pair)) for pair in expected if pair[0] != pair[1]})
 
 
-def test_a_large_group_of_near_copies_costs_about_one_comparison_each(documents, monkeypatch):
+def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(documents, monkeypatch):
     compared, verified = [], jaccard._PrefixJoin.verified
     monkeypatch.setattr(
         jaccard._PrefixJoin, "verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs)
     )
-    words = prose(0, 300).split()
-    texts = {n: " ".join([*words[: n % 300], f"edit{n}", *words[n % 300 + 1 :]]) for n in range(600)}
+
+    def edited(number: int) -> str:
+        """The original isn't among the copies, and the most edited ones aren't linked with each other."""
+        places = random.Random(number).sample(range(300), 1 + number % 5)
+        return " ".join(f"edit{number}" if at in places else word for at, word in enumerate(prose(0, 300).split()))
+
+    texts = {number: edited(number) for number in range(600)}
     assert_rows(similarity_components(documents(texts)).select("component_id").distinct(), "component_id", (0,))
     assert sum(compared) <= 5 * len(texts)
 
