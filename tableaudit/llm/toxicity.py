@@ -33,6 +33,7 @@ SAMPLE_BYTES = 8 * 2**20
 VOCABULARY = 2**17
 
 _GRAM_BYTES = 5
+_STEM_BYTES = np.array([4, 6, 7])
 _FEATURES = 8
 _HIDDEN = 12
 _BATCH_PER_CLASS = 12
@@ -172,7 +173,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _parse(texts: pa.Array | pa.ChunkedArray) -> _Texts:
-    """Words are in lower case, and end at ASCII punctuation too. Grams are taken with a blank at either end."""
+    """Words are in lower case, and end at ASCII punctuation too.
+
+    With a blank at either end, a word's grams are all its runs of _GRAM_BYTES, and its beginnings of _STEM_BYTES.
+    """
     found = split_words(pc.utf8_lower(texts), _IS_SEPARATOR.take)
     words, tokens = distinct(found.keys)
     example = np.empty(len(words), np.int64)
@@ -180,10 +184,12 @@ def _parse(texts: pa.Array | pa.ChunkedArray) -> _Texts:
     starts, lengths = found.starts[example] - 1, found.ends[example] - found.starts[example] + 2
     data = np.pad(found.data, (0, 8))
     data[starts] = data[starts + lengths - 1] = ord(" ")
-    counts = np.maximum(lengths - _GRAM_BYTES + 1, 1)
-    masks = (1 << 8 * np.minimum(lengths, _GRAM_BYTES)) - 1
-    grams = np.ndarray(len(data) - 7, "<i8", data, strides=1)[ranges(starts, counts)] & np.repeat(masks, counts)
-    return _Texts(tokens, found.offsets, words, grams, offsets_of(counts))
+    sizes = np.column_stack([np.full(len(words), _GRAM_BYTES), np.tile(_STEM_BYTES, (len(words), 1))])
+    counts = np.column_stack([np.maximum(lengths - _GRAM_BYTES + 1, 1), lengths[:, None] > _STEM_BYTES])
+    masks = np.repeat((1 << 8 * np.minimum(sizes, lengths[:, None])) - 1, counts.ravel())
+    places = ranges(np.repeat(starts, sizes.shape[1]), counts.ravel())
+    grams = np.ndarray(len(data) - 7, "<i8", data, strides=1)[places] & masks
+    return _Texts(tokens, found.offsets, words, grams, offsets_of(counts.sum(axis=1)))
 
 
 def _gather(inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
