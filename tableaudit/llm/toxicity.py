@@ -288,5 +288,5 @@ def _first_embedding(keys: np.ndarray, seen: np.ndarray, hits: np.ndarray) -> _E
     margin = z * np.sqrt(hits * (seen - hits) / seen + z**2 / 4)
     low, high = ((hits + z**2 / 2 + side * margin) / (seen + z**2) for side in (-1, 1))
     vectors = np.zeros((len(known) + 1, _FEATURES), np.float32)
-    vectors[:-1] = (np.maximum(low - usual, 0) / (1 - usual) * high**16)[:, None]
+    vectors[:-1] = (np.maximum(low - usual, 0) / (1 - usual) * high**4)[:, None]
     return _Embedding(keys[known], vectors)
