@@ -1,13 +1,16 @@
 """Scoring documents by how well a context-tree model of the corpus compresses them, beside a unigram baseline."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tableaudit.llm.arrays import distinct, in_slices, is_white_space, list_sums, offsets_of, split_words, text_bytes
+from tableaudit.llm.arrays import in_slices, is_white_space, list_sums, offsets_of, split_words, text_bytes
 from tableaudit.llm.blocks import PACKETS, Blocks, at_targets, corpus_totals, received, send, shard_of, summed
 from tableaudit.llm.context_tree import MAX_DEPTH, SUBTREE_LEVELS, code_lengths
 from tableaudit.operators.frames import derive, summarize
@@ -45,15 +48,14 @@ def score_texts(docs: DataFrame, held_out: str = "false", depth: int = DEPTH) ->
     if not SUBTREE_LEVELS <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from {SUBTREE_LEVELS} to {MAX_DEPTH} bytes.")
     blocks = Blocks(docs, held_out=f"({held_out}) IS TRUE")
-    shards = blocks.count
+    shards, gram_keys = blocks.count, partial(_gram_keys, depth=depth)
 
     def ask(block: int, rows: pa.Table) -> pa.Table:
-        def packets(is_gram: bool, keys: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> pa.Table:
-            learned = places[np.repeat(~rows["held_out"].to_numpy(), np.diff(offsets))]
-            sent = send(block, shard_of(keys, shards), keys, np.bincount(learned, minlength=len(keys)))
+        def packets(is_gram: bool, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+            sent = send(block, shard_of(keys, shards), keys, counts)
             return sent.append_column("is_gram", [np.full(len(sent), is_gram)])
 
-        return pa.concat_tables([packets(True, *_grams(rows, depth)), packets(False, *_tokens(rows))])
+        return pa.concat_tables([packets(True, *_tally(rows, gram_keys)), packets(False, *_tally(rows, _token_keys))])
 
     with Scratch() as scratch:
         questions = scratch.store(blocks.map(ask, f"{PACKETS}, is_gram boolean"))
@@ -65,22 +67,21 @@ def score_texts(docs: DataFrame, held_out: str = "false", depth: int = DEPTH) ->
 
     def score(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         _, costs = received(answers.filter(pc.field("is_gram")), 1)
-        _, places, gram_offsets = _grams(rows, depth)
-        bits = list_sums(costs[places], gram_offsets) / _UNITS_PER_BIT
+        n_bytes, units = _sums(rows, gram_keys, costs)
         _, counts = received(answers.filter(~pc.field("is_gram")), 1)
-        _, places, offsets = _tokens(rows)
         log_shares = np.log10((counts + 0.5) / (train_tokens + 0.5 * (kinds + 1)))
+        n_tokens, n_known, base_scores = _sums(rows, _token_keys, np.sign(counts), log_shares)
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
                 "held_out": rows["held_out"],
-                "n_tokens": np.diff(offsets),
-                "n_known": list_sums(np.sign(counts)[places], offsets),
+                "n_tokens": n_tokens,
+                "n_known": n_known,
                 "train_tokens": np.full(len(rows), train_tokens),
-                "base_score": list_sums(log_shares[places], offsets),
-                "score": -bits * math.log10(2),
-                "n_bytes": np.diff(gram_offsets),
-                "bits_per_byte": bits / np.diff(gram_offsets),
+                "base_score": base_scores,
+                "score": -units / _UNITS_PER_BIT * math.log10(2),
+                "n_bytes": n_bytes,
+                "bits_per_byte": units / _UNITS_PER_BIT / n_bytes,
             }
         )
 
@@ -111,17 +112,33 @@ def _gram_costs(questions: DataFrame, depth: int, shards: int, scratch: Scratch)
     return questions.groupBy("target").cogroup(model.groupBy("shard")).applyInArrow(answer, PACKETS)
 
 
-def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys of a block's tokens, each token's index among them, and the offsets of the texts."""
-    parts = (split_words(pc.ascii_lower(part["text"])) for part in in_slices(rows))
-    tokens, lengths = zip(*((np.insert(w.keys, w.offsets[1:], _END_TOKEN), np.diff(w.offsets) + 1) for w in parts))
-    return *distinct(np.concatenate(tokens)), offsets_of(np.concatenate(lengths))
-
-
-def _grams(rows: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like `_tokens`, for the gram that ends in each coded byte."""
-    keys, lengths = map(np.concatenate, zip(*(_gram_keys(part["text"], depth) for part in in_slices(rows))))
-    return *distinct(keys), offsets_of(lengths)
+def _tally(rows: pa.Table, keys_of: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct keys in order, and how often each occurs in the rows that aren't held out."""
+    keys, counts = [], []
+    for part in in_slices(rows):
+        found, lengths = keys_of(part["text"])
+        held_out = np.repeat(part["held_out"].to_numpy(), lengths)
+        for weight, chosen in ((1, ~held_out), (0, held_out)):
+            unique, times = np.unique(found[chosen], return_counts=True)
+            keys.append(unique)
+            counts.append(weight * times)
+    return summed(np.concatenate(keys), np.concatenate(counts))[:2]
+
+
+def _sums(rows: pa.Table, keys_of: Callable, *values: np.ndarray) -> list[np.ndarray]:
+    """Per row, its number of keys, and the sum over them of each of `values`, which follow the block's `_tally`."""
+    index, results = pd.Index(_tally(rows, keys_of)[0]), []
+    for part in in_slices(rows):
+        found, lengths = keys_of(part["text"])
+        places = index.get_indexer(found)
+        results.append([lengths, *(list_sums(column[places], offsets_of(lengths)) for column in values)])
+    return list(map(np.concatenate, zip(*results)))
+
+
+def _token_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens, and how many each text has."""
+    words = split_words(pc.ascii_lower(texts))
+    return np.insert(words.keys, words.offsets[1:], _END_TOKEN), np.diff(words.offsets) + 1
 
 
 def _gram_keys(texts: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
