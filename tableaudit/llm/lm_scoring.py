@@ -5,7 +5,6 @@ from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -127,14 +126,30 @@ def _tally(rows: pa.Table, keys_of: Callable) -> tuple[np.ndarray, np.ndarray]:
 
 def _sums(rows: pa.Table, keys_of: Callable, *values: np.ndarray) -> list[np.ndarray]:
     """Per row, its number of keys, and the sum over them of each of `values`, which follow the block's `_tally`."""
-    index, results = pd.Index(_tally(rows, keys_of)[0]), []
+    places_of, results = _key_finder(_tally(rows, keys_of)[0]), []
     for part in in_slices(rows):
         found, lengths = keys_of(part["text"])
-        places = index.get_indexer(found)
+        places = places_of(found)
         results.append([lengths, *(list_sums(column[places], offsets_of(lengths)) for column in values)])
     return list(map(np.concatenate, zip(*results)))
 
 
+def _key_finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds any of the sorted `keys`. They are evenly spread, so a key's first bits lead to it or just before it."""
+    shift = 61 - len(keys).bit_length()
+    firsts = offsets_of(np.bincount(keys >> shift)).astype(np.int32)
+
+    def places_of(wanted: np.ndarray) -> np.ndarray:
+        places = firsts.take(wanted >> shift)
+        pending = np.flatnonzero(keys.take(places) != wanted)
+        while len(pending):
+            places[pending] += 1
+            pending = pending[keys.take(places[pending]) != wanted[pending]]
+        return places
+
+    return places_of
+
+
 def _token_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all tokens, and how many each text has."""
     words = split_words(pc.ascii_lower(texts))
