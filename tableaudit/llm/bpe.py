@@ -4,6 +4,7 @@ import base64
 import struct
 from array import array
 from collections.abc import Iterator, Mapping
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, normalizers
 
 from tableaudit.llm.arrays import binary_array, in_slices, list_array, offsets_of, text_bytes
 from tableaudit.llm.rows import with_arrow_column
@@ -24,6 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTE_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 # A task remembers the ids of about so many pre-tokens.
 _REMEMBERED = 400_000
+# No version of Unicode will ever assign this code point.
+_NONCHARACTER = 0xFFFF
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -55,7 +59,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """The other columns of `docs`, and in place of `text` its `token_ids`, which replace a column of that name.
 
     Every row is encoded whole and on its own, repeated ones too, without a shuffle. Null and empty texts have no
-    tokens, and special tokens are ordinary text. Only the vocabulary is sent to the tasks.
+    tokens, and special tokens are ordinary text. A character that is too new for the published tokenizers is split as
+    they split it, like punctuation. Only the vocabulary is sent to the tasks.
     """
     model = serialise_model(ranks)
     piece_ranks = np.array([-1, *ranks.values()], np.int32)
@@ -96,19 +101,37 @@ class _Encoder:
 
     def __init__(self, model: bytes, pattern: str) -> None:
         self._processor = SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
+        self._unassigned = normalizers.Replace(Regex(r"\P{Cn}+"), "").normalize_str
         self._known: dict[str, bytes] = {}
 
     def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The piece numbers of all texts, and their offsets."""
         if len(self._known) > _REMEMBERED:
             self._known.clear()
-        split = list(map(self._split, texts))
-        self._learn(list(set().union(*split).difference(self._known)))
+        split, distinct = self._split(texts)
+        self._learn(list(distinct.difference(self._known)))
         encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         sizes = np.array(list(map(len, encoded))) // np.dtype(np.intc).itemsize
         return np.frombuffer(b"".join(encoded), np.intc), offsets_of(sizes)
 
+    def _split(self, texts: list[str]) -> tuple[list[list[str]], set[str]]:
+        """The pre-tokens of each text, and all distinct ones.
+
+        `regex` follows a later Unicode than tokenizers do. What their tables lack is masked while it looks for matches.
+        """
+        split = list(map(self._pattern.findall, texts))
+        distinct = set().union(*split)
+        alphabet = set("".join(filterfalse(str.isascii, distinct)))
+        if too_new := set(self._unassigned("".join(alphabet))):
+            masks = dict.fromkeys(map(ord, too_new), _NONCHARACTER)
+            for index, text in enumerate(texts):
+                if not too_new.isdisjoint(text):
+                    matches = self._pattern.finditer(text.translate(masks))
+                    split[index] = [text[match.start() : match.end()] for match in matches]
+                    distinct.update(split[index])
+        return split, distinct
+
     def _learn(self, pre_tokens: list[str]) -> None:
         """A pre-token that is in the vocabulary is one token, even if no sequence of merges leads to it."""
         letters = [_as_letters(pre_token.encode()) for pre_token in pre_tokens]

@@ -1,4 +1,5 @@
 import random
+from itertools import batched
 
 import pytest
 import tiktoken
@@ -24,6 +25,18 @@ def test_awkward_texts_match_tiktoken_and_come_back(documents):
     assert "Exchange" not in physical_plan(encoded)
 
 
+def test_all_planes_in_use_are_split_as_tiktoken_splits_them(documents):
+    # A letter, a digit or a mark merges with whatever follows it, so the ids show every border of a pre-token.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF])
+    texts = {n: "".join(f"a{c}1{c}!{c}" for c in run) for n, run in enumerate(batched(characters, 1000))}
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = encode(documents(texts), ranks).toArrow().to_pylist()
+    assert [row["doc_id"] for row in encoded if row["token_ids"] != plain.encode_ordinary(texts[row["doc_id"]])] == []
+    assert len(encoded) == len(texts)
+
+
 def test_the_lowest_rank_merges_first_and_a_whole_entry_needs_no_merges(documents):
     ranks = BYTES | {b"ab": 900, b"bc": 300, b"aa": 400, b"xyz": 500}
     encoded = encode(documents({1: "abc", 2: "aaa", 3: "xyz", 4: "xyzx"}), ranks)
