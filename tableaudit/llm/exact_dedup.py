@@ -38,20 +38,21 @@ def mark_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFram
     survives = "id_bit IS NULL OR coalesce(id_bits & id_bit, 0) != 0"
     unique = unboxed(rows.where(f"NOT ({survives})"), keep_id="doc.doc_id", group_size="1L", kept="true")
 
+    # Once stored, `row_id` is fixed. It tells repeated rows apart, so even these are spread and need no ranking.
     candidates = stored(
         rows.where(survives).selectExpr(
             "doc",
             "doc.doc_id",
             "coalesce(length(doc.text), 0) AS code_points",
             f"unhex(sha2({normalised('doc.text')}, 256)) AS digest",
+            "xxhash64(doc.text) AS spelling",
+            "monotonically_increasing_id() AS row_id",
         )
     )
-    best = "min(struct(-code_points, isnull(doc_id), doc_id)).doc_id"
-    groups = summarize(candidates, ["digest"], group_size="count(1)", keep_id=best)
-    members = spread_join(candidates, groups, ["digest"], "doc_id")
-    first_of_id = "row_number() OVER (PARTITION BY digest, doc_id ORDER BY code_points DESC, doc.text) = 1"
-    kept = f"doc_id <=> keep_id AND {first_of_id}"
-    return unique.union(unboxed(members, keep_id="keep_id", group_size="group_size", kept=kept))
+    best = "min(struct(-code_points, isnull(doc_id), doc_id, spelling, row_id))"
+    groups = summarize(candidates, ["digest"], group_size="count(1)", best=best)
+    members = spread_join(candidates, groups, ["digest"], "row_id")
+    return unique.union(unboxed(members, keep_id="best.doc_id", group_size="group_size", kept="row_id = best.row_id"))
 
 
 def drop_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFrame:

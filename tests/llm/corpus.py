@@ -2,6 +2,11 @@
 
 import random
 
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark would merge the tiny partitions of a test into one, which hides how rows are spread.
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """So many invented words."""
@@ -39,3 +44,10 @@ ODD_ROWS = [
 
 def keeps_other_columns(rows: list, *replaced: str) -> bool:
     return all(row[name] == name for row in rows for name in CLASHING if name not in replaced)
+
+
+def with_hot_row(spark: SparkSession, hot_id: str = "1") -> DataFrame:
+    """3,000 rows, of which every third has the SQL `hot_id` and the text 'the same'. All others differ."""
+    return spark.range(3000, numPartitions=12).selectExpr(
+        f"IF(id % 3 = 1, {hot_id}, id) AS doc_id", "IF(id % 3 = 1, 'the same', string(id)) AS text", "'web' AS source"
+    )

@@ -1,8 +1,11 @@
+import pytest
+
 from tableaudit.llm import exact_dedup
 from tableaudit.llm.exact_dedup import drop_copies, mark_copies
+from tableaudit.session import settings
 from tableaudit.sources.scratch import stored
 from tests.helpers import assert_rows
-from tests.llm.corpus import keeps_other_columns
+from tests.llm.corpus import UNMERGED_PARTITIONS, keeps_other_columns, with_hot_row
 
 
 def test_only_texts_that_agree_in_length_and_start_are_hashed_whole(documents, either_join, monkeypatch):
@@ -24,6 +27,15 @@ def test_a_third_of_all_rows_may_be_one_group(spark):
     assert_rows(sizes, "group_size, kept, count", (1, True, 2000), (1000, True, 1), (1000, False, 999))
 
 
+@pytest.mark.parametrize("hot_id", ["1", "NULL"])
+def test_a_third_of_all_rows_may_be_one_repeated_row(spark, salted, hot_id):
+    with settings(spark, UNMERGED_PARTITIONS):
+        marked = mark_copies(with_hot_row(spark, hot_id)).selectExpr("*", "spark_partition_id() AS task").collect()
+    copies = [row for row in marked if row.group_size == 1000]
+    assert len(copies) == 1000 and sum(row.kept for row in copies) == 1
+    assert len({row.task for row in copies}) > 1
+
+
 def test_of_odd_rows_one_per_group_stays(odd_docs, no_docs):
     assert_rows(
         mark_copies(odd_docs),
