@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tableaudit.llm.arrays import binary_array, run_starts, text_bytes
-from tableaudit.operators.frames import summarize
+from tableaudit.operators.frames import derive, summarize
+from tableaudit.operators.lookup import Lookup
 
 BLOCK_BYTES = 8 * 2**20
 PACKETS = "source int, target int, compressed boolean, payload binary"
 
 _WORTH_COMPRESSING = 100
+_COPIES_PER_RUN = 4096
 _PACKET_SCHEMA = pa.schema({"source": "int32", "target": "int32", "compressed": "bool", "payload": "binary"})
 
 
@@ -30,18 +32,26 @@ class Blocks:
     """The `doc_id` and `text` of documents, and any SQL `columns`, in `count` blocks of about `block_bytes`.
 
     A hash of the row chooses its block, and a block is sorted. So every pass, and every retry of a task, sees the
-    same rows in the same order, however the input is split. Copies of a text are spread like any other rows.
+    same rows in the same order, however the input is split. Copies of a text are spread like any other rows. A row
+    that is repeated, id and all, until it would fill a block has its copies numbered, and these are hashed too.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, /, **columns: str) -> None:
-        size = summarize(docs, size="sum(coalesce(octet_length(text), 0) + 16)").first().size or 0
-        self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        self._rows = docs.selectExpr(
-            f"int(pmod(xxhash64(doc_id, text), {self.count})) AS block",
+        rows = docs.selectExpr(
+            "xxhash64(doc_id, text) AS draw",
             "bigint(doc_id) AS doc_id",
             "coalesce(text, '') AS text",
             *(f"{sql} AS {name}" for name, sql in columns.items()),
         )
+        draws = summarize(rows, ["draw"], copies="count(1)", size="sum(octet_length(text) + 16L)")
+        # The draws that fit into a block are summed up under null, which joins with nothing.
+        draws = derive(draws, draw=f"IF(copies > 1 AND size > {block_bytes:d}, draw, NULL)")
+        heavy = Lookup(summarize(draws, ["draw"], size="sum(size)"), ["draw"], size="sum(size)", found="count(draw)")
+        size = heavy.measured["size"] or 0
+        self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        if heavy.measured["found"]:
+            rows = heavy.join(rows, "left_anti").union(_redrawn(heavy.join(rows, "left_semi"), self.count))
+        self._rows = rows.selectExpr(f"int(pmod(draw, {self.count})) AS block", "* EXCEPT (draw)")
 
     def map(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The results of `function(block, rows)`."""
@@ -127,6 +137,14 @@ def corpus_totals(packets: DataFrame) -> DataFrame:
     return at_targets(packets, add_up, f"{PACKETS}, shard_total bigint, shard_keys bigint")
 
 
+def _redrawn(rows: DataFrame, tasks: int) -> DataFrame:
+    """The same rows, each copy with a `draw` of its own. They are counted where they lie, and made anew by `tasks`."""
+    runs = derive(rows.groupBy(rows.columns).count(), first=f"explode(sequence(0, count - 1, {_COPIES_PER_RUN}))")
+    numbers = f"explode(sequence(first, least(first + {_COPIES_PER_RUN}, count) - 1))"
+    copies = derive(runs.repartition(tasks, "draw", "first"), copy=numbers)
+    return derive(copies, draw="xxhash64(draw, copy)").select(rows.columns)
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     rows = rows.drop_columns("block")
     return rows.sort_by([(name, "ascending") for name in rows.column_names])

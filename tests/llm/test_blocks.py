@@ -1,8 +1,27 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tableaudit.llm.arrays import Fingerprints, split_words
-from tableaudit.llm.blocks import received, send
+from tableaudit.llm.blocks import Blocks, received, send
+from tests.helpers import assert_same_table
+from tests.llm.corpus import with_hot_row
+
+
+@pytest.mark.parametrize("hot_id", ["1", "NULL"])
+def test_a_much_repeated_row_is_spread_however_the_input_is_split(spark, either_join, monkeypatch, hot_id):
+    def with_block(block: int, rows: pa.Table) -> pa.Table:
+        return rows.append_column("block", [np.full(len(rows), block)])
+
+    def dealt(docs):
+        return Blocks(docs, 4000).map(with_block, "doc_id bigint, text string, block bigint")
+
+    monkeypatch.setattr("tableaudit.llm.blocks._COPIES_PER_RUN", 300)
+    docs = with_hot_row(spark, hot_id).drop("source")
+    blocks = dealt(docs)
+    assert max(size for _, size in blocks.groupBy("block").count().collect()) < 300
+    assert_same_table(blocks.drop("block"), docs)
+    assert_same_table(blocks, dealt(docs.repartition(5)))
 
 
 def test_long_and_short_packets_arrive_together_in_the_order_of_their_sources():
