@@ -94,8 +94,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresh
     """One row of each component of `similarity_components`, that with the smallest id, in the columns of `docs`."""
     dropped = similarity_components(docs, shingle_words, threshold).where("doc_id != component_id")
     rows = boxed(docs, doc_id="doc_id")
-    staying = rows.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
-    return unboxed(first_per_group(staying, ["doc_id"], "xxhash64(doc.text)").unionByName(rows.where("doc_id IS NULL")))
+    one_per_id = first_per_group(rows.where("doc_id IS NOT NULL"), ["doc_id"], "xxhash64(doc.text)")
+    staying = one_per_id.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
+    return unboxed(staying.unionByName(rows.where("doc_id IS NULL")))
 
 
 class _PrefixJoin:
@@ -231,13 +232,15 @@ def _describe_sets(
 ) -> pa.Table:
     """The _SETS of some documents. Shingles that occur nowhere else come first in the order, and are only counted.
 
-    A document with too few other shingles to be linked gets no prefix, and 0 as its `matches`.
+    A document with too few other shingles to be linked gets no prefix, and 0 as its `matches`. So does a row with
+    the id and the set of the row before it, whose links it would only repeat.
     """
     sizes = np.bincount(owners, minlength=len(doc_ids))
     digests = list_sums(keys, offsets_of(sizes))
     least_overlaps = -(-sizes * threshold.numerator // threshold.denominator)
     n_shared = np.bincount(owners[frequencies > 1], minlength=len(doc_ids))
-    n_shared[n_shared < least_overlaps] = 0
+    is_new = run_starts(digests) | run_starts(doc_ids.fill_null(0).to_numpy())
+    n_shared[(n_shared < least_overlaps) | ~is_new] = 0
 
     chosen = np.flatnonzero((frequencies > 1) & (n_shared > 0)[owners])
     chosen = chosen[np.lexsort((frequencies[chosen], owners[chosen]))]

@@ -54,6 +54,13 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(documents, mo
     assert sum(compared) <= 5 * len(texts)
 
 
+def test_a_repeated_row_is_joined_once_and_reported_each_time(table):
+    rows = [(1, prose(0, 100))] * 30 + [(2, f"{prose(0, 100)} more")] * 30
+    docs = table("doc_id bigint, text string", *rows)
+    assert_rows(similar_pairs(docs).pairs, "doc_id, other_id", (2, 1))
+    assert_rows(similarity_components(docs), "doc_id, component_id", *((doc_id, 1) for doc_id, _ in rows))
+
+
 def test_a_prefix_grows_over_rare_shingles_but_stops_before_frequent_ones():
     rare, then_frequent = [2] * 100, [2] * 22 + [10_000] * 78
     offsets, least_overlaps = np.array([0, 100, 200, 200, 202]), np.array([80, 80, 5, 2])
