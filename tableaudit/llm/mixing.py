@@ -77,7 +77,8 @@ def mix_sources(
     Draws are hashes of `seed`, id and whole text, either of which may be null or empty. They don't depend on the
     partitioning, and repeated rows get equal counts and tied keys. An empty table gives an empty mix.
     """
-    rate, key, copies, first = (unused_name(name, docs) for name in ("_rate", "_draw", "_copies", "_first"))
+    helpers = [unused_name(name, docs) for name in ("_rate", "_draw", "_copies", "_first", "_origin")]
+    rate, key, copies, first, origin = helpers
     by_source = repetition_rates(docs, weights, exponent, epochs).selectExpr("source", f"rate AS {rate}")
     rates = Lookup(by_source, ["source"], highest=f"coalesce(max({rate}), 0)")
     rows = derive(docs.drop(copy, shuffle_key), **{key: f"xxhash64({literal(seed)}, doc_id, text)"})
@@ -90,4 +91,5 @@ def mix_sources(
         runs = runs.where(f"{rate} <= {_COPIES_PER_RUN}").union(spread)
     numbers = f"explode(sequence({first}, least({first} + {_COPIES_PER_RUN}, {copies}) - 1))"
     mixed = derive(derive(runs, **{copy: numbers}), **{shuffle_key: f"xxhash64('order', {key}, {quote(copy)})"})
-    return mixed.drop(rate, key, copies, first).orderBy(quote(shuffle_key))
+    # The origin only breaks ties, so that the sort can cut the long run of a much-repeated row.
+    return derive(mixed, **{origin: "spark_partition_id()"}).orderBy(quote(shuffle_key), origin).drop(*helpers)

@@ -49,7 +49,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    rows = numbered(boxed(docs, doc_id="doc_id", content=row_hash(docs)), ["doc_id", "content"])
+    # Identical rows may take each other's numbers. Their origin only lets the sort cut a long run of them.
+    order = {"doc_id": "doc_id", "content": row_hash(docs), "origin": "spark_partition_id()"}
+    rows = numbered(boxed(docs, **order), list(order))
     shuffled = derive(rows, place=permuted("position - 1", rows.count(), seed))
     return unboxed(shuffled, shard=f"int(place % {shards:d})", slot=f"place DIV {shards:d}")
 

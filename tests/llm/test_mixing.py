@@ -4,8 +4,9 @@ from collections import Counter
 import pytest
 
 from tableaudit.llm.mixing import mix_sources, poisson_draw, repetition_rates
+from tableaudit.session import settings
 from tests.helpers import assert_rows, assert_share, physical_plan
-from tests.llm.corpus import ODD_ROWS, keeps_other_columns
+from tests.llm.corpus import ODD_ROWS, UNMERGED_PARTITIONS, keeps_other_columns, with_hot_row
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,13 @@ def test_the_copies_of_a_much_repeated_document_are_made_by_many_tasks(table):
     assert "hashpartitioning(_draw" in physical_plan(mixed)
 
 
+def test_a_much_repeated_row_is_sorted_by_several_tasks(spark):
+    with settings(spark, UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "12"}):
+        mixed = mix_sources(with_hot_row(spark).where("doc_id = 1"), seed=1)
+        tasks = Counter(row.task for row in mixed.selectExpr("spark_partition_id() AS task").collect())
+    assert tasks.total() >= 1000 and max(tasks.values()) <= 500
+
+
 def test_without_weights_large_sources_are_tempered(skewed):
     rates = repetition_rates(skewed.where("doc_id >= 3000"))
     assert_rows(rates, "source, size, rate", ("unwanted", 9000, 0.75 / 0.9), (None, 1000, 2.5))

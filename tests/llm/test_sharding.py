@@ -1,8 +1,11 @@
+from collections import Counter
+
 import pytest
 
 from tableaudit.llm.sharding import assign_shards, permuted, write_shards
+from tableaudit.session import settings
 from tests.helpers import assert_same_table, assert_share
-from tests.llm.corpus import ODD_ROWS, keeps_other_columns
+from tests.llm.corpus import ODD_ROWS, UNMERGED_PARTITIONS, keeps_other_columns, with_hot_row
 
 
 @pytest.mark.parametrize("size", [1, 2, 5, 16, 17, 1025])
@@ -29,6 +32,13 @@ def test_the_shuffle_is_random_but_depends_only_on_the_seed(spark):
     assert assigned.intersect(assign_shards(docs, 7, seed=1)).count() < 10
 
 
+def test_a_much_repeated_row_is_numbered_by_several_tasks(spark):
+    with settings(spark, UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "12"}):
+        rows = assign_shards(with_hot_row(spark), 7).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.slot * 7 + row.shard for row in rows) == list(range(3000))
+    assert max(Counter(row.task for row in rows).values()) < 500
+
+
 def test_every_odd_row_is_written_to_a_slot_of_its_own(spark, odd_docs, no_docs, tmp_path):
     write_shards(odd_docs, str(tmp_path / "shards"), 4)
     rows = spark.read.parquet(str(tmp_path / "shards")).collect()
