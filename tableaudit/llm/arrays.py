@@ -13,6 +13,7 @@ SLICE_BYTES = 2**20
 
 _BASE = 0x9E3779B97F4A7C15
 _LOW_POWERS = 4096
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -51,11 +52,8 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """64-bit integers as evenly spread keys from 0 to 2 ** 63, by the finalizer of SplitMix64."""
-    bits = values.view(np.uint64)
-    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-    return ((bits ^ bits >> 31) >> 1).view(np.int64)
+    """64-bit integers as evenly spread keys from 0 to 2 ** 63."""
+    return (_mix(values.view(np.uint64)) >> 1).view(np.int64)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,23 +102,76 @@ class Fingerprints:
         return scramble((self._sums[ends] - self._sums[starts]) * shift + (ends - starts).view(np.uint64))
 
 
+def range_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """63-bit fingerprints of ranges of bytes, in time proportional to their lengths.
+
+    Every eight bytes are mixed with their place before they are added up. Unlike a polynomial, that sum has no
+    regular strings on which it collides.
+    """
+    onwards = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+
+    def mixed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return _mix((onwards[places] & _BYTE_MASKS.take(remaining, mode="clip")) + remaining.view(np.uint64) * _BASE)
+
+    lengths = ends - starts
+    sums, long = mixed(starts, lengths), np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) // 8
+    places = np.repeat(starts[long], counts) + 8 * ranges(np.ones_like(counts), counts)
+    sums[long] += list_sums(mixed(places, np.repeat(ends[long], counts) - places), offsets_of(counts))
+    return (sums >> 1).view(np.int64)
+
+
+def common_prefixes(symbols: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For pairs of positions, how many `symbols` agree from there on, up to `limits`.
+
+    Pairs that still agree are compared over twice the length each time, as long as that fits into a slice.
+    """
+    lengths, pending, step = np.zeros(len(firsts), np.int64), np.flatnonzero(limits > 0), 2
+    while len(pending):
+        step = max(min(2 * step, SLICE_BYTES // len(pending)), 1)
+        room = limits[pending, None] - 1
+        shifts = lengths[pending, None] + np.arange(step)
+        inside = np.minimum(shifts, room)
+        stops = (symbols[firsts[pending, None] + inside] != symbols[seconds[pending, None] + inside]) | (shifts > room)
+        stopped = stops.any(axis=1)
+        lengths[pending] += np.where(stopped, stops.argmax(axis=1), step)
+        pending = pending[~stopped]
+    return lengths
+
+
 class Words(NamedTuple):
-    """The words of some texts: where each lies in `data`, its fingerprint, and the `offsets` of the texts' words."""
+    """The words of some texts: where each lies in `data`, and the `offsets` of the texts' words."""
 
     data: np.ndarray
+    is_letter: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    keys: np.ndarray
     offsets: np.ndarray
 
+    @property
+    def keys(self) -> np.ndarray:
+        """Each word's fingerprint."""
+        return range_keys(self.data, self.starts, self.ends)
+
+    @property
+    def strings(self) -> pa.Array:
+        return binary_array(self.data[self.is_letter], offsets_of(self.ends - self.starts)).view(pa.string())
+
 
 def split_words(texts: pa.Array | pa.ChunkedArray, is_separator=is_white_space) -> Words:
     """Split texts without nulls. In `data` every text has a blank before and after it."""
     data, text_offsets = text_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
-    separators = is_separator(data)
-    edges = np.flatnonzero(separators[1:] != separators[:-1]) + 1
+    is_letter = ~is_separator(data)
+    edges = np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
-    return Words(data, starts, ends, Fingerprints(data).of(starts, ends), np.searchsorted(starts, text_offsets))
+    return Words(data, is_letter, starts, ends, np.searchsorted(starts, text_offsets))
+
+
+def _mix(bits: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, which permutes the unsigned 64-bit integers."""
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
 
 
 def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:

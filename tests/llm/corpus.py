@@ -17,11 +17,13 @@ def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
 
 REPEATED = prose(1, 120)
 LONG = "\n".join(prose(seed, 400) for seed in range(1000, 1600))
+# Two words that every polynomial hash modulo 2 ** 64 takes for one.
+THUE_MORSE = ["".join(letters[place.bit_count() % 2] for place in range(2048)) for letters in ("ab", "ba")]
 
 # Beside the usual columns, these documents have some under names that the operators use themselves.
 CLASHING = (
     "doc", "_salt", "_key", "block", "key", "count", "position", "rate", "Score", "kept", "copy", "shard", "n_lines",
-    "token_ids", "held_out", "toxic", "quality", "component_id", "result", "doc.text",
+    "token_ids", "held_out", "toxic", "quality", "component_id", "result", "doc.text", "runs", "term", "row", "id",
 )
 ODD_SCHEMA = ", ".join(["doc_id bigint", *(f"`{name}` string" for name in ("text", "lang", "source", *CLASHING))])
 
