@@ -9,6 +9,8 @@ from fractions import Fraction
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+
 WHITE_SPACE = " \t\n\v\f\r"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -128,3 +130,66 @@ def context_tree_scores(texts: dict, training: list, depth: int) -> dict[int, fl
         return sum(log_weighted(point, b"", *rest) - log_weighted(point, b"") for point, *rest in decisions(text))
 
     return {doc_id: score(text) / math.log(10) for doc_id, text in texts.items()}
+
+
+def periodic_runs(found: list, min_length: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """Start, length and period. Every period is tried, the smallest first."""
+    symbols, periods = np.unique(found, return_inverse=True)[1], {}
+    for period in range(1, len(found) // min_repeats + 1):
+        needed = max(min_length, min_repeats * period) - period
+        for match in re.finditer(b"\x01{%d,}" % needed, (symbols[period:] == symbols[:-period]).tobytes()):
+            periods.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(found: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(found) if place not in dropped)
+
+
+def source_divergence(rows: list[tuple], min_documents: int, top: int) -> tuple[list[tuple], list[tuple]]:
+    """From rows of text, language and source: the ranked distances, and the ranked terms."""
+    frequencies, counts = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter))
+    for text, lang, source in ([value or "" for value in row] for row in rows):
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.translate(_LOWER))
+        frequencies[lang].update(set(terms))
+        counts[lang][source].update(terms)
+
+    def shares(counted: Counter, kept: list[str]) -> dict[str, int]:
+        total = sum(counted[term] + 5 for term in kept)
+        return {term: 1 + 10**9 * (counted[term] + 5) // total for term in kept}
+
+    def ranked(lang: str, source: str, values: dict[str, int]) -> list[tuple]:
+        order = sorted(values, key=lambda item: (-values[item], item.encode()))
+        return [(lang, source, item, values[item], rank) for rank, item in enumerate(order, 1)]
+
+    distances, overused = [], []
+    for lang, sources in counts.items():
+        kept = [term for term, count in frequencies[lang].items() if count >= min_documents]
+        usual = shares(sum(sources.values(), Counter()), kept)
+        own = {source: shares(counted, kept) for source, counted in sources.items()}
+        for source, p in own.items():
+            apart = {other: sum(abs(p[term] - q[term]) for term in kept) for other, q in own.items() if other != source}
+            above = {term: p[term] - usual[term] for term in kept if sources[source][term] and p[term] > usual[term]}
+            distances += ranked(lang, source, apart)
+            overused += ranked(lang, source, above)[:top]
+    return distances, overused
+
+
+def contamination(texts: list, items: list[tuple], window: int) -> list[tuple[int, set[int], list[str]]]:
+    """For each text: its number of words, those that are hit, and the items that hit them."""
+
+    def split(text: str | None) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_LOWER)))
+
+    holders, results = defaultdict(set), []
+    for item_id, found in ((item_id, split(text)) for item_id, text in items):
+        for start in range(max(len(found) - window + 1, bool(found))):
+            holders[found[start : start + window]].add(item_id)
+    widths = set(map(len, holders))
+    for found in map(split, texts):
+        spans = [(start, start + width) for width in widths for start in range(len(found) - width + 1)]
+        spans = [(start, end) for start, end in spans if found[start:end] in holders]
+        named = {str(item) for start, end in spans for item in holders[found[start:end]] - {None}}
+        results.append((len(found), {word for span in spans for word in range(*span)}, sorted(named)))
+    return results
