@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tableaudit.llm import bpe, toxicity
+from tableaudit.llm.decontamination import find_contamination
+from tableaudit.llm.divergence import audit_sources
 from tableaudit.llm.exact_dedup import mark_copies, normalised
 from tableaudit.llm.jaccard import similarity_components
 from tableaudit.llm.line_dedup import deduplicate_lines
@@ -14,6 +16,7 @@ from tableaudit.llm.mixing import mix_sources
 from tableaudit.llm.quality import judge_quality
 from tableaudit.llm.sharding import assign_shards
 from tableaudit.llm.substring_dedup import remove_repeats
+from tableaudit.operators.frames import union_labelled
 from tableaudit.sources.stores import FileStore
 
 SHARDS = 24
@@ -97,6 +100,25 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language and source: how far it is from each other source, and the fifty terms that it overuses most."""
+    found = audit_sources(_documents(spark, sf_dir))
+    parts = union_labelled({"pair": found.distances, "term": found.terms}, "part")
+    return parts.select("lang", "source", "part", "item", "value", "rank")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in ten words of a benchmark item, or in all of a shorter one."""
+    return find_contamination(_documents(spark, sf_dir), FileStore(spark, sf_dir).read("benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FileStore(spark, sf_dir).read("documents")
 

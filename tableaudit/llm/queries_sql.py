@@ -30,3 +30,60 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged
 GROUP BY doc_id
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), occurrences AS (
+    SELECT doc_id, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS lang_count FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30
+), counts AS (
+    SELECT lang, source, term, lang_count, count(doc_id) AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+    LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_count + 5) // sum(lang_count + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+    UNION ALL
+    SELECT DISTINCT lang, source, '', 0, 0, 0 FROM docs
+), parts AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p))::BIGINT AS value
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source != b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, {_WORDS} AS words FROM documents
+), items AS (
+    SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark WHERE width > 0
+), item_windows AS (
+    SELECT item_id, words[start : start + width - 1] AS passage
+    FROM items, unnest(range(1, len(words) - width + 2)) AS starts(start)
+), doc_windows AS (
+    SELECT doc_id, start, width, words[start : start + width - 1] AS passage
+    FROM docs, (SELECT DISTINCT width FROM items), unnest(range(1, len(words) - width + 2)) AS starts(start)
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
+    FROM (SELECT *, unnest(range(start, start + width)) AS word FROM doc_windows JOIN item_windows USING (passage))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""

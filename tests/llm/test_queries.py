@@ -23,12 +23,18 @@ def labels_in(spark, folder: str) -> dict:
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.exact_dedup, queries_sql.EXACT_DEDUP_SQL), (queries.line_dedup, queries_sql.LINE_DEDUP_SQL)],
-    ids=["exact_dedup", "line_dedup"],
+    [
+        (queries.exact_dedup, queries_sql.EXACT_DEDUP_SQL),
+        (queries.line_dedup, queries_sql.LINE_DEDUP_SQL),
+        (queries.source_divergence, queries_sql.SOURCE_DIVERGENCE_SQL),
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION_SQL),
+    ],
+    ids=["exact_dedup", "line_dedup", "source_divergence", "benchmark_contamination"],
 )
 def test_query_matches_its_sql(spark, sf_dir, query, sql):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{sf_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{sf_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql)
         assert_rows(query(spark, sf_dir), ",".join(expected.columns), *expected.fetchall())
 
