@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableaudit.functions.sql import quote
 
-# How a plan in JSON shows a call of an arbitrary Java method, which could write from inside a query. Inside a string
-# of the statement the quotes would be escaped.
-_JAVA_CALL = '"class":"org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection"'
+# The nodes by which a query could write after all: a call of any Java method, and a script run by TRANSFORM, MAP or
+# REDUCE. A plan in JSON names each node's class in quotes, which would be escaped inside a string of the statement.
+_FORBIDDEN_NODES = {
+    '"class":"org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection"': "call Java methods",
+    '"class":"org.apache.spark.sql.catalyst.plans.logical.ScriptTransformation"': "run scripts",
+}
 
 
 class QueryError(ValueError):
@@ -26,8 +29,8 @@ def run_query(
     """The result of one read-only query with `:name` parameters. Of `tables`, those that it names are opened.
 
     The statement must parse both on its own and in parentheses, where Spark's grammar allows nothing but a query.
-    Its resolved plan is then searched for Java calls, however they were spelled, before anything runs. This guards
-    against mistakes. It is no sandbox: a query can read whatever the session can.
+    Its resolved plan is then searched for Java calls and scripts, wherever they are and however they were spelled,
+    before anything runs. This guards against mistakes. It is no sandbox: a query can read whatever the session can.
     """
     statement = statement.strip().removesuffix(";")
     named = [name for name in tables if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE)]
@@ -44,6 +47,8 @@ def run_query(
         raise QueryError(f"The statement is not a single, well-formed, read-only query: {error}") from error
     except AnalysisException as error:
         raise QueryError(str(error)) from error
-    if _JAVA_CALL in result._jdf.queryExecution().analyzed().toJSON():
-        raise QueryError("A read-only query may not call Java methods.")
+    plan = result._jdf.queryExecution().analyzed().toJSON()
+    for node, action in _FORBIDDEN_NODES.items():
+        if node in plan:
+            raise QueryError(f"A read-only query may not {action}.")
     return result

@@ -12,7 +12,7 @@ from tableaudit.functions.sql import literal
 from tableaudit.operators import epochs
 from tableaudit.operators.diagnostics import key_counts
 from tableaudit.operators.frames import summarize, union_labelled
-from tableaudit.operators.lookup import Lookup
+from tableaudit.operators.lookup import Lookup, rows_per_piece
 from tableaudit.operators.ordering import top_rows
 from tableaudit.plans.adhoc import run_query
 from tableaudit.plans.generation import TABLE_KEYS
@@ -20,20 +20,39 @@ from tableaudit.queries.retail import AS_OF, DATA_TABLES, LAST_DAY, per_table, r
 from tableaudit.schemas import SCHEMAS
 
 # A dimension row that is stored twice counts twice. Its copies are a weight here, so that they never fan out.
-# Sales are summed per customer before customers are joined, which shrinks a walk-in customer to a few rows. A hot
-# store or product is split by adaptive execution.
+# The thousand busiest stores and products are split into pieces of about :piece_rows sales. Sales are then summed per
+# customer before customers are joined, which shrinks a walk-in customer to a few rows.
 SALES_BY_SEGMENT = """
-WITH customers AS (SELECT customer_id, segment, count(*) AS copies FROM dim_customers GROUP BY ALL),
-     products AS (SELECT product_id, category, count(*) AS copies FROM dim_products GROUP BY ALL),
-     stores AS (SELECT store_id, region, count(*) AS copies FROM dim_stores GROUP BY ALL),
+WITH sales AS (
+         SELECT * FROM fact_sales WHERE status = 'SUCCESS' AND date(sale_timestamp) BETWEEN :first_day AND :last_day),
+     busy_stores AS (
+         SELECT store_id, ceil(count(*) / :piece_rows) AS store_pieces
+         FROM sales GROUP BY store_id HAVING store_pieces > 1 ORDER BY store_pieces DESC, store_id LIMIT 1000),
+     busy_products AS (
+         SELECT product_id, ceil(count(*) / :piece_rows) AS product_pieces
+         FROM sales GROUP BY product_id HAVING product_pieces > 1 ORDER BY product_pieces DESC, product_id LIMIT 1000),
+     split_sales AS (
+         SELECT /*+ BROADCAST(busy_stores, busy_products) */ store_id, product_id, customer_id, total_amount,
+                pmod(hash(sale_id), coalesce(store_pieces, 1)) AS store_piece,
+                pmod(hash(sale_id), coalesce(product_pieces, 1)) AS product_piece
+         FROM sales LEFT JOIN busy_stores USING (store_id) LEFT JOIN busy_products USING (product_id)),
+     stores AS (
+         SELECT /*+ BROADCAST(busy_stores) */ *, explode(sequence(0, coalesce(store_pieces, 1) - 1)) AS store_piece
+         FROM (SELECT store_id, region, count(*) AS copies FROM dim_stores GROUP BY ALL)
+         LEFT JOIN busy_stores USING (store_id)),
+     products AS (
+         SELECT /*+ BROADCAST(busy_products) */ *,
+                explode(sequence(0, coalesce(product_pieces, 1) - 1)) AS product_piece
+         FROM (SELECT product_id, category, count(*) AS copies FROM dim_products GROUP BY ALL)
+         LEFT JOIN busy_products USING (product_id)),
+     customers AS (SELECT customer_id, segment, count(*) AS copies FROM dim_customers GROUP BY ALL),
      per_customer AS (
          SELECT region, category, customer_id, sum(products.copies * stores.copies) AS sales,
                 sum(total_amount * products.copies * stores.copies)
                     FILTER (WHERE abs(total_amount) < double('inf')) AS amount
-         FROM fact_sales
-         JOIN stores USING (store_id)
-         JOIN products USING (product_id)
-         WHERE status = 'SUCCESS' AND date(sale_timestamp) BETWEEN :first_day AND :last_day
+         FROM split_sales
+         JOIN stores USING (store_id, store_piece)
+         JOIN products USING (product_id, product_piece)
          GROUP BY ALL)
 SELECT region, category, segment,
        sum(sales * copies) AS sale_rows, count(*) AS customers, sum(amount * copies) AS total_amount
@@ -48,7 +67,8 @@ def sql_query(
 ) -> DataFrame:
     """A user's SQL over the data and metadata tables; by default, February's and March's sales by segment."""
     tables = {name: partial(read, spark, sf_dir, name) for name in (*DATA_TABLES, *SCHEMAS)}
-    return run_query(spark, statement, tables, parameters or {"first_day": date(2025, 2, 1), "last_day": LAST_DAY})
+    defaults = {"first_day": date(2025, 2, 1), "last_day": LAST_DAY, "piece_rows": rows_per_piece(spark)}
+    return run_query(spark, statement, tables, {**defaults, **(parameters or {})})
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:

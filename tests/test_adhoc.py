@@ -1,6 +1,9 @@
 import pytest
 
 from tableaudit.plans.adhoc import QueryError, run_query
+from tableaudit.queries.analytics import sql_query
+from tableaudit.queries.analytics_sql import SQL_QUERY_SQL
+from tests.comparison import assert_same_rows, duckdb_rows, spark_rows
 
 
 @pytest.fixture
@@ -42,6 +45,11 @@ def test_a_query_keeps_its_order_and_may_hold_any_text(spark, query):
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', -1)",
         "SELECT (SELECT try_reflect('java.lang.Math', 'abs', -1)) FROM numbers",
         "SELECT java_method('java.lang.System', 'setProperty', 'a', 'b')",
+        "SELECT TRANSFORM(id) USING 'touch TARGET' AS (x) FROM numbers",
+        "FROM numbers MAP id USING 'touch TARGET' AS (x)",
+        "SELECT * FROM (FROM numbers REDUCE id USING 'touch TARGET' AS (x))",
+        "WITH ran AS (SELECT TRANSFORM(id) USING 'touch TARGET' AS (x) FROM range(1)) SELECT * FROM ran",
+        "SELECT * FROM numbers WHERE EXISTS (SELECT TRANSFORM(id) USING 'touch TARGET' AS (x) FROM range(1))",
     ],
 )
 def test_anything_but_one_query_is_refused_before_it_runs(spark, query, tmp_path, statement):
@@ -51,6 +59,10 @@ def test_anything_but_one_query_is_refused_before_it_runs(spark, query, tmp_path
     assert not spark.catalog.tableExists("copy")
 
 
+def test_the_sales_report_is_the_same_with_its_keys_split(spark, sf_dir, salted):
+    assert_same_rows(spark_rows(sql_query(spark, sf_dir)), duckdb_rows(sf_dir, SQL_QUERY_SQL))
+
+
 def test_a_faulty_query_is_explained_and_the_session_goes_on(query):
     with pytest.raises(QueryError, match="nope"):
         query("SELECT nope FROM numbers")
