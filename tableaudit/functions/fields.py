@@ -58,6 +58,11 @@ def has_equality(data_type: T.DataType) -> bool:
     return not isinstance(data_type, T.MapType | T.VariantType)
 
 
+def comparable(field: T.StructField) -> str:
+    """A column as SQL that can be grouped and hashed: itself, or else its JSON."""
+    return quote(field.name) if has_equality(field.dataType) else f"to_json({quote(field.name)})"
+
+
 def are_comparable(left: T.StructField, right: T.StructField) -> bool:
     """Whether two fields can be compared without a cast that may fail on some value."""
     same_family = any(family(left) and family(right) for family in (is_numeric, is_text, is_temporal))

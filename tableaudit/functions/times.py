@@ -40,6 +40,16 @@ def from_epoch_millis(millis: str) -> str:
     return f"IF({millis} BETWEEN {_YEARS_1_TO_9999}, {from_epoch_micros(f'{millis} * 1000L')}, NULL)"
 
 
+def micros_of(field: T.StructField) -> str:
+    """The microseconds since the epoch of a date, time or text column, or of an integer one of epoch milliseconds."""
+    column = quote(field.name)
+    if is_integer(field):
+        return f"IF({column} BETWEEN {_YEARS_1_TO_9999}, {column} * 1000L, NULL)"
+    if isinstance(field.dataType, T.TimestampType):
+        return f"unix_micros({column})"
+    return f"((try_cast({column} AS timestamp_ntz) - {literal(EPOCH)}) DIV INTERVAL '0.000001' SECOND)"
+
+
 def day_of(field: T.StructField) -> str:
     """The UTC day of a date, time or text column, or of an integer column of epoch milliseconds."""
     column = quote(field.name)

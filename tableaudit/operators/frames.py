@@ -38,8 +38,8 @@ def row_hash(df: DataFrame) -> str:
     return f"xxhash64({', '.join(['0', *(quote(field.name) for field in plain)])})"
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second, allow_missing), frames)
 
 
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -45,24 +45,31 @@ def numbered(df: DataFrame, order: Sequence[Column | str], position: str = "posi
 
 
 def over_earlier_rows(
-    df: DataFrame, series: Sequence[str], order: Sequence[str], function: str, value: str, name: str
+    df: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    function: str,
+    value: str,
+    name: str,
+    piece: str | None = None,
 ) -> DataFrame:
     """Add `name`: the sum, min or max (`function`) of `value` over all earlier rows of the row's series.
 
-    The first column of `order` is a time that is never null. A long series is cut into hours. Only the hours'
-    totals pass through a window over the series; each hour then gets one extra row that carries in all before it.
+    The first column of `order` is never null. A long series is cut into pieces by the SQL `piece`, which must rise
+    with that column; by default it is a time, and the pieces are its hours. Only the pieces' totals pass through a
+    window over the series; each piece then gets one extra row that carries in all before it.
     """
-    time, keys = quote(order[0]), ", ".join(map(quote, series))
-    rows = derive(df, _hour=f"unix_date(date({time})) * 24L + hour({time})", _value=value)
+    first, keys = quote(order[0]), ", ".join(map(quote, series))
+    rows = derive(df, _piece=piece or f"unix_date(date({first})) * 24L + hour({first})", _value=value)
     carried_in = derive(
-        summarize(rows, [*series, "_hour"], _value=f"{function}(_value)"),
-        _value=f"{function}(_value) OVER (PARTITION BY {keys} ORDER BY _hour {_EARLIER_ROWS})",
+        summarize(rows, [*series, "_piece"], _value=f"{function}(_value)"),
+        _value=f"{function}(_value) OVER (PARTITION BY {keys} ORDER BY _piece {_EARLIER_ROWS})",
     )
-    # The carried rows have no time, so they sort first.
-    within_hour = f"PARTITION BY {keys}, _hour ORDER BY {', '.join(map(quote, order))} {_EARLIER_ROWS}"
+    # The carried rows have nulls in `order`, so they sort first.
+    within_piece = f"PARTITION BY {keys}, _piece ORDER BY {', '.join(map(quote, order))} {_EARLIER_ROWS}"
     return (
         rows.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(name, F.expr(f"{function}(_value) OVER ({within_hour})"))
-        .where(f"{time} IS NOT NULL")
-        .drop("_hour", "_value")
+        .withColumn(name, F.expr(f"{function}(_value) OVER ({within_piece})"))
+        .where(f"{first} IS NOT NULL")
+        .drop("_piece", "_value")
     )

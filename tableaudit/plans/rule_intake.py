@@ -1,8 +1,8 @@
 """Jobs that take rule documents into the catalog. Each of them can be repeated without adding anything twice."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +19,7 @@ from tableaudit.operators.catalog import (
 )
 from tableaudit.operators.checks import check_tables
 from tableaudit.operators.column_matching import ColumnIndex
-from tableaudit.operators.frames import derive, summarize
+from tableaudit.operators.frames import derive, local_table, summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.rule_documents import (
     config_constraints,
@@ -30,11 +30,16 @@ from tableaudit.operators.rule_documents import (
     replied_rules,
 )
 from tableaudit.rules import Rule
-from tableaudit.schemas import RULES, RULESETS
+from tableaudit.schemas import RULES, RULESETS, SCHEMAS
 from tableaudit.session import concurrently, materialize, materialize_measuring
 from tableaudit.sources.stores import TableStore
 from tableaudit.sources.text_files import write_json_lines
 
+_CANDIDATES = """
+    doc_id string, position int, dataset_name string, rule_type string, column_name string, level string,
+    threshold double, min_value double, max_value double, allowed_values array<string>, pattern string,
+    params map<string, string>"""
+
 
 class Intake(NamedTuple):
     """The rules of the accepted documents, and the doc_id and reason of each rejected one."""
@@ -57,6 +62,12 @@ class RuleCatalog:
     store: TableStore
     author: str = "tableaudit"
 
+    @classmethod
+    def create(cls, store: TableStore) -> Self:
+        """An empty catalog in a store that has none yet."""
+        store.write_tables({table: local_table(store.spark, [], SCHEMAS[table]) for table in (RULES, RULESETS)})
+        return cls(store)
+
     def ensure_default_rulesets(self, datasets: DataFrame) -> DataFrame:
         """Give each `dataset_name` a default ruleset if it has none, and return the new rulesets."""
         missing = missing_default_rulesets(datasets, self.store.read(RULESETS), self.author, utc_now())
@@ -76,6 +87,22 @@ class RuleCatalog:
             self.store.write(as_stored_rules(added, self.author, utc_now()), RULES)
         return added
 
+    def add_rules(self, rulesets: Mapping[str, Sequence[Rule]]) -> DataFrame:
+        """Like `add`, for rules by the name of their dataset. They are stored under ids of the catalog's own."""
+        candidates = (
+            {
+                **asdict(rule),
+                "doc_id": rule.rule_id,
+                "position": position,
+                "dataset_name": dataset.upper(),
+                "column_name": rule.column,
+                "params": {"referenced_table": rule.referenced_table, "referenced_column": rule.referenced_column},
+            }
+            for dataset, rules in rulesets.items()
+            for position, rule in enumerate(rules)
+        )
+        return self.add(local_table(self.store.spark, candidates, _CANDIDATES))
+
     def adopt(self, proposals: DataFrame) -> DataFrame:
         """Add the proposals that are `approved`, as all are without that column, unless they are there already.
 

@@ -77,11 +77,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measuring(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `df`, and evaluate the SQL aggregates `measures` over it in the same pass."""
+def materialize_measuring(df: DataFrame, keeping: str = "true", /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows that meet `keeping`, and evaluate the SQL aggregates `measures` over all in that pass."""
     observation = Observation()
     observed = df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    return materialize(observed), observation.get
+    return materialize(observed.where(keeping)), observation.get
 
 
 def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:

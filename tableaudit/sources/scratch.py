@@ -1,5 +1,8 @@
 """Intermediate results as Parquet tables in the shared folder, where they outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,10 +13,11 @@ from tableaudit.sources.folders import locate
 
 # Once a table is written nothing reads the shuffles behind it, so they needn't wait for garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_OWNER: ContextVar["Scratch | None"] = ContextVar("owner", default=None)
 
 
 class Scratch:
-    """Tables that are only needed for a while. Those left are deleted at the end of a `with` block."""
+    """Tables that are only needed for a while. Those left are deleted at the end of a `with` block, or of the job."""
 
     def __init__(self) -> None:
         self._folders: dict[DataFrame, str] = {}
@@ -30,6 +34,8 @@ class Scratch:
         folder = scratch_folder(spark, "table")
         with settings(spark, _FREE_SHUFFLES):
             df.write.partitionBy(*partition_by).parquet(folder)
+        file_system, location = locate(spark, folder)
+        file_system.deleteOnExit(location)
         table = spark.read.schema(df.schema).parquet(folder)
         self._folders[table] = folder
         return table
@@ -45,8 +51,20 @@ class Scratch:
         for table in tables:
             file_system, location = locate(table.sparkSession, self._folders.pop(table))
             file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like `Scratch.store`, for a table that a lazy result goes on reading."""
-    return Scratch().store(df)
+    """Like `Scratch.store`, for a table that a lazy result goes on reading. See `temporary_results`."""
+    return (_OWNER.get() or Scratch()).store(df)
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Delete what this thread `stored` inside a `with` block at its end. Results must have been written by then."""
+    with Scratch() as scratch:
+        token = _OWNER.set(scratch)
+        try:
+            yield
+        finally:
+            _OWNER.reset(token)

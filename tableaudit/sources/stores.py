@@ -3,7 +3,7 @@
 import re
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -96,9 +96,10 @@ class FileStore(TableStore):
         # Jobs that write to the same path share its staging folder, so each writes straight into its partition.
         self._writer(df.drop(column)).save(self._part_path(table, column, value), mode="append")
 
-    def replace_part(self, df: DataFrame, table: str, column: str, value: str) -> None:
-        """Make `df`, even if it is empty, the partition for `value` in `column`."""
-        self._writer(df.drop(column)).save(self._part_path(table, column, value), mode="overwrite")
+    def replace_part(self, df: DataFrame, table: str, column: str, value: str, within: Sequence[str] = ()) -> None:
+        """Make `df`, even if it is empty, the partition for `value` in `column`, with partitions `within` it."""
+        writer = self._writer(df.drop(column)).partitionBy(*within)
+        writer.save(self._part_path(table, column, value), mode="overwrite")
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """The table in the given schema, with no rows if nothing was written yet."""

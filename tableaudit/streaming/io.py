@@ -51,7 +51,7 @@ def start_stream(
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A stream's table, with one partition per micro-batch.
+    """A stream's table, with one partition per micro-batch, and within it any by the columns `partition_by`.
 
     A batch that is replayed after a stop replaces its own partition, so nothing is lost or stored twice, and the
     cost of a batch doesn't grow with the table. A row is updated by writing it again in a later batch.
@@ -60,14 +60,19 @@ class BatchTable:
     store: FileStore
     name: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.store.replace_part(rows, self.name, "batch_id", str(batch_id))
+        self.store.replace_part(rows, self.name, "batch_id", str(batch_id), self.partition_by)
 
     def read(self) -> DataFrame:
         """Every row that was written, with its `batch_id`."""
         return self.store.read_or_empty(self.name, f"{self.schema}, batch_id bigint")
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without a look at any other."""
+        return self.store.read_part(self.name, self.schema, "batch_id", str(batch_id)).drop("batch_id")
+
     def current(self, key: Sequence[str]) -> DataFrame:
         """The row that stands for each key: the last one written."""
         return first_per_group(self.read(), key, "batch_id DESC").drop("batch_id")
