@@ -1,7 +1,7 @@
 """The rows that break rules: marked in place, or sampled per rule."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -78,6 +78,12 @@ class Offenders:
         """`failed_rows` per group: the rows that offend any rule, each counted once."""
         return summarize(self._flagged, self._by, failed_rows=rows_where(self._offends))
 
+    def tally(self, groups: Mapping[str, str]) -> DataFrame:
+        """For each combination of the SQL values `groups`: its `rows`, and then the offenders of each of `checks`."""
+        flags = {f"offending{number}": condition for number, condition in enumerate(self._conditions)}
+        judged = self._flagged.selectExpr(*(f"{sql} AS {name}" for name, sql in {**groups, **flags}.items()))
+        return summarize(judged, list(groups), rows="count(1)", **{name: rows_where(name) for name in flags})
+
     def sample(self, key: str, limit: int = SAMPLE_SIZE, hiding: Sequence[str] = ()) -> DataFrame:
         """Each rule's first `limit` offenders per group, in the order of the column `key`.
 
