@@ -4,6 +4,8 @@ The ledger is append-only, so a run has several rows. Everything here first redu
 counts verdicts before joining them, so that neither repeated ledger rows nor a very large run distort a result.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tableaudit.functions.rule_fields import canonical_level
 from tableaudit.functions.sql import literal
 from tableaudit.operators.catalog import matching_datasets
 from tableaudit.operators.frames import derive, summarize
+from tableaudit.operators.intervals import with_overlaps
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.offenders import SAMPLE_SIZE
 from tableaudit.operators.ordering import first_per_group, over_earlier_rows, top_per_group, top_rows
@@ -19,6 +22,8 @@ from tableaudit.operators.ordering import first_per_group, over_earlier_rows, to
 # Any verdict but an exact 'Success' has failed, a null one too.
 FAILED = "status IS DISTINCT FROM 'Success'"
 
+JOB_TIMEOUT = timedelta(seconds=900)
+
 REPORTED_VERDICT_COLUMNS = [
     "rule_type", "column_name", "constraint_status", "constraint_message", "metric_name", "metric_value",
 ]
@@ -31,6 +36,17 @@ def run_states(runs: DataFrame) -> DataFrame:
     return first_per_group(runs, ["run_id"], "finished_at DESC NULLS LAST")
 
 
+def overlapping_runs(runs: DataFrame, timeout: timedelta = JOB_TIMEOUT) -> DataFrame:
+    """Each run with the number of others that worked on its dataset at the same time, and the one that did so longest.
+
+    A run that never finished is taken to have `ended_at` the `timeout` after its start. See `with_overlaps`.
+    """
+    ended_at = f"coalesce(finished_at, started_at + INTERVAL '{timeout.total_seconds():f}' SECOND) AS ended_at"
+    spans = run_states(runs).selectExpr("run_id", "dataset_name", "run_type", "started_at", ended_at)
+    found = with_overlaps(spans, "run_id", ["dataset_name"], "started_at", "ended_at")
+    return found.withColumnRenamed("longest_key", "longest_run_id")
+
+
 def newest_per_dataset(states: DataFrame) -> DataFrame:
     return first_per_group(states, ["dataset_name"], _NEWEST_FIRST)
 

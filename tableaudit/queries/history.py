@@ -37,6 +37,11 @@ def dataset_pass_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_history.pass_rates(*read_each(spark, sf_dir, RUNS, VERDICTS))
 
 
+def overlapping_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run with the others that worked on its dataset at the same time, which exposes double starts."""
+    return run_history.overlapping_runs(read(spark, sf_dir, RUNS))
+
+
 def run_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each dataset's runs by type and current status, which exposes runs that never finished."""
     return run_history.status_counts(read(spark, sf_dir, RUNS))

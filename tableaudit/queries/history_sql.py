@@ -122,3 +122,17 @@ paths AS (
 SELECT path[1] AS dataset_name, path[-1] AS upstream_dataset, min(len(path) - 1)::INT AS hops, run_id AS upstream_run_id
 FROM paths JOIN last_finished ON last_finished.dataset_name = path[-1]
 WHERE len(path) > 1 AND upper(status) IN ('COMPLETED_WITH_ERRORS', 'FAILED') GROUP BY 1, 2, 4"""
+
+OVERLAPPING_RUNS_SQL = f"""
+WITH {RUN_STATES},
+spans AS (
+    SELECT run_id, dataset_name, run_type, started_at,
+           coalesce(finished_at, started_at + INTERVAL 900 SECOND) AS ended_at
+    FROM states),
+pairs AS (
+    SELECT a.run_id, b.run_id AS other,
+           epoch_us(least(a.ended_at, b.ended_at)) - epoch_us(greatest(a.started_at, b.started_at)) AS shared
+    FROM spans a JOIN spans b USING (dataset_name) WHERE a.run_id != b.run_id AND shared > 0)
+SELECT spans.*, count(other) AS overlap_count, first(other ORDER BY shared DESC, other) AS longest_run_id,
+       max(shared) AS longest_overlap_us
+FROM spans LEFT JOIN pairs USING (run_id) GROUP BY ALL"""
