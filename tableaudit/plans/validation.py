@@ -5,7 +5,7 @@ those arrives whole or not at all, so a run that stopped anywhere is completed b
 
 The batch is scanned four times: for its keys and size, for the row-wise rules, and for the offenders' sample and
 count. If repeated keys are too many to broadcast, it is five. Many days are validated by the same scans as one,
-grouped by day. Only a few counts per day are collected.
+grouped by day. Only a few counts per day are collected. A large parent is first cut down to the batch's keys.
 """
 
 import json
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from tableaudit.functions.sql import is_in, literal
 from tableaudit.functions.times import days_between, utc_now
 from tableaudit.operators.batches import batches_of
+from tableaudit.operators.bloom import prune_parents
 from tableaudit.operators.checks import Check
 from tableaudit.operators.frames import derive, unused_name
 from tableaudit.operators.key_census import KeyCensus
@@ -113,8 +114,9 @@ class Validation:
     def _validate(self, rules: Sequence[Rule], runs: Mapping[date, Run], resumed: list[str]) -> dict[date, Run]:
         try:
             table = self.registry.read(self.dataset)
-            checks, day_column = self.registry.bind(table, rules), unused_name(_DAY, table)
+            day_column = unused_name(_DAY, table)
             rows = batches_of(table, self.dataset.batch_column, runs, day_column)
+            checks = prune_parents(rows, self.registry.bind(table, rules))
             batches = _Batches(rows, day_column, KeyCensus(rows, checks, [day_column]))
             running = {day: replace(runs[day], total_rows=size) for day, size in batches.census.sizes().collect()}
             self.history.record([run for run in running.values() if run.run_id not in resumed])

@@ -2,18 +2,21 @@
 
 from collections import ChainMap
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableaudit.functions.sql import literal
 from tableaudit.functions.times import from_epoch_millis
 from tableaudit.operators import diagnostics
+from tableaudit.operators.batches import batch_of
+from tableaudit.operators.bloom import prune_parents
 from tableaudit.operators.checks import Check, bind_rules, check_table, check_tables, evaluate
 from tableaudit.operators.frames import union_labelled
 from tableaudit.operators.generators import CHANNELS
 from tableaudit.operators.offenders import CAPTURED_TYPES, Offenders
 from tableaudit.plans import rule_files
-from tableaudit.queries.retail import DATA_TABLES, data_tables, open_registry, read, standard_rules
+from tableaudit.queries.retail import DATA_TABLES, PEAK_DAY, data_tables, open_registry, read, standard_rules
 from tableaudit.rules import CONFIG_CHECKS, Rule
 from tableaudit.schemas import RULE_DOCUMENTS
 from tableaudit.session import map_concurrently
@@ -134,6 +137,15 @@ def check_foreign_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return orphans.withColumnsRenamed({"first_seen": "first_sale", "last_seen": "last_sale"})
 
 
+def check_batch_foreign_keys(spark: SparkSession, sf_dir: str, batch_date: date = PEAK_DAY) -> DataFrame:
+    """One day's foreign keys against the whole dimensions, which Bloom filters first cut down to that day's keys."""
+    tables = data_tables(spark, sf_dir)
+    batch = batch_of(tables["fact_sales"], "sale_timestamp", batch_date)
+    checks = bind_rules(batch, standard_rules("FOREIGN_KEY")["fact_sales"], tables)
+    verdicts = evaluate(batch, prune_parents(batch, checks, min_parent_bytes=0))
+    return verdicts.select("column_name", "total_rows", "offending_rows", "metric_value", "status")
+
+
 def check_bounds_by_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bound and size checks for each store on its own, which shows where bad values come from."""
     verdicts = check_table(read(spark, sf_dir, "fact_sales"), STORE_RULES, by=["store_id"])

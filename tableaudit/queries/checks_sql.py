@@ -2,6 +2,7 @@
 
 from tableaudit.queries.catalog_sql import config_constraints
 from tableaudit.queries.checks import UNIQUE_COLUMNS
+from tableaudit.queries.retail import PEAK_DAY
 from tableaudit.queries.shared_sql import cells, judged_batches
 
 _ALLOWED = {
@@ -59,6 +60,15 @@ CHECK_SUITE_SQL = " UNION ALL ".join(
     _suite_row(check, *place.split(".")) for check, places in _SUITE.items() for place in places
 )
 
+CHECK_BATCH_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS column_name, count(*) AS total_rows, total_rows - count(parent.{key}) AS offending_rows,
+           count(parent.{key}) / total_rows AS metric_value, if(metric_value = 1, 'Success', 'Failure') AS status
+    FROM fact_sales LEFT JOIN (SELECT DISTINCT {key} FROM {parent}) parent USING ({key})
+    WHERE sale_timestamp::DATE = '{PEAK_DAY}'"""
+    for key, parent in _PARENTS.items()
+)
+
 CHECK_COMPLETENESS_SQL = _verdicts("rule_type = 'COMPLETENESS'")
 CHECK_RANGE_SQL = _verdicts("rule_type = 'RANGE'")
 CHECK_MIN_VALUE_SQL = _verdicts("rule_type = 'MIN_VALUE'")
