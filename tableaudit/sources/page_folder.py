@@ -1,8 +1,12 @@
 """A folder with one HTML file per dataset, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tableaudit.operators.frames import local_table
@@ -11,6 +15,9 @@ from tableaudit.sources.folders import locate
 
 PAGE_FILE = "latest.html"
 
+# Hadoop's schemes, with Arrow's for the same file system.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+
 
 def page_path(dataset_name: str) -> str:
     """Where a dataset's page lies in the folder, as SQL."""
@@ -25,8 +32,40 @@ class PageFolder:
     def write(self, pages: DataFrame) -> None:
         """Store each `page` in place of the one that its `dataset_name` has, and leave all other pages alone.
 
-        The tasks write the files into a staging folder. They then only get their final names.
+        Each task writes its own pages under a temporary name and renames them, so a reader never sees half a page.
+        That needs a file system that Arrow can open. On any other, Spark writes them and the session renames them.
         """
+        file_system, location = locate(self.spark, self.folder)
+        uri = file_system.makeQualified(location).toUri()
+        if uri.getScheme() not in _ARROW_SCHEMES:
+            self._write_through_staging(pages)
+            return
+        address = f"{_ARROW_SCHEMES[uri.getScheme()]}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = fs.FileSystem.from_uri(address)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    target = f"{root}/{row['path']}"
+                    files.create_dir(target.rpartition("/")[0])
+                    with files.open_output_stream(draft := f"{target}.{uuid.uuid4().hex}") as file:
+                        file.write(row["page"].encode())
+                    files.move(draft, target)
+                yield batch.select(["path"])
+
+        located = pages.selectExpr(f"{page_path('dataset_name')} AS path", "concat(page, '\\n') AS page")
+        located.mapInArrow(store, "path string").write.format("noop").save(mode="append")
+
+    def read(self) -> DataFrame:
+        """The `path` in the folder, and the text, of every stored `page`."""
+        pattern = f"{self.folder}/*/{PAGE_FILE}"
+        file_system, pages = locate(self.spark, pattern)
+        if not file_system.globStatus(pages):
+            return local_table(self.spark, [], "path string, page string")
+        files = self.spark.read.text(pattern, wholetext=True)
+        return files.selectExpr("substring_index(_metadata.file_path, '/', -2) AS path", "value AS page")
+
+    def _write_through_staging(self, pages: DataFrame) -> None:
         staging = f"{self.folder}/_staging-{uuid.uuid4().hex}"
         pages.selectExpr(f"{_subfolder('dataset_name')} AS name", "page").write.partitionBy("name").text(staging)
         file_system, parts = locate(self.spark, f"{staging}/name=*/part-*")
@@ -43,15 +82,6 @@ class PageFolder:
         map_concurrently(self.spark, put_in_place, [status.getPath() for status in file_system.globStatus(parts)])
         file_system.delete(locate(self.spark, staging)[1], True)
 
-    def read(self) -> DataFrame:
-        """The `path` in the folder, and the text, of every stored `page`."""
-        pattern = f"{self.folder}/*/{PAGE_FILE}"
-        file_system, pages = locate(self.spark, pattern)
-        if not file_system.globStatus(pages):
-            return local_table(self.spark, [], "path string, page string")
-        files = self.spark.read.text(pattern, wholetext=True)
-        return files.selectExpr("substring_index(_metadata.file_path, '/', -2) AS path", "value AS page")
-
 
 def _subfolder(dataset_name: str) -> str:
     """A name that could clash with another, or lead out of the folder, gives way to its digest."""
