@@ -33,13 +33,12 @@ def suggest_rules(df: DataFrame) -> DataFrame:
     """One row per column and rule type that `df` supports as it is now. Every proposal passes on `df`.
 
     One scan settles completeness, ranges and patterns. Uniqueness and domains are judged exactly, on all rows. A
-    column is only spared that shuffle on proof: a repeat, or an eleventh value, among the first WITNESS_ROWS rows.
+    column is only spared that shuffle on proof: a repeat, or an eleventh value, among any WITNESS_ROWS rows.
     """
     needed = ["row_count", "non_null_rows", "n_integral", "non_finite_values", "minimum", "maximum"]
     texts = [field.name for field in df.schema if is_text(field)]
     proposals = [_from_profile(column_statistics(df, needed).where("non_null_rows > 0"), is_in("column_name", texts))]
-    # As one partition, the table is only read as far as the limit.
-    seen = value_frequencies(df.coalesce(1).limit(WITNESS_ROWS)).collect()
+    seen = value_frequencies(df.limit(WITNESS_ROWS)).collect()
     if keys := [row.column_name for row in seen if row.max_repeats <= 1]:
         unique = _proposal("UNIQUENESS", "max_repeats = 1", "ERROR", "No value repeats.")
         proposals.append(_propose(value_frequencies(df.select(*map(quote, keys))), unique))
