@@ -9,12 +9,12 @@ one by one, so at any size a key costs no more than one narrow row.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tableaudit.llm.arrays import binary_array, run_starts, text_bytes
 from tableaudit.operators.frames import derive, summarize
@@ -25,6 +25,7 @@ PACKETS = "source int, target int, compressed boolean, payload binary"
 
 _WORTH_COMPRESSING = 100
 _COPIES_PER_RUN = 4096
+_GROUPS_PER_TASK = 8
 _PACKET_SCHEMA = pa.schema({"source": "int32", "target": "int32", "compressed": "bool", "payload": "binary"})
 
 
@@ -59,7 +60,7 @@ class Blocks:
         def on_block(key, rows):
             return function(key[0].as_py(), _in_order(rows))
 
-        return self._rows.groupBy("block").applyInArrow(on_block, schema)
+        return grouped(self._rows, "block", self.count).applyInArrow(on_block, schema)
 
     def receive(
         self, packets: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
@@ -69,16 +70,50 @@ class Blocks:
         def on_block(key, rows, own_packets):
             return function(key[0].as_py(), _in_order(rows), own_packets)
 
-        return self._rows.groupBy("block").cogroup(packets.groupBy("target")).applyInArrow(on_block, schema)
+        both = grouped(self._rows, "block", self.count).cogroup(grouped(packets, "target", self.count))
+        return both.applyInArrow(on_block, schema)
 
 
-def at_targets(packets: DataFrame, function: Callable[[int, pa.Table], pa.Table], schema: str = PACKETS) -> DataFrame:
-    """The results of `function(target, packets)` for each target of `packets`."""
+def grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """`rows` in so many `groups`. A task gets only a few, however large the corpus is."""
+    tasks = math.ceil(groups / _GROUPS_PER_TASK)
+    is_enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= tasks
+    return (rows if is_enough else rows.repartition(tasks, key)).groupBy(key)
 
-    def on_target(key, own_packets):
-        return function(key[0].as_py(), own_packets)
 
-    return packets.groupBy("target").applyInArrow(on_target, schema)
+def at_targets(
+    packets: DataFrame,
+    targets: int,
+    function: Callable[[int, pa.Table], pa.Table | Iterable[pa.Table]],
+    schema: str = PACKETS,
+) -> DataFrame:
+    """The results, whole or in parts, of `function(target, packets)` for each of about so many `targets`."""
+
+    def on_target(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(key[0].as_py(), pa.Table.from_batches(batches))
+        for part in [results] if isinstance(results, pa.Table) else results:
+            yield from filter(len, part.to_batches())
+
+    return grouped(packets, "target", targets).applyInArrow(on_target, schema)
+
+
+def each_row(rows: DataFrame, function: Callable[[pa.Table], Iterable[pa.Table]]) -> DataFrame:
+    """The packets that `function` makes of each of some large rows, where they lie."""
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                for part in function(pa.table(batch.slice(row, 1))):
+                    yield from part.to_batches()
+
+    return rows.mapInArrow(on_batches, PACKETS)
+
+
+def labelled(packets: pa.Table, /, **values: object) -> pa.Table:
+    """`packets` with a further column for each of some constant values."""
+    for name, value in values.items():
+        packets = packets.append_column(name, [np.full(len(packets), value)])
+    return packets
 
 
 def send(source: int, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
@@ -120,7 +155,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return unique, np.bincount(places, counts, len(unique)).astype(np.int64), places
 
 
-def corpus_totals(packets: DataFrame) -> DataFrame:
+def corpus_totals(packets: DataFrame, shards: int) -> DataFrame:
     """Answer packets of (key, count) with each key's count over all blocks.
 
     Each answer also has its shard's sum of counts, `shard_total`, and number of counted keys, `shard_keys`.
@@ -130,11 +165,9 @@ def corpus_totals(packets: DataFrame) -> DataFrame:
         blocks, keys, counts = received(own_packets, 2)
         _, totals, places = summed(keys, counts)
         answers = send(shard, blocks, totals[places])
-        for name, value in (("shard_total", totals.sum()), ("shard_keys", np.count_nonzero(totals))):
-            answers = answers.append_column(name, [np.full(len(answers), value, np.int64)])
-        return answers
+        return labelled(answers, shard_total=totals.sum(), shard_keys=np.count_nonzero(totals))
 
-    return at_targets(packets, add_up, f"{PACKETS}, shard_total bigint, shard_keys bigint")
+    return at_targets(packets, shards, add_up, f"{PACKETS}, shard_total bigint, shard_keys bigint")
 
 
 def _redrawn(rows: DataFrame, tasks: int) -> DataFrame:

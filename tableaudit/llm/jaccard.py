@@ -26,10 +26,11 @@ from tableaudit.llm.arrays import (
     split_words,
 )
 from tableaudit.llm.blocks import PACKETS, Blocks, corpus_totals, received, send, shard_of
-from tableaudit.llm.components import connected_components
-from tableaudit.llm.rows import boxed, spread_join, unboxed
-from tableaudit.operators.frames import derive, summarize
-from tableaudit.operators.ordering import first_per_group, top_per_group
+from tableaudit.llm.rows import boxed, repeated_ids, unboxed
+from tableaudit.operators.components import connected_components
+from tableaudit.operators.frames import derive, row_hash, summarize
+from tableaudit.operators.lookup import Lookup, spread_join
+from tableaudit.operators.ordering import first_per_group, numbered, top_per_group
 from tableaudit.sources.scratch import Scratch, stored
 
 SHINGLE_WORDS = 5
@@ -83,20 +84,27 @@ def similarity_components(
     with Scratch() as scratch:
         join = _PrefixJoin(docs, shingle_words, threshold, scratch)
         known = connected_components(join.verified(join.likeliest_candidates()).drop("jaccard"), scratch)
+        known = known.withColumnRenamed("id", "doc_id")
         labelled = derive(join.postings.join(known, "doc_id", "left"), label="coalesce(component_id, doc_id)")
         bridges = join.verified(join.candidates(scratch.store(labelled.drop("component_id")))).drop("jaccard")
         components = connected_components(known.union(bridges).union(join.copies), scratch)
-        rows = join.sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
+        rows = join.sets.select("doc_id", "n_shingles").join(components.toDF(*known.columns), "doc_id", "left")
         return stored(derive(rows, component_id="coalesce(component_id, doc_id)"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """One row of each component of `similarity_components`, that with the smallest id, in the columns of `docs`."""
+    """One row of each component of `similarity_components`, that with the smallest id, in the columns of `docs`.
+
+    Of a repeated row one copy stays, but different texts under one id are judged apart, so none is lost to an
+    unrelated one. Rows without an id all stay.
+    """
+    if repeated_ids(docs.where("doc_id IS NOT NULL")).row_count:
+        rows = boxed(docs.where("doc_id IS NOT NULL"), id="doc_id", spelling="xxhash64(text)", content=row_hash(docs))
+        versions = numbered(first_per_group(rows, ["id", "spelling"], "content"), ["id", "spelling"], "doc_id")
+        staying = drop_near_copies(versions.select("doc", "doc_id", "doc.text"), shingle_words, threshold)
+        return unboxed(staying).union(docs.where("doc_id IS NULL"))
     dropped = similarity_components(docs, shingle_words, threshold).where("doc_id != component_id")
-    rows = boxed(docs, doc_id="doc_id")
-    one_per_id = first_per_group(rows.where("doc_id IS NOT NULL"), ["doc_id"], "xxhash64(doc.text)")
-    staying = one_per_id.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
-    return unboxed(staying.unionByName(rows.where("doc_id IS NULL")))
+    return Lookup(dropped.select("doc_id"), ["doc_id"]).join(docs, "left_anti")
 
 
 class _PrefixJoin:
@@ -198,7 +206,7 @@ def _shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction, scra
         _, frequencies = received(answers, 1)
         return _describe_sets(rows["doc_id"], owners, keys[places], frequencies[places], threshold)
 
-    totals = scratch.store(corpus_totals(blocks.map(count, PACKETS)))
+    totals = scratch.store(corpus_totals(blocks.map(count, PACKETS), shards))
     return scratch.store(blocks.receive(totals, describe, _SETS))
 
 

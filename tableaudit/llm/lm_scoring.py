@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tableaudit.llm.arrays import in_slices, is_white_space, list_sums, offsets_of, split_words, text_bytes
-from tableaudit.llm.blocks import PACKETS, Blocks, at_targets, corpus_totals, received, send, shard_of, summed
+from tableaudit.llm.blocks import PACKETS, Blocks, at_targets, corpus_totals, grouped, received, send, shard_of, summed
 from tableaudit.llm.context_tree import MAX_DEPTH, SUBTREE_LEVELS, code_lengths
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.sources.scratch import Scratch, stored
@@ -58,7 +58,7 @@ def score_texts(docs: DataFrame, held_out: str = "false", depth: int = DEPTH) ->
 
     with Scratch() as scratch:
         questions = scratch.store(blocks.map(ask, f"{PACKETS}, is_gram boolean"))
-        word_counts = stored(corpus_totals(questions.where("NOT is_gram")))
+        word_counts = stored(corpus_totals(questions.where("NOT is_gram"), shards))
         gram_costs = stored(_gram_costs(questions.where("is_gram"), depth, shards, scratch))
     by_shard = word_counts.select("source", "shard_total", "shard_keys").distinct()
     totals = summarize(by_shard, tokens="sum(shard_total)", kinds="sum(shard_keys)").first()
@@ -106,9 +106,9 @@ def _gram_costs(questions: DataFrame, depth: int, shards: int, scratch: Scratch)
         costs = model["cost"].take(pc.index_in(keys, model["key"].combine_chunks()))
         return send(shard[0].as_py(), blocks, costs.to_numpy())
 
-    grams = scratch.store(at_targets(questions, add_up, "gram bigint, count bigint"))
+    grams = scratch.store(at_targets(questions, shards, add_up, "gram bigint, count bigint"))
     model = code_lengths(grams, depth, shards, scratch).mapInArrow(address, "shard int, key bigint, cost bigint")
-    return questions.groupBy("target").cogroup(model.groupBy("shard")).applyInArrow(answer, PACKETS)
+    return grouped(questions, "target", shards).cogroup(grouped(model, "shard", shards)).applyInArrow(answer, PACKETS)
 
 
 def _tally(rows: pa.Table, keys_of: Callable) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,23 @@
 """DataFrame and SQL building blocks that several corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tableaudit.functions.sql import literal, quote
-from tableaudit.operators.frames import derive
+from tableaudit.operators.frames import derive, unused_name
+from tableaudit.operators.lookup import Lookup
+from tableaudit.operators.ordering import numbered, over_earlier_rows
+from tableaudit.session import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
+# Ids are listed as bit sets of 64 each, which keeps a list small enough to broadcast for much longer.
+ID_WORD = "shiftright(bigint(doc_id), 6)"
+ID_BIT = "shiftleft(1L, int(doc_id & 63))"
 
 
 def without(characters: str, text: str) -> str:
@@ -53,13 +60,23 @@ def with_arrow_column(
     return plain.mapInArrow(on_batches, schema).toDF(*names.columns, result.name)
 
 
-def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join to a `table` of any size, which spreads the rows of every key over the whole cluster.
+def repeated_ids(docs: DataFrame) -> Lookup:
+    """Each `doc_id`, null included, that several rows have."""
+    return Lookup(docs.groupBy("doc_id").count().where("count > 1").drop("count"), ["doc_id"])
 
-    Rows are salted by the column `spread_by`, and a row of `table` is repeated only for the salts that its key has.
-    So no list of hot keys is needed. `rows` is read twice, and should be a stored table.
+
+def with_position(docs: DataFrame, name: str) -> DataFrame:
+    """`docs` with a column `name` that rises in the order in which they were written, without shuffling them.
+
+    A Parquet table is read back in any order, so its rows are numbered from 0 by file, and by their place there.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = derive(rows, _salt=f"int(pmod(xxhash64({spread_by}), {salts}))")
-    repeated = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    file, first = (unused_name(stem, docs) for stem in ("_file", "_first"))
+    try:
+        rows = derive(docs, **{file: "_metadata.file_path", name: "_metadata.row_index"})
+    except AnalysisException:
+        return derive(docs, **{name: "monotonically_increasing_id()"})
+    sizes = derive(materialize(rows.groupBy(file).count()), table="0", length=f"length({file})")
+    files = numbered(sizes, ["length", file])
+    offsets = over_earlier_rows(files, ["table"], ["position"], "sum", "count", first, "position DIV 4096")
+    placed = Lookup(offsets.select(file, first), [file]).join(rows)
+    return derive(placed, **{name: f"{quote(name)} + coalesce({first}, 0)"}).drop(file, first)

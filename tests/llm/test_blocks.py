@@ -5,7 +5,7 @@ import pytest
 from tableaudit.llm.arrays import Fingerprints, split_words
 from tableaudit.llm.blocks import Blocks, received, send
 from tests.helpers import assert_same_table
-from tests.llm.corpus import with_hot_row
+from tests.llm.corpus import THUE_MORSE, with_hot_row
 
 
 @pytest.mark.parametrize("hot_id", ["1", "NULL"])
@@ -39,6 +39,17 @@ def test_a_fingerprint_depends_on_the_bytes_and_not_on_their_place():
     assert first == last != longer
 
 
+def test_words_differ_in_their_keys_wherever_they_differ():
+    words = [*THUE_MORSE, *("a" * length + end for length in range(40) for end in ("b", "\0", "\0\0", "b" + "a" * 9))]
+    keys = split_words(pa.array([" ".join(words * 2)])).keys
+    assert len(set(keys)) == len(words) and keys[: len(words)].tolist() == keys[len(words) :].tolist()
+
+
+def test_more_blocks_get_more_tasks(spark):
+    sizes = Blocks(with_hot_row(spark), 500).map(lambda _, rows: pa.table({"size": [len(rows)]}), "size bigint")
+    assert sizes.selectExpr("spark_partition_id()").distinct().count() > 12
+
+
 def test_words_end_at_ascii_white_space_and_with_their_text():
     words = split_words(pa.array(["skipped", "a\vb\xa0c", "", "a"])[1:])
     found = [bytes(words.data[start:end]).decode() for start, end in zip(words.starts, words.ends)]

@@ -3,12 +3,10 @@ import random
 import numpy as np
 
 from tableaudit.llm import jaccard
-from tableaudit.llm.components import connected_components
-from tableaudit.llm.jaccard import MAX_MATCHES, choose_matches, similar_pairs, similarity_components
-from tableaudit.sources.scratch import Scratch
+from tableaudit.llm.jaccard import MAX_MATCHES, choose_matches, drop_near_copies, similar_pairs, similarity_components
 from tests.helpers import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import ODD_ROWS, THUE_MORSE, prose
 
 
 def families() -> dict[int, str]:
@@ -68,12 +66,14 @@ def test_a_prefix_grows_over_rare_shingles_but_stops_before_frequent_ones():
     assert matches.tolist() == [MAX_MATCHES, 2, 0, 1]
 
 
-def test_long_chains_are_connected_across_many_tasks(table):
-    ids = random.Random(0).sample(range(-50, 50), 24)
-    links = [*zip(ids[:15], ids[1:16]), *((ids[16], leaf) for leaf in ids[16:])]
-    labels = brute_force.components(ids, links)
-    found = connected_components(table("a int, b int", *links, (1, None)), Scratch(), links_per_task=6)
-    assert_rows(found, "doc_id, component_id", *((node, label) for node, label in labels.items() if node != label))
+def test_words_that_a_polynomial_hash_confuses_stay_apart(documents):
+    assert_rows(similarity_components(documents(dict(enumerate(THUE_MORSE)))), "doc_id, component_id", (0, 0), (1, 1))
+
+
+def test_texts_under_one_id_are_judged_apart(table):
+    kept = [(1, prose(0, 100)), (1, prose(1, 100)), (2, prose(2, 100)), (None, prose(0, 100))]
+    docs = table("doc_id bigint, text string", *kept, kept[0], (2, f"{prose(1, 100)} more"))
+    assert_rows(drop_near_copies(docs), "doc_id, text", *kept)
 
 
 def test_odd_rows_without_words_are_linked_with_nothing(odd_docs, no_docs):
