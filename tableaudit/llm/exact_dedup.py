@@ -9,21 +9,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tableaudit.llm.rows import WHITE_SPACE, boxed, spread_join, unboxed, without
-from tableaudit.operators.frames import derive, summarize
-from tableaudit.operators.lookup import Lookup
+from tableaudit.llm.rows import ID_BIT, ID_WORD, WHITE_SPACE, boxed, unboxed, without
+from tableaudit.operators.frames import derive, summarize, union_all
+from tableaudit.operators.lookup import Lookup, spread_join
 from tableaudit.sources.scratch import Scratch, stored
 
 PREFIX_LENGTH = 64
 
-# Survivors are listed as bit sets of 64 ids each, which keeps the list small enough to broadcast for much longer.
-_ID_WORD = "shiftright(bigint(doc_id), 6)"
-_ID_BIT = "shiftleft(1L, int(doc_id & 63))"
-
-
-def normalised(text: str) -> str:
-    """The SQL `text` as it is compared: without any white space, and empty for null."""
-    return without(WHITE_SPACE, f"coalesce({text}, '')")
+# A text as it is compared: without any white space, and empty for null.
+_CONTENT = without(WHITE_SPACE, "coalesce(doc.text, '')")
+# Once stored, `row_id` is fixed. It tells repeated rows apart, so even these are spread and need no ranking.
+_ROW_ID = "monotonically_increasing_id() AS row_id"
+_FACTS = (
+    "doc.doc_id",
+    "coalesce(length(doc.text), 0) AS code_points",
+    f"unhex(sha2({_CONTENT}, 256)) AS digest",
+    "xxhash64(doc.text) AS spelling",
+    _ROW_ID,
+)
+_MARKS = ("keep_id", "group_size", "kept")
 
 
 def mark_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFrame:
@@ -34,25 +38,20 @@ def mark_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFram
     null last. A repeated row counts towards `group_size` each time, but is kept at most once. An empty table gives
     no rows.
     """
-    rows = _survivors(docs, prefix_length).join(boxed(docs, id_word=_ID_WORD, id_bit=_ID_BIT), "left")
-    survives = "id_bit IS NULL OR coalesce(id_bits & id_bit, 0) != 0"
-    unique = unboxed(rows.where(f"NOT ({survives})"), keep_id="doc.doc_id", group_size="1L", kept="true")
-
-    # Once stored, `row_id` is fixed. It tells repeated rows apart, so even these are spread and need no ranking.
-    candidates = stored(
-        rows.where(survives).selectExpr(
-            "doc",
-            "doc.doc_id",
-            "coalesce(length(doc.text), 0) AS code_points",
-            f"unhex(sha2({normalised('doc.text')}, 256)) AS digest",
-            "xxhash64(doc.text) AS spelling",
-            "monotonically_increasing_id() AS row_id",
-        )
-    )
-    best = "min(struct(-code_points, isnull(doc_id), doc_id, spelling, row_id))"
-    groups = summarize(candidates, ["digest"], group_size="count(1)", best=best)
-    members = spread_join(candidates, groups, ["digest"], "row_id")
-    return unique.union(unboxed(members, keep_id="best.doc_id", group_size="group_size", kept="row_id = best.row_id"))
+    rows = _with_survival(docs, prefix_length)
+    unique = unboxed(rows.where("NOT survives"), keep_id="doc.doc_id", group_size="1L", kept="true")
+    members = _grouped(stored(rows.where("survives").selectExpr("doc", *_FACTS)))
+    return unique.union(unboxed(members, **{name: name for name in _MARKS}))
+
+
+def list_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFrame:
+    """Each row's `doc_id`, its marks from `mark_copies`, and the SHA-256 `digest` of its text as it is compared.
+
+    No text is moved, and each is hashed once. Only the survivors' digests are shuffled.
+    """
+    rows = stored(_with_survival(docs, prefix_length).selectExpr("survives", *_FACTS))
+    unique = derive(rows.where("NOT survives"), keep_id="doc_id", group_size="1L", kept="true")
+    return union_all(part.select("doc_id", *_MARKS, "digest") for part in (unique, _grouped(rows.where("survives"))))
 
 
 def drop_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFrame:
@@ -62,17 +61,29 @@ def drop_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFram
     return mark_copies(docs.toDF(*neutral), prefix_length).where("kept").select(neutral).toDF(*docs.columns)
 
 
+def _with_survival(docs: DataFrame, prefix_length: int) -> DataFrame:
+    rows = _survivors(docs, prefix_length).join(boxed(docs, id_word=ID_WORD, id_bit=ID_BIT), "left")
+    return derive(rows, survives="id_bit IS NULL OR coalesce(id_bits & id_bit, 0) != 0")
+
+
+def _grouped(candidates: DataFrame) -> DataFrame:
+    """Stored rows with _FACTS, and their _MARKS."""
+    best = "min(struct(-code_points, isnull(doc_id), doc_id, spelling, row_id))"
+    groups = summarize(candidates, ["digest"], group_size="count(1)", best=best)
+    members = spread_join(candidates, groups, ["digest"], "row_id")
+    return derive(members, keep_id="best.doc_id", kept="row_id = best.row_id")
+
+
 def _survivors(docs: DataFrame, prefix_length: int) -> Lookup:
     """The ids of the documents that share both their length and their start with another."""
-    outlines = docs.selectExpr("doc_id", f"{normalised('text')} AS content").selectExpr(
-        "doc_id", "octet_length(content) AS length", f"xxhash64(left(content, {prefix_length:d})) AS prefix_hash"
-    )
+    outline = "octet_length(content) AS length", f"xxhash64(left(content, {prefix_length:d})) AS prefix_hash"
+    outlines = derive(boxed(docs), content=_CONTENT).selectExpr("doc.doc_id", *outline, _ROW_ID)
     with Scratch() as scratch:
         same_length = scratch.store(_with_company(scratch.store(outlines), ["length"]))
-        same_start = derive(_with_company(same_length, ["length", "prefix_hash"]), id_word=_ID_WORD)
-        return Lookup(summarize(same_start, ["id_word"], id_bits=f"bit_or({_ID_BIT})"), ["id_word"])
+        same_start = derive(_with_company(same_length, ["length", "prefix_hash"]), id_word=ID_WORD)
+        return Lookup(summarize(same_start, ["id_word"], id_bits=f"bit_or({ID_BIT})"), ["id_word"])
 
 
 def _with_company(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     shared = outlines.groupBy(*keys).count().where("count > 1").drop("count")
-    return spread_join(outlines, shared, keys, "doc_id")
+    return spread_join(outlines, shared, keys, "row_id")
