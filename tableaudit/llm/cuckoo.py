@@ -1,15 +1,15 @@
 """A cuckoo filter (Fan et al., 2014): approximate set membership that, unlike a Bloom filter, supports deletion."""
 
-import random
+from itertools import count
 
 import numpy as np
 
 BUCKETS = 2**14
 SLOTS = 4
+_LOAD = 0.9
 # The number of keys that a filter takes before it has to widen.
-CAPACITY = BUCKETS * SLOTS * 9 // 10
+CAPACITY = int(_LOAD * BUCKETS * SLOTS)
 
-_EMPTY = 0
 _MAX_EVICTIONS = 200
 
 
@@ -33,35 +33,46 @@ class CuckooFilter:
         return (slots == fingerprints[:, None]).any(axis=1)
 
     def insert(self, hashes: np.ndarray) -> None:
-        chance = random.Random(0)
-        for fingerprint, bucket in zip(*(part.tolist() for part in _place(hashes))):
-            evictions = 0
-            while not self._replace(_EMPTY, fingerprint, bucket, _other_bucket(bucket, fingerprint)):
-                if evictions == _MAX_EVICTIONS:
-                    self._table = np.pad(self._table, ((0, 0), (0, SLOTS)))
-                    continue
-                slot = chance.randrange(self._table.shape[1])
-                fingerprint, self._table[bucket, slot] = int(self._table[bucket, slot]), fingerprint
-                bucket = _other_bucket(bucket, fingerprint)
-                evictions += 1
+        """All fingerprints move at once. Of those whose buckets are both full, one per bucket evicts an occupant."""
+        chance, (fingerprints, buckets) = np.random.default_rng(0), _place(hashes)
+        while np.count_nonzero(self._table) + len(hashes) > _LOAD * self._table.size:
+            self._widen()
+        for evictions in count(1):
+            for _ in range(2):
+                fingerprints, buckets = self._exchange(fingerprints, buckets, inserting=True)
+            if not len(buckets):
+                return
+            movers = np.unique(buckets, return_index=True)[1]
+            slots = buckets[movers], chance.integers(self._table.shape[1], size=len(movers))
+            fingerprints[movers], self._table[slots] = self._table[slots], fingerprints[movers]
+            buckets = _other_bucket(buckets, fingerprints)
+            if evictions % _MAX_EVICTIONS == 0:
+                self._widen()
 
     def delete(self, hashes: np.ndarray) -> None:
         """Remove hashes that were inserted. Removing any other could take away a fingerprint that it shares."""
-        for fingerprint, bucket in zip(*(part.tolist() for part in _place(hashes))):
-            self._replace(fingerprint, _EMPTY, bucket, _other_bucket(bucket, fingerprint))
+        self._exchange(*self._exchange(*_place(hashes), inserting=False), inserting=False)
 
-    def _replace(self, old: int, new: int, *buckets: int) -> bool:
-        for bucket in buckets:
-            slots = self._table[bucket].tolist()
-            if old in slots:
-                self._table[bucket, slots.index(old)] = new
-                return True
-        return False
+    def _exchange(self, fingerprints: np.ndarray, buckets: np.ndarray, inserting: bool) -> tuple[np.ndarray, ...]:
+        """Put fingerprints into their buckets, or take them out. Returns those that failed, with their other bucket."""
+        old, new = (fingerprints * is_filled for is_filled in (not inserting, inserting))
+        waiting, failed = np.arange(len(buckets)), np.ones(len(buckets), bool)
+        while len(waiting):
+            matching = self._table[buckets[waiting]] == old[waiting, None]
+            waiting, slots = (column[matching.any(axis=1)] for column in (waiting, matching.argmax(axis=1)))
+            served = np.unique(buckets[waiting], return_index=True)[1]
+            self._table[buckets[waiting[served]], slots[served]] = new[waiting[served]]
+            failed[waiting[served]] = False
+            waiting = np.delete(waiting, served)
+        return fingerprints[failed], _other_bucket(buckets, fingerprints)[failed]
+
+    def _widen(self) -> None:
+        self._table = np.pad(self._table, ((0, 0), (0, SLOTS)))
 
 
 def _place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> 32) % 0xFFFF + 1, hashes % BUCKETS
 
 
-def _other_bucket[T: (int, np.ndarray)](bucket: T, fingerprint: T) -> T:
-    return bucket ^ (fingerprint * 0x5BD1E995 >> 15) % BUCKETS
+def _other_bucket(buckets: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    return buckets ^ (fingerprints * 0x5BD1E995 >> 15) % BUCKETS

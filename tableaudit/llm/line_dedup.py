@@ -1,6 +1,7 @@
 """Incremental, reversible line deduplication: sharded cuckoo filters in front of exact reference counts."""
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -10,22 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.functions.sql import let, literal
+from tableaudit.llm.blocks import grouped
 from tableaudit.llm.cuckoo import CAPACITY, CuckooFilter
-from tableaudit.llm.rows import WHITE_SPACE, boxed, spread_join, unboxed
+from tableaudit.llm.rows import ID_BIT, ID_WORD, WHITE_SPACE, boxed, unboxed
 from tableaudit.operators.frames import derive, local_table, summarize
-from tableaudit.sources.scratch import Scratch, stored
+from tableaudit.operators.lookup import Lookup
+from tableaudit.operators.ordering import first_per_group
+from tableaudit.session import materialize
+from tableaudit.sources.scratch import Scratch, stored, temporary_results
 
 MIN_LENGTH = 10
 MIN_DOCUMENTS = 2
+# Filters up to this size, which hold some 30 million shared lines, are probed where the lines are read.
+BROADCAST_BYTES = 64 * 2**20
 
 _TABLES = {
-    "references": "key binary, doc_id bigint",
+    "references": "key binary, doc_id bigint, is_held boolean",
     "counts": "key binary, n_documents bigint, owner bigint",
     "filters": "shard int, state binary",
 }
 _SETTINGS = ("shards", "min_length", "min_documents")
 # Room in the filters per document. It only sets their first size.
-_SHARED_LINES_PER_DOCUMENT = 8
+_SHARED_LINES_PER_DOCUMENT = 1
+_ROW_KEY = ["doc_id", "text_hash"]
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -38,16 +46,15 @@ class LineIndex:
     each document, and `counts` has each key's number of documents and its owner, the smallest id among them. The
     `filters` hold the keys that are shared by `min_documents` or more, so that other lines need no exact lookup.
 
-    A change reads only its own texts. It passes once over the two narrow tables, and edits the filters instead of
-    building them again.
+    The three tables are `logs`, in which the row of the latest `version` counts. A change reads only its own texts,
+    and scans the narrow logs for the rows that it touches. It writes just those, and the filters that it edits.
     """
 
-    references: DataFrame
-    counts: DataFrame
-    filters: DataFrame
+    logs: Mapping[str, DataFrame]
     shards: int
     min_length: int = MIN_LENGTH
     min_documents: int = MIN_DOCUMENTS
+    version: int = 0
 
     @classmethod
     def empty(
@@ -61,46 +68,51 @@ class LineIndex:
         if min_documents < 2:
             raise ValueError("A line must be in at least two documents to be shared.")
         shards = math.ceil(expected_documents * _SHARED_LINES_PER_DOCUMENT / CAPACITY)
-        tables = (local_table(spark, [], schema) for schema in _TABLES.values())
-        return cls(*tables, max(shards, spark.sparkContext.defaultParallelism), min_length, min_documents)
+        logs = {name: derive(local_table(spark, [], schema), version="0") for name, schema in _TABLES.items()}
+        return cls(logs, max(shards, spark.sparkContext.defaultParallelism), min_length, min_documents)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        tables = (spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _TABLES.items())
-        return cls(*tables, **spark.read.parquet(f"{folder}/settings").first().asDict())
+        tables = {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _TABLES.items()}
+        logs = {name: derive(table, version="0") for name, table in tables.items()}
+        return cls(logs, **spark.read.parquet(f"{folder}/settings").first().asDict())
 
     def save(self, folder: str) -> None:
-        """Write the index to a new `folder`. The settings come last, so an unfinished copy can't be loaded."""
+        """Write the current rows to a new `folder`. The settings come last, so an unfinished copy can't be loaded."""
         for name in _TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
+            getattr(self, name)().write.parquet(f"{folder}/{name}")
         settings = (F.lit(getattr(self, name)).alias(name) for name in _SETTINGS)
-        self.counts.sparkSession.range(1).select(*settings).write.parquet(f"{folder}/settings")
+        self.logs["counts"].sparkSession.range(1).select(*settings).write.parquet(f"{folder}/settings")
+
+    def references(self, among: Lookup | None = None) -> DataFrame:
+        return self._current("references", ["key", "doc_id"], among).where("is_held")
+
+    def counts(self, among: Lookup | None = None) -> DataFrame:
+        return self._current("counts", ["key"], among).where("n_documents > 0")
+
+    def filters(self, among: Lookup | None = None) -> DataFrame:
+        return self._current("filters", ["shard"], among)
 
     def insert(self, docs: DataFrame) -> Self:
         """The index with the lines of `docs`. Inserting a document again, or one without an id, changes nothing."""
-        lines = self._keyed_lines(docs).where("doc_id IS NOT NULL").select("key", "doc_id")
-        added = stored(lines.distinct().join(self.references, ["key", "doc_id"], "left_anti"))
-        counts = derive(self.counts, n_before="n_documents").unionByName(
-            added.selectExpr("key", "1L AS n_documents", "doc_id AS owner", "0L AS n_before")
-        )
-        sums = summarize(counts, ["key"], n_documents="sum(n_documents)", owner="min(owner)", n_before="sum(n_before)")
-        return self._updated(self.references.union(added), sums)
+        return self._with_lines(self._keyed_lines(docs), docs)
 
     def delete(self, doc_ids: DataFrame) -> Self:
         """The index as if the documents with these `doc_id`s had never been inserted. Their texts aren't needed.
 
         A line that one of them owned passes to its next holder, whose copy `deduplicate` then gives back.
         """
-        gone = doc_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS gone").distinct()
-        marked = stored(self.references.join(gone, "doc_id", "left"))
+        gone = _ids_of(doc_ids)
+        released = stored(derive(self.references(gone), is_held="false"))
+        holders = gone.join(self.references(_keys_of(released)), "left", flag="gone")
         counts = summarize(
-            marked,
+            holders,
             ["key"],
             n_documents="count(1) - count(gone)",
             owner="min(doc_id) FILTER (WHERE gone IS NULL)",
             n_before="count(1)",
         )
-        return self._updated(marked.where("gone IS NULL").select("key", "doc_id"), counts)
+        return self._updated(released, counts)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """All rows and columns of `docs`, with the shared lines that another document owns taken out of `text`.
@@ -109,25 +121,46 @@ class LineIndex:
         is one empty line. The owner keeps all its copies of a line. Rows with one id are one document, so a repeated
         row shares nothing with itself, and a row without an id owns nothing. An empty table gives no rows.
         """
+        return self._without_shared(self._keyed_lines(docs), docs)
+
+    def admit(self, docs: DataFrame) -> tuple[Self, DataFrame]:
+        """`insert` the documents and `deduplicate` them against the new index, hashing their lines only once."""
         with Scratch() as scratch:
             lines = scratch.store(self._keyed_lines(docs))
-            shared = self.counts.where(f"n_documents >= {self.min_documents:d}").select("key", "owner")
-            owners = scratch.store(self._probe(lines.select("key").distinct()).join(shared, "key"))
-            lost = spread_join(lines, owners, ["key"], "doc_id").where("NOT doc_id <=> owner")
-            drops = stored(summarize(lost, ["doc_id", "text_hash"], dropped="collect_set(line_no)"))
-        rows = boxed(docs, row_key="struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
-        rows = rows.join(drops.selectExpr("struct(doc_id, text_hash) AS row_key", "dropped"), "row_key", "left")
+            index = self._with_lines(lines, docs)
+            return index, index._without_shared(lines, docs)
+
+    def _with_lines(self, lines: DataFrame, docs: DataFrame) -> Self:
+        added = lines.where("doc_id IS NOT NULL").selectExpr("key", "doc_id", "true AS is_held").distinct()
+        is_first = self.logs["counts"].isEmpty()
+        added = stored(added if is_first else added.join(self.references(_ids_of(docs)), added.columns, "left_anti"))
+        counts = added.selectExpr("key", "1L AS n_documents", "doc_id AS owner", "0L AS n_before")
+        if not is_first:
+            counts = counts.unionByName(derive(self.counts(_keys_of(added)), n_before="n_documents"))
+        sums = summarize(counts, ["key"], n_documents="sum(n_documents)", owner="min(owner)", n_before="sum(n_before)")
+        return self._updated(added, sums)
+
+    def _without_shared(self, lines: DataFrame, docs: DataFrame) -> DataFrame:
+        with Scratch() as scratch:
+            suspects = scratch.store(self._probe(lines).distinct())
+            shared = self.counts(_keys_of(suspects)).where(f"n_documents >= {self.min_documents:d}")
+            lost = Lookup(shared.select("key", "owner"), ["key"]).join(suspects).where("NOT doc_id <=> owner")
+            drops = Lookup(summarize(lost, _ROW_KEY, dropped="collect_set(line_no)"), _ROW_KEY)
         remaining = let(
             "array_join(transform(array_except(sequence(0, size(old) - 1), dropped), line_no -> old[line_no]), '\\n')",
             old="lines",
         )
         return unboxed(
-            derive(rows, lines="split(coalesce(doc.text, ''), '\\n')"),
+            derive(_with_drops(docs, drops), lines="split(coalesce(doc.text, ''), '\\n')"),
             text=f"IF(dropped IS NULL, coalesce(doc.text, ''), {remaining})",
             n_lines="bigint(size(lines))",
             n_dropped="bigint(coalesce(array_size(dropped), 0))",
         )
 
+    def _current(self, name: str, identity: list[str], among: Lookup | None) -> DataFrame:
+        rows = among.join(self.logs[name], "left_semi") if among else self.logs[name]
+        return first_per_group(rows, identity, "version DESC").drop("version")
+
     def _keyed_lines(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `text_hash`, `line_no` and `key`. The hash tells different texts under one id apart."""
         stripped = f"transform(split(text, '\\n'), line -> btrim(line, {literal(WHITE_SPACE)}))"
@@ -140,26 +173,69 @@ class LineIndex:
         return derive(lines.where(f"length(line) >= {self.min_length:d}"), key=key).drop("line")
 
     def _updated(self, references: DataFrame, counts: DataFrame) -> Self:
-        """Store new `counts`, and tell the filters which keys have become shared since `n_before`, or ceased to be."""
-        counts = stored(counts)
-        least = f"{self.min_documents:d}"
-        changes = counts.selectExpr("key", f"n_documents >= {least} AS shared", f"n_before >= {least} AS was_shared")
-        filters = self._beside_filters(changes.where("shared != was_shared")).applyInArrow(_change, _TABLES["filters"])
-        counts = counts.where("n_documents > 0").drop("n_before")
-        return replace(self, references=references, counts=counts, filters=stored(filters))
-
-    def _probe(self, keys: DataFrame) -> DataFrame:
-        """Those of `keys` that may be shared."""
-        return self._beside_filters(keys).applyInArrow(_passing, "key binary")
-
-    def _beside_filters(self, keys: DataFrame):
-        placed = derive(keys, shard=f"int(pmod(hash(key), {self.shards:d}))", hash="xxhash64(key)")
-        return placed.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        """Log changed rows, and tell the filters which keys have become shared since `n_before`, or ceased to be."""
+        counts, least, version = stored(counts), f"{self.min_documents:d}", self.version + 1
+        flips = counts.selectExpr("key", f"n_documents >= {least} AS shared", f"n_before >= {least} AS was_shared")
+        flips = self._placed(flips.where("shared != was_shared"))
+        edited = self.filters(Lookup(flips.select("shard").distinct(), ["shard"]))
+        filters = stored(self._beside(flips, edited).applyInArrow(_change, _TABLES["filters"]))
+        changes = dict(zip(_TABLES, (references, counts.drop("n_before"), filters)))
+        logs = {name: log.unionByName(derive(changes[name], version=str(version))) for name, log in self.logs.items()}
+        return replace(self, logs=logs, version=version)
+
+    def _probe(self, lines: DataFrame) -> DataFrame:
+        """Those `lines` that may be shared. If the filters are too large to come to them, their keys go there."""
+        filters = materialize(self.filters())
+        if (summarize(filters, size="sum(octet_length(state))").first().size or 0) > BROADCAST_BYTES:
+            lines = stored(lines)
+            keys = self._beside(self._placed(lines.select("key").distinct()), filters)
+            return Lookup(keys.applyInArrow(_passing, "key binary"), ["key"]).join(lines, "left_semi")
+        states = lines.sparkSession.sparkContext.broadcast(dict(filters.collect()))
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cuckoos = {shard: CuckooFilter(state) for shard, state in states.value.items()}
+            for batch in batches:
+                shards, hashes = batch["shard"].to_numpy(), batch["hash"].to_numpy()
+                passes = np.zeros(len(batch), bool)
+                for shard, cuckoo in cuckoos.items():
+                    own = np.flatnonzero(shards == shard)
+                    passes[own] = cuckoo.contains(hashes[own])
+                yield batch.filter(passes).drop_columns(["shard", "hash"])
+
+        return self._placed(lines).mapInArrow(probe, lines.schema)
+
+    def _placed(self, keys: DataFrame) -> DataFrame:
+        return derive(keys, shard=f"int(pmod(hash(key), {self.shards:d}))", hash="xxhash64(key)")
+
+    def _beside(self, keys: DataFrame, filters: DataFrame):
+        return grouped(keys, "shard", self.shards).cogroup(grouped(filters, "shard", self.shards))
 
 
 def deduplicate_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Index the whole texts of `docs`, and deduplicate them against each other. See `LineIndex.deduplicate`."""
-    return LineIndex.empty(docs.sparkSession, docs.count(), min_length, min_documents).insert(docs).deduplicate(docs)
+    with temporary_results():
+        return LineIndex.empty(docs.sparkSession, docs.count(), min_length, min_documents).admit(docs)[1]
+
+
+def _with_drops(docs: DataFrame, drops: Lookup) -> DataFrame:
+    """Each `doc` with its `dropped` lines. If these can't be broadcast, only documents that lose some are shuffled."""
+    rows = boxed(docs, doc_id="bigint(doc_id)", text_hash="xxhash64(text)")
+    if drops.fits_broadcast:
+        return drops.join(rows, "left", null_safe=True)
+    ids = Lookup(summarize(derive(drops.table, id_word=ID_WORD), ["id_word"], ids=f"bit_or({ID_BIT})"), ["id_word"])
+    if not ids.fits_broadcast:
+        return drops.join(rows, "left", null_safe=True)
+    rows, loses = ids.join(derive(rows, id_word=ID_WORD), "left"), f"doc_id IS NULL OR nvl(ids & {ID_BIT}, 0) != 0"
+    joined = drops.join(rows.where(loses), "left", null_safe=True)
+    return joined.unionByName(rows.where(f"NOT ({loses})"), allowMissingColumns=True)
+
+
+def _ids_of(docs: DataFrame) -> Lookup:
+    return Lookup(docs.selectExpr("bigint(doc_id) AS doc_id").distinct(), ["doc_id"])
+
+
+def _keys_of(lines: DataFrame) -> Lookup:
+    return Lookup(lines.select("key").distinct(), ["key"])
 
 
 def _change(shard: tuple, changes: pa.Table, filters: pa.Table) -> pa.Table:

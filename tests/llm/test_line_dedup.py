@@ -1,9 +1,12 @@
 import random
 
 import numpy as np
+import pytest
 
 from tableaudit.llm.cuckoo import CAPACITY, CuckooFilter
 from tableaudit.llm.line_dedup import LineIndex, deduplicate_lines
+from tableaudit.operators.lookup import ROWS_PER_PIECE_SETTING
+from tableaudit.session import settings
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, keeps_other_columns, prose
@@ -41,8 +44,29 @@ def test_insertions_and_deletions_give_what_starting_afresh_gives(spark, documen
     rest = {doc_id: text for doc_id, text in texts.items() if doc_id % 3 == 2}
     smaller = whole.delete(spark.range(99).toDF("doc_id").where("doc_id % 3 < 2"))
     assert_deduplicated(smaller.deduplicate(documents(rest)), rest)
-    held = sum(np.count_nonzero(np.frombuffer(row.state, np.uint16)) for row in smaller.filters.collect())
-    assert held == smaller.counts.where("n_documents >= 2").count()
+    held = sum(np.count_nonzero(np.frombuffer(row.state, np.uint16)) for row in smaller.filters().collect())
+    assert held == smaller.counts().where("n_documents >= 2").count()
+
+
+def test_a_change_writes_only_its_own_rows_and_only_shared_lines_pass_the_filters(documents):
+    texts = {doc_id: f"{prose(doc_id, 5)}\n{prose(-1 - doc_id, 9)}" for doc_id in range(200)}
+    texts |= {200: f"{prose(0, 5)}\nanother long line"}
+    docs = documents(texts)
+    index = LineIndex.empty(docs.sparkSession, len(texts)).insert(docs.where("doc_id < 200"))
+    index = index.insert(docs.where("doc_id = 200"))
+    assert [log.where("version = 2").count() for log in index.logs.values()] == [2, 2, 1]
+    assert_rows(index._probe(index._keyed_lines(docs)), "doc_id, line_no", (0, 0), (200, 0))
+    index = index.delete(docs.where("doc_id = 7"))
+    assert [log.where("version = 3").count() for log in index.logs.values()] == [2, 2, 0]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "2000"], ids=["nothing", "only ids"])
+def test_the_result_is_the_same_when_little_can_be_broadcast(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tableaudit.llm.line_dedup.BROADCAST_BYTES", 0)
+    docs = with_hot_row(spark).selectExpr("doc_id", "concat(text, IF(doc_id < 900, '\nthe same footer', '')) AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, ROWS_PER_PIECE_SETTING: "100"}):
+        result = deduplicate_lines(docs).groupBy("n_lines", "n_dropped").count()
+        assert_rows(result, "n_lines, n_dropped, count", (1, 0, 1400), (2, 0, 1), (2, 1, 1599))
 
 
 def test_a_repeated_row_shares_nothing_with_itself(odd_docs, no_docs):
