@@ -6,8 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tableaudit.functions.sql import let, literal, quote, record
-from tableaudit.operators.frames import derive, summarize, unused_name
+from tableaudit.llm.rows import boxed, repeated_ids, unboxed
+from tableaudit.operators.frames import derive, row_hash, summarize, unused_name
 from tableaudit.operators.lookup import Lookup
+from tableaudit.operators.ordering import numbered
 from tableaudit.session import materialize_measuring
 
 # A larger mean is drawn as a sum of Poisson variables, which is Poisson again, so exp(-mean) never underflows.
@@ -75,13 +77,14 @@ def mix_sources(
     source, so a hot source costs no more than any other.
 
     Draws are hashes of `seed`, id and whole text, either of which may be null or empty. They don't depend on the
-    partitioning, and repeated rows get equal counts and tied keys. An empty table gives an empty mix.
+    partitioning. Rows that share an id are numbered, and hash that number too, so even identical rows draw
+    independently. An empty table gives an empty mix.
     """
-    helpers = [unused_name(name, docs) for name in ("_rate", "_draw", "_copies", "_first", "_origin")]
-    rate, key, copies, first, origin = helpers
+    helpers = [unused_name(name, docs) for name in ("_rate", "_draw", "_copies", "_first")]
+    rate, key, copies, first = helpers
     by_source = repetition_rates(docs, weights, exponent, epochs).selectExpr("source", f"rate AS {rate}")
     rates = Lookup(by_source, ["source"], highest=f"coalesce(max({rate}), 0)")
-    rows = derive(docs.drop(copy, shuffle_key), **{key: f"xxhash64({literal(seed)}, doc_id, text)"})
+    rows = _with_draws(docs.drop(copy, shuffle_key), seed, key)
     counted = derive(rates.join(rows, null_safe=True), **{copies: poisson_draw(rate, key)})
     runs = derive(counted, **{first: f"explode(IF({copies} > 0, sequence(0, {copies} - 1, {_COPIES_PER_RUN}), NULL))"})
     if rates.measured["highest"] > _COPIES_PER_RUN:
@@ -91,5 +94,15 @@ def mix_sources(
         runs = runs.where(f"{rate} <= {_COPIES_PER_RUN}").union(spread)
     numbers = f"explode(sequence({first}, least({first} + {_COPIES_PER_RUN}, {copies}) - 1))"
     mixed = derive(derive(runs, **{copy: numbers}), **{shuffle_key: f"xxhash64('order', {key}, {quote(copy)})"})
-    # The origin only breaks ties, so that the sort can cut the long run of a much-repeated row.
-    return derive(mixed, **{origin: "spark_partition_id()"}).orderBy(quote(shuffle_key), origin).drop(*helpers)
+    return mixed.orderBy(quote(shuffle_key)).drop(*helpers)
+
+
+def _with_draws(docs: DataFrame, seed: int, name: str) -> DataFrame:
+    draw, repeated = f"xxhash64({literal(seed)}, doc_id, text)", repeated_ids(docs)
+    if not repeated.row_count:
+        return derive(docs, **{name: draw})
+    single, several = (repeated.join(docs, how, null_safe=True) for how in ("left_anti", "left_semi"))
+    # Identical rows may take each other's numbers. Their origin only lets the sort cut a long run of them.
+    order = {"draw": draw, "content": row_hash(docs), "origin": "spark_partition_id()"}
+    told_apart = unboxed(numbered(boxed(several, **order), list(order)), **{name: "xxhash64(draw, position)"})
+    return derive(single, **{name: draw}).union(told_apart)

@@ -46,7 +46,14 @@ def test_a_much_repeated_row_is_sorted_by_several_tasks(spark):
     with settings(spark, UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "12"}):
         mixed = mix_sources(with_hot_row(spark).where("doc_id = 1"), seed=1)
         tasks = Counter(row.task for row in mixed.selectExpr("spark_partition_id() AS task").collect())
-    assert tasks.total() >= 1000 and max(tasks.values()) <= 500
+    assert_share(tasks.total(), 1000, 1)
+    assert max(tasks.values()) <= 250
+
+
+def test_a_source_of_identical_rows_reaches_its_weight_under_every_seed(spark):
+    docs = with_hot_row(spark).selectExpr("doc_id", "text", "IF(doc_id = 1, 'same', 'varied') AS source")
+    for seed in range(3):
+        assert_share(mix_sources(docs, {"same": 1, "varied": 1}, seed=seed).where("doc_id = 1").count(), 1150, 1)
 
 
 def test_without_weights_large_sources_are_tempered(skewed):
@@ -70,7 +77,8 @@ def test_odd_rows_are_mixed_natively_like_any_other(odd_docs, no_docs):
     mixed = mix_sources(odd_docs, exponent=1, epochs=9)
     rows = mixed.collect()
     assert {row[:4] for row in rows} == {row[:4] for row in ODD_ROWS}
-    assert set(Counter(row.copy for row in rows if row.doc_id == 4).values()) == {2}
+    assert [row.copy for row in rows if row.doc_id == 4].count(0) == 2
+    assert len({row.shuffle_key for row in rows}) == len(rows)
     assert keeps_other_columns(rows, "copy")
     assert not [node for node in ("Python", "Arrow", "Pandas") if node in physical_plan(mixed)]
     assert mix_sources(no_docs).collect() == []
