@@ -26,11 +26,9 @@ from tableaudit.session import materialize_measuring
 THRESHOLD = 0.3
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
-# Training takes at most so many documents, and bytes of text, of each class.
+# Training takes at most so many documents, and bytes of text, of each class. That bounds the model too.
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_BYTES = 8 * 2**20
-# The model knows at most so many words, and as many character grams, which bounds it to about 10 MB.
-VOCABULARY = 2**17
 
 _GRAM_BYTES = 5
 _STEM_BYTES = np.array([4, 6, 7])
@@ -277,13 +275,13 @@ def _are_originals(texts: _Texts) -> np.ndarray:
 
 
 def _first_embedding(keys: np.ndarray, seen: np.ndarray, hits: np.ndarray) -> _Embedding:
-    """Vectors for the keys that were `seen` most. A vector starts as how surely the key marks toxic texts (`hits`).
+    """Vectors for all keys that were `seen` twice. A vector starts as how surely the key marks toxic texts (`hits`).
 
     That is the lower end of Wilson's interval beyond the usual share, and less for a key that clean texts surely have
     too. From random vectors, the few telling words among a text's hundreds would take many passes to find.
     """
     usual, z = (hits.sum() + 1) / (seen.sum() + 2), 3.5
-    known = np.argsort(-seen, kind="stable")[: min(VOCABULARY, np.count_nonzero(seen > 1))]
+    known = np.flatnonzero(seen > 1)
     seen, hits = seen[known], hits[known]
     margin = z * np.sqrt(hits * (seen - hits) / seen + z**2 / 4)
     low, high = ((hits + z**2 / 2 + side * margin) / (seen + z**2) for side in (-1, 1))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tableaudit.llm import gru, toxicity
-from tableaudit.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from tableaudit.llm.toxicity import THRESHOLD, WINDOW_STRIDE, WINDOW_WORDS, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import LONG, ODD_ROWS, keeps_other_columns, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -46,6 +46,34 @@ def test_one_new_spelling_is_found_at_any_place_of_any_text(model):
     assert model.scores(pa.array([" ".join(words), LONG])).max() < THRESHOLD
 
 
+def test_scores_match_a_plain_loop_over_words_and_windows(model):
+    def input_of(word: str) -> np.ndarray:
+        return model.inputs(model.indexed(toxicity._parse(pa.array([word]))), np.array([0]))[0]
+
+    def score_of(words: list[str]) -> float:
+        inputs, logits = np.array(list(map(input_of, words))), []
+        for start in range(0, max(len(words) - WINDOW_WORDS, 0) + WINDOW_STRIDE, WINDOW_STRIDE):
+            window = inputs[start : start + WINDOW_WORDS]
+            padded = np.pad(window, ((0, WINDOW_WORDS - len(window)), (0, 0)))[:, :, None]
+            logits += gru.forward(model.network, padded, np.arange(WINDOW_WORDS)[:, None] < len(window))[0].tolist()
+        number = gru.sigmoid(np.array(logits)).sum()
+        summary = [1, max(logits), np.log1p(number), np.log(number / len(logits) + 0.01)]
+        return gru.sigmoid(model.summary_weights @ summary)
+
+    texts = [f"{prose(size, size, vocabulary=300)} {end}" for size in (1, 31, 32, 56, 150) for end in ("", "zzyxqbbbb")]
+    assert model.scores(pa.array(texts)) == pytest.approx([score_of(text.split()) for text in texts], rel=1e-3)
+
+
+def test_a_rare_insult_is_learned_among_any_number_of_commoner_words():
+    words = np.random.default_rng(0).integers(97, 123, (50_000, 7), np.uint8).view("S7").ravel().astype(str)
+    texts = [" ".join(np.random.default_rng(seed).choice(words, 1000)) for seed in range(1200)]
+    toxic = np.arange(len(texts)) < 12
+    texts = [f"{text[:199]} zzyxq" if is_toxic else text for text, is_toxic in zip(texts, toxic)]
+    model = toxicity._train(pa.chunked_array([texts]), toxic, 120, np.random.default_rng(0))
+    clean, insulting = model.scores(pa.array([" ".join(words[:30]), " ".join([*words[:30], "zzyxq"])]))
+    assert len(model.grams.keys) > 2**18 and clean < THRESHOLD < insulting
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(labelled, monkeypatch):
     samples, train = [], toxicity._train
     monkeypatch.setattr(toxicity, "_train", lambda *given: samples.append(given[0].to_pylist()) or train(*given))
