@@ -88,7 +88,10 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
 
 
 class Fingerprints:
-    """Karp-Rabin fingerprints of any ranges of some bytes, each in constant time. They are 63-bit keys."""
+    """Karp-Rabin fingerprints of any ranges of some bytes, each in constant time. They are 63-bit keys.
+
+    Some very regular strings collide, so they serve as a filter and never decide a result.
+    """
 
     def __init__(self, data: np.ndarray) -> None:
         high, low = _powers(_BASE, len(data) + 1)
@@ -102,6 +105,24 @@ class Fingerprints:
         return scramble((self._sums[ends] - self._sums[starts]) * shift + (ends - starts).view(np.uint64))
 
 
+class RangeMinima:
+    """The least of some values in any range of them, by tables for the lengths that are powers of two."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._tables = [values]
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """An empty range gives the greatest integer."""
+        least, levels = np.full(len(starts), np.iinfo(np.int64).max), np.frexp(ends - starts)[1] - 1
+        for level in range(levels.max(initial=-1) + 1):
+            if level == len(self._tables):
+                half = 2 ** (level - 1)
+                self._tables.append(np.minimum(self._tables[-1][:-half], self._tables[-1][half:]))
+            own, table = np.flatnonzero(levels == level), self._tables[level]
+            least[own] = np.minimum(table[starts[own]], table[ends[own] - 2**level])
+        return least
+
+
 def range_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """63-bit fingerprints of ranges of bytes, in time proportional to their lengths.
 

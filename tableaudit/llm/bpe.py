@@ -60,7 +60,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
     Every row is encoded whole and on its own, repeated ones too, without a shuffle. Null and empty texts have no
     tokens, and special tokens are ordinary text. A character that is too new for the published tokenizers is split as
-    they split it, like punctuation. Only the vocabulary is sent to the tasks.
+    they split it, like punctuation. Only the vocabulary is sent to the tasks. An empty table gives no rows.
     """
     model = serialise_model(ranks)
     piece_ranks = np.array([-1, *ranks.values()], np.int32)
@@ -79,7 +79,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """The other columns of `encoded`, and in place of `token_ids` the bytes `decoded`, which replace such a column.
 
-    Null lists decode to no bytes. An id outside the vocabulary is an error.
+    Null lists decode to no bytes. An id outside the vocabulary is an error. An empty table gives no rows.
     """
     ids, tokens = pa.array(ranks.values(), pa.int64()), pa.array(ranks.keys(), pa.binary())
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableaudit.llm import bpe, toxicity
 from tableaudit.llm.decontamination import find_contamination
 from tableaudit.llm.divergence import audit_sources
-from tableaudit.llm.exact_dedup import mark_copies, normalised
+from tableaudit.llm.exact_dedup import list_copies
 from tableaudit.llm.jaccard import similarity_components
 from tableaudit.llm.line_dedup import deduplicate_lines
 from tableaudit.llm.lm_scoring import score_texts
@@ -20,6 +20,7 @@ from tableaudit.operators.frames import union_labelled
 from tableaudit.sources.stores import FileStore
 
 SHARDS = 24
+PASSAGE_WORDS = 50
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -87,17 +88,26 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that occur twice."""
+    """What is left of each document without the passages of 400 bytes that occur twice.
+
+    Fifty words can be fewer bytes than that. So each document's longest repeat is reported too, and whether it
+    `repeats_passage` of so many words, removed or not.
+    """
     return remove_repeats(_documents(spark, sf_dir)).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+        "longest_repeat",
+        "most_repeated_words",
+        f"most_repeated_words >= {PASSAGE_WORDS} AS repeats_passage",
     )
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and the one that stays."""
-    return mark_copies(_documents(spark, sf_dir).select("doc_id", "text")).selectExpr(
-        "doc_id", "keep_id", "group_size", "kept", f"sha2({normalised('text')}, 256) AS text_sha256"
-    )
+    return list_copies(_documents(spark, sf_dir)).selectExpr("* EXCEPT (digest)", "lower(hex(digest)) AS text_sha256")
 
 
 def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:

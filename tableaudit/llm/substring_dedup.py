@@ -1,166 +1,106 @@
 """Removing every long passage that occurs twice, by a suffix array of the whole corpus.
 
-A suffix for every byte would move the corpus dozens of times. So the text is cut at synchronising positions (Kempa
-and Kociumaka, 2019), which depend only on the bytes after them, and the phrases between these anchors are the symbols
-that `suffix_array` sorts. Each window belongs to its first anchor, and holds that anchor's whole phrase, so equal
-windows belong to suffixes that start alike and are sorted together. Comparing adjacent suffixes then shows that
-
-- no neighbour starts with the same phrase, and none of the anchor's windows is repeated; or
-- a neighbour agrees on all bytes of the anchor's windows, and all of them are repeated; or
-- a repeat begins or ends here. Only these windows are checked one by one, against those of the same phrase.
+A suffix for every byte would move the corpus dozens of times. So the text is cut into `phrases`, and those that occur
+only once are set aside, since no repeat can hold them. `repeats` sorts the suffixes of all others, compares adjacent
+ones, and from that gets the length of the repeat at every byte. These lengths alone decide what is removed.
 """
 
 import math
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tableaudit.llm.arrays import Fingerprints, binary_array, list_sums, offsets_of, ranges, run_starts, text_bytes
+from tableaudit.llm.arrays import binary_array, list_sums, offsets_of, run_starts, split_words, text_bytes
 from tableaudit.llm.blocks import BLOCK_BYTES, PACKETS, Blocks, corpus_totals, received, send, shard_of
-from tableaudit.llm.suffix_array import SuffixSorter, as_string
-from tableaudit.operators.frames import derive, summarize
+from tableaudit.llm.phrases import STRETCHES, Stretches, phrase_prints
+from tableaudit.llm.repeats import find_repeats
 from tableaudit.sources.scratch import Scratch, stored
 
 WINDOW_BYTES = 400
+# No fifty words are shorter.
+SHORTEST_BYTES = 99
 
-_SEED_BYTES = 4
-# An anchor's windows span about six phrases. If they span more than this, they may only take the slower check.
-_SORTED_PHRASES = 9
 _RESULT = (
-    "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+    "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary, "
+    "longest_repeat bigint, most_repeated_words bigint"
 )
 
 
-class _Findings(NamedTuple):
-    """Runs of `count` windows from byte `first` of a block on: all `repeated`, or to be `checked`, or both."""
-
-    first: np.ndarray
-    count: np.ndarray
-    repeated: np.ndarray
-    checked: np.ndarray
-
-    def windows_to_check(self, data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where these windows start, and their fingerprints."""
-        starts = ranges(self.first, self.count * self.checked)
-        return starts, Fingerprints(data).of(starts, starts + window)
-
-
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, shortest: int = SHORTEST_BYTES) -> DataFrame:
     """Remove each UTF-8 byte that is covered by `window` bytes which also start anywhere else in any text.
 
     Per row: `doc_id`, `n_bytes`, `n_removed`, the maximal removed `spans` (from `start`, up to `end`) and the `kept`
     bytes, which may be cut inside a character. All occurrences go, so there are no ties to break. They may overlap or
-    lie in one text, but never cross texts, and are judged on the input. Null texts are empty, and texts shorter than
-    the window stay whole. Ids may be null, and a repeated row repeats its text. Other columns are ignored, and an
-    empty table gives no rows. Bytes are compared by 63-bit fingerprints.
+    lie in one text, but never cross texts, and are judged on the input.
+
+    Repeats too short to be removed are measured as well, from `shortest` bytes on. `longest_repeat` is the length of
+    the text's longest, and `most_repeated_words` the most whole words that one holds. Both are 0 without any.
+
+    Null texts are empty, and texts shorter than the window stay whole. A long text's suffixes are spread over all
+    tasks, but its bytes stay in one. Ids may be null, and a repeated row repeats its text. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    if window < _SEED_BYTES + 3:
-        raise ValueError(f"The window must have at least {_SEED_BYTES + 3} bytes.")
-    blocks = Blocks(docs, BLOCK_BYTES // 2)
+    shortest = min(shortest, window)
+    if shortest < 6:
+        raise ValueError("A repeat must have at least 6 bytes.")
+    blocks, reach = Blocks(docs, BLOCK_BYTES // 2), shortest // 3 - 1
     shards = math.ceil(blocks.count / 4)
 
-    def parse(block: int, rows: pa.Table) -> pa.Table:
-        columns = _phrases(*text_bytes(rows["text"]), window)
-        string = as_string(block, *columns)
-        return string.append_column("length", [np.full(len(string), len(columns[0]))])
-
-    def ask(block: int, rows: pa.Table, packets: pa.Table) -> pa.Table:
-        _, prints = _Findings(*received(packets, 4)[1:]).windows_to_check(text_bytes(rows["text"])[0], window)
-        keys, counts = np.unique(prints, return_counts=True)
+    def count(block: int, rows: pa.Table) -> pa.Table:
+        keys, counts = np.unique(phrase_prints(text_bytes(rows["text"])[0], reach)[1], return_counts=True)
         return send(block, shard_of(keys, shards), keys, counts)
 
-    def cut(_: int, rows: pa.Table, packets: pa.Table) -> pa.Table:
+    def set_aside(block: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """Phrases whose fingerprints collide are only sorted needlessly."""
         data, offsets = text_bytes(rows["text"])
-        found = _Findings(*received(packets.filter(pc.field("is_finding")), 4)[1:])
-        _, totals = received(packets.filter(~pc.field("is_finding")), 1)
-        starts, prints = found.windows_to_check(data, window)
-        edges = starts[totals[np.unique(prints, return_inverse=True)[1]] > 1]
-        whole = found.repeated == 1
-        firsts = np.concatenate([found.first[whole], edges])
-        lasts = np.concatenate([(found.first + found.count - 1)[whole], edges])
-        return _without_spans(rows["doc_id"], data, offsets, np.sort(firsts), np.sort(lasts) + window)
+        starts, prints = phrase_prints(data, reach)
+        order, repeats = np.argsort(prints), np.empty(len(prints), bool)
+        repeats[order] = (received(answers, 1)[1] > 1)[np.cumsum(run_starts(prints[order]), dtype=np.int32) - 1]
+        del order, prints
+        return Stretches.between_unique_phrases(data, offsets, starts, repeats, reach).to_row(block, reach)
+
+    def cut(_: int, rows: pa.Table, packets: pa.Table) -> pa.Table:
+        _, starts, lengths = received(packets, 2)
+        order = np.argsort(starts)
+        starts, ends, lengths = starts[order], (starts + lengths)[order], lengths[order]
+        removed = _without_spans(rows["text"], starts[lengths >= window], ends[lengths >= window])
+        measures = _longest_repeats(rows["text"], starts[lengths >= shortest], ends[lengths >= shortest])
+        return pa.table({"doc_id": rows["doc_id"], **removed, **measures})
 
     with Scratch() as scratch:
-        strings = scratch.store(blocks.map(parse, f"{PACKETS}, length bigint"))
-        length = summarize(strings, length="sum(length)").first().length or 0
-        findings = stored(SuffixSorter(length, _SORTED_PHRASES, scratch).scan(strings, 4, _compare_adjacent))
-    totals = stored(corpus_totals(blocks.receive(findings, ask, PACKETS)).select(findings.columns))
-    return blocks.receive(derive(findings, is_finding="true").union(derive(totals, is_finding="false")), cut, _RESULT)
-
-
-def anchors(data: np.ndarray, reach: int) -> np.ndarray:
-    """The positions from which the least hash within `reach` is the first or the last. No gap exceeds `reach`."""
-    if len(data) < reach + _SEED_BYTES:
-        return np.zeros(0, np.int64)
-    hashes = np.ndarray(len(data) - _SEED_BYTES + 1, "<u4", data, strides=1) * np.uint32(0x9E3779B1)
-    least, covered = hashes, 1
-    while covered <= reach:
-        step = min(covered, reach + 1 - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return np.flatnonzero((least == hashes[:-reach]) | (least == hashes[reach:]))
-
-
-def _phrases(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Per anchor: the fingerprints of its phrase and of all its windows' bytes, its first window and their number.
-
-    A phrase ends with the bytes that decide the next anchor. With a third of a window as the reach, that is always
-    inside the anchor's windows. Anchors without a window, near the end of a text, are left out.
-    """
-    reach = (window - _SEED_BYTES) // 3
-    positions = anchors(data, reach)
-    previous, own, following = np.append(-1, positions)[:-2], positions[:-1], positions[1:]
-    texts = np.searchsorted(offsets, own, side="right") - 1
-    first, last = np.maximum(previous + 1, offsets[texts]), np.minimum(own, offsets[texts + 1] - window)
-    own, following, first, last = (column[first <= last] for column in (own, following, first, last))
-    prints = Fingerprints(data)
-    return prints.of(own, following + reach + _SEED_BYTES), prints.of(first, last + window), first, last - first + 1
-
-
-def _compare_adjacent(
-    number: int,
-    blocks: np.ndarray,
-    _: np.ndarray,
-    phrases: np.ndarray,
-    contents: np.ndarray,
-    first: np.ndarray,
-    count: np.ndarray,
-) -> pa.Table:
-    """The _Findings of one range of the suffix array.
-
-    Repeated windows are checked too if an undecided one starts with their phrase, as they may be its only twin. The
-    first and last phrase may go on in the next range, so theirs always are.
-    """
-    agrees = contents[1:] == contents[:-1]
-    repeated = np.append(agrees, False) | np.append(False, agrees)
-    runs = np.cumsum(run_starts(phrases)) - 1
-    undecided = (np.bincount(runs) > 1) & (np.bincount(runs, ~repeated) > 0)
-    undecided[[0, -1]] = True
-    checked = undecided[runs]
-    return send(number, *(column[repeated | checked] for column in (blocks, first, count, repeated, checked)))
-
-
-def _without_spans(
-    doc_ids: pa.ChunkedArray, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> pa.Table:
-    """The _RESULT of a block, given byte ranges in ascending order that may overlap."""
-    texts = np.searchsorted(offsets, starts, side="right") - 1
-    opens = run_starts(texts)
+        totals = scratch.store(corpus_totals(blocks.map(count, PACKETS), shards))
+        stretches = scratch.store(blocks.receive(totals, set_aside, STRETCHES))
+        scratch.discard(totals)
+        repeats = stored(find_repeats(stretches, blocks.count, reach, scratch))
+    return blocks.receive(repeats, cut, _RESULT)
+
+
+def _without_spans(texts: pa.ChunkedArray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """What is left of a block's texts without some ranges of bytes, which are ordered by start and may overlap."""
+    data, offsets = text_bytes(texts)
+    owners, ends = np.searchsorted(offsets, starts, side="right") - 1, np.maximum.accumulate(ends)
+    opens = run_starts(owners)
     opens[1:] |= starts[1:] > ends[:-1]
-    starts, ends, texts = starts[opens], ends[np.roll(opens, -1)], texts[opens]
-    span_offsets = offsets_of(np.bincount(texts, minlength=len(doc_ids)))
+    starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
+    span_offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     removed = list_sums(ends - starts, span_offsets)
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    spans = pa.StructArray.from_arrays([starts - offsets[texts], ends - offsets[texts]], ["start", "end"])
-    return pa.table(
-        {
-            "doc_id": doc_ids,
-            "n_bytes": np.diff(offsets),
-            "n_removed": removed,
-            "spans": pa.ListArray.from_arrays(pa.array(span_offsets, pa.int32()), spans),
-            "kept": binary_array(kept, offsets - offsets_of(removed)),
-        }
-    )
+    spans = pa.StructArray.from_arrays([starts - offsets[owners], ends - offsets[owners]], ["start", "end"])
+    return {
+        "n_bytes": np.diff(offsets),
+        "n_removed": removed,
+        "spans": pa.ListArray.from_arrays(pa.array(span_offsets, pa.int32()), spans),
+        "kept": binary_array(kept, offsets - offsets_of(removed)),
+    }
+
+
+def _longest_repeats(texts: pa.ChunkedArray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    owners, words = np.searchsorted(text_bytes(texts)[1], starts, side="right") - 1, split_words(texts)
+    blanks = 2 * owners + 1
+    inside = np.searchsorted(words.ends, ends + blanks, side="right") - np.searchsorted(words.starts, starts + blanks)
+    longest, wordiest = np.zeros((2, len(texts)), np.int64)
+    np.maximum.at(longest, owners, ends - starts)
+    np.maximum.at(wordiest, owners, inside)
+    return {"longest_repeat": longest, "most_repeated_words": wordiest}

@@ -1,165 +1,218 @@
 """A distributed suffix array by the difference-cover algorithm DC3 (Kärkkäinen, Sanders and Burkhardt, 2006).
 
 The suffixes at positions 1 and 2 modulo 3 are the sample. Their first triples are sorted and named across the
-cluster, and the strings of names are sorted recursively, which ranks the sample. Any two suffixes then compare by at
-most two symbols and a rank, so the remaining ones are merged in. Both sorts are sample sorts: a task gets one range of
-about SUFFIXES_PER_RANGE suffixes, and only a few splitters per range are collected.
+cluster. Unless all names differ, the string of names is sorted recursively; either way the sample is then ranked. Any
+two suffixes compare by at most two symbols and a rank, so the remaining ones are merged in. Both sorts are sample
+sorts: a task gets one range of about a piece's size, and only a few splitters per range are collected.
 
-A string is one packet that its block addresses to itself. Its first column has the symbols, which aren't negative.
+A string is cut into pieces of equal size, wherever its texts begin and end. A piece is one packet that is addressed to
+itself, and also has the entry before it and the two after it.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tableaudit.llm.arrays import offsets_of, ranges, run_starts
-from tableaudit.llm.blocks import PACKETS, at_targets, received, send
+from tableaudit.llm.arrays import run_starts
+from tableaudit.llm.blocks import PACKETS, at_targets, each_row, labelled, received, send
+from tableaudit.operators.frames import derive, summarize
 from tableaudit.sources.scratch import Scratch
 
-SUFFIXES_PER_RANGE = 300_000
-# Beyond so many ranges they grow instead. That bounds the collected samples to 100 MB, and the splitters to 3 MB.
-MAX_RANGES = 2**17
-
-_SAMPLES_PER_RANGE = 32
+PIECE_SIZE = 300_000
+# Beyond so many ranges they grow instead. That bounds the collected samples to 100 MB.
+MAX_RANGES = 2**16
 # A rank is the number of its range above so many bits of its place there. Ranks need an order, but may have gaps.
-_PLACE_BITS = 44
+PLACE_BITS = 40
 
+_SAMPLES_PER_RANGE = 16
 
-class SuffixSorter:
-    """Sorts the suffixes of strings with `length` symbols in all, by their first `depth` symbols at least.
 
-    The recursion stops when names span `depth` symbols. A depth of the longest string gives the complete order.
-    """
+class String(NamedTuple):
+    """Stored `pieces` of `length` entries in all. The first of their `width` columns has the symbols, all above 0."""
 
-    def __init__(self, length: int, depth: int, scratch: Scratch, range_size: int = SUFFIXES_PER_RANGE) -> None:
-        self._length, self._depth, self._scratch, self._range_size = length, depth, scratch, range_size
+    pieces: DataFrame
+    length: int
+    width: int
+    has_ties: bool
 
-    def scan(self, strings: DataFrame, width: int, visit: Callable[..., pa.Table]) -> DataFrame:
-        """The packets of `visit(range, blocks, positions, *columns)` for each range of the suffix array, in order.
 
-        `strings` is stored and has `width` columns, whose entries stay with the suffix that starts there.
+class SuffixSorter:
+    def __init__(self, scratch: Scratch, piece_size: int = PIECE_SIZE) -> None:
+        if piece_size % 3:
+            raise ValueError("A piece's size must be a multiple of three.")
+        self._scratch, self._size = scratch, piece_size
+
+    def ranges(self, length: int) -> int:
+        return min(math.ceil(length / self._size), MAX_RANGES)
+
+    def name(
+        self, rows: DataFrame, entries_of: Callable[[pa.Table], Iterable[list]], length: int, keys: int, cargo: int = 0
+    ) -> String:
+        """The string in which each entry's key is replaced by a name, so that names are ordered like keys.
+
+        `entries_of` turns a row into runs of entries, each as its `keys` columns, its position in the string, and
+        `cargo` further columns. Ranges are cut by key and position, so a frequent key is spread over many. It is then
+        the key of a splitter, and is named after that.
+        """
+        size = self._size
+        *splitter_keys, splitter_positions = self._splitters(
+            rows, lambda row: (columns[: keys + 1] for columns in entries_of(row)), keys + 1, length, length
+        )
+        splitters, frequent = _joined(*splitter_keys, splitter_positions), _joined(*splitter_keys)
+
+        def deal(row: pa.Table) -> Iterator[pa.Table]:
+            for columns in entries_of(row):
+                yield send(0, np.searchsorted(splitters, _joined(*columns[: keys + 1])), *columns)
+
+        def name_range(number: int, packets: pa.Table) -> pa.Table:
+            _, *columns = received(packets, keys + 1 + cargo)
+            own = _joined(*columns[:keys])
+            order = np.argsort(own, kind="stable")
+            is_new = run_starts(own[order])
+            distinct = own[order[is_new]]
+            before, until = (np.searchsorted(frequent, distinct, side) for side in ("left", "right"))
+            names = ((before + (until > before)) << PLACE_BITS) + (until == before) * np.arange(1, len(distinct) + 1)
+            positions, *rest = (column[order] for column in columns[keys:])
+            named = _to_pieces(size, positions, names[np.cumsum(is_new) - 1], *rest)
+            return labelled(named, has_ties=not is_new.all() or before[0] < number)
+
+        def lay_out(number: int, packets: pa.Table) -> pa.Table:
+            piece = _as_piece(number, *_laid_out(packets, number * size, min(size, length - number * size), 1 + cargo))
+            return labelled(piece, has_ties=packets["has_ties"].to_numpy().any())
+
+        flagged, count = f"{PACKETS}, has_ties boolean", math.ceil(length / size)
+        named = at_targets(each_row(rows, deal), count, name_range, flagged)
+        pieces = self._scratch.store(at_targets(named, count, lay_out, flagged))
+        return String(pieces, length, 1 + cargo, summarize(pieces, found="bool_or(has_ties)").first().found)
+
+    def scan(self, string: String, visit: Callable[..., pa.Table], schema: str = PACKETS) -> DataFrame:
+        """Store `visit(range, positions, previous symbols, symbols, *cargo)` for each range of the suffix array.
+
+        The string's last symbol must occur only once. Each range but the first begins with the last suffix of the one
+        before it, so any two neighbours meet.
         """
-        ranks = self._sample_ranks(strings, width)
+        size, width = self._size, string.width
+        ranked = self._with_sample_ranks(string)
 
-        def first_class(_: int, packets: pa.Table, rank_packets: pa.Table) -> list[np.ndarray]:
-            symbol, _, rank, next_rank, _ = _merge_keys(received(packets, width)[1], received(rank_packets, 1)[1])
-            return [rank[1::3], symbol[1::3], next_rank[1::3]]
+        def first_class(piece: pa.Table) -> Iterator[list]:
+            _, ranks, symbols, *_ = received(piece, width + 1)
+            yield [ranks[2:-2:3], symbols[2:-2:3], ranks[3:-1:3]]
 
-        by_rank, *by_symbol = self._splitters(strings, ranks, first_class, self._length / 3)
+        by_rank, *by_symbol = self._splitters(ranked, first_class, 3, string.length, string.length / 3)
 
-        def deal(block: int, packets: pa.Table, rank_packets: pa.Table) -> pa.Table:
-            _, symbols, *cargo = received(packets, width)
-            keys = symbol, _, rank, next_rank, _ = _merge_keys(symbols, received(rank_packets, 1)[1])
+        def deal(piece: pa.Table) -> Iterator[pa.Table]:
+            _, ranks, symbols, *cargo = received(piece, width + 1)
+            keys = symbol, _, rank, next_rank, _ = _merge_keys(symbols[1:], ranks[1:])
             targets = np.searchsorted(by_rank, rank)
-            targets[0::3] = np.searchsorted(np.sort(_joined(*by_symbol)), _joined(symbol[0::3], next_rank[0::3]))
-            return send(block, targets, np.arange(len(symbols)), *keys, *cargo)
+            targets[0::3] = np.searchsorted(_joined(*by_symbol), _joined(symbol[0::3], next_rank[0::3]))
+            is_splitter = np.append(by_rank, -1)[targets] == rank
+            columns = [_positions(piece, size, len(rank)), *keys, symbols[:-3], *(column[1:-2] for column in cargo)]
+            twice = (np.append(column, column[is_splitter]) for column in columns)
+            yield send(0, np.append(targets, targets[is_splitter] + 1), *twice)
 
         def merge(number: int, packets: pa.Table) -> pa.Table:
-            blocks, positions, *columns = received(packets, width + 5)
+            _, positions, *columns = received(packets, width + 6)
             order = _merged_order(positions % 3, *columns[:5])
-            return visit(number, *(column[order] for column in (blocks, positions, columns[0], *columns[5:])))
+            return visit(number, *(column[order] for column in (positions, columns[5], columns[0], *columns[6:])))
 
-        visited = self._scratch.store(at_targets(_pair_up(strings, ranks, deal), merge))
-        self._scratch.discard(ranks)
+        visited = self._scratch.store(at_targets(each_row(ranked, deal), len(by_rank) + 1, merge, schema))
+        self._scratch.discard(ranked)
         return visited
 
-    def ranks(self, strings: DataFrame) -> DataFrame:
-        """For each stored string of one column, a packet with the rank of each suffix. Ranks are above 0."""
-
-        def number(range_number: int, blocks: np.ndarray, positions: np.ndarray, _: np.ndarray) -> pa.Table:
-            return send(range_number, blocks, positions, (range_number << _PLACE_BITS) + 1 + np.arange(len(blocks)))
-
-        def line_up(block: int, packets: pa.Table) -> pa.Table:
-            _, positions, ranks = received(packets, 2)
-            return as_string(block, ranks[np.argsort(positions)])
-
-        scattered = self.scan(strings, 1, number)
-        ranks = self._scratch.store(at_targets(scattered, line_up))
-        self._scratch.discard(scattered)
-        return ranks
-
-    def _sample_ranks(self, strings: DataFrame, width: int) -> DataFrame:
-        """For each string, the ranks of its sample: class 1, a separator, and class 2."""
-        if self._depth <= 3:
-            return self._name_triples(strings, width, break_ties=True)
-        names = self._name_triples(strings, width, break_ties=False)
-        length, depth = math.ceil(self._length * 2 / 3), math.ceil(self._depth / 3)
-        ranks = SuffixSorter(length, depth, self._scratch, self._range_size).ranks(names)
-        self._scratch.discard(names)
-        return ranks
-
-    def _name_triples(self, strings: DataFrame, width: int, break_ties: bool) -> DataFrame:
-        """Replace the sample's triples by names in their order. A block sends a repeated triple only once."""
-
-        def triples(_: int, packets: pa.Table) -> list[np.ndarray]:
-            symbols = np.pad(received(packets, width)[1], (0, 2))
-            positions = _sample(len(symbols) - 2)
-            return [symbols[positions + shift] for shift in range(3)]
-
-        splitters = _joined(*self._splitters(strings, None, triples, self._length * 2 / 3))
-
-        def ask(block: int, packets: pa.Table) -> pa.Table:
-            keys, counts = np.unique(_joined(*triples(block, packets)), return_counts=True)
-            return send(block, np.searchsorted(splitters, keys), *keys.view(">i8").reshape(-1, 3).T, counts)
-
-        def name(number: int, packets: pa.Table) -> pa.Table:
-            blocks, *triple, counts = received(packets, 4)
-            keys = _joined(*triple)
-            order = np.argsort(keys, kind="stable")
-            names = np.empty(len(keys), np.int64)
-            names[order] = offsets_of(counts[order])[:-1] + 1 if break_ties else np.cumsum(run_starts(keys[order]))
-            return send(number, blocks, (number << _PLACE_BITS) + names)
-
-        def rewrite(block: int, packets: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = _joined(*triples(block, packets))
-            order = np.argsort(keys, kind="stable")
-            counts = np.diff(np.flatnonzero(run_starts(keys[order])), append=len(keys))
-            _, given = received(answers, 1)
-            names = np.empty(len(keys), np.int64)
-            names[order] = ranges(given, counts) if break_ties else np.repeat(given, counts)
-            return as_string(block, np.insert(names, (len(names) + 1) // 2, 0))
-
-        return self._scratch.store(_pair_up(strings, at_targets(_each(strings, ask), name), rewrite))
+    def _with_sample_ranks(self, string: String) -> DataFrame:
+        """The string's pieces with a new first column: the rank of each sampled suffix, and 0 for the others."""
+        size, length, width = self._size, string.length, string.width
+        # In the string of names, all of class 1 come before all of class 2.
+        firsts, sampled = (length + 1) // 3, 2 * length // 3
+
+        def triples(piece: pa.Table) -> Iterator[list]:
+            symbols = received(piece, width)[1][1:]
+            own = _sample(len(symbols) - 2)
+            positions = _positions(piece, size, len(symbols))[own]
+            yield [*(symbols[own + shift] for shift in range(3)), positions // 3 + firsts * (positions % 3 == 2)]
+
+        def hand_back(places: np.ndarray, ranks: np.ndarray) -> pa.Table:
+            return _to_pieces(size, np.where(places < firsts, 3 * places + 1, 3 * (places - firsts) + 2), ranks)
+
+        def rank_range(number: int, places: np.ndarray, *_: np.ndarray) -> pa.Table:
+            own = places[min(number, 1) :]
+            return hand_back(own, (number << PLACE_BITS) + 1 + np.arange(len(own)))
+
+        def rank_piece(piece: pa.Table) -> Iterator[pa.Table]:
+            own = received(piece, 1)[1][1:-2]
+            yield hand_back(_positions(piece, size, len(own)), suffix_ranks(own) if has_ties else own)
+
+        def attach(number: int, packets: pa.Table) -> pa.Table:
+            is_rank = packets["is_rank"].to_numpy()
+            _, *columns = received(packets.filter(~is_rank), width)
+            (ranks,) = _laid_out(packets.filter(is_rank), number * size, len(columns[0]) - 3, 1)
+            return _as_piece(number, ranks, *columns)
+
+        names = self.name(string.pieces, triples, sampled, 3)
+        has_ties, spent = names.has_ties, [names.pieces]
+        # Once the names fit into one piece, its task goes on with the recursion by itself.
+        if has_ties and sampled > size:
+            spent.append(ranks := self.scan(names, rank_range))
+        else:
+            ranks = each_row(names.pieces, rank_piece)
+        both = derive(ranks, is_rank="true").union(string.pieces.selectExpr(*ranks.columns, "false"))
+        ranked = self._scratch.store(at_targets(both, math.ceil(length / size), attach))
+        self._scratch.discard(*spent)
+        return ranked
 
     def _splitters(
-        self, strings: DataFrame, beside: DataFrame | None, keys_of: Callable[..., list[np.ndarray]], population: float
+        self, rows: DataFrame, keys_of: Callable[[pa.Table], Iterable[list]], width: int, length: int, population: float
     ) -> list[np.ndarray]:
-        """Keys of three columns, in order, that cut the `population` of all strings' keys into equal ranges."""
-        count = max(math.ceil(self._length / self._range_size), strings.sparkSession.sparkContext.defaultParallelism)
-        share = _SAMPLES_PER_RANGE * min(count, MAX_RANGES) / max(population, 1)
-
-        def draw(block: int, *packets: pa.Table) -> pa.Table:
-            columns = keys_of(block, *packets)
-            drawn = np.random.default_rng(block).random(len(columns[0])) < share
-            return as_string(block, *(column[drawn] for column in columns))
-
-        drawn = _each(strings, draw) if beside is None else _pair_up(strings, beside, draw)
-        _, *columns = received(drawn.toArrow(), 3)
+        """Some of the `population` of keys, in order, that cut it into the ranges of a string of this `length`."""
+        if self.ranges(length) < 2:
+            return [np.zeros(0, np.int64)] * width
+        share = _SAMPLES_PER_RANGE * self.ranges(length) / population
+
+        def draw(row: pa.Table) -> Iterator[pa.Table]:
+            chance = np.random.default_rng(row["target"][0].as_py())
+            for columns in keys_of(row):
+                drawn = chance.random(len(columns[0])) < share
+                yield _as_piece(0, *(column[drawn] for column in columns))
+
+        _, *columns = received(each_row(rows, draw).toArrow(), width)
         chosen = np.argsort(_joined(*columns))[_SAMPLES_PER_RANGE :: _SAMPLES_PER_RANGE]
         return [column[chosen] for column in columns]
 
 
-def as_string(block: int, *columns: np.ndarray) -> pa.Table:
-    return send(block, np.full(len(columns[0]), block), *columns)
+def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
+    """DC3 within a task: the rank from 1 of each suffix of a string whose last symbol occurs only once."""
+    padded, sample = np.pad(symbols, (0, 2)), _sample(len(symbols))
+    distinct, names = np.unique(_joined(*(padded[sample + shift] for shift in range(3))), return_inverse=True)
+    ranks = np.zeros_like(padded)
+    ranks[sample] = names + 1 if len(distinct) == len(sample) else suffix_ranks(names + 1)
+    return np.argsort(_merged_order(np.arange(len(symbols)) % 3, *_merge_keys(padded, ranks))) + 1
+
+
+def _to_pieces(size: int, positions: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """Send each entry to its piece, and one at an edge to the neighbouring piece too."""
+    earlier, later = np.maximum(positions - 2, 0) // size, (positions + 1) // size
+    at_edge = earlier != later
+    return send(0, np.append(earlier, later[at_edge]), *(np.append(own, own[at_edge]) for own in (positions, *columns)))
 
 
-def _each(strings: DataFrame, function: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch["target"].to_pylist()):
-                yield from function(block, pa.table(batch.slice(row, 1))).to_batches()
+def _laid_out(packets: pa.Table, first: int, count: int, width: int) -> np.ndarray:
+    """The columns of the piece with `count` entries from position `first` on, with 0 wherever nothing was sent."""
+    _, positions, *columns = received(packets, width + 1)
+    piece = np.zeros((width, count + 3), np.int64)
+    piece[:, positions - first + 1] = columns
+    return piece
 
-    return strings.mapInArrow(on_batches, PACKETS)
 
+def _as_piece(number: int, *columns: np.ndarray) -> pa.Table:
+    return send(number, np.full(len(columns[0]), number), *columns)
 
-def _pair_up(strings: DataFrame, packets: DataFrame, function: Callable[..., pa.Table]) -> DataFrame:
-    def on_block(key, string, own_packets):
-        return function(key[0].as_py(), string, own_packets)
 
-    return strings.groupBy("target").cogroup(packets.groupBy("target")).applyInArrow(on_block, PACKETS)
+def _positions(piece: pa.Table, size: int, count: int) -> np.ndarray:
+    return piece["target"][0].as_py() * size + np.arange(count)
 
 
 def _sample(length: int) -> np.ndarray:
@@ -167,15 +220,13 @@ def _sample(length: int) -> np.ndarray:
 
 
 def _joined(*columns: np.ndarray) -> np.ndarray:
-    """Tuples of numbers that aren't negative, as byte strings in the same order."""
-    return np.stack(columns, axis=1).astype(">i8").view(f"S{8 * len(columns)}").ravel()
+    """Tuples of numbers, taken as unsigned, as byte strings in the same order."""
+    return np.stack(columns, axis=1, dtype=">i8").view(f"S{8 * len(columns)}").ravel()
 
 
-def _merge_keys(symbols: np.ndarray, sample_ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per suffix: its first two symbols, and the ranks at its first three positions, 0 outside the sample."""
-    ranks = np.zeros(len(symbols) + 2, np.int64)
-    ranks[_sample(len(symbols))] = np.delete(sample_ranks, len(sample_ranks) // 2)
-    return symbols, np.append(symbols[1:], 0), ranks[:-2], ranks[1:-1], ranks[2:]
+def _merge_keys(symbols: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per suffix: its first two symbols, and the ranks at its first three positions. Both have two entries to spare."""
+    return symbols[:-2], symbols[1:-1], ranks[:-2], ranks[1:-1], ranks[2:]
 
 
 def _merged_order(
@@ -192,7 +243,6 @@ def _merged_order(
     sample = sample[np.argsort(rank[sample])]
     others = others[np.argsort(against[1][others], kind="stable")]
     smaller = sum(
-        np.searchsorted(np.sort(keys[sample[classes[sample] == residue]], kind="stable"), keys[others])
-        for residue, keys in against.items()
+        np.searchsorted(keys[sample[classes[sample] == residue]], keys[others]) for residue, keys in against.items()
     )
     return np.insert(sample, smaller, others)

@@ -7,9 +7,11 @@ import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise
+from os.path import commonprefix
 
 import numpy as np
+import xxhash
 
 WHITE_SPACE = " \t\n\v\f\r"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -193,3 +195,61 @@ def contamination(texts: list, items: list[tuple], window: int) -> list[tuple[in
         named = {str(item) for start, end in spans for item in holders[found[start:end]] - {None}}
         results.append((len(found), {word for span in spans for word in range(*span)}, sorted(named)))
     return results
+
+
+def longest_repeats(texts: dict, shortest: int) -> dict[int, tuple[int, int]]:
+    """The most bytes and the most whole words in one repeat, from a plain sort of all suffixes that may have one."""
+    encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    starts = [(doc_id, at) for doc_id, data in encoded.items() for at in range(len(data) - shortest + 1)]
+    suffixes = sorted((encoded[doc_id][at:], doc_id, at) for doc_id, at in starts)
+    pattern = f"[^{WHITE_SPACE}]+".encode()
+    spans = {doc_id: [word.span() for word in re.finditer(pattern, data)] for doc_id, data in encoded.items()}
+    results = dict.fromkeys(texts, (0, 0))
+    for pair in pairwise(suffixes):
+        if (length := len(commonprefix([pair[0][0], pair[1][0]]))) >= shortest:
+            for _, doc_id, at in pair:
+                inside = sum(at <= start and end <= at + length for start, end in spans[doc_id])
+                results[doc_id] = max(results[doc_id][0], length), max(results[doc_id][1], inside)
+    return results
+
+
+def exact_copies(texts: dict) -> list[tuple]:
+    """Each id with the one that stays, its group's size, whether it is that one, and the digest."""
+    groups = defaultdict(list)
+    for doc_id in sorted(texts, key=lambda doc_id: (-len(texts[doc_id] or ""), doc_id)):
+        groups["".join(words(texts[doc_id]))].append(doc_id)
+    return [(own, ids[0], len(ids), own == ids[0], sha256(content)) for content, ids in groups.items() for own in ids]
+
+
+def spark_hash(*values: str | np.integer | None) -> np.int64:
+    """Spark's xxhash64, in which each value that isn't null seeds the hash of the next."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), state)
+    return np.uint64(state).astype(np.int64)
+
+
+def source_mix(rows: list[tuple], seed: int) -> list[tuple[int, int]]:
+    """The ids and copy numbers of rows of id, text and source, in the order of a mix by square roots."""
+    sizes, mix = Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len((text or "").encode()) + 1
+    for doc_id, text, source in rows:
+        rate = sizes.total() / sum(map(math.sqrt, sizes.values())) / math.sqrt(sizes[source])
+        key, parts, copies = spark_hash(np.int32(seed), np.int64(doc_id), text), math.ceil(rate / 16), 0
+        chances = [math.exp(-rate / parts) * (rate / parts) ** k / math.factorial(k) for k in range(99)]
+        for part in range(1, parts + 1):
+            uniform = (int(spark_hash(key, np.int32(part))) % 2**64 >> 16) / 2**48
+            copies += sum(total <= uniform for total in accumulate(chances))
+        mix += [(spark_hash("order", key, np.int32(copy)), doc_id, copy) for copy in range(copies)]
+    return [(doc_id, copy) for _, doc_id, copy in sorted(mix)]
+
+
+def feistel_place(number: int, size: int, seed: int) -> int:
+    side = math.isqrt(size - 1) + 1
+    while True:
+        high, low = divmod(number, side)
+        for turn in range(1, 7):
+            high, low = low, (high + int(spark_hash(np.int32(seed), np.int32(turn), np.int64(low)))) % side
+        if (number := high * side + low) < size:
+            return number

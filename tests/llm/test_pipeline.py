@@ -1,10 +1,13 @@
 """The insult 'zzyxq' is made up for the tests."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from tableaudit.llm.bpe import decode
 from tableaudit.llm.queries import read_vocabulary
+from tableaudit.session import settings, shared_folder
 from tableaudit.sources.scratch import stored
-from tests.llm.corpus import CLASHING, ODD_ROWS, ODD_SCHEMA, keeps_other_columns, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, ODD_SCHEMA, UNMERGED_PARTITIONS, keeps_other_columns, prose
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -32,7 +35,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, table, store
     assert all(row.decoded.decode() == originals[row.doc_id] for row in decode(docs, read_vocabulary()).collect())
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, table, store, no_docs):
+def test_the_last_stage_keeps_the_order_of_the_mix_as_a_position(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "repeat('a ', id) AS text", "'web' AS source", "'x' AS n_tokens")
+    with settings(spark, UNMERGED_PARTITIONS):
+        mixed = corpus_pipeline.mix(spark, docs, "")
+        order, written = [row.doc_id for row in mixed.collect()], stored(mixed)
+    rows = corpus_pipeline.tokenize(spark, written, "").collect()
+    assert len(written.inputFiles()) > 1 and {row.position: row.doc_id for row in rows} == dict(enumerate(order))
+    assert all(row.n_tokens == len(row.token_ids) for row in rows)
+    assert [row.doc_id for row in corpus_pipeline.tokenize(spark, mixed, "").orderBy("position").collect()] == order
+
+
+def test_an_empty_corpus_gives_no_tokens_and_only_the_result_stays_on_disk(spark, table, store, no_docs):
     store.write_tables({"documents": no_docs, "labels": table(LABELS)})
+    tables_before = len(list(Path(shared_folder(spark)).glob("table-*")))
     result = corpus_pipeline.run(spark, store.folder)
     assert result.collect() == [] and result.columns[-2:] == ["token_ids", "n_tokens"]
+    assert len(list(Path(shared_folder(spark)).glob("table-*"))) == tables_before + 1

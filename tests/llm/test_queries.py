@@ -39,10 +39,17 @@ def test_query_matches_its_sql(spark, sf_dir, query, sql):
         assert_rows(query(spark, sf_dir), ",".join(expected.columns), *expected.fetchall())
 
 
-def test_the_mix_is_about_as_large_as_the_corpus(spark, sf_dir, sample_texts):
+def test_exact_copies_match_brute_force(spark, sf_dir, sample_texts):
+    found = queries.exact_dedup(spark, sf_dir)
+    assert_rows(found, ",".join(found.columns), *brute_force.exact_copies(sample_texts))
+
+
+def test_the_mix_has_the_counts_and_the_order_that_its_seed_gives(spark, sf_dir, sample_texts):
     rows = queries.source_mix(spark, sf_dir).collect()
     assert all(row.text == sample_texts[row.doc_id] for row in rows)
     assert len(rows) == pytest.approx(len(sample_texts), rel=0.15)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source").collect()
+    assert [(row.doc_id, row.copy) for row in rows] == brute_force.source_mix(docs, seed=0)
 
 
 def test_near_copies_match_brute_force(spark, sf_dir, sample_texts):
@@ -79,6 +86,8 @@ def test_shards_have_equal_counts_and_gapless_slots(spark, sf_dir, sample_texts)
     rows = queries.feistel_shards(spark, sf_dir).collect()
     encoded = {doc_id: (text or "").encode() for doc_id, text in sample_texts.items()}
     assert sorted(row.slot * queries.SHARDS + row.shard for row in rows) == list(range(len(sample_texts)))
+    places = [brute_force.feistel_place(number, len(rows), seed=0) for number in range(len(rows))]
+    assert [(row.slot, row.shard) for row in sorted(rows)] == [divmod(place, queries.SHARDS) for place in places]
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
         doc_id: (len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded.items()
     }

@@ -3,27 +3,44 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tableaudit.llm.blocks import PACKETS, received
-from tableaudit.llm.substring_dedup import anchors, remove_repeats
-from tableaudit.llm.suffix_array import SuffixSorter, as_string
+from tableaudit.llm.blocks import received, send
+from tableaudit.llm.phrases import anchors
+from tableaudit.llm.substring_dedup import remove_repeats
+from tableaudit.llm.suffix_array import SuffixSorter, suffix_ranks
 from tableaudit.sources.scratch import Scratch
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, prose
 
 
-def test_suffixes_of_many_strings_are_sorted_across_ranges(spark):
-    chance, depth = np.random.default_rng(0), 27
-    strings = [chance.integers(1, 3, length) for length in (1, 2, 3, 4, 300, 301, 302)]
-    strings += [np.ones(100, np.int64), np.tile([1, 2, 2], 40), strings[-1]]
-    packets = spark.createDataFrame(pa.concat_tables(map(as_string, range(len(strings)), strings)), PACKETS)
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(2, 3), max_size=80))
+def test_suffixes_are_ranked_within_a_task(symbols):
+    symbols = [*symbols, 1]
+    order = np.argsort(suffix_ranks(np.array(symbols))).tolist()
+    assert order == sorted(range(len(symbols)), key=lambda start: symbols[start:])
+
+
+def test_the_recursion_goes_on_across_pieces_until_all_suffixes_are_in_order(spark):
+    noise = np.random.default_rng(0).integers(2, 4, 150).tolist()
+    symbols = [*noise, *[2] * 179, *[2, 3, 3] * 40, *noise, 1]
+
+    def entries(row: pa.Table):
+        positions = np.arange(row["target"][0].as_py(), len(symbols), 5)
+        yield [np.array(symbols)[positions], positions]
+
+    def visit(number: int, positions: np.ndarray, *_) -> pa.Table:
+        own = positions[min(number, 1) :]
+        return send(number, np.zeros_like(own), own)
+
     with Scratch() as scratch:
-        ranks = SuffixSorter(sum(map(len, strings)), depth, scratch, range_size=150).ranks(packets).toArrow()
-    _, ranks = received(ranks, 1)
-    suffixes = [string[start : start + depth].tolist() for string in strings for start in range(len(string))]
-    assert len(set(ranks)) == len(suffixes) and len(set(ranks >> 32)) > 3
-    assert [suffixes[index] for index in np.argsort(ranks)] == sorted(suffixes)
+        sorter = SuffixSorter(scratch, piece_size=150)
+        string = sorter.name(spark.range(5).toDF("target"), entries, len(symbols), keys=1)
+        ranges, order = received(sorter.scan(string, visit).toArrow(), 1)
+    assert len(set(ranges)) > 2 and order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
 
 
 @pytest.mark.parametrize("text", [prose(0, 2000), "a" * 999, "abc" * 333], ids=["prose", "constant", "periodic"])
@@ -34,8 +51,11 @@ def test_anchors_are_never_far_apart_and_move_with_the_text(text):
     assert (anchors(data[7:], 50) + 7).tolist() == found[found >= 7].tolist()
 
 
-@pytest.mark.parametrize("window", [7, 50])
-def test_removed_bytes_match_brute_force(documents, window):
+@pytest.mark.parametrize("window, shortest, piece_size", [(7, 7, 300_000), (50, 29, 3000)])
+def test_removed_bytes_and_longest_repeats_match_brute_force(documents, monkeypatch, window, shortest, piece_size):
+    monkeypatch.setattr("tableaudit.llm.repeats.PIECE_SIZE", piece_size)
+    # With so many ranges a frequent phrase spans several.
+    monkeypatch.setattr(SuffixSorter, "ranges", lambda _, length: length // 100)
     chance, source = random.Random(window), prose(0, 300).replace("o", "ö")
 
     def excerpt() -> str:
@@ -45,12 +65,21 @@ def test_removed_bytes_match_brute_force(documents, window):
     texts = {number: "".join(excerpt() for _ in range(number % 5)) for number in range(150)}
     texts |= {-1: "X" * window, -2: "Y" * (window + 1), -3: "ZW" * window}
     texts |= dict.fromkeys([-4, -5], "Q" * (window - 1))
-    rows = remove_repeats(documents(texts), window).collect()
+    texts |= {-6: prose(1, 200), -7: f"{prose(1, 200)}\0"}
+    texts |= {200 + n: f"{n * 37:b}{prose(2, 99)[: window - 4]}{chance.getrandbits(9):b}" for n in range(300)}
+    rows = remove_repeats(documents(texts), window, shortest).collect()
+    longest = {row.doc_id: (row.longest_repeat, row.most_repeated_words) for row in rows}
+    assert longest == brute_force.longest_repeats(texts, shortest)
     found = {row.doc_id: (row.kept, list(map(tuple, row.spans))) for row in rows}
     assert found == brute_force.without_repeats(texts, window)
     assert all(row.n_removed == row.n_bytes - len(row.kept) for row in rows)
 
 
+def test_a_long_run_of_one_byte_repeats_itself(documents):
+    found = remove_repeats(documents({1: f"a{' ' * 500_000}b", 2: "c" + " " * 120}))
+    assert_rows(found, "n_removed, longest_repeat", (500_000, 499_999), (0, 120))
+
+
 def test_a_repeated_row_repeats_its_text(odd_docs, no_docs):
     sizes = [(doc_id, len((text or "").encode())) for doc_id, text, *_ in ODD_ROWS if doc_id != 5]
     assert_rows(
