@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic documents, exact copies and near copies, mix the sources, and encode.
 
 A stage takes the session, what the stage before it kept, and the folder of the input tables. All but the last return
-the columns of the documents. The operators' docstrings say what becomes of odd rows.
+the columns of the documents. Every stage reads whole texts, and turns an empty table into an empty one. The operators'
+docstrings say more about what becomes of odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from tableaudit.llm.exact_dedup import drop_copies
 from tableaudit.llm.jaccard import drop_near_copies
 from tableaudit.llm.mixing import mix_sources
 from tableaudit.llm.queries import read_vocabulary
+from tableaudit.llm.rows import with_position
 from tableaudit.llm.toxicity import drop_toxic, fit_toxicity
 from tableaudit.operators.frames import derive, unused_name
-from tableaudit.sources.scratch import Scratch, stored
+from tableaudit.sources.scratch import Scratch, temporary_results
 from tableaudit.sources.stores import FileStore
 
 
@@ -28,7 +30,10 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles at 0.8. Texts without words all stay."""
+    """Keep the smallest id of each group linked by five-word shingles at 0.8.
+
+    Texts without words all stay, and different texts under one id are judged apart.
+    """
     return drop_near_copies(docs)
 
 
@@ -39,8 +44,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids` and `n_tokens`. Null and empty texts have no tokens."""
-    return derive(encode(docs, read_vocabulary()), n_tokens="bigint(size(token_ids))")
+    """Replace each row's text by its `position` in the shuffled mix, its `token_ids` and `n_tokens`.
+
+    These three replace columns of their names. Null and empty texts have no tokens.
+    """
+    return derive(encode(with_position(docs, "position"), read_vocabulary()), n_tokens="bigint(size(token_ids))")
 
 
 STAGES = [
@@ -53,10 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared folder, and read from there."""
-    docs = FileStore(spark, sf_dir).read("documents")
-    *filters, (_, last_stage) = STAGES
-    with Scratch() as scratch:
-        for _, stage in filters:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir))
+    """Apply all stages to the table `documents`. Each result is written to the shared folder, and read from there.
+
+    Once that is done, the stage's input and its own intermediate tables are deleted.
+    """
+    docs, results, spent = FileStore(spark, sf_dir).read("documents"), Scratch(), []
+    for _, stage in STAGES:
+        with temporary_results():
+            docs = results.store(stage(spark, docs, sf_dir))
+        results.discard(*spent)
+        spent = [docs]
+    return docs
