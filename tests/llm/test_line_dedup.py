@@ -9,7 +9,7 @@ from tableaudit.operators.lookup import ROWS_PER_PIECE_SETTING
 from tableaudit.session import settings
 from tests.helpers import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, keeps_other_columns, prose
+from tests.llm.corpus import ODD_ROWS, keeps_other_columns, prose, with_hot_row
 
 
 def assert_deduplicated(result, texts: dict) -> None:
