@@ -254,7 +254,10 @@ def _renumbered(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _embeddings(texts: _Texts, toxic: np.ndarray) -> tuple[_Embedding, _Embedding]:
-    """The first embeddings of words and of grams. Each distinct word of a text is one sighting, of its grams too."""
+    """The first embeddings of words and of grams. Each distinct word of a text is one sighting, of its grams too.
+
+    A word that is spelled like an insult, but that several clean texts use, starts with a vector that offsets that.
+    """
     owners = np.repeat(np.arange(len(toxic)), np.diff(texts.offsets))
     sightings = np.sort((owners << 32 | texts.tokens)[_are_originals(texts)[owners]])
     sightings = sightings[run_starts(sightings)]
@@ -262,7 +265,11 @@ def _embeddings(texts: _Texts, toxic: np.ndarray) -> tuple[_Embedding, _Embeddin
     seen, hits = (np.bincount(words, weights, len(texts.words)) for weights in (None, in_toxic))
     gram_keys, grams = distinct(texts.grams)
     by_gram = (np.bincount(grams, np.repeat(counts, np.diff(texts.gram_offsets))) for counts in (seen, hits))
-    return _first_embedding(texts.words, seen, hits), _first_embedding(gram_keys, *by_gram)
+    own, spelled = _first_embedding(texts.words, seen, hits), _first_embedding(gram_keys, *by_gram)
+    suspicion = np.tanh(list_sums(spelled.vectors[spelled.rows_of(texts.grams), :1], texts.gram_offsets))
+    innocence = np.maximum(seen - hits - 1, 0) / (seen + 1)
+    own.vectors[:-1] -= (2 * innocence[:, None] * suspicion)[seen > 1]
+    return own, spelled
 
 
 def _are_originals(texts: _Texts) -> np.ndarray:
