@@ -1,14 +1,14 @@
 """Runs multi-table rule files against the live tables, without recording a run."""
 
 import json
-from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import yaml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tableaudit.functions.sql import is_in, literal
-from tableaudit.operators.checks import check_table
+from tableaudit.operators.checks import Check, bind_rules, evaluate, share_constraint, verdicts_of
 from tableaudit.operators.frames import derive, local_table, union_all
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.rule_documents import (
@@ -17,18 +17,18 @@ from tableaudit.operators.rule_documents import (
     config_constraints,
     parse_configs,
 )
+from tableaudit.operators.value_census import judge_bounds, judge_sets
 from tableaudit.rules import CONFIG_CHECKS, Rule
-from tableaudit.session import concurrently, materialize
+from tableaudit.session import concurrently, map_concurrently, materialize
 from tableaudit.sources.registry import Registry
 
 _RULE_TYPES = {name: CONFIG_CHECKS[check] for check, name in CONSTRAINT_TYPES.items()}
 _RULE_TYPES[FOREIGN_KEY_CONSTRAINT] = "FOREIGN_KEY"
 
-# All that decides a constraint's verdict, in the fields of a rule.
-_QUESTION = f"""struct(
-    upper(table_name) AS dataset, {literal(_RULE_TYPES)}[constraint_type] AS rule_type, column_name AS column,
-    threshold, sort_array(allowed_values) AS allowed_values, upper(referenced_table) AS referenced_table,
-    referenced_column)"""
+# A topic is a rule without its bound or values, on real columns. So the schemas limit how many there can be.
+_TOPIC = ["dataset", "rule_type", "column", "parent", "parent_column"]
+_JUDGES = {judge_bounds: ("GREATER_OR_EQUAL", "LESS_OR_EQUAL"), judge_sets: ("DOMAIN",)}
+_OUTCOME = ["offending_rows", "metric_value", "status", "message"]
 
 
 def read_rule_file(spark: SparkSession, path: str | Path) -> DataFrame:
@@ -45,30 +45,84 @@ def run_rule_files(registry: Registry, files: DataFrame) -> DataFrame:
 
     An invalid file gives one 'Rejected' row that says why, and none of its rules runs. A rule is 'Skipped' unless its
     table and any parent are active datasets whose tables exist. However many files ask the same of a table, it is
-    asked once, and all row-wise rules of a table share their scans. Only these distinct questions are collected.
+    asked once. Bounds and sets are joined to counts of the values, so more files never mean more scans.
     """
     spark = registry.spark
     configs, tables = concurrently(
         spark, lambda: materialize(parse_configs(files, unique_ids=True)), lambda: registry.available(registry.active())
     )
-    runs = " AND ".join(
-        is_in(f"upper({name})", list(tables)) for name in ("table_name", "coalesce(referenced_table, table_name)")
+    constraints = materialize(_resolved(config_constraints(configs), tables))
+    asked = constraints.where("message IS NULL").drop("status", "message")
+    topics = asked.select("topic_id", *_TOPIC).distinct().collect()
+
+    def answer(name: str) -> DataFrame:
+        own = asked.where(f"dataset = {literal(name)}")
+        return _answered(own, tables[name], [topic for topic in topics if topic.dataset == name], tables)
+
+    judged = map_concurrently(spark, answer, sorted({topic.dataset for topic in topics}))
+    unanswered = derive(constraints, offending_rows="bigint(NULL)", metric_value="double(NULL)")
+    rejected = configs.selectExpr("doc_id", "'Rejected' AS status", "rejection AS message")
+    refused = (rows.where("message IS NOT NULL") for rows in (unanswered, rejected))
+    outcomes = union_all([*judged, *refused], allow_missing=True)
+    return outcomes.select("doc_id", "table_name", "rule_id", "severity", "constraint_type", "column_name", *_OUTCOME)
+
+
+def _resolved(constraints: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each constraint's _TOPIC, ids for it and for the whole question, and a `message` if it can't be asked."""
+    spellings = {name: {column.lower(): column for column in df.columns} for name, df in tables.items()}
+    schemas = f"CAST({literal(spellings)} AS map<string, map<string, string>>)"
+    located = derive(
+        constraints,
+        dataset="upper(table_name)",
+        rule_type=f"{literal(_RULE_TYPES)}[constraint_type]",
+        column=f"{schemas}[upper(table_name)][lower(column_name)]",
+        parent="upper(referenced_table)",
+        parent_column=f"{schemas}[upper(referenced_table)][lower(referenced_column)]",
+        allowed_values="sort_array(array_compact(allowed_values))",
     )
-    constraints = derive(config_constraints(configs), question_id=f"IF({runs}, sha2(to_json({_QUESTION}), 256), NULL)")
-    asked = constraints.where(runs)
-
-    rulesets = defaultdict(list)
-    for question_id, question in asked.selectExpr("question_id", _QUESTION).distinct().collect():
-        fields = question.asDict()
-        rulesets[fields.pop("dataset")].append(Rule(question_id, **fields))
-    verdicts = [check_table(tables[name], rules, tables) for name, rules in rulesets.items()]
-    answers = union_all(verdicts or [check_table(spark.range(0), [])]).selectExpr(
-        "rule_id AS question_id", "offending_rows", "metric_value", "status", "message"
+    runs = " AND ".join(is_in(name, list(tables)) for name in ("dataset", "coalesce(parent, dataset)"))
+    return derive(
+        located,
+        topic_id=f"to_json(struct({', '.join(_TOPIC)}))",
+        question_id=f"sha2(to_json(struct({', '.join(_TOPIC)}, threshold, allowed_values)), 256)",
+        status=f"IF({runs}, 'Failure', 'Skipped')",
+        message=f"""CASE
+            WHEN NOT ({runs}) THEN 'A table is not available.'
+            WHEN size(allowed_values) = 0 THEN 'Rule has no valid allowed_values!'
+            WHEN column IS NULL THEN format_string('Input data does not include column %s!', column_name)
+            WHEN parent IS NOT NULL AND parent_column IS NULL
+                THEN format_string('%s has no column %s to compare %s with!', parent, referenced_column, column) END""",
     )
 
-    judged = Lookup(answers, ["question_id"]).join(asked)
-    skipped = derive(constraints.where(f"NOT ({runs})"), status="'Skipped'", message="'A table is not available.'")
-    rejected = configs.selectExpr("doc_id", "'Rejected' AS status", "rejection AS message").where("message IS NOT NULL")
-    outcomes = judged.unionByName(skipped, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
-    described = ["doc_id", "table_name", "rule_id", "severity", "constraint_type", "column_name"]
-    return outcomes.select(*described, *answers.columns[1:])
+
+def _answered(asked: DataFrame, df: DataFrame, topics: Sequence[Row], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The constraints `asked` of `df` with their _OUTCOME. Unless a bound or set decides it, their topic does."""
+    rules = (
+        Rule(name, kind, column, threshold=1, allowed_values=("",), referenced_table=parent, referenced_column=key)
+        for name, _, kind, column, parent, key in topics
+    )
+    checks, counted, verdicts = bind_rules(df, rules, parents), [], []
+    questions = asked.selectExpr(
+        "question_id AS rule_id",
+        "topic_id",
+        "column",
+        "threshold",
+        "rule_type = 'LESS_OR_EQUAL' AS is_upper",
+        "allowed_values",
+    )
+    for judge, rule_types in _JUDGES.items():
+        if sound := [check for check in checks if check.rule.rule_type in rule_types and not check.defect]:
+            own = [check.rule.rule_id for check in sound]
+            columns = sorted({check.column for check in sound})
+            verdicts.append(_verdicts(judge(df, columns, questions.where(is_in("topic_id", own)).distinct()), sound[0]))
+            counted += own
+    verdicts.append(evaluate(df, [check for check in checks if check.rule.rule_id not in counted]))
+    answers = union_all(own.selectExpr("rule_id AS answer_id", *_OUTCOME) for own in verdicts)
+    keyed = derive(asked, answer_id=f"IF({is_in('topic_id', counted)}, question_id, topic_id)")
+    return Lookup(answers, ["answer_id"]).join(keyed)
+
+
+def _verdicts(counts: DataFrame, like: Check) -> DataFrame:
+    compliance = share_constraint(like, "Compliance", "sum(total_rows)", "sum(offending_rows)")
+    by_question = counts.withColumnRenamed("rule_id", "question")
+    return derive(verdicts_of(by_question, ["question"], "sum(total_rows)", [compliance]), rule_id="question")
