@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tableaudit.functions.sql import is_in
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.metric_history import DROP_THRESHOLD, SERIES, is_drop, only_metric, with_previous_point
 from tableaudit.operators.ordering import first_per_group
 from tableaudit.operators.run_history import FAILED
-from tableaudit.session import materialize
+from tableaudit.session import materialize, materialize_measuring
 from tableaudit.sources.keyed_table import KeyedTable
 from tableaudit.sources.stores import FileStore
 from tableaudit.streaming.io import BatchTable, Trigger, start_stream
 
 _POINT = [*SERIES, "run_ts"]
 _POINT_SCHEMA = "dataset_name string, column_name string, run_ts timestamp_ntz, metric_value double"
+_LAST_SCHEMA = f"{_POINT_SCHEMA}, first_ts timestamp_ntz, batch_id bigint"
+# The last of these covers every time there is.
+_REACHES_IN_WEEKS = (2, 16, 128, 2**32)
 _DROP_SCHEMA = """
     dataset_name string, column_name string, run_ts timestamp_ntz, previous_ts timestamp_ntz,
     previous_value double, metric_value double, fires boolean"""
@@ -27,8 +31,9 @@ class MetricDrops:
     not in streaming state, where a series would be one ever-growing value. A batch only judges the pairs that its
     own points are part of, and withdraws the alert of a pair that it splits.
 
-    Points that come in order only need the last point of their series, which a second table holds. So a batch reads
-    the stored points only if it has late ones, and otherwise costs the same however long the history is.
+    Points that come in order only need the last point of their series, which a second table holds. Late ones need
+    their stored neighbours, which are looked for in the weeks around them, and further only while one is missing. So
+    a batch costs the same however long the history is.
     """
 
     def __init__(
@@ -41,7 +46,7 @@ class MetricDrops:
     ) -> None:
         self._stream = only_metric(metrics, metric).select(*_POINT, "metric_value")
         self._threshold = threshold
-        self._points = BatchTable(store, f"{name}_points", _POINT_SCHEMA)
+        self._points = BatchTable(store, f"{name}_points", f"{_POINT_SCHEMA}, week bigint", ("week",))
         self._drops = BatchTable(store, name, _DROP_SCHEMA)
 
     def start(self, trigger: Trigger = None) -> StreamingQuery:
@@ -51,17 +56,28 @@ class MetricDrops:
         return self._drops.current(_POINT).where("fires").drop("fires")
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        self._points.write(batch, batch_id)
+        self._points.write(derive(batch, week=_week("run_ts")), batch_id)
         # Batches take turns between two tables of last points, so one that is replayed finds what it found before.
         store, tables = self._drops.store, [f"{self._drops.name}_last_{turn}" for turn in ("even", "odd")]
-        last = store.read_or_empty(tables[(batch_id - 1) % 2], f"{_POINT_SCHEMA}, batch_id bigint")
-        known = derive(batch, batch_id=f"{batch_id}L").unionByName(last)
-        store.write(first_per_group(known, SERIES, "run_ts DESC, batch_id"), tables[batch_id % 2], "overwrite")
-
-        is_late = f"min(IF(batch_id = {batch_id}, run_ts, NULL)) < max(IF(batch_id < {batch_id}, run_ts, NULL))"
-        late = Lookup(summarize(known, SERIES, is_late=is_late).where("is_late"), SERIES)
+        last = store.read_or_empty(tables[(batch_id - 1) % 2], _LAST_SCHEMA)
+        known = derive(batch, first_ts="run_ts", batch_id=f"{batch_id}L").unionByName(last)
+        latest = "max_by(struct(run_ts, metric_value, batch_id), struct(run_ts, -batch_id))"
+        ends = summarize(known, SERIES, latest=latest, first_ts="min(first_ts)")
+        store.write(ends.select(*SERIES, "first_ts", "latest.*"), tables[batch_id % 2], "overwrite")
+
+        is_new = f"batch_id = {batch_id}"
+        spans = summarize(
+            known,
+            SERIES,
+            first_new=f"min(run_ts) FILTER (WHERE {is_new})",
+            last_new=f"max(run_ts) FILTER (WHERE {is_new})",
+            first_old=f"min(first_ts) FILTER (WHERE NOT {is_new})",
+            last_old=f"max(run_ts) FILTER (WHERE NOT {is_new})",
+        )
+        weeks = {"low": f"min({_week('first_new')})", "high": f"max({_week('least(last_new, last_old)')})"}
+        late = Lookup(spans.where("first_new < last_old"), SERIES, **weeks)
         if late.row_count:
-            known = known.unionByName(late.join(self._points.read(), "left_semi"))
+            known = known.unionByName(self._stored_around(late, batch_id), allowMissingColumns=True)
         points = summarize(known, _POINT, metric_value="max(metric_value)", is_new=f"min(batch_id) = {batch_id}")
         pairs = derive(
             with_previous_point(points).where("is_new OR previous.is_new"),
@@ -76,6 +92,16 @@ class MetricDrops:
         )
         self._drops.write(revisions, batch_id)
 
+    def _stored_around(self, late: Lookup, batch_id: int) -> DataFrame:
+        """Whole weeks of the `late` series' stored points, which reach past the new ones wherever any point does."""
+        enclosed = "bool_or(run_ts <= greatest(first_new, first_old)) AND bool_or(run_ts >= least(last_new, last_old))"
+        for reach in _REACHES_IN_WEEKS:
+            weeks = f"week BETWEEN {late.measured['low'] - reach} AND {late.measured['high'] + reach}"
+            points = materialize(late.join(self._points.read().where(f"batch_id < {batch_id} AND {weeks}")))
+            if summarize(points, SERIES, enclosed=enclosed).where("enclosed").count() == late.row_count:
+                break
+        return points
+
 
 class RunAlerts:
     """Raises one alert per rule that failed in a finished run, whichever of ledger and verdicts comes first.
@@ -85,7 +111,8 @@ class RunAlerts:
     late by any time.
 
     Alerts are upserted, so if a run finishes a second time its stored alerts follow the later ledger row. They stay in
-    the partition of the batch that brought the run's first alert, so new runs leave earlier partitions alone.
+    the partition of their first batch and finishing day. The join also pairs each finish with its run's other ones, so
+    a batch only reads stored alerts for a run that finishes again, and only those of the days on which it did before.
     """
 
     def __init__(self, runs: DataFrame, verdicts: DataFrame, store: FileStore, name: str = "run_alerts") -> None:
@@ -93,18 +120,30 @@ class RunAlerts:
             "run_id", "dataset_name", "finished_at", "upper(status) AS run_status"
         )
         failures = verdicts.where(FAILED).select("run_id", "rule_id")
-        self._alerts = failures.dropDuplicates().join(finished.dropDuplicates(), "run_id")
-        schema = f"{self._alerts.schema.toDDL()}, batch_id bigint"
-        self._table = KeyedTable(store, name, schema, "run_id", "batch_id")
+        partners = failures.unionByName(finished.selectExpr("run_id", "finished_at AS other"), allowMissingColumns=True)
+        self._pairs = partners.dropDuplicates().join(finished.dropDuplicates(), "run_id")
+        schema = f"{self._pairs.drop('other').schema.toDDL()}, day_and_batch string"
+        self._table = KeyedTable(store, name, schema, "run_id", "day_and_batch")
 
     def start(self, trigger: Trigger = None) -> StreamingQuery:
-        return start_stream(self._alerts, self._upsert, self._table.store, self._table.name, trigger)
+        return start_stream(self._pairs, self._upsert, self._table.store, self._table.name, trigger)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+        return self._table.read().drop("day_and_batch")
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = materialize(derive(batch, batch_id=f"{batch_id}L"))
-        stored = Lookup(alerts.select("run_id").distinct(), ["run_id"]).join(self._table.read(), "left_semi")
-        merged = derive(alerts.unionByName(stored), batch_id="min(batch_id) OVER (PARTITION BY run_id)")
+        again = "other != finished_at"
+        pairs, found = materialize_measuring(batch, days=f"collect_set(IF({again}, string(date(other)), NULL))")
+        own_partition = f"concat(date(finished_at), '_{batch_id:012d}')"
+        alerts = derive(pairs.where("other IS NULL").drop("other"), day_and_batch=own_partition)
+        if found["days"]:
+            earlier = self._table.read().where(is_in("split_part(day_and_batch, '_', 1)", found["days"]))
+            refinished = Lookup(pairs.where(again).select("run_id").distinct(), ["run_id"])
+            alerts = alerts.unionByName(refinished.join(earlier, "left_semi"))
+        first_partition = "min_by(day_and_batch, right(day_and_batch, 12)) OVER (PARTITION BY run_id, rule_id)"
+        merged = derive(alerts, day_and_batch=first_partition)
         self._table.replace(first_per_group(merged, ["run_id", "rule_id"], "finished_at DESC"))
+
+
+def _week(time: str) -> str:
+    return f"unix_date(date({time})) DIV 7"

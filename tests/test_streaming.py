@@ -1,6 +1,6 @@
 """Each job is restarted for every delivery, and once made to replay a batch that it had already stored."""
 
-from contextlib import suppress
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tableaudit.rules import Rule
 from tableaudit.schemas import METRICS, RUNS, VERDICTS
 from tableaudit.session import settings
-from tableaudit.streaming import alerts, checks, io
+from tableaudit.streaming import alerts, checks, io, windows
 from tests.helpers import NAN, assert_rows, march
 
 
@@ -47,7 +47,7 @@ def catch_up_after_a_crash(job) -> None:
 
         return io.start_stream(stream, store_and_crash, *arguments)
 
-    with pytest.MonkeyPatch.context() as patch, suppress(StreamingQueryException):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(f"{type(job).__module__}.start_stream", start_crashing)
         catch_up(job)
     assert stored
@@ -132,6 +132,76 @@ def test_points_that_come_in_order_need_no_stored_history(landing, store, monkey
     assert_rows(job.read(), "previous_value, metric_value", (1.0, 0.5), (0.5, 0.25))
 
 
+def spoil(folder: str, pattern: str) -> list[Path]:
+    """Overwrite stored files with made-up junk, so that a job fails if it reads them."""
+    files = list(Path(folder).glob(pattern))
+    for file in files:
+        file.write_text("not Parquet")
+    return files
+
+
+def test_a_late_point_reads_only_as_many_weeks_as_it_takes_to_find_its_neighbours(landing, store):
+    def point(weeks: int, value: float) -> tuple:
+        return "A", "x", "Completeness", value, march(1) + timedelta(weeks=weeks)
+
+    stream, deliver = landing(METRICS)
+    job = alerts.MetricDrops(stream, store)
+    deliver(point(-1000, 1.0), point(-9, 1.0), point(1, 1.0), point(50, 1.0))
+    catch_up(job)
+    assert spoil(store.path("metric_drops_points"), "*/week=1???/*.parquet")
+    deliver(point(0, 0.5))
+    catch_up(job)
+    assert_rows(job.read(), "previous_ts, run_ts", (march(1) - timedelta(weeks=9), march(1)))
+
+
+def test_new_alerts_read_no_stored_ones(landing, store):
+    (runs, deliver_runs), (verdicts, deliver_verdicts) = landing(RUNS), landing(VERDICTS)
+    job = alerts.RunAlerts(runs, verdicts, store)
+    for day in (1, 2):
+        deliver_runs({"run_id": f"run{day}", "finished_at": march(day)})
+        deliver_verdicts({"run_id": f"run{day}", "rule_id": "r"})
+        catch_up(job)
+        assert len(spoil(store.path("run_alerts"), "*/*.parquet")) == day
+
+
+def test_a_window_gets_one_verdict_and_then_leaves_the_state(landing, store):
+    stream, deliver = landing("key int, kind string, event timestamp_ntz, arrival timestamp_ntz")
+    rules = [Rule("named", "COMPLETENESS", "kind", threshold=0.6), Rule("sign", "NON_NEGATIVE", "key")]
+    job = windows.WindowVerdicts(stream, rules, "event", "arrival", "key", store)
+    # The session's time zone has no such hour.
+    deliver(
+        *[(1, "a", march(9, 2, 30), march(9, 2, 30))] * 2,
+        (2, "from the future", march(30), march(9, 3)),
+        (3, "undated", None, march(9, 3)),
+    )
+    catch_up(job)
+    assert job.verdicts().count() == 0
+    deliver(
+        (6, None, march(9, 4), march(9, 4)),
+        (-4, None, march(9, 2), march(9, 4, 59)),
+        (5, "late", march(9, 2), march(9, 5)),
+    )
+    catch_up_after_a_crash(job)
+    first_hour = (march(9, 2), "named", 3, 2, "Success"), (march(9, 2), "sign", 3, 2, "Failure")
+    assert_rows(job.verdicts(), "window_start, rule_id, on_time_rows, distinct_keys, status", *first_hour)
+
+    deliver((7, "held back", march(9, 2), march(9, 3)), (None, "a", march(9, 4), march(9, 4)))
+    job.advance(march(10))
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_rows(
+        job.overview(),
+        "window_start, on_time_rows, late_rows, misdated_rows, distinct_keys, metric_value, status",
+        (march(9, 2), 3, 2, 0, 2, 2 / 3, "Failure"),
+        (march(9, 4), 2, 0, 0, 1, 0.5, "Failure"),
+        (march(30), 0, 0, 1, 0, None, "Skipped"),
+        (None, 0, 0, 1, 0, None, "Skipped"),
+    )
+    assert job.verdicts().count() == 4
+    assert_rows(job.diverted().where("kind = 'late'").select("row.*"), "key, kind", (5, "late"), (7, "held back"))
+
+
 def test_an_alert_waits_for_both_sides_and_follows_the_latest_finish(landing, store):
     def run(run_id: str, status: str, hour: int | None) -> dict:
         return {"run_id": run_id, "dataset_name": "A", "status": status, "finished_at": hour and march(1, hour)}
