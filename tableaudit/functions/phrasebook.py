@@ -12,6 +12,8 @@ _NUMBER = r"[+-]?(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?"
 _NAME = r"[\p{L}\p{N}_]++(?:[.-][\p{L}\p{N}_]++)*+"
 _NO_OBLIGATION = "(?:(?:must|should|shall|may|can|does|do|will) ?(?:not|never)|(?:must|should|ca|does|do|wo)n't|never)"
 _OBLIGATION = "(?:(?:must|should|shall|has to|have to|needs? to|(?:may|can) only)(?: always| only)?)"
+# Without 'one of', only capitals or quotes tell values from words such as 'empty or positive'.
+_CODE = r"""(?:(?!(?:null|missing|empty|blank)\b)(?-i:[A-Z][A-Z0-9_]*+)|'[^\s,']++'|"[^\s,"]++")"""
 
 # What a phrasing can pick out of a clause.
 _SLOTS = {
@@ -21,6 +23,9 @@ _SLOTS = {
     "threshold": f"({_NUMBER})",
     "percent": f"({_NUMBER}) ?(?:%|per ?cent)",
     "values": r"([^\s,]++(?:(?:,? or |, ?)[^\s,]++)*+)",
+    "missing_percent": f"({_NUMBER}) ?(?:%|per ?cent)",
+    "codes": rf"({_CODE}(?:, ?{_CODE})*,? or {_CODE})",
+    "positive": "(positive|(?:above|greater than|more than) (?:zero|0))",
     "parent": rf"({_NAME})",
 }
 # Words that mean the same in a phrasing.
@@ -48,13 +53,15 @@ PHRASINGS = {
         "{forbid} (?:an? )?(?:minus signs? in|negative (?:values|numbers) in|negative) {column}",
     ),
     "COMPLETENESS": (
-        "{column} (?:{not_be} {missing}|{be} (?:mandatory|required|{filled})|{never} (?:contain|have) nulls)",
+        "{column} (?:{not_be} {missing}|{be} (?:mandatory|required|{filled}|not {missing}))",
+        "{column} {never} (?:contain|have) nulls",
         "{forbid} (?:an? )?(?:(?:nulls|{missing} values) in|{missing}) {column}(?: at all)?",
         "{never} leave {column} {missing}",
         "(?:every|each|all) {rows} (?:needs?|{must} have) {column}",
         "keep {column} {filled} (?:at least )?{percent} of the time",
         "at least {percent} of (?:the |all )?{rows} (?:needs?|{must} have) {column}",
         "{column} {be} (?:at least )?{percent} {filled}",
+        "(?:at most|no more than|up to) {missing_percent} of {column} (?:may|can) be {missing}",
         "a few {missing} {column} are fine, down to a share of {threshold}",
     ),
     "UNIQUENESS": (
@@ -66,7 +73,7 @@ PHRASINGS = {
     "RANGE": ("{column} {be} (?:between {low} and {high})", "keep {column} between {low} and {high}"),
     "MAX_VALUE": (
         "(?:the (?:largest|highest) )?{column} (?:{not_be} {above}|{never} exceeds?) {high}",
-        "{column} {be} (?:at most|no {above}|<=) {high}",
+        "{column} (?:{be} (?:at most|no {above}|<=)|<=) {high}",
         "the (?:ceiling|maximum|upper limit) (?:for|of|on) {column} is {high}",
         "cap {column} at {high}",
         "cap {column}(?: at (?:what it is now|its current maximum))?",
@@ -74,6 +81,7 @@ PHRASINGS = {
     ),
     "MIN_VALUE": (
         "(?:the (?:smallest|lowest) )?{column} (?:{not_be} {below}|{be} (?:at least|no {below}|>=)) {low}",
+        "{column} (?:>= {low}|{be} {positive})",
         "the (?:floor|minimum|lower limit) (?:for|of|on) {column} is {low}",
         "(?:set|put) a (?:floor|minimum) of {low} (?:on|for|under) {column}",
         "(?:set|put) a (?:floor|minimum) (?:on|for|under) {column}",
@@ -81,6 +89,7 @@ PHRASINGS = {
     ),
     "DOMAIN": (
         "{column} {be} (?:one of|either):? {values}",
+        "{column} {be} {codes}",
         "(?:accept|allow) only {values} (?:in|for|as) {column}",
         "(?:limit|restrict) {column} to the (?:list|values) {values}",
     ),
@@ -90,17 +99,26 @@ PHRASINGS = {
 LIKE_EARLIER = "LIKE_EARLIER"
 _REFERRING_BACK = ("(?:check|treat|validate) {column} (?:like last time|as before|as usual|again)",)
 
-# An 'and' only starts a clause if a sentence follows it.
-_CLAUSE_BREAK = r"(?i)\s*[;\n]\s*|,?\s+and\s+(?=[^\s\d+-]\S*\s+\S+\s+\S)"
 _OPENING = r"(?:please|new rule|from now on|for the \S+ (?:audit|review)|(?:make sure|ensure|check that)(?: that)?)"
 _WARNING = r",? \(?(?:just warn|only warn|warn(?:ing)? only|as a warning)\)?"
+# Two properties may share a subject and a level.
+_PROPERTY = "(?:unique|distinct|positive|non-?negative|mandatory|required|{filled}|not {missing})".format(**_SYNONYMS)
+_TWO_PROPERTIES = rf"(?i)^(.+? {_SYNONYMS['be']}) ({_PROPERTY}) and ({_PROPERTY})((?:{_WARNING})?[.! ]*)$"
+# An 'and' only starts a clause if a sentence follows it.
+_CLAUSE_BREAK = rf"(?i)\s*[;\n]\s*|,?\s+and\s+(?!{_PROPERTY}{_WARNING})(?=[^\s\d+-]\S*\s+\S+\s+\S)"
 _AROUND_CLAUSE = rf"(?i)^(?:{_OPENING}[ ,:–-]+)*|(?:{_WARNING})?[.! ]*$"
 
 
 def clauses_of(request: str) -> str:
     """The clauses of a request, each of which asks for one rule."""
     parts = f"transform(split({request}, {literal(_CLAUSE_BREAK)}), part -> trim(regexp_replace(part, r'\\s+', ' ')))"
-    return f"array_remove({parts}, '')"
+    halves = f"split(regexp_replace(part, {literal(_TWO_PROPERTIES)}, {literal('$1 $2$4;$1 $3$4')}), ';')"
+    return f"array_remove(flatten(transform({parts}, part -> {halves})), '')"
+
+
+def forbids_blanks(clause: str) -> str:
+    """Whether a clause on completeness is about texts without content, and not only about nulls."""
+    return f"{clause} RLIKE {literal(r'(?i)(?<![^ ])(?:blank|empty)\b')}"
 
 
 def level_of(clause: str) -> str:

@@ -1,5 +1,6 @@
 """Turns plain-language requests into validated rules, a whole table of requests at a time."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from tableaudit.session import concurrently, materialize, materialize_measuring
 
 MAX_REFINEMENTS = 2
 EXAMPLES_PER_DATASET = 3
+NOT_BLANK = r"\S"
 
 RULE_COLUMNS = ["rule_type", "column_name", "level", "threshold", "min_value", "max_value", "allowed_values"]
 
@@ -80,18 +82,28 @@ class PhrasebookAuthor:
     the dataset's three latest examples among the log `entries` supply the rule that a clause refers back to, and they
     or else the profile supply a bound that it leaves open. A request is never its own example. The first draft takes
     a column only as it is spelled, and a refinement also takes the most similar one.
+
+    Completeness lets blank text pass. So a clause that forbids blanks in a text column also gives a pattern, after the
+    request's other rules. `types` (dataset_name, column_name, is_text) says which columns these are, or else the
+    profile does, to which any column that holds neither numbers nor truth values is text.
     """
 
-    def __init__(self, entries: DataFrame, metrics: DataFrame, columns: ColumnIndex) -> None:
+    def __init__(
+        self, entries: DataFrame, metrics: DataFrame, columns: ColumnIndex, types: DataFrame | None = None
+    ) -> None:
         # One example is spare, for the requests that are among the latest themselves.
         examples = recent_examples(entries, EXAMPLES_PER_DATASET + 1)
         rules = logged_rules(examples).join(examples.select("doc_id", "recency", "prompt"), "doc_id")
         listed = f"sort_array(collect_list(struct(recency, position, prompt, {', '.join(RULE_COLUMNS)})))"
+        is_text = "coalesce(minimum, maximum) IS NULL AND (n_boolean > n_string) IS NOT TRUE"
+        profiles = derive(wide_profiles(latest_profiles(metrics)), is_text=is_text)
+        if types is not None:
+            profiles = types.join(profiles.drop("is_text"), SERIES, "left")
         self._columns = columns
-        self._examples, self._extremes = concurrently(
+        self._examples, self._profiles = concurrently(
             entries.sparkSession,
             lambda: Lookup(summarize(rules, ["dataset_name"], examples=listed), ["dataset_name"]),
-            lambda: Lookup(wide_profiles(latest_profiles(metrics)).select(*SERIES, "minimum", "maximum"), SERIES),
+            lambda: Lookup(profiles.select(*SERIES, "minimum", "maximum", "is_text"), SERIES),
         )
 
     def __call__(self, requests: DataFrame, refinement: int) -> DataFrame:
@@ -104,8 +116,8 @@ class PhrasebookAuthor:
             WHEN is_misspelled AND (resolved_column IS NULL OR NOT {fits})
                 THEN format_string('Column %s does not exist.', column_name) END"""
         drafts = derive(resolved, doubt=doubt, column_name="coalesce(resolved_column, column_name)")
-        guided = self._with_open_bounds(self._with_earlier_rules(drafts))
-        return guided.select("doc_id", "position", "dataset_name", *RULE_COLUMNS, "params", "doubt")
+        guided = _with_blank_patterns(self._with_open_bounds(self._with_earlier_rules(drafts)))
+        return guided.select("doc_id", "position", "dataset_name", *RULE_COLUMNS, "pattern", "params", "doubt")
 
     def _with_earlier_rules(self, drafts: DataFrame) -> DataFrame:
         """Narrow `examples` to the rules on the draft's column. One that refers back becomes the latest of these."""
@@ -127,27 +139,43 @@ class PhrasebookAuthor:
             earlier = f"get(filter(examples, e -> e.rule_type = {rule_type}), 0).{name}"
             return f"IF(rule_type = {rule_type}, coalesce({name}, {earlier}, {finite_or_null(extreme)}), {name})"
 
-        profiled = self._extremes.join(drafts, "left")
+        profiled = self._profiles.join(drafts, "left")
         return derive(profiled, min_value=bound("min_value", "minimum"), max_value=bound("max_value", "maximum"))
 
 
+def _with_blank_patterns(drafts: DataFrame) -> DataFrame:
+    """A pattern holds for every row, so a request that allows some blanks is doubted."""
+    applies = f"rule_type = 'COMPLETENESS' AND is_text AND {phrasebook.forbids_blanks('clause')}"
+    doubled = derive(drafts, is_added=f"explode(IF({applies}, array(false, true), array(false)))")
+    return derive(
+        doubled,
+        position="IF(is_added, position + clause_count, position)",
+        rule_type="IF(is_added, 'PATTERN', rule_type)",
+        threshold="IF(is_added, NULL, threshold)",
+        pattern=f"IF(is_added, {literal(NOT_BLANK)}, NULL)",
+        doubt="coalesce(doubt, IF(is_added AND threshold < 1, 'No rule allows a share of blank texts.', NULL))",
+    )
+
+
 def _stated_rules(requests: DataFrame) -> DataFrame:
     """One row per clause, with what it says itself. Its `rule_type` is null if it isn't understood."""
-    clauses = requests.selectExpr("*", f"posexplode({phrasebook.clauses_of('prompt')}) AS (position, clause)")
+    split = derive(requests, clauses=phrasebook.clauses_of("prompt"))
+    clauses = split.selectExpr("*", "size(clauses) AS clause_count", "posexplode(clauses) AS (position, clause)")
     # As a generator, the reading is evaluated once instead of once per field.
     reading = f"transform(array({phrasebook.core_of('clause')}), core -> {phrasebook.reading_of('core')})"
     parent = """map(
         'referenced_table', split_part(said.parent, '.', 1),
         'referenced_column', coalesce(nullif(split_part(said.parent, '.', 2), ''), said.column))"""
-    share = "try_cast(concat(said.percent, 'e-2') AS double)"
+    percent = "coalesce(said.percent, string(100 - try_cast(said.missing_percent AS decimal(15, 6))))"
+    share = f"try_cast(concat({percent}, 'e-2') AS double)"
     return derive(
         clauses.selectExpr("*", f"explode({reading}) AS said"),
         rule_type="said.rule_type",
         column_name="said.column",
         level=phrasebook.level_of("clause"),
         threshold=f"coalesce({phrasebook.number_in('said.threshold')}, {share})",
-        min_value=phrasebook.number_in("said.low"),
+        min_value=f"IF(said.positive != '', {literal(math.ulp(0))}, {phrasebook.number_in('said.low')})",
         max_value=phrasebook.number_in("said.high"),
-        allowed_values=phrasebook.values_in("said.values"),
+        allowed_values=phrasebook.values_in("coalesce(said.values, said.codes)"),
         params=f"IF(said.parent IS NULL, NULL, {parent})",
     ).drop("said")

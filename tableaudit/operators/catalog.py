@@ -77,19 +77,19 @@ def search_by_terms(rules: DataFrame, rule_type: str, column: str, dataset: str)
 
 def audit_rules(rules: DataFrame, columns: ColumnIndex) -> DataFrame:
     """One row per stored rule and `problem` that keeps it from running."""
-    parameters = {
-        "allowed_values": f"nullif(array_size({json_list('allowed_values')}), 0)",
-        "referenced_table": f"{json_fields('params_json')}['referenced_table']",
-        "referenced_column": f"{json_fields('params_json')}['referenced_column']",
-    }
+    judged = with_problems(unpacked(rules), columns)
+    return judged.selectExpr("rule_id", "explode(problems) AS problem", "dataset_name", "rule_type", "column_name")
+
+
+def with_problems(candidates: DataFrame, columns: ColumnIndex) -> DataFrame:
+    """Add the `problems` that would keep each rule from running, in ascending order."""
+    kind = canonical_type("rule_type")
     problems = {
-        "unsupported_type": f"NOT {is_supported('kind')}",
-        "unknown_column": "kind != 'SIZE_GREATER_THAN' AND known_column IS NULL",
-        "missing_parameter": lacks_parameter("kind", parameters),
+        "missing_parameter": lacks_parameter(kind, _parameters(candidates)),
+        "unknown_column": f"{kind} IS DISTINCT FROM 'SIZE_GREATER_THAN' AND known_column IS NULL",
+        "unsupported_type": f"NOT {is_supported(kind)}",
     }
-    return derive(columns.find(rules), kind=canonical_type("rule_type")).selectExpr(
-        "rule_id", f"explode({labels_where(problems)}) AS problem", "dataset_name", "rule_type", "column_name"
-    )
+    return derive(columns.find(candidates), problems=labels_where(problems)).drop("column_key", "known_column")
 
 
 def review_rules(
@@ -98,19 +98,21 @@ def review_rules(
     """Heal the columns of rules in canonical form, and add `is_healed`, `is_invalid` and a `message` on both.
 
     A rule is invalid if its type is unsupported or its column can't be resolved. With `must_be_complete`, it is
-    also invalid without a column or a parameter that its type needs. Without `heal`, no column is substituted.
+    also invalid without a column or a parameter that its type needs, or with a parent column that isn't known.
+    Without `heal`, no column is substituted.
     """
     flaws = {
         f"NOT {is_supported('rule_type')}": "format_string('Rule type %s is not supported.', rule_type)",
         "is_misspelled AND resolved_column IS NULL": "format_string('Column %s does not exist.', column_name)",
     }
     if must_be_complete:
-        parameters = {"allowed_values": "nullif(array_size(allowed_values), 0)"}
-        parameters |= {name: _extra(candidates, name) for name in ("referenced_table", "referenced_column")}
         flaws["rule_type != 'SIZE_GREATER_THAN' AND nullif(column_name, '') IS NULL"] = "'No column is named.'"
-        flaws[lacks_parameter("rule_type", parameters)] = "'A parameter is missing.'"
+        flaws[lacks_parameter("rule_type", _parameters(candidates))] = "'A parameter is missing.'"
         flaws["rule_type = 'COMPLETENESS' AND threshold NOT BETWEEN 0 AND 1"] = "'The threshold is not a share.'"
         flaws["min_value > max_value"] = "'The range is empty.'"
+        unknown_parent = "format_string('The parent %s.%s does not exist.', parent.dataset_name, parent.column_name)"
+        flaws["rule_type = 'FOREIGN_KEY' AND parent.column_name IS NOT NULL AND NOT parent.is_known"] = unknown_parent
+        candidates = _with_parent(candidates, columns)
     healed = "is_misspelled AND resolved_column IS NOT NULL"
     notes = flaws | {healed: "format_string('Column %s was read as %s.', column_name, resolved_column)"}
     return derive(
@@ -119,7 +121,7 @@ def review_rules(
         is_healed=healed,
         is_invalid=f"{any_of(flaws)} IS TRUE",
         message=f"concat_ws(' ', {', '.join(f'IF({case}, {note}, NULL)' for case, note in notes.items())})",
-    ).drop("is_misspelled", "resolved_column", "similarity")
+    ).drop("is_misspelled", "resolved_column", "similarity", "parent")
 
 
 def missing_default_rulesets(datasets: DataFrame, rulesets: DataFrame, created_by: str, now: datetime) -> DataFrame:
@@ -205,6 +207,19 @@ def packed_parameters(candidates: DataFrame, /, **more: str) -> str:
     return f"to_json({first_by_key(entries)})"
 
 
+def _with_parent(candidates: DataFrame, columns: ColumnIndex) -> DataFrame:
+    table, column = (_extra(candidates, name) for name in ("referenced_table", "referenced_column"))
+    parents = candidates.selectExpr("struct(*) AS rule", f"upper({table}) AS dataset_name", f"{column} AS column_name")
+    parent = "struct(dataset_name, column_name, known_column IS NOT NULL AS is_known) AS parent"
+    return columns.find(parents).selectExpr("rule.*", parent)
+
+
+def _parameters(candidates: DataFrame) -> dict[str, str]:
+    """The SQL for those parameters that aren't just a column of their name."""
+    parent = {name: _extra(candidates, name) for name in ("referenced_table", "referenced_column")}
+    return {"allowed_values": "nullif(array_size(allowed_values), 0)", **parent}
+
+
 def _extra(candidates: DataFrame, name: str) -> str:
     return f"params[{literal(name)}]" if "params" in candidates.columns else "string(NULL)"
 

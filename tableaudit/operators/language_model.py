@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from tableaudit.functions.sql import literal
 from tableaudit.operators.authoring import RULE_COLUMNS, recent_examples
-from tableaudit.operators.catalog import packed_parameters, review_rules
+from tableaudit.operators.catalog import with_problems
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.metric_history import known_columns, latest_drops, latest_profiles, profile_documents
-from tableaudit.operators.ordering import first_per_group
-from tableaudit.operators.rule_documents import parse_replies, replied_rules
+from tableaudit.operators.ordering import first_per_group, top_per_group
+from tableaudit.operators.rule_documents import parse_calls, parse_replies, replied_rules, with_rule_fields
 from tableaudit.rules import RULE_TYPES
 from tableaudit.session import materialize
 
+FAILURES_PER_PROMPT = 30
+
+_SHOWN_OF_FAILURE = "rule_type, column_name, metric_name, metric_value"
+_SUGGESTION = ("dataset_name", "profile_ts", "failed_checks", "reply_id", "position")
+_PARENT = ("referenced_table", "referenced_column")
 _REPLY_FORMAT = (
     'Answer with one JSON object, {"rules": [...]}, and nothing else. A rule has the fields ruleType, column, level'
     " (ERROR or WARNING) and explanation, and where they apply threshold, minValue, maxValue, allowedValues and"
@@ -61,6 +66,10 @@ class LanguageModel:
         replies = spread.withColumn("reply", ask_all.asNondeterministic()("prompt"))
         return materialize(replies.selectExpr("* EXCEPT (prompt, reply)", "reply.*"))
 
+    def propose(self, prompts: DataFrame) -> DataFrame:
+        """Replace `prompt` by the `rules` of its answer, or by the `reason` why there are none."""
+        return derive(parse_calls(self.answer(prompts)), reply_id="bigint(NULL)")
+
 
 @dataclass(frozen=True)
 class RecordedCalls:
@@ -73,50 +82,49 @@ class RecordedCalls:
     calls: DataFrame
     live: LanguageModel | None = None
 
-    def answer(self, prompts: DataFrame) -> DataFrame:
-        """Like `LanguageModel.answer`. A reply with readable rules wins, then the primary model's, then the latest."""
-        answered = derive(self.calls, body="IF(error IS NULL, body, NULL)")
-        replies = parse_replies(derive(answered, reply="body")).withColumnRenamed("profile_ts", "run_ts")
-        snapshot = ["dataset_name", "run_ts"]
-        best = first_per_group(replies, snapshot, "rejection IS NULL DESC, model = 'primary' DESC, reply_id DESC")
-        found = materialize(prompts.join(best, snapshot, "left"))
-        error = "CASE WHEN reply_id IS NULL THEN 'no call was recorded' WHEN error = '' THEN 'the call failed' END"
-        columns = [*prompts.drop("prompt").columns, "reply AS body", f"coalesce({error}, error) AS error"]
+    def propose(self, prompts: DataFrame) -> DataFrame:
+        """Like `LanguageModel.propose`, with the `reply_id`. A usable call wins, then the primary, then the latest."""
+        snapshot = ["dataset_name", "profile_ts"]
+        relevant = parse_calls(self.calls.join(prompts, snapshot, "left_semi"))
+        best = first_per_group(relevant, snapshot, "reason IS NULL DESC, model <=> 'primary' DESC, reply_id DESC")
+        found = derive(
+            prompts.join(best.select(*snapshot, "reply_id", "reason", "rules"), snapshot, "left"),
+            reply_id="IF(reason IS NULL, reply_id, NULL)",
+            reason="IF(reply_id IS NULL, 'no call was recorded', reason)",
+        )
         if self.live is None:
-            return found.selectExpr(*columns)
-        usable = "(reply_id IS NOT NULL AND rejection IS NULL)"
-        asked = self.live.answer(found.where(f"NOT {usable}").select(prompts.columns))
-        return found.where(usable).selectExpr(*columns).unionByName(asked)
+            return found.drop("prompt")
+        found = materialize(found)
+        asked = self.live.propose(found.where("reply_id IS NULL").select(prompts.columns))
+        return found.where("reply_id IS NOT NULL").drop("prompt").unionByName(asked)
 
 
 def suggest_by_model(metrics: DataFrame, failures: DataFrame, model: LanguageModel | RecordedCalls) -> DataFrame:
     """Candidate rules for every profiled dataset, given its newest profile and its latest failed verdicts.
 
-    Each candidate is healed and validated; see `review_rules`. An unusable reply gives one invalid row.
+    One row per rule as the model wrote it, with the `problems` that would keep it from running. A dataset without a
+    usable reply has one row with the `reason`. Nothing is stored.
     """
     profiles = materialize(latest_profiles(metrics))
-    described = failures.select("dataset_name", "rule_type", "column_name", "metric_name", "metric_value").distinct()
-    failed = summarize(
-        described.selectExpr("dataset_name", "struct(* EXCEPT (dataset_name)) AS failure"),
-        ["dataset_name"],
-        failures="to_json(sort_array(collect_list(failure)))",
-    )
+    failures = materialize(failures.selectExpr("dataset_name", f"struct({_SHOWN_OF_FAILURE}) AS failure"))
+    shown = top_per_group(failures.distinct(), ["dataset_name"], "failure", FAILURES_PER_PROMPT, "rank")
+    listed = summarize(shown, ["dataset_name"], failures="to_json(sort_array(collect_list(failure)))")
+    failed = summarize(failures, ["dataset_name"], failed_checks="count(1)").join(listed, "dataset_name")
     prompt = _prompt(
         "Propose data-quality rules that this dataset should meet. Where a rule keeps failing, propose a better one.",
         Profile="document",
         Failures="failures",
     )
-    prompts = profile_documents(profiles).join(failed, "dataset_name", "left")
-    prompts = prompts.selectExpr("dataset_name AS doc_id", "dataset_name", "run_ts", f"{prompt} AS prompt")
-    parsed = parse_replies(model.answer(prompts))
-    unusable = parsed.where("rejection IS NOT NULL").selectExpr(
-        "dataset_name", "true AS is_invalid", "coalesce(error, rejection) AS message"
-    )
-    reviewed = review_rules(replied_rules(parsed), ColumnIndex(known_columns(profiles)), must_be_complete=True)
-    packed = derive(reviewed, pattern="coalesce(pattern, params['pattern'])", params_json=packed_parameters(reviewed))
-    return packed.unionByName(unusable, allowMissingColumns=True).select(
-        "dataset_name", "position", *RULE_COLUMNS, "pattern", "explanation", "params_json", "is_invalid", "message"
-    )
+    about = "dataset_name", "run_ts AS profile_ts", "coalesce(failed_checks, 0) AS failed_checks"
+    datasets = profile_documents(profiles).join(failed, "dataset_name", "left")
+    replies = model.propose(materialize(datasets.selectExpr("dataset_name AS doc_id", *about, f"{prompt} AS prompt")))
+    rules = with_rule_fields(replies.selectExpr("* EXCEPT (rules)", "posexplode_outer(rules) AS (position, rule)"))
+    return derive(
+        with_problems(rules, ColumnIndex(known_columns(profiles))),
+        pattern="coalesce(pattern, params['pattern'])",
+        **{name: f"params['{name}']" for name in _PARENT},
+        **{name: f"IF(reason IS NULL, {name}, NULL)" for name in ("level", "problems")},
+    ).select(*_SUGGESTION, *RULE_COLUMNS, "pattern", *_PARENT, "problems", "explanation", "reason")
 
 
 class ModelAuthor:

@@ -109,15 +109,22 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def replied_rules(parsed_replies: DataFrame) -> DataFrame:
-    """One row in canonical form per rule of the accepted replies, with any extra parameters in the map `params`."""
+    """One row in canonical form per rule of the accepted replies. A parent named beside `params` goes into them."""
     rules = parsed_replies.where("rejection IS NULL").selectExpr(
         "doc_id",
         "posexplode(rules) AS (position, rule)",
         "dataset_name",
         f"{default_ruleset_id('dataset_name')} AS ruleset_id",
     )
+    parent = "filter(map_entries(rule), field -> field.key IN ('referenced_table', 'referenced_column'))"
+    params = first_by_key(f"concat(coalesce(map_entries(params), array()), {parent})")
+    return derive(with_rule_fields(rules), params=params).drop("rule")
+
+
+def with_rule_fields(rules: DataFrame) -> DataFrame:
+    """Add the fields of a reply's map `rule` in canonical form, and its extra parameters as the map `params`."""
     return derive(
-        derive(rules, **{field: _spelled(field) for field in REPLY_SPELLINGS}, params=_extras()).drop("rule"),
+        derive(rules, **{field: _spelled(field) for field in REPLY_SPELLINGS}, params=_extras()),
         rule_type=canonical_type("rule_type"),
         level=canonical_level("level"),
         allowed_values=json_list("allowed_values"),
@@ -125,6 +132,17 @@ def replied_rules(parsed_replies: DataFrame) -> DataFrame:
     )
 
 
+def parse_calls(calls: DataFrame) -> DataFrame:
+    """Replace the `error` and `body` of calls to a model by their `rules`, or by the `reason` why there are none."""
+    reason = """CASE
+        WHEN error IS NOT NULL THEN coalesce(nullif(error, ''), 'the call failed')
+        WHEN value IS NULL THEN 'the reply holds no complete JSON object'
+        WHEN NOT fits OR exists(value.rules, rule -> rule IS NULL) THEN 'the rules are not a list of objects'
+        WHEN coalesce(array_size(value.rules), 0) = 0 THEN 'the reply has no rules' END"""
+    parsed = derive(_parsed(calls, outermost_braces("body"), REPLY_SCHEMA), reason=reason)
+    return derive(parsed, rules="IF(reason IS NULL, value.rules, NULL)").drop("error", "body", "value", "fits")
+
+
 def parse_configs(configs: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Each configuration's doc_id, default_severity, tables and rejection.
 
@@ -201,8 +219,7 @@ def _spelled(field: str) -> str:
 
 
 def _extras() -> str:
-    """The first object of extra parameters in the map `rule` that isn't empty, and a parent named beside it."""
+    """The extra parameters in the map `rule`, under the first spelling that isn't empty text or an empty object."""
     values = [f"rule[{literal(spelling)}]" for spelling in EXTRAS_SPELLINGS]
-    given = f"CASE {' '.join(f"WHEN {value} NOT IN ('', '{{}}') THEN {value}" for value in values)} END"
-    parent = "filter(map_entries(rule), field -> field.key IN ('referenced_table', 'referenced_column'))"
-    return first_by_key(f"concat(coalesce(map_entries({json_fields(given)}), array()), {parent})")
+    empty = literal(r"^(?:\{\s*\})?\z")
+    return json_fields(f"CASE {' '.join(f'WHEN {value} NOT RLIKE {empty} THEN {value}' for value in values)} END")

@@ -3,20 +3,17 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tableaudit.functions.sql import literal, quote
-from tableaudit.operators.frames import derive
+from tableaudit.functions.sql import let, literal, quote
+from tableaudit.operators.frames import derive, summarize, unused_name
+from tableaudit.operators.lookup import Lookup
+from tableaudit.session import materialize
 
-# Terms are hashed, so the model has the same size whatever the vocabulary.
-FEATURES = 2**14
 SMOOTHING = 0.1
-# Only the most frequent labels are learned, so that junk types in a log can't grow the model beyond 13 MB.
-MAX_LABELS = 100
 
+# Evidence is added up in whole numbers of this unit, so that no order of the terms can turn a tie.
+_UNITS = 2**30
 _WORD = r"[\p{L}\p{N}_]+|#|%"
 _NUMBER = r"\b[0-9]+(\.[0-9]+)?\b"
 
@@ -31,43 +28,46 @@ def labelled_requests(entries: DataFrame) -> DataFrame:
 class RuleTypeClassifier:
     """Naive Bayes over the words and word pairs of a request. Case and the values of numbers are ignored.
 
-    It is the complement variant (Rennie et al., ICML 2003), which holds up better where a type has few examples.
+    It is the complement variant (Rennie et al., ICML 2003), which holds up better where a type has few examples: a
+    term speaks for a label as far as it is rare under all other labels. The model is two tables, so it may have any
+    number of terms and labels. `terms` has the `gain` of each term for each label that it was seen with, and `labels`
+    has the `base` that any known term adds.
     """
 
-    labels: list[str]
-    model: NaiveBayesModel | None
+    terms: Lookup
+    labels: Lookup
 
     @classmethod
     def fit(cls, examples: DataFrame, text: str, label: str) -> Self:
-        counts = examples.selectExpr(f"{quote(label)} AS label").groupBy("label").count()
-        labels = sorted(row.label for row in counts.orderBy(F.desc("count"), "label").take(MAX_LABELS))
-        if len(labels) < 2:
-            return cls(labels, None)
-        indexed = derive(examples, _label=f"double(array_position({literal(labels)}, {quote(label)}) - 1)")
-        learner = NaiveBayes(
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_predicted",
-            probabilityCol="",
-            rawPredictionCol="",
-            smoothing=SMOOTHING,
-            modelType="complement",
-        )
-        return cls(labels, learner.fit(_with_features(indexed.where("_label >= 0"), text)))
+        sightings = examples.selectExpr(f"{quote(label)} AS label", f"explode({_terms(quote(text))}) AS term").dropna()
+        counts = materialize(summarize(sightings, ["term", "label"], own="count(1)"))
+        by_term = Lookup(summarize(counts, ["term"], seen="sum(own)"), ["term"], total="coalesce(sum(seen), 0)")
+        gain = f"bigint(ln((seen + {SMOOTHING}D) / (seen - own + {SMOOTHING}D)) * {_UNITS}) AS gain"
+        total = literal(by_term.measured["total"] + SMOOTHING * by_term.row_count)
+        bases = summarize(counts, ["label"], base=f"bigint(ln({total} - sum(own)) * {_UNITS})")
+        labels = Lookup(bases, ["label"], default="max(struct(base, label)).label")
+        return cls(Lookup(by_term.join(counts).selectExpr("term", "label", gain), ["term"]), labels)
 
     def predict(self, df: DataFrame, text: str, name: str) -> DataFrame:
-        """Add the most likely label for the column `text` as `name`. It is null if there were no examples."""
-        if self.model is None:
-            return derive(df, **{name: f"string(get({literal(self.labels)}, 0))"})
-        predicted = self.model.transform(_with_features(df, text))
-        return predicted.selectExpr(
-            *map(quote, df.columns), f"{literal(self.labels)}[int(_predicted)] AS {quote(name)}"
-        )
-
-
-def _with_features(df: DataFrame, text: str) -> DataFrame:
-    plain = f"regexp_replace(lower(upper(coalesce({quote(text)}, ''))), {literal(_NUMBER)}, '#')"
-    pairs = "transform(_words, (word, index) -> concat(word, ' ', coalesce(get(_words, index + 1), '')))"
-    words = derive(df, _words=f"regexp_extract_all({plain}, {literal(_WORD)}, 0)")
-    hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(derive(words, _terms=f"concat(_words, {pairs})"))
+        """Add the most likely label for the column `text` as `name`. It is null if there were no examples.
+
+        Of the labels that share no term with a text only the one with the greatest base can win, so only it is tried.
+        """
+        wording = unused_name("_wording", df)
+        rows = derive(df, **{wording: _terms(quote(text))}).drop(name)
+        texts = rows.selectExpr(f"{wording} AS wording").distinct()
+        met = materialize(self.terms.join(derive(texts, term="explode(wording)")))
+        default = derive(texts, label=f"string({literal(self.labels.measured['default'])})", gain="0L")
+        contenders = summarize(met.drop("term").unionByName(default), ["wording", "label"], gain="sum(gain)")
+        known = summarize(met, ["wording"], known="count(DISTINCT term)")
+        scored = self.labels.join(contenders).join(known, "wording", "left")
+        best = summarize(scored, ["wording"], label="max(struct(gain + base * coalesce(known, 0), label)).label")
+        return Lookup(best.toDF(wording, name), [wording]).join(rows, "left").drop(wording)
+
+
+def _terms(text: str) -> str:
+    """The distinct words and pairs of words. A text without words has one empty term."""
+    plain = f"regexp_replace(lower(upper(coalesce({text}, ''))), {literal(_NUMBER)}, '#')"
+    pairs = "transform(words, (word, index) -> concat(word, ' ', coalesce(get(words, index + 1), '')))"
+    terms = f"IF(size(words) = 0, array(''), array_union(words, {pairs}))"
+    return let(terms, words=f"regexp_extract_all({plain}, {literal(_WORD)}, 0)")

@@ -29,7 +29,9 @@ class LiveSchemas:
         if datasets:
             registered = registered.where(is_in("dataset_name", [dataset.name for dataset in datasets]))
         self._datasets = registered.select("dataset_name", "is_active").join(schemas, "dataset_name", "left")
-        names = schemas.selectExpr("dataset_name", "explode(all_columns) AS name")
+        names = schemas.selectExpr("*", "explode(all_columns) AS name")
+        holds_text = "array_contains(text_columns, name) AS is_text"
+        self.types = names.selectExpr("dataset_name", "name AS column_name", holds_text)
         keyed = derive(names, column_key="lower(name)")
         self.columns = ColumnIndex(summarize(keyed, ["dataset_name", "column_key"], known_column="min(name)"))
 

@@ -3,11 +3,14 @@
 from tableaudit.queries import insights_sql
 from tableaudit.queries.shared_sql import (
     KNOWN_COLUMNS,
+    REPLY_FIELDS,
     RULES_IN_FORCE,
     SUPPORTED_TYPES,
     canonical_level,
     canonical_type,
     cells,
+    first_spelled,
+    lacks_parameter,
 )
 
 _LISTED = "rule_id, r.dataset_name, rule_type, column_name, level, threshold, min_value, max_value, allowed_values"
@@ -44,14 +47,6 @@ def _similarities(rules: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY dataset_name, written ORDER BY similarity DESC, known_column) = 1)"""
 
 
-def _first_spelled(*spellings: str) -> str:
-    return f"coalesce({', '.join(f"nullif(nullif(rule ->> '{name}', ''), '[]')" for name in spellings)})"
-
-
-def _finite(text: str) -> str:
-    return f"if(isfinite(try_cast({text} AS DOUBLE)), try_cast({text} AS DOUBLE), NULL)"
-
-
 def _replied_rules(condition: str) -> str:
     return f"""
     WITH replies AS (
@@ -59,15 +54,7 @@ def _replied_rules(condition: str) -> str:
                try_cast(regexp_extract(body, '(?s)[{{].*[}}]') AS JSON) -> '$.rules[*]' AS rules
         FROM dq_rule_documents WHERE kind = 'reply' AND dataset_name IS NOT NULL AND {condition})
     SELECT doc_id, position, dataset_name, dataset_name || '__DEFAULT' AS ruleset_id,
-           {canonical_type(_first_spelled('ruleType', 'RULE_TYPE', 'type', 'rule_type'))} AS rule_type,
-           {_first_spelled('column', 'COLUMN_NAME', 'column_name')} AS column_name,
-           {canonical_level(_first_spelled('level', 'LEVEL'))} AS level,
-           {_finite(_first_spelled('threshold'))} AS threshold,
-           {_finite(_first_spelled('minValue', 'min_value', 'min', 'MIN_VALUE'))} AS min_value,
-           {_finite(_first_spelled('maxValue', 'max_value', 'max', 'MAX_VALUE'))} AS max_value,
-           try({_first_spelled('allowedValues', 'allowed_values', 'ALLOWED_VALUES')}::JSON::VARCHAR[])
-               AS allowed_values,
-           {_first_spelled('pattern')} AS pattern, {_first_spelled('explanation')} AS explanation
+           {REPLY_FIELDS}, {first_spelled('pattern')} AS pattern, {first_spelled('explanation')} AS explanation
     FROM (SELECT *, unnest(rules) AS rule, (generate_subscripts(rules, 1) - 1)::INT AS position FROM replies)
     QUALIFY bool_and(rule_type IS NOT NULL) OVER (PARTITION BY doc_id)"""
 
@@ -137,12 +124,7 @@ problems AS (
     WHERE kind != 'SIZE_GREATER_THAN'
     UNION ALL
     SELECT rule_id, 'missing_parameter' FROM typed
-    WHERE (kind = 'RANGE' AND coalesce(min_value, max_value) IS NULL)
-       OR (kind = 'MIN_VALUE' AND min_value IS NULL) OR (kind = 'MAX_VALUE' AND max_value IS NULL)
-       OR (kind IN ('GREATER_OR_EQUAL', 'LESS_OR_EQUAL', 'SIZE_GREATER_THAN') AND threshold IS NULL)
-       OR (kind = 'DOMAIN' AND coalesce(try(json_array_length(allowed_values)), 0) = 0)
-       OR (kind = 'FOREIGN_KEY'
-           AND try((params_json ->> 'referenced_table') || (params_json ->> 'referenced_column')) IS NULL))
+    WHERE {lacks_parameter('kind', 'try(json_array_length(allowed_values))', 'params_json')})
 SELECT rule_id, problem, dataset_name, rule_type, column_name FROM problems JOIN dq_rules USING (rule_id)"""
 
 RULES_HEAL_COLUMNS_SQL = f"""

@@ -14,6 +14,7 @@ from tableaudit.operators.run_history import latest_failures
 from tableaudit.queries.retail import FIRST_DAY, HOLDOUT_START, LAST_DAY, per_table, read, read_each
 from tableaudit.schemas import METRICS, MODEL_REPLIES, RULE_DOCUMENTS, RULES, RUNS, VERDICTS
 from tableaudit.session import materialize
+from tableaudit.sources.stores import scratch_store
 
 
 def suggest_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,12 +36,16 @@ def refine_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def suggest_rules_by_model(spark: SparkSession, sf_dir: str, model: LanguageModel | None = None) -> DataFrame:
-    """A language model's candidate rules for each dataset's newest profile, healed and validated.
+    """A language model's candidate rules for each dataset's newest profile, each with what would keep it from running.
 
-    Replies come from the recorded calls. Where there is no usable one, `model` is asked, or else a row says why not.
+    Replies come from the recorded calls. Where there is no usable one, `model` is asked, or else the dataset has a row
+    without a rule. The reasons for these rows go to a table of their own.
     """
     metrics, calls, runs, verdicts = read_each(spark, sf_dir, METRICS, MODEL_REPLIES, RUNS, VERDICTS)
-    return suggest_by_model(metrics, latest_failures(runs, verdicts), RecordedCalls(calls, model))
+    suggested = materialize(suggest_by_model(metrics, latest_failures(runs, verdicts), RecordedCalls(calls, model)))
+    unanswered = suggested.where("reason IS NOT NULL").select("dataset_name", "profile_ts", "reason")
+    scratch_store(spark, "suggestions").write(unanswered, "unanswered_datasets")
+    return suggested.drop("explanation", "reason")
 
 
 def suggest_range_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,5 +80,5 @@ def predict_rule_type(spark: SparkSession, sf_dir: str) -> DataFrame:
         requests.selectExpr("doc_id", "prompt", "actual_type", f"received_at < {literal(HOLDOUT_START)} AS is_earlier")
     )
     classifier = RuleTypeClassifier.fit(examples.where("is_earlier"), "prompt", "actual_type")
-    later = examples.where("NOT is_earlier" if classifier.labels else "false")
+    later = examples.where("NOT is_earlier" if classifier.labels.row_count else "false")
     return classifier.predict(later, "prompt", "predicted_type").select("doc_id", "actual_type", "predicted_type")

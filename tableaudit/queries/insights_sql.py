@@ -1,7 +1,18 @@
 """The suggestions and anomalies that have an exact answer, in DuckDB SQL. Levels and explanations are left out."""
 
 from tableaudit.queries.retail import FIRST_DAY, HOLDOUT_START, LAST_DAY
-from tableaudit.queries.shared_sql import FAILED, LATEST_RUNS, canonical_level, canonical_type, cells
+from tableaudit.queries.shared_sql import (
+    FAILED,
+    KNOWN_COLUMNS,
+    LATEST_RUNS,
+    REPLY_FIELDS,
+    SUPPORTED_TYPES,
+    canonical_level,
+    canonical_type,
+    cells,
+    first_spelled,
+    lacks_parameter,
+)
 
 
 def _proposals(source: str) -> str:
@@ -82,3 +93,32 @@ SELECT *, if(count(*) OVER week = 7, quantile_disc(row_count, 0.5) OVER week, NU
        CASE WHEN baseline IS NULL THEN 'no_baseline' WHEN row_count > 2 * baseline THEN 'spike'
             WHEN row_count < baseline / 2 THEN 'drop' ELSE 'normal' END AS verdict
 FROM counts WINDOW week AS (PARTITION BY channel ORDER BY sale_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"""
+
+_EXTRAS = ", ".join(f"nullif(nullif(rule ->> '{name}', ''), '{{}}')" for name in ("params_json", "params"))
+
+SUGGEST_RULES_BY_MODEL_SQL = f"""
+WITH {KNOWN_COLUMNS}, {LATEST_RUNS},
+failures AS (SELECT dataset_name FROM latest JOIN (SELECT * FROM dq_constraint_results WHERE {FAILED}) USING (run_id)),
+snapshots AS (
+    SELECT *, (SELECT count(*) FROM failures f WHERE f.dataset_name = s.dataset_name) AS failed_checks
+    FROM (SELECT DISTINCT dataset_name, run_ts AS profile_ts FROM newest) s),
+calls AS (
+    SELECT dataset_name, profile_ts, reply_id,
+           try_cast(regexp_extract(body, '(?s)[{{].*[}}]') AS JSON) -> '$.rules[*]' AS rules
+    FROM dq_model_replies WHERE error IS NULL AND list_distinct([json_type(r) FOR r IN rules]) = ['OBJECT']
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset_name, profile_ts ORDER BY model IS DISTINCT FROM 'primary', reply_id DESC) = 1),
+proposed AS (
+    SELECT dataset_name, profile_ts, reply_id, position, {REPLY_FIELDS},
+           try_cast(coalesce({_EXTRAS}) AS JSON) AS extras,
+           coalesce({first_spelled('pattern')}, extras ->> 'pattern') AS pattern,
+           extras ->> 'referenced_table' AS referenced_table, extras ->> 'referenced_column' AS referenced_column
+    FROM (SELECT *, unnest(rules) AS rule, (generate_subscripts(rules, 1) - 1)::INT AS position FROM calls)),
+audited AS (
+    SELECT p.* EXCLUDE (extras), [problem FOR problem IN [
+        if({lacks_parameter('rule_type', 'len(allowed_values)', 'extras')}, 'missing_parameter', NULL),
+        if(rule_type IS DISTINCT FROM 'SIZE_GREATER_THAN' AND name IS NULL, 'unknown_column', NULL),
+        if(rule_type IN {SUPPORTED_TYPES}, NULL, 'unsupported_type')] IF problem IS NOT NULL] AS problems
+    FROM proposed p LEFT JOIN (SELECT DISTINCT dataset_name, lower(known_column) AS name FROM known) k
+        ON k.dataset_name = p.dataset_name AND name = lower(column_name))
+SELECT * FROM snapshots LEFT JOIN audited USING (dataset_name, profile_ts)"""

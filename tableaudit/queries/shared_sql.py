@@ -21,6 +21,25 @@ def canonical_level(value: str) -> str:
     return f"CASE upper({value}) WHEN 'WARN' THEN 'WARNING' ELSE coalesce(upper({value}), 'ERROR') END"
 
 
+def first_spelled(*spellings: str) -> str:
+    return f"coalesce({', '.join(f"nullif(nullif(rule ->> '{name}', ''), '[]')" for name in spellings)})"
+
+
+def _finite(text: str) -> str:
+    return f"if(isfinite(try_cast({text} AS DOUBLE)), try_cast({text} AS DOUBLE), NULL)"
+
+
+# The fields of a reply's JSON `rule` in canonical form.
+REPLY_FIELDS = f"""
+    {canonical_type(first_spelled('ruleType', 'RULE_TYPE', 'type', 'rule_type'))} AS rule_type,
+    {first_spelled('column', 'COLUMN_NAME', 'column_name')} AS column_name,
+    {canonical_level(first_spelled('level', 'LEVEL'))} AS level,
+    {_finite(first_spelled('threshold'))} AS threshold,
+    {_finite(first_spelled('minValue', 'min_value', 'min', 'MIN_VALUE'))} AS min_value,
+    {_finite(first_spelled('maxValue', 'max_value', 'max', 'MAX_VALUE'))} AS max_value,
+    try({first_spelled('allowedValues', 'allowed_values', 'ALLOWED_VALUES')}::JSON::VARCHAR[]) AS allowed_values"""
+
+
 def cells(tables: Iterable[str] = DATA_TABLES) -> str:
     """`cells`: one row per value of the tables, as `text` and as `number`, with its row's number and sale day."""
     parts = (
@@ -64,6 +83,15 @@ RULES_IN_FORCE = f"""rules_in_force AS (
     ) USING (ruleset_id, dataset_name))"""
 
 
+def lacks_parameter(kind: str, listed_values: str, params: str) -> str:
+    return f"""(({kind} = 'RANGE' AND coalesce(min_value, max_value) IS NULL)
+        OR ({kind} = 'MIN_VALUE' AND min_value IS NULL) OR ({kind} = 'MAX_VALUE' AND max_value IS NULL)
+        OR ({kind} IN ('GREATER_OR_EQUAL', 'LESS_OR_EQUAL', 'SIZE_GREATER_THAN') AND threshold IS NULL)
+        OR ({kind} = 'DOMAIN' AND coalesce({listed_values}, 0) = 0)
+        OR ({kind} = 'FOREIGN_KEY'
+            AND try(({params} ->> 'referenced_table') || ({params} ->> 'referenced_column')) IS NULL))"""
+
+
 def judged_batches(first: date | None = None, last: date | None = None) -> str:
     """The rules in force applied value by value: to each sale day of a range, or else to whole tables.
 

@@ -2,8 +2,9 @@
 
 import json
 
-from tableaudit.operators.authoring import RULE_COLUMNS, PhrasebookAuthor, author_rules
+from tableaudit.operators.authoring import NOT_BLANK, RULE_COLUMNS, PhrasebookAuthor, author_rules
 from tableaudit.operators.catalog import review_rules
+from tableaudit.operators.checks import check_table
 from tableaudit.operators.column_matching import ColumnIndex
 from tableaudit.operators.language_model import LanguageModel, ModelAuthor, RecordedCalls, suggest_by_model
 from tableaudit.operators.metric_history import known_columns
@@ -12,7 +13,7 @@ from tableaudit.operators.rule_types import RuleTypeClassifier
 from tableaudit.queries.catalog import author_rules_from_text
 from tableaudit.queries.insights import predict_rule_type
 from tableaudit.queries.retail import read
-from tableaudit.rules import RULE_TYPES
+from tableaudit.rules import RULE_TYPES, Rule
 from tableaudit.schemas import METRICS, MODEL_REPLIES, RULE_DOCUMENTS
 from tests.helpers import assert_rows, march
 
@@ -54,12 +55,18 @@ def test_the_classifier_ignores_case_and_copes_with_few_labels(table):
         assert [row.guess for row in predicted.collect()] == expected
 
 
+def test_every_one_of_many_labels_can_be_predicted(table, either_join):
+    examples = table("text string, label string", *((f"please w{number}", f"type{number}") for number in range(120)))
+    predicted = RuleTypeClassifier.fit(examples, "text", "label").predict(examples, "text", "guess")
+    assert predicted.where("guess = label").count() == 120
+
+
 def test_most_later_requests_get_the_right_type(spark, sf_dir):
     assert predict_rule_type(spark, sf_dir).selectExpr("avg(int(actual_type = predicted_type))").first()[0] >= 0.85
 
 
 def authored(table, *prompts: str):
-    columns = ColumnIndex(known_columns(metrics(table)))
+    columns = ColumnIndex(known_columns(metrics(table).union(table(METRICS, ("PRICES", "amount", "", 1.0, march(1))))))
     requests = table(REQUESTS, *((number, "A", prompt) for number, prompt in enumerate(prompts)))
     author = PhrasebookAuthor(earlier_entries(table), metrics(table), columns)
     return author_rules(requests, author, columns, max_refinements=1)
@@ -98,6 +105,10 @@ def test_new_wording_gives_the_right_rule_or_a_reason(table):
         "net amount should be at least 99.9% complete": ("COMPLETENESS", 0.999, None, None),
         "there should be no duplicates in net amount": ("UNIQUENESS", None, None, None),
         "net amount cannot be negative": ("NON_NEGATIVE", None, None, None),
+        "net amount must be positive": ("MIN_VALUE", None, 5e-324, None),
+        "net amount >= 1": ("MIN_VALUE", None, 1.0, None),
+        "at most 5% of net amount may be null": ("COMPLETENESS", 0.95, None, None),
+        "net amount must not be blank": ("COMPLETENESS", None, None, None),
         "net amount must exist in prices.amount": ("FOREIGN_KEY", None, None, None),
     }
     refused = [
@@ -113,6 +124,10 @@ def test_new_wording_gives_the_right_rule_or_a_reason(table):
         "net amount must be between 10 and 1",
         "avg net amount must not exceed 10",
         "check net amount like last time",
+        "net amount must exist in nowhere",
+        "net amount must exist in prices.nothing",
+        "stage must be empty or short",
+        "stage must be NULL or NEW",
     ]
     rules = {row.doc_id: row for row in authored(table, *understood, *refused).collect()}
     for number, expected in enumerate(understood.values()):
@@ -123,6 +138,22 @@ def test_new_wording_gives_the_right_rule_or_a_reason(table):
     assert [(rule.outcome, bool(rule.message)) for rule in rules.values()] == [("rejected", True)] * len(refused)
 
 
+def test_one_sentence_may_give_two_rules(table):
+    requests = "stage must be NEW, 'open' or DONE", "stage must be unique and not null (just warn)"
+    rules = authored(table, *requests, "stage must not be blank", "at most 5% of stage may be blank")
+    assert_rows(
+        rules.where("outcome = 'accepted'"),
+        "doc_id, position, rule_type, level, allowed_values, pattern",
+        (0, 0, "DOMAIN", "ERROR", ["NEW", "open", "DONE"], None),
+        (1, 0, "UNIQUENESS", "WARNING", None, None),
+        (1, 1, "COMPLETENESS", "WARNING", None, None),
+        (2, 0, "COMPLETENESS", "ERROR", None, None),
+        (2, 1, "PATTERN", "ERROR", None, NOT_BLANK),
+    )
+    stages = table("stage string", ("NEW",), ("",), (" \t",))
+    assert_rows(check_table(stages, [Rule("filled", "PATTERN", "stage", pattern=NOT_BLANK)]), "offending_rows", (2,))
+
+
 def test_every_request_is_answered_and_accepted_rules_are_what_the_authors_wrote(spark, sf_dir):
     entries = log_entries(read(spark, sf_dir, RULE_DOCUMENTS))
     healed = review_rules(logged_rules(entries), ColumnIndex(known_columns(read(spark, sf_dir, METRICS))))
@@ -133,6 +164,8 @@ def test_every_request_is_answered_and_accepted_rules_are_what_the_authors_wrote
     def essence(rule) -> list:
         return [rule[name] if rule[name] not in ("", []) else None for name in RULE_COLUMNS]
 
+    # The log has no patterns, so it says nothing about the one that backs a completeness rule up against blanks.
+    drafted = [row for row in drafted if row.pattern != NOT_BLANK]
     # Some logged rules have a type that doesn't exist, and so are no answer to compare a valid rule with.
     pairs = [(row, written[row.doc_id, row.position]) for row in drafted if row.outcome == "accepted"]
     comparable = [essence(row) == essence(answer) for row, answer in pairs if answer.rule_type in RULE_TYPES]
@@ -161,22 +194,24 @@ def test_suggestions_fall_back_to_the_next_provider_and_are_validated(table):
         raise ConnectionError("down")
 
     def fallback(prompt: str) -> str:
-        if '"metric_value":0.5' not in prompt:
+        if prompt.count('"metric_value":0.5') != 30:
             raise TimeoutError("slow")
         rules = [{"type": "non_negative", "column": "net_amount"}, {"type": "range", "column": "stage"}]
-        return f"Sure! {json.dumps({'rules': rules})}"
+        return f"Sure! {json.dumps({'rules': [*rules, {'type': 'unique', 'column': 'STAGE'}, {}]})}"
 
     profiles = metrics(table).union(table(METRICS, ("B", "id", "Completeness", 1.0, march(1))))
     failures = table(
         "dataset_name string, rule_type string, column_name string, metric_name string, metric_value double",
-        ("A", "COMPLETENESS", "net amount", "Completeness", 0.5),
+        *(("A", "COMPLETENESS", f"column {number}", "Completeness", 0.5) for number in range(40)),
     )
     assert_rows(
         suggest_by_model(profiles, failures, LanguageModel([unreachable, fallback], tasks=2)),
-        "dataset_name, rule_type, is_invalid, message",
-        ("A", "NON_NEGATIVE", False, "Column net_amount was read as net amount."),
-        ("A", "RANGE", True, "A parameter is missing."),
-        ("B", None, True, "TimeoutError('slow')"),
+        "dataset_name, failed_checks, rule_type, problems, reason",
+        ("A", 40, "NON_NEGATIVE", ["unknown_column"], None),
+        ("A", 40, "RANGE", ["missing_parameter"], None),
+        ("A", 40, "UNIQUENESS", [], None),
+        ("A", 40, None, ["unknown_column", "unsupported_type"], None),
+        ("B", 0, None, None, "TimeoutError('slow')"),
     )
 
 
@@ -193,16 +228,18 @@ def test_a_model_is_only_asked_about_profiles_without_a_usable_recorded_reply(ta
         (4, "B", march(2), "primary", None, "Sorry, no."),
         (5, "C", march(2), "primary", "", reply("failed")),
         (6, "D", march(1), "primary", None, reply("stale")),
+        (7, "d", march(2), "primary", None, reply("of another dataset")),
+        *((8 + n, "A", march(2), "primary", None, f'{{"rules": [{r}]}}') for n, r in enumerate(("", "1", "null"))),
     )
     failures = table("dataset_name string, rule_type string, column_name string, metric_name string, metric_value int")
-    recorded = [("A", "primary", ""), ("B", "fallback", "")]
+    recorded = [("A", 1, "primary", None), ("B", 3, "fallback", None)]
     assert_rows(
         suggest_by_model(profiles, failures, RecordedCalls(calls)),
-        "dataset_name, pattern, message",
-        *[*recorded, ("C", None, "the call failed"), ("D", None, "no call was recorded")],
+        "dataset_name, reply_id, pattern, reason",
+        *[*recorded, ("C", None, None, "the call failed"), ("D", None, None, "no call was recorded")],
     )
     assert_rows(
         suggest_by_model(profiles, failures, RecordedCalls(calls, LanguageModel([lambda _: reply("live")], tasks=1))),
-        "dataset_name, pattern, message",
-        *[*recorded, ("C", "live", ""), ("D", "live", "")],
+        "dataset_name, reply_id, pattern, reason",
+        *[*recorded, ("C", None, "live", None), ("D", None, "live", None)],
     )
