@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 import os
+import re
 import sys
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -20,12 +21,21 @@ from tableaudit.functions.times import midnight, utc_now
 from tableaudit.operators.authoring import PhrasebookAuthor, author_rules
 from tableaudit.operators.checks import check_tables
 from tableaudit.operators.column_matching import ColumnIndex
+from tableaudit.operators.dependencies import MAX_COLUMNS, MAX_VIOLATION_SHARE, discover_dependencies
 from tableaudit.operators.frames import derive, local_table
+from tableaudit.operators.inclusions import find_inclusions, foreign_key_rules
 from tableaudit.operators.metric_history import known_columns
+from tableaudit.operators.patterns import learn_patterns, pattern_rules
+from tableaudit.operators.reconciliation import reconcile
+from tableaudit.operators.record_linkage import link_records
 from tableaudit.operators.rule_documents import log_entries
+from tableaudit.operators.run_history import overlapping_runs
+from tableaudit.operators.slices import TOP_SLICES
 from tableaudit.operators.suggestions import suggest_rules, suggested_proposals
 from tableaudit.plans import generation
 from tableaudit.plans.adhoc import QueryError, run_query
+from tableaudit.plans.drift import DriftMonitor
+from tableaudit.plans.explanation import explain_dataset
 from tableaudit.plans.loading import quarantine
 from tableaudit.plans.profiling import profile_datasets
 from tableaudit.plans.reporting import Reports
@@ -64,6 +74,9 @@ class Stores:
         registry = Registry(store(settings["catalog"]), connections)
         return cls(registry, History(store(settings["history"])), FileStore(spark, settings["output"]))
 
+    def table(self, dataset: str) -> DataFrame:
+        return self.registry.read(self.registry.get(dataset))
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if it broke down; failed checks are a result, not an error."""
@@ -130,7 +143,7 @@ def _quarantine(stores: Stores, options: argparse.Namespace) -> DataFrame:
 
 def _suggest(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Propose rules from what a dataset holds now."""
-    table = stores.registry.read(stores.registry.get(options.dataset))
+    table = stores.table(options.dataset)
     if not options.apply:
         return suggest_rules(table)
     catalog = RuleCatalog(stores.registry.catalog, options.author)
@@ -138,6 +151,59 @@ def _suggest(stores: Stores, options: argparse.Namespace) -> DataFrame:
     return catalog.try_out(catalog.adopt(proposals), {options.dataset: table})
 
 
+def _find_keys(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """List a dataset's minimal keys and functional dependencies, with their violations."""
+    return discover_dependencies(stores.table(options.dataset), options.violations, options.max_columns)
+
+
+def _find_references(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Propose foreign keys among the given datasets, or all active ones, from their values alone."""
+    registry = stores.registry
+    tables = {name: stores.table(name) for name in options.datasets} or registry.available(registry.active())
+    inclusions = find_inclusions(tables)
+    if options.apply:
+        RuleCatalog(registry.catalog, options.author).add_rules(foreign_key_rules(inclusions))
+    return inclusions.where("proposed")
+
+
+def _find_patterns(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Learn the usual shape of each text column of a dataset."""
+    patterns = derive(learn_patterns(stores.table(options.dataset)), table_name=literal(options.dataset))
+    if options.apply:
+        RuleCatalog(stores.registry.catalog, options.author).add_rules(pattern_rules(patterns))
+    return patterns
+
+
+def _find_duplicates(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Group a dataset's rows that describe the same thing in the given columns, despite typos and gaps."""
+    return link_records(stores.table(options.dataset), options.columns).records
+
+
+def _drift(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Summarise one load day of a dataset, or all new ones, and compare the columns with the week before."""
+    monitor = DriftMonitor(stores.output, f"{options.dataset.lower()}_drift", options.load_column, options.columns)
+    monitor.take_in(stores.table(options.dataset), options.day)
+    return monitor.report(options.day)
+
+
+def _explain(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """For each rule of a dataset, find the values of the given columns on which its offenders concentrate."""
+    return explain_dataset(stores.registry, options.dataset, options.columns, options.top, options.day)
+
+
+def _reconcile(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """List the keys, by the given columns, whose rows differ between a dataset and its replica."""
+    differences = reconcile(stores.table(options.dataset), stores.table(options.replica), options.columns)
+    if options.save_as:
+        stores.output.write(differences.rows, f"{options.save_as}_rows", "errorifexists")
+    return differences.keys
+
+
+def _overlaps(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """List the runs that worked on a dataset at the same time as another."""
+    return overlapping_runs(stores.history.read(RUNS)).where("overlap_count > 0")
+
+
 def _vet(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """List the catalog's rules that don't fit the present schema of their table."""
     rules = stores.registry.catalog.read(RULES).select("rule_id", "dataset_name", "rule_type", "column_name")
@@ -150,7 +216,7 @@ def _check(stores: Stores, options: argparse.Namespace) -> DataFrame:
     if not (isinstance(document, dict) and {"dataset", "constraints"} <= document.keys()):
         return run_rule_files(stores.registry, read_rule_file(stores.registry.spark, options.rules))
     rulesets = rules_from_constraints(document)
-    return check_tables({name: stores.registry.read(stores.registry.get(name)) for name in rulesets}, rulesets)
+    return check_tables({name: stores.table(name) for name in rulesets}, rulesets)
 
 
 def _apply_log(stores: Stores, options: argparse.Namespace) -> DataFrame:
@@ -168,12 +234,13 @@ def _save_replies(stores: Stores, options: argparse.Namespace) -> DataFrame:
 def _author(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Turn a plain-language request into rules that fit the dataset's present columns, or say why not."""
     catalog, metrics = stores.registry.catalog, stores.history.read(METRICS, options.dataset.upper())
-    columns = LiveSchemas(stores.registry, [stores.registry.get(options.dataset)]).columns
+    named = stores.registry.find(re.findall(r"[\w-]+", options.request))
+    schemas = LiveSchemas(stores.registry, [stores.registry.get(options.dataset), *named])
     request = {"doc_id": 0, "dataset_name": options.dataset.upper(), "prompt": options.request}
     rules = author_rules(
         local_table(catalog.spark, [request], "doc_id bigint, dataset_name string, prompt string"),
-        PhrasebookAuthor(log_entries(catalog.read(RULE_DOCUMENTS)), metrics, columns),
-        columns,
+        PhrasebookAuthor(log_entries(catalog.read(RULE_DOCUMENTS)), metrics, schemas.columns, schemas.types),
+        schemas.columns,
         max_refinements=1,
     )
     if options.apply:
@@ -233,6 +300,13 @@ def _parser() -> argparse.ArgumentParser:
         "request": {},
         "--apply": {"action": "store_true", "help": "add the valid rules to the catalog"},
         "--no-healing": {"action": "store_true", "help": "don't match unknown columns to similar ones"},
+        "columns": {"nargs": "+"},
+        "load_column": {},
+        "replica": {},
+        "--day": {"type": date.fromisoformat, "help": "the whole table by default"},
+        "--top": {"type": int, "default": TOP_SLICES},
+        "--violations": {"type": float, "default": MAX_VIOLATION_SHARE, "help": "the share of rows that may differ"},
+        "--max-columns": {"type": int, "default": MAX_COLUMNS},
         "sales": {"type": int},
         "--scale": {"type": int, "default": 1},
         "--seed": {"type": int, "default": 42},
@@ -249,6 +323,14 @@ def _parser() -> argparse.ArgumentParser:
         "report": (_report, "--dataset"),
         "quarantine": (_quarantine, "dataset", "--replace"),
         "suggest": (_suggest, "dataset", "--apply", "--author"),
+        "find-keys": (_find_keys, "dataset", "--violations", "--max-columns"),
+        "find-references": (_find_references, "datasets", "--apply", "--author"),
+        "find-patterns": (_find_patterns, "dataset", "--apply", "--author"),
+        "find-duplicates": (_find_duplicates, "dataset", "columns"),
+        "drift": (_drift, "dataset", "load_column", "columns", "--day"),
+        "explain": (_explain, "dataset", "columns", "--top", "--day"),
+        "reconcile": (_reconcile, "dataset", "replica", "columns"),
+        "overlaps": (_overlaps,),
         "vet": (_vet, "--no-healing"),
         "check": (_check, "rules"),
         "apply-log": (_apply_log, "--dry-run"),
