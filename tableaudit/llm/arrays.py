@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 # So much text at a time keeps a task's temporary arrays small, and mostly in the processor's cache.
 SLICE_BYTES = 2**20
 
+_ENTRIES_AT_ONCE = 2**17
 _BASE = 0x9E3779B97F4A7C15
 _LOW_POWERS = 4096
 _BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -83,6 +84,11 @@ def in_slices[T: (pa.Table, pa.RecordBatch)](rows: T, size: int = SLICE_BYTES) -
         yield rows.slice(start, end - start)
 
 
+def in_parts(count: int) -> Iterator[slice]:
+    """Slices of an array's entries, so that the temporary arrays for a very long text are no larger than usual."""
+    return (slice(first, first + _ENTRIES_AT_ONCE) for first in range(0, count, _ENTRIES_AT_ONCE))
+
+
 def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
@@ -134,12 +140,16 @@ def range_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     def mixed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         return _mix((onwards[places] & _BYTE_MASKS.take(remaining, mode="clip")) + remaining.view(np.uint64) * _BASE)
 
-    lengths = ends - starts
-    sums, long = mixed(starts, lengths), np.flatnonzero(lengths > 8)
-    counts = (lengths[long] - 1) // 8
-    places = np.repeat(starts[long], counts) + 8 * ranges(np.ones_like(counts), counts)
-    sums[long] += list_sums(mixed(places, np.repeat(ends[long], counts) - places), offsets_of(counts))
-    return (sums >> 1).view(np.int64)
+    keys = np.empty(len(starts), np.uint64)
+    for part in in_parts(len(starts)):
+        firsts, lengths = starts[part], ends[part] - starts[part]
+        sums, long = mixed(firsts, lengths), np.flatnonzero(lengths > 8)
+        counts = (lengths[long] - 1) // 8
+        shifts = 8 * ranges(np.ones_like(counts), counts)
+        rests = mixed(np.repeat(firsts[long], counts) + shifts, np.repeat(lengths[long], counts) - shifts)
+        sums[long] += list_sums(rests, offsets_of(counts))
+        keys[part] = sums >> 1
+    return keys.view(np.int64)
 
 
 def common_prefixes(symbols: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import base64
 import struct
 from array import array
 from collections.abc import Iterator, Mapping
-from itertools import filterfalse
+from itertools import batched, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, normalizers
 
-from tableaudit.llm.arrays import binary_array, in_slices, list_array, offsets_of, text_bytes
+from tableaudit.llm.arrays import SLICE_BYTES, binary_array, in_slices, list_array, offsets_of, text_bytes
 from tableaudit.llm.rows import with_arrow_column
 
 # How the published byte-level vocabularies split a text into pre-tokens, which no merge crosses.
@@ -27,6 +27,7 @@ _BYTE_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 # A task remembers the ids of about so many pre-tokens.
 _REMEMBERED = 400_000
 # No version of Unicode will ever assign this code point.
+_PRE_TOKENS_AT_ONCE = 2**17
 _NONCHARACTER = 0xFFFF
 
 
@@ -107,31 +108,41 @@ class _Encoder:
 
     def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The piece numbers of all texts, and their offsets."""
+        short = iter(self._joined(*self._split([text for text in texts if len(text) <= SLICE_BYTES])))
+        encoded = [next(short) if len(text) <= SLICE_BYTES else b"".join(self._in_parts(text)) for text in texts]
+        sizes = np.array(list(map(len, encoded))) // np.dtype(np.intc).itemsize
+        return np.frombuffer(b"".join(encoded), np.intc), offsets_of(sizes)
+
+    def _joined(self, split: list[list[str]], distinct: set[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED:
             self._known.clear()
-        split, distinct = self._split(texts)
         self._learn(list(distinct.difference(self._known)))
-        encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
-        sizes = np.array(list(map(len, encoded))) // np.dtype(np.intc).itemsize
-        return np.frombuffer(b"".join(encoded), np.intc), offsets_of(sizes)
+        return [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
 
-    def _split(self, texts: list[str]) -> tuple[list[list[str]], set[str]]:
-        """The pre-tokens of each text, and all distinct ones.
+    def _in_parts(self, text: str) -> Iterator[bytes]:
+        """A long text's pieces, without ever holding all its pre-tokens."""
+        for part in batched(self._pre_tokens(text, self._too_new(text)), _PRE_TOKENS_AT_ONCE):
+            yield from self._joined([part], set(part))
 
-        `regex` follows a later Unicode than tokenizers do. What their tables lack is masked while it looks for matches.
-        """
+    def _split(self, texts: list[str]) -> tuple[list[list[str]], set[str]]:
+        """The pre-tokens of each text, and all distinct ones."""
         split = list(map(self._pattern.findall, texts))
         distinct = set().union(*split)
-        alphabet = set("".join(filterfalse(str.isascii, distinct)))
-        if too_new := set(self._unassigned("".join(alphabet))):
-            masks = dict.fromkeys(map(ord, too_new), _NONCHARACTER)
+        if too_new := self._too_new("".join(filterfalse(str.isascii, distinct))):
             for index, text in enumerate(texts):
                 if not too_new.isdisjoint(text):
-                    matches = self._pattern.finditer(text.translate(masks))
-                    split[index] = [text[match.start() : match.end()] for match in matches]
+                    split[index] = list(self._pre_tokens(text, too_new))
                     distinct.update(split[index])
         return split, distinct
 
+    def _too_new(self, text: str) -> set[str]:
+        """`regex` follows a later Unicode than tokenizers do. These characters are those that their tables lack."""
+        return set(self._unassigned("".join(set(text))))
+
+    def _pre_tokens(self, text: str, masked: set[str]) -> Iterator[str]:
+        searched = text.translate(dict.fromkeys(map(ord, masked), _NONCHARACTER)) if masked else text
+        return (text[match.start() : match.end()] for match in self._pattern.finditer(searched))
+
     def _learn(self, pre_tokens: list[str]) -> None:
         """A pre-token that is in the vocabulary is one token, even if no sequence of merges leads to it."""
         letters = [_as_letters(pre_token.encode()) for pre_token in pre_tokens]

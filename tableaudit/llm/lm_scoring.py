@@ -1,7 +1,7 @@
 """Scoring documents by how well a context-tree model of the corpus compresses them, beside a unigram baseline."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +10,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tableaudit.llm.arrays import in_slices, is_white_space, list_sums, offsets_of, split_words, text_bytes
-from tableaudit.llm.blocks import PACKETS, Blocks, at_targets, corpus_totals, grouped, received, send, shard_of, summed
+from tableaudit.llm.blocks import (
+    PACKETS,
+    Blocks,
+    at_targets,
+    corpus_totals,
+    grouped,
+    labelled,
+    received,
+    send,
+    shard_of,
+    summed,
+)
 from tableaudit.llm.context_tree import MAX_DEPTH, SUBTREE_LEVELS, code_lengths
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.sources.scratch import Scratch, stored
@@ -20,6 +31,7 @@ DEPTH = 5
 # No UTF-8 text has this byte. It is the context before a text, and the symbol that ends it.
 _BOUNDARY = 0xFF
 _END_TOKEN = 0
+_KEYS_AT_ONCE = 5 * 2**18
 # Code lengths travel as whole numbers of this unit, so their sums don't depend on any order.
 _UNITS_PER_BIT = 2**24
 _SPREAD = 0x1E3779B97F4A7C15
@@ -51,8 +63,7 @@ def score_texts(docs: DataFrame, held_out: str = "false", depth: int = DEPTH) ->
 
     def ask(block: int, rows: pa.Table) -> pa.Table:
         def packets(is_gram: bool, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-            sent = send(block, shard_of(keys, shards), keys, counts)
-            return sent.append_column("is_gram", [np.full(len(sent), is_gram)])
+            return labelled(send(block, shard_of(keys, shards), keys, counts), is_gram=is_gram)
 
         return pa.concat_tables([packets(True, *_tally(rows, gram_keys)), packets(False, *_tally(rows, _token_keys))])
 
@@ -113,10 +124,9 @@ def _gram_costs(questions: DataFrame, depth: int, shards: int, scratch: Scratch)
 
 def _tally(rows: pa.Table, keys_of: Callable) -> tuple[np.ndarray, np.ndarray]:
     """A block's distinct keys in order, and how often each occurs in the rows that aren't held out."""
-    keys, counts = [], []
-    for part in in_slices(rows):
-        found, lengths = keys_of(part["text"])
-        held_out = np.repeat(part["held_out"].to_numpy(), lengths)
+    keys, counts, is_held_out = [], [], rows["held_out"].to_numpy()
+    for own_rows, found, lengths in _in_pieces(rows, keys_of):
+        held_out = np.repeat(is_held_out[own_rows], lengths)
         for weight, chosen in ((1, ~held_out), (0, held_out)):
             unique, times = np.unique(found[chosen], return_counts=True)
             keys.append(unique)
@@ -126,12 +136,25 @@ def _tally(rows: pa.Table, keys_of: Callable) -> tuple[np.ndarray, np.ndarray]:
 
 def _sums(rows: pa.Table, keys_of: Callable, *values: np.ndarray) -> list[np.ndarray]:
     """Per row, its number of keys, and the sum over them of each of `values`, which follow the block's `_tally`."""
-    places_of, results = _key_finder(_tally(rows, keys_of)[0]), []
-    for part in in_slices(rows):
-        found, lengths = keys_of(part["text"])
+    places_of, sizes = _key_finder(_tally(rows, keys_of)[0]), np.zeros(len(rows), np.int64)
+    sums = [np.zeros(len(rows), column.dtype) for column in values]
+    for own_rows, found, lengths in _in_pieces(rows, keys_of):
         places = places_of(found)
-        results.append([lengths, *(list_sums(column[places], offsets_of(lengths)) for column in values)])
-    return list(map(np.concatenate, zip(*results)))
+        sizes[own_rows] += lengths
+        for total, column in zip(sums, values):
+            total[own_rows] += list_sums(column[places], offsets_of(lengths))
+    return [sizes, *sums]
+
+
+def _in_pieces(rows: pa.Table, keys_of: Callable) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A bounded number of keys at a time, even within one text: their rows, the keys, and how many each row has."""
+    first_row = 0
+    for part in in_slices(rows):
+        keys_between, offsets = keys_of(part["text"])
+        for start in range(0, offsets[-1], _KEYS_AT_ONCE):
+            bounds = offsets.clip(start, start + _KEYS_AT_ONCE)
+            yield slice(first_row, first_row + len(part)), keys_between(start, bounds[-1]), np.diff(bounds)
+        first_row += len(part)
 
 
 def _key_finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -150,14 +173,15 @@ def _key_finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return places_of
 
 
-def _token_keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all tokens, and how many each text has."""
+def _token_keys(texts: pa.ChunkedArray) -> tuple[Callable[[int, int], np.ndarray], np.ndarray]:
+    """What gives the keys of any range of all tokens, and the texts' offsets among these."""
     words = split_words(pc.ascii_lower(texts))
-    return np.insert(words.keys, words.offsets[1:], _END_TOKEN), np.diff(words.offsets) + 1
+    keys = np.insert(words.keys, words.offsets[1:], _END_TOKEN)
+    return lambda start, end: keys[start:end], words.offsets + np.arange(len(words.offsets))
 
 
-def _gram_keys(texts: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all grams, and how many each text has."""
+def _gram_keys(texts: pa.ChunkedArray, depth: int) -> tuple[Callable[[int, int], np.ndarray], np.ndarray]:
+    """Like `_token_keys`, for grams."""
     boundary = bytes([_BOUNDARY])
     lowered = pc.ascii_lower(texts).cast(pa.binary())
     data, offsets = text_bytes(pc.binary_join_element_wise(boundary * depth, lowered, b" " + boundary, b""))
@@ -168,7 +192,14 @@ def _gram_keys(texts: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarr
     # Eight bytes from every position on, of which the key takes the first depth + 1.
     onwards = np.ndarray(len(data), "<i8", np.pad(data, (0, 7)), strides=1)
     across_texts = (offsets[1:, None] - np.arange(1, depth + 1)).ravel()
-    return np.delete(_key_of(onwards, depth), across_texts), np.diff(offsets) - depth
+    gram_offsets = offsets - depth * np.arange(len(offsets))
+
+    def keys_between(start: int, end: int) -> np.ndarray:
+        low, high = (gram + depth * (np.searchsorted(gram_offsets, gram, side="right") - 1) for gram in (start, end))
+        skipped = across_texts[(across_texts >= low) & (across_texts < high)]
+        return np.delete(_key_of(onwards[low:high], depth), skipped - low)
+
+    return keys_between, gram_offsets
 
 
 def _key_of(grams: np.ndarray, depth: int) -> np.ndarray:

@@ -9,6 +9,7 @@ it. So it is a run if the word before breaks it too.
 A text is only compared with itself, so the corpus is read once and nothing is shuffled. Words are compared exactly.
 """
 
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
@@ -87,7 +88,7 @@ def runs_of(symbols: np.ndarray, min_length: int, min_repeats: int) -> Iterator[
     firsts, seconds = _suffix_neighbours(symbols, lightest)
     weights = _edge_weights(symbols, firsts, seconds)
     order = np.argsort(-weights, kind="stable")[: np.count_nonzero(weights >= lightest)]
-    classes = _SuffixClasses()
+    classes = _SuffixClasses(len(symbols))
     for first, second, agreed in zip(*(memoryview(column[order]) for column in (firsts, seconds, weights))):
         for start, twin in classes.unite(first, second):
             period = twin - start
@@ -132,12 +133,12 @@ def _edge_weights(symbols: np.ndarray, firsts: np.ndarray, seconds: np.ndarray)
 class _SuffixClasses:
     """Union-find over positions. The smaller class moves into the larger, so a position moves O(log n) times."""
 
-    def __init__(self) -> None:
-        self._class_of: dict[int, _OrderedPositions] = {}
+    def __init__(self, positions: int) -> None:
+        self._class_of: list[_OrderedPositions | None] = [None] * positions
 
     def unite(self, first: int, second: int) -> list[tuple[int, int]]:
         """Merge two positions' classes. Returns the pairs, one from each class, that are now next to each other."""
-        small, large = (self._class_of.get(position) or _OrderedPositions(position) for position in (first, second))
+        small, large = (self._class_of[position] or _OrderedPositions(position) for position in (first, second))
         if small.size > large.size:
             small, large = large, small
         self._class_of[first] = self._class_of[second] = large
@@ -161,7 +162,7 @@ class _OrderedPositions:
     __slots__ = ("chunks", "size")
 
     def __init__(self, position: int) -> None:
-        self.chunks, self.size = [[position]], 1
+        self.chunks, self.size = [array("q", [position])], 1
 
     def add(self, position: int) -> tuple[int | None, int | None]:
         """Insert a position, and return those before and after it."""

@@ -11,12 +11,11 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from tableaudit.llm.arrays import Fingerprints, binary_array, offsets_of, text_bytes
+from tableaudit.llm.arrays import Fingerprints, binary_array, in_parts, offsets_of, text_bytes
 
 STRETCHES = "target int, n_phrases bigint, data binary, starts binary, origins binary"
 
 _SEED_BYTES = 4
-_PHRASES_AT_ONCE = 2**17
 _LEADING_BYTES = np.array([2**64 - 256 ** (8 - count) for count in range(9)], np.uint64)
 
 
@@ -41,11 +40,6 @@ def phrase_prints(data: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]
     return starts, keys
 
 
-def in_parts(count: int) -> Iterator[slice]:
-    """A run of one byte has an anchor at every position, so phrases are handled a bounded number at a time."""
-    return (slice(first, first + _PHRASES_AT_ONCE) for first in range(0, count, _PHRASES_AT_ONCE))
-
-
 class Stretches(NamedTuple):
     """The parts of a block's texts that may repeat: where each `starts` in `data`, and its `origin` in the block.
 

@@ -17,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tableaudit.llm.arrays import RangeMinima, common_prefixes, run_starts, scramble, text_bytes
+from tableaudit.llm.arrays import SLICE_BYTES, RangeMinima, common_prefixes, in_parts, run_starts, scramble, text_bytes
 from tableaudit.llm.blocks import PACKETS, at_targets, labelled, received, send, shard_of
-from tableaudit.llm.phrases import Stretches, in_parts, phrase_words
+from tableaudit.llm.phrases import Stretches, phrase_words
 from tableaudit.llm.suffix_array import PIECE_SIZE, PLACE_BITS, SuffixSorter
 from tableaudit.operators.frames import derive, summarize, union_all
 from tableaudit.operators.lookup import Lookup
@@ -80,8 +80,8 @@ def _measured(pairs: DataFrame, stretches: DataFrame, blocks: int, scratch: Scra
 
     def excerpts(_: int, rows: pa.Table) -> Iterator[pa.Table]:
         text, asked = Stretches.from_row(rows), rows.filter(pc.field("own").is_valid())
-        data = text.data.tobytes()
-        for part in asked.select(["own", "twin", "agreed", "width", "start"]).to_batches(2**14):
+        data, at_once = text.data.tobytes(), max(8 * SLICE_BYTES // asked["width"][0].as_py(), 1)
+        for part in asked.select(["own", "twin", "agreed", "width", "start"]).to_batches(at_once):
             starts = part["start"].to_numpy()
             ends = starts + np.minimum(text.around(starts)[1], part["width"].to_numpy())
             cuts = pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())

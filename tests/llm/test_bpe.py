@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 from tableaudit.llm.bpe import SPLIT_PATTERN, decode, encode, serialise_model
 from tableaudit.llm.queries import read_vocabulary
 from tests.helpers import assert_rows, physical_plan
-from tests.llm.corpus import ODD_ROWS, keeps_other_columns
+from tests.llm.corpus import LONG, ODD_ROWS, keeps_other_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -18,6 +18,7 @@ def test_awkward_texts_match_tiktoken_and_come_back(documents):
     pieces = [*"aae \t\n\r\x00\x1c\x85\u00a0▁\u3000'1٣é日🙂ﬁ!", "  ", "'ll", "<|endoftext|>", "<unk>", " the"]
     texts = {number: "".join(chance.choices(pieces, k=number % 40)) for number in range(500)}
     texts |= {-1: "a" * 5001, -2: " " * 300 + "x", -3: "\n".join(token.decode(errors="ignore") for token in ranks)}
+    texts[-4] = f"{LONG}{''.join(texts.values())} a\U00011DB0b"
     plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = encode(documents(texts), ranks)
     assert dict(encoded.collect()) == {number: plain.encode_ordinary(text) for number, text in texts.items()}

@@ -1,13 +1,14 @@
 import pytest
 
-from tableaudit.llm.lm_scoring import score_texts
+from tableaudit.llm.lm_scoring import DEPTH, score_texts
 from tests.helpers import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import ODD_ROWS, THUE_MORSE, prose
 
 
-@pytest.mark.parametrize("depth", [3, 6])
-def test_scores_are_those_of_the_weighted_tree(documents, depth):
+@pytest.mark.parametrize("depth", [3, DEPTH, 6])
+def test_scores_are_those_of_the_weighted_tree(documents, monkeypatch, depth):
+    monkeypatch.setattr("tableaudit.llm.lm_scoring._KEYS_AT_ONCE", 151)
     texts = {seed: prose(seed, 30, vocabulary=40) for seed in range(12)}
     texts |= {12: "a " * 700, 13: None, 14: "  Größe\t\tÄB \n", 15: "quite unseen 🙂"}
     training = [text for doc_id, text in texts.items() if doc_id % 4 != 3]
@@ -22,6 +23,11 @@ def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(documents):
     assert_rows(scored, columns, (3, 0, 0, 11, 8.0), (1, 0, 0, 1, 8.0))
 
 
+def test_a_word_that_a_polynomial_hash_takes_for_a_known_one_is_unknown(documents):
+    scored = score_texts(documents(dict(enumerate(THUE_MORSE))), held_out="doc_id = 1")
+    assert_rows(scored, "doc_id, n_known", (0, 2), (1, 1))
+
+
 def test_every_odd_row_is_learned_from_and_scored(odd_docs, no_docs):
     texts = {doc_id: text for doc_id, text, *_ in ODD_ROWS}
     expected = brute_force.unigram_scores(texts, [text for doc_id, text, *_ in ODD_ROWS if doc_id != -7])
