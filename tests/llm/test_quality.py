@@ -2,6 +2,7 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tableaudit.llm.quality import STEPS, calibrate, judge_quality, log_binomial_tail, measure_texts
@@ -60,6 +61,29 @@ def test_learned_cutoffs_reject_unlabelled_junk(table):
     assert_rows(judge_quality(docs, labels), "doc_id, base_failed, kept", *((n, False, n % 5 > 0) for n in range(400)))
 
 
+def test_verdicts_match_plain_arithmetic_and_a_tie_with_the_cutoff_passes(table):
+    # Good texts have up to 63 words, but in one language some have more. Bad ones have more.
+    sizes = {n: 64 if n % 3 == 0 else 70 + n % 37 if n % 20 == 1 else 24 + n % 40 for n in range(1500)}
+    docs = table("doc_id bigint, text string, lang int", *((n, prose(n, size), n % 2) for n, size in sizes.items()))
+    labels = table(LABELS, *((n, int(n % 3 > 0)) for n in sizes))
+    rules, cutoff = {"length": "0.5D + (n_words - 63) / 512"}, Fraction(1, 2)
+    assert calibrate(measure_texts(docs), labels, rules=rules).cutoffs == {"length": cutoff}
+
+    def passes(doc_id: int, step: int) -> bool:
+        return Fraction(sizes[doc_id] + 193, 512) <= 1 - (1 - cutoff) * step / STEPS
+
+    def strictness(lang: int) -> int:
+        good = [n for n in sizes if n % 2 == lang and n % 3 and brute_force.spark_hash("proposal", np.int64(n)) % 4]
+        losses = {step: sum(not passes(n, step) for n in good) for step in range(STEPS + 1)}
+        return max(step for step, lost in losses.items() if binomial_tail(lost, len(good), "0.05") <= 0.05 / 2)
+
+    steps = [strictness(0), strictness(1)]
+    assert steps[1] < steps[0] == STEPS
+    tie = table("doc_id bigint, text string, lang int", (-1, prose(0, 63), 0))
+    expected = [(n, steps[n % 2], passes(n, steps[n % 2])) for n in sizes] + [(-1, STEPS, True)]
+    assert_rows(judge_quality(docs.union(tie), labels, rules=rules), "doc_id, strictness, kept", *expected)
+
+
 def test_with_odd_rows_and_few_labels_only_the_base_rules_apply(table, odd_docs, no_docs):
     labels = table(LABELS, (4, 1), (4, 0), (5, None), (None, 0), (6, 0), (99, 1))
     assert_rows(

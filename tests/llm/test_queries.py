@@ -11,6 +11,7 @@ from tableaudit.llm import queries, queries_sql
 from tableaudit.llm.bpe import SPLIT_PATTERN
 from tests.helpers import assert_rows
 from tests.llm import brute_force
+from tests.llm.corpus import prose
 
 
 def fold(doc_id: int, folds: int) -> int:
@@ -44,6 +45,24 @@ def test_exact_copies_match_brute_force(spark, sf_dir, sample_texts):
     assert_rows(found, ",".join(found.columns), *brute_force.exact_copies(sample_texts))
 
 
+def test_shared_lines_match_brute_force(spark, sf_dir, sample_texts):
+    cleaned = brute_force.without_shared_lines(sample_texts)
+    expected = [(doc_id, *counts, brute_force.sha256(text)) for doc_id, (text, *counts) in cleaned.items()]
+    assert_rows(queries.line_dedup(spark, sf_dir), "doc_id, n_lines, n_dropped, kept_sha256", *expected)
+
+
+def test_fifty_repeated_words_are_reported_even_if_too_short_to_be_removed(spark, documents, store):
+    passages = {1: prose(-1, 51), 2: prose(-1, 51), 3: prose(-2, 45), 4: prose(-2, 45), 5: ""}
+    texts = {own: f"{prose(10 + own, 60)}{own} {passage} {own}" for own, passage in passages.items()}
+    store.write(documents(texts), "documents")
+    assert_rows(
+        queries.substring_dedup(spark, store.folder),
+        "n_removed, longest_repeat, most_repeated_words, repeats_passage",
+        *[(0, 256, 51, True), (0, 226, 45, False)] * 2,
+        (0, 0, 0, False),
+    )
+
+
 def test_the_mix_has_the_counts_and_the_order_that_its_seed_gives(spark, sf_dir, sample_texts):
     rows = queries.source_mix(spark, sf_dir).collect()
     assert all(row.text == sample_texts[row.doc_id] for row in rows)
