@@ -1,5 +1,6 @@
 """The discoveries in DuckDB SQL, by trying every candidate. Patterns and sketched distances are left open."""
 
+from tableaudit.plans.generation import TABLE_KEYS
 from tableaudit.queries.discovery import SALE_ATTRIBUTES, WATCHED_COLUMNS
 from tableaudit.queries.shared_sql import cells, judged_batches
 
@@ -37,6 +38,13 @@ WHERE NOT EXISTS (
     WHERE s.table_name = h.table_name AND list_has_all(h.columns, s.columns)
       AND if(s.dependent IS NOT DISTINCT FROM h.dependent, s.columns != h.columns, s.dependent IS NULL))"""
 
+LIST_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {key} AS key FROM (SELECT DISTINCT * FROM {table})
+    QUALIFY row_number() OVER (PARTITION BY {key}) > 1"""
+    for table, key in TABLE_KEYS.items()
+)
+
 DISCOVER_FOREIGN_KEYS_SQL = f"""
 WITH {cells()},
 counted AS (
