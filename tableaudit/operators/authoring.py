@@ -81,7 +81,8 @@ class PhrasebookAuthor:
     Each clause of a request gives one rule, if it is one of the `phrasebook`'s sentences. From the first draft on,
     the dataset's three latest examples among the log `entries` supply the rule that a clause refers back to, and they
     or else the profile supply a bound that it leaves open. A request is never its own example. The first draft takes
-    a column only as it is spelled, and a refinement also takes the most similar one.
+    columns only as they are spelled. A refinement also takes the most similar one, and does the same for the column
+    of a parent that the feedback faults.
 
     Completeness lets blank text pass. So a clause that forbids blanks in a text column also gives a pattern, after the
     request's other rules. `types` (dataset_name, column_name, is_text) says which columns these are, or else the
@@ -107,7 +108,8 @@ class PhrasebookAuthor:
         )
 
     def __call__(self, requests: DataFrame, refinement: int) -> DataFrame:
-        resolved = self._columns.resolve(materialize(_stated_rules(requests)), heal=refinement > 0)
+        stated = materialize(_stated_rules(requests))
+        resolved = self._columns.resolve(self._with_healed_parents(stated) if refinement else stated, refinement > 0)
         # Words beyond those of the column, as in 'average total_amount', are no misspelling.
         letters = (f"translate(lower({name}), ' _.', '')" for name in ("column_name", "resolved_column"))
         fits = f"(NOT contains(column_name, ' ') OR levenshtein({', '.join(letters)}) <= 1)"
@@ -119,6 +121,18 @@ class PhrasebookAuthor:
         guided = _with_blank_patterns(self._with_open_bounds(self._with_earlier_rules(drafts)))
         return guided.select("doc_id", "position", "dataset_name", *RULE_COLUMNS, "pattern", "params", "doubt")
 
+    def _with_healed_parents(self, drafts: DataFrame) -> DataFrame:
+        earlier = "from_json(feedback, 'array<struct<position: int, message: string>>')"
+        is_faulted = f"exists({earlier}, rule -> rule.position = position AND contains(rule.message, 'The parent '))"
+        parents = drafts.selectExpr(
+            "struct(*) AS draft",
+            "upper(params['referenced_table']) AS dataset_name",
+            f"IF({is_faulted}, params['referenced_column'], NULL) AS column_name",
+        )
+        healed = "transform_values(params, (key, value) -> IF(key = 'referenced_column', nvl(found, value), value))"
+        found = self._columns.resolve(parents).selectExpr("draft.*", "resolved_column AS found")
+        return derive(found, params=healed).drop("found")
+
     def _with_earlier_rules(self, drafts: DataFrame) -> DataFrame:
         """Narrow `examples` to the rules on the draft's column. One that refers back becomes the latest of these."""
         others = "filter(examples, e -> NOT e.prompt <=> prompt)"

@@ -110,6 +110,7 @@ def test_new_wording_gives_the_right_rule_or_a_reason(table):
         "at most 5% of net amount may be null": ("COMPLETENESS", 0.95, None, None),
         "net amount must not be blank": ("COMPLETENESS", None, None, None),
         "net amount must exist in prices.amount": ("FOREIGN_KEY", None, None, None),
+        "net amount refers to prices.amout": ("FOREIGN_KEY", None, None, None),
     }
     refused = [
         "for 2025 cap net amount at 200",
