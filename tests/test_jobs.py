@@ -9,12 +9,14 @@ import yaml
 
 from tableaudit import cli
 from tableaudit.functions.times import utc_now
+from tableaudit.operators.bloom import LARGE_PARENT_SETTING
 from tableaudit.plans.loading import quarantine
 from tableaudit.plans.profiling import profile_datasets
 from tableaudit.plans.sweep import sweep
 from tableaudit.plans.validation import Validation, validate_datasets
 from tableaudit.plans.vetting import LiveSchemas
 from tableaudit.schemas import BAD_ROWS, DATASETS, METRICS, RULE_DOCUMENTS, RULES, RULESETS, RUNS, VERDICTS
+from tableaudit.session import settings
 from tableaudit.sources.history import History, Run
 from tableaudit.sources.registry import Registry
 from tableaudit.sources.stores import FileStore
@@ -309,6 +311,32 @@ def test_the_command_line_drafts_rules_for_a_dataset_without_a_profile(command,
     assert_rows(store.read("drafted"), "column_name, max_value, outcome", ("amount", 1000.0, "accepted"))
 
 
+@pytest.mark.parametrize(
+    "arguments, columns, expected",
+    [
+        ("find-keys orders --max-columns 1 --violations 0.2", "kind, determinant, violations", ("key", ["id"], 1)),
+        ("find-references shops keyless", "table_name, referenced_table", ("keyless", "shops")),
+        ("drift orders at amount --day 2025-03-01", "load_day, value_count", (FIRST, 4)),
+        ("explain orders shop at --top 1", "rule_id, conditions", ("amount", ["shop is null"])),
+        ("reconcile shops empty id", "id, difference", (1, "lost")),
+    ],
+    ids=["find-keys", "find-references", "drift", "explain", "reconcile"],
+)
+def test_the_command_line_examines_datasets(command, store, arguments, columns, expected):
+    assert command("--save-as", "found", *arguments.split()) == 0
+    assert expected in store.read("found").select(columns.split(", ")).collect()
+
+
+def test_a_validation_gives_the_same_outcome_with_its_parents_pruned(spark, registry, store):
+    def outcome() -> tuple:
+        run = Validation(registry, History(store), registry.get("orders")).run(FIRST)
+        return run.status, run.failed_checks, run.failed_rows
+
+    plain = outcome()
+    with settings(spark, {LARGE_PARENT_SETTING: "0"}):
+        assert outcome() == plain
+
+
 def test_a_validation_scans_its_batch_four_times_or_five_without_broadcasts(spark, registry, store, either_join):
     scanned = spark.sparkContext.accumulator(0)
 

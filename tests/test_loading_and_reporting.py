@@ -129,7 +129,12 @@ def test_every_page_accounts_for_all_failures_of_its_run(spark, sf_dir):
     assert shown == {row["run_id"]: row["failed_checks"] for row in duckdb_rows(sf_dir, PUBLISH_QUALITY_REPORT_SQL)}
 
 
-def test_a_stored_page_is_replaced_whole_and_never_leaves_its_folder(spark, table, tmp_path):
+@pytest.mark.parametrize("by_tasks", [True, False], ids=["written by tasks", "through staging"])
+def test_a_stored_page_is_replaced_whole_and_never_leaves_its_folder(spark, table, tmp_path, monkeypatch, by_tasks):
+    if by_tasks:
+        monkeypatch.delattr(PageFolder, "_write_through_staging")
+    else:
+        monkeypatch.setattr("tableaudit.sources.page_folder._ARROW_SCHEMES", {})
     folder = PageFolder(spark, str(tmp_path / "pages"))
     assert folder.read().count() == 0
     folder.write(table("dataset_name string, page string", ("_A", "long first é"), ("_a", "other"), ("../B", "odd")))
