@@ -121,7 +121,7 @@ def _compared(pairs: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
         conditions = (
             f"{a} = {b}",
             f"levenshtein({a}, {b}, 2) BETWEEN 1 AND (greatest(length({a}), length({b})) + 8) DIV 12",
-            f"array_contains(b.cells, {a}) OR array_contains(a.cells, {b})",
+            f"array_contains(b.cells, {a}) AND array_contains(a.cells, {b})",
             f"{a} != {b}",
         )
         branches = (f"WHEN {condition} THEN {number}" for number, condition in enumerate(conditions))

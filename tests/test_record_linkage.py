@@ -12,11 +12,15 @@ COMPARED = ["given.name", "cells", "phone", "town", "id"]
 
 
 def people() -> list[tuple]:
-    """A third live in one town and a fifth have a placeholder for a phone. Half are entered again, with a fault."""
+    """A third live in one town and a fifth have a placeholder for a phone. Half are entered again, with a fault.
+
+    Some have another person's given name as their family name, which is no swap.
+    """
     chance, rows = random.Random(0), []
     for person in range(900):
         given, family, mail = ("".join(chance.choices(string.ascii_lowercase, k=length)) for length in (6, 8, 14))
         phone, town = chance.randrange(10**9) * (person % 10 > 1), f"town {chance.randrange(40) * (person % 3 > 0)}"
+        family = rows[-1][1] if person % 6 == 5 else family
         rows.append((person, given, family, phone, town, mail))
         faults = [
             (family, given, phone, None, mail),
