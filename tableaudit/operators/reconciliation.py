@@ -85,12 +85,12 @@ def rows_in_differing_ranges(both: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A sum that overflows is null, and its range is taken to differ.
     parts = "1", "shiftright(digest, 32)", "shiftright(shiftleft(digest, 32), 32)"
     agrees = " AND ".join(f"try_sum(sign * {part}) <=> 0" for part in parts)
-    spread = "max(place) / 2 - min(place) / 2"
+    spread = "shiftright(max(place), 1) - shiftright(min(place), 1)"
 
     size, half_width = summarize(rows, size="count(1)", spread=spread).first()
     while size:
         cuts = min(max(math.ceil(math.log2(size / LEAF_ROWS)), 4), _FAN_OUT_BITS)
-        rows = derive(rows, range=f"shiftright(place, {max(int(2 * half_width).bit_length() - 1 - cuts, 0)})")
+        rows = derive(rows, range=f"shiftright(place, {max(half_width.bit_length() - cuts, 0)})")
         ranges = summarize(rows, ["range"], agrees=agrees, size="count(1)", spread=spread).where("NOT agrees")
         differing = Lookup(ranges, ["range"], size="avg(IF(spread > 0, size, 0))", spread="max(spread)")
         rows = differing.join(rows, "left_semi", key_sizes=differing.table.select("range", "size"))
