@@ -46,6 +46,8 @@ _USUAL_LENGTH_SHARE = 0.97
 _WEIGHED_VALUES = 100
 _BITS_PER_CHARACTER = 8
 _BITS_PER_LENGTH = 4
+# What one value can save at most. Otherwise a few very long ones would pay for an alternative.
+_MOST_BITS_SAVED = 64
 
 
 class _Run(NamedTuple):
@@ -164,7 +166,8 @@ def _induce(shapes: Sequence[_Shape], min_coverage: float) -> str:
     for shape in shapes:
         fitting = (option for option in _ways_to_admit(chosen, shape) if len(_pattern(option)) <= MAX_PATTERN_LENGTH)
         best = min(fitting, key=bits)
-        as_outliers = _BITS_PER_CHARACTER * (shape.values + sum(run.characters for run in shape.runs))
+        spelled_out = _BITS_PER_CHARACTER * (shape.values + sum(run.characters for run in shape.runs))
+        as_outliers = min(spelled_out, shape.bits + _MOST_BITS_SAVED * shape.values)
         if sum(own.fitting for own in chosen) < min_coverage * total or bits(best) < bits(chosen) + as_outliers:
             chosen = best
     return _pattern(chosen)

@@ -21,7 +21,7 @@ def test_usual_shapes_are_kept_and_rare_ones_left_out(table):
     def row(number: int) -> tuple:
         word = "".join(chance.choices(string.ascii_lowercase, k=chance.randrange(3, 9)))
         if number % 100 == 0:
-            return "n/a", "", "1", "", None, number
+            return "n/a " * 999, "", "1", "", None, number
         phone = f"({number % 900 + 100}) {number:04d}" if number % 3 else f"+{number * 7919}"
         return phone, f"{word}[{number:05d}]", f"{number:06d}", "", None, number
 
