@@ -5,22 +5,38 @@ values are counted before they are shuffled. Values that the same columns hold a
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from tableaudit.functions.fields import is_integer, is_text
-from tableaudit.functions.sql import literal, quote
+from tableaudit.functions.sql import any_of, literal, quote
 from tableaudit.operators.frames import derive, local_table, summarize, union_all
 from tableaudit.rules import Rule
 from tableaudit.session import materialize
 
 MIN_SHARE = 0.9
+MAX_KEY_COLUMNS = 3
 
 _CELLS = "column int, number bigint, text string"
 # Texts of this length or more are shuffled as their SHA-256 digest, which no shorter text can equal.
 _DIGEST_LENGTH = 64
+_COMPOSITES = (
+    "table_name string, columns array<string>, referenced_table string, referenced_columns array<string>, "
+    "shared_values bigint, orphan_rows bigint, containment double, coverage double, distinctness double, "
+    "proposed boolean"
+)
+
+
+class _Reference(NamedTuple):
+    """Each of the sorted `pairs` is a column of the child and the column of the parent that it refers to."""
+
+    child: str
+    parent: str
+    pairs: tuple[tuple[str, str], ...]
 
 
 def find_inclusions(tables: Mapping[str, DataFrame], min_share: float = MIN_SHARE) -> DataFrame:
@@ -70,6 +86,26 @@ def find_inclusions(tables: Mapping[str, DataFrame], min_share: float = MIN_SHAR
     return materialize(derive(measured.where("table_name != referenced_table"), proposed=proposed))
 
 
+def find_composite_inclusions(
+    tables: Mapping[str, DataFrame], min_share: float = MIN_SHARE, max_columns: int = MAX_KEY_COLUMNS
+) -> DataFrame:
+    """Two to `max_columns` `columns` of a table whose values occur together in the `referenced_columns` of another.
+
+    Each column can have a parent while their combination has none. The figures are those of `find_inclusions`, over
+    the rows without a null in the columns. A reference is listed if its `containment`, and that of every part of it,
+    reaches `min_share`. So each level's candidates follow from the level below (De Marchi, Lopes and Petit, 2002),
+    and a level scans each table once. Only figures per candidate are collected.
+    """
+    singles = find_inclusions(tables, min_share).where(f"containment >= {literal(float(min_share))}")
+    holding = {_Reference(child, parent, ((column, key),)) for child, column, parent, key, *_ in singles.collect()}
+    findings = []
+    for _ in range(1, max_columns):
+        measured = _measure_together(tables, _extensions(holding), min_share)
+        holding = {each for each, figures in measured.items() if figures["containment"] >= min_share}
+        findings += (measured[each] for each in sorted(holding))
+    return local_table(singles.sparkSession, findings, _COMPOSITES)
+
+
 def foreign_key_rules(inclusions: DataFrame) -> dict[str, list[Rule]]:
     """The proposed pairs as rules, by the table that they check."""
     rulesets = defaultdict(list)
@@ -79,6 +115,45 @@ def foreign_key_rules(inclusions: DataFrame) -> dict[str, list[Rule]]:
     return dict(rulesets)
 
 
+def _extensions(holding: set[_Reference]) -> set[_Reference]:
+    """The references of one more pair, with no column twice on either side, whose parts are all `holding`."""
+    endings = defaultdict(list)
+    for each in sorted(holding):
+        endings[each._replace(pairs=each.pairs[:-1])].append(each.pairs[-1])
+    longer = (
+        stem._replace(pairs=(*stem.pairs, first, second))
+        for stem, lasts in endings.items()
+        for first, second in combinations(lasts, 2)
+        if first[0] != second[0] and first[1] != second[1]
+    )
+
+    def parts(whole: _Reference) -> Iterable[_Reference]:
+        return (whole._replace(pairs=some) for some in combinations(whole.pairs, len(whole.pairs) - 1))
+
+    return {each for each in longer if holding.issuperset(parts(each))}
+
+
+def _measure_together(
+    tables: Mapping[str, DataFrame], candidates: set[_Reference], min_share: float
+) -> dict[_Reference, dict]:
+    """The _COMPOSITES of the candidates that share any value. Each side becomes one text column, named by a number."""
+    if not candidates:
+        return {}
+    sides = sorted({side for each in candidates for side in zip((each.child, each.parent), zip(*each.pairs))})
+    projections = defaultdict(list)
+    for number, (name, columns) in enumerate(sides):
+        has_null = any_of(f"{quote(column)} IS NULL" for column in columns)
+        together = f"to_json(array({', '.join(f'string({quote(column)})' for column in columns)}))"
+        projections[name].append(f"IF({has_null}, NULL, {together}) AS `{number}`")
+    combined = {name: tables[name].selectExpr(*own) for name, own in projections.items()}
+    measured = {}
+    for row in find_inclusions(combined, min_share).collect():
+        (child, columns), (parent, keys) = sides[int(row.column_name)], sides[int(row.referenced_column)]
+        if (reference := _Reference(child, parent, tuple(zip(columns, keys)))) in candidates:
+            measured[reference] = row.asDict() | {"columns": columns, "referenced_columns": keys}
+    return measured
+
+
 def _cells(tables: Mapping[str, DataFrame], fields: list[tuple[str, StructField]]) -> DataFrame:
     """Every value that isn't null, with the place of its column in `fields`."""
     by_table = defaultdict(list)

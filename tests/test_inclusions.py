@@ -1,5 +1,8 @@
+import random
+from itertools import combinations, permutations
+
 from tableaudit.operators.checks import check_table
-from tableaudit.operators.inclusions import find_inclusions, foreign_key_rules
+from tableaudit.operators.inclusions import find_composite_inclusions, find_inclusions, foreign_key_rules
 from tableaudit.plans.rule_intake import RuleCatalog
 from tableaudit.queries.retail import data_tables
 from tableaudit.rules import Rule
@@ -38,3 +41,39 @@ def test_the_keys_of_the_star_are_found_and_run_from_the_catalog(spark, sf_dir,
     for verdict in check_table(tables["fact_sales"], rules, tables).collect():
         nulls = tables["fact_sales"].where(f"{verdict.column_name} IS NULL").count()
         assert verdict.offending_rows == orphans[verdict.column_name] + nulls > nulls
+
+
+def test_composite_references_match_trying_every_mapping(table):
+    chance = random.Random(0)
+    stock = [(shop, item, (shop + item) % 7) for shop in range(7) for item in range(7) if chance.random() < 0.4]
+    sold = [chance.choice(stock)[::-1] for _ in range(200)] + [(0, 9, 1), (None, 1, 1), (3, None, None)]
+    rows, names = {"stock": stock, "sold": sold, "unsold": []}, ["0", "a.b", "column"]
+
+    def figures(child: str, parent: str, pairs: tuple) -> tuple[int, float]:
+        known = {tuple(row[key] for _, key in pairs) for row in rows[parent]}
+        values = [tuple(row[column] for column, _ in pairs) for row in rows[child]]
+        found = [value in known for value in values if None not in value]
+        return found.count(False), found.count(True) / max(len(found), 1)
+
+    expected = []
+    for child, parent in permutations(rows, 2):
+        for columns in (*combinations(range(3), 2), (0, 1, 2)):
+            for keys in permutations(range(3), len(columns)):
+                pairs = tuple(zip(columns, keys))
+                parts = (part for size in (1, 2, 3) for part in combinations(pairs, size))
+                if all(figures(child, parent, part)[1] >= 0.9 for part in parts):
+                    spelled = ([names[place] for place in side] for side in (columns, keys))
+                    expected.append((child, *spelled, *figures(child, parent, pairs)))
+    assert ("sold", names, names[::-1], 1, 200 / 201) in expected
+    tables = {name: table("`0` int, `a.b` bigint, column int", *own) for name, own in rows.items()}
+    found = find_composite_inclusions(tables)
+    assert_rows(found, "table_name, columns, referenced_columns, orphan_rows, containment", *expected)
+
+
+def test_columns_that_each_have_a_parent_need_not_have_one_together(table):
+    tables = {
+        "child": table("a string, b string", ("x,", "y"), ("x", ",y")),
+        "parent": table("a string, b string", ("x,", ",y"), ("x", "y")),
+    }
+    assert find_inclusions(tables).where("proposed").count() == 4
+    assert find_composite_inclusions(tables).collect() == []
