@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tableaudit.functions.json_text import field_as_written
 from tableaudit.functions.rule_fields import canonical_level
 from tableaudit.functions.sql import literal
+from tableaudit.operators.as_of import as_of_join
 from tableaudit.operators.catalog import matching_datasets
 from tableaudit.operators.frames import derive, summarize
 from tableaudit.operators.intervals import with_overlaps
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.offenders import SAMPLE_SIZE
 from tableaudit.operators.ordering import first_per_group, over_earlier_rows, top_per_group, top_rows
+from tableaudit.schemas import WHOLE_TABLE
 
 # Any verdict but an exact 'Success' has failed, a null one too.
 FAILED = "status IS DISTINCT FROM 'Success'"
@@ -47,6 +49,20 @@ def overlapping_runs(runs: DataFrame, timeout: timedelta = JOB_TIMEOUT) -> DataF
     return found.withColumnRenamed("longest_key", "longest_run_id")
 
 
+def runs_with_profiles(runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Each validation run with the last size profiled for its dataset by its start: `profiled_rows` at `profile_ts`.
+
+    Both are null if the dataset hadn't been profiled yet.
+    """
+    validations = run_states(runs).where("run_type = 'VALIDATION'")
+    validations = validations.select("run_id", "dataset_name", "started_at", "total_rows")
+    sizes = metrics.where(f"column_name = {literal(WHOLE_TABLE)} AND metric_name = 'Size'")
+    sizes = sizes.select("dataset_name", "run_ts", "metric_value")
+    return as_of_join(validations, sizes, ["dataset_name"], "started_at", "run_ts", "size").selectExpr(
+        *validations.columns, "size.run_ts AS profile_ts", "size.metric_value AS profiled_rows"
+    )
+
+
 def newest_per_dataset(states: DataFrame) -> DataFrame:
     return first_per_group(states, ["dataset_name"], _NEWEST_FIRST)
 

@@ -42,6 +42,11 @@ def overlapping_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_history.overlapping_runs(read(spark, sf_dir, RUNS))
 
 
+def runs_with_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each validation run beside its dataset's newest profile at the time, which exposes runs on stale profiles."""
+    return run_history.runs_with_profiles(*read_each(spark, sf_dir, RUNS, METRICS))
+
+
 def run_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each dataset's runs by type and current status, which exposes runs that never finished."""
     return run_history.status_counts(read(spark, sf_dir, RUNS))

@@ -136,3 +136,10 @@ pairs AS (
 SELECT spans.*, count(other) AS overlap_count, first(other ORDER BY shared DESC, other) AS longest_run_id,
        max(shared) AS longest_overlap_us
 FROM spans LEFT JOIN pairs USING (run_id) GROUP BY ALL"""
+
+RUNS_WITH_PROFILES_SQL = f"""
+WITH {RUN_STATES},
+sizes AS (SELECT * FROM dq_profiling_metrics WHERE column_name = '*' AND metric_name = 'Size')
+SELECT run_id, run.dataset_name, started_at, total_rows, run_ts AS profile_ts, metric_value AS profiled_rows
+FROM states run LEFT JOIN sizes ON sizes.dataset_name = run.dataset_name AND run_ts <= started_at
+WHERE run_type = 'VALIDATION' QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY run_ts DESC) = 1"""
