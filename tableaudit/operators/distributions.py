@@ -71,6 +71,26 @@ def drift(
     return derive(counts, drifted=f"(distance > greatest({literal(float(min_drift))}, {chance})) IS TRUE")
 
 
+def rolling_quantiles(totals: DataFrame, ranks: Sequence[float], days: int = BASELINE_DAYS) -> DataFrame:
+    """Per day, numeric column and `rank`: that `quantile` of the `value_count` values in the `days` ending with it.
+
+    A quantile is one of the values, and its true rank is within 0.005. It is null if those days have no values.
+    """
+    if days < 1 or not ranks or not all(0 <= rank <= 1 for rank in ranks):
+        raise ValueError("Quantiles need at least one day, and ranks from 0 to 1.")
+    wanted = literal(sorted(set(map(float, ranks))))
+    pooled = summarize(
+        _in_both_roles(totals.where("sketch IS NOT NULL"), days - 1),
+        _SERIES,
+        value_count="sum(value_count)",
+        sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})",
+        was_loaded="bool_or(is_own)",
+    ).where("was_loaded")
+    found = derive(pooled, quantiles=f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {wanted}), NULL)")
+    by_rank = found.selectExpr(*_SERIES, "value_count", "quantiles", f"posexplode({wanted}) AS (place, rank)")
+    return by_rank.selectExpr(*_SERIES, "rank", "quantiles[place] AS quantile", "value_count")
+
+
 def _in_both_roles(summaries: DataFrame, baseline_days: int) -> DataFrame:
     """Each summary under its own day, and under each later day whose baseline it is part of."""
     repeated = derive(summaries, age=f"explode(sequence(0, {baseline_days:d}))")

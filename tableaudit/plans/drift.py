@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from tableaudit.functions.fields import is_numeric, require_field
 from tableaudit.functions.sql import literal
 from tableaudit.operators.batches import batch_of, with_day
-from tableaudit.operators.distributions import BASELINE_DAYS, FREQUENCIES, TOTALS, count_values, drift, sketch_numbers
+from tableaudit.operators.distributions import (
+    BASELINE_DAYS,
+    FREQUENCIES,
+    TOTALS,
+    count_values,
+    drift,
+    rolling_quantiles,
+    sketch_numbers,
+)
 from tableaudit.operators.frames import summarize, unused_name
 from tableaudit.operators.lookup import Lookup
 from tableaudit.session import map_concurrently, materialize
@@ -59,6 +67,11 @@ class DriftMonitor:
         found = drift(totals, self._read("frequencies", FREQUENCIES, day, self.baseline_days), self.baseline_days)
         return found.where(f"load_day = {literal(day)}") if day else found
 
+    def quantiles(self, ranks: Sequence[float], days: int = BASELINE_DAYS, day: date | None = None) -> DataFrame:
+        """The `rolling_quantiles` up to one load `day`, or up to each. Any span of `days` is merged from sketches."""
+        found = rolling_quantiles(self._read("totals", TOTALS, day, days - 1), ranks, days)
+        return found.where(f"load_day = {literal(day)}") if day else found
+
     def _read(self, part: str, schema: str, day: date | None, days_before: int) -> DataFrame:
         stored = self.store.read_or_empty(f"{self.name}_{part}", schema)
         if day is None:

@@ -1,8 +1,10 @@
 """The discoveries in DuckDB SQL, by trying every candidate. Patterns and sketched distances are left open."""
 
 from tableaudit.plans.generation import TABLE_KEYS
-from tableaudit.queries.discovery import SALE_ATTRIBUTES, WATCHED_COLUMNS
+from tableaudit.queries.discovery import LINKED_TABLES, METADATA_DEPENDENCIES, SALE_ATTRIBUTES, WATCHED_COLUMNS
+from tableaudit.queries.retail import DATA_TABLES
 from tableaudit.queries.shared_sql import cells, judged_batches
+from tableaudit.schemas import RULES, RUNS
 
 DISCOVER_DEPENDENCIES_SQL = f"""
 WITH {cells()},
@@ -45,6 +47,87 @@ LIST_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
     for table, key in TABLE_KEYS.items()
 )
 
+CHECK_METADATA_DEPENDENCIES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{'dependency' if dependent else 'key'}' AS kind,
+           '{','.join(sorted(determinant))}' AS determinant, nullif('{dependent or ''}', '') AS dependent,
+           coalesce(sum(total - kept), 0)::BIGINT AS violations, coalesce(sum(total), 0)::BIGINT AS row_count,
+           if(violations = 0, 'Success', 'Failure') AS status, '' AS message
+    FROM (
+        SELECT sum(size) AS total, {'max(size)' if dependent else 1} AS kept
+        FROM (
+            SELECT {', '.join(determinant)}, {dependent or 'NULL'}, count(*) AS size
+            FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL)
+        GROUP BY {', '.join(determinant)})"""
+    for table, declared in METADATA_DEPENDENCIES.items()
+    for determinant, dependent in declared
+)
+
+DISCOVER_CONDITIONAL_RULES_SQL = f"""
+WITH {cells((*DATA_TABLES, RULES, RUNS))},
+said AS (
+    SELECT table_name, row_no, column_name AS name,
+           name || coalesce(' = ''' || replace(text, '''', '''''') || '''', ' is null') AS cell
+    FROM cells WHERE kind IN ('integer', 'text')),
+common AS MATERIALIZED (SELECT * FROM said QUALIFY count(*) OVER (PARTITION BY table_name, cell) >= 30),
+cases AS (
+    SELECT table_name, []::VARCHAR[] AS conditions, name, cell FROM said
+    UNION ALL
+    SELECT table_name, if(a.name = b.name, [a.cell], [a.cell, b.cell]), c.name, c.cell
+    FROM common a JOIN common b USING (table_name, row_no) JOIN said c USING (table_name, row_no)
+    WHERE a.name <= b.name AND c.name NOT IN (a.name, b.name)),
+counted AS (
+    SELECT *, count(*) AS complying, sum(complying) OVER (PARTITION BY table_name, conditions, name) AS matching
+    FROM cases GROUP BY table_name, conditions, name, cell),
+holding AS MATERIALIZED (
+    SELECT * FROM counted WHERE matching >= 30
+    QUALIFY 100 * matching >= max(matching) OVER (PARTITION BY table_name) AND 20 * (matching - complying) <= matching)
+SELECT table_name, 'if ' || array_to_string(conditions, ' and ') || ' then ' || cell AS rule,
+       matching::BIGINT AS matching_rows, (matching - complying)::BIGINT AS violations
+FROM holding h
+WHERE len(conditions) > 0 AND NOT EXISTS (
+    SELECT 1 FROM holding s
+    WHERE s.table_name = h.table_name AND s.cell = h.cell AND s.conditions != h.conditions
+      AND list_has_all(h.conditions, s.conditions))"""
+
+REPAIR_RULE_DATASETS_SQL = """
+WITH tallies AS (
+    SELECT ruleset_id, dataset_name AS expected, count(dataset_name) AS votes,
+           (sum(votes) OVER (PARTITION BY ruleset_id))::BIGINT AS voters
+    FROM dq_rules GROUP BY 1, 2)
+SELECT rule_id, ruleset_id, dataset_name, expected, votes, voters
+FROM dq_rules JOIN tallies USING (ruleset_id) WHERE 2 * votes > voters AND dataset_name IS DISTINCT FROM expected"""
+
+DISCOVER_COMPOSITE_REFERENCES_SQL = f"""
+WITH {cells(LINKED_TABLES)},
+typed AS (
+    SELECT table_name, row_no, column_name AS name, dense_rank() OVER (ORDER BY kind, text) AS code
+    FROM cells WHERE kind IN ('integer', 'text') AND text IS NOT NULL),
+tuples AS (
+    SELECT table_name, [name] AS names, [code] AS codes FROM typed
+    UNION ALL
+    SELECT table_name, [a.name, b.name, c.name][:if(b.name = c.name, 2, 3)],
+           [a.code, b.code, c.code][:if(b.name = c.name, 2, 3)]
+    FROM typed a JOIN typed b USING (table_name, row_no) JOIN typed c USING (table_name, row_no)
+    WHERE a.name NOT IN (b.name, c.name)),
+counted AS MATERIALIZED (
+    SELECT *, count(*) AS size, sum(size) OVER whole AS all_rows, count(*) OVER whole AS all_values
+    FROM tuples GROUP BY table_name, names, codes WINDOW whole AS (PARTITION BY table_name, names)),
+contained AS MATERIALIZED (
+    SELECT c.table_name, c.names, p.table_name AS referenced_table, p.names AS keys, count(*) AS shared_values,
+           (max(c.all_rows) - sum(c.size))::BIGINT AS orphan_rows, sum(c.size) / max(c.all_rows) AS containment,
+           count(*) / max(p.all_values) AS coverage, max(p.all_values) / max(p.all_rows) AS distinctness
+    FROM counted c JOIN counted p USING (codes) WHERE c.table_name != p.table_name AND c.names = list_sort(c.names)
+    GROUP BY ALL HAVING containment >= 0.9)
+SELECT table_name, array_to_string(names, ',') AS columns, referenced_table,
+       array_to_string(keys, ',') AS referenced_columns, shared_values, orphan_rows, containment, coverage,
+       distinctness, least(coverage, distinctness) >= 0.9 AS proposed
+FROM contained h
+WHERE len(names) > 1 AND 2 ** len(names) - 1 = (
+    SELECT count(*) FROM contained s
+    WHERE s.table_name = h.table_name AND s.referenced_table = h.referenced_table
+      AND list_has_all(list_zip(h.names, h.keys), list_zip(s.names, s.keys)))"""
+
 DISCOVER_FOREIGN_KEYS_SQL = f"""
 WITH {cells()},
 counted AS (

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from tableaudit.plans.drift import DriftMonitor
+from tableaudit.queries.discovery import AMOUNT_COLUMNS, AMOUNT_RANKS, rolling_amount_quantiles
 from tests.helpers import INF, NAN, assert_rows, march, physical_plan
 
 
@@ -63,3 +64,34 @@ def test_a_day_is_taken_in_once_and_needs_no_earlier_rows(table, store):
         *[(16, "a.b", 1, 0, None, False), (16, "value", 1, 0, None, False)],
     )
     assert ">= 2025-03-09" in physical_plan(monitor.report(date(2025, 3, 16)))
+
+
+def assert_true_ranks(rows: list, values: pd.DataFrame, days: int) -> None:
+    for row in rows:
+        span = values.loaded.between(row.load_day - timedelta(days=days - 1), row.load_day)
+        own = values[span][row.column_name].astype(float)
+        own = own[np.isfinite(own)]
+        assert row.value_count == len(own) and (own == row.quantile).any()
+        assert (own < row.quantile).mean() - 0.005 <= row.rank <= (own <= row.quantile).mean() + 0.005
+
+
+def test_quantiles_of_any_span_of_days_come_from_the_stored_sketches(spark, table, store):
+    loads = spark.range(200_000).selectExpr(
+        "date_add(DATE'2025-03-01', int(id % 4) * 2) AS loaded",
+        "exp(id % 4 + pmod(xxhash64(id), 99999) / 9999) AS amount",
+        "'text' AS status",
+    )
+    monitor = DriftMonitor(store, "loads", "loaded", ["amount", "status"])
+    monitor.take_in(loads.union(table("loaded date, amount double, status string", (date(2025, 4, 1), NAN, None))))
+    rows = monitor.quantiles([0, 0.1, 0.5, 1], days=5).where("month(load_day) = 3").collect()
+    assert len(rows) == 16
+    assert_true_ranks(rows, loads.toPandas(), 5)
+    assert_rows(monitor.quantiles([0.5], 5, date(2025, 4, 1)), "quantile, value_count", (None, 0))
+
+
+def test_the_sales_have_quantiles_for_every_load_day(spark, sf_dir):
+    sales = pd.read_parquet(f"{sf_dir}/fact_sales.parquet", columns=["load_ms", *AMOUNT_COLUMNS])
+    sales["loaded"] = pd.to_datetime(sales.load_ms, unit="ms").dt.date
+    rows = rolling_amount_quantiles(spark, sf_dir).collect()
+    assert len(rows) == sales.loaded.nunique() * len(AMOUNT_COLUMNS) * len(AMOUNT_RANKS)
+    assert_true_ranks(rows, sales, 7)
