@@ -21,13 +21,22 @@ from tableaudit.functions.times import midnight, utc_now
 from tableaudit.operators.authoring import PhrasebookAuthor, author_rules
 from tableaudit.operators.checks import check_tables
 from tableaudit.operators.column_matching import ColumnIndex
-from tableaudit.operators.dependencies import MAX_COLUMNS, MAX_VIOLATION_SHARE, discover_dependencies
+from tableaudit.operators.conditional_rules import MIN_ROWS, MIN_SUPPORT, discover_conditional_rules, exceptions
+from tableaudit.operators.dependencies import (
+    MAX_COLUMNS,
+    MAX_VIOLATION_SHARE,
+    Dependency,
+    check_dependencies,
+    discover_dependencies,
+)
+from tableaudit.operators.distributions import BASELINE_DAYS
 from tableaudit.operators.frames import derive, local_table
-from tableaudit.operators.inclusions import find_inclusions, foreign_key_rules
+from tableaudit.operators.inclusions import find_composite_inclusions, find_inclusions, foreign_key_rules
 from tableaudit.operators.metric_history import known_columns
 from tableaudit.operators.patterns import learn_patterns, pattern_rules
 from tableaudit.operators.reconciliation import reconcile
 from tableaudit.operators.record_linkage import link_records
+from tableaudit.operators.repairs import MAJORITY, repair_by_majority
 from tableaudit.operators.rule_documents import log_entries
 from tableaudit.operators.run_history import overlapping_runs
 from tableaudit.operators.slices import TOP_SLICES
@@ -77,6 +86,10 @@ class Stores:
     def table(self, dataset: str) -> DataFrame:
         return self.registry.read(self.registry.get(dataset))
 
+    def tables(self, datasets: Sequence[str]) -> dict[str, DataFrame]:
+        """The given datasets, or else all active ones that can be read."""
+        return {name: self.table(name) for name in datasets} or self.registry.available(self.registry.active())
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if it broke down; failed checks are a result, not an error."""
@@ -156,16 +169,40 @@ def _find_keys(stores: Stores, options: argparse.Namespace) -> DataFrame:
     return discover_dependencies(stores.table(options.dataset), options.violations, options.max_columns)
 
 
+def _check_key(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Check that the given columns together are a key of a dataset, or that they fix a dependent column."""
+    declared = [Dependency(options.columns, options.dependent)]
+    return check_dependencies(stores.table(options.dataset), declared, options.tolerate)
+
+
+def _repair(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """List the values of a dependent column that the majority of their group contradicts, and save a mended copy."""
+    repair = repair_by_majority(stores.table(options.dataset), options.columns, options.dependent, options.majority)
+    if options.save_as:
+        stores.output.write(repair.rows, f"{options.save_as}_rows", "errorifexists")
+    return repair.changes
+
+
+def _find_conditions(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """List the values of a dataset that fix another column's value, or the rows that are exceptions to that."""
+    table = stores.table(options.dataset)
+    rules = discover_conditional_rules(table, options.support, options.violations, min_rows=options.min_rows)
+    return exceptions(table, rules) if options.exceptions else rules
+
+
 def _find_references(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Propose foreign keys among the given datasets, or all active ones, from their values alone."""
-    registry = stores.registry
-    tables = {name: stores.table(name) for name in options.datasets} or registry.available(registry.active())
-    inclusions = find_inclusions(tables)
+    inclusions = find_inclusions(stores.tables(options.datasets))
     if options.apply:
-        RuleCatalog(registry.catalog, options.author).add_rules(foreign_key_rules(inclusions))
+        RuleCatalog(stores.registry.catalog, options.author).add_rules(foreign_key_rules(inclusions))
     return inclusions.where("proposed")
 
 
+def _find_composite_references(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """List the sets of columns by which the given datasets, or all active ones, refer to each other."""
+    return find_composite_inclusions(stores.tables(options.datasets), max_columns=options.max_columns)
+
+
 def _find_patterns(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """Learn the usual shape of each text column of a dataset."""
     patterns = derive(learn_patterns(stores.table(options.dataset)), table_name=literal(options.dataset))
@@ -186,6 +223,12 @@ def _drift(stores: Stores, options: argparse.Namespace) -> DataFrame:
     return monitor.report(options.day)
 
 
+def _quantiles(stores: Stores, options: argparse.Namespace) -> DataFrame:
+    """Give quantiles of the numeric columns that the drift job has summarised, without reading the dataset."""
+    monitor = DriftMonitor(stores.output, f"{options.dataset.lower()}_drift", load_column="", columns=())
+    return monitor.quantiles(options.ranks, options.days, options.day)
+
+
 def _explain(stores: Stores, options: argparse.Namespace) -> DataFrame:
     """For each rule of a dataset, find the values of the given columns on which its offenders concentrate."""
     return explain_dataset(stores.registry, options.dataset, options.columns, options.top, options.day)
@@ -307,6 +350,15 @@ def _parser() -> argparse.ArgumentParser:
         "--top": {"type": int, "default": TOP_SLICES},
         "--violations": {"type": float, "default": MAX_VIOLATION_SHARE, "help": "the share of rows that may differ"},
         "--max-columns": {"type": int, "default": MAX_COLUMNS},
+        "dependent": {},
+        "--dependent": {},
+        "--tolerate": {"type": float, "default": 0.0, "help": "the share of rows that may differ"},
+        "--majority": {"type": float, "default": MAJORITY},
+        "--support": {"type": float, "default": MIN_SUPPORT, "help": "the least share of rows that a rule is about"},
+        "--min-rows": {"type": int, "default": MIN_ROWS},
+        "--exceptions": {"action": "store_true"},
+        "ranks": {"nargs": "+", "type": float},
+        "--days": {"type": int, "default": BASELINE_DAYS},
         "sales": {"type": int},
         "--scale": {"type": int, "default": 1},
         "--seed": {"type": int, "default": 42},
@@ -324,10 +376,15 @@ def _parser() -> argparse.ArgumentParser:
         "quarantine": (_quarantine, "dataset", "--replace"),
         "suggest": (_suggest, "dataset", "--apply", "--author"),
         "find-keys": (_find_keys, "dataset", "--violations", "--max-columns"),
+        "check-key": (_check_key, "dataset", "columns", "--dependent", "--tolerate"),
+        "repair": (_repair, "dataset", "dependent", "columns", "--majority"),
+        "find-conditions": (_find_conditions, "dataset", "--support", "--violations", "--min-rows", "--exceptions"),
         "find-references": (_find_references, "datasets", "--apply", "--author"),
+        "find-composite-references": (_find_composite_references, "datasets", "--max-columns"),
         "find-patterns": (_find_patterns, "dataset", "--apply", "--author"),
         "find-duplicates": (_find_duplicates, "dataset", "columns"),
         "drift": (_drift, "dataset", "load_column", "columns", "--day"),
+        "quantiles": (_quantiles, "dataset", "ranks", "--days", "--day"),
         "explain": (_explain, "dataset", "columns", "--top", "--day"),
         "reconcile": (_reconcile, "dataset", "replica", "columns"),
         "overlaps": (_overlaps,),

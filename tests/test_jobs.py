@@ -319,14 +319,29 @@ def test_the_command_line_drafts_rules_for_a_dataset_without_a_profile(command,
         ("drift orders at amount --day 2025-03-01", "load_day, value_count", (FIRST, 4)),
         ("explain orders shop at --top 1", "rule_id, conditions", ("amount", ["shop is null"])),
         ("reconcile shops empty id", "id, difference", (1, "lost")),
+        ("check-key orders id", "violations, status", (1, "Failure")),
+        ("find-conditions orders --min-rows 1", "column_name, value, violations", ("id", "9", 0)),
     ],
-    ids=["find-keys", "find-references", "drift", "explain", "reconcile"],
+    ids=["find-keys", "find-references", "drift", "explain", "reconcile", "check-key", "find-conditions"],
 )
 def test_the_command_line_examines_datasets(command, store, arguments, columns, expected):
     assert command("--save-as", "found", *arguments.split()) == 0
     assert expected in store.read("found").select(columns.split(", ")).collect()
 
 
+def test_the_command_line_saves_a_mended_copy(command, registry, store):
+    assert command("--save-as", "changes", "repair", "orders", "shop", "id") == 0
+    orders, mended = registry.read(registry.get("orders")), store.read("changes_rows")
+    assert (mended.dtypes, mended.count()) == (orders.dtypes, orders.count())
+    assert orders.exceptAll(mended).count() == store.read("changes").count()
+
+
+def test_the_command_line_reads_quantiles_from_the_drift_summaries(command, store):
+    assert command("drift", "orders", "at", "id", "--day", "2025-03-01") == 0
+    assert command("--save-as", "found", "quantiles", "orders", "0") == 0
+    assert_rows(store.read("found"), "load_day, column_name, quantile", (FIRST, "id", 1.0))
+
+
 def test_a_validation_gives_the_same_outcome_with_its_parents_pruned(spark, registry, store):
     def outcome() -> tuple:
         run = Validation(registry, History(store), registry.get("orders")).run(FIRST)
