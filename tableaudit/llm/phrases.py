@@ -87,8 +87,9 @@ class Stretches(NamedTuple):
     def words(self, starts: np.ndarray, lengths: np.ndarray, count: int) -> list[np.ndarray]:
         """Ranges of bytes as `count` big-endian words each, filled up with zeros."""
         onwards = np.ndarray(len(self.data) + 8 * count, ">u8", np.pad(self.data, (0, 8 * count + 8)), strides=1)
+        # NumPy masks a large temporary array in place, which leaves it big-endian. A view would reverse its bytes.
         return [
-            (onwards[starts + shift] & _LEADING_BYTES.take(lengths - shift, mode="clip")).view(np.int64)
+            (onwards[starts + shift] & _LEADING_BYTES.take(lengths - shift, mode="clip")).astype(np.int64)
             for shift in range(0, 8 * count, 8)
         ]
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tableaudit.llm.blocks import received, send
-from tableaudit.llm.phrases import anchors
+from tableaudit.llm.phrases import Stretches, anchors
 from tableaudit.llm.substring_dedup import remove_repeats
 from tableaudit.llm.suffix_array import SuffixSorter, suffix_ranks
 from tableaudit.sources.scratch import Scratch
@@ -88,3 +88,12 @@ def test_a_repeated_row_repeats_its_text(odd_docs, no_docs):
         *((doc_id, size, size if doc_id == 4 else 0) for doc_id, size in sizes),
     )
     assert remove_repeats(no_docs).collect() == []
+
+
+@pytest.mark.parametrize("count", [100, 100_000])
+def test_phrases_are_spelled_alike_however_many_there_are(count):
+    data = np.random.default_rng(0).integers(1, 256, count + 16, np.uint8)
+    starts = np.arange(count)
+    words = Stretches(data, np.array([0, len(data)]), np.array([0])).words(starts, starts % 17, 2)
+    expected = b"".join(data[start : start + start % 17].tobytes().ljust(16, b"\0") for start in range(count))
+    assert np.array_equal(np.stack(words, axis=1).ravel(), np.frombuffer(expected, ">i8"))
