@@ -10,6 +10,7 @@ from tableaudit.functions.fields import is_integer, is_nested, is_numeric, is_te
 from tableaudit.functions.numbers import finite_or_null, looks_integral, looks_numeric
 from tableaudit.functions.sql import is_in, literal, quote, record, rows_where
 from tableaudit.operators.frames import derive, summarize, union_all
+from tableaudit.operators.pieces import Pieces
 from tableaudit.schemas import WHOLE_TABLE
 
 # What a value can look like. Ties between the classes' counts are broken in this order.
@@ -104,15 +105,18 @@ def majority_class(counts: Mapping[str, str]) -> str:
 def value_frequencies(df: DataFrame) -> DataFrame:
     """Exact non_null_rows, distinct_count, once_values and max_repeats for each column that isn't nested.
 
-    All columns share one scan and one shuffle: a cell becomes a row that holds its value in the slot for its
-    type. Long texts travel as their SHA-256 digest, which no text short enough to travel whole can equal.
+    All columns share one scan and one aggregation: a cell becomes a row that holds its value in the slot for its
+    type. Long texts travel as their SHA-256 digest, which no text short enough to travel whole can equal. A large
+    table is counted in `Pieces`, so a task holds no more values as it grows.
     """
     fields = [field for field in df.schema if not is_nested(field)]
     # Columns without values still get their row of zeros.
     counts = df.sparkSession.range(0, len(fields), 1, 1).selectExpr("int(id) AS _column", "0L AS _rows")
     if fields:
-        cells = _cells(df, fields)
-        counts = counts.unionByName(summarize(cells, cells.columns, _rows="count(1)").select("_column", "_rows"))
+        pieces = Pieces(df.select(*(quote(field.name) for field in fields)))
+        cells = _cells(pieces, fields)
+        values = pieces.add_up(cells, cells.drop(pieces.column).columns, _rows="count(1)")
+        counts = counts.unionByName(values.select("_column", "_rows"))
     frequencies = summarize(
         counts,
         ["_column"],
@@ -148,7 +152,7 @@ def running_profile(summaries: DataFrame, day: str) -> DataFrame:
     ).select(quote(day), "column_name", "row_count", "completeness", "approx_distinct", *NUMERIC_METRICS)
 
 
-def _cells(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+def _cells(pieces: Pieces, fields: Sequence[StructField]) -> DataFrame:
     slots = list(dict.fromkeys(field.dataType.simpleString() for field in fields))
     cells = []
     for number, field in enumerate(fields):
@@ -158,7 +162,8 @@ def _cells(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
         cells.append(f"IF({column} IS NULL, NULL, {number})")
         cells += [value if slot == field.dataType.simpleString() else f"CAST(NULL AS {slot})" for slot in slots]
     names = ", ".join(["_column", *(f"_slot{number}" for number in range(len(slots)))])
-    return df.selectExpr(f"stack({len(fields)}, {', '.join(cells)}) AS ({names})").where("_column IS NOT NULL")
+    stacked = pieces.rows.selectExpr(pieces.column, f"stack({len(fields)}, {', '.join(cells)}) AS ({names})")
+    return stacked.where("_column IS NOT NULL")
 
 
 def _statistics_of(field: StructField, statistics: Sequence[str]) -> str:

@@ -1,13 +1,16 @@
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tableaudit.operators import epochs, profiling
+from tableaudit.operators.pieces import PIECE_BYTES_SETTING
 from tableaudit.operators.profiling import COLUMNS_PER_SCAN, column_statistics
 from tableaudit.plans.profiling import IncrementalProfile
 from tableaudit.queries.profiles import profile_table
 from tableaudit.queries.profiles_sql import PROFILE_COMPLETENESS_SQL
+from tableaudit.session import settings
 from tests.comparison import duckdb_rows
 from tests.helpers import INF, NAN, assert_rows, physical_plan
 
@@ -151,3 +154,19 @@ def test_an_epoch_unit_must_fit_every_value(table):
         epochs.convert_epochs(rows), "s.x, mixed", (datetime(2001, 9, 9, 1, 46, 40, 500_000), 10**9), (None, 10**11)
     )
     assert epochs.conversion_report(rows.select("text")).count() == 0
+
+
+@pytest.mark.parametrize("size", [1000, 2000])
+def test_values_are_counted_in_more_tasks_as_the_table_grows(spark, size):
+    amount = "array(0D, double('-0.0'), double('NaN'), NULL)[int(id % 4)] AS amount"
+    rows = spark.range(size).selectExpr("id AS _piece", "IF(id % 2 = 0, 'hot', string(id)) AS `a.b`", amount)
+    with settings(spark, {PIECE_BYTES_SETTING: "1000"}):
+        found = profiling.value_frequencies(rows)
+    assert re.search(rf"hashpartitioning\(_column.*_slot.*, {size // 125}\)", physical_plan(found))
+    assert_rows(
+        found,
+        "column_name, non_null_rows, distinct_count, max_repeats",
+        ("_piece", size, size, 1),
+        ("a.b", size, size // 2 + 1, size // 2),
+        ("amount", 3 * size // 4, 2, size // 2),
+    )
