@@ -5,7 +5,9 @@ Where the labels show that one window can mislead, the number and the share of s
 The network is fitted on a bounded sample of labelled documents, and then scores the corpus without a shuffle.
 """
 
+import ctypes
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -144,6 +146,8 @@ def fit_toxicity(
     sample = texts.join(picks, "draw").distinct().toArrow().sort_by("draw")
 
     model = _train(sample["text"], sample["toxic"].to_numpy(), steps, np.random.default_rng(seed))
+    del sample
+    _release_freed_memory()
     # Training saw both classes equally often.
     model.summary_weights[0] += math.log((totals["toxic"] + 1) / (totals["clean"] + 1))
     return model
@@ -170,6 +174,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return score_toxicity(docs, model, name).where(F.col(name) < threshold).drop(name)
 
 
+def _release_freed_memory() -> None:
+    """Training takes many times its sample's memory, which Arrow and glibc would keep for the rest of the job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _parse(texts: pa.Array | pa.ChunkedArray) -> _Texts:
     """Words are in lower case, and end at ASCII punctuation too.
 

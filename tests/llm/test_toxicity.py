@@ -1,5 +1,8 @@
 """The insults here are made up for the tests: any word that starts with 'zzyxq'."""
 
+import mmap
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -99,3 +102,14 @@ def test_odd_rows_get_a_score_and_keep_their_columns(model, odd_docs, no_docs):
 def test_odd_labels_still_give_a_model(table, odd_docs, labels, expected):
     (score,) = fit_toxicity(odd_docs, table(LABELS, *labels), steps=2).scores(pa.array(["some words"]))
     assert 0 <= score <= 1 and expected in (None, round(score))
+
+
+def test_fitting_gives_its_working_memory_back(table, documents):
+    def resident_bytes() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    texts = {number: prose(number, 2000) for number in range(300)}
+    fit_toxicity(documents(texts), table(LABELS, *((number, number % 2) for number in texts)), steps=1)
+    after_fitting = resident_bytes()
+    toxicity._release_freed_memory()
+    assert after_fitting - resident_bytes() < 8 * 2**20
