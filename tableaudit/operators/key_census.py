@@ -9,10 +9,13 @@ from tableaudit.functions.sql import is_in, quote, record
 from tableaudit.operators.checks import Check, by_subject, evaluate, share_constraint, verdicts_of
 from tableaudit.operators.frames import derive, summarize, union_all, unused_name
 from tableaudit.operators.lookup import rows_per_piece
+from tableaudit.operators.pieces import Pieces, piece_count
 from tableaudit.session import materialize
 
 # The subject under which every row is counted once.
 _ALL_ROWS = -1
+# A cell with its group takes about so many times the memory of a plain value.
+_CELL_WEIGHT = 3
 
 
 class KeyCensus:
@@ -20,7 +23,8 @@ class KeyCensus:
 
     A row gives one cell per key column, with its value in the slot for its type, so all columns share one
     aggregation, which a hot key leaves each task as a single row. Only the keys that offend, are null or are hot are
-    kept. Verdicts, offenders and the salting of joins all read these instead of the table.
+    kept. Verdicts, offenders and the salting of joins all read these instead of the table. A large table is counted
+    in `Pieces`, so a task holds no more keys as it grows.
     """
 
     def __init__(self, df: DataFrame, checks: Iterable[Check], by: Sequence[str] = ()) -> None:
@@ -65,18 +69,27 @@ class KeyCensus:
     def _count(self) -> DataFrame:
         cell, rows, offends = self._cell, self._rows, self._offends
         cells = [self._as_cell(number) for number in range(_ALL_ROWS, len(self._subjects))]
-        stacked = self._df.selectExpr(*map(quote, self._by), f"explode(array({', '.join(cells)})) AS {cell}")
+        keys = self._df.select(*map(quote, dict.fromkeys([*self._by, *(check.column for check in self._subjects)])))
         parents = {
             number: check.parent_keys.selectExpr(f"{self._as_cell(number)} AS {cell}", f"false AS {offends}")
             for number, check in enumerate(self._subjects)
             if check.parent_keys
         }
         has_parent = is_in(f"{cell}.subject", list(parents))
-        counts = summarize(stacked, [*self._by, cell], **{rows: "count(1)"})
+        pieces = Pieces(keys, _CELL_WEIGHT * max(map(piece_count, [keys, *parents.values()])))
+        groups = map(quote, [pieces.column, *self._by])
+        stacked = pieces.rows.selectExpr(*groups, f"explode(array({', '.join(cells)})) AS {cell}")
+        counts = pieces.add_up(stacked, [*self._by, cell], [cell], **{rows: "count(1)"})
         counts = counts.where(f"{rows} > 1 OR {cell}.is_null OR {has_parent}")
         verdict = f"NOT {cell}.is_null"
         if parents:
-            counts = counts.join(union_all(parents.values()).where(verdict).distinct(), cell, "left")
+            known = union_all(parents.values()).where(verdict)
+            if pieces.count == 1:
+                known = known.distinct()
+            else:
+                # Placed like the counts, the parents' keys meet them without another shuffle.
+                known = known.repartition(pieces.count, cell).distinct().hint("merge")
+            counts = counts.join(known, cell, "left")
             verdict = f"IF({has_parent}, {offends} IS NULL, {verdict})"
         is_hot = f"{rows} > {rows_per_piece(self._df.sparkSession)}"
         return derive(counts, **{offends: verdict}).where(f"{offends} OR {cell}.is_null OR {is_hot}")

@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType, StructField
 from tableaudit.functions.fields import is_nested, is_text, type_name
 from tableaudit.functions.sql import quote
 from tableaudit.operators.frames import derive, row_hash, summarize, unused_name
+from tableaudit.operators.pieces import join_in_pieces
 from tableaudit.session import materialize, materialize_measuring
 
 # A key with more rows than this setting allows is split into pieces of about that size.
@@ -46,11 +47,13 @@ class Lookup:
         null_safe: bool = False,
         key_sizes: DataFrame | None = None,
         flag: str | None = None,
+        tasks: int = 1,
     ) -> DataFrame:
         """`rows` joined to this table on the key columns. `how` is inner, left, left_semi or left_anti.
 
         With `null_safe`, a null key is a value like any other. A column `flag` is true where a row found its key.
         Hot keys are looked for in a sample of `rows`, unless `key_sizes` has the key columns and a number of rows.
+        A shuffled join runs in so many `tasks`, if that is more than one.
         """
         table = derive(self.table, **{flag: "true"}) if flag else self.table
         key = unused_name("_key", rows, table)
@@ -65,7 +68,7 @@ class Lookup:
             else:
                 sizes = key_sizes or sampled_key_sizes(rows, self.keys)
                 hot_keys = _hot_keys(sizes.select(as_struct, quote(sizes.columns[-1])).toDF("key", "size"))
-                joined = _salted_join(keyed, table, key, hot_keys, how)
+                joined = _salted_join(keyed, table, key, hot_keys, how, tasks)
         own = rows.columns
         return joined.selectExpr(*map(quote, own + [name for name in joined.columns if name not in (*own, key)]))
 
@@ -108,7 +111,7 @@ def _hot_keys(sizes: DataFrame) -> DataFrame:
     return materialize(derive(largest, pieces=f"int(least(pieces, {MAX_PIECES}))"))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, how: str, tasks: int) -> DataFrame:
     """Spread the rows of each hot key over several salts, and repeat its one lookup row for each of them."""
     pieces, salt = (unused_name(stem, rows, table) for stem in ("_pieces", "_salt"))
     # The content separates the rows of one partition, and the partition separates identical rows. Unlike a row's
@@ -118,7 +121,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFram
     rows, table = (side.join(hot_keys, key, "left").fillna({pieces: 1}) for side in (rows, table))
     salted = rows.selectExpr(f"* EXCEPT ({pieces})", f"int(pmod({scatter}, {pieces})) AS {salt}")
     repeated = table.selectExpr(f"* EXCEPT ({pieces})", f"explode(sequence(0, {pieces} - 1)) AS {salt}")
-    return salted.join(repeated, [key, salt], how).drop(salt)
+    return join_in_pieces(salted, repeated, [key, salt], how, tasks).drop(salt)
 
 
 def _value_bytes(field: StructField) -> str:

@@ -15,6 +15,7 @@ from tableaudit.operators.frames import summarize, unused_name
 from tableaudit.operators.key_census import KeyCensus
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import top_per_group
+from tableaudit.operators.pieces import piece_count
 from tableaudit.session import map_concurrently, materialize
 from tableaudit.sources.scratch import Scratch
 
@@ -137,9 +138,9 @@ class Offenders:
     @cached_property
     def _flagged(self) -> DataFrame:
         """The rows, with a flag per key list that is null unless the row's key is listed."""
-        rows = self._df
+        rows, tasks = self._df, piece_count(self._df) if self._shuffles_rows else 1
         for flag, (lookup, sizes) in self._key_lists.items():
-            rows = lookup.join(rows, "left", null_safe=len(lookup.keys) > 1, key_sizes=sizes, flag=flag)
+            rows = lookup.join(rows, "left", null_safe=len(lookup.keys) > 1, key_sizes=sizes, flag=flag, tasks=tasks)
         return rows
 
     def _keyed_condition(self, check: Check, flag: str) -> str:

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 from tableaudit.operators.checks import bind_rules, evaluate
 from tableaudit.operators.key_census import KeyCensus
 from tableaudit.operators.offenders import Offenders
+from tableaudit.operators.pieces import PIECE_BYTES_SETTING
 from tableaudit.rules import Rule
 from tableaudit.session import settings
 from tableaudit.sources.scratch import Scratch
@@ -140,3 +141,15 @@ def test_a_shuffled_split_is_one_columnar_table_that_is_cleared_away(table, salt
         files = [Path(urlparse(file).path) for file in clean.inputFiles()]
         assert files and all(file.suffix == ".parquet" and file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_the_keys_of_a_large_table_are_counted_and_joined_in_many_small_tasks(spark, either_join):
+    rows = spark.range(3000).selectExpr("id % 3 AS day", "string(id % 2700) AS name", "nullif(id % 900, 7) AS owner")
+    checks = bind_rules(rows, RULES[:2], {"owners": spark.range(600)})
+    with settings(spark, {PIECE_BYTES_SETTING: "6000"}):
+        census = KeyCensus(rows, checks, ["day"])
+        assert_same_table(census.verdicts(), evaluate(rows, checks, ["day"]))
+        counts = dict(Offenders(rows, checks, ["day"], census).counts().collect())
+    assert census.offending_keys(checks[1]).rdd.getNumPartitions() == 12
+    offending = [number for number in range(3000) if number % 2700 < 300 or number % 900 >= 600 or number % 900 == 7]
+    assert counts == {day: sum(number % 3 == day for number in offending) for day in range(3)}
