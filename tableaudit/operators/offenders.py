@@ -15,7 +15,7 @@ from tableaudit.operators.frames import summarize, unused_name
 from tableaudit.operators.key_census import KeyCensus
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.ordering import top_per_group
-from tableaudit.operators.pieces import piece_count
+from tableaudit.operators.pieces import Pieces, piece_count
 from tableaudit.session import map_concurrently, materialize
 from tableaudit.sources.scratch import Scratch
 
@@ -83,7 +83,8 @@ class Offenders:
         """For each combination of the SQL values `groups`: its `rows`, and then the offenders of each of `checks`."""
         flags = {f"offending{number}": condition for number, condition in enumerate(self._conditions)}
         judged = self._flagged.selectExpr(*(f"{sql} AS {name}" for name, sql in {**groups, **flags}.items()))
-        return summarize(judged, list(groups), rows="count(1)", **{name: rows_where(name) for name in flags})
+        pieces = Pieces(judged, piece_count(self._df))
+        return pieces.add_up(pieces.rows, list(groups), rows="count(1)", **{name: rows_where(name) for name in flags})
 
     def sample(self, key: str, limit: int = SAMPLE_SIZE, hiding: Sequence[str] = ()) -> DataFrame:
         """Each rule's first `limit` offenders per group, in the order of the column `key`.

@@ -16,14 +16,17 @@ from tableaudit.functions.fields import is_temporal, require_field
 from tableaudit.functions.sql import any_of, literal, quote, record
 from tableaudit.functions.times import day_of
 from tableaudit.operators.checks import Check
-from tableaudit.operators.frames import derive, local_table, summarize
+from tableaudit.operators.frames import derive, local_table
 from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.offenders import Offenders
 from tableaudit.operators.ordering import top_per_group
+from tableaudit.operators.pieces import Pieces
 from tableaudit.session import materialize, materialize_measuring
 
 TOP_SLICES = 10
 
+# A cell is wide, with a text per attribute and a counter per rule, and is narrowed once for each attribute.
+_CELLS_PER_PIECE = 100_000
 _RESULT = "rule_id string, rank int, conditions array<string>, slice_rows bigint, offending_rows bigint, excess double"
 
 
@@ -68,7 +71,7 @@ def explain_failures(
     cells = offenders.tally({key: _condition(name, fields[key]) for key, name in zip(fields, named)})
     counters = cells.drop(*fields).columns
     variety = {key: f"approx_count_distinct({key})" for key in fields}
-    cells, totals = materialize_measuring(cells, **_sums(counters), **variety)
+    cells, totals = materialize_measuring(cells, cells="count(1)", **_sums(counters), **variety)
 
     failures = []
     for check, counter in zip(offenders.checks, counters[1:]):
@@ -76,7 +79,7 @@ def explain_failures(
             own = [key for key in fields if fields[key].name == check.column]
             failures.append(_Failure(check.rule.rule_id, counter, own, totals[counter], totals["rows"]))
     if failures:
-        _search(cells, list(fields), sorted(fields, key=totals.get, reverse=True), failures, limit)
+        _search(cells, totals["cells"], list(fields), sorted(fields, key=totals.get, reverse=True), failures, limit)
     ranked = (
         {**found.asDict(), "rule_id": failure.rule_id, "rank": rank, "excess": int(found.score) / failure.total_rows}
         for failure in failures
@@ -85,8 +88,10 @@ def explain_failures(
     return local_table(df.sparkSession, ranked, _RESULT)
 
 
-def _search(cells: DataFrame, attributes: list[str], order: list[str], failures: list[_Failure], limit: int) -> None:
-    """Fill in the `best` slices. Conditions are added in `order`, which gives each slice one parent.
+def _search(
+    cells: DataFrame, size: int, attributes: list[str], order: list[str], failures: list[_Failure], limit: int
+) -> None:
+    """Fill in the `best` slices from `size` cells. Conditions are added in `order`, which gives each slice one parent.
 
     A cell of a slice has the slice's values up to the attribute numbered `last`, with nulls for those it skips, and
     its own values after that. Attributes with many values come first, so that skipping them merges most cells.
@@ -96,16 +101,23 @@ def _search(cells: DataFrame, attributes: list[str], order: list[str], failures:
     own_slice = record(**{name: f"IF({place} <= last, {name}, NULL)" for place, name in enumerate(order)})
     cells = derive(cells, last="-1")
     while True:
-        narrowed = derive(derive(cells, next=f"explode(sequence(last + 1, {len(order) - 1}))"), **skipped, last="next")
-        narrowed = derive(narrowed, slice=own_slice)
-        slices = summarize(narrowed, ["slice"], **sums).select("*", "slice.*")
+        pieces = Pieces(cells.select(*order, "last", *sums), size / _CELLS_PER_PIECE)
+        narrowed = derive(pieces.rows, next=f"explode(sequence(last + 1, {len(order) - 1}))")
+        narrowed = derive(derive(narrowed, **skipped, last="next"), slice=own_slice)
+        slices = pieces.add_up(narrowed, ["slice"], **sums).select("*", "slice.*")
         slices = materialize(slices.where(_may_improve(failures, limit)))
         _keep_best(slices, attributes, failures, limit)
         promising = slices.where(f"{order[-1]} IS NULL AND {_may_improve(failures, limit)}")
         parents = Lookup(promising.select("slice"), ["slice"])
         if not parents.row_count:
             return
-        cells = materialize(summarize(parents.join(narrowed, "left_semi"), [*order, "last"], **sums))
+        kept = parents.join(narrowed, "left_semi", tasks=pieces.count)
+        if not parents.fits_broadcast:
+            # The join has shuffled the cells out of their pieces.
+            pieces = Pieces(kept.drop(pieces.column, "slice"), pieces.count)
+            kept = pieces.rows
+        cells, measured = materialize_measuring(pieces.add_up(kept, [*order, "last"], **sums), cells="count(1)")
+        size = measured["cells"]
 
 
 def _may_improve(failures: list[_Failure], limit: int) -> str:

@@ -2,9 +2,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from tableaudit.operators import slices
 from tableaudit.operators.checks import bind_rules
+from tableaudit.operators.pieces import PIECE_BYTES_SETTING
 from tableaudit.operators.slices import explain_failures
 from tableaudit.rules import Rule
+from tableaudit.session import materialize_measuring, settings
 from tests.helpers import assert_rows, march
 
 SCHEMA = "shop int, `last` string, at timestamp_ntz, rows int, amount double"
@@ -57,3 +60,22 @@ def test_ties_go_to_fewer_conditions_and_nothing_explains_an_empty_table(table):
     found = explain_failures(sales, bind_rules(sales, rules), ["b", "a"])
     assert_rows(found, "rank, conditions, excess", (1, ["a=1"], 0.5), (2, ["b=1"], 0.5), (3, ["b=1", "a=1"], 0.5))
     assert explain_failures(sales.limit(0), bind_rules(sales, rules), ["a"]).collect() == []
+
+
+def test_a_large_cube_is_searched_in_many_small_tasks(spark, table, either_join, monkeypatch):
+    tasks = []
+
+    def noting_the_tasks(df, **measures):
+        cells, measured = materialize_measuring(df, **measures)
+        tasks.append(cells.rdd.getNumPartitions())
+        return cells, measured
+
+    monkeypatch.setattr(slices, "materialize_measuring", noting_the_tasks)
+    monkeypatch.setattr(slices, "_CELLS_PER_PIECE", 50)
+    rows = [(n % 13, "abc"[n % 3], march(1 + n % 5), n % 2, -1.0 if n % 39 < 2 else 1.0) for n in range(400)]
+    sales = table(SCHEMA, *rows)
+    with settings(spark, {PIECE_BYTES_SETTING: "3000"}):
+        found = explain_failures(sales, bind_rules(sales, [Rule("sign", "NON_NEGATIVE", "amount")]), ATTRIBUTES, 3)
+    expected = by_brute_force("sign", rows, lambda row: row[4] == -1, None, 3)
+    assert_rows(found, "rule_id, rank, conditions, slice_rows, offending_rows, excess", *expected)
+    assert len(tasks) > 1 and min(tasks[:2]) > 4
