@@ -64,10 +64,9 @@ def piece_count(df: DataFrame) -> int:
 
 
 def join_in_pieces(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, count: int) -> DataFrame:
-    """A join that sorts `count` pieces, each in a task of its own. With one piece, Spark decides how to join."""
-    if count == 1:
-        return rows.join(table, list(keys), how)
-    rows, table = (side.repartition(count, *map(quote, keys)) for side in (rows, table))
+    """A join in `count` tasks, or with one piece in as many as Spark likes. No low estimate gets a side broadcast."""
+    if count > 1:
+        rows, table = (side.repartition(count, *map(quote, keys)) for side in (rows, table))
     return rows.join(table.hint("merge"), list(keys), how)
 
 

@@ -75,7 +75,7 @@ def link_records(records: DataFrame, columns: Sequence[str], neighbours: int = N
     evidence = " + ".join(f"{literal(own)}[pattern[{column}]]" for column, own in enumerate(weights.tolist()))
     with Scratch() as scratch:
         links = candidates.where(f"{literal(prior)} + {evidence} > discount").select("id", "other")
-        grouped = profiles.join(connected_components(links, scratch), "id", "left")
+        grouped = _merged(profiles, connected_components(links, scratch), "id", "left")
         clusters = Lookup(grouped.selectExpr(f"cells AS {name}", "coalesce(component_id, id) AS cluster_id"), [name])
     listed = (
         {"column_name": field.name, "agreement": agreement, "bits": bits}
@@ -86,6 +86,14 @@ def link_records(records: DataFrame, columns: Sequence[str], neighbours: int = N
     return Linkage(clusters.join(described).drop(name), weights)
 
 
+def _merged(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join of two tables that both grow with the records, so that neither may be broadcast.
+
+    Spark estimates them from the records' compressed files, and doesn't count the rows that an explode adds.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def _sort_keys(columns: Sequence[int]) -> list[str]:
     """Each key begins with two values in their own order, so it survives a swap of them and any fault in the others."""
     keys = []
@@ -101,7 +109,7 @@ def _neighbouring(profiles: DataFrame, keys: Sequence[str], neighbours: int) ->
     entries = profiles.selectExpr("id", f"posexplode(array({', '.join(keys)})) AS (pass, key)").where("key IS NOT NULL")
     places = numbered(entries, ["pass", "key", "id"]).select("position", "id")
     ahead = places.selectExpr(f"explode(sequence(position + 1, position + {neighbours:d})) AS position", "id AS other")
-    pairs = ahead.join(places, "position").where("id != other")
+    pairs = _merged(ahead, places, "position").where("id != other")
     return pairs.selectExpr("least(id, other) AS id", "greatest(id, other) AS other").distinct()
 
 
@@ -110,7 +118,8 @@ def _with_shares(profiles: DataFrame, total: int) -> DataFrame:
     values = profiles.selectExpr("id", "posexplode(cells) AS (column, value)")
     shares = Lookup(summarize(values, ["column", "value"], share=f"count(1) / {total}"), ["column", "value"])
     in_order = "sort_array(collect_list(struct(column, share))).share"
-    return materialize(profiles.join(summarize(shares.join(values, null_safe=True), ["id"], shares=in_order), "id"))
+    by_profile = summarize(shares.join(values, null_safe=True), ["id"], shares=in_order)
+    return materialize(_merged(profiles, by_profile, "id"))
 
 
 def _compared(pairs: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
@@ -128,7 +137,7 @@ def _compared(pairs: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
         return f"CASE {' '.join(branches)} ELSE {_MISSING} END"
 
     sides = profiles.selectExpr("id", "struct(cells, shares)")
-    both = pairs.join(sides.toDF("id", "a"), "id").join(sides.toDF("other", "b"), "other")
+    both = _merged(_merged(pairs, sides.toDF("id", "a"), "id"), sides.toDF("other", "b"), "other")
     return derive(both, pattern=f"array({', '.join(map(agreement, range(width)))})")
 
 

@@ -4,8 +4,11 @@ import random
 import string
 from itertools import combinations
 
+from tableaudit.operators import record_linkage
+from tableaudit.operators.lookup import Lookup
 from tableaudit.operators.record_linkage import link_records
-from tests.helpers import assert_same_table
+from tableaudit.session import settings
+from tests.helpers import assert_same_table, physical_plan
 
 SCHEMA = "person int, `given.name` string, cells string, phone bigint, town string, id string"
 COMPARED = ["given.name", "cells", "phone", "town", "id"]
@@ -49,3 +52,24 @@ def test_records_without_values_and_no_records(table):
     clusters = {row.name: row.cluster_id for row in link_records(records, ["name"]).records.collect()}
     assert clusters[None] == clusters[""] != clusters["someone"]
     assert link_records(records.limit(0), ["name"]).records.collect() == []
+
+
+def test_records_and_their_pairs_are_not_broadcast_however_small_their_files(table, store, monkeypatch):
+    compare, plans = record_linkage._compared, []
+
+    def noting_the_plan(*arguments):
+        pairs = compare(*arguments)
+        plans.append(physical_plan(pairs))
+        return pairs
+
+    monkeypatch.setattr(record_linkage, "_compared", noting_the_plan)
+    store.write(table(SCHEMA, *people()[:60]), "people")
+    assert link_records(store.read("people"), COMPARED).records.count() == 60
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_records_are_not_broadcast_in_place_of_too_many_clusters(spark, store):
+    store.write(spark.range(0, 10_000, 1, 1).selectExpr("id % 2 AS person"), "people")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        clusters = Lookup(spark.range(70_000).toDF("person"), ["person"])
+        assert "SortMergeJoin" in physical_plan(clusters.join(store.read("people")))
